@@ -1,0 +1,9 @@
+-- uses: ingest_page_facts, record_entries
+WITH ids AS (
+    SELECT trial_id, page, sample_no, text AS sample_id
+    FROM record_entries
+    WHERE sample_metric = 'ID' AND text NOT IN ('', 'N/A', 'No Rating')
+)
+SELECT trial_id, page, sample_no, sample_id, metric, value, parse_status
+FROM ingest_page_facts LEFT JOIN ids USING (trial_id, page, sample_no)
+WHERE sample_no IS NOT NULL AND metric != 'ID'
