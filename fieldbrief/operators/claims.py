@@ -109,9 +109,10 @@ def check_claims(
 
     named = F.filter("margins", lambda margin: F.contains("statement", margin["product"]))["pct"]
     named_margin = F.try_divide(F.aggregate(named, F.lit(0.0), lambda a, b: a + b), F.size(named))
+    worst_margin = F.coalesce(F.array_min(named), F.array_min("margins.pct"))
     observed = F.col("observed_pct")
     tests = {
-        "no_harm": (F.array_min("margins.pct"), observed >= -LIKE_CONTROL_PCT),
+        "no_harm": (worst_margin, observed >= -LIKE_CONTROL_PCT),
         "adequate_stand": (F.col("target_pct"), observed >= REPLANT_BELOW_PCT),
         "above_region": (F.col("region_pct"), observed > 0),
         "below_region": (F.col("region_pct"), observed < 0),

@@ -38,8 +38,10 @@ def join_groups(
     each group and leaves Spark free to split it further, or to broadcast ``groups`` once it has
     measured them to be small.
     """
-    salted = members.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(salts)))
-    copies = groups.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    # A nullable salt would put a filter into the scan of ``members`` alone, and Spark could then no
+    # longer share that scan with ``groups``.
+    salted = members.selectExpr("*", f"coalesce(pmod(hash({spread_by}), {salts:d}), 0) AS _salt")
+    copies = groups.selectExpr("*", f"explode(sequence(0, {salts - 1:d})) AS _salt")
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
