@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from fieldbrief import plans
 from fieldbrief.models import HttpChatClient, Model
 from fieldbrief.session import build_session
+from fieldbrief.sources.tables import OTHER_TABLES
 
 Job = Callable[..., DataFrame]
 
@@ -39,6 +40,13 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         command.set_defaults(job=job)
         command.add_argument("--source", required=True, help="a folder, or catalog:<database>")
+        command.add_argument(
+            "--table",
+            nargs=2,
+            action="append",
+            metavar=("NAME", "LOCATION"),
+            help="read one table from elsewhere: a path, catalog:<name> or folder:<path>",
+        )
         command.add_argument("--save", help="write the result as Parquet to this new folder")
         settings = _settings(job)
         for setting, default in settings.items():
@@ -62,7 +70,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    result = options.job(build_session(), options.source, **job_arguments(options))
+    source = options.source
+    if options.table:
+        source = {OTHER_TABLES: source, **dict(options.table)}
+    result = options.job(build_session(), source, **job_arguments(options))
     if options.save:
         result.write.parquet(options.save)
     else:

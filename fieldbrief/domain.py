@@ -40,8 +40,11 @@ REDUCED_RATE_FIELD = "experiment__fertilizer_total_n_lba_neg_ctl_avg"
 CUT_PERCENT_FIELD = "experiment__fertilizer_n_lba_percent_diff_of_full"
 CUT_BY_TREATMENT_FIELD = "experiment__by_trt_avg_n_lba_diff_of_full"
 
-# Key columns: a region, a treatment within a trial, a report page, and a folder of page texts.
+# Key columns. A cohort is a region, an arm is a treatment within a trial, and a folder holds one
+# trial's page texts of one kind.
 COHORT = ["state", "crop"]
+COHORT_METRIC = [*COHORT, "metric"]
+COHORT_PAGE = [*COHORT, "page"]
 ARM = ["trial_id", "product", "regime"]
 TRIAL_PAGE = ["trial_id", "page"]
 FOLDER = ["trial_id", "kind"]

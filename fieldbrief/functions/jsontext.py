@@ -93,21 +93,32 @@ def without_keys(text: ColumnOrName, keys: ColumnOrName, unwanted: ColumnOrName)
     return F.when(F.arrays_overlap(keys, unwanted), rebuilt).otherwise(as_column(text))
 
 
+class _Number(str):
+    """A JSON number as it was spelt, which a float could round or overflow."""
+
+
 def load_object(text: str | None) -> dict | None:
-    """Parse one strict JSON object in Python; of repeated keys, at any depth, the last counts."""
+    """Parse one strict JSON object for :func:`dump_value`; of repeated keys the last counts."""
 
     def reject(constant: str) -> None:
         raise ValueError(f"{constant} is not JSON")
 
     try:
-        value = json.loads(text or "", parse_constant=reject)
-    except (ValueError, RecursionError):
+        found = json.loads(text, parse_int=_Number, parse_float=_Number, parse_constant=reject)
+    except (TypeError, ValueError, RecursionError):
         return None
-    return value if isinstance(value, dict) else None
-
-
-def dump_object(value: dict) -> str:
-    """Write JSON that keeps non-ASCII text readable and is always valid UTF-8."""
+    return found if isinstance(found, dict) else None
+
+
+def dump_value(value: object) -> str:
+    """Write JSON on one line, with numbers as they were spelt and non-ASCII text readable."""
+    if isinstance(value, _Number):
+        return str(value)
+    if isinstance(value, list):
+        return "[" + ", ".join(map(dump_value, value)) + "]"
+    if isinstance(value, dict):
+        members = (f"{dump_value(key)}: {dump_value(member)}" for key, member in value.items())
+        return "{" + ", ".join(members) + "}"
     return json.dumps(value, ensure_ascii=False).encode(errors="backslashreplace").decode()
 
 
@@ -117,6 +128,6 @@ def tidy_object(text: ColumnOrName) -> Column:
     @F.arrow_udf("string")
     def tidy(texts: pa.Array) -> pa.Array:
         objects = map(load_object, texts.to_pylist())
-        return pa.array([None if one is None else dump_object(one) for one in objects], pa.string())
+        return pa.array([None if one is None else dump_value(one) for one in objects], pa.string())
 
     return tidy(text)

@@ -14,7 +14,7 @@ from fieldbrief.functions.text import SPACE, strip
 
 TOLERANCE = 1e-9
 
-_NUMBER = rf"^{SPACE}*[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?{SPACE}*\z"
+_NUMBER = rf"^{SPACE}*+[+-]?[0-9]++(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?{SPACE}*+\z"
 
 
 def finite(value: ColumnOrName) -> Column:
@@ -26,7 +26,9 @@ def finite(value: ColumnOrName) -> Column:
 def parse_number(text: ColumnOrName) -> Column:
     """Read a plain decimal number, possibly padded. ``31,200``, ``NaN`` and ``12d`` give null."""
     text = as_column(text)
-    return F.when(text.rlike(_NUMBER), finite(strip(text).try_cast("double")))
+    # The cast skips ASCII padding itself, so the slow stripping is rarely reached.
+    value = F.coalesce(text.try_cast("double"), strip(text).try_cast("double"))
+    return F.when(text.rlike(_NUMBER), finite(value))
 
 
 def denoise(value: ColumnOrName, tolerance: float = TOLERANCE) -> Column:

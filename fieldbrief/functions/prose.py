@@ -4,17 +4,20 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from fieldbrief.functions.columns import ColumnOrName, record
-from fieldbrief.functions.text import SPACE, find_all, strip
+from fieldbrief.functions.text import NON_SPACE, SPACE, find_all, strip
 
 # The three sections that a page summary is asked to have.
 SECTIONS = ("ground_truth", "technical_understanding", "sales_takeaway")
 OTHER_SECTION = "other"
 
-# A heading is a line whose ASCII letters alone spell a section, so marks and numbering don't matter.
+# A heading is a line whose ASCII letters alone spell a section; marks and numbering don't matter.
 _DECORATION = r"[^a-z\n]*+"
 _SPELLINGS = {section: _DECORATION.join(section.replace("_", "")) for section in SECTIONS}
 HEADING = rf"(?dim)^{_DECORATION}(?:{'|'.join(_SPELLINGS.values())}){_DECORATION}$"
 
+# A statement runs until a line feed, or until white space follows ".", "!" or "?".
+_STATEMENT = rf"{NON_SPACE}++(?:(?<![.!?])[{SPACE}&&[^\n]]++{NON_SPACE}++)*+"
+
 
 def headings_of(text: ColumnOrName) -> Column:
     """The section named by each heading, in text order."""
@@ -42,5 +45,4 @@ def sections_of(text: ColumnOrName) -> Column:
 
 def statements_of(text: ColumnOrName) -> Column:
     """The sentences and list items of a text, stripped, without its headings."""
-    pieces = F.split(without_headings(text), rf"\n|{SPACE}(?<=[.!?]{SPACE})")
-    return F.array_remove(F.transform(pieces, strip), "")
+    return find_all(without_headings(text), _STATEMENT)

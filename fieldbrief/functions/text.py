@@ -34,6 +34,11 @@ def fold_ascii_case(text: ColumnOrName) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
+def single_spaced(text: ColumnOrName) -> Column:
+    """Turn each run of white space into one space, leaving alone the many that already are."""
+    return F.regexp_replace(text, f"{SPACE}(?:{SPACE}++|(?<! ))", " ")
+
+
 def unix_newlines(text: ColumnOrName) -> Column:
     """Turn CRLF and lone CR into line feeds."""
     line_feed = F.lit("\n")
@@ -54,7 +59,7 @@ def first_match(text: ColumnOrName, phrases: Mapping[str, str]) -> Column:
 
 def word_count(text: ColumnOrName) -> Column:
     """The number of runs of characters other than white space."""
-    return F.regexp_count(text, F.lit(f"{NON_SPACE}+")).cast("long")
+    return F.regexp_count(text, F.lit(f"{NON_SPACE}++")).cast("long")
 
 
 def has_bullets(text: ColumnOrName) -> Column:

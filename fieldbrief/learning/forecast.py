@@ -7,11 +7,11 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldbrief.functions.text import fold_ascii_case, strip
+from fieldbrief.functions.text import fold_ascii_case
 from fieldbrief.operators.readings import distinct_readings, metrics_of, reading
-from fieldbrief.operators.skew import join_groups
+from fieldbrief.operators.skew import broadcast_if_small
 from fieldbrief.session import checkpointed
-from fieldbrief.sources.store import StoredTable, VersionedFolder
+from fieldbrief.sources.store import StoredTable, VersionedFolder, materialized
 
 HARVEST_METRICS = ("yield", "moisture")
 
@@ -31,7 +31,7 @@ def forecast_inputs(plots: DataFrame, hold_out_every: int = 5) -> DataFrame:
         distinct_readings(plots, ["trial_id", "crop", *_LABELS], [*in_season, "yield"])
         .withColumnRenamed(reading("yield"), "actual_yield")
         .withColumn("held_out", F.col("trial_id") % hold_out_every == 0)
-        .withColumn("crop", fold_ascii_case(strip("crop")))
+        .withColumn("crop", fold_ascii_case(F.trim("crop")))
     )
 
 
@@ -50,20 +50,18 @@ class YieldForecast:
     def fit(cls, inputs: DataFrame) -> "YieldForecast | None":
         """Learn from the harvested plots that aren't held out; ``None`` if there are none.
 
-        Every trial weighs the same, so that one gridded field cannot dominate the fit.
+        Each arm is averaged into one example, so that a gridded field cannot dominate the fit.
         """
         known = inputs.where("NOT held_out AND actual_yield IS NOT NULL")
-        levels = checkpointed(_crop_levels(known))
+        levels = materialized(_crop_levels(known))
         if levels.isEmpty():
             return None
-        weights = known.groupBy("trial_id").agg((1 / F.count("*")).alias("weight"))
-        weighted = join_groups(known, weights, ["trial_id"], spread_by="plot_id")
         deviation = "coalesce(try_divide(actual_yield - mean_yield, scale), 0)"
-        examples = _with_features(weighted, levels).selectExpr(
-            "features", "weight", f"greatest(-1, least(1, {deviation})) AS label"
-        )
-        ridge = LinearRegression(weightCol="weight", regParam=1e-3, solver="normal")
-        return cls(levels, ridge.fit(checkpointed(examples)))
+        means = [F.avg(name).alias(name) for name in map(reading, metrics_of(known))]
+        means.append(F.expr(f"avg(greatest(-1, least(1, {deviation}))) AS label"))
+        arms = checkpointed(_relative(known, levels).groupBy("trial_id", *_LABELS).agg(*means))
+        ridge = LinearRegression(regParam=1e-3, solver="normal")
+        return cls(levels, ridge.fit(_with_features(arms)))
 
     def save(self, path: str) -> None:
         """Write the model, replacing any that was saved there before."""
@@ -80,11 +78,14 @@ class YieldForecast:
         return cls(levels, LinearRegressionModel.load(f"{folder}/regression"))
 
     def predict(self, inputs: DataFrame) -> DataFrame:
-        """Add a finite ``predicted_yield``, also where readings are missing or labels are new."""
-        return self.regression.transform(_with_features(inputs, self.levels)).select(
-            *inputs.columns,
-            F.expr("mean_yield + scale * prediction AS predicted_yield"),
-            F.col("mean_yield").alias("baseline_yield"),
+        """Each plot's ``predicted_yield``, finite even with missing readings or unseen labels."""
+        return self.regression.transform(_with_features(_relative(inputs, self.levels))).selectExpr(
+            "plot_id",
+            "trial_id",
+            "held_out",
+            "actual_yield",
+            "mean_yield + scale * prediction AS predicted_yield",
+            "mean_yield AS baseline_yield",
         )
 
 
@@ -108,18 +109,23 @@ def _crop_levels(known: DataFrame) -> DataFrame:
     return levels.where("crop IS NOT NULL OR grouping(crop) = 1")
 
 
-def _with_features(inputs: DataFrame, levels: DataFrame) -> DataFrame:
-    def relative(metric: str) -> Column:
+def _relative(inputs: DataFrame, levels: DataFrame) -> DataFrame:
+    """Turn each reading into its share above the crop's typical one; 0 if missing or a slip."""
+
+    def share_above(metric: str) -> Column:
         ratio = F.try_divide(reading(metric), f"typical_{metric}")
         return F.when(ratio.between(*_PLAUSIBLE), ratio - 1).otherwise(0.0)
 
     overall = levels.where("crop IS NULL").first().asDict()
-    numbers = {f"relative_{metric}": relative(metric) for metric in metrics_of(inputs)}
-    rows = (
-        join_groups(inputs, levels, ["crop"], "left", spread_by="plot_id")
+    return (
+        inputs.join(broadcast_if_small(levels), "crop", "left")
         .fillna({name: value for name, value in overall.items() if value is not None})
-        .withColumns(numbers)
+        .withColumns({reading(metric): share_above(metric) for metric in metrics_of(inputs)})
     )
+
+
+def _with_features(rows: DataFrame) -> DataFrame:
     labels = FeatureHasher(numFeatures=256, inputCols=_LABELS, outputCol="labels")
-    assembler = VectorAssembler(inputCols=[*numbers, "labels"], outputCol="features")
+    columns = [*map(reading, metrics_of(rows)), "labels"]
+    assembler = VectorAssembler(inputCols=columns, outputCol="features")
     return assembler.transform(labels.transform(rows))

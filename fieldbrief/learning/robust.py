@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from fieldbrief.domain import COHORT_METRIC
 from fieldbrief.functions.numeric import TOLERANCE
-from fieldbrief.operators.peers import COHORT_METRIC
 from fieldbrief.operators.skew import MAX_GROUP_ROWS, has_hot_group, join_groups
 from fieldbrief.session import checkpointed
 

@@ -54,11 +54,11 @@ class HttpChatClient:
     timeout_seconds: float = 120.0
 
     def __call__(self, request: dict) -> str:
-        headers = {"Content-Type": "application/json"}
-        if self.token_variable:
-            headers["Authorization"] = f"Bearer {os.environ[self.token_variable]}"
         payload = json.dumps({**self.options, **request}).encode()
-        post = urllib.request.Request(self.url, payload, headers)
+        post = urllib.request.Request(self.url, payload, {"Content-Type": "application/json"})
+        if self.token_variable:
+            token = os.environ[self.token_variable]
+            post.add_unredirected_header("Authorization", f"Bearer {token}")
         try:
             with urllib.request.urlopen(post, timeout=self.timeout_seconds) as reply:
                 status, body = reply.status, reply.read()

@@ -7,7 +7,7 @@ made here.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldbrief.domain import COHORT, FULL, SETUP_PAGE, TRIAL_PAGE
+from fieldbrief.domain import COHORT, COHORT_METRIC, COHORT_PAGE, FULL, SETUP_PAGE, TRIAL_PAGE
 from fieldbrief.functions.agronomy import is_control
 from fieldbrief.functions.jsontext import drop_overridden, object_members
 from fieldbrief.functions.numeric import denoise, difference, finite, parse_number
@@ -20,8 +20,6 @@ FILE_NAME = "page%s_comparative_metrics.json"
 # Comes before a record's key in the name of that key's regional average.
 REGIONAL_PREFIX = "Regional_Avg_"
 
-COHORT_PAGE = [*COHORT, "page"]
-
 
 def file_page(file_name: str = "file_name") -> Column:
     """The page that a benchmark file's name stands for; null for a stray file."""
@@ -30,7 +28,7 @@ def file_page(file_name: str = "file_name") -> Column:
 
 
 def parse_files(files: DataFrame) -> DataFrame:
-    """The properly named files with their ``page``, ``members`` and, if unusable, the ``reason``."""
+    """The properly named files with ``page``, ``members`` and, if unusable, the ``reason``."""
     reason = "CASE WHEN members IS NULL THEN 'bad_json' WHEN size(members) = 0 THEN 'empty' END"
     return (
         files.withColumn("page", file_page())
@@ -53,7 +51,7 @@ def rejected_files(parsed: DataFrame) -> DataFrame:
 
 
 def coverage_gaps(page_records: DataFrame, trials: DataFrame, files: DataFrame) -> DataFrame:
-    """Cohorts and pages whose records cannot be compared, with the reason and the trials held up."""
+    """Cohorts and pages that cannot be compared, with the reason and the trials held up."""
     waiting = (
         page_records.select(TRIAL_PAGE)
         .distinct()
@@ -89,7 +87,7 @@ def nitrogen_drift(benchmarks: DataFrame, files: DataFrame, allowed_pct: float =
         .otherwise("ok")
     )
     return (
-        computed.join(saved, [*COHORT, "metric"], "full")
+        computed.join(saved, COHORT_METRIC, "full")
         .dropna(how="all", subset=["computed", "saved"])
         .withColumn("drift", difference("saved", "computed"))
         .withColumn("status", status)

@@ -114,11 +114,8 @@ def network_coverage(plots: DataFrame, sketch_bits: int = 14) -> DataFrame:
     def estimate(name: str) -> Column:
         return F.theta_sketch_estimate(F.theta_union_agg(name, sketch_bits)).alias(name)
 
-    cohorts = (
-        in_cohorts(plots)
-        .groupBy(COHORT)
-        .agg(F.count("*").alias("rows"), *(sketch(key).alias(name) for name, key in counted.items()))
-    )
+    sketches = (sketch(key).alias(name) for name, key in counted.items())
+    cohorts = in_cohorts(plots).groupBy(COHORT).agg(F.count("*").alias("rows"), *sketches)
     scopes = cohorts.rollup(COHORT).agg(
         F.expr("decode(grouping_id(), 0, 'cohort', 1, 'state', 'network')").alias("scope"),
         F.sum("rows").alias("plot_rows"),

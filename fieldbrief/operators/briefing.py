@@ -1,6 +1,9 @@
 """Views of a whole trial that draw on several pages and tables."""
 
+import operator
 from collections.abc import Mapping
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +31,45 @@ _REGISTER_COLUMNS = (
 _SITE_METRICS = ["stand", "fresh_weight", "tissue_n", "soil_nitrate"]
 
 
+class Figure(NamedTuple):
+    """A page's metric, averaged over the ``site``, ``samples``, ``arms`` or ``full control``."""
+
+    page: int
+    metric: str
+    scope: str = "site"
+
+
+class CrossCheck(NamedTuple):
+    """Two figures that should agree, and how far rounding may set them apart."""
+
+    name: str
+    stated: Figure
+    derived: Figure
+    allowance: float
+
+
+CROSS_CHECKS = (
+    CrossCheck(
+        "nitrate",
+        Figure(SOIL_PAGE, "Nitrate (lbs)"),
+        Figure(SOIL_SAMPLES_PAGE, "Total_Nitrate_lbs", "samples"),
+        allowance=0.1,
+    ),
+    CrossCheck(
+        "tissue_n",
+        Figure(TISSUE_BY_ARM_PAGE, "N_Site_Average"),
+        Figure(TISSUE_BY_ARM_PAGE, "N_Percent", "arms"),
+        allowance=0.05,
+    ),
+    CrossCheck(
+        "full_rate",
+        Figure(SETUP_PAGE, FULL_RATE_FIELD),
+        Figure(FERTILIZER_PAGE, "N_Total_lb_ac", "full control"),
+        allowance=0.5,
+    ),
+)
+
+
 def trial_fact_sheet(
     trials: DataFrame, plots: DataFrame, page_records: DataFrame, regimes: Mapping[str, str]
 ) -> DataFrame:
@@ -66,55 +108,35 @@ def trial_fact_sheet(
 
 def reconcile_pages(page_records: DataFrame, regimes: Mapping[str, str]) -> DataFrame:
     """Figures that a report states outright, against the same figures derived from its details."""
-
-    def fact(page: int, metric: str, scope: Column) -> Column:
-        return F.when((F.col("page") == page) & (F.col("metric") == metric) & scope, F.col("value"))
-
     of_arms, of_samples = F.col("product").isNotNull(), F.col("sample_no").isNotNull()
-    of_site = ~of_arms & ~of_samples
-    # Each check's stated figure, its derived figure, and how far rounding may set them apart.
-    checks = {
-        "nitrate": (
-            fact(SOIL_PAGE, "Nitrate (lbs)", of_site),
-            fact(SOIL_SAMPLES_PAGE, "Total_Nitrate_lbs", of_samples),
-            0.1,
-        ),
-        "tissue_n": (
-            fact(TISSUE_BY_ARM_PAGE, "N_Site_Average", of_site),
-            fact(TISSUE_BY_ARM_PAGE, "N_Percent", of_arms),
-            0.05,
-        ),
-        "full_rate": (
-            fact(SETUP_PAGE, FULL_RATE_FIELD, of_site),
-            fact(FERTILIZER_PAGE, "N_Total_lb_ac", is_control(FULL)),
-            0.5,
-        ),
+    scopes = {
+        "site": ~of_arms & ~of_samples,
+        "samples": of_samples,
+        "arms": of_arms,
+        "full control": is_control(FULL),
     }
-    pages = [SETUP_PAGE, SOIL_PAGE, FERTILIZER_PAGE, SOIL_SAMPLES_PAGE, TISSUE_BY_ARM_PAGE]
 
-    by_arm = (
-        page_facts(page_records.where(F.col("page").isin(pages)), regimes)
-        .groupBy(*ARM, "page")
-        .agg(
-            *(
-                record(stated=F.avg(stated), derived=F.avg(derived)).alias(name)
-                for name, (stated, derived, _) in checks.items()
-            )
-        )
-    )
-    results = (
-        record(
-            check_name=F.lit(name),
-            stated=F.avg(f"{name}.stated"),
-            derived=F.avg(f"{name}.derived"),
-            allowance=F.lit(allowance + TOLERANCE),
-        )
-        for name, (_, _, allowance) in checks.items()
-    )
+    def mean(figure: Figure) -> Column:
+        is_named = (F.col("page") == figure.page) & (F.col("metric") == figure.metric)
+        return F.avg(F.when(is_named & scopes[figure.scope], F.col("value")))
+
+    def of_arm(check: CrossCheck) -> Column:
+        return record(stated=mean(check.stated), derived=mean(check.derived)).alias(check.name)
+
+    def of_trial(check: CrossCheck) -> Column:
+        stated, derived = F.avg(f"{check.name}.stated"), F.avg(f"{check.name}.derived")
+        agrees = F.abs(stated - derived) <= check.allowance + TOLERANCE
+        return record(check_name=F.lit(check.name), stated=stated, derived=derived, agrees=agrees)
+
+    figures = [figure for check in CROSS_CHECKS for figure in (check.stated, check.derived)]
+    records = page_records.where(F.col("page").isin([figure.page for figure in figures]))
+    is_wanted = reduce(operator.or_, (F.col("record_key").endswith(one.metric) for one in figures))
     return (
-        by_arm.groupBy("trial_id")
-        .agg(F.inline(F.array(*results)))
-        .where("stated IS NOT NULL AND derived IS NOT NULL")
-        .withColumn("agrees", F.expr("abs(stated - derived) <= allowance"))
-        .drop("allowance")
+        page_facts(records, regimes)
+        .where(is_wanted)
+        .groupBy(*ARM, "page")
+        .agg(*map(of_arm, CROSS_CHECKS))
+        .groupBy("trial_id")
+        .agg(F.inline(F.array(*map(of_trial, CROSS_CHECKS))))
+        .where("agrees IS NOT NULL")
     )

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from fieldbrief.functions.jsontext import dump_object, load_object
+from fieldbrief.functions.jsontext import dump_value, load_object
 
 # Folder ``pageN`` holds ``pageN_<role>.json`` for these roles. Thresholds are optional, and of
 # their two names the first that is present counts.
@@ -61,9 +61,8 @@ def page_configs(config_files: DataFrame) -> DataFrame:
             thresholds["file_path"].alias("thresholds_path"),
         )
         .withColumn("checked", check(F.struct("prompt", "metadata", "thresholds")))
-        .selectExpr(
-            "page", "thresholds_path", "if(checked.status = 'ok', prompt, NULL) AS template", "checked.*"
-        )
+        .withColumn("template", F.expr("if(checked.status = 'ok', prompt, NULL)"))
+        .select("page", "thresholds_path", "template", "checked.*")
     )
 
 
@@ -88,7 +87,7 @@ def _check_page(prompt: str | None, metadata: str | None, thresholds: str | None
     inputs.update({RECORD_KEY: slot, METADATA_KEY: described})
     if limits:
         inputs[THRESHOLDS_KEY] = limits
-    before, after = dump_object(template).split(f'"{slot}"')
+    before, after = dump_value(template).split(f'"{slot}"')
     return {
         "status": "ok",
         "metadata_columns": len(described) if isinstance(described, list) else 0,

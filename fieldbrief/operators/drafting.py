@@ -64,34 +64,31 @@ def faults_of(report: str) -> Column:
         "too few paragraphs": parts < F.col("form.min_parts"),
         "has bullet lists": has_bullets(report) & ~F.col("form.allows_bullets"),
     }
-    return F.concat_ws("; ", *(F.when(failed, fault) for fault, failed in checks.items()))
+    return F.array_compact(F.array(*(F.when(failed, fault) for fault, failed in checks.items())))
 
 
 def revise(drafts: DataFrame, model: Model) -> DataFrame:
-    """Send back each stored draft that has faults; ``faults`` then lists those that remain."""
+    """Send back each stored draft that has faults; ``faults`` then lists those that remain.
+
+    If the second call fails, the draft stands.
+    """
+    note = F.format_string(_REVISION_NOTE, F.array_join("draft.faults", "; "))
     follow_up = F.array(
-        record(role=F.lit("assistant"), content="report"),
-        record(role=F.lit("user"), content=F.format_string(_REVISION_NOTE, "faults")),
+        record(role=F.lit("assistant"), content="report"), record(role=F.lit("user"), content=note)
     )
     request = record(messages=F.concat(final_request()["messages"], follow_up))
-    checked = (
-        drafts.drop("attempts", "backend", "error")
-        .withColumnRenamed("status", "draft_status")
-        .withColumn("faults", faults_of("report"))
-        .withColumn("status", F.when(F.col("faults") != "", "ok"))
-    )
-    fault_count = "regexp_count({}, '[^;]+')".format
-    is_better = f"answer IS NOT NULL AND {fault_count('new_faults')} < {fault_count('faults')}"
+    draft = record(status="status", error="error", faults=faults_of("report"))
+    kept = {
+        "status": F.col("draft.status"),
+        "error": F.col("draft.error"),
+        "report": F.expr("if(is_revised, answer, report)"),
+        "faults": F.expr("array_join(if(is_revised, faults, draft.faults), '; ')"),
+    }
+    checked = drafts.drop("attempts", "backend").withColumn("draft", draft).drop("error")
     return (
-        complete(checked, request, model)
-        .withColumn("new_faults", faults_of("answer"))
-        .withColumn("is_revised", F.expr(is_better))
-        .withColumns(
-            {
-                "status": F.col("draft_status"),
-                "report": F.expr("if(is_revised, answer, report)"),
-                "faults": F.expr("if(is_revised, new_faults, faults)"),
-            }
-        )
+        complete(checked, F.when(F.size("draft.faults") > 0, request), model)
+        .withColumn("faults", faults_of("answer"))
+        .withColumn("is_revised", F.expr("isnotnull(answer) AND size(faults) < size(draft.faults)"))
+        .withColumns(kept)
         .withColumn("words", word_count("report"))
     )

@@ -133,9 +133,8 @@ def tissue_status(
         .select("trial_id", F.inline(F.array(*map(level, NUTRIENTS))))
         .where("tissue_pct IS NOT NULL")
     )
-    rated = with_bounds(levels, metric_catalog).select(
-        "trial_id", "nutrient", "tissue_pct", sufficiency_band("tissue_pct", "lo", "hi").alias("band")
-    )
+    band = sufficiency_band("tissue_pct", "lo", "hi").alias("band")
+    rated = with_bounds(levels, metric_catalog).select("trial_id", "nutrient", "tissue_pct", band)
     return with_regional_means(rated, trials, ["nutrient"], regional_mean="tissue_pct").select(
         *rated.columns, "regional_mean", percent_gap("tissue_pct", "regional_mean").alias("pct_gap")
     )

@@ -6,9 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldbrief.domain import COHORT
+from fieldbrief.domain import COHORT, COHORT_METRIC
 from fieldbrief.functions.dates import utc_date
-from fieldbrief.operators.peers import COHORT_METRIC
 from fieldbrief.operators.readings import (
     distinct_readings,
     having,

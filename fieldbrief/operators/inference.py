@@ -51,38 +51,30 @@ def call_model(rows: DataFrame, request: Column, model: Model) -> DataFrame:
 def complete(rows: DataFrame, request: Column, model: Model) -> DataFrame:
     """:func:`call_model`, with the reply turned into an ``answer`` and a ``status``.
 
-    The status is ``ok`` if there is an answer, and otherwise the outcome of ``read_reply``. Rows
-    that already have another status than ``ok`` keep it and are not sent. A reply that can't be
-    read is kept as the ``error``.
+    The status is ``ok`` if there is an answer, and otherwise the outcome of ``read_reply``. A row
+    with a null request keeps the status it had. A reply that can't be read becomes the ``error``.
     """
-    if "status" not in rows.columns:
-        rows = rows.withColumn("status", F.lit("ok"))
-    is_sent = F.col("status") == "ok"
     reply = read_reply("body", F.col("backend").isNull(), F.col("backend") == FALLBACK)
     outcome = F.col("_reply.outcome")
     is_answered = outcome.isin(*ANSWER_PATHS)
     is_unreadable = outcome.isin("bad_json", "unknown_shape")
-    return (
-        call_model(rows, F.when(is_sent, request), model)
-        .withColumn("_reply", reply)
-        .withColumns(
-            {
-                "status": F.when(is_sent & ~is_answered, outcome).otherwise(F.col("status")),
-                "answer": F.when(is_answered, F.col("_reply.answer")),
-                "error": F.when(is_unreadable, F.col("body")).otherwise(F.col("error")),
-            }
-        )
-        .drop("_reply", "body")
-    )
+    unsent = F.when(F.col("attempts") == 0, F.col("status") if "status" in rows.columns else None)
+    results = {
+        "status": unsent.when(is_answered, "ok").otherwise(outcome),
+        "answer": F.when(is_answered, F.col("_reply.answer")),
+        "error": F.when(is_unreadable, F.col("body")).otherwise(F.col("error")),
+    }
+    replied = call_model(rows, request, model).withColumn("_reply", reply)
+    return replied.withColumns(results).drop("_reply", "body")
 
 
 def _send(clients: Sequence[ModelClient], request: dict | None) -> dict:
     if request is None:
         return {"attempts": 0}
     for attempt, client in enumerate(clients, start=1):
+        route = PRIMARY if attempt == 1 else FALLBACK
         try:
-            body = _as_utf8(client(request))
-            return {"attempts": attempt, "backend": FALLBACK if attempt > 1 else PRIMARY, "body": body}
+            return {"attempts": attempt, "backend": route, "body": _as_utf8(client(request))}
         except ModelError as refusal:
             error = str(refusal)
         except Exception as failure:

@@ -7,14 +7,13 @@ aggregated and joined back, never windowed, because one region can hold a third
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldbrief.domain import COHORT, CUT_PERCENT_FIELD
+from fieldbrief.domain import COHORT, COHORT_METRIC, CUT_PERCENT_FIELD
 from fieldbrief.functions.agronomy import cut_stance, extra_cut
 from fieldbrief.functions.numeric import by_sign, denoise, difference, finite, leader, percent_gap
-from fieldbrief.operators.readings import in_cohorts, trial_cohorts, trial_profiles
+from fieldbrief.operators.readings import in_cohorts
 from fieldbrief.operators.skew import join_groups
-from fieldbrief.session import checkpointed
 
-COHORT_METRIC = [*COHORT, "metric"]
+POSITION_METRICS = ["yield", "n_rate", "soil_nitrate"]
 
 
 def reduction_strategy(trials: DataFrame, plots: DataFrame) -> DataFrame:
@@ -57,7 +56,7 @@ def gap_vs_benchmark(means: DataFrame) -> DataFrame:
 
 def largest_deviation(gaps: DataFrame) -> DataFrame:
     """The metric on which each trial is furthest from its region, in percent."""
-    gap = F.struct("metric", "trial_mean", "regional_mean", "pct_gap", F.abs("pct_gap").alias("size"))
+    gap = F.expr("struct(metric, trial_mean, regional_mean, pct_gap, abs(pct_gap) AS size)")
     return (
         gaps.where("pct_gap IS NOT NULL")
         .groupBy("trial_id")
@@ -76,7 +75,9 @@ def leave_one_out(means: DataFrame) -> DataFrame:
     """
     magnitude = F.floor(F.log1p(F.abs("total")) / 10)
     parts = means.groupBy(*COHORT_METRIC, magnitude.alias("magnitude")).agg(
-        F.count("*").alias("trials"), F.sum("readings").alias("readings"), F.sum("total").alias("sum")
+        F.count("*").alias("trials"),
+        F.sum("readings").alias("readings"),
+        F.sum("total").alias("sum"),
     )
     regions = parts.groupBy(COHORT_METRIC).agg(
         (F.sum("trials") - 1).alias("peer_trials"),
@@ -120,22 +121,16 @@ def peer_outliers(means: DataFrame, z_limit: float = 2.0) -> DataFrame:
     )
 
 
-def peer_position(plots: DataFrame, trials: DataFrame, band_pct: float = 5.0) -> DataFrame:
+def peer_position(means: DataFrame, band_pct: float = 5.0) -> DataFrame:
     """Each trial's standing on yield, nitrogen efficiency and soil nitrogen, and by majority.
 
     A score within ``band_pct`` of the mean of the region's trials is in line with them.
     """
-    scores = {
-        "yield": F.col("yield"),
-        "efficiency": F.when(F.col("n_rate") > 0, F.col("yield") / F.col("n_rate")),
-        "soil": F.col("soil_nitrate"),
-    }
-    scored = checkpointed(
-        trial_profiles(plots, ["yield", "n_rate", "soil_nitrate"])
-        .select("trial_id", *(score.alias(name) for name, score in scores.items()))
-        .dropna(how="all", subset=list(scores))
-        .join(trial_cohorts(trials), "trial_id")
+    grain, n_rate, nitrate = (
+        F.max(F.when(F.col("metric") == metric, F.col("trial_mean"))) for metric in POSITION_METRICS
     )
+    scores = {"yield": grain, "efficiency": F.when(n_rate > 0, grain / n_rate), "soil": nitrate}
+    scored = means.groupBy("trial_id", *COHORT).agg(*(scores[name].alias(name) for name in scores))
     regions = scored.groupBy(COHORT).agg(*(F.avg(name).alias(f"peer_{name}") for name in scores))
 
     def vote(name: str) -> Column:
@@ -145,7 +140,8 @@ def peer_position(plots: DataFrame, trials: DataFrame, band_pct: float = 5.0) ->
     def position(votes: Column | str) -> Column:
         return by_sign(votes, negative="Below Average", zero="In Line", positive="Above Average")
 
-    votes = join_groups(scored, regions, COHORT).withColumns({name: vote(name) for name in scores})
+    placed = join_groups(scored.dropna(how="all", subset=list(scores)), regions, COHORT)
+    votes = placed.withColumns({name: vote(name) for name in scores})
     return votes.select(
         "trial_id",
         *COHORT,

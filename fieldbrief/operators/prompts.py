@@ -8,10 +8,11 @@ the status is ``ok``.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldbrief.domain import TRIAL_PAGE
+from fieldbrief.domain import COHORT_PAGE, TRIAL_PAGE
+from fieldbrief.functions.chat import chat_request
 from fieldbrief.functions.jsontext import object_members, tidy_object, without_keys
 from fieldbrief.functions.text import find_all
-from fieldbrief.operators.benchmark_files import COHORT_PAGE, file_page
+from fieldbrief.operators.benchmark_files import file_page
 from fieldbrief.operators.readings import trial_cohorts
 from fieldbrief.operators.skew import broadcast_if_small
 
@@ -120,5 +121,10 @@ def with_findings(prompts: DataFrame, findings: DataFrame) -> DataFrame:
     return joined.withColumn("prompt", F.coalesce(grounded, "prompt")).drop("findings_json")
 
 
+def page_request() -> Column:
+    """The chat request for a page's ``prompt``; null for a page that has none."""
+    return F.when(F.col("prompt").isNotNull(), chat_request("prompt"))
+
+
 def _if_ok(prompt: Column) -> Column:
     return F.when(F.col("status") == "ok", prompt).alias("prompt")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldbrief.domain import COMPARISON_KIND, FOLDER, PAGE_KIND, TRIAL_PAGE
+from fieldbrief.functions.columns import bind
 from fieldbrief.functions.prose import SECTIONS, headings_of, without_headings
 from fieldbrief.functions.text import figures, has_bullets, word_count
 from fieldbrief.operators.records import current_records
@@ -42,14 +43,13 @@ def check_grounding(texts: DataFrame, page_records: DataFrame) -> DataFrame:
         "file_id", *TRIAL_PAGE, figures(without_headings("text")).alias("quoted")
     )
     sources = current_records(page_records).where("record_json IS NOT NULL")
-    unsupported = F.array_except("quoted", figures("record_json"))
+    unsupported = bind(
+        F.array_intersect("quoted", figures("record_json")),
+        lambda supported: F.filter("quoted", lambda figure: ~F.array_contains(supported, figure)),
+    )
     return (
         join_groups(quoted, sources, TRIAL_PAGE, spread_by="file_id", salts=1)
         .withColumn("figure", F.explode(unsupported))
-        .selectExpr(
-            "file_id",
-            "figure",
-            *TRIAL_PAGE,
-            "bigint(size(quoted) - size(array_remove(quoted, figure))) AS mentions",
-        )
+        .groupBy("file_id", "figure", *TRIAL_PAGE)
+        .agg(F.count("*").alias("mentions"))
     )

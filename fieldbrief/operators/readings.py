@@ -113,9 +113,11 @@ def trial_means(plots: DataFrame) -> DataFrame:
     return per_metric(plots, ["trial_id"], trial_mean="avg({})")
 
 
-def cohort_trial_means(plots: DataFrame, trials: DataFrame) -> DataFrame:
+def cohort_trial_means(
+    plots: DataFrame, trials: DataFrame, metrics: Sequence[str] | None = None
+) -> DataFrame:
     """:func:`trial_means` and their ``total``, for trials that the register gives a cohort."""
-    readings = distinct_readings(plots, ["trial_id"])
+    readings = distinct_readings(plots, ["trial_id"], metrics)
     packed = pack_metrics(readings, ["trial_id"], total="sum({})")
     placed = unpack_metrics(packed.join(trial_cohorts(trials), "trial_id"))
     return placed.withColumn("trial_mean", F.expr("total / readings"))

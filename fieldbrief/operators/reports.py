@@ -25,11 +25,17 @@ MAX_FOLDER_BYTES = 256 * 1024 * 1024
 REPORT = ["trial_id", "style"]
 
 
+def joined_in_order(text: Column, order: Sequence[str]) -> Column:
+    """An aggregate that joins a group's texts, skipping nulls, with ``PAGE_SEPARATOR`` between."""
+    slots = F.collect_list(F.when(text.isNotNull(), F.struct(*order, text.alias("text"))))
+    return F.array_join(F.sort_array(slots)["text"], PAGE_SEPARATOR)
+
+
 def mark_too_long(pages: DataFrame, text: Column, max_bytes: int = MAX_FOLDER_BYTES) -> DataFrame:
     """Add ``too_long``, which is true for the pages of folders with over ``max_bytes`` of text.
 
-    Sizes are summed before any text is shuffled. The broadcast has at most one row per
-    ``max_bytes`` of input: some 400,000 keys for 100 TB.
+    Sizes are summed before any text is shuffled. There is at most one such folder per ``max_bytes``
+    of input, which at the default limit is few enough to broadcast: 400,000 keys for 100 TB.
     """
     size = F.sum(F.octet_length(text) + len(PAGE_SEPARATOR))
     flags = pages.groupBy(FOLDER).agg((size > max_bytes).alias("too_long")).where("too_long")
@@ -46,11 +52,10 @@ def join_pages(
     ``pages`` counts the texts. An empty text keeps its slot and a null one has none. A group that
     is ``too_long`` keeps its row, with a null text; ``condense`` is the way to report on those.
     """
-    slot = F.when(F.col("text").isNotNull() & ~F.col("too_long"), F.struct(*order, "text"))
-    joined = F.array_join(F.sort_array(F.collect_list(slot))["text"], PAGE_SEPARATOR)
-    return pages.groupBy(*keys, "too_long").agg(
-        F.count("text").alias("pages"), F.when(~F.col("too_long"), joined).alias("text"), *totals
-    )
+    fits = ~F.col("too_long")
+    joined = F.when(fits, joined_in_order(F.when(fits, F.col("text")), order))
+    groups = pages.groupBy(*keys, "too_long")
+    return groups.agg(F.count("text").alias("pages"), joined.alias("text"), *totals)
 
 
 def join_folders(files: DataFrame, max_bytes: int = MAX_FOLDER_BYTES) -> DataFrame:
@@ -125,9 +130,9 @@ def with_every_style(joined: DataFrame, styles: DataFrame) -> DataFrame:
 
 
 def final_request() -> Column:
-    """The chat request for a row of :func:`with_contexts`."""
+    """The chat request for a row of :func:`with_contexts`; null unless its status is ``ok``."""
     task = record(task=F.lit(FINAL_TASK), instruction="instruction", context="context")
-    return chat_request(F.to_json(task), system="system_message")
+    return F.when(F.col("status") == "ok", chat_request(F.to_json(task), system="system_message"))
 
 
 def write_reports(contexts: DataFrame, model: Model) -> DataFrame:
@@ -135,13 +140,18 @@ def write_reports(contexts: DataFrame, model: Model) -> DataFrame:
     return complete(contexts, final_request(), model).withColumnRenamed("answer", "report")
 
 
-def with_standing(contexts: DataFrame, positions: DataFrame, outliers: DataFrame) -> DataFrame:
-    """End each context with the trial's computed ``overall`` position and its ``outliers``."""
+def standings(positions: DataFrame, outliers: DataFrame) -> DataFrame:
+    """Each trial's ``overall`` position, and its ``outliers`` in words."""
     listed = F.expr("listagg(metric || ' ' || side, '; ') WITHIN GROUP (ORDER BY metric)")
+    by_trial = outliers.groupBy("trial_id").agg(listed.alias("outliers"))
+    return positions.select("trial_id", "overall").join(by_trial, "trial_id", "full")
+
+
+def with_standing(contexts: DataFrame, by_trial: DataFrame) -> DataFrame:
+    """End each context with the trial's row of :func:`standings`."""
     standing = F.format_string("Overall: %s\nOutliers: %s", "overall", "outliers")
     return (
-        contexts.join(positions.select("trial_id", "overall"), "trial_id", "left")
-        .join(outliers.groupBy("trial_id").agg(listed.alias("outliers")), "trial_id", "left")
+        contexts.join(by_trial, "trial_id", "left")
         .fillna({"overall": "Unknown", "outliers": "none"})
         .withColumn("context", F.concat("context", F.lit(BLANK_LINE), standing))
     )

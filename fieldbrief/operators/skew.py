@@ -12,6 +12,8 @@ MAX_BROADCAST_BYTES = 8 * 1024 * 1024
 # The most rows of one group that a single task is given.
 MAX_GROUP_ROWS = 200_000
 
+RANGE = "_range"
+
 
 def broadcast_if_small(lookup: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Mark a hand-kept table for broadcast if the size of its files allows it.
@@ -36,7 +38,8 @@ def join_groups(
     A window would send a whole group to one task, and so would a plain join, because adaptive
     execution does not split a join whose input comes straight from an aggregate. Salting spreads
     each group and leaves Spark free to split it further, or to broadcast ``groups`` once it has
-    measured them to be small.
+    measured them to be small. Where ``groups`` are too many to copy, a single salt leaves all the
+    splitting to Spark.
     """
     # A nullable salt would put a filter into the scan of ``members`` alone, and Spark could then no
     # longer share that scan with ``groups``.
@@ -50,6 +53,12 @@ def has_hot_group(frame: DataFrame, keys: Sequence[str], max_rows: int = MAX_GRO
     return not frame.groupBy(*keys).count().where(F.col("count") > max_rows).isEmpty()
 
 
+def split_into_ranges(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add ``RANGE``, which rises with ``order`` and cuts large groups into task-sized parts."""
+    ranged = frame.repartitionByRange(*keys, *order).withColumn(RANGE, F.spark_partition_id())
+    return checkpointed(ranged)
+
+
 def number_rows(
     frame: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, *, split_groups: bool
 ) -> DataFrame:
@@ -58,15 +67,13 @@ def number_rows(
     With ``split_groups``, groups are cut into ranges that are numbered side by side, and each
     range is then shifted by the sizes of those before it.
     """
+    part = [*keys, RANGE] if split_groups else list(keys)
+    within_part = F.row_number().over(Window.partitionBy(part).orderBy(*order))
     if not split_groups:
-        return frame.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-
-    part = [*keys, "_range"]
-    ranged = checkpointed(
-        frame.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
-    )
-    up_to_here = F.sum("count").over(Window.partitionBy(*keys).orderBy("_range"))
-    offsets = ranged.groupBy(part).count().select(*part, (up_to_here - F.col("count")).alias("_skip"))
-    within_range = F.row_number().over(Window.partitionBy(part).orderBy(*order))
-    numbered = ranged.join(offsets, part).withColumn(name, F.col("_skip") + within_range)
+        return frame.withColumn(name, within_part)
+
+    ranged = split_into_ranges(frame, keys, order)
+    before = F.sum("count").over(Window.partitionBy(*keys).orderBy(RANGE)) - F.col("count")
+    offsets = ranged.groupBy(part).count().select(*part, before.alias("_before"))
+    numbered = ranged.join(offsets, part).withColumn(name, F.col("_before") + within_part)
     return numbered.select(*frame.columns, name)

@@ -5,18 +5,18 @@ import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldbrief.domain import KINDS, REPORT_PAGES, TRIAL_PAGE
-from fieldbrief.functions.chat import chat_request
 from fieldbrief.functions.columns import record
 from fieldbrief.models import Model
 from fieldbrief.operators.inference import complete
+from fieldbrief.operators.prompts import page_request
 from fieldbrief.operators.records import current_records
 from fieldbrief.operators.texts import saved_texts
-from fieldbrief.session import checkpointed, new_folder
-from fieldbrief.sources.store import KeyedTable, StoredTable
+from fieldbrief.session import checkpointed
+from fieldbrief.sources.store import KeyedTable, materialized
 
 logger = logging.getLogger(__name__)
 
@@ -37,7 +37,7 @@ class RefreshReport:
 
 def summarize(prompts: DataFrame, model: Model) -> DataFrame:
     """Add the model's ``summary`` to every page that has a prompt; store the result before use."""
-    answered = complete(prompts.drop("record_json"), chat_request("prompt"), model)
+    answered = complete(prompts.drop("record_json"), page_request(), model)
     return answered.withColumnRenamed("answer", "summary")
 
 
@@ -110,15 +110,14 @@ def _portions(pending: DataFrame, count: int) -> list[DataFrame]:
     """Split pages evenly into parts that can each be read without scanning the others."""
     if count <= 1:
         return [pending]
-    spark = pending.sparkSession
-    table = StoredTable(spark, new_folder(spark, "pending-pages"), partition_by=["portion"])
-    divided = table.write(pending.withColumn("portion", F.pmod(F.xxhash64(*TRIAL_PAGE), count)))
+    numbered = pending.withColumn("portion", F.pmod(F.xxhash64(*TRIAL_PAGE), count))
+    divided = materialized(numbered.hint("rebalance", "portion"), partition_by=["portion"])
     return [divided.where(F.col("portion") == portion) for portion in range(count)]
 
 
 def _answer(pending: DataFrame, build_prompts: PromptBuilder, model: Model) -> DataFrame:
     is_reused = F.col("outcome") == "reused"
-    prompts = build_prompts(pending).withColumn("status", F.when(~is_reused, F.col("status")))
+    prompts = build_prompts(pending).withColumn("prompt", F.when(~is_reused, F.col("prompt")))
     results = (
         F.when(is_reused, F.col(f"earlier.{name}")).otherwise(F.col(name)).alias(name)
         for name in ("status", "summary", "error")
@@ -130,9 +129,12 @@ def _answer(pending: DataFrame, build_prompts: PromptBuilder, model: Model) -> D
 
 def stale_summaries(page_records: DataFrame, summary_files: DataFrame) -> DataFrame:
     """The texts to write: those never saved, and those saved before their current record came."""
+
+    def last_saved(kind: str) -> Column:
+        return F.max(F.when(F.col("kind") == kind, F.col("modified_at"))).alias(f"{kind}_saved_at")
+
     records = current_records(page_records.where(F.col("page").isin(*REPORT_PAGES)))
-    saves = (F.max(F.when(F.col("kind") == kind, F.col("modified_at"))).alias(f"{kind}_saved_at") for kind in KINDS)
-    saved = saved_texts(summary_files).groupBy(TRIAL_PAGE).agg(*saves)
+    saved = saved_texts(summary_files).groupBy(TRIAL_PAGE).agg(*map(last_saved, KINDS))
     kinds = (record(kind=F.lit(kind), saved_at=f"{kind}_saved_at") for kind in KINDS)
     return (
         records.join(saved, TRIAL_PAGE, "left")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fieldbrief.domain import FOLDER
 from fieldbrief.functions.prose import sections_of, statements_of
-from fieldbrief.functions.text import SPACE, strip, unix_newlines
+from fieldbrief.functions.text import single_spaced, strip, unix_newlines
 from fieldbrief.operators.skew import MAX_GROUP_ROWS, has_hot_group, number_rows
 
 # How a saved text's name gives its page, and the page of any other text file, which sorts last.
@@ -15,6 +15,7 @@ UNNUMBERED_PAGE = 9999
 PAGE_ORDER = ["page", "file_name"]
 READING_ORDER = [*PAGE_ORDER, "position"]
 
+# A typical figure, by which a count of files tells whether a folder has too many statements.
 _STATEMENTS_PER_FILE = 20
 
 
@@ -42,11 +43,9 @@ def saved_texts(files: DataFrame) -> DataFrame:
 
 def order_pages(files: DataFrame, max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
     """The text files with their ``page`` and their ``slot_no`` in the folder's page order."""
-    numbered = files.where(is_text_file()).withColumn("page", text_page())
-    is_skewed = has_hot_group(numbered, FOLDER, max_group_rows)
-    return number_rows(numbered, FOLDER, PAGE_ORDER, "slot_no", split_groups=is_skewed).withColumn(
-        "slot_no", F.col("slot_no").cast("int")
-    )
+    pages = files.where(is_text_file()).withColumn("page", text_page())
+    is_skewed = has_hot_group(pages, FOLDER, max_group_rows)
+    return _number_in_folders(pages, PAGE_ORDER, "slot_no", is_skewed)
 
 
 def folders_without_text(files: DataFrame) -> DataFrame:
@@ -70,7 +69,7 @@ def split_statements(texts: DataFrame) -> DataFrame:
 
 def first_statements(texts: DataFrame) -> DataFrame:
     """The first of a folder's statements that differ only in case and spacing, with their count."""
-    wording = F.regexp_replace(F.lower("statement"), f"{SPACE}+", " ")
+    wording = single_spaced(F.lower("statement"))
     return (
         split_statements(texts)
         .groupBy(*FOLDER, wording.alias("wording"))
@@ -78,7 +77,7 @@ def first_statements(texts: DataFrame) -> DataFrame:
             F.min(F.struct(*READING_ORDER, "statement")).alias("first"),
             F.count("*").alias("occurrences"),
         )
-        .select(*FOLDER, "first.*", "wording", "occurrences")
+        .select(*FOLDER, "first.*", "occurrences")
     )
 
 
@@ -87,8 +86,7 @@ def number_statements(
 ) -> DataFrame:
     """Add ``statement_no``, which counts each folder's statements in reading order."""
     is_skewed = has_hot_group(texts, FOLDER, max_group_rows // _STATEMENTS_PER_FILE)
-    numbered = number_rows(statements, FOLDER, READING_ORDER, "statement_no", split_groups=is_skewed)
-    return numbered.withColumn("statement_no", F.col("statement_no").cast("int"))
+    return _number_in_folders(statements, READING_ORDER, "statement_no", is_skewed)
 
 
 def dedupe_statements(texts: DataFrame, max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
@@ -96,3 +94,8 @@ def dedupe_statements(texts: DataFrame, max_group_rows: int = MAX_GROUP_ROWS) ->
     return number_statements(first_statements(texts), texts, max_group_rows).select(
         *FOLDER, "statement_no", "page", "statement", "occurrences"
     )
+
+
+def _number_in_folders(rows: DataFrame, order: list[str], name: str, is_skewed: bool) -> DataFrame:
+    numbered = number_rows(rows, FOLDER, order, name, split_groups=is_skewed)
+    return numbered.withColumn(name, F.col(name).cast("int"))

@@ -9,11 +9,11 @@ from fieldbrief.operators.records import page_facts
 from fieldbrief.session import new_folder
 from fieldbrief.sources.folders import publish_cohort_folders, read_cohort_folders
 from fieldbrief.sources.store import StoredTable
-from fieldbrief.sources.tables import TrialData
+from fieldbrief.sources.tables import Source, TrialData
 
 
 def export_cohort_benchmark(
-    spark: SparkSession, source: str, state: str = "MN", crop: str = "Corn"
+    spark: SparkSession, source: Source, state: str = "MN", crop: str = "Corn"
 ) -> DataFrame:
     """Average the nitrogen rates of one state and crop, and give them as a JSON benchmark."""
     plots = benchmarks.filter_cohort(TrialData(spark, source).plots, state, crop)
@@ -22,7 +22,7 @@ def export_cohort_benchmark(
 
 
 def publish_regional_benchmarks(
-    spark: SparkSession, source: str, output: str | None = None
+    spark: SparkSession, source: Source, output: str | None = None
 ) -> DataFrame:
     """Publish every cohort's nitrogen benchmark file, and return the means as read back."""
     output = output or new_folder(spark, "nitrogen-benchmarks")
@@ -34,7 +34,7 @@ def publish_regional_benchmarks(
 
 
 def publish_page_benchmarks(
-    spark: SparkSession, source: str, output: str | None = None
+    spark: SparkSession, source: Source, output: str | None = None
 ) -> DataFrame:
     """Compute every page's regional averages from the records and publish them as files."""
     output = output or new_folder(spark, "page-benchmarks")
@@ -46,34 +46,34 @@ def publish_page_benchmarks(
     return stored
 
 
-def regional_benchmarks(spark: SparkSession, source: str) -> DataFrame:
+def regional_benchmarks(spark: SparkSession, source: Source) -> DataFrame:
     """Average every plot metric in every state and crop, by plot and by trial."""
     return benchmarks.regional_benchmarks(TrialData(spark, source).plots)
 
 
-def regional_arm_benchmarks(spark: SparkSession, source: str) -> DataFrame:
+def regional_arm_benchmarks(spark: SparkSession, source: Source) -> DataFrame:
     """Average every plot metric for each product and nitrogen regime in each region."""
     data = TrialData(spark, source)
     return benchmarks.regional_arm_benchmarks(data.plots, data.regimes)
 
 
-def map_column_averages(spark: SparkSession, source: str) -> DataFrame:
+def map_column_averages(spark: SparkSession, source: Source) -> DataFrame:
     """Average, by region, the per-treatment nitrogen difference that plots hold as a map."""
     return benchmarks.treatment_cut_averages(TrialData(spark, source).plots)
 
 
-def approx_cohort_quantiles(spark: SparkSession, source: str) -> DataFrame:
+def approx_cohort_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """Give each region's typical range of each metric, which slipped readings cannot drag."""
     return benchmarks.cohort_quantiles(TrialData(spark, source).plots)
 
 
-def approx_network_coverage(spark: SparkSession, source: str) -> DataFrame:
+def approx_network_coverage(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate how many plots, trials and growers stand behind the benchmarks."""
     return benchmarks.network_coverage(TrialData(spark, source).plots)
 
 
 def merge_monthly_benchmarks(
-    spark: SparkSession, source: str, output: str | None = None
+    spark: SparkSession, source: Source, output: str | None = None
 ) -> DataFrame:
     """Merge each new month of plot uploads into the stored benchmarks, and return all versions."""
     history = BenchmarkHistory(spark, output or new_folder(spark, "benchmark-history"))
@@ -81,13 +81,13 @@ def merge_monthly_benchmarks(
     return history.all_versions()
 
 
-def benchmark_coverage(spark: SparkSession, source: str) -> DataFrame:
+def benchmark_coverage(spark: SparkSession, source: Source) -> DataFrame:
     """List the cohorts and pages that have records waiting but no usable benchmark file."""
     data = TrialData(spark, source)
     return benchmark_files.coverage_gaps(data.page_records, data.trials, data.comparative_files)
 
 
-def benchmark_drift(spark: SparkSession, source: str, allowed_pct: float = 5.0) -> DataFrame:
+def benchmark_drift(spark: SparkSession, source: Source, allowed_pct: float = 5.0) -> DataFrame:
     """Find the hand-kept nitrogen benchmarks that are missing or have drifted from the plots."""
     data = TrialData(spark, source)
     computed = benchmarks.nitrogen_benchmarks(data.plots)

@@ -10,11 +10,11 @@ from fieldbrief.operators import inference
 from fieldbrief.operators.reports import preview
 from fieldbrief.session import new_folder
 from fieldbrief.sources.store import StoredTable
-from fieldbrief.sources.tables import TrialData
+from fieldbrief.sources.tables import Source, TrialData
 
 
 def generate_completions(
-    spark: SparkSession, source: str, output: str | None = None, model: Model = FALLIBLE_MODEL
+    spark: SparkSession, source: Source, output: str | None = None, model: Model = FALLIBLE_MODEL
 ) -> DataFrame:
     """Send every saved file through the model; a failed call becomes a row, not a stopped run."""
     files = TrialData(spark, source).summary_files.select("file_id", "content")
@@ -24,7 +24,7 @@ def generate_completions(
 
 
 def generate_with_fallback(
-    spark: SparkSession, source: str, output: str | None = None, model: Model = REPLAYING_MODEL
+    spark: SparkSession, source: Source, output: str | None = None, model: Model = REPLAYING_MODEL
 ) -> DataFrame:
     """Replay every logged request along the model's routes, recording which one answered."""
     requests = inference.first_logged_calls(TrialData(spark, source).model_calls)
@@ -34,11 +34,11 @@ def generate_with_fallback(
     return StoredTable(spark, output or new_folder(spark, "calls")).write(outcomes)
 
 
-def extract_completions(spark: SparkSession, source: str) -> DataFrame:
+def extract_completions(spark: SparkSession, source: Source) -> DataFrame:
     """Pull the answer out of every logged reply, and flag failed, empty and unknown ones."""
     return inference.logged_answers(TrialData(spark, source).model_calls, "request_id")
 
 
-def preview_reports(spark: SparkSession, source: str, max_chars: int = 5_000) -> DataFrame:
+def preview_reports(spark: SparkSession, source: Source, max_chars: int = 5_000) -> DataFrame:
     """Show the opening of each trial's latest final report."""
     return preview(inference.latest_reports(TrialData(spark, source).model_calls), max_chars)

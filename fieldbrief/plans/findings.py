@@ -4,58 +4,58 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fieldbrief import domain
 from fieldbrief.operators import findings
-from fieldbrief.sources.tables import TrialData
+from fieldbrief.sources.tables import Source, TrialData
 
 
-def trial_setup_findings(spark: SparkSession, source: str) -> DataFrame:
+def trial_setup_findings(spark: SparkSession, source: Source) -> DataFrame:
     """Set the nitrogen cut stated on the setup page against the region's."""
     data = TrialData(spark, source)
     return findings.trial_setup(data.page_records, data.trials)
 
 
-def soil_fertility_findings(spark: SparkSession, source: str) -> DataFrame:
+def soil_fertility_findings(spark: SparkSession, source: Source) -> DataFrame:
     """Set soil fertility against the saved regional averages, and name the weakest nutrient."""
     data = TrialData(spark, source)
     return findings.soil_fertility(data.page_records, data.trials, data.comparative_files)
 
 
-def tissue_status_findings(spark: SparkSession, source: str) -> DataFrame:
+def tissue_status_findings(spark: SparkSession, source: Source) -> DataFrame:
     """Give each tissue nutrient's sufficiency band and its gap from the region."""
     data = TrialData(spark, source)
     return findings.tissue_status(data.page_records, data.trials, data.metric_catalog)
 
 
-def fertilizer_program_findings(spark: SparkSession, source: str) -> DataFrame:
+def fertilizer_program_findings(spark: SparkSession, source: Source) -> DataFrame:
     """Set the fertilizer plan against the region's, and tell whether only nitrogen varies."""
     data = TrialData(spark, source)
     return findings.fertilizer_program(data.page_records, data.trials, data.regimes)
 
 
-def soil_sample_findings(spark: SparkSession, source: str) -> DataFrame:
+def soil_sample_findings(spark: SparkSession, source: Source) -> DataFrame:
     """Give the mean and spread of each trial's soil samples, and their gap from the region."""
     data = TrialData(spark, source)
     return findings.soil_samples(data.page_records, data.trials, data.regimes)
 
 
-def stand_count_findings(spark: SparkSession, source: str) -> DataFrame:
+def stand_count_findings(spark: SparkSession, source: Source) -> DataFrame:
     """Judge each trial's stand: its uniformity, and its gaps from target, region and control."""
     data = TrialData(spark, source)
     return findings.stand_count(data.page_records, data.trials, data.regimes)
 
 
-def early_vigor_findings(spark: SparkSession, source: str) -> DataFrame:
+def early_vigor_findings(spark: SparkSession, source: Source) -> DataFrame:
     """Find the arm with most early growth, and its margins over the region and the control."""
     data = TrialData(spark, source)
     return findings.early_vigor(data.page_records, data.trials, data.regimes)
 
 
-def tissue_treatment_findings(spark: SparkSession, source: str) -> DataFrame:
+def tissue_treatment_findings(spark: SparkSession, source: Source) -> DataFrame:
     """Compare tissue N and P between a trial's arms and with its region."""
     data = TrialData(spark, source)
     return findings.tissue_treatment(data.page_records, data.trials, data.regimes)
 
 
-def harvest_findings(spark: SparkSession, source: str) -> DataFrame:
+def harvest_findings(spark: SparkSession, source: Source) -> DataFrame:
     """Set each arm's yield and moisture against its own controls and the region's."""
     data = TrialData(spark, source)
     return findings.harvest(data.page_records, data.trials, data.regimes)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fieldbrief.domain import FOLDER
 from fieldbrief.operators import benchmark_files, texts
 from fieldbrief.operators.configs import page_configs
-from fieldbrief.session import checkpointed, new_folder
+from fieldbrief.session import new_folder
 from fieldbrief.sources.files import read_contents
 from fieldbrief.sources.folders import list_summary_folders, read_cohort_folders, read_config_folder
 from fieldbrief.sources.store import StoredTable
@@ -21,7 +21,7 @@ def load_page_configs(spark: SparkSession, source: str) -> DataFrame:
 def load_benchmarks(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Load all cohorts' benchmark files into one typed table, and list the ``rejects``."""
     output = output or new_folder(spark, "benchmarks")
-    parsed = checkpointed(benchmark_files.parse_files(read_cohort_folders(spark, source)))
+    parsed = benchmark_files.parse_files(read_cohort_folders(spark, source))
     StoredTable(spark, f"{output}/rejects").write(benchmark_files.rejected_files(parsed))
     return benchmark_files.regional_values(parsed)
 

@@ -17,53 +17,57 @@ from fieldbrief.operators.readings import arm_means, cohort_trial_means
 from fieldbrief.operators.treatments import reduced_margins
 from fieldbrief.session import new_folder
 from fieldbrief.sources.store import StoredTable
-from fieldbrief.sources.tables import TrialData
+from fieldbrief.sources.tables import Source, TrialData
 
 logger = logging.getLogger(__name__)
 
 
-def robust_regional_benchmarks(spark: SparkSession, source: str, max_sds: float = 3.0) -> DataFrame:
+def robust_regional_benchmarks(
+    spark: SparkSession, source: Source, max_sds: float = 3.0
+) -> DataFrame:
     """Average each region without its freak trials, so a hailed-out field doesn't distort it."""
     data = TrialData(spark, source)
     return clipped_means(cohort_trial_means(data.plots, data.trials), max_sds)
 
 
-def bootstrap_product_lift(spark: SparkSession, source: str, resamples: int = 1_000) -> DataFrame:
+def bootstrap_product_lift(
+    spark: SparkSession, source: Source, resamples: int = 1_000
+) -> DataFrame:
     """Put a 95 percent interval on each product's mean yield margin by resampling trials."""
     data = TrialData(spark, source)
     margins = reduced_margins(data.plots, data.regimes, ["yield"])
     return bootstrap_lift(margins, data.trials, resamples)
 
 
-def adjusted_product_effects(spark: SparkSession, source: str) -> DataFrame:
+def adjusted_product_effects(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate each treatment's yield effect, corrected for the fields that it was tested on."""
     data = TrialData(spark, source)
     return adjusted_effects(arm_means(data.plots, data.regimes, ["yield"]), data.trials)
 
 
-def nitrogen_response_curves(spark: SparkSession, source: str, cut: float = 40.0) -> DataFrame:
+def nitrogen_response_curves(spark: SparkSession, source: Source, cut: float = 40.0) -> DataFrame:
     """Fit each region's yield response to nitrogen, and the yield that a cut puts at risk."""
     return regression.nitrogen_response(TrialData(spark, source).plots, cut)
 
 
-def yield_drivers(spark: SparkSession, source: str, min_trials: int = 12) -> DataFrame:
+def yield_drivers(spark: SparkSession, source: Source, min_trials: int = 12) -> DataFrame:
     """Learn which in-season measures explain the yield differences between a crop's trials."""
     data = TrialData(spark, source)
     return regression.yield_drivers(data.plots, data.trials, min_trials=min_trials)
 
 
-def similar_trials(spark: SparkSession, source: str, peers: int = 5) -> DataFrame:
+def similar_trials(spark: SparkSession, source: Source, peers: int = 5) -> DataFrame:
     """Find each trial's nearest peers of the same crop by soil, as a fair comparison group."""
     data = TrialData(spark, source)
     return nearest_peers(soil_profiles(data.page_records), data.trials, peers)
 
 
-def soil_peer_groups(spark: SparkSession, source: str, groups: int = 6) -> DataFrame:
+def soil_peer_groups(spark: SparkSession, source: Source, groups: int = 6) -> DataFrame:
     """Group the trials into soil types, so that like fields can be compared across states."""
     return soil_groups(soil_profiles(TrialData(spark, source).page_records), groups)
 
 
-def predict_plot_yield(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def predict_plot_yield(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Forecast every plot's yield from in-season readings, and report the error on unseen trials.
 
     Writes the ``model``, the ``predictions`` made with its saved copy, and their ``errors``.

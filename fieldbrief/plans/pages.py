@@ -6,21 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldbrief.domain import COMPARISON_KIND, PAGE_KIND, TRIAL_PAGE
-from fieldbrief.functions.chat import chat_request
 from fieldbrief.models import Model
 from fieldbrief.models.stand_ins import PAGE_MODEL
 from fieldbrief.operators import prompts, summaries
 from fieldbrief.operators.configs import page_configs
 from fieldbrief.operators.records import current_records
 from fieldbrief.plans.findings import FINDINGS_BY_PAGE
-from fieldbrief.session import new_folder
+from fieldbrief.session import checkpointed, new_folder
 from fieldbrief.sources.store import KeyedTable, StoredTable
-from fieldbrief.sources.tables import TrialData
+from fieldbrief.sources.tables import Source, TrialData
 
 _RECORD = [*TRIAL_PAGE, "record_id"]
 
 
-def build_page_prompts(spark: SparkSession, source: str) -> DataFrame:
+def build_page_prompts(spark: SparkSession, source: Source) -> DataFrame:
     """Show the summary prompt that each page would be sent with, or why it has none."""
     data = TrialData(spark, source)
     records = current_records(data.page_records)
@@ -28,7 +27,7 @@ def build_page_prompts(spark: SparkSession, source: str) -> DataFrame:
     return bound.select(*_RECORD, "status", "prompt")
 
 
-def build_comparison_prompts(spark: SparkSession, source: str) -> DataFrame:
+def build_comparison_prompts(spark: SparkSession, source: Source) -> DataFrame:
     """Show the comparison prompt that each page would be sent with, or why it has none."""
     data = TrialData(spark, source)
     records = current_records(data.page_records)
@@ -37,7 +36,7 @@ def build_comparison_prompts(spark: SparkSession, source: str) -> DataFrame:
     return bound.select(*_RECORD, "status", "prompt")
 
 
-def project_page_fields(spark: SparkSession, source: str) -> DataFrame:
+def project_page_fields(spark: SparkSession, source: Source) -> DataFrame:
     """Show each record as a comparison sees it, and which of its keys are withheld."""
     data = TrialData(spark, source)
     shown = prompts.attach_template(current_records(data.page_records), data.comparison_templates)
@@ -45,46 +44,45 @@ def project_page_fields(spark: SparkSession, source: str) -> DataFrame:
     return shown.select(*_RECORD, "trial_json", withheld.alias("withheld_keys"))
 
 
-def build_chat_requests(spark: SparkSession, source: str) -> DataFrame:
+def build_chat_requests(spark: SparkSession, source: Source) -> DataFrame:
     """Give every page's summary and comparison request as JSON, for a batch endpoint."""
-    request = F.when(F.col("status") == "ok", F.to_json(chat_request("prompt")))
-    bound = _prompts_of_both_kinds(spark, source)
-    return bound.select(*_RECORD, "kind", "status", request.alias("request_json"))
+    request = F.to_json(prompts.page_request()).alias("request_json")
+    return _prompts_of_both_kinds(spark, source).select(*_RECORD, "kind", "status", request)
 
 
-def route_by_status(spark: SparkSession, source: str) -> DataFrame:
+def route_by_status(spark: SparkSession, source: Source) -> DataFrame:
     """Count, before a run is paid for, the pages that would be sent or stopped, and why."""
     by_status = _prompts_of_both_kinds(spark, source).groupBy("kind", "page", "status")
     return by_status.agg(F.count("*").alias("trials"), F.min("trial_id").alias("first_trial_id"))
 
 
 def summarize_pages(
-    spark: SparkSession, source: str, output: str | None = None, model: Model = PAGE_MODEL
+    spark: SparkSession, source: Source, output: str | None = None, model: Model = PAGE_MODEL
 ) -> DataFrame:
     """Summarize every page of every trial, storing the ``summaries`` and the ``rejects``."""
     return _ask_and_store(build_page_prompts(spark, source), model, output)
 
 
 def compare_pages(
-    spark: SparkSession, source: str, output: str | None = None, model: Model = PAGE_MODEL
+    spark: SparkSession, source: Source, output: str | None = None, model: Model = PAGE_MODEL
 ) -> DataFrame:
     """Compare every page with its region, storing the ``summaries`` and the ``rejects``."""
     return _ask_and_store(build_comparison_prompts(spark, source), model, output)
 
 
 def compare_pages_with_findings(
-    spark: SparkSession, source: str, output: str | None = None, model: Model = PAGE_MODEL
+    spark: SparkSession, source: Source, output: str | None = None, model: Model = PAGE_MODEL
 ) -> DataFrame:
     """Compare pages with their findings worked out beforehand, so the model only words them."""
     pages = (prompts.findings_json(job(spark, source), n) for n, job in FINDINGS_BY_PAGE.items())
-    findings = reduce(DataFrame.unionByName, pages)
+    findings = checkpointed(reduce(DataFrame.unionByName, pages))
     grounded = prompts.with_findings(build_comparison_prompts(spark, source), findings)
     return _ask_and_store(grounded, model, output)
 
 
 def refresh_page_summaries(
     spark: SparkSession,
-    source: str,
+    source: Source,
     output: str | None = None,
     model: Model = PAGE_MODEL,
     retry_failed: bool = False,
@@ -99,13 +97,13 @@ def refresh_page_summaries(
     return store.read()
 
 
-def stale_summaries(spark: SparkSession, source: str) -> DataFrame:
+def stale_summaries(spark: SparkSession, source: Source) -> DataFrame:
     """List the summaries to write or rewrite, because none is saved or the record is newer."""
     data = TrialData(spark, source)
     return summaries.stale_summaries(data.page_records, data.summary_files)
 
 
-def _prompts_of_both_kinds(spark: SparkSession, source: str) -> DataFrame:
+def _prompts_of_both_kinds(spark: SparkSession, source: Source) -> DataFrame:
     plain = build_page_prompts(spark, source).withColumn("kind", F.lit(PAGE_KIND))
     compared = build_comparison_prompts(spark, source).withColumn("kind", F.lit(COMPARISON_KIND))
     return plain.unionByName(compared)

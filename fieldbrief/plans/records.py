@@ -4,54 +4,54 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fieldbrief.operators import briefing, records
 from fieldbrief.operators.readings import arm_means
-from fieldbrief.sources.tables import TrialData
+from fieldbrief.sources.tables import Source, TrialData
 
 
-def ingest_page_facts(spark: SparkSession, source: str) -> DataFrame:
+def ingest_page_facts(spark: SparkSession, source: Source) -> DataFrame:
     """Turn every key of every current record into a typed fact, with its arm or sample."""
     return _facts(TrialData(spark, source)).drop("raw")
 
 
-def unpivot_treatments(spark: SparkSession, source: str) -> DataFrame:
+def unpivot_treatments(spark: SparkSession, source: Source) -> DataFrame:
     """Give one row per treatment arm and measure that the records name in their keys."""
     return records.arm_facts(_facts(TrialData(spark, source))).drop("raw")
 
 
-def unpivot_samples(spark: SparkSession, source: str) -> DataFrame:
+def unpivot_samples(spark: SparkSession, source: Source) -> DataFrame:
     """Give one row per soil sample and measure, with the sample's laboratory ID."""
     return records.sample_facts(_facts(TrialData(spark, source)))
 
 
-def measure_quality_report(spark: SparkSession, source: str) -> DataFrame:
+def measure_quality_report(spark: SparkSession, source: Source) -> DataFrame:
     """Count usable numbers, missing markers and other text, so that drifting formats get seen."""
     return records.measure_quality(_facts(TrialData(spark, source)))
 
 
-def normalize_dates(spark: SparkSession, source: str) -> DataFrame:
+def normalize_dates(spark: SparkSession, source: Source) -> DataFrame:
     """Type the planting, fertilizer and soil-sample dates, which records hold as text."""
     return records.normalize_dates(TrialData(spark, source).page_records)
 
 
-def treatment_arms(spark: SparkSession, source: str) -> DataFrame:
+def treatment_arms(spark: SparkSession, source: Source) -> DataFrame:
     """List each trial's treatment arms across its pages, marking the controls."""
     data = TrialData(spark, source)
     return records.treatment_arms(data.page_records, data.regimes)
 
 
 def label_ratings(
-    spark: SparkSession, source: str, medium_from: float = 3.0, high_from: float = 4.0
+    spark: SparkSession, source: Source, medium_from: float = 3.0, high_from: float = 4.0
 ) -> DataFrame:
     """Label soil scores on one scale, and show where a laboratory's own label differs."""
     return records.label_ratings(TrialData(spark, source).page_records, medium_from, high_from)
 
 
-def pivot_page_record(spark: SparkSession, source: str) -> DataFrame:
+def pivot_page_record(spark: SparkSession, source: Source) -> DataFrame:
     """Build the stand-count and harvest records of every trial straight from the plot table."""
     data = TrialData(spark, source)
     return records.pivot_page_records(arm_means(data.plots, data.regimes, records.RECORD_METRICS))
 
 
-def reconcile_pages(spark: SparkSession, source: str) -> DataFrame:
+def reconcile_pages(spark: SparkSession, source: Source) -> DataFrame:
     """Check that figures stated twice in a report agree, before a model repeats a contradiction."""
     data = TrialData(spark, source)
     return briefing.reconcile_pages(data.page_records, data.regimes)

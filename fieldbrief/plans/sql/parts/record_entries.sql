@@ -2,7 +2,8 @@
 -- One row per key of a current record, with its number, and its arm or sample.
 WITH members AS (
     SELECT trial_id, page, member.key AS record_key,
-           regexp_replace(member.value ->> '$', '^[\s\v\x{85}\pZ]+|[\s\v\x{85}\pZ]+$', '', 'g') AS text
+           regexp_replace(member.value ->> '$', '^[\s\v\x{85}\pZ]+|[\s\v\x{85}\pZ]+$', '', 'g')
+               AS text
     FROM current_records, json_each(object) AS member
 ), arm_keys AS (
     SELECT record_key, split_part(record_key, ':', 1) AS product, regime_label, regime,

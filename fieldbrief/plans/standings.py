@@ -4,57 +4,58 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fieldbrief.operators import briefing, peers, thresholds
 from fieldbrief.operators.readings import cohort_trial_means, trial_means
-from fieldbrief.sources.tables import TrialData
+from fieldbrief.sources.tables import Source, TrialData
 
 
-def reduction_strategy(spark: SparkSession, source: str) -> DataFrame:
+def reduction_strategy(spark: SparkSession, source: Source) -> DataFrame:
     """Tell whether each trial cuts nitrogen more or less than its region, and by how many lb/ac."""
     data = TrialData(spark, source)
     return peers.reduction_strategy(data.trials, data.plots)
 
 
-def gap_vs_benchmark(spark: SparkSession, source: str) -> DataFrame:
+def gap_vs_benchmark(spark: SparkSession, source: Source) -> DataFrame:
     """Show how far each trial lies above or below its region's average on every metric."""
     data = TrialData(spark, source)
     return peers.gap_vs_benchmark(cohort_trial_means(data.plots, data.trials))
 
 
-def largest_deviation(spark: SparkSession, source: str) -> DataFrame:
+def largest_deviation(spark: SparkSession, source: Source) -> DataFrame:
     """Find the one metric on which each trial differs most from its region."""
     return peers.largest_deviation(gap_vs_benchmark(spark, source))
 
 
-def leave_one_out_benchmarks(spark: SparkSession, source: str) -> DataFrame:
+def leave_one_out_benchmarks(spark: SparkSession, source: Source) -> DataFrame:
     """Benchmark each trial against the others only, so a large one isn't compared with itself."""
     data = TrialData(spark, source)
     return peers.leave_one_out(cohort_trial_means(data.plots, data.trials))
 
 
-def peer_position(spark: SparkSession, source: str, band_pct: float = 5.0) -> DataFrame:
+def peer_position(spark: SparkSession, source: Source, band_pct: float = 5.0) -> DataFrame:
     """Place each trial above, in line with or below its regional peers."""
     data = TrialData(spark, source)
-    return peers.peer_position(data.plots, data.trials, band_pct)
+    means = cohort_trial_means(data.plots, data.trials, peers.POSITION_METRICS)
+    return peers.peer_position(means, band_pct)
 
 
-def peer_outliers(spark: SparkSession, source: str, z_limit: float = 2.0) -> DataFrame:
+def peer_outliers(spark: SparkSession, source: Source, z_limit: float = 2.0) -> DataFrame:
     """Flag the trials whose results are unusually high or low for their state and crop."""
     data = TrialData(spark, source)
     return peers.peer_outliers(cohort_trial_means(data.plots, data.trials), z_limit)
 
 
-def classify_thresholds(spark: SparkSession, source: str) -> DataFrame:
+def classify_thresholds(spark: SparkSession, source: Source) -> DataFrame:
     """Rate each trial's tissue and soil levels as deficient, sufficient or high."""
     data = TrialData(spark, source)
     return thresholds.classify_thresholds(trial_means(data.plots), data.metric_catalog)
 
 
-def limiting_factor(spark: SparkSession, source: str) -> DataFrame:
+def limiting_factor(spark: SparkSession, source: Source) -> DataFrame:
     """Name the nutrient or stand that falls furthest below its band or target in each trial."""
     data = TrialData(spark, source)
     return thresholds.limiting_factor(trial_means(data.plots), data.metric_catalog, data.trials)
 
 
-def trial_fact_sheet(spark: SparkSession, source: str) -> DataFrame:
+def trial_fact_sheet(spark: SparkSession, source: Source) -> DataFrame:
     """Give one briefing row per trial: place, nitrogen cut, yields, stand, tissue and soil."""
     data = TrialData(spark, source)
     return briefing.trial_fact_sheet(data.trials, data.plots, data.page_records, data.regimes)

@@ -9,50 +9,50 @@ from fieldbrief.operators.claims import check_claims
 from fieldbrief.operators.inference import logged_answers
 from fieldbrief.operators.paraphrases import merge_paraphrases
 from fieldbrief.operators.texts import saved_texts
-from fieldbrief.sources.tables import TrialData
+from fieldbrief.sources.tables import Source, TrialData
 
 
-def order_pages(spark: SparkSession, source: str) -> DataFrame:
+def order_pages(spark: SparkSession, source: Source) -> DataFrame:
     """Show the page and the slot that each saved text takes in its trial's report."""
     ordered = texts.order_pages(TrialData(spark, source).summary_files.drop("content"))
     return ordered.select("file_id", *FOLDER, "file_name", "page", "slot_no")
 
 
-def split_sections(spark: SparkSession, source: str) -> DataFrame:
+def split_sections(spark: SparkSession, source: Source) -> DataFrame:
     """Split saved summaries into ground truth, technical understanding and sales takeaway."""
     return texts.split_sections(saved_texts(TrialData(spark, source).summary_files))
 
 
-def dedupe_statements(spark: SparkSession, source: str) -> DataFrame:
+def dedupe_statements(spark: SparkSession, source: Source) -> DataFrame:
     """Drop the statements that a trial's summaries repeat, keeping the first wording."""
     return texts.dedupe_statements(saved_texts(TrialData(spark, source).summary_files))
 
 
-def merge_paraphrased_statements(spark: SparkSession, source: str) -> DataFrame:
+def merge_paraphrased_statements(spark: SparkSession, source: Source) -> DataFrame:
     """Drop the statements that repeat an earlier point in other words."""
     return merge_paraphrases(saved_texts(TrialData(spark, source).summary_files))
 
 
-def check_output_contract(spark: SparkSession, source: str) -> DataFrame:
+def check_output_contract(spark: SparkSession, source: Source) -> DataFrame:
     """Check that each saved summary has the length, sections and bullet-free form asked for."""
     data = TrialData(spark, source)
     return quality.check_form(saved_texts(data.summary_files), data.comparison_templates)
 
 
-def check_grounding(spark: SparkSession, source: str) -> DataFrame:
+def check_grounding(spark: SparkSession, source: Source) -> DataFrame:
     """List the figures in each page summary that its source record does not contain."""
     data = TrialData(spark, source)
     return quality.check_grounding(saved_texts(data.summary_files), data.page_records)
 
 
-def check_report_claims(spark: SparkSession, source: str) -> DataFrame:
+def check_report_claims(spark: SparkSession, source: Source) -> DataFrame:
     """Check that what comparisons claim in words follows from the trial's figures."""
     data = TrialData(spark, source)
     saved = saved_texts(data.summary_files)
     return check_claims(saved, data.page_records, data.trials, data.comparative_files, data.regimes)
 
 
-def check_report_tone(spark: SparkSession, source: str) -> DataFrame:
+def check_report_tone(spark: SparkSession, source: Source) -> DataFrame:
     """Flag logged final reports whose tone misses a brief, such as sales talk in a neutral one.
 
     The call log doesn't record a report's style, so each is held against every style.

@@ -7,39 +7,39 @@ from pyspark.sql import DataFrame, SparkSession
 from fieldbrief.functions.agronomy import UNIFORM_BELOW_PCT
 from fieldbrief.operators import fertilizer, treatments
 from fieldbrief.operators.readings import arm_means
-from fieldbrief.sources.tables import TrialData
+from fieldbrief.sources.tables import Source, TrialData
 
 
-def site_means(spark: SparkSession, source: str) -> DataFrame:
+def site_means(spark: SparkSession, source: Source) -> DataFrame:
     """Give each trial's site average of every metric, with all arms weighing the same."""
     return treatments.site_means(_arms(TrialData(spark, source)))
 
 
 def within_trial_spread(
-    spark: SparkSession, source: str, uniform_below_pct: float = UNIFORM_BELOW_PCT
+    spark: SparkSession, source: Source, uniform_below_pct: float = UNIFORM_BELOW_PCT
 ) -> DataFrame:
     """Measure how far a trial's arms lie apart on each metric, and flag the uniform ones."""
     return treatments.within_trial_spread(_arms(TrialData(spark, source)), uniform_below_pct)
 
 
-def delta_vs_control(spark: SparkSession, source: str) -> DataFrame:
+def delta_vs_control(spark: SparkSession, source: Source) -> DataFrame:
     """Compare every arm with its trial's full-rate control on every metric."""
     return treatments.delta_vs_control(_arms(TrialData(spark, source)))
 
 
-def matched_control_verdict(spark: SparkSession, source: str) -> DataFrame:
+def matched_control_verdict(spark: SparkSession, source: Source) -> DataFrame:
     """Judge each product against the untreated control at the same nitrogen regime."""
     data = TrialData(spark, source)
     return treatments.matched_control_verdict(_arms(data), data.metric_catalog)
 
 
-def best_treatment(spark: SparkSession, source: str) -> DataFrame:
+def best_treatment(spark: SparkSession, source: Source) -> DataFrame:
     """Name the arm with the highest value of each metric in each trial, keeping all ties."""
     return treatments.best_treatment(_arms(TrialData(spark, source)))
 
 
 def best_product_margin(
-    spark: SparkSession, source: str, metrics: Sequence[str] = ("fresh_weight", "yield")
+    spark: SparkSession, source: Source, metrics: Sequence[str] = ("fresh_weight", "yield")
 ) -> DataFrame:
     """Tell by how much the best product beat the control under reduced nitrogen."""
     data = TrialData(spark, source)
@@ -47,36 +47,36 @@ def best_product_margin(
     return treatments.best_product_margin(margins)
 
 
-def gap_vs_target(spark: SparkSession, source: str) -> DataFrame:
+def gap_vs_target(spark: SparkSession, source: Source) -> DataFrame:
     """Compare each arm's stand with its target, telling field-wide shortfalls from single ones."""
     data = TrialData(spark, source)
     return treatments.gap_vs_target(_arms(data, ["stand"]), data.trials)
 
 
-def product_performance(spark: SparkSession, source: str) -> DataFrame:
+def product_performance(spark: SparkSession, source: Source) -> DataFrame:
     """Show how consistently each product out-yields the control under reduced nitrogen."""
     data = TrialData(spark, source)
     margins = treatments.reduced_margins(data.plots, data.regimes, ["yield"])
     return treatments.product_performance(margins, data.trials)
 
 
-def yield_significance(spark: SparkSession, source: str, alpha: float = 0.05) -> DataFrame:
+def yield_significance(spark: SparkSession, source: Source, alpha: float = 0.05) -> DataFrame:
     """Test whether each arm's yield really differs from that of the full-rate control."""
     data = TrialData(spark, source)
     return treatments.yield_significance(data.plots, data.regimes, alpha)
 
 
-def nutrient_totals(spark: SparkSession, source: str) -> DataFrame:
+def nutrient_totals(spark: SparkSession, source: Source) -> DataFrame:
     """Total the N, P, K and S applied to each arm, and name its main nitrogen source."""
     return fertilizer.nutrient_totals(_passes(TrialData(spark, source)))
 
 
-def reduced_inputs(spark: SparkSession, source: str) -> DataFrame:
+def reduced_inputs(spark: SparkSession, source: Source) -> DataFrame:
     """Find which fertilizers carried each trial's nitrogen cut."""
     return fertilizer.reduced_inputs(_passes(TrialData(spark, source)))
 
 
-def baseline_uniformity(spark: SparkSession, source: str) -> DataFrame:
+def baseline_uniformity(spark: SparkSession, source: Source) -> DataFrame:
     """Check that nitrogen is the only nutrient that differs between a trial's arms."""
     return fertilizer.baseline_uniformity(_passes(TrialData(spark, source)))
 

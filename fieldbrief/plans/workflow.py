@@ -14,12 +14,12 @@ from fieldbrief.plans.pages import build_page_prompts
 from fieldbrief.session import new_folder
 from fieldbrief.sources.folders import publish_cohort_folders
 from fieldbrief.sources.store import StoredTable, VersionedFolder
-from fieldbrief.sources.tables import TrialData
+from fieldbrief.sources.tables import Source, TrialData
 
 
 def run_trial_reports(
     spark: SparkSession,
-    source: str,
+    source: Source,
     output: str | None = None,
     page_model: Model = PAGE_MODEL,
     report_model: Model = REPORT_MODEL,

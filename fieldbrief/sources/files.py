@@ -12,27 +12,29 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from fieldbrief.sources.store import VersionedFolder
+from fieldbrief.sources.store import qualified
 
 # Hadoop's names for file systems that Arrow knows by another name.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
-_LISTING = "file_path string, is_folder boolean"
+_LISTING = pa.schema(
+    {"file_path": pa.string(), "is_folder": pa.bool_(), "modified_at": pa.timestamp("us", "UTC")}
+)
 
 
 def list_tree(spark: SparkSession, root: str) -> DataFrame:
-    """Every file and folder below ``root`` as ``file_path`` (relative) and ``is_folder``.
+    """``file_path`` (relative), ``is_folder`` and ``modified_at`` of everything below ``root``.
 
     One task names the top-level folders; walking them is spread over the cluster.
     """
-    uri = _qualified(spark, root)
+    uri = qualified(spark, root)
 
     def entries(files: fs.FileSystem, base: str, selector: fs.FileSelector) -> pa.RecordBatch:
         found = files.get_file_info(selector)
-        paths = pa.array([entry.path[len(base) + 1 :] for entry in found], pa.string())
-        folders = pa.array([entry.type == fs.FileType.Directory for entry in found], pa.bool_())
-        return pa.record_batch({"file_path": paths, "is_folder": folders})
+        rows = [(entry.path[len(base) + 1 :], not entry.is_file, entry.mtime) for entry in found]
+        return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(_LISTING)))
 
     def top_level(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, base = _connect(uri)
@@ -42,17 +44,17 @@ def list_tree(spark: SparkSession, root: str) -> DataFrame:
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, base = _connect(uri)
         for batch in batches:
-            yield batch
+            yield batch.cast(_LISTING)
             for folder in batch.filter(batch["is_folder"])["file_path"].to_pylist():
                 yield entries(files, base, fs.FileSelector(f"{base}/{folder}", recursive=True))
 
-    top = spark.range(1, numPartitions=1).mapInArrow(top_level, _LISTING)
-    return _spread(top).mapInArrow(walk, _LISTING)
+    top = spark.range(1, numPartitions=1).mapInArrow(top_level, from_arrow_schema(_LISTING))
+    return _spread(top).mapInArrow(walk, top.schema)
 
 
 def read_contents(listing: DataFrame, root: str) -> DataFrame:
     """Add the whole ``content`` of each ``file_path``; bytes that aren't UTF-8 become U+FFFD."""
-    uri = _qualified(listing.sparkSession, root)
+    uri = qualified(listing.sparkSession, root)
 
     @F.arrow_udf("string")
     def read(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -72,7 +74,7 @@ def write_files(named_texts: DataFrame, root: str) -> int:
 
     A repeated task writes the same bytes again, so losing an executor does no harm.
     """
-    uri = _qualified(named_texts.sparkSession, root)
+    uri = qualified(named_texts.sparkSession, root)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, base = _connect(uri)
@@ -97,11 +99,6 @@ def _spread(paths: DataFrame) -> DataFrame:
     return paths.repartition(paths.sparkSession.sparkContext.defaultParallelism, "file_path")
 
 
-def _qualified(spark: SparkSession, path: str) -> str:
-    """The path with the scheme of the file system that Spark would use for it."""
-    return VersionedFolder(spark, path).path
-
-
 def _connect(uri: str) -> tuple[fs.FileSystem, str]:
     """The file system behind a Hadoop path, and the path within it."""
     scheme, _, location = uri.partition(":")

@@ -1,22 +1,21 @@
 """The folder layouts in which people keep page configurations, benchmarks and summaries.
 
 Each reader returns the same columns as the input table of the same content, so every job works on
-either.
+either. Files are read once, into the shared folder; later edits don't change a running job.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldbrief.domain import COHORT, FOLDER
-from fieldbrief.session import checkpointed
 from fieldbrief.sources.files import list_tree, read_contents, write_files
-from fieldbrief.sources.store import VersionedFolder
+from fieldbrief.sources.store import VersionedFolder, materialized
 
 
 def read_config_folder(spark: SparkSession, root: str) -> DataFrame:
     """``file_path`` and ``content`` of everything in a folder with one subfolder per page."""
     files = list_tree(spark, root).where(~F.col("is_folder")).select("file_path")
-    return read_contents(files, root)
+    return materialized(read_contents(files, root))
 
 
 def read_cohort_folders(spark: SparkSession, root: str) -> DataFrame:
@@ -35,7 +34,7 @@ def read_cohort_folders(spark: SparkSession, root: str) -> DataFrame:
 
     parts = F.split("file_path", "/")
     files = list_tree(spark, root).where(~F.col("is_folder") & (F.size(parts) == 3))
-    return read_contents(files, root).select(
+    return materialized(read_contents(files, root)).select(
         cohort_value(parts[0]).alias("state"),
         cohort_value(parts[1]).alias("crop"),
         parts[2].alias("file_name"),
@@ -62,22 +61,29 @@ def publish_cohort_folders(files: DataFrame, root: str) -> str:
 def list_summary_folders(spark: SparkSession, root: str) -> DataFrame:
     """``trial_id``, ``kind``, ``file_name`` and ``file_path`` of ``<root>/<trial>/<kind>/<file>``.
 
-    Each folder also has a row of its own, with a null name, so that empty folders are seen. The
-    listing is taken once; files saved later don't change it.
+    Each folder also has a row of its own, with a null name, so that empty folders are seen.
     """
     parts = F.split("file_path", "/")
     depth = F.when(F.col("is_folder"), len(FOLDER)).otherwise(len(FOLDER) + 1)
     listing = list_tree(spark, root).where(F.size(parts) == depth)
-    return checkpointed(
+    return materialized(
         listing.select(
             parts[0].try_cast("long").alias("trial_id"),
             parts[1].alias("kind"),
             F.get(parts, 2).alias("file_name"),
             "file_path",
+            "modified_at",
         ).dropna(subset="trial_id")
     )
 
 
+def read_summary_folders(spark: SparkSession, root: str) -> DataFrame:
+    """The files of :func:`list_summary_folders` with their ``content``, numbered by ``file_id``."""
+    files = read_contents(list_summary_folders(spark, root).dropna(subset="file_name"), root)
+    file_id = F.monotonically_increasing_id().alias("file_id")
+    return materialized(files.select(file_id, *FOLDER, "file_name", "content", "modified_at"))
+
+
 def write_summary_folders(files: DataFrame, root: str) -> int:
     """Save texts as ``<root>/<trial_id>/<kind>/<file_name>`` for people to read and edit."""
     path = F.concat_ws("/", *FOLDER, "file_name")

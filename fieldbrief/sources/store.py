@@ -10,10 +10,13 @@ import json
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import closing, contextmanager
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fieldbrief.session import new_folder
+
 _VERSION = "version"
 _SUCCESS = "_SUCCESS"
 _MANIFEST = "_manifest.json"
@@ -24,10 +27,8 @@ class VersionedFolder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        root = self._hadoop_path(str(path))
-        self._files = root.getFileSystem(spark._jsc.hadoopConfiguration())
-        self.path = self._files.makeQualified(root).toString()
+        self.path = qualified(spark, path)
+        self._files = _file_system(spark, path)
 
     def exists(self) -> bool:
         """Whether any version was written to its end."""
@@ -60,11 +61,11 @@ class VersionedFolder:
     def _version_path(self, version: int) -> str:
         return f"{self.path}/{_VERSION}={version}"
 
-    def _file(self, version: int, name: str) -> object:
-        return self._hadoop_path(f"{self._version_path(version)}/{name}")
+    def _file(self, version: int, name: str) -> JavaObject:
+        return _hadoop_path(self.spark, f"{self._version_path(version)}/{name}")
 
     def _started_versions(self) -> list[int]:
-        root = self._hadoop_path(self.path)
+        root = _hadoop_path(self.spark, self.path)
         entries = self._files.listStatus(root) if self._files.exists(root) else []
         names = (entry.getPath().getName().partition("=") for entry in entries)
         return [int(number) for key, _, number in names if key == _VERSION and number.isdecimal()]
@@ -153,3 +154,25 @@ class KeyedTable(StoredTable):
             latest = (F.max_by(name, _VERSION).alias(name) for name in values)
             rows = rows.groupBy(self._keys).agg(*latest)
         return rows.select(schema.names)
+
+
+def materialized(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Compute ``frame`` once into a table in the shared folder.
+
+    Unlike a checkpoint, this tells Spark the true size, on which the choice to broadcast rests.
+    """
+    spark = frame.sparkSession
+    return StoredTable(spark, new_folder(spark, "table"), partition_by).write(frame)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with the scheme of the file system that Spark uses for it."""
+    return _file_system(spark, path).makeQualified(_hadoop_path(spark, path)).toString()
+
+
+def _hadoop_path(spark: SparkSession, path: str) -> JavaObject:
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
+
+
+def _file_system(spark: SparkSession, path: str) -> JavaObject:
+    return _hadoop_path(spark, path).getFileSystem(spark._jsc.hadoopConfiguration())

@@ -1,10 +1,19 @@
 """The input tables of a trial network."""
 
 import os
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fieldbrief.sources.folders import read_cohort_folders, read_config_folder, read_summary_folders
+
+# Where the input tables are: a folder that holds ``<table>.parquet``, or ``catalog:<database>``. A
+# mapping gives single tables a location of their own, and under ``"*"`` the home of all others.
+Source = str | os.PathLike | Mapping[str, str | os.PathLike]
+
+OTHER_TABLES = "*"
 CATALOG_PREFIX = "catalog:"
+FOLDER_PREFIX = "folder:"
 
 # The metrics that plot uploads carry, each in a column named ``reading__<metric>``.
 READING_PREFIX = "reading__"
@@ -49,61 +58,63 @@ SCHEMAS = {
     "regime_aliases": "regime_label string, regime string",
 }
 
+_FOLDER_READERS = {
+    "config_files": read_config_folder,
+    "comparative_files": read_cohort_folders,
+    "summary_files": read_summary_folders,
+}
+
 MAX_REGIME_SPELLINGS = 1_000
 
 
-def read_table(spark: SparkSession, location: str, schema: str | None = None) -> DataFrame:
-    """Read Parquet at a path, or the catalog table named by ``catalog:<name>``."""
+def read_table(spark: SparkSession, table: str, location: str) -> DataFrame:
+    """Read an input table from a Parquet path, ``catalog:<name>`` or ``folder:<path>``."""
     if location.startswith(CATALOG_PREFIX):
         return spark.read.table(location.removeprefix(CATALOG_PREFIX))
-    return (spark.read.schema(schema) if schema else spark.read).parquet(location)
-
-
-class _InputTable:
-    """An attribute of :class:`TrialData` that reads the table of the same name."""
-
-    def __init__(self, has_fixed_columns: bool = True):
-        self._has_fixed_columns = has_fixed_columns
+    if location.startswith(FOLDER_PREFIX):
+        if table not in _FOLDER_READERS:
+            raise ValueError(f"Only {', '.join(_FOLDER_READERS)} can be read from folders.")
+        return _FOLDER_READERS[table](spark, location.removeprefix(FOLDER_PREFIX))
+    # A new ``reading__`` column is a new metric, so the plot table is read as it is stored.
+    reader = spark.read if table == "plots" else spark.read.schema(SCHEMAS[table])
+    return reader.parquet(location)
 
-    def __set_name__(self, owner: type, name: str) -> None:
-        self._name = name
 
-    def __get__(self, data: "TrialData | None", owner: type) -> DataFrame:
-        if data is None:
-            return self
-        schema = SCHEMAS[self._name] if self._has_fixed_columns else None
-        return read_table(data.spark, data.location(self._name), schema)
+def _input_table(table: str) -> property:
+    return property(lambda data: read_table(data.spark, table, data.location(table)))
 
 
 class TrialData:
-    """The input tables at one source.
-
-    A source is a folder that holds ``<table>.parquet``, or ``catalog:<database>``.
-    """
-
-    trials = _InputTable()
-    # A new ``reading__`` column is a new metric, so the plot table is read as it is stored.
-    plots = _InputTable(has_fixed_columns=False)
-    fertilizer_applications = _InputTable()
-    page_records = _InputTable()
-    summary_files = _InputTable()
-    model_calls = _InputTable()
-    config_files = _InputTable()
-    comparative_files = _InputTable()
-    comparison_templates = _InputTable()
-    report_styles = _InputTable()
-    metric_catalog = _InputTable()
-    regime_aliases = _InputTable()
-
-    def __init__(self, spark: SparkSession, source: str | os.PathLike):
+    """The input tables at a ``Source``, each as a DataFrame attribute."""
+
+    trials = _input_table("trials")
+    plots = _input_table("plots")
+    fertilizer_applications = _input_table("fertilizer_applications")
+    page_records = _input_table("page_records")
+    summary_files = _input_table("summary_files")
+    model_calls = _input_table("model_calls")
+    config_files = _input_table("config_files")
+    comparative_files = _input_table("comparative_files")
+    comparison_templates = _input_table("comparison_templates")
+    report_styles = _input_table("report_styles")
+    metric_catalog = _input_table("metric_catalog")
+    regime_aliases = _input_table("regime_aliases")
+
+    def __init__(self, spark: SparkSession, source: Source):
         self.spark = spark
-        self.source = os.fspath(source).rstrip("/")
+        self.source = source
+        self._locations = source if isinstance(source, Mapping) else {OTHER_TABLES: source}
+        if unknown := set(self._locations) - {*SCHEMAS, OTHER_TABLES}:
+            raise ValueError(f"Unknown input tables: {', '.join(sorted(unknown))}")
 
     def location(self, table: str) -> str:
         """Where a table is, in the form that :func:`read_table` takes."""
-        if self.source.startswith(CATALOG_PREFIX):
-            return f"{self.source}.{table}"
-        return f"{self.source}/{table}.parquet"
+        if table in self._locations:
+            return os.fspath(self._locations[table])
+        if OTHER_TABLES not in self._locations:
+            raise ValueError(f"The source doesn't say where {table} is.")
+        home = os.fspath(self._locations[OTHER_TABLES]).rstrip("/")
+        return f"{home}.{table}" if home.startswith(CATALOG_PREFIX) else f"{home}/{table}.parquet"
 
     @property
     def regimes(self) -> dict[str, str]:

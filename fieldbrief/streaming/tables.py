@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldbrief.domain import COHORT, FOLDER, REPORT_PAGES, TRIAL_PAGE
+from fieldbrief.domain import COHORT, COHORT_METRIC, FOLDER, REPORT_PAGES, TRIAL_PAGE
 from fieldbrief.functions.dates import utc_date
 from fieldbrief.functions.text import is_blank
 from fieldbrief.models import Model
@@ -27,7 +27,7 @@ def regional_benchmarks(
     cohorts = pack_metrics(
         readings, COHORT, plot_mean="avg({})", last_loaded_at="max(nvl2({}, loaded_at, NULL))"
     )
-    return keep_current(unpack_metrics(cohorts), output, [*COHORT, "metric"], options)
+    return keep_current(unpack_metrics(cohorts), output, COHORT_METRIC, options)
 
 
 def current_records(

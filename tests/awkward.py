@@ -7,6 +7,7 @@ import random
 from collections.abc import Iterator
 
 from fieldbrief import domain
+from fieldbrief.learning.soil import SOIL_KEYS
 from fieldbrief.sources.tables import PLOT_METRICS
 from tests import builders as make
 
@@ -18,7 +19,7 @@ LABELS = [*make.REGIMES, "Half N"]
 LEVELS = [0.1, 0.2, 0.3, 0.30000000000000004, 3.5, 4.2, 30.0, 150.0, 170.0, 0.0, -5.0]
 NOT_FINITE = [None, None, math.nan, math.inf, -math.inf]
 JSON_VALUES = [
-    *(1, 3, 3.0, 4, 4.2, 0, -7, 170, 1e3, " 3.90", " 4\n", "+2e1", "007"),
+    *(1, 3, 3.0, 4, 4.2, 0, -7, 170, 1e3, " 3.90", "\xa04\n", "+2e1", "007"),
     *("31,200", "NaN", "12d", "1e999", ".5", "5.", "N/A", " ", "No Rating", None, True, "４"),
 ]
 DATES = [
@@ -31,17 +32,18 @@ BROKEN_JSON = [
     *("{'pH': 1}", '{"pH": NaN}', '{"pH": 01}', '{"pH": "a\tb"}', '{"pH": 1', '{"pH": 1}]'),
 ]
 LINES = [
-    *("## Ground Truth", "**2. technical understanding:**", "SALES-TAKE away 3", "é sales takeaway"),
-    *("Ground Truth is simple.", "- An item. * Another!", "\t• Bullet", "-no bullet", "", "  "),
-    *("Yield was 4.20 of 1,000.", "YIELD  was 4.20 of 1,000.", "pH 07, 0.50 and 3.0? Yes.Yes."),
-    *("Größe 😀 170. Ground Truth", "1,2345.600 and 0.0, 00", "\x1fkept\x1f", "ÉTÉ. été."),
+    *("## Ground Truth", "**2. technical understanding:**", "SALES-TAKE away 3", "é groundtruth"),
+    *("Ground Truth is it.", "- An item. * Another!", "\t• Bullet", "-no bullet", "", " \u2003"),
+    *("Yield was 4.20 of 1,000.", "YIELD  was 4.20\xa0of 1,000.", "pH 07, 0.50 and 3.0? Yes.Yes."),
+    *("Größe 😀 170.\u2028Ground Truth", "1,2345.600 and 0.0, 00"),
+    *("\x1fkept\x1f", "ÉTÉ. été."),
 ]
 FILE_NAMES = [
     *(f"page{page}_page_summary.txt" for page in (*domain.REPORT_PAGES, "03", 1234567890)),
     *("old_page4_page_summary.txt.txt", "_draft.txt", ".swap.txt", "Z é%20.txt", "a.TXT", "b.md"),
 ]
 REPLIES = [
-    {"choices": [{"message": {"content": " Error bars: é 😀 \n"}}]},
+    {"choices": [{"message": {"content": "\xa0Error bars: é 😀 \n"}}]},
     {"choices": [{"message": {"content": "😀 " * 2600}}]},
     {"choices": [{"message": {"content": " "}}, {"message": {"content": "late"}}], "output": "o"},
     {"choices": [{"message": {"content": 5}}], "predictions": [{"content": " p "}]},
@@ -125,7 +127,7 @@ def _records(chance: random.Random) -> Iterator[dict]:
         arms = [f"{chance.choice(PRODUCTS)}: {chance.choice(LABELS)}" for _ in range(8)]
         return [arm + ending for arm in [*arms, ": 100%N", "a:b: 100%N"] for ending in endings]
 
-    soil = ["Nitrate (lbs)", "CEC (meq/100g)", "OM (%)", "pH", "Bray P (ppm)", "Potassium (K) (ppm)"]
+    soil = ["Nitrate (lbs)", *SOIL_KEYS.values()]
     ratings = [f"Overall {x} Rating {part}" for x in "NPKS" for part in ("Score", "Text")]
     samples = [f"Sample_{n}_{m}" for n in (1, 2, 10, "01") for m in ("ID", "Total_Nitrate_lbs", "")]
     dates = ["experiment__planting_date", "Sample Date", "Results Received"]
@@ -181,7 +183,8 @@ def _calls(chance: random.Random) -> Iterator[dict]:
 def _benchmark_files(chance: random.Random) -> Iterator[dict]:
     keys = ["avg_full_rate_n_applied", "avg_percent_of_n_reduced", "a: {comparative_data}"]
     keys += [f"Regional_Avg_{key}" for key in ("pH", "OM (%)", "Nitrate (lbs)", "")]
-    for state, crop in [("MN", "Corn"), ("IA", "Corn"), ("MN ", "Corn"), ("MN", " Corn"), ("é%", "x")]:
+    cohorts = [("MN", "Corn"), ("IA", "Corn"), ("MN ", "Corn"), ("MN", " Corn"), ("é%", "x")]
+    for state, crop in cohorts:
         for page in (0, 1, 2, 3, 4, 5, 6, 8, 9, 11, 16):
             pairs = ((key, chance.choice(JSON_VALUES[:16])) for key in keys + keys[1:5])
             repeated = ", ".join(f"{json.dumps(key)}: {json.dumps(value)}" for key, value in pairs)
@@ -228,16 +231,18 @@ def _hand_kept_tables() -> dict[str, list[dict]]:
         "moisture": (-1, None, 30.0),
         "n_rate": (0, 0.0, None),
     }
-    template_columns = ("page", "template", "dropped_keys", "min_words", "max_words")
-    metric_columns = ("metric", "direction", "lo", "hi")
     return {
         "config_files": configs,
-        "comparison_templates": [dict(zip(template_columns, (n, *templates[n]))) for n in templates],
-        "metric_catalog": [dict(zip(metric_columns, (name, *bounds[name]))) for name in bounds],
+        "comparison_templates": _rows(templates, "page template dropped_keys min_words max_words"),
+        "metric_catalog": _rows(bounds, "metric direction lo hi"),
         "report_styles": [
-            make.style("marketing", prompt='Say "½" \\ {x}\n', dropped_sections=["ground_truth", None]),
+            make.style("marketing", prompt='"½" \\ {x}\n', dropped_sections=["ground_truth", None]),
             make.style("briefing", prompt="", dropped_sections=["other"]),
             make.style("comparison_verdict", "comparison"),
             make.style("unused", "letter"),
         ],
     }
+
+
+def _rows(by_key: dict, columns: str) -> list[dict]:
+    return [dict(zip(columns.split(), (key, *values))) for key, values in by_key.items()]

@@ -57,7 +57,7 @@ def trial(trial_id: int, state: str | None = "MN", crop: str | None = "Corn", **
 
 
 def plot(trial_id: int, product="NTC", regime="full", state="MN", crop="Corn", **values) -> dict:
-    """A plot; a keyword is a column if it holds ``__``, and otherwise a metric (``grain``: yield)."""
+    """A plot. A keyword with ``__`` is a column, any other a metric; ``grain`` is the yield."""
     columns = {
         name if "__" in name else "reading__" + name.replace("grain", "yield"): value
         for name, value in values.items()

@@ -17,7 +17,10 @@ from tests.doubles import CallLog
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """A local session in a time zone other than UTC, on which no result may depend."""
     settings = {
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms1g -Xmn512m",
+        "spark.buffer.pageSize": "1m",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "America/Chicago",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

@@ -33,7 +33,7 @@ def test_the_exported_benchmark_names_its_nulls(spark, source_of):
     assert list(json.loads(nowhere.benchmark_json).values()) == [None] * 3
 
 
-def test_any_cohort_name_survives_publishing_and_a_new_set_replaces_the_old(spark, source_of, output):
+def test_any_cohort_name_survives_publishing_and_old_files_give_way(spark, source_of, output):
     states = ["MN", "mn", "MN ", "", "..", "_x", "a/b=c", "100%20+é😀"]
     plots = [plot(1, state=state, **{FULL_RATE_FIELD: n}) for n, state in enumerate(states)]
     published = benchmarks.publish_regional_benchmarks(spark, source_of(plots=plots), output)

@@ -69,7 +69,8 @@ def test_leader_breaks_near_ties_by_the_first_fields():
 
 def test_figures_take_their_shortest_form():
     long = "123456789012345678901234567890.1"
-    found = evaluate(text.figures("x"), [f"4.40, -0.50, 07 and 31,200.0; 1,2345 or 100. 0.0 {long}"])
+    quoted = f"4.40, -0.50, 07 and 31,200.0; 1,2345 or 100. 0.0 {long}"
+    found = evaluate(text.figures("x"), [quoted])
     assert found == [["4.4", "0.5", "7", "31200", "1234", "5", "100", "0", long]]
 
 
@@ -107,6 +108,12 @@ def test_the_last_of_repeated_keys_counts():
     assert evaluate(jsontext.tidy_object("x"), [repeated]) == ['{"a": null, "b": {"c": 2}}']
 
 
+def test_tidying_keeps_numbers_as_spelt_and_text_readable():
+    kept = '{\n  "a": [4.40, 1e400, -0, "4"],\n  "b": "\\u00b1\\ud83d"\n}'
+    tidied = '{"a": [4.40, 1e400, -0, "4"], "b": "±\\ud83d"}'
+    assert evaluate(jsontext.tidy_object("x"), [kept]) == [tidied]
+
+
 def without(*unwanted: str) -> Column:
     return jsontext.without_keys("x", F.map_keys(jsontext.object_members("x")), F.lit([*unwanted]))
 

@@ -215,7 +215,8 @@ def test_the_forecast_beats_the_crop_mean_on_held_out_trials(spark, large_source
     assert sorted(predictions["plot_id"]) == sorted(crops)
     assert np.isfinite(predictions["predicted_yield"]).all()
 
-    harvested = predictions.assign(crop=predictions["plot_id"].map(crops)).dropna(subset="actual_yield")
+    predictions["crop"] = predictions["plot_id"].map(crops)
+    harvested = predictions.dropna(subset="actual_yield")
     known, unseen = harvested[~harvested["held_out"]], harvested[harvested["held_out"]]
     crop_mean = unseen["crop"].map(known.groupby("crop")["actual_yield"].mean())
     guesses = (unseen["predicted_yield"], crop_mean.fillna(known["actual_yield"].mean()))
@@ -232,13 +233,20 @@ def test_held_out_yields_never_reach_the_forecast(spark, output):
         unseen = plot(5, grain=held_out_yield, moisture=held_out_yield, tissue_k=1.5)
         inputs = forecast_inputs(frame("plots", [*known, odd, unseen]))
         YieldForecast.fit(inputs).save(output)
-        return rows_of(YieldForecast.load(spark, output).predict(inputs), "trial_id", "predicted_yield")
+        scored = YieldForecast.load(spark, output).predict(inputs)
+        return rows_of(scored, "trial_id", "predicted_yield")
 
     first = predictions(1.0)
     assert_rows(predictions(9_999.0), first)
     assert dict(first)[5] == pytest.approx(200, abs=1) and math.isfinite(dict(first)[10])
 
 
+@pytest.mark.parametrize("grain", [0.0, 200.0])
+def test_a_single_harvested_plot_is_forecast_everywhere(spark, source_of, grain):
+    source = source_of(plots=[plot(1, grain=grain), plot(5, crop=None, stand=3)])
+    assert rows_of(learning.predict_plot_yield(spark, source), "predicted_yield") == [(grain,)] * 2
+
+
 def test_nothing_is_forecast_without_a_harvest_to_learn_from(spark, source_of):
     source = source_of(plots=[plot(1), plot(5, grain=200)])
     assert rows_of(learning.predict_plot_yield(spark, source), "predicted_yield") == [(None,)] * 2

@@ -76,10 +76,8 @@ def test_a_comparison_prompt_reads_back_as_its_template_and_inputs(spark, reques
             continue
         template, members = templates[row.page], json.loads(records[row.record_id])
         saved = files[*cohorts[row.trial_id], f"page{row.page}_comparative_metrics.json"]
-        slots = {
-            "trial_data": {k: members[k] for k in members if k not in (template.dropped_keys or ())},
-            "comparative_data": json.loads(saved),
-        }
+        shown = {key: members[key] for key in members.keys() - (template.dropped_keys or ())}
+        slots = {"trial_data": shown, "comparative_data": json.loads(saved)}
         rest = row.prompt
         for literal, slot, _, _ in string.Formatter().parse(template.template):
             assert rest.startswith(literal)

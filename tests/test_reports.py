@@ -56,7 +56,8 @@ def test_requests_are_exported_whole_or_listed_as_too_long(spark, awkward_source
     parts = Path(output, "requests").rglob("part-*.json")
     lines = [json.loads(line) for part in parts for line in part.read_bytes().splitlines()]
     exported = {(line["trial_id"], line["style"]): line["request"] for line in lines}
-    assert exported == {row[:2]: json.loads(row.request_json) for row in rows if not row.over_budget}
+    fitting = {row[:2]: json.loads(row.request_json) for row in rows if not row.over_budget}
+    assert exported == fitting
     listed = rows_of(StoredTable(spark, f"{output}/over_budget").read(), "trial_id", "style")
     assert set(listed) == {row[:2] for row in rows if row.over_budget} != set()
 
@@ -88,13 +89,15 @@ def test_condensing_equals_a_plain_loop_over_each_folder(spark, request, network
 
 def test_condensing_resumes_from_its_stored_answers(spark, source_of, output, calls):
     source = source_of(summary_files=[saved_file(1, 1, "x" * 7_000)])
+    model = calls.model(digest_at_length)
     for expected_calls in (3, 0):
-        condensed = reports.condense_long_reports(spark, source, output, calls.model(digest_at_length))
+        condensed = reports.condense_long_reports(spark, source, output, model)
         assert condensed.first().batches == 3 and len(calls.new()) == expected_calls
 
 
 def test_condensing_gives_up_on_a_model_that_fails_or_does_not_shorten(spark, source_of, output):
-    files = [saved_file(1, 1, "x" * 250), saved_file(2, 1, "y" * 150 + "hail"), saved_file(3, 1, "z")]
+    contents = {1: "x" * 250, 2: "y" * 150 + "hail", 3: "z"}
+    files = [saved_file(trial_id, 1, content) for trial_id, content in contents.items()]
     model = Model([echoing(fail_on="hail")])
     reports.condense_long_reports(spark, source_of(summary_files=files), output, model, 100)
     assert_rows(
@@ -149,7 +152,8 @@ def two_trials(source_of) -> str:
 
 
 def test_the_workflow_uses_fresh_benchmarks_and_isolates_failures(spark, two_trials, output):
-    written = workflow.run_trial_reports(spark, two_trials, output, Model([echoing(fail_on="hail")]))
+    model = Model([echoing(fail_on="hail")])
+    written = workflow.run_trial_reports(spark, two_trials, output, model)
     assert_rows(
         written.select("trial_id", "pages_used", "pages_rejected", "status"),
         [(1, 1, 0, "ok"), (2, 0, 1, "no_pages")] * 2,
@@ -162,7 +166,7 @@ def test_the_workflow_uses_fresh_benchmarks_and_isolates_failures(spark, two_tri
     assert len(list(Path(output).rglob("page1_comparative_metrics.json"))) == 1
 
 
-def test_a_restarted_workflow_skips_its_finished_stages(spark, two_trials, output, calls, monkeypatch):
+def test_a_restarted_workflow_skips_finished_stages(spark, two_trials, output, calls, monkeypatch):
     def run():
         return workflow.run_trial_reports(
             spark, two_trials, output, calls.model(echoing()), calls.model(digest_context)

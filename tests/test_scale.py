@@ -7,11 +7,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldbrief.cli import find_jobs
+from fieldbrief.models.stand_ins import CONDENSING_MODEL
 from fieldbrief.operators import texts
+from fieldbrief.operators.condense import condense
+from fieldbrief.operators.packing import number_batches
 from fieldbrief.operators.skew import broadcast_if_small, join_groups, number_rows
 from fieldbrief.plans import benchmarks, findings, pages, standings, treatments
 from fieldbrief.plans.sql import sql_for
 from fieldbrief.sources.tables import TrialData
+from tests.builders import frame, saved_file
 from tests.compare import assert_matches_sql, rows_of
 
 ARITHMETIC_JOBS = [
@@ -21,9 +25,9 @@ ARITHMETIC_JOBS = [
 ]
 
 
-def plan_of(frame: DataFrame) -> str:
-    """The physical plan; once the frame has been collected, the one that was really run."""
-    return frame._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan")[0]
+def plan_of(result: DataFrame) -> str:
+    """The physical plan; once the result has been collected, the one that was really run."""
+    return result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan")[0]
 
 
 @pytest.fixture
@@ -55,7 +59,8 @@ def test_filters_and_columns_reach_the_scan(spark, sample_source, as_if_large):
     stands = plan_of(treatments.gap_vs_target(spark, sample_source))
     assert set(re.findall(r"reading__\w+", stands)) == {"reading__stand"}
     assert "EqualTo(page,3)" in plan_of(findings.soil_fertility_findings(spark, sample_source))
-    assert not re.search("record_json|content", plan_of(pages.stale_summaries(spark, sample_source)))
+    work_list = plan_of(pages.stale_summaries(spark, sample_source))
+    assert "record_json" not in work_list and "content" not in work_list
 
 
 @pytest.mark.parametrize(
@@ -65,6 +70,7 @@ def test_filters_and_columns_reach_the_scan(spark, sample_source, as_if_large):
         standings.largest_deviation,
         standings.leave_one_out_benchmarks,
         standings.peer_outliers,
+        standings.peer_position,
     ],
     ids=lambda job: job.__name__,
 )
@@ -93,13 +99,30 @@ def test_only_a_lookup_of_checked_size_is_broadcast(spark, sample_source, as_if_
 
 def test_a_hot_group_is_numbered_by_several_tasks(spark, as_if_large):
     rows = spark.range(3_000).selectExpr("if(id < 2000, 0, id) AS folder", "-id AS place")
-    split, whole = (
-        number_rows(rows, ["folder"], ["place"], "number", split_groups=flag) for flag in (True, False)
+    split = number_rows(rows, ["folder"], ["place"], "number", split_groups=True)
+    whole = number_rows(rows, ["folder"], ["place"], "number", split_groups=False)
+    assert sorted(rows_of(split)) == sorted(rows_of(whole))
+    assert split.where("folder = 0").select(F.spark_partition_id()).distinct().count() > 1
+
+
+@pytest.mark.parametrize("capacity", [10, 57, 7_000])
+def test_a_hot_group_is_packed_by_several_tasks(spark, as_if_large, capacity):
+    pieces = spark.range(3_000).selectExpr(
+        "if(id < 2000, 0, id % 7) AS folder", "-id AS place", "pmod(hash(id), 10) + 1 AS size"
     )
+    split = number_batches(pieces, ["folder"], ["place"], capacity, split_groups=True)
+    whole = number_batches(pieces, ["folder"], ["place"], capacity, split_groups=False)
     assert sorted(rows_of(split)) == sorted(rows_of(whole))
     assert split.where("folder = 0").select(F.spark_partition_id()).distinct().count() > 1
 
 
+def test_a_hot_folder_condenses_to_the_same_report(tmp_path, as_if_large):
+    files = [saved_file(1, f"{letter}.txt", letter * 900) for letter in "ab～😀éZ_0cdefghijklmn"]
+    saved = texts.saved_texts(frame("summary_files", files))
+    split = condense(saved, CONDENSING_MODEL, f"{tmp_path}/split", max_group_rows=1)
+    assert rows_of(split) == rows_of(condense(saved, CONDENSING_MODEL, f"{tmp_path}/whole"))
+
+
 def test_hot_folders_give_the_same_texts_and_statements(spark, awkward_source, as_if_large):
     files = TrialData(spark, awkward_source).summary_files
     ordered = texts.order_pages(files, max_group_rows=1)

@@ -1,5 +1,7 @@
 """Input tables, folders of files, stored results and the shared folder."""
 
+import datetime
+import os
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -7,12 +9,12 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from fieldbrief.plans import benchmarks, folders
+from fieldbrief.plans import benchmarks, folders, pages
 from fieldbrief.session import shared_folder
 from fieldbrief.sources.files import write_files
 from fieldbrief.sources.folders import write_summary_folders
 from fieldbrief.sources.store import KeyedTable, StoredTable
-from tests.builders import config_folder, frame, plot, saved_file
+from tests.builders import config_folder, frame, plot, record, saved_file
 from tests.compare import assert_rows, rows_of
 
 
@@ -26,6 +28,30 @@ def lay_out(root: Path, files: dict[str, str | bytes]) -> str:
 def test_tables_can_come_from_a_catalog(spark):
     frame("plots", [plot(1), plot(2, state="IA")]).createOrReplaceGlobalTempView("plots")
     assert benchmarks.export_cohort_benchmark(spark, "catalog:global_temp").first().plot_rows == 1
+    by_name = {"plots": "catalog:global_temp.plots"}
+    assert benchmarks.export_cohort_benchmark(spark, by_name, state="IA").first().plot_rows == 1
+
+
+@pytest.mark.parametrize("source", [{"plot": "x"}, {"trials": "x"}, {"plots": "folder:x"}])
+def test_a_source_that_cannot_give_a_table_says_so(spark, source):
+    with pytest.raises(ValueError):
+        benchmarks.regional_benchmarks(spark, source)
+
+
+def test_jobs_can_read_hand_kept_folders_in_place_of_tables(spark, source_of, tmp_path):
+    configs = {one["file_path"]: one["content"] for one in config_folder(1)}
+    saved = lay_out(tmp_path / "saved", {"7/page/page1_page_summary.txt": "old"})
+    os.utime(f"{saved}/7/page/page1_page_summary.txt", (0, 86_400))
+    source = {
+        "*": source_of(page_records=[record(7, 1, {})]),
+        "config_files": "folder:" + lay_out(tmp_path / "configs", configs),
+        "summary_files": "folder:" + saved,
+    }
+    assert rows_of(pages.summarize_pages(spark, source), "status") == [("ok",)]
+    assert_rows(
+        pages.stale_summaries(spark, source).select("kind", "saved_at", "reason"),
+        [("page", datetime.datetime(1970, 1, 2), "stale"), ("comparison", None, "missing")],
+    )
 
 
 def test_summary_folders_are_read_whole_with_hidden_and_empty_files(spark, tmp_path, output):
@@ -50,7 +76,8 @@ def test_summary_folders_are_read_whole_with_hidden_and_empty_files(spark, tmp_p
 
 
 def test_summaries_are_saved_under_their_own_names(output):
-    assert write_summary_folders(frame("summary_files", [saved_file(7, "a.gz", "é\r\n")]), output) == 1
+    files = frame("summary_files", [saved_file(7, "a.gz", "é\r\n")])
+    assert write_summary_folders(files, output) == 1
     assert Path(output, "7/page/a.gz").read_bytes() == "é\r\n".encode()
 
 

@@ -33,7 +33,8 @@ def load(*records: dict):
 
 
 def test_rejected_pages_cost_nothing_and_failed_calls_stop_nothing(spark, source_of, output, calls):
-    records = [record(1, 1, {"a": 1}), record(2, 1, {"hail": 1}), record(3, 1, "[]"), record(4, 2, {})]
+    records = [record(1, 1, {"a": 1}), record(2, 1, {"hail": 1})]
+    records += [record(3, 1, "[]"), record(4, 2, {})]
     source = source_of(page_records=records, config_files=config_folder(1))
     summaries = pages.summarize_pages(spark, source, output, calls.model(echoing(fail_on="hail")))
     assert [[turn["role"] for turn in sent["messages"]] for sent in calls.new()] == [["user"]] * 2

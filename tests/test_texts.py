@@ -72,7 +72,8 @@ def test_claims_are_held_against_the_trials_figures(spark, source_of):
             benchmark_file(3, {"Regional_Avg_pH": 6.5}),
         ],
     )
-    claims = rows_of(texts.check_report_claims(spark, source), "statement", "claim", "topic", "verdict")
+    checked = texts.check_report_claims(spark, source)
+    claims = rows_of(checked, "statement", "claim", "topic", "verdict")
     assert {row[0]: row[1:] for row in claims} == expected
 
 

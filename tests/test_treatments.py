@@ -27,7 +27,8 @@ def test_a_cut_is_negative_and_the_control_has_no_difference(spark, source_of):
 def test_repeats_and_unequal_plot_counts_do_not_tilt_the_site_mean(spark, source_of):
     repeated = plot(1, "A", grain=100)
     plots = [repeated] * 5 + [plot(1, grain=value) for value in (190, 200, 210, math.nan)]
-    assert_rows(treatments.site_means(spark, source_of(plots=plots)), [(1, "yield", 2, 4, 150, 175)])
+    means = treatments.site_means(spark, source_of(plots=plots))
+    assert_rows(means, [(1, "yield", 2, 4, 150, 175)])
 
 
 def test_an_even_stand_below_target_is_a_field_wide_shortfall(spark, source_of):
