@@ -1,8 +1,9 @@
 """Whether what a comparison says in words follows from the trial's figures.
 
 Each statement is read for one *claim*, such as ``above_region``, about one *topic*, such as yield.
-The topic is the one that the statement mentions, or else the main topic of its page. The claim is
-then held against that topic's figures in the trial's current records.
+The topic is the one that the statement mentions, or else the main topic of its page. On a page that
+measures no arms, talk of products is taken to mean yield, and talk of evenness the stand. The claim
+is then held against that topic's figures in the trial's current records.
 """
 
 from collections.abc import Mapping
@@ -29,7 +30,7 @@ from fieldbrief.functions.columns import explode_if_present, translate
 from fieldbrief.functions.numeric import difference, finite, percent_gap, percent_of
 from fieldbrief.functions.text import FIGURE, first_match
 from fieldbrief.operators.benchmark_files import REGIONAL_PREFIX, parse_files, regional_values
-from fieldbrief.operators.records import page_facts
+from fieldbrief.operators.records import current_records, page_facts
 from fieldbrief.operators.skew import broadcast_if_small, join_groups
 from fieldbrief.operators.texts import split_statements
 
@@ -60,8 +61,10 @@ TOPICS = {
     "organic_matter": Topic("OM|organic matter", SOIL_PAGE, "OM (%)"),
     "ph": Topic("(?<!Buffer )pH", SOIL_PAGE, "pH"),
 }
+_PAGES_WITH_ARMS = [STAND_PAGE, FRESH_WEIGHT_PAGE, TISSUE_BY_ARM_PAGE, HARVEST_PAGE]
 
 _REGION = "(?:the |its )?(?:regional |state )?(?:average|region|peers|benchmark)"
+_CROP = "(?:crop|field|stand|emergence|growth|yields?)(?: was| were| is| looks| stayed)?"
 _CONTROL = r"\b.*\b(?:control|check|NTC)"
 
 # The wording of each claim. The first that matches counts.
@@ -74,8 +77,8 @@ CLAIM_WORDING = {
     "beats_control": f"(?:beat|outperformed|better|strong|encouraging){_CONTROL}",
     "trails_control": f"(?:trailed|underperformed|worse|weak){_CONTROL}",
     "like_control": f"(?:matched|equalled|flat|ordinary|steady){_CONTROL}",
-    "uneven": "uneven|patchy|variable",
-    "uniform": "uniform|(?:crop|looks) (?:even|steady|tidy)",
+    "uneven": f"{_CROP} (?:uneven|patchy|variable)",
+    "uniform": f"{_CROP} (?:uniform|even|steady|tidy)",
 }
 
 # Setting the site's figure beside the region's claims that one of them is the higher.
@@ -104,8 +107,10 @@ def check_claims(
     or the spread within the trial.
     """
     comparisons = texts.where(F.col("kind") == COMPARISON_KIND)
-    records = page_records.join(comparisons.select("trial_id").distinct(), "trial_id", "semi")
-    evidence = _evidence(records, trials, files, regimes)
+    pages = sorted({topic.page for topic in TOPICS.values()})
+    needed = comparisons.select("trial_id").distinct().withColumn("page", F.explode(F.lit(pages)))
+    records = current_records(page_records.where(F.col("page").isin(pages)))
+    evidence = _evidence(records.join(needed, TRIAL_PAGE, "semi"), trials, files, regimes)
 
     named = F.filter("margins", lambda margin: F.contains("statement", margin["product"]))["pct"]
     named_margin = F.try_divide(F.aggregate(named, F.lit(0.0), lambda a, b: a + b), F.size(named))
@@ -146,7 +151,12 @@ def _claims(texts: DataFrame) -> DataFrame:
 
     mentioned = first_match(statement, {name: topic.mention for name, topic in TOPICS.items()})
     main_topics = {str(topic.page): name for name, topic in reversed(TOPICS.items())}
-    main_topic = translate(F.col("page").cast("string"), main_topics)
+    page_can_tell = F.col("claim").endswith("_region") | F.col("page").isin(_PAGES_WITH_ARMS)
+    implied_topic = (
+        F.when(page_can_tell, translate(F.col("page").cast("string"), main_topics))
+        .when(F.col("claim").isin("uneven", "uniform"), "stand")
+        .otherwise("yield")
+    )
 
     # Figures quoted for a single arm or sample say nothing about the site as a whole.
     quotes_site = statement.rlike(_REGION_FIGURE) & ~statement.rlike(r": |Sample \d")
@@ -159,7 +169,7 @@ def _claims(texts: DataFrame) -> DataFrame:
         split_statements(texts)
         .where(~statement.rlike(_NOT_ASSERTED))
         .withColumn("claim", explode_if_present(claim))
-        .withColumn("topic", F.coalesce(mentioned, main_topic))
+        .withColumn("topic", F.coalesce(mentioned, implied_topic))
     )
 
 
@@ -181,9 +191,8 @@ def _evidence(
     subject = [*TRIAL_PAGE, "topic"]
     control = control_value("level").over(Window.partitionBy(*subject, "regime"))
     margin = F.struct("product", (direction * percent_gap("level", "control")).alias("pct"))
-    pages = sorted({topic.page for topic in TOPICS.values()})
     sites = (
-        page_facts(page_records.where(F.col("page").isin(pages)), regimes)
+        page_facts(page_records, regimes)
         .withColumn("topic", translate(page_metric, in_records))
         .groupBy(*ARM, "page", "sample_no", "topic")
         .agg((F.avg("value") + origin).alias("level"))

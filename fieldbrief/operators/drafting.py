@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldbrief.functions.columns import record
+from fieldbrief.functions.columns import bind, record
 from fieldbrief.functions.text import SPACE, has_bullets, word_count
 from fieldbrief.models import Model
 from fieldbrief.operators.inference import complete
@@ -56,15 +56,17 @@ def with_form(contexts: DataFrame, forms: Mapping[str, ReportForm] = REPORT_FORM
 
 def faults_of(report: str) -> Column:
     """The ways in which a report misses the row's ``form``."""
-    words = word_count(report)
     parts = F.regexp_count(report, F.lit(rf"\n{SPACE}*\n")) + 1
-    checks = {
-        "too short": words < F.col("form.min_words"),
-        "too long": words > F.col("form.max_words"),
-        "too few paragraphs": parts < F.col("form.min_parts"),
-        "has bullet lists": has_bullets(report) & ~F.col("form.allows_bullets"),
-    }
-    return F.array_compact(F.array(*(F.when(failed, fault) for fault, failed in checks.items())))
+
+    def faults(words: Column) -> Column:
+        return F.array(
+            F.when(words < F.col("form.min_words"), "too short"),
+            F.when(words > F.col("form.max_words"), "too long"),
+            F.when(parts < F.col("form.min_parts"), "too few paragraphs"),
+            F.when(has_bullets(report) & ~F.col("form.allows_bullets"), "has bullet lists"),
+        )
+
+    return F.array_compact(bind(word_count(report), faults))
 
 
 def revise(drafts: DataFrame, model: Model) -> DataFrame:

@@ -171,15 +171,15 @@ def fertilizer_program(page_records: DataFrame, trials: DataFrame, regimes: Regi
 def soil_samples(page_records: DataFrame, trials: DataFrame, regimes: Regimes) -> DataFrame:
     """Each soil metric's mean over a trial's samples, its spread, and its gap from the region."""
     facts = page_facts(page_records.where(F.col("page") == SOIL_SAMPLES_PAGE), regimes)
-    metric = F.when(F.col("sample_no").isNotNull() & (F.col("metric") != "ID"), F.col("metric"))
     fields = (
-        facts.groupBy("trial_id", "page", metric.alias("metric"))
+        facts.withColumn("level", F.expr("if(sample_no > 0 AND metric != 'ID', value, NULL)"))
+        .groupBy("trial_id", "page", "metric")
         .agg(
-            F.count("value").alias("samples"),
-            F.avg("value").alias("site_mean"),
-            _spread("value").alias("spread"),
+            F.count("level").alias("samples"),
+            F.avg("level").alias("site_mean"),
+            _spread("level").alias("spread"),
         )
-        .where("samples > 0 AND metric IS NOT NULL")
+        .where("samples > 0")
         .withColumn("spread_pct", percent_of("spread", F.abs("site_mean")))
         .drop("page")
     )

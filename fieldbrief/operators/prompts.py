@@ -8,7 +8,7 @@ the status is ``ok``.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldbrief.domain import COHORT_PAGE, TRIAL_PAGE
+from fieldbrief.domain import COHORT, COHORT_PAGE, TRIAL_PAGE
 from fieldbrief.functions.chat import chat_request
 from fieldbrief.functions.jsontext import object_members, tidy_object, without_keys
 from fieldbrief.functions.text import find_all
@@ -54,9 +54,14 @@ def benchmark_objects(files: DataFrame) -> DataFrame:
 
 
 def attach_benchmark(records: DataFrame, trials: DataFrame, benchmarks: DataFrame) -> DataFrame:
-    """Add the ``benchmark_json`` of each record's own cohort and page, or null."""
-    placed = records.join(trial_cohorts(trials), "trial_id", "left")
-    return placed.join(broadcast_if_small(benchmarks), COHORT_PAGE, "left")
+    """Add the ``benchmark_json`` of each record's own cohort and page, or null.
+
+    Cohorts are listed per trial *and page*, the key by which current records are already
+    partitioned. That shuffles short rows instead of all the records a second time.
+    """
+    lookup = broadcast_if_small(benchmarks)
+    cohorts = trial_cohorts(trials).join(lookup.select(COHORT_PAGE), COHORT)
+    return records.join(cohorts, TRIAL_PAGE, "left").join(lookup, COHORT_PAGE, "left")
 
 
 def attach_template(records: DataFrame, templates: DataFrame) -> DataFrame:

@@ -24,6 +24,15 @@ def broadcast_if_small(lookup: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES)
     return F.broadcast(lookup) if size <= max_bytes else lookup
 
 
+def use_all_cores(scan: DataFrame) -> DataFrame:
+    """Spread a table that has fewer splits than there are cores, ahead of costly work per row.
+
+    Text compresses so well that one split can hold minutes of work. A large table is left as it is.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores // 2 else scan
+
+
 def join_groups(
     members: DataFrame,
     groups: DataFrame,

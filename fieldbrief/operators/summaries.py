@@ -61,8 +61,8 @@ def refresh_summaries(
     What is left to do follows from the store alone, so the same call resumes a stopped run, merges
     a new load, or does nothing for a load that it has seen. A page is ``inserted`` when new,
     ``updated`` when a later record differs, and ``reused``, at no cost, when a later record reads
-    the same. With ``retry_failed``, pages whose call failed are asked again. Answers are committed
-    about ``pages_per_commit`` at a time, which bounds what a stop can lose.
+    the same. With ``retry_failed``, pages that were rejected or went unanswered are tried again.
+    Answers are committed about ``pages_per_commit`` at a time, which bounds what a stop can lose.
     """
     spark = page_records.sparkSession
     stored = store.read() if store.exists() else None
@@ -92,7 +92,7 @@ def _pending_pages(records: DataFrame, stored: DataFrame | None, retry_failed: b
         return records.withColumns({"earlier": nothing, "outcome": F.lit("inserted")})
 
     earlier = F.struct("record_id", "record_digest", "status", "summary", "error")
-    is_retry = F.lit(retry_failed) & F.expr("earlier.status = 'failed'")
+    is_retry = F.lit(retry_failed) & F.expr("earlier.status != 'ok'")
     outcome = (
         F.when(F.col("earlier").isNull(), "inserted")
         .when(F.expr("record_id < earlier.record_id"), None)

@@ -8,47 +8,47 @@ from fieldbrief.operators import quality, texts, tone
 from fieldbrief.operators.claims import check_claims
 from fieldbrief.operators.inference import logged_answers
 from fieldbrief.operators.paraphrases import merge_paraphrases
-from fieldbrief.operators.texts import saved_texts
+from fieldbrief.operators.skew import use_all_cores
 from fieldbrief.sources.tables import Source, TrialData
 
 
 def order_pages(spark: SparkSession, source: Source) -> DataFrame:
     """Show the page and the slot that each saved text takes in its trial's report."""
-    ordered = texts.order_pages(TrialData(spark, source).summary_files.drop("content"))
+    ordered = texts.order_pages(TrialData(spark, source).summary_files)
     return ordered.select("file_id", *FOLDER, "file_name", "page", "slot_no")
 
 
 def split_sections(spark: SparkSession, source: Source) -> DataFrame:
     """Split saved summaries into ground truth, technical understanding and sales takeaway."""
-    return texts.split_sections(saved_texts(TrialData(spark, source).summary_files))
+    return texts.split_sections(_texts(TrialData(spark, source)))
 
 
 def dedupe_statements(spark: SparkSession, source: Source) -> DataFrame:
     """Drop the statements that a trial's summaries repeat, keeping the first wording."""
-    return texts.dedupe_statements(saved_texts(TrialData(spark, source).summary_files))
+    return texts.dedupe_statements(_texts(TrialData(spark, source)))
 
 
 def merge_paraphrased_statements(spark: SparkSession, source: Source) -> DataFrame:
     """Drop the statements that repeat an earlier point in other words."""
-    return merge_paraphrases(saved_texts(TrialData(spark, source).summary_files))
+    return merge_paraphrases(_texts(TrialData(spark, source)))
 
 
 def check_output_contract(spark: SparkSession, source: Source) -> DataFrame:
     """Check that each saved summary has the length, sections and bullet-free form asked for."""
     data = TrialData(spark, source)
-    return quality.check_form(saved_texts(data.summary_files), data.comparison_templates)
+    return quality.check_form(_texts(data), data.comparison_templates)
 
 
 def check_grounding(spark: SparkSession, source: Source) -> DataFrame:
     """List the figures in each page summary that its source record does not contain."""
     data = TrialData(spark, source)
-    return quality.check_grounding(saved_texts(data.summary_files), data.page_records)
+    return quality.check_grounding(_texts(data), data.page_records)
 
 
 def check_report_claims(spark: SparkSession, source: Source) -> DataFrame:
     """Check that what comparisons claim in words follows from the trial's figures."""
     data = TrialData(spark, source)
-    saved = saved_texts(data.summary_files)
+    saved = _texts(data)
     return check_claims(saved, data.page_records, data.trials, data.comparative_files, data.regimes)
 
 
@@ -62,3 +62,7 @@ def check_report_tone(spark: SparkSession, source: Source) -> DataFrame:
     written = answers.where(answers["outcome"].isin(*ANSWER_PATHS))
     measured = tone.measure_tone(written.selectExpr("call_id", "trial_id", "answer AS report"))
     return tone.check_tone(tone.for_every_style(measured, data.report_styles), data.report_styles)
+
+
+def _texts(data: TrialData) -> DataFrame:
+    return texts.saved_texts(use_all_cores(data.summary_files))

@@ -14,7 +14,7 @@ from fieldbrief.sources.tables import SCHEMAS
 
 def run_sql(sql: str, source: str) -> pa.Table:
     """Run a statement with the input tables at ``source`` as views."""
-    with duckdb.connect() as connection:
+    with duckdb.connect(config={"threads": 2}) as connection:
         for table in SCHEMAS:
             path = Path(source, f"{table}.parquet")
             files = path / "*.parquet" if path.is_dir() else path

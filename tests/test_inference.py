@@ -2,6 +2,7 @@
 
 import io
 import json
+import os
 import time
 import urllib.error
 import urllib.request
@@ -84,6 +85,21 @@ def test_using_stored_replies_calls_nothing_again(spark, source_of, calls):
     assert calls.new() == []
 
 
+def test_a_lost_task_is_repeated_and_each_answer_stored_once(spark, source_of, tmp_path):
+    has_died = tmp_path / "has_died"
+
+    def die_once(request: dict) -> dict:
+        if request["messages"][0]["content"] == "7" and not has_died.exists():
+            has_died.touch()
+            os._exit(1)
+        return chat_reply(request["messages"][0]["content"])
+
+    source = source_of(summary_files=[saved_file(1, page, str(page)) for page in range(20)])
+    replies = completions.generate_completions(spark, source, model=Model([die_once], 4))
+    assert has_died.exists()
+    assert_rows(replies.select("reply"), [(str(page),) for page in range(20)])
+
+
 @pytest.mark.parametrize("clients, limit", [([], None), ([print], 0)])
 def test_a_model_that_could_never_answer_is_refused(clients, limit):
     with pytest.raises(ValueError):

@@ -1,10 +1,12 @@
 """The statistical models, against brute force in NumPy."""
 
 import math
+from collections import defaultdict
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import DataFrame
 
 from fieldbrief.learning.bootstrap import bootstrap_lift
 from fieldbrief.learning.effects import adjusted_effects
@@ -66,8 +68,8 @@ def test_effects_are_the_least_squares_solution(spark, request, network):
             is_linked = treatment.isin(treatment[shares_trial])
         if is_linked.any():
             effects = pd.get_dummies(treatment[is_linked]).drop(columns="NTC|full")
-            design = pd.concat([effects, pd.get_dummies(arms["trial_id"][is_linked])], axis=1) * 1.0
-            fitted = dict(zip(design, np.linalg.lstsq(design, arms["arm_mean"][is_linked])[0]))
+            design = np.hstack([effects, pd.get_dummies(arms["trial_id"][is_linked])]).astype(float)
+            fitted = dict(zip(effects, np.linalg.lstsq(design, arms["arm_mean"][is_linked])[0]))
             for name, count in treatment[is_linked].value_counts().items():
                 expected.append((crop, *name.split("|"), count, fitted.get(name, 0.0)))
     assert_rows(learning.adjusted_product_effects(spark, source), expected)
@@ -149,32 +151,36 @@ def test_bootstrap_intervals_are_near_the_normal_ones_and_repeat(spark, large_so
             assert reach == pytest.approx([1.96, 1.96], abs=0.4)
 
 
-def share_of_true_neighbours(found: pd.DataFrame, source: str) -> float:
+def share_of_true_neighbours(found: DataFrame, source: str) -> float:
     """Checks every row's form and distance, and tells how many are among the true nearest five."""
     soils = standardized_soils(source)
     crops = dict(rows_of(run_sql("SELECT trial_id, crop FROM trials", source)))
-    peers_of = dict(list(found.sort_values("peer_no").groupby("trial_id")))
-    hits = rows = 0
+    peers_of = defaultdict(list)
+    for trial_id, *peer in sorted(rows_of(found)):
+        peers_of[trial_id].append(peer)
+
+    hits = []
     for _, members in soils.groupby(soils.index.map(crops)):
-        for trial_id, soil in members.iterrows() if len(members) > 1 else ():
-            true = pd.Series(np.linalg.norm(members.values - soil.values, axis=1), members.index)
-            true, peers = true.drop(trial_id), peers_of[trial_id]
-            assert list(peers["peer_no"]) == list(range(1, min(5, len(true)) + 1))
-            assert peers["peer_trial_id"].is_unique and peers["distance"].is_monotonic_increasing
-            assert np.allclose(peers["distance"], true[peers["peer_trial_id"]])
-            hits += (peers["distance"] <= true.nsmallest(5).max() + 1e-9).sum()
-            rows += len(peers)
-    assert rows == len(found)
-    return hits / rows
+        points, place = members.to_numpy(), {name: at for at, name in enumerate(members.index)}
+        wanted = min(5, len(points) - 1)
+        for trial_id in place if wanted else ():
+            true = np.linalg.norm(points - points[place[trial_id]], axis=1)
+            numbers, peers, distances = zip(*peers_of.pop(trial_id))
+            assert numbers == tuple(range(1, wanted + 1)) and len({trial_id, *peers}) == wanted + 1
+            assert list(zip(distances, peers)) == sorted(zip(distances, peers))
+            assert np.allclose(distances, true[[place[peer] for peer in peers]])
+            hits.extend(np.array(distances) <= np.partition(true, wanted)[wanted] + 1e-9)
+    assert not peers_of
+    return np.mean(hits)
 
 
 def test_neighbours_are_exact_for_small_crops(spark, awkward_source):
-    found = learning.similar_trials(spark, awkward_source).toPandas()
+    found = learning.similar_trials(spark, awkward_source)
     assert share_of_true_neighbours(found, awkward_source) == 1
 
 
 def test_neighbours_are_nearly_all_true_in_a_large_crop(spark, large_source):
-    found = learning.similar_trials(spark, large_source).toPandas()
+    found = learning.similar_trials(spark, large_source)
     assert share_of_true_neighbours(found, large_source) > 0.98
 
 
@@ -184,7 +190,7 @@ def test_neighbours_survive_a_clump_of_copies_and_a_wild_outlier(spark, source_o
     records = [soil_record(n, *soil) for n, soil in enumerate(soils)]
     data = TrialData(spark, source_of(page_records=records, trials=map(trial, range(len(soils)))))
     found = nearest_peers(soil_profiles(data.page_records), data.trials, max_group_rows=100)
-    assert share_of_true_neighbours(found.toPandas(), data.source) > 0.97
+    assert share_of_true_neighbours(found, data.source) > 0.97
 
 
 def test_soil_groups_are_tight_and_settled(spark, large_source):

@@ -80,6 +80,13 @@ def test_a_trial_and_its_region_come_from_one_scan(spark, sample_source, as_if_l
     assert plan_of(result).count("plots.parquet") == 1
 
 
+def test_records_are_shuffled_and_parsed_once_for_their_prompts(spark, sample_source, as_if_large):
+    for job in (pages.build_page_prompts, pages.build_comparison_prompts):
+        plan = plan_of(job(spark, sample_source))
+        assert plan.count("from_json(ArrayType") == 1
+        assert not re.search(r"hashpartitioning\(trial_id#\w+, \d+\)", plan)
+
+
 def test_a_hot_group_is_spread_over_the_join(spark, as_if_large):
     members = spark.range(4_000).selectExpr("id AS trial_id", "if(id < 0, 'IA', 'MN') AS state")
     joined = join_groups(members, members.groupBy("state").count(), ["state"])

@@ -1,5 +1,7 @@
 """Every job that SQL can state returns what that SQL returns."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from importlib.resources import files
 
 import pytest
@@ -21,12 +23,26 @@ UNSTATED = {
 }
 
 
-@pytest.mark.parametrize("network", ["sample_source", "awkward_source"])
+@pytest.fixture(scope="module")
+def comparisons(spark, request, sample_source, awkward_source) -> Iterator[dict[tuple, Future]]:
+    """Runs the selected comparisons side by side, as each alone leaves most cores idle."""
+    jobs, sources = find_jobs(), {"sample": sample_source, "awkward": awkward_source}
+
+    def compare(name: str, network: str) -> None:
+        result = jobs[name](spark, sources[network])
+        assert_matches_sql(result, sql.sql_for(name), sources[network], UNSTATED.get(name, ()))
+
+    tests = (item for item in request.session.items if "comparisons" in item.fixturenames)
+    cases = [(test.callspec.params["name"], test.callspec.params["network"]) for test in tests]
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {case: pool.submit(compare, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("network", ["sample", "awkward"])
 @pytest.mark.parametrize("name", STATED_JOBS)
-def test_job_agrees_with_its_sql(spark, request, name, network):
-    source = request.getfixturevalue(network)
-    result = find_jobs()[name](spark, source)
-    assert_matches_sql(result, sql.sql_for(name), source, UNSTATED.get(name, ()))
+def test_job_agrees_with_its_sql(comparisons, name, network):
+    comparisons[name, network].result()
 
 
 @pytest.mark.parametrize("other", [[(1, 2.00001)], [(1, None)], [(True, 2.0)], [], [(1, 2.0)] * 2])
