@@ -10,9 +10,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from fieldbrief import plans
-from fieldbrief.models import HttpChatClient, Model
+from fieldbrief.models import HttpChatClient, Model, ModelClient
 from fieldbrief.session import build_session
-from fieldbrief.sources.tables import OTHER_TABLES
+from fieldbrief.sources.tables import OTHER_TABLES, Source
 
 Job = Callable[..., DataFrame]
 
@@ -38,15 +38,16 @@ def build_parser() -> argparse.ArgumentParser:
     for name, job in find_jobs().items():
         purpose = inspect.getdoc(job)
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
-        command.set_defaults(job=job)
+        command.set_defaults(job=job, table=None)
         command.add_argument("--source", required=True, help="a folder, or catalog:<database>")
-        command.add_argument(
-            "--table",
-            nargs=2,
-            action="append",
-            metavar=("NAME", "LOCATION"),
-            help="read one table from elsewhere: a path, catalog:<name> or folder:<path>",
-        )
+        if job.__annotations__["source"] == Source:
+            command.add_argument(
+                "--table",
+                nargs=2,
+                action="append",
+                metavar=("NAME", "LOCATION"),
+                help="read one table from elsewhere: a path, catalog:<name> or folder:<path>",
+            )
         command.add_argument("--save", help="write the result as Parquet to this new folder")
         settings = _settings(job)
         for setting, default in settings.items():
@@ -81,17 +82,23 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _settings(job: Job) -> dict[str, object]:
-    parameters = inspect.signature(job).parameters.values()
-    return {one.name: one.default for one in parameters if one.default is not one.empty}
+    """The job's optional parameters and their defaults, except for lists of functions."""
+    return {
+        one.name: one.default
+        for one in inspect.signature(job).parameters.values()
+        if one.default is not one.empty and one.annotation != Sequence[ModelClient]
+    }
 
 
 def _parsed_like(default: object) -> dict[str, object]:
+    if default is None:
+        return {"help": "default: a new folder in spark.checkpoint.dir"}
     if isinstance(default, bool):
         return {"action": "store_true"}
     described = {"default": default, "help": "default: %(default)s"}
     if isinstance(default, tuple):
         return {"nargs": "+", **described}
-    return {"type": str if default is None else type(default), **described}
+    return {"type": type(default), **described}
 
 
 def _add_model_options(command: argparse.ArgumentParser) -> None:

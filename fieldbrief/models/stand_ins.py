@@ -91,9 +91,9 @@ def _digest(text: str) -> str:
     return hashlib.sha256(text.encode()).hexdigest()
 
 
-PAGE_MODEL = Model([count_colons])
-REPORT_MODEL = Model([digest_context, digest_context])
-PROSE_MODEL = Model([quote_notes])
-CONDENSING_MODEL = Model([digest_at_length])
-FALLIBLE_MODEL = Model([digest_or_fail], max_concurrent_calls=8)
-REPLAYING_MODEL = Model([ReplayRoute(PRIMARY), ReplayRoute(FALLBACK)])
+PAGE_MODEL = Model([count_colons], is_stand_in=True)
+REPORT_MODEL = Model([digest_context, digest_context], is_stand_in=True)
+PROSE_MODEL = Model([quote_notes], is_stand_in=True)
+CONDENSING_MODEL = Model([digest_at_length], is_stand_in=True)
+FALLIBLE_MODEL = Model([digest_or_fail], max_concurrent_calls=8, is_stand_in=True)
+REPLAY_ROUTES = (ReplayRoute(PRIMARY), ReplayRoute(FALLBACK))

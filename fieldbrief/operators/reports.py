@@ -12,7 +12,8 @@ from fieldbrief.functions.prose import sections_of
 from fieldbrief.models import Model
 from fieldbrief.operators.inference import complete
 from fieldbrief.operators.skew import broadcast_if_small
-from fieldbrief.operators.texts import PAGE_ORDER, is_text_file, saved_texts, with_texts
+from fieldbrief.operators.texts import PAGE_ORDER, saved_texts, with_texts
+from fieldbrief.session import checkpointed
 
 # The fixed wording of a final-report request.
 PAGE_SEPARATOR = "\n\n=== END OF PAGE SUMMARY ===\n\n"
@@ -31,17 +32,21 @@ def joined_in_order(text: Column, order: Sequence[str]) -> Column:
     return F.array_join(F.sort_array(slots)["text"], PAGE_SEPARATOR)
 
 
-def mark_too_long(pages: DataFrame, text: Column, max_bytes: int = MAX_FOLDER_BYTES) -> DataFrame:
-    """Add ``too_long``, which is true for the pages of folders with over ``max_bytes`` of text.
+def oversized_folders(pages: DataFrame, text: str, max_bytes: int = MAX_FOLDER_BYTES) -> DataFrame:
+    """The folders with over ``max_bytes`` of text, found without shuffling any of it.
 
-    Sizes are summed before any text is shuffled. There is at most one such folder per ``max_bytes``
-    of input, which at the default limit is few enough to broadcast: 400,000 keys for 100 TB.
+    There is at most one such folder per ``max_bytes`` of input, which at the default limit is few
+    enough to broadcast: 400,000 keys for 100 TB.
     """
     size = F.sum(F.octet_length(text) + len(PAGE_SEPARATOR))
-    flags = pages.groupBy(FOLDER).agg((size > max_bytes).alias("too_long")).where("too_long")
-    if max_bytes >= MAX_FOLDER_BYTES:
-        flags = F.broadcast(flags)
-    return pages.join(flags, FOLDER, "left").fillna({"too_long": False})
+    flags = pages.groupBy(FOLDER).agg((size > max_bytes).alias("too_long"))
+    oversized = checkpointed(flags.where("too_long"))
+    return F.broadcast(oversized) if max_bytes >= MAX_FOLDER_BYTES else oversized
+
+
+def mark_too_long(pages: DataFrame, oversized: DataFrame) -> DataFrame:
+    """Add ``too_long``, which is true for the pages of :func:`oversized_folders`."""
+    return pages.join(oversized, FOLDER, "left").fillna({"too_long": False})
 
 
 def join_pages(
@@ -58,15 +63,18 @@ def join_pages(
     return groups.agg(F.count("text").alias("pages"), joined.alias("text"), *totals)
 
 
-def join_folders(files: DataFrame, max_bytes: int = MAX_FOLDER_BYTES) -> DataFrame:
+def join_folders(files: DataFrame, oversized: DataFrame | None = None) -> DataFrame:
     """Each folder's joined ``text`` and its ``status``: ``ok``, ``no_files`` or ``too_long``."""
-    marked = mark_too_long(files, F.when(is_text_file(), F.col("content")), max_bytes)
-    return _with_status(join_pages(with_texts(marked), FOLDER, PAGE_ORDER), if_empty="no_files")
+    if oversized is None:
+        oversized = oversized_folders(saved_texts(files), "content")
+    pages = with_texts(mark_too_long(files, oversized))
+    return _with_status(join_pages(pages, FOLDER, PAGE_ORDER), if_empty="no_files")
 
 
-def join_summaries(summaries: DataFrame, max_bytes: int = MAX_FOLDER_BYTES) -> DataFrame:
+def join_summaries(summaries: DataFrame) -> DataFrame:
     """:func:`join_folders` for a table of summaries, also counting ``pages_rejected``."""
-    marked = mark_too_long(summaries.withColumnRenamed("summary", "text"), F.col("text"), max_bytes)
+    pages = summaries.withColumnRenamed("summary", "text")
+    marked = mark_too_long(pages, oversized_folders(pages, "text"))
     rejected = F.count_if(F.col("text").isNull()).alias("pages_rejected")
     return _with_status(join_pages(marked, FOLDER, ["page"], rejected), if_empty="no_pages")
 
@@ -76,9 +84,7 @@ def _with_status(joined: DataFrame, if_empty: str) -> DataFrame:
     return joined.withColumn("status", status.otherwise("ok")).drop("too_long")
 
 
-def join_sections(
-    files: DataFrame, styles: DataFrame, max_bytes: int = MAX_FOLDER_BYTES
-) -> DataFrame:
+def join_sections(texts: DataFrame, styles: DataFrame) -> DataFrame:
     """Per trial and style, the joined ``text`` of only those sections that the style uses."""
 
     def is_kept(part: Column) -> Column:
@@ -89,7 +95,7 @@ def join_sections(
         return F.length(F.array_join(f"{parts}.body", ""))
 
     pieces = (
-        saved_texts(mark_too_long(files.where(is_text_file()), F.col("content"), max_bytes))
+        mark_too_long(texts, oversized_folders(texts, "content"))
         .withColumn("parts", sections_of("text"))
         .join(broadcast_if_small(styles.select("style", "kind", "dropped_sections")), "kind")
         .withColumn("kept", F.filter("parts", is_kept))
@@ -129,10 +135,15 @@ def with_every_style(joined: DataFrame, styles: DataFrame) -> DataFrame:
     )
 
 
+def task_message(task: str, instruction: Column, context: Column) -> Column:
+    """The user message that sets a model a task on a text."""
+    return F.to_json(record(task=F.lit(task), instruction=instruction, context=context))
+
+
 def final_request() -> Column:
     """The chat request for a row of :func:`with_contexts`; null unless its status is ``ok``."""
-    task = record(task=F.lit(FINAL_TASK), instruction="instruction", context="context")
-    return F.when(F.col("status") == "ok", chat_request(F.to_json(task), system="system_message"))
+    task = task_message(FINAL_TASK, F.col("instruction"), F.col("context"))
+    return F.when(F.col("status") == "ok", chat_request(task, system="system_message"))
 
 
 def write_reports(contexts: DataFrame, model: Model) -> DataFrame:

@@ -2,10 +2,10 @@
 
 import logging
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldbrief.domain import KINDS, REPORT_PAGES, TRIAL_PAGE
@@ -14,16 +14,18 @@ from fieldbrief.models import Model
 from fieldbrief.operators.inference import complete
 from fieldbrief.operators.prompts import page_request
 from fieldbrief.operators.records import current_records
+from fieldbrief.operators.skew import use_all_cores
 from fieldbrief.operators.texts import saved_texts
 from fieldbrief.session import checkpointed
-from fieldbrief.sources.store import KeyedTable, materialized
+from fieldbrief.sources.store import KeyedTable, materialized, pin_settings
 
 logger = logging.getLogger(__name__)
 
 # Adds ``status`` and ``prompt`` to current records; see ``fieldbrief.operators.prompts``.
 PromptBuilder = Callable[[DataFrame], DataFrame]
 
-PAGES_PER_CORE_AND_COMMIT = 50_000
+# At some seconds per answer, this commits about once an hour.
+PAGES_PER_CONCURRENT_CALL = 500
 
 
 @dataclass(frozen=True)
@@ -37,7 +39,7 @@ class RefreshReport:
 
 def summarize(prompts: DataFrame, model: Model) -> DataFrame:
     """Add the model's ``summary`` to every page that has a prompt; store the result before use."""
-    answered = complete(prompts.drop("record_json"), page_request(), model)
+    answered = complete(prompts, page_request(), model)
     return answered.withColumnRenamed("answer", "summary")
 
 
@@ -65,15 +67,14 @@ def refresh_summaries(
     Answers are committed about ``pages_per_commit`` at a time, which bounds what a stop can lose.
     """
     spark = page_records.sparkSession
+    pin_settings(spark, store.path, dry_run=model.is_stand_in)
     stored = store.read() if store.exists() else None
     run_no = 1 if stored is None else store.notes()["run_no"] + 1
     pending = checkpointed(_pending_pages(current_records(page_records), stored, retry_failed))
     pages = pending.count()
     model_calls = 0
     if pages or stored is None:
-        per_commit = pages_per_commit or (
-            PAGES_PER_CORE_AND_COMMIT * spark.sparkContext.defaultParallelism
-        )
+        per_commit = pages_per_commit or _pages_per_commit(spark, model)
         for portion in _portions(pending, math.ceil(pages / per_commit)):
             changes = _answer(portion, build_prompts, model).withColumn("run_no", F.lit(run_no))
             merged = store.merge(changes, notes={"run_no": run_no})
@@ -82,6 +83,14 @@ def refresh_summaries(
     return RefreshReport(run_no, pages, model_calls)
 
 
+def _pages_per_commit(spark: SparkSession, model: Model) -> float:
+    """A dry run has nothing to lose, so it commits once."""
+    if model.is_stand_in:
+        return math.inf
+    concurrent_calls = model.max_concurrent_calls or spark.sparkContext.defaultParallelism
+    return PAGES_PER_CONCURRENT_CALL * concurrent_calls
+
+
 def _pending_pages(records: DataFrame, stored: DataFrame | None, retry_failed: bool) -> DataFrame:
     """The records that the store lacks, with their ``outcome`` and the ``earlier`` stored row."""
     records = records.selectExpr(
@@ -106,13 +115,15 @@ def _pending_pages(records: DataFrame, stored: DataFrame | None, retry_failed: b
     )
 
 
-def _portions(pending: DataFrame, count: int) -> list[DataFrame]:
+def _portions(pending: DataFrame, count: int) -> Iterator[DataFrame]:
     """Split pages evenly into parts that can each be read without scanning the others."""
     if count <= 1:
-        return [pending]
+        yield pending
+        return
     numbered = pending.withColumn("portion", F.pmod(F.xxhash64(*TRIAL_PAGE), count))
     divided = materialized(numbered.hint("rebalance", "portion"), partition_by=["portion"])
-    return [divided.where(F.col("portion") == portion) for portion in range(count)]
+    for portion in range(count):
+        yield use_all_cores(divided.where(F.col("portion") == portion))
 
 
 def _answer(pending: DataFrame, build_prompts: PromptBuilder, model: Model) -> DataFrame:

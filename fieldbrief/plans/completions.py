@@ -1,11 +1,13 @@
 """Jobs that send texts through a model in bulk, and that read a log of such calls."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldbrief.functions.chat import chat_request
-from fieldbrief.models import Model
-from fieldbrief.models.stand_ins import FALLIBLE_MODEL, REPLAYING_MODEL
+from fieldbrief.models import Model, ModelClient
+from fieldbrief.models.stand_ins import FALLIBLE_MODEL, REPLAY_ROUTES
 from fieldbrief.operators import inference
 from fieldbrief.operators.reports import preview
 from fieldbrief.session import new_folder
@@ -24,11 +26,14 @@ def generate_completions(
 
 
 def generate_with_fallback(
-    spark: SparkSession, source: Source, output: str | None = None, model: Model = REPLAYING_MODEL
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    routes: Sequence[ModelClient] = REPLAY_ROUTES,
 ) -> DataFrame:
-    """Replay every logged request along the model's routes, recording which one answered."""
+    """Replay every logged request along the routes in order, recording which one answered."""
     requests = inference.first_logged_calls(TrialData(spark, source).model_calls)
-    calls = inference.call_model(requests, F.struct(*requests.columns), model)
+    calls = inference.call_model(requests, F.struct(*requests.columns), Model(routes))
     status = "nvl2(backend, 'ok', 'failed') AS status"
     outcomes = calls.selectExpr("request_id", "attempts", status, "backend", "body", "error")
     return StoredTable(spark, output or new_folder(spark, "calls")).write(outcomes)

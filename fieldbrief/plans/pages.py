@@ -5,14 +5,14 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldbrief.domain import COMPARISON_KIND, PAGE_KIND, TRIAL_PAGE
+from fieldbrief.domain import COMPARISON_KIND, PAGE_KIND, REPORT_PAGES, TRIAL_PAGE
 from fieldbrief.models import Model
 from fieldbrief.models.stand_ins import PAGE_MODEL
 from fieldbrief.operators import prompts, summaries
 from fieldbrief.operators.configs import page_configs
 from fieldbrief.operators.records import current_records
 from fieldbrief.plans.findings import FINDINGS_BY_PAGE
-from fieldbrief.session import checkpointed, new_folder
+from fieldbrief.session import checkpointed, new_folder, side_by_side
 from fieldbrief.sources.store import KeyedTable, StoredTable
 from fieldbrief.sources.tables import Source, TrialData
 
@@ -74,8 +74,11 @@ def compare_pages_with_findings(
     spark: SparkSession, source: Source, output: str | None = None, model: Model = PAGE_MODEL
 ) -> DataFrame:
     """Compare pages with their findings worked out beforehand, so the model only words them."""
-    pages = (prompts.findings_json(job(spark, source), n) for n, job in FINDINGS_BY_PAGE.items())
-    findings = checkpointed(reduce(DataFrame.unionByName, pages))
+
+    def findings_of(page: int) -> DataFrame:
+        return checkpointed(prompts.findings_json(FINDINGS_BY_PAGE[page](spark, source), page))
+
+    findings = reduce(DataFrame.unionByName, side_by_side(spark, findings_of, REPORT_PAGES))
     grounded = prompts.with_findings(build_comparison_prompts(spark, source), findings)
     return _ask_and_store(grounded, model, output)
 

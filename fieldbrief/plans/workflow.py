@@ -13,7 +13,7 @@ from fieldbrief.operators.summaries import rejected_pages, summarize
 from fieldbrief.plans.pages import build_page_prompts
 from fieldbrief.session import new_folder
 from fieldbrief.sources.folders import publish_cohort_folders
-from fieldbrief.sources.store import StoredTable, VersionedFolder
+from fieldbrief.sources.store import StoredTable, VersionedFolder, pin_settings
 from fieldbrief.sources.tables import Source, TrialData
 
 
@@ -32,6 +32,8 @@ def run_trial_reports(
     ever costs its own row.
     """
     output = output or new_folder(spark, "trial-reports")
+    dry_runs = {"dry_pages": page_model.is_stand_in, "dry_reports": report_model.is_stand_in}
+    pin_settings(spark, output, **dry_runs)
     data = TrialData(spark, source)
 
     def stage(name: str) -> StoredTable:

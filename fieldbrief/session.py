@@ -2,8 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -54,3 +56,10 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_folder(spark))
     return frame.checkpoint()
+
+
+def side_by_side(spark: SparkSession, job: Callable, arguments: Sequence) -> list:
+    """Run independent Spark jobs at the same time, so that each fills the others' idle cores."""
+    with ThreadPoolExecutor(len(arguments)) as pool:
+        runs = [pool.submit(inheritable_thread_target(spark)(job), one) for one in arguments]
+        return [run.result() for run in runs]

@@ -165,6 +165,17 @@ def materialized(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFram
     return StoredTable(spark, new_folder(spark, "table"), partition_by).write(frame)
 
 
+def pin_settings(spark: SparkSession, output: str, **settings: object) -> None:
+    """Record the settings that an output is begun with, and refuse to resume it with others."""
+    pinned = VersionedFolder(spark, f"{output}/_settings")
+    if not pinned.exists():
+        with pinned.new_version(**settings):
+            return
+    begun_with = pinned.manifest(pinned.latest_version())
+    if begun_with != settings:
+        raise ValueError(f"{output} was begun with {begun_with}; use a new output for {settings}.")
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The path with the scheme of the file system that Spark uses for it."""
     return _file_system(spark, path).makeQualified(_hadoop_path(spark, path)).toString()

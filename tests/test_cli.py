@@ -20,6 +20,7 @@ def test_help_lists_every_job(capsys):
 def test_a_jobs_parameters_become_typed_options():
     assert arguments("peer_outliers --z-limit 2.5") == {"z_limit": 2.5}
     assert arguments("best_product_margin --metrics stand yield") == {"metrics": ["stand", "yield"]}
+    assert arguments("generate_with_fallback") == {"output": None}
     refresh = arguments("refresh_page_summaries --output out --retry-failed")
     assert refresh == {"output": "out", "model": PAGE_MODEL, "retry_failed": True}
 
@@ -33,6 +34,7 @@ def test_endpoints_become_the_models_routes_in_order():
 
 def test_a_result_can_be_saved(spark, source_of, output, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda: spark)
-    source = source_of(plots=[plot(1, state="IA")])
-    cli.main(["export_cohort_benchmark", "--source", source, "--state", "IA", "--save", output])
+    plots = source_of(plots=[plot(1, state="IA")]) + "/plots.parquet"
+    inputs = ["--source", source_of(), "--table", "plots", plots]
+    cli.main(["export_cohort_benchmark", *inputs, "--state", "IA", "--save", output])
     assert spark.read.parquet(output).first().plot_rows == 1

@@ -5,11 +5,13 @@ import json
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrame
 
 from fieldbrief.domain import FULL_RATE_FIELD
 from fieldbrief.models import Model
 from fieldbrief.models.stand_ins import chat_reply, digest_at_length, digest_context
-from fieldbrief.operators.reports import PAGE_SEPARATOR, join_folders
+from fieldbrief.operators.condense import join_or_condense
+from fieldbrief.operators.reports import PAGE_SEPARATOR, join_folders, oversized_folders
 from fieldbrief.plans import reports, workflow
 from fieldbrief.plans.sql import sql_for
 from fieldbrief.sources.store import StoredTable
@@ -37,15 +39,29 @@ def test_the_model_gets_the_texts_in_page_order_after_the_system_message(spark,
     assert calls.new() == []
 
 
-def test_a_folder_too_long_for_one_value_is_marked_rather_than_cut():
-    files = [saved_file(1, page, "x" * 40) for page in range(5)] + [saved_file(2, 1, "short")]
-    joined = join_folders(make.frame("summary_files", files), max_bytes=200)
+@pytest.fixture
+def one_long_folder() -> DataFrame:
+    files = [saved_file(1, page, f"{page}" * 40) for page in range(5)] + [saved_file(2, 1, "short")]
+    return make.frame("summary_files", files)
+
+
+def test_a_folder_too_long_for_one_value_is_marked_rather_than_cut(one_long_folder):
+    joined = join_folders(one_long_folder, oversized_folders(one_long_folder, "content", 200))
     assert_rows(
         joined.select("trial_id", "pages", "status", "text"),
         [(1, 5, "too_long", None), (2, 1, "ok", "short")],
     )
 
 
+def test_all_of_a_folder_too_long_to_join_reaches_the_model(one_long_folder):
+    joined = join_or_condense(one_long_folder, Model([digest_context]), max_bytes=200)
+    whole = PAGE_SEPARATOR.join(f"{page}" * 40 for page in range(5))
+    assert_rows(
+        joined.select("trial_id", "pages", "status", "text"),
+        [(1, 5, "ok", hashlib.sha256(whole.encode()).hexdigest()), (2, 1, "ok", "short")],
+    )
+
+
 def test_requests_are_exported_whole_or_listed_as_too_long(spark, awkward_source, output):
     rows = reports.build_final_prompts(spark, awkward_source, output).collect()
     for row in rows:

@@ -89,7 +89,7 @@ def test_a_run_that_dies_midway_keeps_what_it_had_committed(
 
     with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
         patched.setattr(store, "merge", merge_then_die)
-        refresh_summaries(records, store, build_prompts, PAGE_MODEL, pages_per_commit=10)
+        refresh_summaries(records, store, build_prompts, Model([count_colons]), pages_per_commit=10)
     kept = store.read().count()
     assert 0 < kept < 30 and Path(output, "version=2").exists()
 
@@ -105,5 +105,11 @@ def test_failed_calls_are_asked_again_only_on_request(spark, source_of, output):
         return pages.refresh_page_summaries(spark, source, output, model, **options).first().status
 
     assert status(Model([echoing(fail_on="")])) == "failed"
-    assert status(PAGE_MODEL) == "failed"
-    assert status(PAGE_MODEL, retry_failed=True) == "ok"
+    assert status(Model([echoing()])) == "failed"
+    assert status(Model([echoing()]), retry_failed=True) == "ok"
+
+
+def test_a_dry_run_is_never_resumed_as_a_real_one(store, build_prompts):
+    refresh_summaries(load(record(1, 1, {})), store, build_prompts, PAGE_MODEL)
+    with pytest.raises(ValueError, match="use a new output"):
+        refresh_summaries(load(), store, build_prompts, Model([echoing()]))
