@@ -26,7 +26,7 @@ class Model:
     """The routes to a model, tried in order, and the load that it can take.
 
     ``max_concurrent_calls`` bounds the calls in flight across the whole cluster. Without it, every
-    running task makes one call at a time. ``is_stand_in`` marks a model for dry runs, whose stored
+    core makes one call at a time. ``is_stand_in`` marks a model for dry runs, whose stored
     answers must never be taken for real ones.
     """
 

@@ -6,7 +6,7 @@ measures no arms, talk of products is taken to mean yield, and talk of evenness
 is then held against that topic's figures in the trial's current records.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -44,6 +44,16 @@ class Topic(NamedTuple):
     benchmark: str | None = None
 
 
+class Claim(NamedTuple):
+    """How a claim is worded, the figure that decides it, and the SQL test on that figure."""
+
+    wording: str
+    figure: str
+    holds_if: str
+
+
+_SUBJECT = ["trial_id", "topic"]
+
 # The first topic of a page is its main one.
 TOPICS = {
     "yield": Topic("y[ie]{2}lds?", HARVEST_PAGE, "yield", "Full_N_Yield"),
@@ -65,20 +75,22 @@ _PAGES_WITH_ARMS = [STAND_PAGE, FRESH_WEIGHT_PAGE, TISSUE_BY_ARM_PAGE, HARVEST_P
 
 _REGION = "(?:the |its )?(?:regional |state )?(?:average|region|peers|benchmark)"
 _CROP = "(?:crop|field|stand|emergence|growth|yields?)(?: was| were| is| looks| stayed)?"
+_NO_HARM = "no (?:harm|damage|penalty|loss|negative (?:impact|effect))|did not (?:harm|hurt)"
 _CONTROL = r"\b.*\b(?:control|check|NTC)"
 
-# The wording of each claim. The first that matches counts.
-CLAIM_WORDING = {
-    "no_harm": "no (?:harm|damage|penalty|loss|negative (?:impact|effect))|did not (?:harm|hurt)",
-    "adequate_stand": "no replanting|(?:adequate|full) stand",
-    "above_region": f"(?:above|higher than|ahead of) {_REGION}",
-    "below_region": f"(?:below|lower than|behind) {_REGION}",
-    "like_region": f"(?:in line with|on par with|close to) {_REGION}",
-    "beats_control": f"(?:beat|outperformed|better|strong|encouraging){_CONTROL}",
-    "trails_control": f"(?:trailed|underperformed|worse|weak){_CONTROL}",
-    "like_control": f"(?:matched|equalled|flat|ordinary|steady){_CONTROL}",
-    "uneven": f"{_CROP} (?:uneven|patchy|variable)",
-    "uniform": f"{_CROP} (?:uniform|even|steady|tidy)",
+# The first claim whose wording matches counts. Within 5% is like the region and within 3% like the
+# control; a stand more than 25% below its target would be replanted.
+CLAIMS = {
+    "no_harm": Claim(_NO_HARM, "worst_margin_pct", ">= -3"),
+    "adequate_stand": Claim("no replanting|(?:adequate|full) stand", "target_pct", ">= -25"),
+    "above_region": Claim(f"(?:above|higher than|ahead of) {_REGION}", "region_pct", "> 0"),
+    "below_region": Claim(f"(?:below|lower than|behind) {_REGION}", "region_pct", "< 0"),
+    "like_region": Claim(f"(?:in line|on par) with {_REGION}", "region_pct", "BETWEEN -5 AND 5"),
+    "beats_control": Claim(f"(?:beat|outperformed|better|strong){_CONTROL}", "margin_pct", "> 0"),
+    "trails_control": Claim(f"(?:trailed|lagged|worse|weak){_CONTROL}", "margin_pct", "< 0"),
+    "like_control": Claim(f"(?:matched|flat|ordinary){_CONTROL}", "margin_pct", "BETWEEN -3 AND 3"),
+    "uneven": Claim(f"{_CROP} (?:uneven|patchy|variable)", "spread_pct", f">= {UNIFORM_BELOW_PCT}"),
+    "uniform": Claim(f"{_CROP} (?:uniform|even|tidy)", "spread_pct", f"< {UNIFORM_BELOW_PCT}"),
 }
 
 # Setting the site's figure beside the region's claims that one of them is the higher.
@@ -88,11 +100,6 @@ _REGION_FIGURE = rf"(?i)(?:sites averaged|region sits near|peers report about) (
 # A question or a negated statement asserts nothing that these rules could check.
 _NOT_ASSERTED = r"(?i)\?\W*\z|\b(?:not|never|whether|if)\b(?! (?:harm|hurt))"
 
-# In percent: gaps that are still like the region or the control, and a stand to be replanted.
-LIKE_REGION_PCT = 5.0
-LIKE_CONTROL_PCT = 3.0
-REPLANT_BELOW_PCT = -25.0
-
 
 def check_claims(
     texts: DataFrame,
@@ -112,32 +119,27 @@ def check_claims(
     records = current_records(page_records.where(F.col("page").isin(pages)))
     evidence = _evidence(records.join(needed, TRIAL_PAGE, "semi"), trials, files, regimes)
 
+    claims = _claims(comparisons).withColumn("statement_no", F.col("position") + 1)
+    pairs = join_groups(claims, evidence, _SUBJECT, "left", spread_by="file_id", salts=1)
+    place = ["file_id", "statement_no", *TRIAL_PAGE]
+    return _judge(pairs).select(*place, "statement", "claim", "topic", "observed_pct", "verdict")
+
+
+def _judge(claims: DataFrame) -> DataFrame:
+    """Add ``observed_pct`` and the ``verdict`` to claims that have been given their evidence."""
+
+    def by_claim(expression: Callable[[Claim], str]) -> Column:
+        cases = (f"WHEN '{name}' THEN {expression(claim)}" for name, claim in CLAIMS.items())
+        return F.expr(f"CASE claim {' '.join(cases)} END")
+
     named = F.filter("margins", lambda margin: F.contains("statement", margin["product"]))["pct"]
-    named_margin = F.try_divide(F.aggregate(named, F.lit(0.0), lambda a, b: a + b), F.size(named))
-    worst_margin = F.coalesce(F.array_min(named), F.array_min("margins.pct"))
-    observed = F.col("observed_pct")
-    tests = {
-        "no_harm": (worst_margin, observed >= -LIKE_CONTROL_PCT),
-        "adequate_stand": (F.col("target_pct"), observed >= REPLANT_BELOW_PCT),
-        "above_region": (F.col("region_pct"), observed > 0),
-        "below_region": (F.col("region_pct"), observed < 0),
-        "like_region": (F.col("region_pct"), F.abs(observed) <= LIKE_REGION_PCT),
-        "beats_control": (named_margin, observed > 0),
-        "trails_control": (named_margin, observed < 0),
-        "like_control": (named_margin, F.abs(observed) <= LIKE_CONTROL_PCT),
-        "uneven": (F.col("spread_pct"), observed >= UNIFORM_BELOW_PCT),
-        "uniform": (F.col("spread_pct"), observed < UNIFORM_BELOW_PCT),
-    }
-    figure, holds = (
-        F.coalesce(*(F.when(F.col("claim") == claim, part) for claim, part in zip(tests, parts)))
-        for parts in zip(*tests.values())
-    )
+    total = F.aggregate(named, F.lit(0.0), lambda so_far, margin: so_far + margin)
+    holds = by_claim(lambda claim: f"observed_pct {claim.holds_if}")
     verdict = F.when(holds, "supported").when(~holds, "contradicted").otherwise("unverifiable")
-    claims = _claims(comparisons).withColumn("statement_no", F.col("position") + 1)
     return (
-        join_groups(claims, evidence, ["trial_id", "topic"], "left", spread_by="file_id", salts=1)
-        .withColumn("observed_pct", figure)
-        .select("file_id", "statement_no", *TRIAL_PAGE, "statement", "claim", "topic", observed)
+        claims.withColumn("margin_pct", F.try_divide(total, F.size(named)))
+        .withColumn("worst_margin_pct", F.coalesce(F.array_min(named), F.array_min("margins.pct")))
+        .withColumn("observed_pct", by_claim(lambda claim: claim.figure))
         .withColumn("verdict", verdict)
     )
 
@@ -162,9 +164,8 @@ def _claims(texts: DataFrame) -> DataFrame:
     quotes_site = statement.rlike(_REGION_FIGURE) & ~statement.rlike(r": |Sample \d")
     gap = quoted(_SITE_FIGURE, 0) - quoted(_REGION_FIGURE, 1)
     implied = F.when(gap > 0, "above_region").when(gap < 0, "below_region")
-    claim = F.coalesce(
-        F.when(quotes_site & mentioned.isNotNull(), implied), first_match(statement, CLAIM_WORDING)
-    )
+    worded = first_match(statement, {name: claim.wording for name, claim in CLAIMS.items()})
+    claim = F.coalesce(F.when(quotes_site & mentioned.isNotNull(), implied), worded)
     return (
         split_statements(texts)
         .where(~statement.rlike(_NOT_ASSERTED))
@@ -188,8 +189,7 @@ def _evidence(
     # Drier grain is better, so its margins change sign.
     direction = F.when(topic == "moisture", -1).otherwise(1)
 
-    subject = [*TRIAL_PAGE, "topic"]
-    control = control_value("level").over(Window.partitionBy(*subject, "regime"))
+    control = control_value("level").over(Window.partitionBy(*_SUBJECT, "page", "regime"))
     margin = F.struct("product", (direction * percent_gap("level", "control")).alias("pct"))
     sites = (
         page_facts(page_records, regimes)
@@ -198,7 +198,7 @@ def _evidence(
         .agg((F.avg("value") + origin).alias("level"))
         .where("level IS NOT NULL")
         .withColumn("control", control)
-        .groupBy(subject)
+        .groupBy(*_SUBJECT, "page")
         .agg(
             F.avg("level").alias("level"),
             F.when(F.count("*") > 1, difference(F.max("level"), F.min("level"))).alias("spread"),
@@ -213,8 +213,7 @@ def _evidence(
         sites.join(trials, "trial_id", "left")
         .join(broadcast_if_small(regions), [*COHORT, "topic"], "left")
         .select(
-            "trial_id",
-            "topic",
+            *_SUBJECT,
             "margins",
             percent_gap("level", F.col("regional_value") + origin).alias("region_pct"),
             percent_gap("level", target).alias("target_pct"),

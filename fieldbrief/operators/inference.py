@@ -17,6 +17,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from fieldbrief.functions.chat import ANSWER_PATHS, read_reply
 from fieldbrief.models.clients import FALLBACK, HTTP_OK, PRIMARY, Model, ModelClient, ModelError
+from fieldbrief.session import task_count
 
 _CALL = pa.struct(
     {"attempts": pa.int32(), "backend": pa.string(), "body": pa.string(), "error": pa.string()}
@@ -27,13 +28,13 @@ def call_model(rows: DataFrame, request: Column, model: Model) -> DataFrame:
     """Send each row's ``request`` along the model's routes until one answers.
 
     Adds ``attempts``, the ``backend`` that answered and its raw ``body``, or else the last route's
-    ``error``. A null request makes no call. Only the request travels to Python.
+    ``error``. A null request makes no call. Rows are dealt out evenly whatever their keys, and
+    only the request travels to Python.
     """
-    threads = 1
+    tasks, threads = task_count(rows.sparkSession), 1
     if model.max_concurrent_calls is not None:
         tasks = min(model.max_concurrent_calls, rows.sparkSession.sparkContext.defaultParallelism)
         threads = model.max_concurrent_calls // tasks
-        rows = rows.repartition(tasks)
     send = functools.partial(_send, model.clients)
 
     @F.arrow_udf(from_arrow_type(_CALL))
@@ -44,7 +45,7 @@ def call_model(rows: DataFrame, request: Column, model: Model) -> DataFrame:
                 yield pa.array(list(send_all(send, requests.to_pylist())), _CALL)
 
     # Being nondeterministic stops the optimizer from repeating the call for each of its fields.
-    called = rows.withColumn("_call", call.asNondeterministic()(request))
+    called = rows.repartition(tasks).withColumn("_call", call.asNondeterministic()(request))
     return called.select(*rows.columns, "_call.*")
 
 

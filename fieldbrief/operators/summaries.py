@@ -2,7 +2,7 @@
 
 import logging
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,7 +14,6 @@ from fieldbrief.models import Model
 from fieldbrief.operators.inference import complete
 from fieldbrief.operators.prompts import page_request
 from fieldbrief.operators.records import current_records
-from fieldbrief.operators.skew import use_all_cores
 from fieldbrief.operators.texts import saved_texts
 from fieldbrief.session import checkpointed
 from fieldbrief.sources.store import KeyedTable, materialized, pin_settings
@@ -115,15 +114,13 @@ def _pending_pages(records: DataFrame, stored: DataFrame | None, retry_failed: b
     )
 
 
-def _portions(pending: DataFrame, count: int) -> Iterator[DataFrame]:
+def _portions(pending: DataFrame, count: int) -> list[DataFrame]:
     """Split pages evenly into parts that can each be read without scanning the others."""
     if count <= 1:
-        yield pending
-        return
+        return [pending]
     numbered = pending.withColumn("portion", F.pmod(F.xxhash64(*TRIAL_PAGE), count))
     divided = materialized(numbered.hint("rebalance", "portion"), partition_by=["portion"])
-    for portion in range(count):
-        yield use_all_cores(divided.where(F.col("portion") == portion))
+    return [divided.where(F.col("portion") == portion) for portion in range(count)]
 
 
 def _answer(pending: DataFrame, build_prompts: PromptBuilder, model: Model) -> DataFrame:

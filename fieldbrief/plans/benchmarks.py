@@ -75,7 +75,10 @@ def approx_network_coverage(spark: SparkSession, source: Source) -> DataFrame:
 def merge_monthly_benchmarks(
     spark: SparkSession, source: Source, output: str | None = None
 ) -> DataFrame:
-    """Merge each new month of plot uploads into the stored benchmarks, and return all versions."""
+    """Merge each new month of plot uploads into the stored benchmarks, and return all versions.
+
+    A month's version never changes once it is stored, so run this only after a month has ended.
+    """
     history = BenchmarkHistory(spark, output or new_folder(spark, "benchmark-history"))
     history.merge(TrialData(spark, source).plots)
     return history.all_versions()

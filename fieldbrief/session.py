@@ -39,7 +39,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    if not _is_local(spark):
         raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="fieldbrief-"))
     return spark.sparkContext.getCheckpointDir()
@@ -58,8 +58,23 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def task_count(spark: SparkSession) -> int:
+    """How many tasks to give work whose cost lies in its rows rather than its bytes.
+
+    Adaptive execution would merge such work into a few tasks. A cluster gets at least its shuffle
+    partitions, since it may still be growing and shorter tasks are cheaper to lose.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return cores if _is_local(spark) else max(cores, shuffle_partitions)
+
+
 def side_by_side(spark: SparkSession, job: Callable, arguments: Sequence) -> list:
     """Run independent Spark jobs at the same time, so that each fills the others' idle cores."""
     with ThreadPoolExecutor(len(arguments)) as pool:
         runs = [pool.submit(inheritable_thread_target(spark)(job), one) for one in arguments]
         return [run.result() for run in runs]
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from fieldbrief.session import task_count
 from fieldbrief.sources.store import qualified
 
 # Hadoop's names for file systems that Arrow knows by another name.
@@ -96,7 +97,7 @@ def write_files(named_texts: DataFrame, root: str) -> int:
 
 def _spread(paths: DataFrame) -> DataFrame:
     """Share paths evenly among all cores: a row is tiny, but each costs a round trip."""
-    return paths.repartition(paths.sparkSession.sparkContext.defaultParallelism, "file_path")
+    return paths.repartition(task_count(paths.sparkSession), "file_path")
 
 
 def _connect(uri: str) -> tuple[fs.FileSystem, str]:

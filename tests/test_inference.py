@@ -23,7 +23,7 @@ from tests.doubles import echoing
 
 def ask(model: Model, *prompts: str) -> DataFrame:
     rows = SparkSession.active().createDataFrame([(prompt,) for prompt in prompts], "prompt string")
-    return complete(rows, chat_request("prompt"), model)
+    return complete(rows.coalesce(1), chat_request("prompt"), model)
 
 
 def test_the_fallback_is_tried_once_and_only_after_a_failure(calls):
@@ -64,8 +64,8 @@ def test_a_client_that_returns_nonsense_fails_only_its_own_call():
     assert_rows(ask(model, "odd", "even").select("status"), [("failed",), ("ok",)])
 
 
-@pytest.mark.parametrize("limit", [2, 9])
-def test_calls_overlap_but_stay_within_the_limit(limit):
+@pytest.mark.parametrize("limit, most", [(2, 2), (9, 9), (None, 4)])
+def test_calls_overlap_but_stay_within_the_limit(limit, most):
     def timed(_: dict) -> dict:
         start = time.monotonic()
         time.sleep(0.1)
@@ -74,7 +74,7 @@ def test_calls_overlap_but_stay_within_the_limit(limit):
     answers = ask(Model([timed], max_concurrent_calls=limit), *map(str, range(40)))
     spans = [tuple(map(float, answer.split())) for (answer,) in rows_of(answers, "answer")]
     in_flight = [sum(start <= moment < end for start, end in spans) for moment, _ in spans]
-    assert 1 < max(in_flight) <= limit
+    assert 1 < max(in_flight) <= most
 
 
 def test_using_stored_replies_calls_nothing_again(spark, source_of, calls):
