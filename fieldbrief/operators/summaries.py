@@ -4,6 +4,7 @@ import logging
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,6 @@ from fieldbrief.operators.inference import complete
 from fieldbrief.operators.prompts import page_request
 from fieldbrief.operators.records import current_records
 from fieldbrief.operators.texts import saved_texts
-from fieldbrief.session import checkpointed
 from fieldbrief.sources.store import KeyedTable, materialized, pin_settings
 
 logger = logging.getLogger(__name__)
@@ -48,6 +48,18 @@ def rejected_pages(summaries: DataFrame, *carried: str) -> DataFrame:
     return rejected.selectExpr(*TRIAL_PAGE, *carried, "record_id", "status AS reason", "error")
 
 
+def store_of_kind(spark: SparkSession, output: str, kind: str) -> KeyedTable:
+    """The part of the ``summaries`` table below ``output`` that holds one kind of text."""
+    return KeyedTable(spark, f"{output}/summaries/kind={kind}", TRIAL_PAGE)
+
+
+def read_all_kinds(spark: SparkSession, output: str) -> DataFrame:
+    """The rows of every :func:`store_of_kind`, with their ``kind``."""
+    parts = (store_of_kind(spark, output, kind).read() for kind in KINDS)
+    labelled = (part.withColumn("kind", F.lit(kind)) for kind, part in zip(KINDS, parts))
+    return reduce(DataFrame.unionByName, labelled)
+
+
 def refresh_summaries(
     page_records: DataFrame,
     store: KeyedTable,
@@ -69,7 +81,7 @@ def refresh_summaries(
     pin_settings(spark, store.path, dry_run=model.is_stand_in)
     stored = store.read() if store.exists() else None
     run_no = 1 if stored is None else store.notes()["run_no"] + 1
-    pending = checkpointed(_pending_pages(current_records(page_records), stored, retry_failed))
+    pending = _pending_pages(current_records(page_records), stored, retry_failed)
     pages = pending.count()
     model_calls = 0
     if pages or stored is None:
@@ -91,7 +103,10 @@ def _pages_per_commit(spark: SparkSession, model: Model) -> float:
 
 
 def _pending_pages(records: DataFrame, stored: DataFrame | None, retry_failed: bool) -> DataFrame:
-    """The records that the store lacks, with their ``outcome`` and the ``earlier`` stored row."""
+    """The records that the store lacks, with their ``outcome`` and the ``earlier`` stored row.
+
+    Which records those are depends on ids alone, so counting them reads none of their text.
+    """
     records = records.selectExpr(
         *TRIAL_PAGE, "record_id", "record_json", "sha2(record_json, 256) AS record_digest"
     )
@@ -100,17 +115,17 @@ def _pending_pages(records: DataFrame, stored: DataFrame | None, retry_failed: b
         return records.withColumns({"earlier": nothing, "outcome": F.lit("inserted")})
 
     earlier = F.struct("record_id", "record_digest", "status", "summary", "error")
-    is_retry = F.lit(retry_failed) & F.expr("earlier.status != 'ok'")
+    is_newer = F.expr("earlier.record_id IS NULL OR record_id > earlier.record_id")
+    is_retry = F.lit(retry_failed) & (F.col("earlier.status") != "ok")
     outcome = (
         F.when(F.col("earlier").isNull(), "inserted")
-        .when(F.expr("record_id < earlier.record_id"), None)
-        .when(is_retry | F.expr("NOT record_digest <=> earlier.record_digest"), "updated")
-        .when(F.expr("record_id > earlier.record_id"), "reused")
+        .when(F.expr("record_digest <=> earlier.record_digest") & ~is_retry, "reused")
+        .otherwise("updated")
     )
     return (
         records.join(stored.select(*TRIAL_PAGE, earlier.alias("earlier")), TRIAL_PAGE, "left")
+        .where(is_newer | (is_retry & F.expr("record_id = earlier.record_id")))
         .withColumn("outcome", outcome)
-        .where("outcome IS NOT NULL")
     )
 
 

@@ -8,7 +8,8 @@ from fieldbrief.functions.prose import sections_of, statements_of
 from fieldbrief.functions.text import single_spaced, strip, unix_newlines
 from fieldbrief.operators.skew import MAX_GROUP_ROWS, has_hot_group, number_rows
 
-# How a saved text's name gives its page, and the page of any other text file, which sorts last.
+# The name of a page's saved text, and the page of any other text file, which sorts last.
+FILE_NAME = "page%s_page_summary.txt"
 PAGE_IN_NAME = r"page([0-9]{1,9})_page_summary\.txt"
 UNNUMBERED_PAGE = 9999
 
@@ -41,6 +42,13 @@ def saved_texts(files: DataFrame) -> DataFrame:
     return with_texts(files.where(is_text_file()))
 
 
+def as_files(summaries: DataFrame) -> DataFrame:
+    """The pages that have a ``summary``, as saved texts."""
+    name = F.format_string(FILE_NAME, "page").alias("file_name")
+    written = summaries.where("summary IS NOT NULL")
+    return written.select(*FOLDER, name, F.col("summary").alias("content"))
+
+
 def order_pages(files: DataFrame, max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
     """The text files with their ``page`` and their ``slot_no`` in the folder's page order."""
     pages = files.where(is_text_file()).withColumn("page", text_page())

@@ -1,14 +1,20 @@
-"""Jobs that load hand-kept folders. Their ``source`` is the folder itself."""
+"""Jobs that load or fill hand-kept folders. Their ``source`` is a single folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldbrief.domain import FOLDER
 from fieldbrief.operators import benchmark_files, texts
 from fieldbrief.operators.configs import page_configs
+from fieldbrief.operators.summaries import read_all_kinds
 from fieldbrief.session import new_folder
 from fieldbrief.sources.files import read_contents
-from fieldbrief.sources.folders import list_summary_folders, read_cohort_folders, read_config_folder
-from fieldbrief.sources.store import StoredTable
+from fieldbrief.sources.folders import (
+    list_summary_folders,
+    read_cohort_folders,
+    read_config_folder,
+    write_summary_folders,
+)
+from fieldbrief.sources.store import StoredTable, path_exists
 
 
 def load_page_configs(spark: SparkSession, source: str) -> DataFrame:
@@ -35,3 +41,15 @@ def scan_summary_files(spark: SparkSession, source: str, output: str | None = No
         *FOLDER, "file_name", "page", "slot_no", "text AS summary"
     )
     return StoredTable(spark, f"{output}/summaries", partition_by=["kind"]).write(summaries)
+
+
+def save_summary_files(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Save the summaries in a workflow's output as text files, for people to read and edit.
+
+    ``output`` must be new, so that no edit is overwritten. Returns the folder and its file count.
+    """
+    output = output or new_folder(spark, "summary-files")
+    if path_exists(spark, output):
+        raise FileExistsError(output)
+    files = write_summary_folders(texts.as_files(read_all_kinds(spark, source)), output)
+    return spark.createDataFrame([(output, files)], "folder string, files bigint")

@@ -1,16 +1,15 @@
 """The whole workflow in one job: benchmarks, page summaries, comparisons and final reports."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from fieldbrief.domain import COMPARISON_KIND, PAGE_KIND, TRIAL_PAGE
+from fieldbrief.domain import COMPARISON_KIND, PAGE_KIND
 from fieldbrief.models import Model
 from fieldbrief.models.stand_ins import PAGE_MODEL, REPORT_MODEL
-from fieldbrief.operators import benchmark_files, prompts, reports
+from fieldbrief.operators import benchmark_files, prompts, reports, summaries
 from fieldbrief.operators.benchmarks import nitrogen_benchmarks
-from fieldbrief.operators.records import current_records
-from fieldbrief.operators.summaries import rejected_pages, summarize
-from fieldbrief.plans.pages import build_page_prompts
+from fieldbrief.operators.configs import page_configs
 from fieldbrief.session import new_folder
 from fieldbrief.sources.folders import publish_cohort_folders
 from fieldbrief.sources.store import StoredTable, VersionedFolder, pin_settings
@@ -28,53 +27,52 @@ def run_trial_reports(
 
     Each stage is stored below ``output`` and read from there by the next: ``benchmarks`` and
     ``benchmark_files``, ``summaries`` divided by kind, ``rejects``, and ``reports``. Running again
-    with the same ``output`` skips the stages that were finished. A bad page or a failed call only
-    ever costs its own row.
+    with the same ``output`` skips the stages that were finished and the pages that were stored. A
+    bad page or a failed call only ever costs its own row.
     """
     output = output or new_folder(spark, "trial-reports")
     dry_runs = {"dry_pages": page_model.is_stand_in, "dry_reports": report_model.is_stand_in}
     pin_settings(spark, output, **dry_runs)
     data = TrialData(spark, source)
 
-    def stage(name: str) -> StoredTable:
-        return StoredTable(spark, f"{output}/{name}")
-
-    nitrogen = stage("benchmarks").read_or_write(lambda: nitrogen_benchmarks(data.plots))
-    published = VersionedFolder(spark, f"{output}/benchmark_files")
-    if not published.exists():
-        publish_cohort_folders(benchmark_files.nitrogen_files(nitrogen), published.path)
-
-    writers = {
-        PAGE_KIND: lambda: _summaries(build_page_prompts(spark, source), page_model),
-        COMPARISON_KIND: lambda: _summaries(_comparison_prompts(data, nitrogen), page_model),
-    }
-    plain, compared = (
-        stage(f"summaries/kind={kind}").read_or_write(write).withColumn("kind", F.lit(kind))
-        for kind, write in writers.items()
-    )
-    summaries = plain.unionByName(compared)
-    stage("rejects").read_or_write(lambda: rejected_pages(summaries, "kind"))
-    written = stage("reports").read_or_write(lambda: _reports(data, summaries, report_model))
+    nitrogen = _publish_benchmarks(data, output)
+    rejects = StoredTable(spark, f"{output}/rejects")
+    if not rejects.exists():
+        _summarize_pages(data, nitrogen, page_model, output)
+        rejects.write(summaries.rejected_pages(summaries.read_all_kinds(spark, output), "kind"))
+    final = StoredTable(spark, f"{output}/reports")
+    written = final.read_or_write(lambda: _reports(data, report_model, output))
     return written.drop("backend", "error")
 
 
-def _comparison_prompts(data: TrialData, nitrogen: DataFrame) -> DataFrame:
-    files = benchmark_files.with_computed_nitrogen(data.comparative_files, nitrogen)
-    return prompts.comparison_prompts(
-        current_records(data.page_records),
-        data.trials,
-        prompts.benchmark_objects(files),
-        data.comparison_templates,
-    )
+def _publish_benchmarks(data: TrialData, output: str) -> DataFrame:
+    table = StoredTable(data.spark, f"{output}/benchmarks")
+    nitrogen = table.read_or_write(lambda: nitrogen_benchmarks(data.plots))
+    files = VersionedFolder(data.spark, f"{output}/benchmark_files")
+    if not files.exists():
+        publish_cohort_folders(benchmark_files.nitrogen_files(nitrogen), files.path)
+    return nitrogen
 
 
-def _summaries(bound: DataFrame, model: Model) -> DataFrame:
-    return summarize(bound, model).select(*TRIAL_PAGE, "record_id", "status", "summary", "error")
+def _summarize_pages(data: TrialData, nitrogen: DataFrame, model: Model, output: str) -> None:
+    files = benchmark_files.with_computed_nitrogen(data.comparative_files, nitrogen)
+    builders = {
+        PAGE_KIND: partial(prompts.page_prompts, configs=page_configs(data.config_files)),
+        COMPARISON_KIND: partial(
+            prompts.comparison_prompts,
+            trials=data.trials,
+            benchmarks=prompts.benchmark_objects(files),
+            templates=data.comparison_templates,
+        ),
+    }
+    for kind, build_prompts in builders.items():
+        store = summaries.store_of_kind(data.spark, output, kind)
+        summaries.refresh_summaries(data.page_records, store, build_prompts, model)
 
 
-def _reports(data: TrialData, summaries: DataFrame, model: Model) -> DataFrame:
-    contexts = reports.with_every_style(reports.join_summaries(summaries), data.report_styles)
-    written = reports.write_reports(contexts, model).withColumnRenamed("pages", "pages_used")
-    return written.select(
+def _reports(data: TrialData, model: Model, output: str) -> DataFrame:
+    joined = reports.join_summaries(summaries.read_all_kinds(data.spark, output))
+    written = reports.write_reports(reports.with_every_style(joined, data.report_styles), model)
+    return written.withColumnRenamed("pages", "pages_used").select(
         *reports.REPORT, "pages_used", "pages_rejected", "status", "report", "backend", "error"
     )

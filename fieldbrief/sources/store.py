@@ -176,6 +176,11 @@ def pin_settings(spark: SparkSession, output: str, **settings: object) -> None:
         raise ValueError(f"{output} was begun with {begun_with}; use a new output for {settings}.")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    return _file_system(spark, path).exists(_hadoop_path(spark, path))
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The path with the scheme of the file system that Spark uses for it."""
     return _file_system(spark, path).makeQualified(_hadoop_path(spark, path)).toString()

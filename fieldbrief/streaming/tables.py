@@ -14,7 +14,13 @@ from fieldbrief.operators.summaries import refresh_summaries
 from fieldbrief.operators.texts import is_text_file, text_page
 from fieldbrief.session import checkpointed
 from fieldbrief.sources.store import KeyedTable
-from fieldbrief.streaming.runner import CATCH_UP, LiveTable, StreamOptions, keep_current
+from fieldbrief.streaming.runner import (
+    CATCH_UP,
+    LiveTable,
+    StreamOptions,
+    drop_copies,
+    keep_current,
+)
 
 HTTP_RATE_LIMITED = 429
 
@@ -23,7 +29,7 @@ def regional_benchmarks(
     plots: DataFrame, output: str, options: StreamOptions = CATCH_UP
 ) -> LiveTable:
     """Every cohort's count, mean and latest upload of each metric."""
-    readings = clean_readings(in_cohorts(plots), [*COHORT, "loaded_at"]).dropDuplicates(["plot_id"])
+    readings = drop_copies(clean_readings(in_cohorts(plots), [*COHORT, "loaded_at"]), "plot_id")
     cohorts = pack_metrics(
         readings, COHORT, plot_mean="avg({})", last_loaded_at="max(nvl2({}, loaded_at, NULL))"
     )
@@ -35,7 +41,7 @@ def current_records(
 ) -> LiveTable:
     """The record with the highest id of each trial and page, and how many versions were seen."""
     current = (
-        page_records.dropDuplicates(["record_id"])
+        drop_copies(page_records, "record_id")
         .groupBy(TRIAL_PAGE)
         .agg(
             F.max("record_id").alias("record_id"),
@@ -99,16 +105,16 @@ def endpoint_health(
     model_calls: DataFrame, output: str, options: StreamOptions = CATCH_UP
 ) -> LiveTable:
     """Calls, failures and latency per UTC day and route."""
+    calls = model_calls.select(
+        "call_id",
+        utc_date("called_at").alias("call_date"),
+        "route",
+        "latency_ms",
+        "http_status",
+        is_failed_call().alias("has_failed"),
+    )
     days = (
-        model_calls.select(
-            "call_id",
-            utc_date("called_at").alias("call_date"),
-            "route",
-            "latency_ms",
-            "http_status",
-            is_failed_call().alias("has_failed"),
-        )
-        .dropDuplicates(["call_id"])
+        drop_copies(calls, "call_id")
         .groupBy("call_date", "route")
         .agg(
             F.count("*").alias("calls"),

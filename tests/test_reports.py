@@ -12,7 +12,7 @@ from fieldbrief.models import Model
 from fieldbrief.models.stand_ins import chat_reply, digest_at_length, digest_context
 from fieldbrief.operators.condense import join_or_condense
 from fieldbrief.operators.reports import PAGE_SEPARATOR, join_folders, oversized_folders
-from fieldbrief.plans import reports, workflow
+from fieldbrief.plans import folders, reports, workflow
 from fieldbrief.plans.sql import sql_for
 from fieldbrief.sources.store import StoredTable
 from tests import builders as make
@@ -200,3 +200,13 @@ def test_a_restarted_workflow_skips_finished_stages(spark, two_trials, output, c
     assert [len(sent["messages"]) for sent in calls.new()] == [2] * 4
     assert_rows(run(), finished)
     assert calls.new() == []
+
+
+def test_summaries_saved_as_files_give_the_same_reports(spark, two_trials, output, tmp_path):
+    written = workflow.run_trial_reports(spark, two_trials, output, Model([echoing()]))
+    assert folders.save_summary_files(spark, output, f"{tmp_path}/saved").first().files == 4
+    source = {"*": two_trials, "summary_files": f"folder:{tmp_path}/saved"}
+    again = reports.synthesize_comparison(spark, source).select("trial_id", "report")
+    assert_rows(again, rows_of(written.where("style = 'verdict'"), "trial_id", "report"))
+    with pytest.raises(FileExistsError):
+        folders.save_summary_files(spark, output, f"{tmp_path}/saved")
