@@ -4,13 +4,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fieldbrief.domain import COMPARISON_KIND, PAGE_KIND
+from fieldbrief.domain import COMPARISON_KIND, KINDS, PAGE_KIND
 from fieldbrief.models import Model
 from fieldbrief.models.stand_ins import PAGE_MODEL, REPORT_MODEL
 from fieldbrief.operators import benchmark_files, prompts, reports, summaries
 from fieldbrief.operators.benchmarks import nitrogen_benchmarks
 from fieldbrief.operators.configs import page_configs
-from fieldbrief.session import new_folder
+from fieldbrief.session import new_folder, side_by_side
 from fieldbrief.sources.folders import publish_cohort_folders
 from fieldbrief.sources.store import StoredTable, VersionedFolder, pin_settings
 from fieldbrief.sources.tables import Source, TrialData
@@ -65,9 +65,13 @@ def _summarize_pages(data: TrialData, nitrogen: DataFrame, model: Model, output:
             templates=data.comparison_templates,
         ),
     }
-    for kind, build_prompts in builders.items():
+
+    def refresh(kind: str) -> None:
         store = summaries.store_of_kind(data.spark, output, kind)
-        summaries.refresh_summaries(data.page_records, store, build_prompts, model)
+        summaries.refresh_summaries(data.page_records, store, builders[kind], model)
+
+    # Each kind alone uses up the model's limit on concurrent calls, if it has one.
+    side_by_side(data.spark, refresh, KINDS, at_once=1 if model.max_concurrent_calls else None)
 
 
 def _reports(data: TrialData, model: Model, output: str) -> DataFrame:

@@ -69,9 +69,11 @@ def task_count(spark: SparkSession) -> int:
     return cores if _is_local(spark) else max(cores, shuffle_partitions)
 
 
-def side_by_side(spark: SparkSession, job: Callable, arguments: Sequence) -> list:
+def side_by_side(
+    spark: SparkSession, job: Callable, arguments: Sequence, at_once: int | None = None
+) -> list:
     """Run independent Spark jobs at the same time, so that each fills the others' idle cores."""
-    with ThreadPoolExecutor(len(arguments)) as pool:
+    with ThreadPoolExecutor(at_once or len(arguments)) as pool:
         runs = [pool.submit(inheritable_thread_target(spark)(job), one) for one in arguments]
         return [run.result() for run in runs]
 
