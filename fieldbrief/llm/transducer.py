@@ -23,7 +23,8 @@ _WORD_LOOKAHEAD = 3
 
 # Beyond Latin letters and common punctuation, Unicode versions differ on case, composition and
 # what a letter is. Such text is normalized and cut by the tables that the tokenizer was made with.
-_VERSION_DEPENDENT = re.compile(r"[^\x00-\u02ff\u2010-\u2027]")
+_SETTLED_CHARACTERS = "".join(map(chr, [*range(0x300), *range(0x2010, 0x2028)]))
+_UNSETTLED_CHARACTER = re.compile(f"[^{re.escape(_SETTLED_CHARACTERS)}]")
 _LAST_STARTER = regex.compile(r"(?r)[^\p{M}\u1160-\u11ff]")
 _NO_IDS = np.zeros(0, np.int32)
 
@@ -53,8 +54,9 @@ class BytePairCode:
         self.longest_special = max(map(len, self.specials), default=0)
 
         self._normalizer = Tokenizer.from_str(definition).normalizer
-        self._pattern = regex.compile(_word_pattern(settings))
-        self._splitter = pre_tokenizers.Split(Regex(self._pattern.pattern), "removed", invert=True)
+        pattern = _word_pattern(settings)
+        self._splitter = pre_tokenizers.Split(Regex(pattern), "removed", invert=True)
+        self._settled_pattern = _for_settled_characters(pattern)
 
         ids = model["vocab"] | self.specials
         self._spellings = sorted(ids, key=ids.get)
@@ -64,15 +66,13 @@ class BytePairCode:
         """The text as the tokenizer's normalizer leaves it, white space apart."""
         if self._normalizer is None:
             return text
-        if _VERSION_DEPENDENT.search(text):
-            return self._normalizer.normalize_str(text)
-        return text.lower()
+        return text.lower() if _is_settled(text) else self._normalizer.normalize_str(text)
 
     def words(self, text: str) -> list[str]:
         """The parts of a normalized text that merges do not cross."""
-        if _VERSION_DEPENDENT.search(text):
-            return [word for word, _ in self._splitter.pre_tokenize_str(text)]
-        return self._pattern.findall(text)
+        if _is_settled(text):
+            return self._settled_pattern.findall(text)
+        return [word for word, _ in self._splitter.pre_tokenize_str(text)]
 
     def decoder(self, natural: bool = False) -> "StreamDecoder":
         """A decoder as the file defines it; one that defines none gives spellings between spaces.
@@ -171,6 +171,20 @@ class StreamDecoder:
         return text
 
 
+def _is_settled(text: str) -> bool:
+    is_latin_1 = len(text.encode("latin-1", "ignore")) == len(text)
+    return is_latin_1 or not _UNSETTLED_CHARACTER.search(text)
+
+
+def _for_settled_characters(pattern: str) -> re.Pattern:
+    """The pattern with its Unicode classes spelt out, which makes it several times faster."""
+
+    def spelt_out(character_class: re.Match) -> str:
+        return f"[{re.escape(''.join(regex.findall(character_class[0], _SETTLED_CHARACTERS)))}]"
+
+    return re.compile(re.sub(r"\[.*?\]|\\p\{.\}|\\[sS]", spelt_out, pattern))
+
+
 def _word_pattern(settings: dict) -> str:
     """The pattern by which the tokenizer cuts words, if it is one that can be streamed."""
     cutting, normalizing = settings["pre_tokenizer"] or {}, settings["normalizer"] or {}

@@ -78,7 +78,7 @@ def test_characters_from_all_over_unicode(either):
 @pytest.mark.parametrize("alphabet", ["a", "ab", "etaoinshr", "!.-", "é字😀", " \n"])
 def test_an_endless_word_is_encoded_with_bounded_state(either, alphabet):
     code = either[0]
-    word = "".join(random.Random(1).choices(alphabet, k=5 * code.merges.lookahead))
+    word = "".join(random.Random(1).choices(alphabet, k=200 * code.merges.lookahead))
     assert_same_as_library(either, [f"so {word}'s end"], 1_000)
     encoder = StreamEncoder(code)
     for start in range(0, len(word), 1_000):
