@@ -6,7 +6,6 @@ is larger. A null text arrives as an empty one, and bytes that are not UTF-8 as
 
 from collections.abc import Callable, Iterator
 from functools import cached_property
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +13,8 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldbrief.llm.arrays import row_slices
+
 BLOCK_BYTES = 1 << 20
 
 
@@ -71,12 +72,6 @@ def text_blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[pa.
     return (texts[rows] for rows in row_slices(raw_bytes(texts)[1], block_bytes))
 
 
-def row_slices(bounds: np.ndarray, size: int) -> Iterator[slice]:
-    """Consecutive runs of ragged rows, each of about ``size`` elements."""
-    firsts = np.flatnonzero(np.diff(bounds[:-1] // size, prepend=-1)).tolist()
-    return (slice(*run) for run in pairwise([*firsts, len(bounds) - 1]))
-
-
 def raw_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a string or binary array, without a copy, and the bounds between its rows."""
     _, offsets, data = texts.buffers()

@@ -34,7 +34,6 @@ MAX_INDEX_TEXT_BYTES = 1 << 20
 
 _MATCHES = "array<struct<item_id long, similarity double, first_word long, n_words long>>"
 _SIZE_RATIO = 1.25
-_SLICE_WORDS = 1 << 12
 _BYTES_PER_WEIGHT = 4
 
 
@@ -119,7 +118,7 @@ class BenchmarkIndex:
         for size in np.unique(sizes[sizes > 0]).tolist():
             own = np.flatnonzero(sizes == size)
             fingerprints = [
-                next(window_fingerprints(hashes[start:end], weights[start:end], [size]))
+                window_fingerprints(hashes[start:end], weights[start:end], [size])[0]
                 for start, end in zip(words.bounds[own], words.bounds[own + 1])
             ]
             windows = lengths[own] - size + 1
@@ -133,34 +132,32 @@ class BenchmarkIndex:
         """For each text, ``(item id, similarity, first word, words)`` of the best passages."""
         words = plain_words(texts)
         best = defaultdict(dict)
-        for row, item, start in sorted(self._candidates(words)):
+        for row, item, _, start in sorted(self._candidates(words)):
+            earlier = best[row].get(self._ids[item], (0.0,))
+            if earlier[0] == 1:
+                continue
             item_words = self._words.between(*self._words.bounds[item : item + 2])
             text_start, text_end = words.bounds[row : row + 2].tolist()
             first, last = max(start, text_start), min(start + len(item_words), text_end)
             similarity = self._overlap.similarity(item_words, words.between(first, last))
-            earlier = best[row].get(self._ids[item])
-            if similarity >= self._overlap.threshold and (not earlier or similarity > earlier[1]):
-                match = self._ids[item], similarity, first - text_start, last - first
-                best[row][self._ids[item]] = match
-        return [list(best[row].values()) for row in range(len(texts))]
-
-    def _candidates(self, words: Words) -> set[tuple[int, int, int]]:
-        """``(row, item, word at which the item would start)`` for every window near an item's."""
-        hashes, weights = words.hashes(), _word_weights(words)
-        reach = _SLICE_WORDS + max(self._by_size, default=0)
+            if similarity >= self._overlap.threshold:
+                passage = similarity, text_start - first, last - first
+                best[row][self._ids[item]] = max(earlier, passage)
+        return [
+            [(item, share, -lead, size) for item, (share, lead, size) in best[row].items()]
+            for row in range(len(texts))
+        ]
+
+    def _candidates(self, words: Words) -> set[tuple[int, int, int, int]]:
+        """``(row, item, distance, word at which the item would start)`` of all near windows."""
+        by_size = window_fingerprints(words.hashes(), _word_weights(words), list(self._by_size))
         candidates = set()
-        for origin in range(0, len(hashes), _SLICE_WORDS):
-            span = slice(origin, origin + reach)
-            by_size = window_fingerprints(hashes[span], weights[span], self._by_size)
-            for fingerprints, (size, (index, items, offsets)) in zip(by_size, self._by_size.items()):
-                starts, entries = index.search(fingerprints[:_SLICE_WORDS])
-                if not len(starts):
-                    continue
-                starts = starts + origin
-                rows = words.bounds.searchsorted(starts, "right") - 1
-                hits = np.column_stack([rows, items[entries], starts - offsets[entries]])
-                within_text = starts + size <= words.bounds[rows + 1]
-                candidates.update(map(tuple, hits[within_text].tolist()))
+        for fingerprints, (size, (index, items, offsets)) in zip(by_size, self._by_size.items()):
+            starts, entries, distances = index.search(fingerprints)
+            rows = words.bounds.searchsorted(starts, "right") - 1
+            hits = np.column_stack([rows, items[entries], distances, starts - offsets[entries]])
+            within_text = starts + size <= words.bounds[rows + 1]
+            candidates.update(map(tuple, hits[within_text].tolist()))
         return candidates
 
 

@@ -1,26 +1,43 @@
 """64-bit SimHash of sliding word windows, and a multi-index search by Hamming distance."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator, Sequence
+from functools import cached_property
 
 import numpy as np
 
-from fieldbrief.llm.arrays import bounds_of, ranges
+from fieldbrief.llm.arrays import bounds_of, ranges, row_slices
 
 MAX_WORD_WEIGHT = 3
 MAX_WINDOW_WORDS = 4096
 
+_WORDS_IN_CACHE = 2048
+_COMPARISONS_AT_ONCE = 1 << 18
 _BLOCKS = 4
-_BLOCK_VALUES = 1 << 16
+_BLOCK_BITS = 16
+_BLOCK_VALUES = 1 << _BLOCK_BITS
+_GROUPS = 8
+_EVERY_BYTE = np.uint64(0x0101_0101_0101_0101)
 
 
 def window_fingerprints(
-    hashes: np.ndarray, weights: np.ndarray, sizes: Iterable[int]
-) -> Iterator[np.ndarray]:
+    hashes: np.ndarray, weights: np.ndarray, sizes: Sequence[int]
+) -> list[np.ndarray]:
     """For each size, the fingerprint of every run of that many words.
 
     Each word votes on each bit with its weight, for or against as its hash says. Running totals of
     the votes give any window's tally by one subtraction.
     """
+    fingerprints = [np.empty(max(len(hashes) - size + 1, 0), np.uint64) for size in sizes]
+    for start in range(0, len(hashes), _WORDS_IN_CACHE):
+        span = slice(start, start + _WORDS_IN_CACHE + max(sizes, default=0))
+        for whole, part in zip(fingerprints, _majorities(hashes[span], weights[span], sizes)):
+            whole[start : start + len(part)] = part
+    return fingerprints
+
+
+def _majorities(
+    hashes: np.ndarray, weights: np.ndarray, sizes: Sequence[int]
+) -> Iterator[np.ndarray]:
     bits = np.unpackbits(hashes.view(np.uint8)).astype(np.uint16)
     # Votes are shifted to be positive and summed four 16-bit lanes at a time. Carries between the
     # lanes cancel in the subtraction, since no window's tally exceeds its lane.
@@ -40,36 +57,54 @@ class HammingIndex:
 
     Two such fingerprints differ in at most ``radius // 4`` bits of one of their four 16-bit blocks.
     So each is filed under every value that near to each of its blocks, and a probe is compared with
-    the entries under its own four values only.
+    the entries under its own four values only. Most probes are not even looked up, because the
+    distances of their blocks to the nearest stored ones already add up to more than the radius.
     """
 
     def __init__(self, fingerprints: np.ndarray, radius: int):
         self._fingerprints = fingerprints
         self._radius = radius
-        flips = self.block_flips(radius)
-        keys = (_block_keys(fingerprints)[:, :, None] ^ flips).ravel()
+        patterns = np.arange(_BLOCK_VALUES)
+        flips = patterns[np.bitwise_count(patterns) <= radius // _BLOCKS]
+        keys = (_block_keys(fingerprints)[:, :, None] ^ flips.astype(np.int32)).ravel()
         self._entries = (np.argsort(keys, kind="stable") // (_BLOCKS * len(flips))).astype(np.int32)
         sizes = np.bincount(keys, minlength=_BLOCKS * _BLOCK_VALUES)
         self._bounds = bounds_of(sizes).astype(np.int32)
-        self._occupied = sizes > 0
-
-    @staticmethod
-    def block_flips(radius: int) -> np.ndarray:
-        """The bit patterns by which the nearest block of a match can differ."""
-        patterns = np.arange(_BLOCK_VALUES, dtype=np.int32)
-        return patterns[np.bitwise_count(patterns) <= radius // _BLOCKS]
-
-    def search(self, probes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The positions of probe and entry for every match, some of them more than once."""
-        keys = _block_keys(probes).ravel()
-        hits = np.flatnonzero(self._occupied.take(keys))
-        starts = self._bounds.take(keys[hits])
-        sizes = self._bounds.take(keys[hits] + 1) - starts
-        probed = np.repeat(hits // _BLOCKS, sizes)
-        entries = self._entries.take(ranges(starts, sizes))
-        distances = np.bitwise_count(probes.take(probed) ^ self._fingerprints.take(entries))
-        near = np.flatnonzero(distances <= self._radius)
-        return probed[near], entries[near]
+
+    def search(self, probes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The positions of probe and entry, and their distance, for every match; some repeat."""
+        hopeful = self._hopeful(probes)
+        keys = _block_keys(probes[hopeful]).ravel()
+        starts = self._bounds[keys]
+        sizes = self._bounds[keys + 1] - starts
+        found = [(np.zeros(0, np.int64),) * 3]
+        for some in row_slices(bounds_of(sizes), _COMPARISONS_AT_ONCE):
+            probed = hopeful[np.arange(some.start, some.stop) // _BLOCKS].repeat(sizes[some])
+            entries = self._entries[ranges(starts[some], sizes[some])]
+            distances = np.bitwise_count(probes[probed] ^ self._fingerprints[entries])
+            near = np.flatnonzero(distances <= self._radius)
+            found.append((probed[near], entries[near], distances[near]))
+        return tuple(map(np.concatenate, zip(*found)))
+
+    def _hopeful(self, probes: np.ndarray) -> np.ndarray:
+        """The probes whose least possible distance to a group of entries is within the radius."""
+        blocks = probes.view(np.uint16).reshape(-1, _BLOCKS)
+        # Each group has one byte, which starts so high that exceeding the radius sets its top bit.
+        least = np.full(len(probes), _EVERY_BYTE * np.uint64(127 - self._radius))
+        for block, distances in enumerate(self._block_distances):
+            least += distances.take(blocks[:, block])
+        return np.flatnonzero(~least & _EVERY_BYTE * np.uint64(128) != 0)
+
+    @cached_property
+    def _block_distances(self) -> np.ndarray:
+        """For each block and value, a byte for each group: the distance to its nearest value."""
+        table = np.full((_BLOCKS * _BLOCK_VALUES, _GROUPS), _BLOCK_BITS, np.uint8)
+        groups = np.arange(len(self._fingerprints)) * _GROUPS // len(self._fingerprints)
+        table[_block_keys(self._fingerprints), groups[:, None]] = 0
+        for bit in range(_BLOCK_BITS):
+            halves = table.reshape(-1, 2, _GROUPS << bit)
+            np.minimum(halves, halves[:, ::-1] + 1, out=halves)
+        return table.view(np.uint64).reshape(_BLOCKS, _BLOCK_VALUES)
 
 
 def _block_keys(fingerprints: np.ndarray) -> np.ndarray:

@@ -8,8 +8,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldbrief.llm.arrays import as_lists, as_struct, bounds_of
-from fieldbrief.llm.blocks import Shared, per_text, raw_bytes, row_slices
+from fieldbrief.llm.arrays import as_lists, as_struct, bounds_of, row_slices
+from fieldbrief.llm.blocks import Shared, per_text, raw_bytes
 from fieldbrief.llm.frames import with_fields
 from fieldbrief.llm.transducer import BytePairCode, Step, StreamDecoder, StreamEncoder
 

@@ -33,7 +33,7 @@ def test_the_index_finds_exactly_the_fingerprints_within_the_radius(radius):
     flips = draw.random((4_000, 64)) < draw.random((4_000, 1)) / 4
     probes = np.tile(stored, 20) ^ np.packbits(flips).view(np.uint64)
     near = np.nonzero(np.bitwise_count(probes[:, None] ^ stored) <= radius)
-    assert set(zip(*HammingIndex(stored, radius).search(probes))) == set(zip(*near))
+    assert set(zip(*HammingIndex(stored, radius).search(probes)[:2])) == set(zip(*near))
 
 
 def test_leaks_of_the_corpus(spark, corpus):
