@@ -4,14 +4,14 @@ A row's score is the sum of its features' weights, and it reaches grade ``g`` or
 probability ``sigmoid(score - thresholds[g - 1])``. All grades share the weights.
 """
 
-import numpy as np
+from collections.abc import Callable
 
-from fieldbrief.llm.arrays import bounds_of
+import numpy as np
 
-_MIN_ROWS_PER_FEATURE = 3
-_NEWCOMERS_PER_SWEEP = 16
-_RIDGE = 0.01
+_NEWTON_STEPS = 40
+_CONJUGATE_STEPS = 12
 _MAX_STEP = 1.0
+_MIN_CURVATURE = 0.01
 _MIN_THRESHOLD_GAP = 1e-3
 
 
@@ -26,54 +26,89 @@ def fit_cumulative_link(
     grades: np.ndarray,
     row_weights: np.ndarray,
     feature_count: int,
-    sparsity: float,
-    sweeps: int,
+    min_evidence: float = 5.0,
+    prior_scale: float = 0.7,
 ) -> tuple[np.ndarray, np.ndarray]:
     """Weights and rising thresholds, for grades 0, 1, ... and the ``(row, feature)`` pairs given.
 
-    Coordinate descent minimizes the negative log likelihood. A feature enters once its gradient
-    exceeds ``sparsity`` times the square root of its number of rows, which noise rarely does. That
-    penalty fades as the weight grows, so that one telling word can decide a long text.
+    Only features that alone raise the log likelihood by ``min_evidence`` get a weight. Its Gaussian
+    prior is ``prior_scale`` times as wide as the feature's own log odds ratio (Wang and Manning,
+    2012), so that a few telling words can outweigh the thousands of idle ones in a long text. The
+    posterior is convex and is maximized by Newton steps.
     """
-    by_feature = np.argsort(features, kind="stable")
-    holders = rows[by_feature]
-    frequency = np.bincount(features, minlength=feature_count)
-    bounds = bounds_of(frequency)
-    hurdles = sparsity * np.sqrt(np.bincount(features, row_weights[rows] ** 2, feature_count))
-    hurdles[frequency < _MIN_ROWS_PER_FEATURE] = np.inf
+    evidence, log_odds = _marginal_effects(rows, features, grades, feature_count)
+    is_used = evidence >= min_evidence
+    used = np.flatnonzero(is_used)
+    rows, columns = rows[is_used[features]], used.searchsorted(features[is_used[features]])
+    precision = (prior_scale * log_odds[used]) ** -2
+
+    def by_row(values: np.ndarray) -> np.ndarray:
+        return np.bincount(rows, values[columns], len(grades))
+
+    def by_feature(values: np.ndarray) -> np.ndarray:
+        return np.bincount(columns, values[rows], len(used))
+
+    def newton_step(weights: np.ndarray) -> np.ndarray:
+        slopes, curvatures = _derivatives(by_row(weights), grades, cuts) * row_weights
+        step = _solve(
+            lambda direction: by_feature(curvatures * by_row(direction)) + precision * direction,
+            diagonal=by_feature(curvatures) + precision,
+            target=-by_feature(slopes) - precision * weights,
+        )
+        return step / max(np.abs(step).max(initial=0) / _MAX_STEP, 1)
 
     below = np.cumsum(np.bincount(grades, row_weights))[:-1] / row_weights.sum()
-    cuts = np.concatenate([[-np.inf], np.log(below / (1 - below)), [np.inf]])
-    weights, scores = np.zeros(feature_count), np.zeros(len(grades))
-    for _ in range(sweeps):
-        slopes = _derivatives(scores, grades, cuts)[0] * row_weights
-        pull = np.abs(np.bincount(features, slopes[rows], feature_count)) / hurdles
-        waiting = np.flatnonzero((pull > 1) & (weights == 0))
-        active = np.flatnonzero(weights)
-        strongest = np.argsort(-pull[waiting], kind="stable")[: _NEWCOMERS_PER_SWEEP + len(active)]
-        for feature in [*active, *waiting[strongest]]:
-            own = holders[bounds[feature] : bounds[feature + 1]]
-            slope, curvature = _derivatives(scores[own], grades[own], cuts) @ row_weights[own]
-            step = _penalized_step(weights[feature], slope, curvature, hurdles[feature])
-            weights[feature] += step
-            scores[own] += step
-        _update_cuts(cuts, scores, grades, row_weights)
+    cuts = np.concatenate([[-np.inf], _logit(below), [np.inf]])
+    weights = np.zeros(feature_count)
+    for _ in range(_NEWTON_STEPS):
+        weights[used] += newton_step(weights[used])
+        _update_cuts(cuts, by_row(weights[used]), grades, row_weights)
     return weights, cuts[1:-1]
 
 
+def _marginal_effects(
+    rows: np.ndarray, features: np.ndarray, grades: np.ndarray, feature_count: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each feature's log likelihood ratio and absolute log odds ratio at its best threshold."""
+    holders = np.maximum(np.bincount(features, minlength=feature_count), 1)
+    evidence, log_odds = np.zeros((2, feature_count))
+    for grade in range(1, grades.max() + 1):
+        is_below = grades < grade
+        usual, below = is_below.mean(), np.bincount(features, is_below[rows], feature_count)
+        ratio = sum(
+            count * np.log(np.maximum(count, 1) / (holders * share))
+            for count, share in ((below, usual), (holders - below, 1 - usual))
+        )
+        smoothed = (below + usual) / (holders + 1)
+        log_odds = np.where(ratio > evidence, np.abs(_logit(smoothed) - _logit(usual)), log_odds)
+        evidence = np.maximum(evidence, ratio)
+    return evidence, log_odds
+
+
+def _solve(
+    multiply: Callable[[np.ndarray], np.ndarray], diagonal: np.ndarray, target: np.ndarray
+) -> np.ndarray:
+    """An approximate ``x`` with ``multiply(x) = target``, by preconditioned conjugate gradients."""
+    solution, residual = np.zeros_like(target), target
+    direction, size = np.zeros_like(target), 1.0
+    for _ in range(_CONJUGATE_STEPS):
+        scaled = residual / diagonal
+        previous, size = size, residual @ scaled
+        if size < 1e-12:
+            break
+        direction = scaled + size / previous * direction
+        image = multiply(direction)
+        length = size / (direction @ image)
+        solution, residual = solution + length * direction, residual - length * image
+    return solution
+
+
 def _derivatives(scores: np.ndarray, grades: np.ndarray, cuts: np.ndarray) -> np.ndarray:
     """The first and second derivative of each row's loss by its score."""
     reached, passed = _sigmoid(scores - cuts[grades]), _sigmoid(scores - cuts[grades + 1])
     return np.array([reached + passed - 1, reached * (1 - reached) + passed * (1 - passed)])
 
 
-def _penalized_step(weight: float, slope: float, curvature: float, hurdle: float) -> float:
-    """A soft-thresholded Newton step for one weight, held within a trust region."""
-    aim = weight * curvature - slope
-    shrunk = np.sign(aim) * max(abs(aim) - hurdle / (1 + weight**2), 0.0)
-    return min(max(shrunk / (curvature + _RIDGE) - weight, -_MAX_STEP), _MAX_STEP)
-
-
 def _update_cuts(
     cuts: np.ndarray, scores: np.ndarray, grades: np.ndarray, row_weights: np.ndarray
 ) -> None:
@@ -88,10 +123,14 @@ def _update_cuts(
             + above.sum() * push_down * (1 + push_down)
             + below.sum() * push_up * (1 + push_up)
         )
-        moved = cuts[grade] - np.clip(slope / (curvature + _RIDGE), -_MAX_STEP, _MAX_STEP)
+        moved = cuts[grade] - np.clip(slope / (curvature + _MIN_CURVATURE), -_MAX_STEP, _MAX_STEP)
         room = cuts[grade - 1] + _MIN_THRESHOLD_GAP, cuts[grade + 1] - _MIN_THRESHOLD_GAP
         cuts[grade] = np.clip(moved, *room)
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * values)
+
+
+def _logit(shares: np.ndarray) -> np.ndarray:
+    return np.log(shares / (1 - shares))

@@ -1,12 +1,13 @@
 """Grade documents with an ordinal regression on hashed text features.
 
-A text's features are the words it contains and marks of its style, such as "more than one ``|`` in
-four words". All are hashed into one table of weights. Ordered thresholds turn the sum of a text's
-weights into a probability for each grade.
+A text's features are the words it contains, their stems, and marks of its style, such as "more than
+one ``|`` in four words". All are hashed into one table of weights. Ordered thresholds turn the sum
+of a text's weights into a probability for each grade.
 """
 
 import string
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
@@ -20,7 +21,8 @@ from fieldbrief.llm.frames import balanced_draw, collect_texts, packed, with_fie
 from fieldbrief.llm.ordinal import fit_cumulative_link, tail_probabilities
 from fieldbrief.llm.words import Words, plain_words
 
-_SLOT_BITS = 22
+_SLOT_BITS = 24
+_STEM_BYTES = (4, 6)
 _SHORT_WORD_BYTES = 3
 _LONG_WORD_BYTES = 24
 _RATE_LEVELS = 2.0 ** np.arange(-4, 4.5, 0.5)
@@ -51,13 +53,19 @@ class QualityModel:
         """
         words = plain_words(texts)
         rows, slots = text_features(texts, words)
-        used = np.isin(slots, self.slots, kind="table")
+        used = self._is_used[slots]
         rows, slots = _distinct_pairs(rows[used], slots[used])
         scores = np.bincount(rows, self.weights[self.slots.searchsorted(slots)], len(texts))
         tails = tail_probabilities(scores, self.thresholds)
         tails[np.diff(words.bounds) == 0, 1:] = 0
         return tails
 
+    @cached_property
+    def _is_used(self) -> np.ndarray:
+        is_used = np.zeros(1 << _SLOT_BITS, bool)
+        is_used[self.slots] = True
+        return is_used
+
 
 def fit_quality_model(
     docs: DataFrame,
@@ -67,17 +75,14 @@ def fit_quality_model(
     grade_col: str = "grade",
     *,
     max_rows: int = 9_000,
-    max_bytes: int = 48 << 20,
-    sparsity: float = 1.0,
-    sweeps: int = 60,
+    max_bytes: int = 24 << 20,
 ) -> QualityModel:
     """Learn from ``ratings``, which give some documents a numeric grade; higher is better.
 
     At most ``max_rows`` whole texts of ``max_bytes`` in all are used, drawn evenly over the grades
     and weighted back to their true shares. Ratings without an id, a grade or a text are ignored,
     and copies of a text count once for each grade they have. Without ratings, or with a single
-    grade, the model gives every text the same grade. ``sparsity`` and ``sweeps`` are those of
-    :func:`~fieldbrief.llm.ordinal.fit_cumulative_link`.
+    grade, the model gives every text the same grade.
     """
     rated = ratings.select(id_col, F.col(grade_col).cast("double")).toDF("id", "label")
     texts = docs.filter(F.col(text_col).isNotNull())
@@ -97,12 +102,15 @@ def fit_quality_model(
         rows.append((block_rows + first_row).astype(np.int32))
         slots.append(block_slots.astype(np.int32))
         first_row += len(block)
-    known, features = np.unique(np.concatenate(slots), return_inverse=True)
+    numbered = pa.array(np.concatenate(slots)).dictionary_encode()
+    known, features = numbered.dictionary.to_numpy(), numbered.indices.to_numpy()
     shares = examples["stands_for"].to_numpy()
     weights, thresholds = fit_cumulative_link(
-        np.concatenate(rows), features, ranks, shares / shares.mean(), len(known), sparsity, sweeps
+        np.concatenate(rows), features, ranks, shares / shares.mean(), len(known)
     )
-    return QualityModel(grades, thresholds, known[weights != 0], weights[weights != 0])
+    used = np.flatnonzero(weights)
+    used = used[known[used].argsort()]
+    return QualityModel(grades, thresholds, known[used], weights[used])
 
 
 def grade_quality(
@@ -146,12 +154,14 @@ def drop_low_quality(
 
 
 def text_features(texts: pa.Array, words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """``(row, slot)`` for every word of the texts and every level that a style rate exceeds."""
+    """``(row, slot)`` for every word and stem, and for every level that a style rate exceeds."""
     hashes, word_rows = words.hashes(), row_numbers(words.bounds)
     exceeded = _style_rates(texts, words, hashes, word_rows)[:, :, None] > _RATE_LEVELS
     style_rows, marks = np.nonzero(exceeded.reshape(len(texts), -1))
-    features = np.concatenate([hashes, mix(marks.astype(np.uint64) + 1)])
-    return np.concatenate([word_rows, style_rows]), (features >> (64 - _SLOT_BITS)).view(np.int64)
+    found = [(word_rows, hashes), (style_rows, mix(marks.astype(np.uint64) + 1))]
+    found += [(word_rows[at], stems) for at, stems in map(words.stem_hashes, _STEM_BYTES)]
+    rows, features = map(np.concatenate, zip(*found))
+    return rows, (features >> (64 - _SLOT_BITS)).view(np.int64)
 
 
 def _style_rates(

@@ -40,20 +40,27 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word, taken over eight bytes at a time."""
-        padded = np.concatenate([self.data, np.zeros(8, np.uint8)])
-        eight_bytes_at = np.ndarray(len(self.data), "<u8", padded, strides=(1,))
         lengths = self.ends - self.starts
         part_counts = (lengths + 7) // 8
         offsets = 8 * ranges(np.zeros_like(lengths), part_counts)
         remaining = (np.repeat(lengths, part_counts) - offsets).astype(np.uint64)
-        parts = eight_bytes_at[np.repeat(self.starts, part_counts) + offsets]
+        parts = self._eight_bytes_at(np.repeat(self.starts, part_counts) + offsets)
         parts <<= 64 - 8 * np.minimum(remaining, 8)
         return np.add.reduceat(mix(parts + remaining * ODD_MULTIPLIER), bounds_of(part_counts)[:-1])
 
+    def stem_hashes(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """The words of ``size`` bytes or more, up to eight, and a hash of that much of each."""
+        long_enough = np.flatnonzero(self.ends - self.starts >= size)
+        return long_enough, mix(self._eight_bytes_at(self.starts[long_enough]) << 64 - 8 * size)
+
     def between(self, first: int, last: int) -> list[bytes]:
         """The words ``first .. last - 1``."""
         return self.data[self.starts[first] : self.ends[last - 1]].tobytes().split()
 
+    def _eight_bytes_at(self, places: np.ndarray) -> np.ndarray:
+        padded = np.concatenate([self.data, np.zeros(8, np.uint8)])
+        return np.ndarray(len(self.data), "<u8", padded, strides=(1,))[places]
+
 
 def spaced_words(texts: pa.Array) -> Words:
     """The runs between ASCII white space, with A to Z in lower case."""

@@ -37,7 +37,7 @@ def test_the_fit_recovers_weights_and_thresholds():
     present = random_.random((6_000, 40)) < 0.2
     weights, thresholds = np.array([3.0, -2.5, 2.0, *[0.0] * 37]), np.array([-1.0, 0.5, 2.5])
     grades = thresholds.searchsorted(present @ weights + random_.logistic(size=6_000))
-    fitted = fit_cumulative_link(*np.nonzero(present), grades, np.ones(6_000), 40, 1.5, 60)
+    fitted = fit_cumulative_link(*np.nonzero(present), grades, np.ones(6_000), 40)
     assert fitted[0] == pytest.approx(weights, abs=0.2)
     assert fitted[1] == pytest.approx(thresholds, abs=0.2)
 
