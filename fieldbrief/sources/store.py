@@ -128,32 +128,57 @@ class StoredTable(VersionedFolder):
 class KeyedTable(StoredTable):
     """A stored table with one row per key, to which a merge writes only the changed rows.
 
-    Reading takes each key's row from the newest version that has it. Once ``max_versions`` have
-    piled up, the next merge folds them into one.
+    Reading takes each key's row from the newest version that has it. The newest versions are folded
+    into one once there are ``fold_at`` of them and the oldest is no larger than the rest together.
+    A row is thus rewritten only when its version doubles, and small merges leave a large table be.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], max_versions: int = 16):
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], fold_at: int = 8):
         super().__init__(spark, path)
-        self._keys = list(keys)
-        self._max_versions = max_versions
+        self.keys = list(keys)
+        self._fold_at = fold_at
 
     def merge(self, changes: DataFrame, notes: dict | None = None) -> DataFrame:
         """Insert or replace the rows of ``changes``, one per key, and return their stored copy."""
-        versions = self._parts()[0] if self.exists() else []
-        if len(versions) >= self._max_versions:
-            self.write(self.read(), self.notes())
-            versions = [self.latest_version()]
+        versions = self._fold_newest(*self._parts()) if self.exists() else []
         return self._commit(changes, notes, extends=versions)
 
     def read(self, version: int | None = None) -> DataFrame:
         """Each key's latest row as of ``version``, or as it is now."""
         versions, schema = self._parts(version)
-        rows = self._scan(versions, schema)
-        if len(versions) > 1:
-            values = [name for name in schema.names if name not in self._keys]
-            latest = (F.max_by(name, _VERSION).alias(name) for name in values)
-            rows = rows.groupBy(self._keys).agg(*latest)
-        return rows.select(schema.names)
+        return self._latest(self._scan(versions, schema), len(versions))
+
+    def look_up(self, wanted: DataFrame) -> DataFrame:
+        """The current rows for the keys in ``wanted``.
+
+        Files outside the range of the first key column are skipped. If Spark measures the keys to
+        be few enough to broadcast, no other row is shuffled.
+        """
+        versions, schema = self._parts()
+        keys = materialized(wanted.select(self.keys).distinct())
+        lowest, highest = keys.agg(F.min(self.keys[0]), F.max(self.keys[0])).first()
+        nearby = self._scan(versions, schema).where(F.col(self.keys[0]).between(lowest, highest))
+        return self._latest(nearby.join(keys, self.keys, "semi"), len(versions))
+
+    def _latest(self, rows: DataFrame, version_count: int) -> DataFrame:
+        names = rows.drop(_VERSION).columns
+        if version_count > 1:
+            values = [name for name in names if name not in self.keys]
+            rows = rows.groupBy(self.keys).agg(*(F.max_by(n, _VERSION).alias(n) for n in values))
+        return rows.select(names)
+
+    def _fold_newest(self, versions: list[int], schema: StructType) -> list[int]:
+        """Fold what is due, and return the versions that then make up the table."""
+        if len(versions) < self._fold_at:
+            return versions
+        folders = (_hadoop_path(self.spark, self._version_path(version)) for version in versions)
+        sizes = [self._files.getContentSummary(folder).getLength() for folder in folders]
+        for first in range(len(versions) - self._fold_at + 1):
+            if sizes[first] <= sum(sizes[first + 1 :]):
+                kept, due = versions[:first], versions[first:]
+                self._commit(self._latest(self._scan(due, schema), len(due)), self.notes(), kept)
+                return [*kept, self.latest_version()]
+        return versions
 
 
 def materialized(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -5,6 +5,7 @@ import os
 from pathlib import Path
 from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -127,11 +128,22 @@ def test_an_empty_divided_table_keeps_its_columns(spark, output):
 
 
 def test_merges_replace_rows_by_key_and_are_folded_together(spark, output):
-    table = KeyedTable(spark, output, ["id"], max_versions=2)
+    table = KeyedTable(spark, output, ["id"], fold_at=2)
     for step in range(4):
         table.merge(spark.range(step, step + 2).withColumn("step", F.nullif(F.lit(step), F.lit(2))))
     assert_rows(table.read(), [(0, 0), (1, 1), (2, None), (3, 3), (4, 3)])
-    assert len({Path(name).parent for name in table.read().inputFiles()}) == 2
+    assert_rows(table.look_up(spark.range(2, 4)), [(2, None), (3, 3)])
+
+
+def test_rows_written_follow_the_changes_and_not_the_size_of_the_table(spark, output):
+    table = KeyedTable(spark, output, ["id"])
+    table.merge(spark.range(200_000).withColumn("step", F.lit(0)))
+    for step in range(1, 41):
+        table.merge(spark.range(step, step + 5, numPartitions=1).withColumn("step", F.lit(step)))
+    written = sum(pq.read_metadata(part).num_rows for part in Path(output).rglob("part-*.parquet"))
+    assert written - 200_000 <= 3 * 40 * 5
+    assert len({Path(name).parent for name in table.read().inputFiles()}) <= 10
+    assert rows_of(table.read().agg(F.count("*"), F.sum("step"))) == [(200_000, 820 + 4 * 40)]
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
