@@ -1,8 +1,8 @@
-"""Confidence intervals by resampling whole trials."""
+"""Confidence intervals by redrawing whole trials with replacement."""
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldbrief.functions.numeric import denoise
@@ -16,25 +16,27 @@ _PRODUCT_CROP = ["product", "crop"]
 def bootstrap_lift(
     margins: DataFrame,
     trials: DataFrame,
-    resamples: int = 1_000,
+    redraws: int = 1_000,
     confidence: float = 0.95,
     shard_trials: int = 2_000,
     seed: int = 0,
 ) -> DataFrame:
     """The mean margin of each product on each crop, with its percentile bootstrap interval.
 
-    A product with more than ``shard_trials`` trials is dealt into random shards of about that size.
-    Each shard is resampled on its own and the sums are added up, which understates the variance by
-    only one part in the shard size. Draws are seeded by the shard, so reruns agree.
+    A product's trials are dealt into shards of about ``shard_trials``. In each redraw, one seeded
+    multinomial says how many of the draws fall into each shard, and the shard makes that many. This
+    is the exact bootstrap over all trials for any shard size, and reruns agree.
     """
 
     @F.arrow_udf("array<double>")
-    def resampled_sums(shards: pa.Array, seeds: pa.Array) -> pa.Array:
+    def redrawn_sums(shards: pa.Array, places: pa.Array) -> pa.Array:
         sums = []
-        for shard, shard_seed in zip(shards, seeds.to_pylist()):
-            values = shard.values.to_numpy()
-            random = np.random.default_rng(shard_seed % 2**64)
-            sums.append(random.choice(values, (resamples, len(values))).sum(axis=1))
+        for shard, (start, total, group_seed) in zip(shards, places.to_pylist()):
+            values, group_seed = shard.values.to_numpy(), group_seed % 2**64
+            counts = draws_below(start + len(values), total, redraws, group_seed)
+            counts -= draws_below(start, total, redraws, group_seed)
+            drawn = np.random.default_rng([group_seed, 1, start]).choice(values, counts.sum())
+            sums.append(np.bincount(np.arange(redraws).repeat(counts), drawn, redraws))
         return pa.array(sums, pa.list_(pa.float64()))
 
     observed = checkpointed(
@@ -44,21 +46,45 @@ def bootstrap_lift(
     group = [*_PRODUCT_CROP, "trials"]
     shard = F.pmod(F.xxhash64("trial_id"), F.ceil(F.col("trials") / shard_trials))
     in_trial_order = F.sort_array(F.collect_list(F.struct("trial_id", "margin")))
-    shards = (
+    shards = checkpointed(
         join_groups(observed, sizes, _PRODUCT_CROP)
         .groupBy(*group, shard.alias("shard"))
         .agg(in_trial_order["margin"].alias("margins"), F.sum("margin").alias("total"))
     )
-    sums = resampled_sums("margins", F.xxhash64(*_PRODUCT_CROP, "shard", F.lit(seed)))
+    start = F.sum("size").over(Window.partitionBy(group).orderBy("shard")) - F.col("size")
+    starts = shards.selectExpr(*group, "shard", "size(margins) AS size").withColumn("start", start)
+
+    place = F.array("start", "trials", F.xxhash64(*_PRODUCT_CROP, F.lit(seed)))
+    sums = redrawn_sums("margins", place)
     tail = (1 - confidence) / 2
     return (
-        shards.select(*group, "total", F.posexplode(sums).alias("resample", "drawn"))
-        .groupBy(*group, "resample")
-        .agg(F.expr("sum(total) / trials AS observed"), F.expr("sum(drawn) / trials AS resampled"))
+        shards.join(starts, [*group, "shard"])
+        .select(*group, "total", F.posexplode(sums).alias("redraw", "drawn"))
+        .groupBy(*group, "redraw")
+        .agg(F.expr("sum(total) / trials AS observed"), F.expr("sum(drawn) / trials AS redrawn"))
         .groupBy(group)
         .agg(
             denoise(F.min("observed")).alias("mean_margin"),
-            F.percentile("resampled", tail).alias("ci_low"),
-            F.percentile("resampled", 1 - tail).alias("ci_high"),
+            F.percentile("redrawn", tail).alias("ci_low"),
+            F.percentile("redrawn", 1 - tail).alias("ci_high"),
         )
     )
+
+
+def draws_below(place: int, total: int, redraws: int, seed: int) -> np.ndarray:
+    """For each redraw, how many of ``total`` draws from as many places fall before ``place``.
+
+    The draws are split between halves of the places again and again, by binomials that are seeded
+    by the halves. All shards therefore see the same multinomial without exchanging anything.
+    """
+    low, high = 0, total
+    below, within = np.zeros(redraws, np.int64), np.full(redraws, total)
+    while low < place < high:
+        middle = (low + high) // 2
+        random = np.random.default_rng([seed, 0, low, high])
+        left = random.binomial(within, (middle - low) / (high - low))
+        if place < middle:
+            high, within = middle, left
+        else:
+            low, below, within = middle, below + left, within - left
+    return below + within if place == high else below

@@ -1,8 +1,8 @@
 """Soil types by k-means.
 
 Spark ML's k-means seeds itself by partition, so its groups change with the layout of the input, and
-a single start can end in a poor optimum. Here the best of many starts on a small weighted sample,
-chosen by hash, seeds Lloyd's iterations over all profiles.
+a single start can end in a poor optimum. Here greedy k-means++ draws by hash from all profiles, and
+Lloyd's iterations follow.
 """
 
 import numpy as np
@@ -11,12 +11,10 @@ from pyspark.sql import functions as F
 
 from fieldbrief.learning.soil import FEATURES, SoilProfiles
 
-_STARTS = 16
+_CANDIDATES_PER_CENTRE = 8
 
 
-def soil_groups(
-    profiles: SoilProfiles, groups: int = 6, settled_share: float = 0.997, seed_rows: int = 2_000
-) -> DataFrame:
+def soil_groups(profiles: SoilProfiles, groups: int = 6, settled_share: float = 0.997) -> DataFrame:
     """Each trial's group, named by its lowest trial, and its ``distance`` from the group's mean.
 
     Iteration stops once ``settled_share`` of the trials are nearest to their own group's mean.
@@ -24,7 +22,7 @@ def soil_groups(
     if not profiles.count:
         return profiles.rows.selectExpr("trial_id", "trial_id AS group_id", "0D AS distance")
 
-    centres = _seed_centres(profiles, groups, seed_rows)
+    centres = _seed_centres(profiles.rows, groups)
     means, group_ids, _ = _assign(profiles.rows, centres, centres)
     while True:
         next_means, next_ids, stayed = _assign(profiles.rows, means, centres)
@@ -68,39 +66,33 @@ def _assign(
     return means, group_ids, sum(total.stayed for total in totals)
 
 
-def _seed_centres(profiles: SoilProfiles, groups: int, seed_rows: int) -> np.ndarray:
-    """Cluster a lightweight coreset (Bachem, Lucic and Krause, 2018) of about ``seed_rows``.
+def _seed_centres(rows: DataFrame, groups: int) -> np.ndarray:
+    """Greedy k-means++ (Arthur and Vassilvitskii, 2007), with two passes for each centre.
 
-    Far-out profiles are the likelier to be drawn, so a rare soil that matters is not missed.
+    Candidates are drawn with odds of their squared distance from the centres so far, each as the
+    winner of a race of exponential times. The one that leaves the least total distance is taken.
     """
-    remoteness = sum(F.col(name) ** 2 for name in FEATURES) / len(FEATURES)
-    chance = F.least(F.lit(1.0), (1 + remoteness) * seed_rows / (2 * profiles.count))
-    drawn = profiles.rows.where(F.pmod(F.xxhash64("trial_id"), 2**52) / 2**52 < chance)
-    sample = np.array(sorted(drawn.select(*FEATURES, chance).collect()))
-    points, weights = sample[:, :-1], 1 / sample[:, -1]
-    random = np.random.default_rng(0)
-    fits = (_weighted_kmeans(points, weights, groups, random) for _ in range(_STARTS))
-    return min(fits, key=lambda fit: fit[1])[0]
-
-
-def _weighted_kmeans(
-    points: np.ndarray, weights: np.ndarray, groups: int, random: np.random.Generator
-) -> tuple[np.ndarray, float]:
-    """The centres and cost reached from one k-means++ start."""
-
-    def squares(centres: np.ndarray) -> np.ndarray:
-        return ((points[:, None] - centres) ** 2).sum(axis=2)
-
-    centres, odds = np.empty((0, points.shape[1])), weights
-    while len(centres) < groups and odds.any():
-        centres = np.vstack([centres, random.choice(points, p=odds / odds.sum())])
-        odds = weights * squares(centres).min(axis=1)
-
-    previous = np.inf
-    while True:
-        distances = squares(centres)
-        cost, nearest = weights @ distances.min(axis=1), distances.argmin(axis=1)
-        if cost >= previous * (1 - 1e-5):
-            return centres, cost
-        members = (np.unique(nearest)[:, None] == nearest) * weights
-        centres, previous = members @ points / members.sum(axis=1, keepdims=True), cost
+    centres = np.empty((0, len(FEATURES)))
+    candidates = range(_CANDIDATES_PER_CENTRE)
+
+    def drawn(candidate: int) -> Column:
+        lot = F.xxhash64("trial_id", F.lit(len(centres)), F.lit(candidate))
+        time = F.try_divide(-F.ln((F.pmod(lot, 2**52) + 0.5) / 2**52), "odds")
+        return F.min_by(F.array(*FEATURES), time)
+
+    def cost_with(candidate: int) -> Column:
+        centre = F.col("candidates")[candidate]
+        distance = sum((F.col(name) - centre[at]) ** 2 for at, name in enumerate(FEATURES))
+        nearest = F.least(distance, "odds") if len(centres) else distance
+        return F.struct(F.sum(nearest).cast("float").alias("cost"), F.min(centre).alias("centre"))
+
+    while len(centres) < groups:
+        odds = F.array_min(_squared_distances(centres)) if len(centres) else F.lit(1.0)
+        weighted = rows.withColumn("odds", odds)
+        proposed = weighted.agg(F.array(*map(drawn, candidates))).scalar()
+        best = F.array_min(F.array(*map(cost_with, candidates)))["centre"]
+        (centre,) = weighted.withColumn("candidates", proposed).agg(best).first()
+        if centre is None:
+            break
+        centres = np.vstack([centres, centre])
+    return centres

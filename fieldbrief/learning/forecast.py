@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fieldbrief.functions.text import fold_ascii_case
 from fieldbrief.operators.readings import distinct_readings, metrics_of, reading
-from fieldbrief.operators.skew import broadcast_if_small
+from fieldbrief.operators.skew import broadcast_if_small, join_groups
 from fieldbrief.session import checkpointed
 from fieldbrief.sources.store import StoredTable, VersionedFolder, materialized
 
@@ -31,7 +31,7 @@ def forecast_inputs(plots: DataFrame, hold_out_every: int = 5) -> DataFrame:
         distinct_readings(plots, ["trial_id", "crop", *_LABELS], [*in_season, "yield"])
         .withColumnRenamed(reading("yield"), "actual_yield")
         .withColumn("held_out", F.col("trial_id") % hold_out_every == 0)
-        .withColumn("crop", fold_ascii_case(F.trim("crop")))
+        .withColumns({"crop_as_written": F.col("crop"), "crop": fold_ascii_case(F.trim("crop"))})
     )
 
 
@@ -85,13 +85,21 @@ class YieldForecast:
             "held_out",
             "actual_yield",
             "mean_yield + scale * prediction AS predicted_yield",
-            "mean_yield AS baseline_yield",
+            "crop_as_written AS crop",
         )
 
 
 def held_out_errors(predictions: DataFrame) -> DataFrame:
-    """One row: the root mean squared error on held-out plots, and that of the crop's mean."""
-    return predictions.where("held_out AND actual_yield IS NOT NULL").selectExpr(
+    """One row: the root mean squared error on held-out plots, and that of the crop's mean.
+
+    For that baseline crops are compared exactly, and an unseen one has the mean of all.
+    """
+    harvested = predictions.where("actual_yield IS NOT NULL")
+    known = harvested.where("NOT held_out")
+    means = known.groupBy("crop").agg(F.avg("actual_yield").alias("crop_mean"))
+    baseline = F.coalesce("crop_mean", known.agg(F.avg("actual_yield")).scalar())
+    unseen = join_groups(harvested.where("held_out"), means, ["crop"], "left", spread_by="plot_id")
+    return unseen.withColumn("baseline_yield", baseline).selectExpr(
         "count(*) AS plots",
         "sqrt(avg(pow(predicted_yield - actual_yield, 2))) AS model_rmse",
         "sqrt(avg(pow(baseline_yield - actual_yield, 2))) AS baseline_rmse",

@@ -31,12 +31,12 @@ def robust_regional_benchmarks(
 
 
 def bootstrap_product_lift(
-    spark: SparkSession, source: Source, resamples: int = 1_000
+    spark: SparkSession, source: Source, redraws: int = 1_000
 ) -> DataFrame:
     """Put a 95 percent interval on each product's mean yield margin by resampling trials."""
     data = TrialData(spark, source)
     margins = reduced_margins(data.plots, data.regimes, ["yield"])
-    return bootstrap_lift(margins, data.trials, resamples)
+    return bootstrap_lift(margins, data.trials, redraws)
 
 
 def adjusted_product_effects(spark: SparkSession, source: Source) -> DataFrame:
@@ -82,7 +82,7 @@ def predict_plot_yield(spark: SparkSession, source: Source, output: str | None =
 
     fitted.save(f"{output}/model")
     saved = YieldForecast.load(spark, f"{output}/model")
-    scored = saved.predict(inputs).select(*columns, "baseline_yield")
+    scored = saved.predict(inputs).select(*columns, "crop")
     stored = StoredTable(spark, f"{output}/predictions").write(scored)
     errors = StoredTable(spark, f"{output}/errors").write(held_out_errors(stored)).first()
     logger.info("RMSE on %d held-out plots: %s, against %s for the crop's mean.", *errors)
