@@ -35,50 +35,59 @@ class BenchmarkHistory:
 
     def months(self) -> list[datetime.date]:
         """The first days of the months merged so far, in order."""
-        return [datetime.date.fromisoformat(month) for month in self._version_of_month()]
+        return [datetime.date.fromisoformat(month) for month in self._loads()]
 
     def merge(self, plots: DataFrame) -> list[datetime.date]:
         """Merge each UTC month of uploads that isn't merged yet, and return those months.
 
-        A month is merged once and as a whole, so pass only months that have ended.
+        A month is merged once and as a whole. Passing it again changes nothing, but passing it with
+        another number of plots is refused, since that would lose the difference.
         """
         keys = ["load_month", *COHORT]
-        merged = self.months()
         dated = plain_names(plots).withColumn("load_month", F.trunc(utc_date("loaded_at"), "month"))
-        fresh = dated.where(~F.col("load_month").isin(merged))
-        loads = checkpointed(pack_metrics(distinct_readings(fresh, keys), keys, total="sum({})"))
-        months = sorted(row.load_month for row in loads.select("load_month").distinct().collect())
+        readings = checkpointed(distinct_readings(dated, keys))
+        sizes = dict(readings.groupBy("load_month").count().collect())
+        merged = self.months()
+        for month in set(merged) & set(sizes):
+            before = self._loads()[month.isoformat()]["plots"]
+            if sizes[month] != before:
+                raise ValueError(f"{month:%Y-%m} had {before} plots before, not {sizes[month]}.")
+        months = sorted(set(sizes) - set(merged))
         if merged and months and months[0] < merged[-1]:
             raise ValueError(f"Cannot merge {months[0]:%Y-%m} after {merged[-1]:%Y-%m}.")
+        fresh = having(readings, COHORT).where(F.col("load_month").isin(months))
+        loads = checkpointed(pack_metrics(fresh, keys, total="sum({})"))
         for month in months:
-            load = having(loads, COHORT).where(F.col("load_month") == month)
-            self._merge_month(month, unpack_metrics(load))
+            load = unpack_metrics(loads.where(F.col("load_month") == month))
+            self._merge_month(month, load, sizes[month])
         return months
 
     def as_of(self, month: datetime.date) -> DataFrame:
         """The benchmarks as they stood once ``month`` had been merged."""
-        return _with_means(self._table.read(self._version_of_month()[month.isoformat()]))
+        return _with_means(self._table.read(self._loads()[month.isoformat()]["version"]))
 
     def all_versions(self) -> DataFrame:
         """Every month's benchmarks."""
         nothing = _with_means(self._table.spark.createDataFrame([], _VERSION_SCHEMA).limit(0))
         return reduce(DataFrame.unionByName, map(self.as_of, self.months()), nothing)
 
-    def _merge_month(self, month: datetime.date, load: DataFrame) -> None:
+    def _merge_month(self, month: datetime.date, load: DataFrame, plots: int) -> None:
         rows = load.selectExpr(*COHORT_METRIC, "readings AS new_readings", "readings", "total")
         if self._table.exists():
             earlier = self._table.read().withColumn("new_readings", F.lit(0))
             rows = rows.unionByName(earlier.select(rows.columns))
         sums = (F.sum(name).alias(name) for name in ("new_readings", "readings", "total"))
         version = rows.groupBy(F.lit(month).alias("load_month"), *COHORT_METRIC).agg(*sums)
-        notes = {"month": month.isoformat(), "earlier": self._version_of_month()}
+        notes = {"month": month.isoformat(), "plots": plots, "earlier": self._loads()}
         self._table.write(version, notes)
 
-    def _version_of_month(self) -> dict[str, int]:
+    def _loads(self) -> dict[str, dict[str, int]]:
+        """For each merged month, its stored ``version`` and its number of ``plots``."""
         if not self._table.exists():
             return {}
         notes = self._table.notes()
-        return {**notes["earlier"], notes["month"]: self._table.latest_version()}
+        latest = {"version": self._table.latest_version(), "plots": notes["plots"]}
+        return {**notes["earlier"], notes["month"]: latest}
 
 
 def _with_means(version: DataFrame) -> DataFrame:

@@ -73,6 +73,8 @@ def test_months_are_merged_once_and_in_order(spark, output):
     assert rows_of(history.as_of(november), "readings", "plot_mean") == [(2, 150.0)]
     with pytest.raises(ValueError, match="2024-10 after 2024-11"):
         history.merge(load(10, 1))
+    with pytest.raises(ValueError, match="2024-11 had 1 plots before, not 2"):
+        history.merge(load(11, 200).union(load(11, 300)))
 
 
 @pytest.mark.parametrize("network", ["large_source", "awkward_source"])
