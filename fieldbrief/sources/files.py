@@ -5,7 +5,9 @@ listing in one process, and cannot choose the name of a file they write. People
 benchmarks and summaries in exactly such files, so these functions do the work in tasks instead.
 """
 
-from collections.abc import Iterator
+import os
+from collections.abc import Iterable, Iterator
+from itertools import chain, islice
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -20,6 +22,7 @@ from fieldbrief.sources.store import qualified
 # Hadoop's names for file systems that Arrow knows by another name.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
+_ENTRIES_PER_BATCH = 10_000
 _LISTING = pa.schema(
     {"file_path": pa.string(), "is_folder": pa.bool_(), "modified_at": pa.timestamp("us", "UTC")}
 )
@@ -28,26 +31,28 @@ _LISTING = pa.schema(
 def list_tree(spark: SparkSession, root: str) -> DataFrame:
     """``file_path`` (relative), ``is_folder`` and ``modified_at`` of everything below ``root``.
 
-    One task names the top-level folders; walking them is spread over the cluster.
+    A folder can only be listed in sequence, so one task streams the names of the top level in
+    bounded batches. Walking the folders that it names is spread over the cluster.
     """
     uri = qualified(spark, root)
 
-    def entries(files: fs.FileSystem, base: str, selector: fs.FileSelector) -> pa.RecordBatch:
-        found = files.get_file_info(selector)
-        rows = [(entry.path[len(base) + 1 :], not entry.is_file, entry.mtime) for entry in found]
-        return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(_LISTING)))
+    def listing(base: str, found: Iterable[fs.FileInfo]) -> Iterator[pa.RecordBatch]:
+        rows = ((entry.path[len(base) + 1 :], not entry.is_file, entry.mtime) for entry in found)
+        while batch := list(islice(rows, _ENTRIES_PER_BATCH)):
+            yield pa.RecordBatch.from_struct_array(pa.array(batch, pa.struct(_LISTING)))
 
     def top_level(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, base = _connect(uri)
         for _ in batches:
-            yield entries(files, base, fs.FileSelector(base))
+            yield from listing(base, _children(files, base))
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, base = _connect(uri)
         for batch in batches:
             yield batch.cast(_LISTING)
-            for folder in batch.filter(batch["is_folder"])["file_path"].to_pylist():
-                yield entries(files, base, fs.FileSelector(f"{base}/{folder}", recursive=True))
+            folders = batch.filter(batch["is_folder"])["file_path"].to_pylist()
+            trees = (fs.FileSelector(f"{base}/{folder}", recursive=True) for folder in folders)
+            yield from listing(base, chain.from_iterable(map(files.get_file_info, trees)))
 
     top = spark.range(1, numPartitions=1).mapInArrow(top_level, from_arrow_schema(_LISTING))
     return _spread(top).mapInArrow(walk, top.schema)
@@ -95,6 +100,15 @@ def write_files(named_texts: DataFrame, root: str) -> int:
     return counts.agg(F.sum("written")).first()[0] or 0
 
 
+def _children(files: fs.FileSystem, folder: str) -> Iterator[fs.FileInfo]:
+    """The entries of a folder. Arrow fetches all at once, so a mounted folder is read directly."""
+    if not isinstance(files, fs.LocalFileSystem):
+        yield from files.get_file_info(fs.FileSelector(folder))
+        return
+    with os.scandir(folder) as entries:
+        yield from (files.get_file_info(entry.path) for entry in entries)
+
+
 def _spread(paths: DataFrame) -> DataFrame:
     """Share paths evenly among all cores: a row is tiny, but each costs a round trip."""
     return paths.repartition(task_count(paths.sparkSession), "file_path")
