@@ -49,21 +49,17 @@ def build_parser() -> argparse.ArgumentParser:
                 help="read one table from elsewhere: a path, catalog:<name> or folder:<path>",
             )
         command.add_argument("--save", help="write the result as Parquet to this new folder")
-        settings = _settings(job)
-        for setting, default in settings.items():
-            if not isinstance(default, Model):
-                command.add_argument(f"--{setting.replace('_', '-')}", **_parsed_like(default))
-        if any(isinstance(default, Model) for default in settings.values()):
-            _add_model_options(command)
+        for setting, default in _settings(job).items():
+            command.add_argument(f"--{setting.replace('_', '-')}", **_parsed_like(default))
+        if stand_ins := _stand_ins(job):
+            _add_model_options(command, needs_endpoint=None in stand_ins.values())
     return parser
 
 
 def job_arguments(options: argparse.Namespace) -> dict[str, object]:
     """The keyword arguments that the parsed options stand for."""
-    return {
-        name: _model(options, default) if isinstance(default, Model) else getattr(options, name)
-        for name, default in _settings(options.job).items()
-    }
+    models = {name: _model(options, stand_in) for name, stand_in in _stand_ins(options.job).items()}
+    return {name: getattr(options, name) for name in _settings(options.job)} | models
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -82,11 +78,20 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _settings(job: Job) -> dict[str, object]:
-    """The job's optional parameters and their defaults, except for lists of functions."""
+    """The job's optional parameters and their defaults, except for models and clients."""
     return {
         one.name: one.default
         for one in inspect.signature(job).parameters.values()
-        if one.default is not one.empty and one.annotation != Sequence[ModelClient]
+        if one.default is not one.empty and one.annotation not in (Model, Sequence[ModelClient])
+    }
+
+
+def _stand_ins(job: Job) -> dict[str, Model | None]:
+    """The job's model parameters, each with the model for a dry run if there is one."""
+    return {
+        one.name: None if one.default is one.empty else one.default
+        for one in inspect.signature(job).parameters.values()
+        if one.annotation is Model
     }
 
 
@@ -101,15 +106,20 @@ def _parsed_like(default: object) -> dict[str, object]:
     return {"type": type(default), **described}
 
 
-def _add_model_options(command: argparse.ArgumentParser) -> None:
+def _add_model_options(command: argparse.ArgumentParser, needs_endpoint: bool) -> None:
     model = command.add_argument_group("language model", "Without an endpoint, this is a dry run.")
-    model.add_argument("--endpoint", action="append", help="a chat URL; repeat it for a fallback")
+    model.add_argument(
+        "--endpoint",
+        action="append",
+        required=needs_endpoint,
+        help="a chat URL; repeat it for a fallback",
+    )
     model.add_argument("--model-name", help="sent as 'model' with every request")
     model.add_argument("--token-variable", help="the executors' variable that holds the token")
     model.add_argument("--max-concurrent-calls", type=int, help="a limit for the whole cluster")
 
 
-def _model(options: argparse.Namespace, stand_in: Model) -> Model:
+def _model(options: argparse.Namespace, stand_in: Model | None) -> Model:
     if not options.endpoint:
         logger.warning("No --endpoint was given, so a stand-in answers in place of a model.")
         return stand_in

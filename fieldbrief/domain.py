@@ -17,7 +17,7 @@ SETUP_PAGE = 1
 SOIL_PAGE = 3
 TISSUE_PAGE = 4
 FERTILIZER_PAGE = 5
-SOIL_SAMPLES_PAGE = 6
+SOIL_REPLICATES_PAGE = 6
 STAND_PAGE = 7
 FRESH_WEIGHT_PAGE = 9
 TISSUE_BY_ARM_PAGE = 10
@@ -27,7 +27,7 @@ REPORT_PAGES = (
     SOIL_PAGE,
     TISSUE_PAGE,
     FERTILIZER_PAGE,
-    SOIL_SAMPLES_PAGE,
+    SOIL_REPLICATES_PAGE,
     STAND_PAGE,
     FRESH_WEIGHT_PAGE,
     TISSUE_BY_ARM_PAGE,

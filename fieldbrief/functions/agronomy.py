@@ -7,7 +7,7 @@ from fieldbrief.domain import CONTROL, REDUCED
 from fieldbrief.functions.columns import ColumnOrName, as_column
 from fieldbrief.functions.numeric import by_sign, difference
 
-# Arms or samples that lie closer together than this, in percent of their mean, are uniform.
+# Arms or replicates that lie closer together than this, in percent of their mean, are uniform.
 UNIFORM_BELOW_PCT = 3.0
 
 

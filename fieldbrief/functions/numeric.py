@@ -52,6 +52,13 @@ def percent_gap(value: ColumnOrName, base: ColumnOrName) -> Column:
     return percent_of(difference(value, base), base)
 
 
+def two_decimals(value: ColumnOrName) -> Column:
+    """A finite value as text. Halves, even if rounding error blurs them, go away from zero."""
+    nudged = as_column(value) + F.signum(value) * 10 * TOLERANCE
+    text = F.regexp_replace(F.format_string("%.2f", nudged), r"^-(?=0\.00$)", "")
+    return F.when(finite(value).isNotNull(), text)
+
+
 def by_sign(value: ColumnOrName, *, negative: str, zero: str, positive: str) -> Column:
     """Name the sign of a value; null stays null."""
     value = as_column(value)

@@ -2,6 +2,8 @@
 
 import json
 import os
+import random
+import time
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Mapping, Sequence
@@ -15,6 +17,8 @@ ModelClient = Callable[[dict], str | Mapping | None]
 PRIMARY = "primary"
 FALLBACK = "fallback"
 HTTP_OK = 200
+HTTP_RATE_LIMITED = 429
+HTTP_UNAVAILABLE = 503
 
 
 class ModelError(Exception):
@@ -26,19 +30,23 @@ class Model:
     """The routes to a model, tried in order, and the load that it can take.
 
     ``max_concurrent_calls`` bounds the calls in flight across the whole cluster. Without it, every
-    core makes one call at a time. ``is_stand_in`` marks a model for dry runs, whose stored
-    answers must never be taken for real ones.
+    core makes one call at a time. A task is given about ``rows_per_task`` rows whatever that limit,
+    which bounds the calls that a lost task repeats. ``is_stand_in`` marks a model for dry runs,
+    whose stored answers must never be taken for real ones.
     """
 
     clients: Sequence[ModelClient]
     max_concurrent_calls: int | None = None
     is_stand_in: bool = False
+    rows_per_task: int = 500
 
     def __post_init__(self) -> None:
         if not self.clients:
             raise ValueError("A model needs at least one client.")
         if self.max_concurrent_calls is not None and self.max_concurrent_calls < 1:
             raise ValueError("max_concurrent_calls must be at least 1.")
+        if self.rows_per_task < 1:
+            raise ValueError("rows_per_task must be at least 1.")
 
 
 @dataclass(frozen=True)
@@ -47,13 +55,15 @@ class HttpChatClient:
 
     ``token_variable`` names the executors' environment variable that holds a bearer token, which
     keeps the secret out of plans and logs. ``options``, such as ``model`` or ``temperature``, are
-    sent with every request.
+    sent with every request. An endpoint that is too busy (429 or 503) is asked up to ``retries``
+    more times, after the wait that it names or else after a random one that doubles each time.
     """
 
     url: str
     token_variable: str | None = None
     options: Mapping[str, object] = field(default_factory=dict)
     timeout_seconds: float = 120.0
+    retries: int = 5
 
     def __call__(self, request: dict) -> str:
         payload = json.dumps({**self.options, **request}).encode()
@@ -61,11 +71,19 @@ class HttpChatClient:
         if self.token_variable:
             token = os.environ[self.token_variable]
             post.add_unredirected_header("Authorization", f"Bearer {token}")
-        try:
-            with urllib.request.urlopen(post, timeout=self.timeout_seconds) as reply:
-                status, body = reply.status, reply.read()
-        except urllib.error.HTTPError as refusal:
-            status, body = refusal.code, refusal.read()
+        for retry in range(self.retries + 1):
+            status, retry_after, body = self._send(post)
+            if status not in (HTTP_RATE_LIMITED, HTTP_UNAVAILABLE) or retry == self.retries:
+                break
+            wait = int(retry_after) if retry_after.isdecimal() else random.uniform(1, 2) * 2**retry
+            time.sleep(min(wait, self.timeout_seconds))
         if status != HTTP_OK:
             raise ModelError(f"HTTP {status}: {body.decode(errors='replace')}")
         return body.decode()
+
+    def _send(self, post: urllib.request.Request) -> tuple[int, str, bytes]:
+        try:
+            with urllib.request.urlopen(post, timeout=self.timeout_seconds) as reply:
+                return reply.status, "", reply.read()
+        except urllib.error.HTTPError as refusal:
+            return refusal.code, refusal.headers.get("Retry-After", ""), refusal.read()

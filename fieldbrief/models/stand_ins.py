@@ -5,13 +5,12 @@ the model at no cost. It says nothing about the quality of a real model's prose.
 """
 
 import hashlib
-import itertools
 import json
 import re
 from dataclasses import dataclass
 
 from fieldbrief.functions.text import WHITE_SPACE
-from fieldbrief.models.clients import FALLBACK, HTTP_OK, PRIMARY, Model, ModelError
+from fieldbrief.models.clients import FALLBACK, HTTP_OK, PRIMARY, Model, ModelClient, ModelError
 
 MAX_PROMPT_CHARS = 8_000
 
@@ -44,26 +43,10 @@ def digest_or_fail(request: dict) -> dict:
     return chat_reply(_digest(prompt) + "\n") if prompt.strip(WHITE_SPACE) else {"choices": []}
 
 
-def quote_notes(request: dict) -> dict:
-    """Answer a final-report request with sentences taken evenly from all its notes.
-
-    The answer has the length and the paragraphs that the instruction asks for, but no voice.
-    """
-    task = json.loads(request["messages"][1]["content"])
-    form = re.search(r"to (\d+) words in at least (\d+) paragraphs", task["instruction"])
-    max_words, parts = map(int, form.groups())
-    notes = task["context"].strip().partition("\n\n")[2]
-    lines = (line.strip("-*• \t") for line in re.split(r"\n|\s(?<=[.!?]\s)", notes))
-    sentences = {line: len(line.split()) for line in lines if line.endswith((".", "!"))}
-    share = min(1.0, max_words / max(1, sum(sentences.values())))
-    chosen, allowance = [], 0.0
-    for sentence, words in sentences.items():
-        allowance += words * share
-        if words <= allowance:
-            chosen.append(sentence)
-            allowance -= words
-    cuts = [len(chosen) * part // parts for part in range(parts + 1)]
-    return chat_reply("\n\n".join(" ".join(chosen[a:b]) for a, b in itertools.pairwise(cuts)))
+def digest_with_a_figure(request: dict) -> dict:
+    """Answer the letters of the context's SHA-256, and one figure that the context may lack."""
+    digest = _digest(json.loads(_user_message(request))["context"])
+    return chat_reply(re.sub("[0-9]", "", digest) + " cut 40 lb/ac")
 
 
 @dataclass(frozen=True)
@@ -91,9 +74,14 @@ def _digest(text: str) -> str:
     return hashlib.sha256(text.encode()).hexdigest()
 
 
-PAGE_MODEL = Model([count_colons], is_stand_in=True)
-REPORT_MODEL = Model([digest_context, digest_context], is_stand_in=True)
-PROSE_MODEL = Model([quote_notes], is_stand_in=True)
-CONDENSING_MODEL = Model([digest_at_length], is_stand_in=True)
-FALLIBLE_MODEL = Model([digest_or_fail], max_concurrent_calls=8, is_stand_in=True)
+def stand_in(*clients: ModelClient, max_concurrent_calls: int | None = None) -> Model:
+    """A model for dry runs. Its answers are instant, so a task can take many rows."""
+    return Model(clients, max_concurrent_calls, is_stand_in=True, rows_per_task=100_000)
+
+
+PAGE_MODEL = stand_in(count_colons)
+REPORT_MODEL = stand_in(digest_context, digest_context)
+QUOTING_MODEL = stand_in(digest_with_a_figure, digest_with_a_figure)
+CONDENSING_MODEL = stand_in(digest_at_length)
+FALLIBLE_MODEL = stand_in(digest_or_fail, max_concurrent_calls=4_096)
 REPLAY_ROUTES = (ReplayRoute(PRIMARY), ReplayRoute(FALLBACK))

@@ -15,7 +15,7 @@ from fieldbrief.domain import (
     FULL_RATE_FIELD,
     SETUP_PAGE,
     SOIL_PAGE,
-    SOIL_SAMPLES_PAGE,
+    SOIL_REPLICATES_PAGE,
     TISSUE_BY_ARM_PAGE,
 )
 from fieldbrief.functions.agronomy import is_control, is_reduced_product
@@ -32,7 +32,7 @@ _SITE_METRICS = ["stand", "fresh_weight", "tissue_n", "soil_nitrate"]
 
 
 class Figure(NamedTuple):
-    """A page's metric, averaged over the ``site``, ``samples``, ``arms`` or ``full control``."""
+    """A page's metric, averaged over the ``site``, ``replicates``, ``arms`` or ``full control``."""
 
     page: int
     metric: str
@@ -52,7 +52,7 @@ CROSS_CHECKS = (
     CrossCheck(
         "nitrate",
         Figure(SOIL_PAGE, "Nitrate (lbs)"),
-        Figure(SOIL_SAMPLES_PAGE, "Total_Nitrate_lbs", "samples"),
+        Figure(SOIL_REPLICATES_PAGE, "Total_Nitrate_lbs", "replicates"),
         allowance=0.1,
     ),
     CrossCheck(
@@ -108,10 +108,10 @@ def trial_fact_sheet(
 
 def reconcile_pages(page_records: DataFrame, regimes: Mapping[str, str]) -> DataFrame:
     """Figures that a report states outright, against the same figures derived from its details."""
-    of_arms, of_samples = F.col("product").isNotNull(), F.col("sample_no").isNotNull()
+    of_arms, of_replicates = F.col("product").isNotNull(), F.col("replicate_no").isNotNull()
     scopes = {
-        "site": ~of_arms & ~of_samples,
-        "samples": of_samples,
+        "site": ~of_arms & ~of_replicates,
+        "replicates": of_replicates,
         "arms": of_arms,
         "full control": is_control(FULL),
     }

@@ -1,9 +1,9 @@
 """Whether what a comparison says in words follows from the trial's figures.
 
-Each statement is read for one *claim*, such as ``above_region``, about one *topic*, such as yield.
-The topic is the one that the statement mentions, or else the main topic of its page. On a page that
-measures no arms, talk of products is taken to mean yield, and talk of evenness the stand. The claim
-is then held against that topic's figures in the trial's current records.
+Statements are split into clauses, and each clause is read for one *claim*, such as
+``above_region``, which a negation turns into its opposite. Its *topic* is whichever key of the
+trial's own records it names. A clause that names nothing at all, such as "the site was above
+average", is about its page's main topic. One whose subject is not in the records is unverifiable.
 """
 
 from collections.abc import Callable, Mapping
@@ -12,93 +12,101 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldbrief.domain import (
-    ARM,
-    COHORT,
-    COMPARISON_KIND,
-    FRESH_WEIGHT_PAGE,
-    HARVEST_PAGE,
-    SOIL_PAGE,
-    SOIL_SAMPLES_PAGE,
-    STAND_PAGE,
-    TISSUE_BY_ARM_PAGE,
-    TISSUE_PAGE,
-    TRIAL_PAGE,
-)
+from fieldbrief import domain
+from fieldbrief.domain import ARM, COHORT_PAGE, COMPARISON_KIND, CUT_PERCENT_FIELD, TRIAL_PAGE
 from fieldbrief.functions.agronomy import UNIFORM_BELOW_PCT, control_value, is_control
-from fieldbrief.functions.columns import explode_if_present, translate
+from fieldbrief.functions.columns import bind, explode_if_present, record, translate
 from fieldbrief.functions.numeric import difference, finite, percent_gap, percent_of
-from fieldbrief.functions.text import FIGURE, first_match
+from fieldbrief.functions.text import FIGURE, find_all, first_match
 from fieldbrief.operators.benchmark_files import REGIONAL_PREFIX, parse_files, regional_values
-from fieldbrief.operators.records import current_records, page_facts
+from fieldbrief.operators.benchmarks import NITROGEN_MEANS
+from fieldbrief.operators.records import page_facts
 from fieldbrief.operators.skew import broadcast_if_small, join_groups
 from fieldbrief.operators.texts import split_statements
 
 
-class Topic(NamedTuple):
-    """How prose mentions a measure, and the names that records and benchmark files give it."""
-
-    mention: str
-    page: int
-    metric: str
-    benchmark: str | None = None
-
-
 class Claim(NamedTuple):
-    """How a claim is worded, the figure that decides it, and the SQL test on that figure."""
+    """How a claim is worded, the figure that decides it, the SQL test on that, and its opposite."""
 
     wording: str
     figure: str
     holds_if: str
-
-
-_SUBJECT = ["trial_id", "topic"]
-
-# The first topic of a page is its main one.
-TOPICS = {
-    "yield": Topic("y[ie]{2}lds?", HARVEST_PAGE, "yield", "Full_N_Yield"),
-    "moisture": Topic("moisture", HARVEST_PAGE, "moisture", "Moisture"),
-    "stand": Topic("stand|emergence|replanting", STAND_PAGE, "stand", "Stand"),
-    "vigor": Topic("vigou?r|biomass|fresh weight", FRESH_WEIGHT_PAGE, "Percent_Diff"),
-    "arm_tissue_n": Topic("N Percent(?! Diff)", TISSUE_BY_ARM_PAGE, "N_Percent"),
-    "arm_tissue_p": Topic("P Percent", TISSUE_BY_ARM_PAGE, "P_Percent"),
-    "tissue_n": Topic("N%|tissue (?:N|nitrogen)", TISSUE_PAGE, "N%"),
-    "tissue_p": Topic("P%|tissue (?:P|phosphorus)", TISSUE_PAGE, "P%"),
-    "tissue_k": Topic("K%|tissue (?:K|potassium)", TISSUE_PAGE, "K%"),
-    "tissue_s": Topic("S%|tissue (?:S|sulfur)", TISSUE_PAGE, "S%"),
-    "sample_nitrate": Topic("Total Nitrate", SOIL_SAMPLES_PAGE, "Total_Nitrate_lbs"),
-    "nitrate": Topic("nitrate", SOIL_PAGE, "Nitrate (lbs)"),
-    "organic_matter": Topic("OM|organic matter", SOIL_PAGE, "OM (%)"),
-    "ph": Topic("(?<!Buffer )pH", SOIL_PAGE, "pH"),
-}
-_PAGES_WITH_ARMS = [STAND_PAGE, FRESH_WEIGHT_PAGE, TISSUE_BY_ARM_PAGE, HARVEST_PAGE]
-
-_REGION = "(?:the |its )?(?:regional |state )?(?:average|region|peers|benchmark)"
-_CROP = "(?:crop|field|stand|emergence|growth|yields?)(?: was| were| is| looks| stayed)?"
-_NO_HARM = "no (?:harm|damage|penalty|loss|negative (?:impact|effect))|did not (?:harm|hurt)"
-_CONTROL = r"\b.*\b(?:control|check|NTC)"
+    opposite: str | None = None
+
+
+_OF = "(?:(?:the|its|their|that of) )*"
+_REGION = f"{_OF}(?:(?:regional|state|local|region s) )?(?:average|mean|region|peers|benchmark)"
+_CONTROL = f"{_OF}(?:untreated )?(?:control|check|ntc)"
+_HIGHER = r"(?:above|exceed\w*|surpass\w*|(?:higher|greater|more|larger|bigger)(?: \w+){0,2} than)"
+_LOWER = r"(?:below|short of|(?:lower|less|smaller)(?: \w+){0,2} than)"
+_BETTER = r"(?:beats?|outperform\w*|ahead of|(?:better|stronger)(?: \w+){0,2} than)"
+_WORSE = r"(?:trail\w*|lag(?:ged|s)?(?: behind)?|behind|underperform\w*|(?:worse|weaker) than)"
+_LIKE = r"(?:match\w*|in line with|on (?:a )?par with|(?:similar|comparable|close|equal) to)"
+_HARM = (
+    r"(?:harm|hurt|damag|injur|penalt)\w*"
+    r"|(?:advers|negativ|detriment)\w* (?:effect|affect|impact)\w*"
+)
 
 # The first claim whose wording matches counts. Within 5% is like the region and within 3% like the
 # control; a stand more than 25% below its target would be replanted.
 CLAIMS = {
-    "no_harm": Claim(_NO_HARM, "worst_margin_pct", ">= -3"),
-    "adequate_stand": Claim("no replanting|(?:adequate|full) stand", "target_pct", ">= -25"),
-    "above_region": Claim(f"(?:above|higher than|ahead of) {_REGION}", "region_pct", "> 0"),
-    "below_region": Claim(f"(?:below|lower than|behind) {_REGION}", "region_pct", "< 0"),
-    "like_region": Claim(f"(?:in line|on par) with {_REGION}", "region_pct", "BETWEEN -5 AND 5"),
-    "beats_control": Claim(f"(?:beat|outperformed|better|strong){_CONTROL}", "margin_pct", "> 0"),
-    "trails_control": Claim(f"(?:trailed|lagged|worse|weak){_CONTROL}", "margin_pct", "< 0"),
-    "like_control": Claim(f"(?:matched|flat|ordinary){_CONTROL}", "margin_pct", "BETWEEN -3 AND 3"),
-    "uneven": Claim(f"{_CROP} (?:uneven|patchy|variable)", "spread_pct", f">= {UNIFORM_BELOW_PCT}"),
-    "uniform": Claim(f"{_CROP} (?:uniform|even|tidy)", "spread_pct", f"< {UNIFORM_BELOW_PCT}"),
+    "harm": Claim(_HARM, "worst_gain_pct", "< -3", "no_harm"),
+    "inadequate_stand": Claim(r"replant\w*", "facts.target_pct", "< -25", "adequate_stand"),
+    "adequate_stand": Claim("(?:adequate|full) stand", "facts.target_pct", ">= -25"),
+    "above_region": Claim(f"{_HIGHER} {_REGION}", "facts.region_pct", "> 0"),
+    "below_region": Claim(f"{_LOWER} {_REGION}", "facts.region_pct", "< 0"),
+    "beats_region": Claim(f"{_BETTER} {_REGION}", "facts.region_pct * direction", "> 0"),
+    "trails_region": Claim(f"{_WORSE} {_REGION}", "facts.region_pct * direction", "< 0"),
+    "like_region": Claim(f"{_LIKE} {_REGION}", "facts.region_pct", "BETWEEN -5 AND 5"),
+    "above_control": Claim(f"{_HIGHER} {_CONTROL}", "margin_pct", "> 0"),
+    "below_control": Claim(f"{_LOWER} {_CONTROL}", "margin_pct", "< 0"),
+    "beats_control": Claim(f"{_BETTER} {_CONTROL}", "margin_pct * direction", "> 0"),
+    "trails_control": Claim(f"{_WORSE} {_CONTROL}", "margin_pct * direction", "< 0"),
+    "like_control": Claim(f"{_LIKE} {_CONTROL}", "margin_pct", "BETWEEN -3 AND 3"),
+    "uneven": Claim("uneven|patchy|variable", "facts.spread_pct", f">= {UNIFORM_BELOW_PCT}"),
+    "uniform": Claim("uniform|consistent", "facts.spread_pct", f"< {UNIFORM_BELOW_PCT}"),
 }
 
-# Setting the site's figure beside the region's claims that one of them is the higher.
-_SITE_FIGURE = rf"-?{FIGURE}(?= here| on this farm)|(?<=this trial shows )-?{FIGURE}"
-_REGION_FIGURE = rf"(?i)(?:sites averaged|region sits near|peers report about) (-?{FIGURE})"
+# Other names for what records measure, applied to prose and to keys alike.
+_NITROGEN_CUT = "nitrogen cut"
+_USUAL_NAMES = {
+    r"out ?yield\w*": "yield beat",
+    r"y[ie]{2}ld(?:s|ed)?": "yield",
+    "emergence|(?:plant )?population|stand counts?": "stand",
+    r"replant\w*": "stand replanted",
+    "vigour|biomass|fresh weight(?! diff)|^percent diff$": "vigor",
+    "om": "organic matter",
+    "sulphur": "sulfur",
+    "tissue (?=nitrogen|phosphorus|sulfur)(.)\\w+": "tissue $1",
+    "tissue potassium": "tissue k",
+    "(?:(?:nitrogen|n) )?(?:cut|reduction)(?: strategy)?": _NITROGEN_CUT,
+    "more aggressive|less conservative|deeper": f"{_NITROGEN_CUT} higher",
+    "more (?:conservative|cautious)|less aggressive|milder": f"{_NITROGEN_CUT} lower",
+}
+_BENCHMARK_METRICS = {"Full_N_Yield": "yield", "Moisture": "moisture", "Stand": "stand"}
+_MAIN_TOPICS = {
+    domain.SETUP_PAGE: _NITROGEN_CUT,
+    domain.SOIL_PAGE: "nitrate",
+    domain.TISSUE_PAGE: "tissue n",
+    domain.SOIL_REPLICATES_PAGE: "total nitrate",
+    domain.STAND_PAGE: "stand",
+    domain.FRESH_WEIGHT_PAGE: "vigor",
+    domain.TISSUE_BY_ARM_PAGE: "n percent",
+    domain.HARVEST_PAGE: "yield",
+}
+
+# Words that name no subject: function words, and the trial or its products in general.
+_GENERAL_WORDS = """a across all also an any are as at be been by came caused clearly crop did do
+    does far field had has have in is it its levels needed on overall performed plots product
+    products ran remained results showed site slightly stayed strips the there they this to treated
+    treatment treatments trial was well were with""".split()
 
-# A question or a negated statement asserts nothing that these rules could check.
-_NOT_ASSERTED = r"(?i)\?\W*\z|\b(?:not|never|whether|if)\b(?! (?:harm|hurt))"
+_CLAUSE_BREAK = r"(?i),? (?:and|but|while|whereas|although|though|yet) |[,;] "
+_SHARED_PREDICATE = r"(?i)^(\w+(?: \w+)?) and (\w+(?: \w+)?) (?:were|are) (?:both )?([^,;.]+)"
+_NEGATION = r"\b(?:no|not|never|without|nor|neither|failed to|\w+n t)\b"
+_NOT_ASSERTED = r"(?i)\?\W*\z|\b(?:whether|if|may|might|could|would|should)\b"
+_LONE_FIGURE = rf"(?<![\w/.])-?{FIGURE}(?!%?\p{{L}})"
+_OF_REGION = r"(?i)\b(?:region\w*|peers?|nearby|neighbou?r\w*|benchmark|elsewhere|state average)\b"
 
 
 def check_claims(
@@ -114,109 +122,178 @@ def check_claims(
     or the spread within the trial.
     """
     comparisons = texts.where(F.col("kind") == COMPARISON_KIND)
-    pages = sorted({topic.page for topic in TOPICS.values()})
-    needed = comparisons.select("trial_id").distinct().withColumn("page", F.explode(F.lit(pages)))
-    records = current_records(page_records.where(F.col("page").isin(pages)))
-    evidence = _evidence(records.join(needed, TRIAL_PAGE, "semi"), trials, files, regimes)
+    records = page_records.join(comparisons.select("trial_id").distinct(), "trial_id", "semi")
+    evidence = _evidence(records, trials, files, regimes)
+    claims = _claims(split_statements(comparisons))
+    pairs = join_groups(claims, evidence, ["trial_id"], "left", spread_by="file_id", salts=2)
+    return _judge(_with_topic(pairs)).select(
+        "file_id",
+        (F.col("position") + 1).alias("statement_no"),
+        "clause_no",
+        *TRIAL_PAGE,
+        "statement",
+        "claim",
+        F.replace("facts.label", F.lit(" "), F.lit("_")).alias("topic"),
+        "observed_pct",
+        "verdict",
+    )
 
-    claims = _claims(comparisons).withColumn("statement_no", F.col("position") + 1)
-    pairs = join_groups(claims, evidence, _SUBJECT, "left", spread_by="file_id", salts=1)
-    place = ["file_id", "statement_no", *TRIAL_PAGE]
-    return _judge(pairs).select(*place, "statement", "claim", "topic", "observed_pct", "verdict")
 
+def _plain(text: Column) -> Column:
+    """Lower-case words without punctuation and units, with measures under their usual names."""
+    text = F.regexp_replace(F.lower(text), r"(?<![\w%])([npks])%", "tissue $1")
+    text = F.regexp_replace(text, r"\([^)]*\)|(?<![a-z])lbs?(?:[ _/]ac)?(?![a-z])", " ")
+    text = F.trim(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " "))
+    for wording, name in _USUAL_NAMES.items():
+        text = F.regexp_replace(text, rf"\b(?:{wording})\b", name)
+    return text
 
-def _judge(claims: DataFrame) -> DataFrame:
-    """Add ``observed_pct`` and the ``verdict`` to claims that have been given their evidence."""
 
-    def by_claim(expression: Callable[[Claim], str]) -> Column:
-        cases = (f"WHEN '{name}' THEN {expression(claim)}" for name, claim in CLAIMS.items())
-        return F.expr(f"CASE claim {' '.join(cases)} END")
+def _claims(statements: DataFrame) -> DataFrame:
+    """A row for each ``clause`` that makes a ``claim``, and whether it ``is_negated``.
 
-    named = F.filter("margins", lambda margin: F.contains("statement", margin["product"]))["pct"]
-    total = F.aggregate(named, F.lit(0.0), lambda so_far, margin: so_far + margin)
-    holds = by_claim(lambda claim: f"observed_pct {claim.holds_if}")
-    verdict = F.when(holds, "supported").when(~holds, "contradicted").otherwise("unverifiable")
+    A statement that only sets the site's figure beside the region's claims that one is the higher.
+    """
+    statement = F.col("statement")
+    parts = F.split(statement, f"{_CLAUSE_BREAK}| (?:against|versus|vs|compared (?:with|to)) ")
+
+    def figures_in(is_regional: bool) -> Column:
+        own = F.filter(parts, lambda part: part.rlike(_OF_REGION) == is_regional)
+        found = find_all(F.array_join(own, " "), _LONE_FIGURE)
+        return F.transform(found, lambda figure: F.replace(figure, F.lit(",")).cast("double"))
+
+    # A colon marks the figure of a single arm, which says nothing about the site as a whole.
+    implied = """CASE WHEN size(own) != 1 OR size(regional) != 1 OR statement LIKE '%: %' THEN NULL
+                      WHEN get(own, 0) > get(regional, 0) THEN 'above_region'
+                      WHEN get(own, 0) < get(regional, 0) THEN 'below_region' END"""
+    clauses = F.split(F.regexp_replace(statement, _SHARED_PREDICATE, "$1 $3; $2 $3"), _CLAUSE_BREAK)
+    is_worded = statement.rlike(rf"(?i)\b(?:{_HIGHER}|{_LOWER}|{_BETTER}|{_WORSE}|{_LIKE})\b")
+    worded = first_match("clause", {name: claim.wording for name, claim in CLAIMS.items()})
     return (
-        claims.withColumn("margin_pct", F.try_divide(total, F.size(named)))
-        .withColumn("worst_margin_pct", F.coalesce(F.array_min(named), F.array_min("margins.pct")))
-        .withColumn("observed_pct", by_claim(lambda claim: claim.figure))
-        .withColumn("verdict", verdict)
+        statements.where(~statement.rlike(_NOT_ASSERTED))
+        .select("*", F.inline(F.array(record(own=figures_in(False), regional=figures_in(True)))))
+        .withColumn("implied", F.when(~is_worded, F.expr(implied)))
+        .withColumn("clauses", F.nvl2("implied", F.array(statement), clauses))
+        .select("*", F.posexplode(F.transform("clauses", _plain)).alias("clause_no", "clause"))
+        .withColumn("claim", explode_if_present(F.coalesce("implied", worded)))
+        .withColumn("clause_no", F.col("clause_no") + 1)
+        .withColumn("is_negated", F.col("clause").rlike(_NEGATION))
+        .drop("own", "regional", "implied", "clauses")
     )
 
 
-def _claims(texts: DataFrame) -> DataFrame:
-    """The statements that make a ``claim``, with their ``topic``."""
-    statement = F.col("statement")
+def _with_topic(claims: DataFrame) -> DataFrame:
+    """Add the ``facts`` of each claim's topic from the trial's ``evidence``, or else null."""
+
+    def named_in(text: Column) -> Column:
+        """The evidence with the longest label in the text, from the claim's page if it can be."""
+
+        def best(spaced: Column) -> Column:
+            named = F.filter("evidence", lambda one: F.contains(spaced, _spaced(one["label"])))
+            ranked = F.transform(
+                named,
+                lambda one: record(
+                    size=F.length(one["label"]), is_own=one["page"] == F.col("page"), facts=one
+                ),
+            )
+            return F.array_max(ranked)["facts"]
 
-    def quoted(pattern: str, group: int) -> Column:
-        return F.replace(F.regexp_extract(statement, pattern, group), F.lit(",")).try_cast("double")
+        return bind(_spaced(text), best)
 
-    mentioned = first_match(statement, {name: topic.mention for name, topic in TOPICS.items()})
-    main_topics = {str(topic.page): name for name, topic in reversed(TOPICS.items())}
-    page_can_tell = F.col("claim").endswith("_region") | F.col("page").isin(_PAGES_WITH_ARMS)
-    implied_topic = (
-        F.when(page_can_tell, translate(F.col("page").cast("string"), main_topics))
-        .when(F.col("claim").isin("uneven", "uniform"), "stand")
-        .otherwise("yield")
+    wordings = "|".join([_NEGATION, *(claim.wording for claim in CLAIMS.values())])
+    rest = find_all(F.regexp_replace("clause", rf"\b(?:{wordings})\b", " "), r"\p{L}[\p{L}\p{N}]*")
+    general = F.concat(F.lit(_GENERAL_WORDS), "product_words")
+    main_topics = {str(page): topic for page, topic in _MAIN_TOPICS.items()}
+    implied = F.coalesce(
+        F.when(~F.arrays_overlap(rest, "product_words"), named_in(_plain(F.col("statement")))),
+        named_in(translate(F.col("page").cast("string"), main_topics)),
     )
+    has_no_subject = F.size(F.array_except(rest, general)) == 0
+    facts = F.coalesce(named_in(F.col("clause")), F.when(has_no_subject, implied))
+    return claims.withColumn("facts", F.explode(F.array(facts)))
+
+
+def _judge(claims: DataFrame) -> DataFrame:
+    """Add ``observed_pct`` and the ``verdict``, and name a negated claim by its opposite.
+
+    A claim about the control concerns the products that it names, or else all of them.
+    """
+
+    def by_claim(expression: Callable[[str, Claim], str]) -> Column:
+        cases = (f"WHEN '{name}' THEN {expression(name, claim)}" for name, claim in CLAIMS.items())
+        return F.expr(f"CASE claim {' '.join(cases)} END")
 
-    # Figures quoted for a single arm or sample say nothing about the site as a whole.
-    quotes_site = statement.rlike(_REGION_FIGURE) & ~statement.rlike(r": |Sample \d")
-    gap = quoted(_SITE_FIGURE, 0) - quoted(_REGION_FIGURE, 1)
-    implied = F.when(gap > 0, "above_region").when(gap < 0, "below_region")
-    worded = first_match(statement, {name: claim.wording for name, claim in CLAIMS.items()})
-    claim = F.coalesce(F.when(quotes_site & mentioned.isNotNull(), implied), worded)
+    def margins_named_in(text: Column) -> Column:
+        named = F.filter("facts.margins", lambda one: F.contains(text, _spaced(one["product"])))
+        return F.nullif(named["pct"], F.array())
+
+    margins = F.coalesce(margins_named_in(_spaced(F.col("clause"))), "facts.margins.pct")
+    total = F.aggregate("margins", F.lit(0.0), lambda so_far, margin: so_far + margin)
+    holds = by_claim(lambda _, claim: f"observed_pct {claim.holds_if}") != F.col("is_negated")
+    verdict = F.when(holds, "supported").when(~holds, "contradicted").otherwise("unverifiable")
+    opposite = by_claim(lambda name, claim: repr(claim.opposite or f"not_{name}"))
     return (
-        split_statements(texts)
-        .where(~statement.rlike(_NOT_ASSERTED))
-        .withColumn("claim", explode_if_present(claim))
-        .withColumn("topic", F.coalesce(mentioned, implied_topic))
+        claims.withColumn("margins", margins)
+        # Drier grain is better, so for moisture the lower level wins.
+        .withColumn("direction", F.expr("if(facts.label = 'moisture', -1, 1)"))
+        .withColumn("margin_pct", F.try_divide(total, F.size("margins")))
+        .withColumn("worst_gain_pct", F.expr("array_min(transform(margins, m -> m * direction))"))
+        .withColumn("observed_pct", by_claim(lambda _, claim: claim.figure))
+        .withColumn("verdict", verdict)
+        .withColumn("claim", F.when(F.col("is_negated"), opposite).otherwise(F.col("claim")))
     )
 
 
 def _evidence(
     page_records: DataFrame, trials: DataFrame, files: DataFrame, regimes: Mapping[str, str]
 ) -> DataFrame:
-    """Per trial and topic, in percent: gaps from region and target, spread, and product margins."""
-    in_records = {f"{topic.page} {topic.metric}": name for name, topic in TOPICS.items()}
-    in_files = {
-        f"{topic.page} {REGIONAL_PREFIX}{topic.benchmark or topic.metric}": name
-        for name, topic in TOPICS.items()
-    }
-    page_metric, topic = F.concat_ws(" ", "page", "metric"), F.col("topic")
+    """Per trial, for each metric in percent: gaps from region and target, spread, and margins."""
+    metric = F.col("metric")
     # Vigour is recorded in percent above the full-rate control, which thus stands at 100.
-    origin = F.when(topic == "vigor", 100).otherwise(0)
-    # Drier grain is better, so its margins change sign.
-    direction = F.when(topic == "moisture", -1).otherwise(1)
-
-    control = control_value("level").over(Window.partitionBy(*_SUBJECT, "page", "regime"))
-    margin = F.struct("product", (direction * percent_gap("level", "control")).alias("pct"))
+    origin = F.when(metric == "Percent_Diff", 100).otherwise(0)
+    control = control_value("level").over(Window.partitionBy(*TRIAL_PAGE, "metric", "regime"))
+    margin = record(product=_plain(F.col("product")), pct=percent_gap("level", "control"))
     sites = (
         page_facts(page_records, regimes)
-        .withColumn("topic", translate(page_metric, in_records))
-        .groupBy(*ARM, "page", "sample_no", "topic")
+        .groupBy(*ARM, "page", "replicate_no", "metric")
         .agg((F.avg("value") + origin).alias("level"))
         .where("level IS NOT NULL")
         .withColumn("control", control)
-        .groupBy(*_SUBJECT, "page")
+        .groupBy(*TRIAL_PAGE, "metric")
         .agg(
             F.avg("level").alias("level"),
             F.when(F.count("*") > 1, difference(F.max("level"), F.min("level"))).alias("spread"),
             F.collect_list(F.when(~is_control() & (F.col("control") > 0), margin)).alias("margins"),
         )
     )
-    regions = regional_values(parse_files(files)).select(
-        *COHORT, translate(page_metric, in_files).alias("topic"), "regional_value"
+    key = F.regexp_replace(metric, f"^{REGIONAL_PREFIX}", "")
+    regions = regional_values(parse_files(files)).withColumn(
+        "metric", F.coalesce(translate(key, {**_BENCHMARK_METRICS, **NITROGEN_MEANS}), key)
     )
-    target = F.when(topic == "stand", finite("target_stand"))
+
+    # The cut is recorded as a negative percentage, but prose speaks of its size.
+    as_recorded = record(label=_plain(metric), sign=F.lit(1))
+    by_size = record(label=F.lit(_NITROGEN_CUT), sign=F.lit(-1))
+    readings = F.array_compact(F.array(as_recorded, F.when(metric == CUT_PERCENT_FIELD, by_size)))
+    regional = F.col("regional_value") + origin
+    facts = record(
+        label="label",
+        page="page",
+        margins="margins",
+        region_pct=F.col("sign") * percent_of(difference("level", regional), F.abs(regional)),
+        target_pct=percent_gap("level", F.when(metric == "stand", finite("target_stand"))),
+        spread_pct=percent_of("spread", F.abs("level")),
+    )
+    products = F.array_join(F.flatten(F.collect_set("margins.product")), " ")
     return (
         sites.join(trials, "trial_id", "left")
-        .join(broadcast_if_small(regions), [*COHORT, "topic"], "left")
-        .select(
-            *_SUBJECT,
-            "margins",
-            percent_gap("level", F.col("regional_value") + origin).alias("region_pct"),
-            percent_gap("level", target).alias("target_pct"),
-            percent_of("spread", F.abs("level")).alias("spread_pct"),
-        )
+        .join(broadcast_if_small(regions), [*COHORT_PAGE, "metric"], "left")
+        .select("*", F.inline(readings))
+        .where("label != ''")
+        .groupBy("trial_id")
+        .agg(F.collect_list(facts).alias("evidence"), F.split(products, " ").alias("product_words"))
     )
+
+
+def _spaced(words: Column) -> Column:
+    return F.concat(F.lit(" "), words, F.lit(" "))

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from fieldbrief.functions.columns import bind, record
 from fieldbrief.functions.text import SPACE, has_bullets, word_count
 from fieldbrief.models import Model
-from fieldbrief.operators.inference import complete
-from fieldbrief.operators.reports import final_request
+from fieldbrief.operators.reports import REPORT, final_request
+from fieldbrief.operators.waves import complete_into
+from fieldbrief.sources.store import KeyedTable
 
 
 class ReportForm(NamedTuple):
@@ -69,28 +70,33 @@ def faults_of(report: str) -> Column:
     return F.array_compact(bind(word_count(report), faults))
 
 
-def revise(drafts: DataFrame, model: Model) -> DataFrame:
-    """Send back each stored draft that has faults; ``faults`` then lists those that remain.
+def write(contexts: DataFrame, model: Model, folder: str) -> DataFrame:
+    """Draft each report and send it back if it has faults; ``faults`` lists those that remain.
 
-    If the second call fails, the draft stands.
+    The ``drafts`` and ``revisions`` are stored below ``folder``. If the second call fails, the
+    draft stands.
     """
-    note = F.format_string(_REVISION_NOTE, F.array_join("draft.faults", "; "))
+
+    def ask(table: str, rows: DataFrame, request: Column, answer_as: str) -> DataFrame:
+        store = KeyedTable(contexts.sparkSession, f"{folder}/{table}", REPORT)
+        return complete_into(store, rows, request, model, carried=["form"], answer_as=answer_as)
+
+    drafts = ask("drafts", contexts, final_request(), "report")
+    drafts = drafts.withColumn("faults", faults_of("report"))
+    faulty = drafts.where("size(faults) > 0").select(*REPORT, "report", "faults")
+
+    note = F.format_string(_REVISION_NOTE, F.array_join("faults", "; "))
     follow_up = F.array(
         record(role=F.lit("assistant"), content="report"), record(role=F.lit("user"), content=note)
     )
     request = record(messages=F.concat(final_request()["messages"], follow_up))
-    draft = record(status="status", error="error", faults=faults_of("report"))
-    kept = {
-        "status": F.col("draft.status"),
-        "error": F.col("draft.error"),
-        "report": F.expr("if(is_revised, answer, report)"),
-        "faults": F.expr("array_join(if(is_revised, faults, draft.faults), '; ')"),
-    }
-    checked = drafts.drop("attempts", "backend").withColumn("draft", draft).drop("error")
+    revisions = ask("revisions", contexts.join(faulty, REPORT), request, "revision")
+    revisions = revisions.select(*REPORT, "revision", faults_of("revision").alias("remaining"))
     return (
-        complete(checked, F.when(F.size("draft.faults") > 0, request), model)
-        .withColumn("faults", faults_of("answer"))
-        .withColumn("is_revised", F.expr("isnotnull(answer) AND size(faults) < size(draft.faults)"))
-        .withColumns(kept)
+        drafts.join(revisions, REPORT, "left")
+        .withColumn("is_revised", F.expr("isnotnull(revision) AND size(remaining) < size(faults)"))
+        .withColumn("report", F.expr("if(is_revised, revision, report)"))
+        .withColumn("faults", F.expr("array_join(if(is_revised, remaining, faults), '; ')"))
         .withColumn("words", word_count("report"))
+        .select(*REPORT, "status", "report", "words", "is_revised", "faults", "error")
     )

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldbrief.domain import ARM, NUTRIENTS
-from fieldbrief.functions.numeric import difference, finite
+from fieldbrief.functions.numeric import difference, finite, leader
 from fieldbrief.operators.readings import in_arms
 
 
@@ -25,14 +25,9 @@ def nutrient_totals(passes: DataFrame) -> DataFrame:
         F.sort_array(F.collect_set(_of_nitrogen("timing"))).alias("timings"),
     )
     supplied = F.when(F.col("source").isNotNull(), F.col("n_total"))
-    is_main = difference(supplied, "most_supplied") == 0
-    arms = (
-        by_source.withColumn("most_supplied", F.max(supplied).over(Window.partitionBy(ARM)))
-        .groupBy(ARM)
-        .agg(
-            *(F.sum(name).alias(name) for name in totals),
-            F.min(F.when(is_main, F.struct("source", "timings"))).alias("main"),
-        )
+    sources = F.collect_list(F.struct("source", "timings", supplied.alias("supplied")))
+    arms = by_source.groupBy(ARM).agg(
+        *(F.sum(name).alias(name) for name in totals), leader(sources, "supplied").alias("main")
     )
     return arms.select(
         *ARM,

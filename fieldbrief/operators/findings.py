@@ -18,7 +18,7 @@ from fieldbrief.domain import (
     REDUCED_RATE_FIELD,
     SETUP_PAGE,
     SOIL_PAGE,
-    SOIL_SAMPLES_PAGE,
+    SOIL_REPLICATES_PAGE,
     STAND_PAGE,
     TISSUE_BY_ARM_PAGE,
     TISSUE_PAGE,
@@ -34,7 +34,14 @@ from fieldbrief.functions.agronomy import (
 )
 from fieldbrief.functions.columns import ColumnOrName, record
 from fieldbrief.functions.jsontext import number_under
-from fieldbrief.functions.numeric import difference, finite, leader, percent_gap, percent_of
+from fieldbrief.functions.numeric import (
+    by_sign,
+    difference,
+    finite,
+    leader,
+    percent_gap,
+    percent_of,
+)
 from fieldbrief.operators.benchmark_files import REGIONAL_PREFIX, parse_files, regional_values
 from fieldbrief.operators.readings import trial_cohorts
 from fieldbrief.operators.records import arm_values, page_facts, page_objects, rating_score
@@ -58,17 +65,27 @@ def with_regional_means(
     return join_groups(placed, regions, keys, "left")
 
 
-def trial_setup(page_records: DataFrame, trials: DataFrame) -> DataFrame:
-    """The nitrogen cut that the setup page states, against those of the region's other pages."""
+def trial_setup(
+    page_records: DataFrame, trials: DataFrame, nitrogen: DataFrame | None = None
+) -> DataFrame:
+    """The nitrogen cut that the setup page states, against the region's.
+
+    That is the mean over the region's setup pages, or else the one in ``nitrogen_benchmarks``.
+    """
     plans = page_objects(page_records, SETUP_PAGE).select(
         "trial_id",
         number_under("members", FULL_RATE_FIELD).alias("full_n"),
         number_under("members", REDUCED_RATE_FIELD).alias("reduced_n"),
     )
     cuts = plans.withColumn("cut_pct", percent_gap("reduced_n", "full_n"))
+    if nitrogen is None:
+        placed = with_regional_means(cuts, trials, regional_pct="cut_pct")
+    else:
+        regions = nitrogen.selectExpr(*COHORT, "avg_percent_of_n_reduced AS regional_pct")
+        placed = cuts.join(trial_cohorts(trials), "trial_id", "left")
+        placed = join_groups(placed, regions, COHORT, "left")
     return (
-        with_regional_means(cuts, trials, regional_pct="cut_pct")
-        .select(*cuts.columns, "regional_pct")
+        placed.select(*cuts.columns, "regional_pct")
         .withColumn("extra_cut", extra_cut("full_n", "reduced_n", "regional_pct"))
         .withColumn("stance", cut_stance("extra_cut"))
     )
@@ -168,21 +185,27 @@ def fertilizer_program(page_records: DataFrame, trials: DataFrame, regimes: Regi
     )
 
 
-def soil_samples(page_records: DataFrame, trials: DataFrame, regimes: Regimes) -> DataFrame:
-    """Each soil metric's mean over a trial's samples, its spread, and its gap from the region."""
-    facts = page_facts(page_records.where(F.col("page") == SOIL_SAMPLES_PAGE), regimes)
-    fields = (
-        facts.withColumn("level", F.expr("if(sample_no > 0 AND metric != 'ID', value, NULL)"))
-        .groupBy("trial_id", "page", "metric")
-        .agg(
-            F.count("level").alias("samples"),
-            F.avg("level").alias("site_mean"),
-            _spread("level").alias("spread"),
-        )
-        .where("samples > 0")
-        .withColumn("spread_pct", percent_of("spread", F.abs("site_mean")))
-        .drop("page")
+def soil_replicates(
+    page_records: DataFrame, trials: DataFrame, files: DataFrame, regimes: Regimes
+) -> DataFrame:
+    """Each soil metric over a trial's replicates, against the region's saved average."""
+    saved = regional_values(parse_files(files).where(F.col("page") == SOIL_REPLICATES_PAGE))
+    regions = saved.selectExpr(*COHORT, "metric AS key", "regional_value AS regional_mean")
+    fields = _replicate_statistics(page_records, regimes)
+    return (
+        fields.join(trial_cohorts(trials), "trial_id", "left")
+        .withColumn("key", F.concat(F.lit(REGIONAL_PREFIX), "metric"))
+        .join(broadcast_if_small(regions), [*COHORT, "key"], "left")
+        .select(*fields.columns, "regional_mean")
+        .withColumn("gap", difference("site_mean", "regional_mean"))
+        .withColumn("side", by_sign("gap", negative="below", zero="equal", positive="above"))
     )
+
+
+def soil_spread(page_records: DataFrame, trials: DataFrame, regimes: Regimes) -> DataFrame:
+    """How much each soil metric varies within a trial, and its gap from the region's trials."""
+    fields = _replicate_statistics(page_records, regimes).drop("lowest", "highest")
+    fields = fields.withColumn("spread_pct", percent_of("spread", F.abs("site_mean")))
     return with_regional_means(fields, trials, ["metric"], regional_mean="site_mean").select(
         *fields.columns, percent_gap("site_mean", "regional_mean").alias("region_pct_gap")
     )
@@ -291,6 +314,29 @@ def harvest(page_records: DataFrame, trials: DataFrame, regimes: Regimes) -> Dat
     )
 
 
+def harvest_spread(arms: DataFrame) -> DataFrame:
+    """How far the arms of :func:`harvest` lie apart in yield and in moisture."""
+    spreads = (_spread(name).alias(f"{name}_spread") for name in ("grain_yield", "moisture"))
+    return arms.groupBy("trial_id").agg(*spreads)
+
+
+def _replicate_statistics(page_records: DataFrame, regimes: Regimes) -> DataFrame:
+    facts = page_facts(page_records.where(F.col("page") == SOIL_REPLICATES_PAGE), regimes)
+    return (
+        facts.withColumn("level", F.expr("if(replicate_no > 0 AND metric != 'ID', value, NULL)"))
+        .groupBy("trial_id", "page", "metric")
+        .agg(
+            F.count("level").alias("replicates"),
+            F.avg("level").alias("site_mean"),
+            F.min("level").alias("lowest"),
+            F.max("level").alias("highest"),
+            _spread("level").alias("spread"),
+        )
+        .where("replicates > 0")
+        .drop("page")
+    )
+
+
 def _spread(name: str) -> Column:
     return difference(F.max(name), F.min(name))
 

@@ -1,8 +1,8 @@
 """Calling a language model from tasks, and reading a log of such calls.
 
 Calls cost money and don't repeat themselves, yet Spark computes a DataFrame anew for every action.
-Store what :func:`call_model` and :func:`complete` return before using it. A task that is lost
-halfway repeats its calls, but only one answer per request is ever stored.
+Jobs therefore make them through :mod:`fieldbrief.operators.waves`, which stores the answers. A task
+that is lost halfway repeats its calls, but only one answer per request is ever stored.
 """
 
 import functools
@@ -11,30 +11,39 @@ from collections.abc import Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from fieldbrief.functions.chat import ANSWER_PATHS, read_reply
+from fieldbrief.functions.text import unix_newlines
 from fieldbrief.models.clients import FALLBACK, HTTP_OK, PRIMARY, Model, ModelClient, ModelError
 from fieldbrief.session import task_count
 
 _CALL = pa.struct(
     {"attempts": pa.int32(), "backend": pa.string(), "body": pa.string(), "error": pa.string()}
 )
+_MAX_THREADS = 64
+
+
+def concurrent_tasks(spark: SparkSession, model: Model) -> int:
+    """How many tasks may call the model at the same time."""
+    if model.max_concurrent_calls is None:
+        return task_count(spark)
+    return min(model.max_concurrent_calls, spark.sparkContext.defaultParallelism)
 
 
 def call_model(rows: DataFrame, request: Column, model: Model) -> DataFrame:
     """Send each row's ``request`` along the model's routes until one answers.
 
     Adds ``attempts``, the ``backend`` that answered and its raw ``body``, or else the last route's
-    ``error``. A null request makes no call. Rows are dealt out evenly whatever their keys, and
-    only the request travels to Python.
+    ``error``. A null request makes no call. Only the request travels to Python. Rows stay in their
+    partitions, which are merged only if there are more than the model's limit allows.
     """
-    tasks, threads = task_count(rows.sparkSession), 1
+    threads = 1
     if model.max_concurrent_calls is not None:
-        tasks = min(model.max_concurrent_calls, rows.sparkSession.sparkContext.defaultParallelism)
-        threads = model.max_concurrent_calls // tasks
+        tasks = concurrent_tasks(rows.sparkSession, model)
+        rows, threads = rows.coalesce(tasks), min(model.max_concurrent_calls // tasks, _MAX_THREADS)
     send = functools.partial(_send, model.clients)
 
     @F.arrow_udf(from_arrow_type(_CALL))
@@ -45,7 +54,7 @@ def call_model(rows: DataFrame, request: Column, model: Model) -> DataFrame:
                 yield pa.array(list(send_all(send, requests.to_pylist())), _CALL)
 
     # Being nondeterministic stops the optimizer from repeating the call for each of its fields.
-    called = rows.repartition(tasks).withColumn("_call", call.asNondeterministic()(request))
+    called = rows.withColumn("_call", call.asNondeterministic()(request))
     return called.select(*rows.columns, "_call.*")
 
 
@@ -96,12 +105,19 @@ def is_failed_call() -> Column:
 
 
 def logged_answers(model_calls: DataFrame, *carried: str) -> DataFrame:
-    """``call_id``, the ``carried`` columns, ``outcome`` and ``answer`` of each distinct call."""
-    calls = model_calls.select(
-        "call_id", *carried, "route", "body", is_failed_call().alias("has_failed")
-    ).distinct()
-    reply = read_reply("body", F.col("has_failed"), F.col("route") == FALLBACK)
-    return calls.select("call_id", *carried, F.inline(F.array(reply)))
+    """``call_id``, the ``carried`` columns, ``outcome`` and ``answer`` of each row of the log.
+
+    Repeated rows stay, so that callers can drop them after they have cut the answers down.
+    """
+    reply = read_reply("body", is_failed_call(), F.col("route") == FALLBACK)
+    return model_calls.select("call_id", *carried, F.inline(F.array(reply)))
+
+
+def logged_reports(model_calls: DataFrame, *carried: str) -> DataFrame:
+    """:func:`logged_answers` for the calls that gave a final ``report``, with their trial."""
+    answers = logged_answers(model_calls.where("kind = 'report'"), "trial_id", *carried)
+    written = answers.where(F.col("outcome").isin(*ANSWER_PATHS))
+    return written.select("call_id", "trial_id", *carried, unix_newlines("answer").alias("report"))
 
 
 def first_logged_calls(model_calls: DataFrame) -> DataFrame:

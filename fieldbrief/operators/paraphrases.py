@@ -1,90 +1,90 @@
 """Statements that repeat an earlier point in other words.
 
-A statement's *point* is its figures and its content words, with fillers and verbs of reporting
-dropped, endings trimmed and synonyms folded. "The sheet lists pH at 5.6" and "Overall, pH came in
-at 5.60" make the same point. The test is strict, because a wrong merge loses a finding: statements
-that differ in a figure, a product or a negation never merge.
+A later statement goes if its point (see :mod:`fieldbrief.functions.points`) is that of an earlier
+one, or that point less one detail. It never goes if it adds anything, because a wrong merge loses a
+finding. Points are matched by their hashes, so statements are never compared in pairs.
 """
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldbrief.domain import FOLDER
-from fieldbrief.functions.columns import translate
-from fieldbrief.functions.text import FIGURE, find_all, shortest_figure
-from fieldbrief.operators.texts import READING_ORDER, number_statements, split_statements
-
-# Phrases and words that carry no point of their own.
-FILLER_PHRASES = (
-    "at this visit|by the crew's count|for the record|in short|in summary|on this page|so far"
-    r"|taken alone|came in at|stands against|for this \w+ field"
-)
-FILLER_WORDS = (
-    "a about also an approximately are around as at be been clearly crew entered figure for given "
-    "had has have here in indeed is it its listed lists logged measured notably of on overall "
-    "reading really recorded reported reports roughly sheet showed shows that the there these this "
-    "very was were"
-)
-
-# Words that mean the same in a trial report, once their endings are trimmed.
-SYNONYMS = {
-    "control": ("check", "ntc", "untreat"),
-    "yield": ("yeild",),
-    "stand": ("emergence", "population"),
-    "nitrogen": ("n",),
-    "grower": ("farmer",),
-    "vigor": ("vigour",),
-    "uneven": ("patchy", "variable"),
-    "uniform": ("consistent",),
-    "higher": ("greater",),
-    "beat": ("outperform", "outyield"),
-    "stay": ("remain",),
-}
-
-_ENDING = r"(?<=\p{L}{3})(?:ing|ed|(?<!s)s)\b"
-_WORD = r"\p{L}[\p{L}\p{N}']*+|[%?<>]"
-_SIGNED_FIGURE = rf"(?<![\p{{L}}\p{{N}}])-?{FIGURE}"
-
-# Where one of these occurs, the order of the words says who beat whom, or what is denied.
-_RELATION = r"\b(?:than|above|below|beat|exceed|trail|against|beside|ahead|behind|by|but|not?)\b"
+from fieldbrief.functions.columns import bind
+from fieldbrief.functions.points import point_of
+from fieldbrief.functions.text import find_all
+from fieldbrief.operators.texts import READING_ORDER, first_statements, number_statements
+from fieldbrief.session import task_count
+
+# A filler occurs in this share of all texts, and in enough of them to rule out chance.
+FILLER_SHARE = 0.2
+MIN_FILLER_TEXTS = 50
+STOP_LIST_SIZE = 2_000
+
+_OPENING_OR_WORD = r"\p{Lu}[\p{Ll}' ]{1,30},|(?<![\p{L}\p{N}])\p{Ll}++"
+
+
+def learn_fillers(texts: DataFrame) -> frozenset[str]:
+    """The stop list of these texts: their commonest lower-case words and sentence openings."""
+    needed = max(MIN_FILLER_TEXTS, FILLER_SHARE * texts.count())
+    term = F.explode(F.array_distinct(find_all("text", _OPENING_OR_WORD))).alias("term")
+    common = texts.select(term).groupBy("term").count().where(F.col("count") >= needed)
+    commonest = common.orderBy(F.desc("count"), "term").take(STOP_LIST_SIZE)
+    return frozenset(row.term for row in commonest)
 
 
 def merge_paraphrases(texts: DataFrame) -> DataFrame:
     """Each folder's statements in reading order, keeping the first wording of every point.
 
     ``merged`` counts the later statements that a row stands for, and ``other_wording`` is one of
-    them that reads differently. Statements are grouped by their point, never compared in pairs.
+    them that reads differently.
     """
+    statements = first_statements(texts).repartition(task_count(texts.sparkSession))
+    statements = statements.withColumn("point", F.explode(F.array(_point(learn_fillers(texts)))))
+    offers = statements.select(
+        *FOLDER,
+        F.struct(*READING_ORDER).alias("place"),
+        F.struct("statement", "occurrences").alias("wording"),
+        F.posexplode(_keys_of(F.col("point"))).alias("omitted", "key"),
+    ).withColumn("wording", F.when(F.col("omitted") == 0, F.col("wording")))
+    matched = offers.withColumn("leader", F.min("place").over(Window.partitionBy(*FOLDER, "key")))
+
+    # A leader that is itself merged away stands for nobody, so its followers keep their own point.
+    leader_stays = F.bool_or(F.expr("place = leader")).over(Window.partitionBy(*FOLDER, "leader"))
     points = (
-        _with_points(split_statements(texts))
-        .groupBy(*FOLDER, "point")
+        matched.where("omitted = 0")
+        .withColumn("own_point", F.when(~leader_stays, F.col("key")))
+        .groupBy(*FOLDER, "leader", "own_point")
         .agg(
-            F.min(F.struct(*READING_ORDER, "statement")).alias("first"),
-            (F.count("*") - 1).alias("merged"),
-            F.array(F.min("statement"), F.max("statement")).alias("wordings"),
+            F.min(F.struct("place.*", "wording.statement")).alias("first"),
+            (F.sum("wording.occurrences") - 1).alias("merged"),
+            F.array(F.min("wording.statement"), F.max("wording.statement")).alias("wordings"),
         )
     )
     other = F.get(F.array_remove("wordings", F.col("first.statement")), 0)
     kept = points.select(*FOLDER, "first.*", "merged", other.alias("other_wording"))
-    return number_statements(kept, texts).select(
+    return number_statements(kept).select(
         *FOLDER, "statement_no", "page", "statement", "merged", "other_wording"
     )
 
 
-def _with_points(statements: DataFrame) -> DataFrame:
-    usual = {other: word for word, others in SYNONYMS.items() for other in others}
+def _point(fillers: frozenset[str]) -> Column:
+    @F.arrow_udf("terms array<string>, details array<string>")
+    def points(statements: pa.Array) -> pa.Array:
+        words = pa.list_(pa.string())
+        found = [tuple(point_of(statement, fillers)) for statement in statements.to_pylist()]
+        return pa.array(found, pa.struct({"terms": words, "details": words}))
 
-    def usual_word(stem: Column) -> Column:
-        return F.coalesce(translate(stem, usual), stem)
+    return points("statement")
 
-    plain = F.regexp_replace(F.lower("statement"), rf"\b(?:{FILLER_PHRASES})\b", " ")
-    content = F.array_except(find_all("plain", _WORD), F.split(F.lit(FILLER_WORDS), " "))
-    stems = F.split(F.regexp_replace(F.array_join(content, " "), _ENDING, ""), " ")
-    is_ordered = F.array_join("words", " ").rlike(_RELATION) | (F.size("figures") > 1)
-    words = F.when(is_ordered, F.col("words")).otherwise(F.sort_array("words"))
-    return (
-        statements.withColumn("plain", plain)
-        .withColumn("figures", F.transform(find_all("plain", _SIGNED_FIGURE), shortest_figure))
-        .withColumn("words", F.array_distinct(F.transform(stems, usual_word)))
-        .withColumn("point", F.concat_ws(" ", "figures", words))
-    )
+
+def _keys_of(point: Column) -> Column:
+    """The hash of a point, then those of the point without each of its details."""
+
+    def toggled(key: Column, term: Column) -> Column:
+        return key.bitwiseXOR(F.xxhash64(term))
+
+    def with_variants(key: Column) -> Column:
+        return F.array_prepend(F.transform(point["details"], lambda one: toggled(key, one)), key)
+
+    return bind(F.aggregate(point["terms"], F.lit(0).cast("long"), toggled), with_variants)

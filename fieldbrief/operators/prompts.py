@@ -5,6 +5,10 @@
 the status is ``ok``.
 """
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +19,7 @@ from fieldbrief.functions.text import find_all
 from fieldbrief.operators.benchmark_files import file_page
 from fieldbrief.operators.readings import trial_cohorts
 from fieldbrief.operators.skew import broadcast_if_small
+from fieldbrief.operators.waves import Step, unchanged
 
 # The slots of a comparison template. Doubled braces stand for literal ones.
 TRIAL_SLOT = "{trial_data}"
@@ -25,6 +30,47 @@ FINDINGS_LEAD = "\nThese findings are already worked out. Use them, and do no su
 _TEMPLATE_PART = rf"[^{{}}]++|\{{\{{|\}}\}}|\Q{TRIAL_SLOT}\E|\Q{BENCHMARK_SLOT}\E|[{{}}]"
 
 
+@dataclass(frozen=True)
+class Prompter:
+    """Makes the prompts of records in two steps, between which the narrow rows can be shuffled.
+
+    ``gather`` joins the tables that grow with the trials; ``build`` uses hand-kept ones only.
+    """
+
+    build: Step
+    gather: Step = unchanged
+
+    def __call__(self, records: DataFrame) -> DataFrame:
+        return self.build(self.gather(records))
+
+
+def summary_prompter(configs: DataFrame) -> Prompter:
+    """:func:`page_prompts` with the given ``page_configs``."""
+    return Prompter(partial(page_prompts, configs=configs))
+
+
+def comparison_prompter(
+    trials: DataFrame,
+    benchmarks: DataFrame,
+    templates: DataFrame,
+    findings: DataFrame | None = None,
+) -> Prompter:
+    """:func:`comparison_prompts`, each ending with its page's :func:`findings_json` if given."""
+
+    def gather(records: DataFrame) -> DataFrame:
+        placed = attach_cohort(records, trials, benchmarks)
+        return placed if findings is None else placed.join(findings, TRIAL_PAGE, "left")
+
+    def build(records: DataFrame) -> DataFrame:
+        prompts = comparison_prompts(records, benchmarks, templates)
+        if findings is None:
+            return prompts
+        grounded = F.concat("prompt", F.lit(FINDINGS_LEAD), "findings_json")
+        return prompts.withColumn("prompt", F.coalesce(grounded, "prompt"))
+
+    return Prompter(build, gather)
+
+
 def attach_page_config(records: DataFrame, configs: DataFrame) -> DataFrame:
     """Pair each record with its page's row of ``page_configs`` and decide its ``status``."""
     halves = configs.selectExpr("page", "status AS config_status", "before_record", "after_record")
@@ -53,15 +99,19 @@ def benchmark_objects(files: DataFrame) -> DataFrame:
     )
 
 
-def attach_benchmark(records: DataFrame, trials: DataFrame, benchmarks: DataFrame) -> DataFrame:
-    """Add the ``benchmark_json`` of each record's own cohort and page, or null.
+def attach_cohort(records: DataFrame, trials: DataFrame, benchmarks: DataFrame) -> DataFrame:
+    """Add the state and crop of each record whose cohort has a benchmark for its page.
 
     Cohorts are listed per trial *and page*, the key by which current records are already
     partitioned. That shuffles short rows instead of all the records a second time.
     """
-    lookup = broadcast_if_small(benchmarks)
-    cohorts = trial_cohorts(trials).join(lookup.select(COHORT_PAGE), COHORT)
-    return records.join(cohorts, TRIAL_PAGE, "left").join(lookup, COHORT_PAGE, "left")
+    cohorts = trial_cohorts(trials).join(broadcast_if_small(benchmarks).select(COHORT_PAGE), COHORT)
+    return records.join(cohorts, TRIAL_PAGE, "left")
+
+
+def attach_benchmark(records: DataFrame, benchmarks: DataFrame) -> DataFrame:
+    """Add the ``benchmark_json`` of each record's own cohort and page, or null."""
+    return records.join(broadcast_if_small(benchmarks), COHORT_PAGE, "left")
 
 
 def attach_template(records: DataFrame, templates: DataFrame) -> DataFrame:
@@ -82,9 +132,9 @@ def attach_template(records: DataFrame, templates: DataFrame) -> DataFrame:
 
 
 def comparison_prompts(
-    records: DataFrame, trials: DataFrame, benchmarks: DataFrame, templates: DataFrame
+    records: DataFrame, benchmarks: DataFrame, templates: DataFrame
 ) -> DataFrame:
-    """The prompt that sets each page beside its region; ``benchmarks`` is ``benchmark_objects``.
+    """The prompt that sets each page beside its region, after :func:`attach_cohort`.
 
     The template is cut into parts before anything is inserted, so braces and slot names within the
     data are never mistaken for the template's own.
@@ -106,24 +156,24 @@ def comparison_prompts(
         .otherwise("ok")
     )
     return (
-        attach_template(attach_benchmark(records, trials, benchmarks), templates)
+        attach_template(attach_benchmark(records, benchmarks), templates)
         .withColumn("status", status)
         .select(*records.columns, "status", _if_ok(F.array_join(F.transform("parts", fill), "")))
     )
 
 
-def findings_json(findings: DataFrame, page: int) -> DataFrame:
-    """The few rows that one page's findings have per trial, as one JSON array."""
-    row = F.struct(*(name for name in findings.columns if name != "trial_id"))
-    rows = F.to_json(F.sort_array(F.collect_list(row)))
-    return findings.groupBy("trial_id").agg(F.lit(page).alias("page"), rows.alias("findings_json"))
+def analysis_json(analysis: DataFrame, name: str, pages: Sequence[int]) -> DataFrame:
+    """The few rows that an analysis has per trial, as a JSON ``member`` for each of the pages."""
+    row = F.struct(*analysis.drop("trial_id").columns)
+    member = F.concat(F.lit(f'"{name}":'), F.to_json(F.sort_array(F.collect_list(row))))
+    by_trial = analysis.groupBy("trial_id").agg(member.alias("member"))
+    return by_trial.withColumn("page", F.explode(F.lit(list(pages))))
 
 
-def with_findings(prompts: DataFrame, findings: DataFrame) -> DataFrame:
-    """End each prompt with its page's :func:`findings_json`, if it has any."""
-    grounded = F.concat("prompt", F.lit(FINDINGS_LEAD), "findings_json")
-    joined = prompts.join(findings, TRIAL_PAGE, "left")
-    return joined.withColumn("prompt", F.coalesce(grounded, "prompt")).drop("findings_json")
+def findings_json(analyses: DataFrame) -> DataFrame:
+    """All rows of :func:`analysis_json` for a trial's page, as one JSON object."""
+    members = F.array_join(F.sort_array(F.collect_list("member")), ",")
+    return analyses.groupBy(TRIAL_PAGE).agg(F.format_string("{%s}", members).alias("findings_json"))
 
 
 def page_request() -> Column:

@@ -1,14 +1,12 @@
-"""Checks that saved texts have the form that was asked for and quote only their source."""
+"""Checks that saved texts have the form that was asked for."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldbrief.domain import COMPARISON_KIND, FOLDER, PAGE_KIND, TRIAL_PAGE
-from fieldbrief.functions.columns import bind
-from fieldbrief.functions.prose import SECTIONS, headings_of, without_headings
-from fieldbrief.functions.text import figures, has_bullets, word_count
-from fieldbrief.operators.records import current_records
-from fieldbrief.operators.skew import broadcast_if_small, join_groups
+from fieldbrief.domain import COMPARISON_KIND, FOLDER
+from fieldbrief.functions.prose import SECTIONS, headings_of
+from fieldbrief.functions.text import has_bullets, word_count
+from fieldbrief.operators.skew import broadcast_if_small
 
 
 def check_form(texts: DataFrame, templates: DataFrame) -> DataFrame:
@@ -32,24 +30,3 @@ def check_form(texts: DataFrame, templates: DataFrame) -> DataFrame:
         )
         .withColumn("passed", F.expr("length_ok AND missing_sections = 0 AND NOT has_bullets"))
     )
-
-
-def check_grounding(texts: DataFrame, page_records: DataFrame) -> DataFrame:
-    """The figures in each page summary that appear nowhere in the page's current record.
-
-    Texts are reduced to their figures before they are shuffled.
-    """
-    quoted = texts.where(F.col("kind") == PAGE_KIND).select(
-        "file_id", *TRIAL_PAGE, figures(without_headings("text")).alias("quoted")
-    )
-    sources = current_records(page_records).where("record_json IS NOT NULL")
-    unsupported = bind(
-        F.array_intersect("quoted", figures("record_json")),
-        lambda supported: F.filter("quoted", lambda figure: ~F.array_contains(supported, figure)),
-    )
-    return (
-        join_groups(quoted, sources, TRIAL_PAGE, spread_by="file_id", salts=1)
-        .withColumn("figure", F.explode(unsupported))
-        .groupBy("file_id", "figure", *TRIAL_PAGE)
-        .agg(F.count("*").alias("mentions"))
-    )

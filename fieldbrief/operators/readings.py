@@ -104,8 +104,13 @@ def per_metric(
 def arm_means(
     plots: DataFrame, regimes: Mapping[str, str], metrics: Sequence[str] | None = None
 ) -> DataFrame:
-    """``readings`` and ``arm_mean`` per arm and metric."""
-    return per_metric(in_arms(plots, regimes), ARM, metrics, arm_mean="avg({})")
+    """``readings`` and ``arm_mean`` per arm and metric.
+
+    A trial's arms are brought together while their metrics are still packed, so that no work within
+    a trial has to shuffle the unpacked rows.
+    """
+    readings = distinct_readings(in_arms(plots, regimes), ARM, metrics)
+    return unpack_metrics(pack_metrics(readings, ARM, arm_mean="avg({})").repartition("trial_id"))
 
 
 def trial_means(plots: DataFrame) -> DataFrame:

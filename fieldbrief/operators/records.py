@@ -1,7 +1,7 @@
 """From versioned JSON page records to typed facts, and back.
 
 A record is a flat JSON object whose keys encode treatments (``NTC: 100%N_N_Percent``) and soil
-samples (``Sample_2_ID``). As facts, a new product or metric adds rows rather than columns, so the
+replicates by their number. As facts, a new product or metric adds rows rather than columns, so the
 same operators serve all pages.
 """
 
@@ -19,7 +19,7 @@ from fieldbrief.domain import (
     REDUCED,
     SETUP_PAGE,
     SOIL_PAGE,
-    SOIL_SAMPLES_PAGE,
+    SOIL_REPLICATES_PAGE,
     STAND_PAGE,
     TRIAL_PAGE,
 )
@@ -39,7 +39,7 @@ METRIC_SPELLINGS = {"": "stand", "yeild": "yield"}
 # The keys that hold a date as text.
 DATE_KEYS = {
     SETUP_PAGE: ("experiment__planting_date", "experiment__fertilizer_reduction_dates"),
-    SOIL_SAMPLES_PAGE: ("Sample Date", "Results Received"),
+    SOIL_REPLICATES_PAGE: ("Sample Date", "Results Received"),
 }
 
 # For records built from plots: each metric's page and key ending, and each page's regime labels.
@@ -54,7 +54,7 @@ _REGIME_LABELS = {
 }
 RECORD_METRICS = list(_RECORD_KEYS)
 
-_SAMPLE_KEY = r"(?s)^Sample_([1-9][0-9]{0,8})_(.+)"
+_REPLICATE_KEY = r"(?s)^Sample_([1-9][0-9]{0,8})_(.+)"
 
 
 def current_records(page_records: DataFrame, keys: Sequence[str] = TRIAL_PAGE) -> DataFrame:
@@ -120,21 +120,21 @@ def with_measures(entries: DataFrame) -> DataFrame:
 
 
 def page_facts(page_records: DataFrame, regimes: Mapping[str, str]) -> DataFrame:
-    """One typed fact per key of every current record, with its arm or sample if it has one."""
-    is_sample = F.col("product").isNull() & F.col("record_key").rlike(_SAMPLE_KEY)
+    """One typed fact per key of every current record, with its arm or replicate if it has one."""
+    is_replicate = F.col("product").isNull() & F.col("record_key").rlike(_REPLICATE_KEY)
 
-    def sample_part(group: int) -> Column:
-        return F.when(is_sample, F.regexp_extract("record_key", _SAMPLE_KEY, group))
+    def replicate_part(group: int) -> Column:
+        return F.when(is_replicate, F.regexp_extract("record_key", _REPLICATE_KEY, group))
 
     metric = F.coalesce(
-        translate("arm_metric", METRIC_SPELLINGS), "arm_metric", sample_part(2), "record_key"
+        translate("arm_metric", METRIC_SPELLINGS), "arm_metric", replicate_part(2), "record_key"
     )
     return with_measures(with_arms(record_entries(page_records), regimes)).select(
         *TRIAL_PAGE,
         "record_key",
         "product",
         "regime",
-        sample_part(1).cast("int").alias("sample_no"),
+        replicate_part(1).cast("int").alias("replicate_no"),
         metric.alias("metric"),
         "value",
         "text_value",
@@ -145,19 +145,19 @@ def page_facts(page_records: DataFrame, regimes: Mapping[str, str]) -> DataFrame
 
 def arm_facts(facts: DataFrame) -> DataFrame:
     """The facts that belong to a treatment arm."""
-    return facts.where("product IS NOT NULL").drop("sample_no")
+    return facts.where("product IS NOT NULL").drop("replicate_no")
 
 
-def sample_facts(facts: DataFrame) -> DataFrame:
-    """The measurements of numbered samples, each with its sample's laboratory ID."""
+def replicate_facts(facts: DataFrame) -> DataFrame:
+    """The measurements of numbered replicates, each with its replicate's laboratory ID."""
     is_id = F.col("metric") == "ID"
     given_id = F.when(is_id & (F.col("parse_status") != "missing"), strip("raw"))
-    sample = [*TRIAL_PAGE, "sample_no"]
+    replicate = [*TRIAL_PAGE, "replicate_no"]
     return (
-        facts.where("sample_no IS NOT NULL")
-        .withColumn("sample_id", F.max(given_id).over(Window.partitionBy(sample)))
+        facts.where("replicate_no IS NOT NULL")
+        .withColumn("replicate_id", F.max(given_id).over(Window.partitionBy(replicate)))
         .where(~is_id)
-        .select(*sample, "sample_id", "metric", "value", "parse_status")
+        .select(*replicate, "replicate_id", "metric", "value", "parse_status")
     )
 
 

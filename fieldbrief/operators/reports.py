@@ -8,20 +8,19 @@ from pyspark.sql import functions as F
 from fieldbrief.domain import FOLDER, KINDS, PAGE_KIND
 from fieldbrief.functions.chat import chat_request
 from fieldbrief.functions.columns import record
+from fieldbrief.functions.numeric import two_decimals
 from fieldbrief.functions.prose import sections_of
-from fieldbrief.models import Model
-from fieldbrief.operators.inference import complete
+from fieldbrief.operators.peers import peer_outliers, peer_position
+from fieldbrief.operators.readings import cohort_trial_means
 from fieldbrief.operators.skew import broadcast_if_small
-from fieldbrief.operators.texts import PAGE_ORDER, saved_texts, with_texts
+from fieldbrief.operators.texts import PAGE_ORDER, with_texts
 from fieldbrief.session import checkpointed
 
 # The fixed wording of a final-report request.
 PAGE_SEPARATOR = "\n\n=== END OF PAGE SUMMARY ===\n\n"
 FINAL_TASK = "Final Summarization"
 BLANK_LINE = "\n\n"
-
-# No model takes this much at once, and no task should have to hold more in a single value.
-MAX_FOLDER_BYTES = 256 * 1024 * 1024
+FACTS_HEADING = "Facts:"
 
 REPORT = ["trial_id", "style"]
 
@@ -32,56 +31,31 @@ def joined_in_order(text: Column, order: Sequence[str]) -> Column:
     return F.array_join(F.sort_array(slots)["text"], PAGE_SEPARATOR)
 
 
-def oversized_folders(pages: DataFrame, text: str, max_bytes: int = MAX_FOLDER_BYTES) -> DataFrame:
-    """The folders with over ``max_bytes`` of text, found without shuffling any of it.
-
-    There is at most one such folder per ``max_bytes`` of input, which at the default limit is few
-    enough to broadcast: 400,000 keys for 100 TB.
-    """
-    size = F.sum(F.octet_length(text) + len(PAGE_SEPARATOR))
-    flags = pages.groupBy(FOLDER).agg((size > max_bytes).alias("too_long"))
-    oversized = checkpointed(flags.where("too_long"))
-    return F.broadcast(oversized) if max_bytes >= MAX_FOLDER_BYTES else oversized
-
-
-def mark_too_long(pages: DataFrame, oversized: DataFrame) -> DataFrame:
-    """Add ``too_long``, which is true for the pages of :func:`oversized_folders`."""
-    return pages.join(oversized, FOLDER, "left").fillna({"too_long": False})
-
-
 def join_pages(
     pages: DataFrame, keys: Sequence[str], order: Sequence[str], *totals: Column
 ) -> DataFrame:
-    """Join each group's ``text`` in order, after :func:`mark_too_long`.
+    """Join all of each group's ``text`` in order, however long that makes it.
 
-    ``pages`` counts the texts. An empty text keeps its slot and a null one has none. A group that
-    is ``too_long`` keeps its row, with a null text; ``condense`` is the way to report on those.
+    ``pages`` counts the texts. An empty text keeps its slot and a null one has none.
     """
-    fits = ~F.col("too_long")
-    joined = F.when(fits, joined_in_order(F.when(fits, F.col("text")), order))
-    groups = pages.groupBy(*keys, "too_long")
-    return groups.agg(F.count("text").alias("pages"), joined.alias("text"), *totals)
+    joined = joined_in_order(F.col("text"), order)
+    return pages.groupBy(*keys).agg(F.count("text").alias("pages"), joined.alias("text"), *totals)
 
 
-def join_folders(files: DataFrame, oversized: DataFrame | None = None) -> DataFrame:
-    """Each folder's joined ``text`` and its ``status``: ``ok``, ``no_files`` or ``too_long``."""
-    if oversized is None:
-        oversized = oversized_folders(saved_texts(files), "content")
-    pages = with_texts(mark_too_long(files, oversized))
-    return _with_status(join_pages(pages, FOLDER, PAGE_ORDER), if_empty="no_files")
+def join_folders(files: DataFrame) -> DataFrame:
+    """Each folder's joined ``text`` and its ``status``: ``ok`` or ``no_files``."""
+    return _with_status(join_pages(with_texts(files), FOLDER, PAGE_ORDER), if_empty="no_files")
 
 
 def join_summaries(summaries: DataFrame) -> DataFrame:
     """:func:`join_folders` for a table of summaries, also counting ``pages_rejected``."""
     pages = summaries.withColumnRenamed("summary", "text")
-    marked = mark_too_long(pages, oversized_folders(pages, "text"))
     rejected = F.count_if(F.col("text").isNull()).alias("pages_rejected")
-    return _with_status(join_pages(marked, FOLDER, ["page"], rejected), if_empty="no_pages")
+    return _with_status(join_pages(pages, FOLDER, ["page"], rejected), if_empty="no_pages")
 
 
 def _with_status(joined: DataFrame, if_empty: str) -> DataFrame:
-    status = F.when(F.col("pages") == 0, if_empty).when(F.col("too_long"), "too_long")
-    return joined.withColumn("status", status.otherwise("ok")).drop("too_long")
+    return joined.withColumn("status", F.when(F.col("pages") == 0, if_empty).otherwise("ok"))
 
 
 def join_sections(texts: DataFrame, styles: DataFrame) -> DataFrame:
@@ -95,8 +69,7 @@ def join_sections(texts: DataFrame, styles: DataFrame) -> DataFrame:
         return F.length(F.array_join(f"{parts}.body", ""))
 
     pieces = (
-        mark_too_long(texts, oversized_folders(texts, "content"))
-        .withColumn("parts", sections_of("text"))
+        texts.withColumn("parts", sections_of("text"))
         .join(broadcast_if_small(styles.select("style", "kind", "dropped_sections")), "kind")
         .withColumn("kept", F.filter("parts", is_kept))
         .withColumn("text", F.array_join("kept.body", BLANK_LINE))
@@ -146,25 +119,38 @@ def final_request() -> Column:
     return F.when(F.col("status") == "ok", chat_request(task, system="system_message"))
 
 
-def write_reports(contexts: DataFrame, model: Model) -> DataFrame:
-    """Add the model's ``report`` for every context that is ``ok``; store the result before use."""
-    return complete(contexts, final_request(), model).withColumnRenamed("answer", "report")
-
-
-def standings(positions: DataFrame, outliers: DataFrame) -> DataFrame:
-    """Each trial's ``overall`` position, and its ``outliers`` in words."""
+def standings(plots: DataFrame, trials: DataFrame) -> DataFrame:
+    """Each trial's ``overall`` position among its peers, and its ``outliers`` in words."""
+    means = checkpointed(cohort_trial_means(plots, trials))
     listed = F.expr("listagg(metric || ' ' || side, '; ') WITHIN GROUP (ORDER BY metric)")
-    by_trial = outliers.groupBy("trial_id").agg(listed.alias("outliers"))
-    return positions.select("trial_id", "overall").join(by_trial, "trial_id", "full")
+    outliers = peer_outliers(means).groupBy("trial_id").agg(listed.alias("outliers"))
+    positions = peer_position(means).select("trial_id", "overall")
+    return checkpointed(positions.join(outliers, "trial_id", "full"))
 
 
-def with_standing(contexts: DataFrame, by_trial: DataFrame) -> DataFrame:
-    """End each context with the trial's row of :func:`standings`."""
+def with_standing(joined: DataFrame, by_trial: DataFrame) -> DataFrame:
+    """End each joined text with the trial's row of :func:`standings`."""
     standing = F.format_string("Overall: %s\nOutliers: %s", "overall", "outliers")
     return (
-        contexts.join(by_trial, "trial_id", "left")
+        joined.join(by_trial, "trial_id", "left")
         .fillna({"overall": "Unknown", "outliers": "none"})
-        .withColumn("context", F.concat("context", F.lit(BLANK_LINE), standing))
+        .withColumn("text", F.concat("text", F.lit(BLANK_LINE), standing))
+    )
+
+
+def with_facts(joined: DataFrame, fact_sheets: DataFrame) -> DataFrame:
+    """End each joined text with the trial's ``facts``: a line for each value on its fact sheet."""
+
+    def line(name: str, kind: str) -> Column:
+        value = two_decimals(name) if kind == "double" else F.col(name).cast("string")
+        return F.concat(F.lit(f"{name}: "), value)
+
+    lines = (line(*column) for column in fact_sheets.drop("trial_id").dtypes)
+    facts = F.concat_ws("\n", F.lit(FACTS_HEADING), *lines)
+    return (
+        joined.join(fact_sheets.select("trial_id", facts.alias("facts")), "trial_id", "left")
+        .fillna({"facts": FACTS_HEADING})
+        .withColumn("text", F.concat("text", F.lit(BLANK_LINE), "facts"))
     )
 
 

@@ -1,11 +1,12 @@
 """Joins and numbering that stay spread out when one group holds much of the data."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldbrief.session import checkpointed
+from fieldbrief.session import checkpointed, task_count
 
 MAX_BROADCAST_BYTES = 8 * 1024 * 1024
 
@@ -40,16 +41,17 @@ def join_groups(
     how: str = "inner",
     *,
     spread_by: str = "trial_id",
-    salts: int = 8,
+    salts: int | None = None,
 ) -> DataFrame:
     """Give each member the one row of its group, such as each trial its region's average.
 
     A window would send a whole group to one task, and so would a plain join, because adaptive
     execution does not split a join whose input comes straight from an aggregate. Salting spreads
     each group and leaves Spark free to split it further, or to broadcast ``groups`` once it has
-    measured them to be small. Where ``groups`` are too many to copy, a single salt leaves all the
-    splitting to Spark.
+    measured them to be small. The number of ``salts`` grows with the cluster; where ``groups`` are
+    too many to copy that often, pass a small one, which leaves more of the splitting to Spark.
     """
+    salts = salts or 4 * math.isqrt(task_count(members.sparkSession))
     # A nullable salt would put a filter into the scan of ``members`` alone, and Spark could then no
     # longer share that scan with ``groups``.
     salted = members.selectExpr("*", f"coalesce(pmod(hash({spread_by}), {salts:d}), 0) AS _salt")

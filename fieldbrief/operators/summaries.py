@@ -1,9 +1,5 @@
 """Asking for page summaries, and keeping a store of them current."""
 
-import logging
-import math
-from collections.abc import Callable
-from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,33 +9,11 @@ from fieldbrief.domain import KINDS, REPORT_PAGES, TRIAL_PAGE
 from fieldbrief.functions.columns import record
 from fieldbrief.models import Model
 from fieldbrief.operators.inference import complete
-from fieldbrief.operators.prompts import page_request
+from fieldbrief.operators.prompts import Prompter, page_request
 from fieldbrief.operators.records import current_records
 from fieldbrief.operators.texts import saved_texts
-from fieldbrief.sources.store import KeyedTable, materialized, pin_settings
-
-logger = logging.getLogger(__name__)
-
-# Adds ``status`` and ``prompt`` to current records; see ``fieldbrief.operators.prompts``.
-PromptBuilder = Callable[[DataFrame], DataFrame]
-
-# At some seconds per answer, this commits about once an hour.
-PAGES_PER_CONCURRENT_CALL = 500
-
-
-@dataclass(frozen=True)
-class RefreshReport:
-    """What one run of :func:`refresh_summaries` did."""
-
-    run_no: int
-    pages_stored: int
-    model_calls: int
-
-
-def summarize(prompts: DataFrame, model: Model) -> DataFrame:
-    """Add the model's ``summary`` to every page that has a prompt; store the result before use."""
-    answered = complete(prompts, page_request(), model)
-    return answered.withColumnRenamed("answer", "summary")
+from fieldbrief.operators.waves import RunReport, run_in_waves
+from fieldbrief.sources.store import KeyedTable
 
 
 def rejected_pages(summaries: DataFrame, *carried: str) -> DataFrame:
@@ -63,43 +37,31 @@ def read_all_kinds(spark: SparkSession, output: str) -> DataFrame:
 def refresh_summaries(
     page_records: DataFrame,
     store: KeyedTable,
-    build_prompts: PromptBuilder,
+    prompter: Prompter,
     model: Model,
     *,
     retry_failed: bool = False,
-    pages_per_commit: int | None = None,
-) -> RefreshReport:
+    keep_prompts: bool = False,
+) -> RunReport:
     """Bring a store keyed by trial and page up to date with a load of records.
 
     What is left to do follows from the store alone, so the same call resumes a stopped run, merges
     a new load, or does nothing for a load that it has seen. A page is ``inserted`` when new,
     ``updated`` when a later record differs, and ``reused``, at no cost, when a later record reads
-    the same. With ``retry_failed``, pages that were rejected or went unanswered are tried again.
-    Answers are committed about ``pages_per_commit`` at a time, which bounds what a stop can lose.
+    the same. With ``retry_failed``, pages that went unanswered are asked again, as are those whose
+    reason for rejection is gone.
     """
-    spark = page_records.sparkSession
-    pin_settings(spark, store.path, dry_run=model.is_stand_in)
-    stored = store.read() if store.exists() else None
-    run_no = 1 if stored is None else store.notes()["run_no"] + 1
+    stored = store.look_up(page_records) if store.exists() else None
     pending = _pending_pages(current_records(page_records), stored, retry_failed)
-    pages = pending.count()
-    model_calls = 0
-    if pages or stored is None:
-        per_commit = pages_per_commit or _pages_per_commit(spark, model)
-        for portion in _portions(pending, math.ceil(pages / per_commit)):
-            changes = _answer(portion, build_prompts, model).withColumn("run_no", F.lit(run_no))
-            merged = store.merge(changes, notes={"run_no": run_no})
-            model_calls += merged.agg(F.sum("attempts")).first()[0] or 0
-    logger.info("Run %d stored %d pages with %d model calls.", run_no, pages, model_calls)
-    return RefreshReport(run_no, pages, model_calls)
-
-
-def _pages_per_commit(spark: SparkSession, model: Model) -> float:
-    """A dry run has nothing to lose, so it commits once."""
-    if model.is_stand_in:
-        return math.inf
-    concurrent_calls = model.max_concurrent_calls or spark.sparkContext.defaultParallelism
-    return PAGES_PER_CONCURRENT_CALL * concurrent_calls
+    if retry_failed and stored is not None:
+        is_rejected_again = F.expr("record_id <=> earlier.record_id AND status = earlier.status")
+        pending = prompter(pending).where(~is_rejected_again).select(pending.columns)
+
+    def answer(wave: DataFrame) -> DataFrame:
+        answered = _answer(prompter.build(wave), model)
+        return answered if keep_prompts else answered.drop("prompt")
+
+    return run_in_waves(prompter.gather(pending), answer, store, model)
 
 
 def _pending_pages(records: DataFrame, stored: DataFrame | None, retry_failed: bool) -> DataFrame:
@@ -129,24 +91,15 @@ def _pending_pages(records: DataFrame, stored: DataFrame | None, retry_failed: b
     )
 
 
-def _portions(pending: DataFrame, count: int) -> list[DataFrame]:
-    """Split pages evenly into parts that can each be read without scanning the others."""
-    if count <= 1:
-        return [pending]
-    numbered = pending.withColumn("portion", F.pmod(F.xxhash64(*TRIAL_PAGE), count))
-    divided = materialized(numbered.hint("rebalance", "portion"), partition_by=["portion"])
-    return [divided.where(F.col("portion") == portion) for portion in range(count)]
-
-
-def _answer(pending: DataFrame, build_prompts: PromptBuilder, model: Model) -> DataFrame:
+def _answer(prompts: DataFrame, model: Model) -> DataFrame:
     is_reused = F.col("outcome") == "reused"
-    prompts = build_prompts(pending).withColumn("prompt", F.when(~is_reused, F.col("prompt")))
+    answered = complete(prompts, F.when(~is_reused, page_request()), model)
     results = (
         F.when(is_reused, F.col(f"earlier.{name}")).otherwise(F.col(name)).alias(name)
         for name in ("status", "summary", "error")
     )
-    return summarize(prompts, model).select(
-        *TRIAL_PAGE, "record_id", "record_digest", *results, "attempts", "outcome"
+    return answered.withColumnRenamed("answer", "summary").select(
+        *TRIAL_PAGE, "record_id", "record_digest", "prompt", *results, "attempts", "outcome"
     )
 
 

@@ -7,6 +7,7 @@ from fieldbrief.domain import FOLDER
 from fieldbrief.functions.prose import sections_of, statements_of
 from fieldbrief.functions.text import single_spaced, strip, unix_newlines
 from fieldbrief.operators.skew import MAX_GROUP_ROWS, has_hot_group, number_rows
+from fieldbrief.session import checkpointed
 
 # The name of a page's saved text, and the page of any other text file, which sorts last.
 FILE_NAME = "page%s_page_summary.txt"
@@ -16,9 +17,6 @@ UNNUMBERED_PAGE = 9999
 PAGE_ORDER = ["page", "file_name"]
 READING_ORDER = [*PAGE_ORDER, "position"]
 
-# A typical figure, by which a count of files tells whether a folder has too many statements.
-_STATEMENTS_PER_FILE = 20
-
 
 def is_text_file() -> Column:
     """Whether the file counts as a saved text."""
@@ -89,17 +87,16 @@ def first_statements(texts: DataFrame) -> DataFrame:
     )
 
 
-def number_statements(
-    statements: DataFrame, texts: DataFrame, max_group_rows: int = MAX_GROUP_ROWS
-) -> DataFrame:
+def number_statements(statements: DataFrame, max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
     """Add ``statement_no``, which counts each folder's statements in reading order."""
-    is_skewed = has_hot_group(texts, FOLDER, max_group_rows // _STATEMENTS_PER_FILE)
+    statements = checkpointed(statements)
+    is_skewed = has_hot_group(statements, FOLDER, max_group_rows)
     return _number_in_folders(statements, READING_ORDER, "statement_no", is_skewed)
 
 
 def dedupe_statements(texts: DataFrame, max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
     """Each folder's statements in reading order, without repeats."""
-    return number_statements(first_statements(texts), texts, max_group_rows).select(
+    return number_statements(first_statements(texts), max_group_rows).select(
         *FOLDER, "statement_no", "page", "statement", "occurrences"
     )
 

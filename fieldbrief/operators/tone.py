@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fieldbrief.functions.columns import record
 from fieldbrief.functions.prose import without_headings
 from fieldbrief.functions.text import FIGURE, find_all, first_match, fold_ascii_case, word_count
 from fieldbrief.operators.skew import broadcast_if_small
@@ -15,75 +16,129 @@ TONE_CUES = {
     "persuasive": "dealers?|persuasive|marketing|sales|benefits?",
 }
 
-# The vocabulary that gives a report its tone.
+# The vocabulary that gives a report its tone. Sales talk urges or promises; praise only approves.
 LEXICONS = {
     "sales": (
-        "account team|lead with|walk the grower|talking points?|sales pitch|value proposition"
-        "|offer a follow-up|buy|order now|invest|profits?|boosts?|unlocks?|impressive|outstanding"
-        "|exceptional|excellent|encouraging|compelling|winning|superior|opportunity"
+        "buy|order (?:now|today)|act now|sign up|(?:call|ask|contact|visit) (?:us|your \\w+)"
+        "|(?:do not|don't) (?:miss|wait)|must.have|limited.time|you(?:'ll| will) love|invest"
+        "|your (?:returns?|profits?|bottom line|yields?|farm)|soars?|skyrockets?|unlocks?"
+        "|maximi[sz]e|pays for itself|value proposition|sales pitch|talking points?|lead with"
+        "|amazing|fantastic|incredible|spectacular|phenomenal|stunning|best.in.class"
+    ),
+    "praise": (
+        "excellent|outstanding|exceptional|impressive|remarkable|superb|superior|compelling"
+        "|encouraging|exciting|powerful|proven|winning|wonderful|boosts?|profits?|opportunity"
+    ),
+    "hype": (
+        "guarantee[sd]?|miracle|revolutionary|game.chang(?:er|ing)|unbeatable|unmatched|risk.free"
+        "|foolproof|always works|works every time"
     ),
-    "hype": "guarantee[sd]?|miracle|revolutionary|game.chang(?:er|ing)|unbeatable|risk.free",
     "hedges": (
         "may|might|could|perhaps|possibly|unclear|uncertain|inconclusive|although|not enough"
-        "|blurs the picture|would show whether"
+        "|seems?|appears?|tentative|preliminary|whether"
     ),
     "standing": (
-        "(?:above|below|better than|worse than|ahead of|behind|in line with|as well as|on par with)"
-        " (?:the |its )?(?:regional |state )?(?:average|region|peers|benchmark)"
+        "(?:above|below|(?:better|worse|higher|lower) than|ahead of|behind|exceeded|trailed"
+        "|outperformed|in line with|as well as|on par with)[ -](?:the |its )?"
+        "(?:regional |state )?(?:average|region|peers|benchmark)"
     ),
 }
+_DENIABLE = ("sales", "praise", "hype")
+_NEGATION = r"\b(?:not|no|never|without|nor|cannot|\w+n't)(?! (?:miss|wait|only|just)\b)"
+_DENIED = rf"{_NEGATION}(?: [\w-]+){{1,3}}"
 
-# Limits per 100 words.
+# Limits per 100 words. Praise counts half as much as sales talk, and one word of it is no fault.
 MAX_NEUTRAL_SALES = 0.25
 MAX_PERSUASIVE_HEDGES = 2.0
 MIN_QUANTIFIED_FIGURES = 2.0
 
 
 def measure_tone(reports: DataFrame) -> DataFrame:
-    """Replace each ``report`` by its ``words``, its ``figures`` and its terms from each lexicon."""
-    terms = {name: find_all("report", rf"\b(?:{words})\b") for name, words in LEXICONS.items()}
-    counts = {"words": word_count("report"), "figures": F.regexp_count("report", F.lit(FIGURE))}
-    prose = reports.withColumn("report", fold_ascii_case(without_headings("report")))
-    return prose.withColumns({**counts, **terms}).drop("report")
-
-
-def for_every_style(measured: DataFrame, styles: DataFrame) -> DataFrame:
-    """Repeat reports whose ``style`` was not recorded, once for each of the few styles."""
-    names = styles.agg(F.collect_list("style")).scalar()
-    return measured.withColumn("style", names).withColumn("style", F.explode("style"))
-
-
-def check_tone(measured: DataFrame, styles: DataFrame) -> DataFrame:
-    """Flag the rows of :func:`measure_tone` that miss the brief of their ``style``.
+    """Replace each ``report`` by its ``words``, its terms from each lexicon and their rates.
 
-    ``problem`` names what is wrong, and ``evidence`` lists the words that show it.
+    Sales talk, praise and hype that a negation denies, as in "not guaranteed", do not count.
     """
 
     def per_100_words(count: Column) -> Column:
         return 100 * count / F.greatest("words", F.lit(1))
 
-    def asks(tone: str, condition: Column) -> Column:
-        return (F.col("tone") == tone) & condition
-
-    tones = styles.select("style", first_match("prompt", TONE_CUES).alias("tone"))
+    terms = {
+        name: find_all("affirmed" if name in _DENIABLE else "report", rf"\b(?:{words})\b")
+        for name, words in LEXICONS.items()
+    }
     rates = {
-        "sales_rate": per_100_words(F.size("sales")),
+        "sales_rate": per_100_words(_sales_weight()),
         "hedge_rate": per_100_words(F.size("hedges")),
-        "figure_rate": per_100_words(F.col("figures")),
+        "figure_rate": per_100_words(F.regexp_count("report", F.lit(FIGURE))),
     }
-    problem = (
-        F.when(F.size("hype") > 0, "overclaiming")
-        .when(asks("neutral", F.col("sales_rate") > MAX_NEUTRAL_SALES), "sales_language")
-        .when(asks("persuasive", F.col("hedge_rate") > MAX_PERSUASIVE_HEDGES), "too_hedged")
-        .when(asks("quantified", F.col("figure_rate") < MIN_QUANTIFIED_FIGURES), "too_few_figures")
-        .when(asks("verdict", F.size("standing") == 0), "no_verdict")
-    )
-    terms = "map('overclaiming', hype, 'sales_language', sales, 'too_hedged', hedges)[problem]"
     return (
-        measured.join(broadcast_if_small(tones), "style")
+        reports.withColumn("report", fold_ascii_case(without_headings("report")))
+        .withColumn("affirmed", F.regexp_replace("report", _DENIED, " "))
+        .withColumns({"words": word_count("report"), **terms})
         .withColumns(rates)
+        .drop("report", "affirmed")
+    )
+
+
+def check_tone(measured: DataFrame, styles: DataFrame) -> DataFrame:
+    """Hold each row of :func:`measure_tone` against one brief, and flag it if it misses that.
+
+    The brief is that of the row's ``style`` if it names a known one, or else that of the style
+    which fits the report best. ``problem`` says what is wrong, ``evidence`` lists the words that
+    show it, and ``unfit_for`` names every tone that the report would miss.
+    """
+    briefs = styles.select("style", first_match("prompt", TONE_CUES).alias("tone"))
+    first_style_of = dict(briefs.dropna().groupBy("tone").agg(F.min("style")).collect())
+    if "style" in measured.columns:
+        known = broadcast_if_small(briefs.select("style", F.struct("style", "tone").alias("own")))
+        measured = measured.join(known, "style", "left").drop("style")
+    else:
+        measured = measured.withColumn("own", F.lit(None).cast("struct<style string, tone string>"))
+
+    faults = _faults()
+    by_fit = (
+        F.when(condition, record(style=F.lit(first_style_of[tone]), tone=F.lit(tone)))
+        for tone, condition in _preferences(faults)
+        if tone in first_style_of
+    )
+    problem = F.when(F.size("hype") > 0, "overclaiming")
+    for tone, (name, is_missed) in faults.items():
+        problem = problem.when((F.col("tone") == tone) & is_missed, name)
+    unfit = (F.when(is_missed, tone) for tone, (_, is_missed) in faults.items())
+    terms = F.expr(
+        """CASE problem WHEN 'overclaiming' THEN hype WHEN 'sales_language' THEN sales || praise
+                        WHEN 'too_hedged' THEN hedges END"""
+    )
+    return (
+        measured.select("*", F.inline(F.array(F.coalesce("own", *by_fit))))
         .withColumn("problem", problem)
-        .withColumn("evidence", F.array_join(F.sort_array(F.array_distinct(F.expr(terms))), "; "))
+        .withColumn("evidence", F.array_join(F.sort_array(F.array_distinct(terms)), "; "))
         .withColumn("is_flagged", F.col("problem").isNotNull())
-        .drop("figures", *LEXICONS)
+        .withColumn("unfit_for", F.concat_ws(", ", *unfit))
+        .drop("own", *LEXICONS)
     )
+
+
+def _sales_weight() -> Column:
+    return F.size("sales") + F.size("praise") / 2
+
+
+def _faults() -> dict[str, tuple[str, Column]]:
+    """For each tone, the name of the way to miss it and whether the report does."""
+    sells = (F.col("sales_rate") > MAX_NEUTRAL_SALES) & (_sales_weight() >= 1)
+    return {
+        "neutral": ("sales_language", sells),
+        "persuasive": ("too_hedged", F.col("hedge_rate") > MAX_PERSUASIVE_HEDGES),
+        "quantified": ("too_few_figures", F.col("figure_rate") < MIN_QUANTIFIED_FIGURES),
+        "verdict": ("no_verdict", F.size("standing") == 0),
+    }
+
+
+def _preferences(faults: dict[str, tuple[str, Column]]) -> list[tuple[str, Column]]:
+    """Tones and when to choose each: the most telling first, and any as a last resort."""
+    meets = {tone: ~is_missed for tone, (_, is_missed) in faults.items()}
+    return [
+        ("persuasive", ~meets["neutral"] & meets["persuasive"]),
+        *((tone, meets[tone]) for tone in ("verdict", "quantified", "neutral", "persuasive")),
+        *((tone, F.lit(True)) for tone in faults),
+    ]

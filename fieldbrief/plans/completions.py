@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from fieldbrief.functions.chat import chat_request
 from fieldbrief.models import Model, ModelClient
-from fieldbrief.models.stand_ins import FALLIBLE_MODEL, REPLAY_ROUTES
+from fieldbrief.models.stand_ins import FALLIBLE_MODEL, REPLAY_ROUTES, stand_in
 from fieldbrief.operators import inference
 from fieldbrief.operators.reports import preview
+from fieldbrief.operators.waves import complete_into, run_in_waves
 from fieldbrief.session import new_folder
-from fieldbrief.sources.store import StoredTable
+from fieldbrief.sources.store import KeyedTable
 from fieldbrief.sources.tables import Source, TrialData
 
 
@@ -20,9 +21,9 @@ def generate_completions(
 ) -> DataFrame:
     """Send every saved file through the model; a failed call becomes a row, not a stopped run."""
     files = TrialData(spark, source).summary_files.select("file_id", "content")
-    replies = inference.complete(files, chat_request("content"), model)
-    table = StoredTable(spark, output or new_folder(spark, "completions"))
-    return table.write(replies.selectExpr("file_id", "status", "answer AS reply", "error"))
+    store = KeyedTable(spark, output or new_folder(spark, "completions"), ["file_id"])
+    replies = complete_into(store, files, chat_request("content"), model, answer_as="reply")
+    return replies.select("file_id", "status", "reply", "error")
 
 
 def generate_with_fallback(
@@ -33,15 +34,23 @@ def generate_with_fallback(
 ) -> DataFrame:
     """Replay every logged request along the routes in order, recording which one answered."""
     requests = inference.first_logged_calls(TrialData(spark, source).model_calls)
-    calls = inference.call_model(requests, F.struct(*requests.columns), Model(routes))
-    status = "nvl2(backend, 'ok', 'failed') AS status"
-    outcomes = calls.selectExpr("request_id", "attempts", status, "backend", "body", "error")
-    return StoredTable(spark, output or new_folder(spark, "calls")).write(outcomes)
+    store = KeyedTable(spark, output or new_folder(spark, "calls"), ["request_id"])
+    model = stand_in(*routes)
+
+    def replay(wave: DataFrame) -> DataFrame:
+        calls = inference.call_model(wave, F.struct(*wave.columns), model)
+        status = "nvl2(backend, 'ok', 'failed') AS status"
+        return calls.selectExpr("request_id", "attempts", status, "backend", "body", "error")
+
+    pending = requests.join(store.read(), store.keys, "anti") if store.exists() else requests
+    run_in_waves(pending, replay, store, model)
+    return store.read().drop("run_no")
 
 
 def extract_completions(spark: SparkSession, source: Source) -> DataFrame:
     """Pull the answer out of every logged reply, and flag failed, empty and unknown ones."""
-    return inference.logged_answers(TrialData(spark, source).model_calls, "request_id")
+    answers = inference.logged_answers(TrialData(spark, source).model_calls, "request_id")
+    return answers.dropDuplicates(["call_id"])
 
 
 def preview_reports(spark: SparkSession, source: Source, max_chars: int = 5_000) -> DataFrame:

@@ -1,9 +1,16 @@
 """Jobs that work out the findings of each of the nine report pages."""
 
+from collections.abc import Callable
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldbrief import domain
-from fieldbrief.operators import findings
+from fieldbrief.operators import findings, prompts
+from fieldbrief.operators.benchmarks import nitrogen_benchmarks
+from fieldbrief.plans.standings import limiting_factor
+from fieldbrief.plans.treatments import nutrient_totals
+from fieldbrief.session import checkpointed, side_by_side
 from fieldbrief.sources.tables import Source, TrialData
 
 
@@ -31,10 +38,17 @@ def fertilizer_program_findings(spark: SparkSession, source: Source) -> DataFram
     return findings.fertilizer_program(data.page_records, data.trials, data.regimes)
 
 
-def soil_sample_findings(spark: SparkSession, source: Source) -> DataFrame:
-    """Give the mean and spread of each trial's soil samples, and their gap from the region."""
+def soil_replicate_findings(spark: SparkSession, source: Source) -> DataFrame:
+    """Give the mean and spread of each trial's soil replicates against the saved averages."""
+    data = TrialData(spark, source)
+    files = data.comparative_files
+    return findings.soil_replicates(data.page_records, data.trials, files, data.regimes)
+
+
+def soil_replicate_spread(spark: SparkSession, source: Source) -> DataFrame:
+    """Tell in percent how much each trial's soil varies, and how far it lies from its peers'."""
     data = TrialData(spark, source)
-    return findings.soil_samples(data.page_records, data.trials, data.regimes)
+    return findings.soil_spread(data.page_records, data.trials, data.regimes)
 
 
 def stand_count_findings(spark: SparkSession, source: Source) -> DataFrame:
@@ -61,14 +75,37 @@ def harvest_findings(spark: SparkSession, source: Source) -> DataFrame:
     return findings.harvest(data.page_records, data.trials, data.regimes)
 
 
-FINDINGS_BY_PAGE = {
-    domain.SETUP_PAGE: trial_setup_findings,
-    domain.SOIL_PAGE: soil_fertility_findings,
-    domain.TISSUE_PAGE: tissue_status_findings,
-    domain.FERTILIZER_PAGE: fertilizer_program_findings,
-    domain.SOIL_SAMPLES_PAGE: soil_sample_findings,
-    domain.STAND_PAGE: stand_count_findings,
-    domain.FRESH_WEIGHT_PAGE: early_vigor_findings,
-    domain.TISSUE_BY_ARM_PAGE: tissue_treatment_findings,
-    domain.HARVEST_PAGE: harvest_findings,
-}
+def page_findings(spark: SparkSession, source: Source, plot_benchmark: bool = False) -> DataFrame:
+    """Gather all analyses that bear on each trial's page into one JSON object for its prompt.
+
+    With ``plot_benchmark``, the region's nitrogen cut is that of the plot table.
+    """
+    data = TrialData(spark, source)
+    nitrogen = nitrogen_benchmarks(data.plots) if plot_benchmark else None
+
+    def job(function: Callable[[SparkSession, Source], DataFrame]) -> Callable[[], DataFrame]:
+        return partial(function, spark, source)
+
+    strategy = partial(findings.trial_setup, data.page_records, data.trials, nitrogen)
+    harvest = harvest_findings(spark, source)
+    analyses = {
+        "nitrogen_strategy": (strategy, [domain.SETUP_PAGE, domain.TISSUE_PAGE]),
+        "fertility": (job(soil_fertility_findings), [domain.SOIL_PAGE]),
+        "tissue": (job(tissue_status_findings), [domain.TISSUE_PAGE]),
+        "program": (job(fertilizer_program_findings), [domain.FERTILIZER_PAGE]),
+        "sources_and_timings": (job(nutrient_totals), [domain.FERTILIZER_PAGE]),
+        "replicates": (job(soil_replicate_findings), [domain.SOIL_REPLICATES_PAGE]),
+        "stand": (job(stand_count_findings), [domain.STAND_PAGE]),
+        "limiting_factor": (job(limiting_factor), [domain.SOIL_PAGE, domain.STAND_PAGE]),
+        "vigor": (job(early_vigor_findings), [domain.FRESH_WEIGHT_PAGE]),
+        "tissue_by_arm": (job(tissue_treatment_findings), [domain.TISSUE_BY_ARM_PAGE]),
+        "arms": (lambda: harvest, [domain.HARVEST_PAGE]),
+        "spread": (partial(findings.harvest_spread, harvest), [domain.HARVEST_PAGE]),
+    }
+
+    def as_json(name: str) -> DataFrame:
+        analyse, pages = analyses[name]
+        return checkpointed(prompts.analysis_json(analyse(), name, pages))
+
+    parts = side_by_side(spark, as_json, list(analyses))
+    return prompts.findings_json(reduce(DataFrame.unionByName, parts))

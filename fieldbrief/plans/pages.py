@@ -1,18 +1,16 @@
 """Jobs that have a model summarize each report page and compare it with the region."""
 
-from functools import partial, reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldbrief.domain import COMPARISON_KIND, PAGE_KIND, REPORT_PAGES, TRIAL_PAGE
+from fieldbrief.domain import COMPARISON_KIND, PAGE_KIND, TRIAL_PAGE
 from fieldbrief.models import Model
 from fieldbrief.models.stand_ins import PAGE_MODEL
 from fieldbrief.operators import prompts, summaries
 from fieldbrief.operators.configs import page_configs
 from fieldbrief.operators.records import current_records
-from fieldbrief.plans.findings import FINDINGS_BY_PAGE
-from fieldbrief.session import checkpointed, new_folder, side_by_side
+from fieldbrief.plans.findings import page_findings
+from fieldbrief.session import checkpointed, new_folder
 from fieldbrief.sources.store import KeyedTable, StoredTable
 from fieldbrief.sources.tables import Source, TrialData
 
@@ -30,9 +28,7 @@ def build_page_prompts(spark: SparkSession, source: Source) -> DataFrame:
 def build_comparison_prompts(spark: SparkSession, source: Source) -> DataFrame:
     """Show the comparison prompt that each page would be sent with, or why it has none."""
     data = TrialData(spark, source)
-    records = current_records(data.page_records)
-    benchmarks = prompts.benchmark_objects(data.comparative_files)
-    bound = prompts.comparison_prompts(records, data.trials, benchmarks, data.comparison_templates)
+    bound = _comparison_prompter(data)(current_records(data.page_records))
     return bound.select(*_RECORD, "status", "prompt")
 
 
@@ -60,27 +56,26 @@ def summarize_pages(
     spark: SparkSession, source: Source, output: str | None = None, model: Model = PAGE_MODEL
 ) -> DataFrame:
     """Summarize every page of every trial, storing the ``summaries`` and the ``rejects``."""
-    return _ask_and_store(build_page_prompts(spark, source), model, output)
+    data = TrialData(spark, source)
+    prompter = prompts.summary_prompter(page_configs(data.config_files))
+    return _ask_and_store(data, prompter, model, output)
 
 
 def compare_pages(
     spark: SparkSession, source: Source, output: str | None = None, model: Model = PAGE_MODEL
 ) -> DataFrame:
     """Compare every page with its region, storing the ``summaries`` and the ``rejects``."""
-    return _ask_and_store(build_comparison_prompts(spark, source), model, output)
+    data = TrialData(spark, source)
+    return _ask_and_store(data, _comparison_prompter(data), model, output)
 
 
 def compare_pages_with_findings(
     spark: SparkSession, source: Source, output: str | None = None, model: Model = PAGE_MODEL
 ) -> DataFrame:
     """Compare pages with their findings worked out beforehand, so the model only words them."""
-
-    def findings_of(page: int) -> DataFrame:
-        return checkpointed(prompts.findings_json(FINDINGS_BY_PAGE[page](spark, source), page))
-
-    findings = reduce(DataFrame.unionByName, side_by_side(spark, findings_of, REPORT_PAGES))
-    grounded = prompts.with_findings(build_comparison_prompts(spark, source), findings)
-    return _ask_and_store(grounded, model, output)
+    data = TrialData(spark, source)
+    prompter = _comparison_prompter(data, checkpointed(page_findings(spark, source)))
+    return _ask_and_store(data, prompter, model, output)
 
 
 def refresh_page_summaries(
@@ -93,10 +88,9 @@ def refresh_page_summaries(
     """Resume or update the stored summaries, asking the model only about new and changed pages."""
     data = TrialData(spark, source)
     store = KeyedTable(spark, output or new_folder(spark, "page-summaries"), TRIAL_PAGE)
-    build_prompts = partial(prompts.page_prompts, configs=page_configs(data.config_files))
-    summaries.refresh_summaries(
-        data.page_records, store, build_prompts, model, retry_failed=retry_failed
-    )
+    prompter = prompts.summary_prompter(page_configs(data.config_files))
+    records = data.page_records
+    summaries.refresh_summaries(records, store, prompter, model, retry_failed=retry_failed)
     return store.read()
 
 
@@ -112,9 +106,20 @@ def _prompts_of_both_kinds(spark: SparkSession, source: Source) -> DataFrame:
     return plain.unionByName(compared)
 
 
-def _ask_and_store(bound: DataFrame, model: Model, output: str | None) -> DataFrame:
-    spark = bound.sparkSession
-    output = output or new_folder(spark, "summaries")
-    stored = StoredTable(spark, f"{output}/summaries").write(summaries.summarize(bound, model))
-    StoredTable(spark, f"{output}/rejects").write(summaries.rejected_pages(stored))
+def _comparison_prompter(data: TrialData, findings: DataFrame | None = None) -> prompts.Prompter:
+    benchmarks = prompts.benchmark_objects(data.comparative_files)
+    return prompts.comparison_prompter(data.trials, benchmarks, data.comparison_templates, findings)
+
+
+def _ask_and_store(
+    data: TrialData, prompter: prompts.Prompter, model: Model, output: str | None
+) -> DataFrame:
+    """Running again with the same ``output`` asks only about new, changed and unanswered pages."""
+    output = output or new_folder(data.spark, "summaries")
+    store = KeyedTable(data.spark, f"{output}/summaries", TRIAL_PAGE)
+    summaries.refresh_summaries(
+        data.page_records, store, prompter, model, retry_failed=True, keep_prompts=True
+    )
+    stored = store.read()
+    StoredTable(data.spark, f"{output}/rejects").write(summaries.rejected_pages(stored))
     return stored.select(*_RECORD, "status", "prompt", "summary")

@@ -8,7 +8,7 @@ from fieldbrief.sources.tables import Source, TrialData
 
 
 def ingest_page_facts(spark: SparkSession, source: Source) -> DataFrame:
-    """Turn every key of every current record into a typed fact, with its arm or sample."""
+    """Turn every key of every current record into a typed fact, with its arm or replicate."""
     return _facts(TrialData(spark, source)).drop("raw")
 
 
@@ -17,9 +17,9 @@ def unpivot_treatments(spark: SparkSession, source: Source) -> DataFrame:
     return records.arm_facts(_facts(TrialData(spark, source))).drop("raw")
 
 
-def unpivot_samples(spark: SparkSession, source: Source) -> DataFrame:
-    """Give one row per soil sample and measure, with the sample's laboratory ID."""
-    return records.sample_facts(_facts(TrialData(spark, source)))
+def unpivot_replicates(spark: SparkSession, source: Source) -> DataFrame:
+    """Give one row per soil replicate and measure, with the replicate's laboratory ID."""
+    return records.replicate_facts(_facts(TrialData(spark, source)))
 
 
 def measure_quality_report(spark: SparkSession, source: Source) -> DataFrame:
@@ -28,7 +28,7 @@ def measure_quality_report(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def normalize_dates(spark: SparkSession, source: Source) -> DataFrame:
-    """Type the planting, fertilizer and soil-sample dates, which records hold as text."""
+    """Type the planting, fertilizer and soil-replicate dates, which records hold as text."""
     return records.normalize_dates(TrialData(spark, source).page_records)
 
 

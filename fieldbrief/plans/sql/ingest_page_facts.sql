@@ -1,7 +1,7 @@
 -- uses: record_entries
-SELECT trial_id, page, record_key, product, regime, sample_no,
+SELECT trial_id, page, record_key, product, regime, replicate_no,
        CASE arm_metric WHEN '' THEN 'stand' WHEN 'yeild' THEN 'yield'
-            ELSE coalesce(arm_metric, sample_metric, record_key) END AS metric,
+            ELSE coalesce(arm_metric, replicate_metric, record_key) END AS metric,
        number AS value,
        if(number IS NULL AND text NOT IN ('', 'N/A', 'No Rating'), text, NULL) AS text_value,
        CASE WHEN number IS NOT NULL THEN 'number'

@@ -1,5 +1,5 @@
 -- uses: current_records
--- One row per key of a current record, with its number, and its arm or sample.
+-- One row per key of a current record, with its number, and its arm or replicate.
 WITH members AS (
     SELECT trial_id, page, member.key AS record_key,
            regexp_replace(member.value ->> '$', '^[\s\v\x{85}\pZ]+|[\s\v\x{85}\pZ]+$', '', 'g')
@@ -17,6 +17,6 @@ SELECT *,
        CASE WHEN regexp_full_match(text, '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?')
                  AND isfinite(try_cast(text AS DOUBLE)) THEN try_cast(text AS DOUBLE) END AS number,
        regexp_extract(record_key, '(?s)^Sample_([1-9][0-9]{0,8})_(.+)', ['no', 'metric']) AS part,
-       if(product IS NULL, try_cast(part['no'] AS INTEGER), NULL) AS sample_no,
-       if(sample_no IS NULL, NULL, part['metric']) AS sample_metric
+       if(product IS NULL, try_cast(part['no'] AS INTEGER), NULL) AS replicate_no,
+       if(replicate_no IS NULL, NULL, part['metric']) AS replicate_metric
 FROM members LEFT JOIN arm_keys USING (record_key)

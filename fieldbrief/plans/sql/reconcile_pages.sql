@@ -5,7 +5,7 @@ WITH checks (check_name, page, record_key, allowance) AS (
            ('full_rate', 1, 'experiment__fertilizer_total_n_lba_pos_ctl_avg', 0.5)
 ), details AS (
     SELECT trial_id, 'nitrate' AS check_name, number FROM record_entries
-    WHERE page = 6 AND sample_metric = 'Total_Nitrate_lbs'
+    WHERE page = 6 AND replicate_metric = 'Total_Nitrate_lbs'
     UNION ALL
     SELECT trial_id, 'tissue_n', number FROM arm_numbers WHERE page = 10 AND metric = 'N_Percent'
     UNION ALL

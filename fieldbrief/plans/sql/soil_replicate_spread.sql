@@ -1,11 +1,11 @@
 -- uses: record_entries, trial_cohorts
 WITH fields AS (
-    SELECT trial_id, sample_metric AS metric, count(*) AS samples, avg(number) AS site_mean,
+    SELECT trial_id, replicate_metric AS metric, count(*) AS replicates, avg(number) AS site_mean,
            max(number) - min(number) AS spread,
            100 * spread / nullif(abs(site_mean), 0) AS spread_pct
     FROM record_entries
-    WHERE page = 6 AND sample_metric != 'ID' AND number IS NOT NULL
-    GROUP BY trial_id, sample_metric
+    WHERE page = 6 AND replicate_metric != 'ID' AND number IS NOT NULL
+    GROUP BY trial_id, replicate_metric
 )
 SELECT fields.*,
        if(state IS NULL, NULL, 100 * (site_mean / nullif(avg(site_mean) OVER region, 0) - 1))

@@ -1,2 +1,2 @@
 -- uses: ingest_page_facts
-SELECT * EXCLUDE (sample_no) FROM ingest_page_facts WHERE product IS NOT NULL
+SELECT * EXCLUDE (replicate_no) FROM ingest_page_facts WHERE product IS NOT NULL

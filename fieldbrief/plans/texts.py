@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldbrief.domain import FOLDER
-from fieldbrief.functions.chat import ANSWER_PATHS
-from fieldbrief.operators import quality, texts, tone
+from fieldbrief.operators import grounding, quality, texts, tone
 from fieldbrief.operators.claims import check_claims
-from fieldbrief.operators.inference import logged_answers
+from fieldbrief.operators.inference import logged_reports
 from fieldbrief.operators.paraphrases import merge_paraphrases
 from fieldbrief.operators.skew import use_all_cores
 from fieldbrief.sources.tables import Source, TrialData
@@ -42,7 +41,20 @@ def check_output_contract(spark: SparkSession, source: Source) -> DataFrame:
 def check_grounding(spark: SparkSession, source: Source) -> DataFrame:
     """List the figures in each page summary that its source record does not contain."""
     data = TrialData(spark, source)
-    return quality.check_grounding(_texts(data), data.page_records)
+    return grounding.check_grounding(_texts(data), data.page_records)
+
+
+def trace_comparison_figures(spark: SparkSession, source: Source) -> DataFrame:
+    """Trace each figure in the saved comparisons to the record, the region or a gap of the two."""
+    data = TrialData(spark, source)
+    files = data.comparative_files
+    return grounding.trace_figures(_texts(data), data.page_records, data.trials, files)
+
+
+def audit_final_reports(spark: SparkSession, source: Source) -> DataFrame:
+    """Name the figures in each logged final report that none of its trial's summaries holds."""
+    data = TrialData(spark, source)
+    return grounding.audit_reports(logged_reports(data.model_calls), _texts(data))
 
 
 def check_report_claims(spark: SparkSession, source: Source) -> DataFrame:
@@ -55,13 +67,14 @@ def check_report_claims(spark: SparkSession, source: Source) -> DataFrame:
 def check_report_tone(spark: SparkSession, source: Source) -> DataFrame:
     """Flag logged final reports whose tone misses a brief, such as sales talk in a neutral one.
 
-    The call log doesn't record a report's style, so each is held against every style.
+    A report is held against its own style if the log has a ``style`` column, and otherwise against
+    the style that fits it best.
     """
     data = TrialData(spark, source)
-    answers = logged_answers(data.model_calls.where("kind = 'report'"), "trial_id")
-    written = answers.where(answers["outcome"].isin(*ANSWER_PATHS))
-    measured = tone.measure_tone(written.selectExpr("call_id", "trial_id", "answer AS report"))
-    return tone.check_tone(tone.for_every_style(measured, data.report_styles), data.report_styles)
+    calls = data.model_calls
+    reports = logged_reports(calls, *({"style"} & set(calls.columns)))
+    measured = tone.measure_tone(reports).dropDuplicates(["call_id"])
+    return tone.check_tone(measured, data.report_styles)
 
 
 def _texts(data: TrialData) -> DataFrame:

@@ -60,6 +60,12 @@ def product_performance(spark: SparkSession, source: Source) -> DataFrame:
     return treatments.product_performance(margins, data.trials)
 
 
+def nitrogen_replacement_value(spark: SparkSession, source: Source) -> DataFrame:
+    """Estimate the lb/ac of nitrogen that each product replaces, and how often yield was held."""
+    data = TrialData(spark, source)
+    return treatments.nitrogen_replacement(_arms(data, ["n_rate", "yield"]), data.trials)
+
+
 def yield_significance(spark: SparkSession, source: Source, alpha: float = 0.05) -> DataFrame:
     """Test whether each arm's yield really differs from that of the full-rate control."""
     data = TrialData(spark, source)

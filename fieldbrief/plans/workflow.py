@@ -1,20 +1,30 @@
 """The whole workflow in one job: benchmarks, page summaries, comparisons and final reports."""
 
-from functools import partial
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fieldbrief.domain import COMPARISON_KIND, KINDS, PAGE_KIND
+from fieldbrief.domain import COMPARISON_KIND, KINDS, PAGE_KIND, TRIAL_PAGE
+from fieldbrief.functions.text import figures
 from fieldbrief.models import Model
-from fieldbrief.models.stand_ins import PAGE_MODEL, REPORT_MODEL
+from fieldbrief.models.stand_ins import PAGE_MODEL, QUOTING_MODEL, REPORT_MODEL
 from fieldbrief.operators import benchmark_files, prompts, reports, summaries
 from fieldbrief.operators.benchmarks import nitrogen_benchmarks
 from fieldbrief.operators.configs import page_configs
+from fieldbrief.operators.grounding import figures_beyond
+from fieldbrief.operators.reports import REPORT
+from fieldbrief.operators.waves import Step, complete_into, unchanged
+from fieldbrief.plans.findings import page_findings
+from fieldbrief.plans.standings import trial_fact_sheet
 from fieldbrief.session import new_folder, side_by_side
 from fieldbrief.sources.folders import publish_cohort_folders
-from fieldbrief.sources.store import StoredTable, VersionedFolder, pin_settings
+from fieldbrief.sources.store import KeyedTable, StoredTable, VersionedFolder, pin_settings
 from fieldbrief.sources.tables import Source, TrialData
 
+_PAGE_COUNTS = ["pages_used", "pages_rejected"]
+_RESULT = [*REPORT, *_PAGE_COUNTS, "status", "report"]
+
 
 def run_trial_reports(
     spark: SparkSession,
@@ -22,61 +32,142 @@ def run_trial_reports(
     output: str | None = None,
     page_model: Model = PAGE_MODEL,
     report_model: Model = REPORT_MODEL,
+    retry_failed: bool = False,
 ) -> DataFrame:
     """Write every style of final report for every trial, starting from plots and records.
 
     Each stage is stored below ``output`` and read from there by the next: ``benchmarks`` and
-    ``benchmark_files``, ``summaries`` divided by kind, ``rejects``, and ``reports``. Running again
-    with the same ``output`` skips the stages that were finished and the pages that were stored. A
-    bad page or a failed call only ever costs its own row.
+    ``benchmark_files``, ``summaries`` divided by kind, ``rejects``, and ``reports``. A bad page or
+    a failed call only ever costs its own row. Running again with the same ``output`` keeps the
+    benchmarks and pays only for pages that are new or changed and for the reports that they alter.
+    With ``retry_failed`` it also repeats the calls that failed.
     """
-    output = output or new_folder(spark, "trial-reports")
-    dry_runs = {"dry_pages": page_model.is_stand_in, "dry_reports": report_model.is_stand_in}
-    pin_settings(spark, output, **dry_runs)
     data = TrialData(spark, source)
+    run = _Run("plain", data, output, page_model, report_model, retry_failed)
+    run.summarize_pages(run.publish_benchmarks())
+    return run.write_reports("reports", run.joined_summaries()).select(_RESULT)
+
+
+def run_grounded_reports(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    page_model: Model = PAGE_MODEL,
+    report_model: Model = QUOTING_MODEL,
+) -> DataFrame:
+    """Run the whole workflow on computed figures, holding back reports that quote any others.
+
+    This is :func:`run_trial_reports` with each comparison given its page's ``findings``, and each
+    final report its trial's row of ``fact_sheets`` and ``standings``. Figures that a comparison
+    quotes beyond its prompt are listed in ``unsupported_figures``. All final ``answers`` are kept;
+    the sound ones go to ``reports``, and those with figures beyond their context to ``held``.
+    Running again repeats failed calls and no others.
+    """
+    data = TrialData(spark, source)
+    run = _Run("grounded", data, output, page_model, report_model, retry_failed=True)
+    nitrogen = run.publish_benchmarks()
+    findings = run.table("findings").write(page_findings(spark, source, plot_benchmark=True))
+    sheets = run.table("fact_sheets").write(trial_fact_sheet(spark, source))
+    standings = run.table("standings").write(reports.standings(data.plots, data.trials))
+
+    run.summarize_pages(nitrogen, findings)
+    comparisons = summaries.store_of_kind(spark, run.output, COMPARISON_KIND).read()
+    invented = F.explode(figures_beyond("summary", figures("prompt"))).alias("figure")
+    run.table("unsupported_figures").write(comparisons.select(*TRIAL_PAGE, invented))
+
+    def with_given_figures(contexts: DataFrame) -> DataFrame:
+        return contexts.withColumn("given_figures", F.array_distinct(figures("context")))
 
-    nitrogen = _publish_benchmarks(data, output)
-    rejects = StoredTable(spark, f"{output}/rejects")
-    if not rejects.exists():
-        _summarize_pages(data, nitrogen, page_model, output)
-        rejects.write(summaries.rejected_pages(summaries.read_all_kinds(spark, output), "kind"))
-    final = StoredTable(spark, f"{output}/reports")
-    written = final.read_or_write(lambda: _reports(data, report_model, output))
-    return written.drop("backend", "error")
-
-
-def _publish_benchmarks(data: TrialData, output: str) -> DataFrame:
-    table = StoredTable(data.spark, f"{output}/benchmarks")
-    nitrogen = table.read_or_write(lambda: nitrogen_benchmarks(data.plots))
-    files = VersionedFolder(data.spark, f"{output}/benchmark_files")
-    if not files.exists():
-        publish_cohort_folders(benchmark_files.nitrogen_files(nitrogen), files.path)
-    return nitrogen
-
-
-def _summarize_pages(data: TrialData, nitrogen: DataFrame, model: Model, output: str) -> None:
-    files = benchmark_files.with_computed_nitrogen(data.comparative_files, nitrogen)
-    builders = {
-        PAGE_KIND: partial(prompts.page_prompts, configs=page_configs(data.config_files)),
-        COMPARISON_KIND: partial(
-            prompts.comparison_prompts,
-            trials=data.trials,
-            benchmarks=prompts.benchmark_objects(files),
-            templates=data.comparison_templates,
-        ),
-    }
-
-    def refresh(kind: str) -> None:
-        store = summaries.store_of_kind(data.spark, output, kind)
-        summaries.refresh_summaries(data.page_records, store, builders[kind], model)
-
-    # Each kind alone uses up the model's limit on concurrent calls, if it has one.
-    side_by_side(data.spark, refresh, KINDS, at_once=1 if model.max_concurrent_calls else None)
-
-
-def _reports(data: TrialData, model: Model, output: str) -> DataFrame:
-    joined = reports.join_summaries(summaries.read_all_kinds(data.spark, output))
-    written = reports.write_reports(reports.with_every_style(joined, data.report_styles), model)
-    return written.withColumnRenamed("pages", "pages_used").select(
-        *reports.REPORT, "pages_used", "pages_rejected", "status", "report", "backend", "error"
+    joined = reports.with_standing(reports.with_facts(run.joined_summaries(), sheets), standings)
+    checked = (
+        run.write_reports("answers", joined, with_given_figures, ["given_figures"])
+        .withColumn("unsupported_figures", figures_beyond("report", F.col("given_figures")))
+        .withColumn("unsupported", F.array_size("unsupported_figures").cast("long"))
+        .withColumn("status", F.expr("if(unsupported > 0, 'held', status)"))
     )
+    run.table("reports").write(checked.where("status = 'ok'").select(_RESULT))
+    held = checked.where("status = 'held'").select(*_RESULT, "unsupported_figures")
+    run.table("held").write(held)
+    return checked.select(*_RESULT, "unsupported")
+
+
+class _Run:
+    """The stages that both kinds of workflow share, and the folder in which they are stored."""
+
+    def __init__(
+        self,
+        workflow: str,
+        data: TrialData,
+        output: str | None,
+        page_model: Model,
+        report_model: Model,
+        retry_failed: bool,
+    ):
+        self.output = output or new_folder(data.spark, "trial-reports")
+        self._data, self._spark = data, data.spark
+        self._page_model, self._report_model = page_model, report_model
+        self._retry_failed = retry_failed
+        dry_runs = {"dry_pages": page_model.is_stand_in, "dry_reports": report_model.is_stand_in}
+        pin_settings(data.spark, self.output, workflow=workflow, **dry_runs)
+
+    def table(self, name: str) -> StoredTable:
+        """One of the run's tables."""
+        return StoredTable(self._spark, f"{self.output}/{name}")
+
+    def publish_benchmarks(self) -> DataFrame:
+        """The nitrogen benchmarks, computed by the first run and also published as files."""
+        table = self.table("benchmarks")
+        nitrogen = table.read_or_write(lambda: nitrogen_benchmarks(self._data.plots))
+        files = VersionedFolder(self._spark, f"{self.output}/benchmark_files")
+        if not files.exists():
+            publish_cohort_folders(benchmark_files.nitrogen_files(nitrogen), files.path)
+        return nitrogen
+
+    def summarize_pages(self, nitrogen: DataFrame, findings: DataFrame | None = None) -> None:
+        """Bring the summaries of both kinds, and the list of rejected pages, up to date."""
+        data, model = self._data, self._page_model
+        files = benchmark_files.with_computed_nitrogen(data.comparative_files, nitrogen)
+        prompters = {
+            PAGE_KIND: prompts.summary_prompter(page_configs(data.config_files)),
+            COMPARISON_KIND: prompts.comparison_prompter(
+                data.trials, prompts.benchmark_objects(files), data.comparison_templates, findings
+            ),
+        }
+        options = {"retry_failed": self._retry_failed, "keep_prompts": findings is not None}
+
+        def refresh(kind: str) -> int:
+            store = summaries.store_of_kind(self._spark, self.output, kind)
+            summaries.refresh_summaries(data.page_records, store, prompters[kind], model, **options)
+            return store.latest_version()
+
+        # Each kind alone uses up the model's limit on concurrent calls, if it has one.
+        at_once = 1 if model.max_concurrent_calls else None
+        notes = {"summary_versions": side_by_side(self._spark, refresh, KINDS, at_once)}
+        rejects = self.table("rejects")
+        if not rejects.exists() or rejects.notes() != notes:
+            stored = summaries.read_all_kinds(self._spark, self.output)
+            rejects.write(summaries.rejected_pages(stored, "kind"), notes)
+
+    def joined_summaries(self) -> DataFrame:
+        """Each trial's stored summaries of each kind, as one text."""
+        return reports.join_summaries(summaries.read_all_kinds(self._spark, self.output))
+
+    def write_reports(
+        self, table: str, joined: DataFrame, annotate: Step = unchanged, notes: Sequence[str] = ()
+    ) -> DataFrame:
+        """Update a table of final reports, keeping the ``notes`` that ``annotate`` adds."""
+
+        def contexts_of(folders: DataFrame) -> DataFrame:
+            contexts = reports.with_every_style(folders, self._data.report_styles)
+            return annotate(contexts.withColumnRenamed("pages", "pages_used"))
+
+        return complete_into(
+            KeyedTable(self._spark, f"{self.output}/{table}", REPORT),
+            joined,
+            reports.final_request(),
+            self._report_model,
+            expand=contexts_of,
+            carried=[*_PAGE_COUNTS, *notes],
+            answer_as="report",
+            retry_failed=self._retry_failed,
+        )

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from fieldbrief.sources.folders import read_cohort_folders, read_config_folder, read_summary_folders
 
 # Where the input tables are: a folder that holds ``<table>.parquet``, or ``catalog:<database>``. A
-# mapping gives single tables a location of their own, and under ``"*"`` the home of all others.
-Source = str | os.PathLike | Mapping[str, str | os.PathLike]
+# mapping gives single tables a location or DataFrame of their own, and ``"*"`` is for all others.
+Source = str | os.PathLike | Mapping[str, str | os.PathLike | DataFrame]
 
 OTHER_TABLES = "*"
 CATALOG_PREFIX = "catalog:"
@@ -64,8 +64,6 @@ _FOLDER_READERS = {
     "summary_files": read_summary_folders,
 }
 
-MAX_REGIME_SPELLINGS = 1_000
-
 
 def read_table(spark: SparkSession, table: str, location: str) -> DataFrame:
     """Read an input table from a Parquet path, ``catalog:<name>`` or ``folder:<path>``."""
@@ -75,13 +73,13 @@ def read_table(spark: SparkSession, table: str, location: str) -> DataFrame:
         if table not in _FOLDER_READERS:
             raise ValueError(f"Only {', '.join(_FOLDER_READERS)} can be read from folders.")
         return _FOLDER_READERS[table](spark, location.removeprefix(FOLDER_PREFIX))
-    # A new ``reading__`` column is a new metric, so the plot table is read as it is stored.
-    reader = spark.read if table == "plots" else spark.read.schema(SCHEMAS[table])
+    # Plots may bring new ``reading__`` columns, and calls a ``style``, so both are read as stored.
+    reader = spark.read if table in ("plots", "model_calls") else spark.read.schema(SCHEMAS[table])
     return reader.parquet(location)
 
 
 def _input_table(table: str) -> property:
-    return property(lambda data: read_table(data.spark, table, data.location(table)))
+    return property(lambda data: data.table(table))
 
 
 class TrialData:
@@ -107,6 +105,13 @@ class TrialData:
         if unknown := set(self._locations) - {*SCHEMAS, OTHER_TABLES}:
             raise ValueError(f"Unknown input tables: {', '.join(sorted(unknown))}")
 
+    def table(self, name: str) -> DataFrame:
+        """The input table of that name."""
+        given = self._locations.get(name)
+        if isinstance(given, DataFrame):
+            return given
+        return read_table(self.spark, name, self.location(name))
+
     def location(self, table: str) -> str:
         """Where a table is, in the form that :func:`read_table` takes."""
         if table in self._locations:
@@ -123,7 +128,4 @@ class TrialData:
         This short hand-kept list is compiled into expressions, which saves a join on a key with
         only a handful of values.
         """
-        aliases = self.regime_aliases.take(MAX_REGIME_SPELLINGS + 1)
-        if len(aliases) > MAX_REGIME_SPELLINGS:
-            raise ValueError(f"regime_aliases holds more than {MAX_REGIME_SPELLINGS} spellings.")
-        return {alias.regime_label: alias.regime for alias in aliases}
+        return {alias.regime_label: alias.regime for alias in self.regime_aliases.collect()}

@@ -4,8 +4,6 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -62,21 +60,6 @@ def read_inbox(
     return reader.parquet(inbox)
 
 
-def drop_copies(stream: DataFrame, row_id: str) -> DataFrame:
-    """Keep the first row with each integer id, across all batches.
-
-    A stream's ``dropDuplicates`` shuffles every row, so all copies of a much-repeated one would
-    meet in one task. Thinning each chunk of input first leaves only a few of them.
-    """
-
-    def thin(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks:
-            _, firsts = np.unique(chunk[row_id].to_numpy(), return_index=True)
-            yield chunk.take(firsts)
-
-    return stream.mapInArrow(thin, stream.schema).dropDuplicates([row_id])
-
-
 def keep_current(
     stream: DataFrame,
     output: str,

@@ -7,29 +7,22 @@ from fieldbrief.domain import COHORT, COHORT_METRIC, FOLDER, REPORT_PAGES, TRIAL
 from fieldbrief.functions.dates import utc_date
 from fieldbrief.functions.text import is_blank
 from fieldbrief.models import Model
+from fieldbrief.models.clients import HTTP_RATE_LIMITED
 from fieldbrief.operators.inference import is_failed_call
-from fieldbrief.operators.prompts import benchmark_objects, comparison_prompts
+from fieldbrief.operators.prompts import benchmark_objects, comparison_prompter
 from fieldbrief.operators.readings import clean_readings, in_cohorts, pack_metrics, unpack_metrics
 from fieldbrief.operators.summaries import refresh_summaries
 from fieldbrief.operators.texts import is_text_file, text_page
 from fieldbrief.session import checkpointed
 from fieldbrief.sources.store import KeyedTable
-from fieldbrief.streaming.runner import (
-    CATCH_UP,
-    LiveTable,
-    StreamOptions,
-    drop_copies,
-    keep_current,
-)
-
-HTTP_RATE_LIMITED = 429
+from fieldbrief.streaming.runner import CATCH_UP, LiveTable, StreamOptions, keep_current
 
 
 def regional_benchmarks(
     plots: DataFrame, output: str, options: StreamOptions = CATCH_UP
 ) -> LiveTable:
     """Every cohort's count, mean and latest upload of each metric."""
-    readings = drop_copies(clean_readings(in_cohorts(plots), [*COHORT, "loaded_at"]), "plot_id")
+    readings = clean_readings(in_cohorts(plots), [*COHORT, "loaded_at"]).dropDuplicates(["plot_id"])
     cohorts = pack_metrics(
         readings, COHORT, plot_mean="avg({})", last_loaded_at="max(nvl2({}, loaded_at, NULL))"
     )
@@ -41,7 +34,7 @@ def current_records(
 ) -> LiveTable:
     """The record with the highest id of each trial and page, and how many versions were seen."""
     current = (
-        drop_copies(page_records, "record_id")
+        page_records.dropDuplicates(["record_id"])
         .groupBy(TRIAL_PAGE)
         .agg(
             F.max("record_id").alias("record_id"),
@@ -67,12 +60,10 @@ def page_comparisons(
     are found in it and never reach the model.
     """
     benchmarks = checkpointed(benchmark_objects(comparative_files))
-
-    def build_prompts(records: DataFrame) -> DataFrame:
-        return comparison_prompts(records, trials, benchmarks, templates)
+    prompter = comparison_prompter(trials, benchmarks, templates)
 
     def compare(table: KeyedTable, batch: DataFrame) -> None:
-        refresh_summaries(batch, table, build_prompts, model)
+        refresh_summaries(batch, table, prompter, model)
 
     return keep_current(page_records, output, TRIAL_PAGE, options, merge=compare)
 
@@ -114,7 +105,7 @@ def endpoint_health(
         is_failed_call().alias("has_failed"),
     )
     days = (
-        drop_copies(calls, "call_id")
+        calls.dropDuplicates(["call_id"])
         .groupBy("call_date", "route")
         .agg(
             F.count("*").alias("calls"),

@@ -129,7 +129,9 @@ def _records(chance: random.Random) -> Iterator[dict]:
 
     soil = ["Nitrate (lbs)", *SOIL_KEYS.values()]
     ratings = [f"Overall {x} Rating {part}" for x in "NPKS" for part in ("Score", "Text")]
-    samples = [f"Sample_{n}_{m}" for n in (1, 2, 10, "01") for m in ("ID", "Total_Nitrate_lbs", "")]
+    replicates = [
+        f"Sample_{n}_{m}" for n in (1, 2, 10, "01") for m in ("ID", "Total_Nitrate_lbs", "")
+    ]
     dates = ["experiment__planting_date", "Sample Date", "Results Received"]
     for trial_id in TRIALS:
         keys_by_page = {
@@ -138,7 +140,7 @@ def _records(chance: random.Random) -> Iterator[dict]:
             3: soil + ratings,
             4: ["N%", "P%", "K%", "S%", "n%"],
             5: arm_keys(*(f"_{nutrient}_Total_lb_ac" for nutrient in "NPKS")),
-            6: samples + dates + ["Sample_1_x: 100%N_Total_Nitrate_lbs", "Total_Nitrate_lbs"],
+            6: replicates + dates + ["Sample_1_x: 100%N_Total_Nitrate_lbs", "Total_Nitrate_lbs"],
             7: arm_keys("", "_", "_stand", "\n"),
             8: ["Visits"],
             9: arm_keys("_Fresh_Weight_Diff_g", "_Percent_Diff"),

@@ -32,7 +32,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 
 @pytest.fixture(scope="session")
-def sample_source() -> str:
+def typical_source() -> str:
     """A realistic network of about 300 trials."""
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 

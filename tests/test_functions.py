@@ -126,7 +126,7 @@ def test_dropping_keys_keeps_the_spelling_of_the_rest():
 
 
 @FEW_EXAMPLES
-@given(st.lists(FLAT_OBJECTS, min_size=25, max_size=25), st.sampled_from([None, 2]))
+@given(st.lists(FLAT_OBJECTS, min_size=25, max_size=25), st.replicated_from([None, 2]))
 def test_dropping_keys_equals_dropping_them_in_python(objects, indent):
     narrowed = evaluate(without("a", "", '"'), [json.dumps(one, indent=indent) for one in objects])
     expected = [{key: one[key] for key in one if key not in ("a", "", '"')} for one in objects]

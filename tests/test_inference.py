@@ -7,12 +7,14 @@ import time
 import urllib.error
 import urllib.request
 import urllib.response
+from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldbrief.functions.chat import chat_request
-from fieldbrief.models import HttpChatClient, Model, ModelError
+from fieldbrief.models import HttpChatClient, Model, ModelError, clients
 from fieldbrief.models.stand_ins import chat_reply
 from fieldbrief.operators.inference import complete
 from fieldbrief.plans import completions
@@ -23,7 +25,7 @@ from tests.doubles import echoing
 
 def ask(model: Model, *prompts: str) -> DataFrame:
     rows = SparkSession.active().createDataFrame([(prompt,) for prompt in prompts], "prompt string")
-    return complete(rows.coalesce(1), chat_request("prompt"), model)
+    return complete(rows.repartition(16), chat_request("prompt"), model)
 
 
 def test_the_fallback_is_tried_once_and_only_after_a_failure(calls):
@@ -100,10 +102,25 @@ def test_a_lost_task_is_repeated_and_each_answer_stored_once(spark, source_of, t
     assert_rows(replies.select("reply"), [(str(page),) for page in range(20)])
 
 
-@pytest.mark.parametrize("clients, limit", [([], None), ([print], 0)])
-def test_a_model_that_could_never_answer_is_refused(clients, limit):
+def test_tasks_stay_small_under_any_limit_and_only_changes_are_asked_again(spark, output, calls):
+    def task_id(_: dict) -> dict:
+        return chat_reply(str(TaskContext.get().taskAttemptId()))
+
+    def run(contents: list[str]) -> DataFrame:
+        files = spark.createDataFrame(list(enumerate(contents)), "file_id long, content string")
+        model = Model([calls.watch(task_id)], max_concurrent_calls=1, rows_per_task=20)
+        return completions.generate_completions(spark, {"summary_files": files}, output, model)
+
+    sizes = rows_of(run(["text"] * 60).groupBy("reply").count(), "count")
+    assert len(calls.new()) == 60 and len(sizes) == 3 and max(sizes) < (30,)
+    assert run(["text"] * 49 + ["changed"]).count() == 50
+    assert [sent["messages"][0]["content"] for sent in calls.new()] == ["changed"]
+
+
+@pytest.mark.parametrize("routes, limit", [([], None), ([print], 0)])
+def test_a_model_that_could_never_answer_is_refused(routes, limit):
     with pytest.raises(ValueError):
-        Model(clients, limit)
+        Model(routes, limit)
 
 
 def test_the_http_client_posts_the_request_with_its_token(monkeypatch):
@@ -120,10 +137,17 @@ def test_the_http_client_posts_the_request_with_its_token(monkeypatch):
     assert posted == [("Bearer made-up", {"model": "m", "messages": []}, 5)]
 
 
-def test_the_http_client_fails_on_a_refusal(monkeypatch):
+@pytest.mark.parametrize(
+    "status, headers, waits",
+    [(400, {}, []), (429, {"Retry-After": "7"}, [7, 7, 7]), (503, {}, [1.5, 3, 6])],
+)
+def test_the_http_client_backs_off_while_busy_and_then_fails(monkeypatch, status, headers, waits):
     def refuse(post: urllib.request.Request, timeout: float):
-        raise urllib.error.HTTPError(post.full_url, 429, "", {}, io.BytesIO(b"slow down"))
+        raise urllib.error.HTTPError(post.full_url, status, "", headers, io.BytesIO(b"not now"))
 
+    slept = []
     monkeypatch.setattr(urllib.request, "urlopen", refuse)
-    with pytest.raises(ModelError, match="HTTP 429: slow down"):
-        HttpChatClient("https://chat.invalid/v1")({"messages": []})
+    monkeypatch.setattr(clients, "time", SimpleNamespace(sleep=slept.append))
+    with pytest.raises(ModelError, match=f"HTTP {status}: not now"):
+        HttpChatClient("https://chat.invalid/v1", retries=3)({"messages": []})
+    assert slept == pytest.approx(waits, rel=1 / 3)

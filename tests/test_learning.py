@@ -24,7 +24,7 @@ from fieldbrief.sources.tables import TrialData
 from tests.builders import REGIMES, frame, plot, record, trial
 from tests.compare import assert_matches_sql, assert_rows, rows_of, run_sql
 
-NETWORKS = pytest.mark.parametrize("network", ["sample_source", "awkward_source"])
+NETWORKS = pytest.mark.parametrize("network", ["typical_source", "awkward_source"])
 
 
 def table(source: str, name: str, rest: str = "") -> pd.DataFrame:
@@ -131,7 +131,7 @@ def test_crops_without_a_unique_fit_give_no_coefficients(spark, source_of):
     assert set(rows_of(learning.yield_drivers(spark, source), "crop")) == {("sound",)}
 
 
-@pytest.mark.parametrize("shard_trials", [2_000, 60])
+@pytest.mark.parametrize("shard_trials", [2_000, 60, 2])
 def test_bootstrap_intervals_are_near_the_normal_ones_and_repeat(spark, large_source, shard_trials):
     data = TrialData(spark, large_source)
     margins = reduced_margins(data.plots, REGIMES, ["yield"])

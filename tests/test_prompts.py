@@ -12,7 +12,7 @@ from fieldbrief.sources.tables import TrialData
 from tests.builders import benchmark_file, config_folder, frame, record, trial
 from tests.compare import rows_of
 
-NETWORKS = pytest.mark.parametrize("network", ["sample_source", "awkward_source"])
+NETWORKS = pytest.mark.parametrize("network", ["typical_source", "awkward_source"])
 
 
 def canonical(value: object) -> str:
@@ -122,6 +122,6 @@ def test_findings_are_put_before_the_model(spark, one_page):
     assert prompts[2] is None
     shown, _, worked_out = prompts[4].partition(FINDINGS_LEAD)
     assert shown == '{"N%": 4.40}'
-    assert json.loads(worked_out) == [
+    assert json.loads(worked_out)["tissue"] == [
         {"nutrient": "N", "tissue_pct": 4.4, "band": "high", "regional_mean": 4.4, "pct_gap": 0}
     ]

@@ -8,7 +8,7 @@ from tests.builders import REGIMES, frame, record, trial
 from tests.compare import assert_rows, rows_of
 
 
-def test_keys_name_their_arm_or_sample():
+def test_keys_name_their_arm_or_replicate():
     expected = {
         "NTC: 100%N": ("NTC", "full", None, "stand"),
         "A_1: 100%N_-BMP_Percent_Diff": ("A_1", "reduced", None, "Percent_Diff"),
@@ -20,7 +20,7 @@ def test_keys_name_their_arm_or_sample():
     plain = ["A: Half N_yield", "A: 100%N_", ": 100%N", "C:N Ratio", "Sample_01_ID", "Sample_1_"]
     expected |= {key: (None, None, None, key) for key in plain}
     facts = page_facts(frame("page_records", [record(1, 7, dict.fromkeys(expected, 1))]), REGIMES)
-    parsed = rows_of(facts, "record_key", "product", "regime", "sample_no", "metric")
+    parsed = rows_of(facts, "record_key", "product", "regime", "replicate_no", "metric")
     assert {row[0]: row[1:] for row in parsed} == expected
 
 
@@ -39,31 +39,32 @@ def test_a_broken_newer_version_hides_a_sound_older_one():
     assert page_facts(frame("page_records", versions), REGIMES).isEmpty()
 
 
-def test_records_built_from_plots_read_back_as_the_same_means(spark, sample_source):
-    built = records.pivot_page_record(spark, sample_source)
+def test_records_built_from_plots_read_back_as_the_same_means(spark, typical_source):
+    built = records.pivot_page_record(spark, typical_source)
     for row in built.collect():
         assert "|".join(json.loads(row.record_json)) == row.record_keys
 
     as_records = built.selectExpr("1 AS record_id", "trial_id", "page", "record_json")
     key = ["trial_id", "product", "regime", "metric"]
-    means = treatments.delta_vs_control(spark, sample_source)
+    means = treatments.delta_vs_control(spark, typical_source)
     expected = rows_of(means.where("metric IN ('stand', 'yield', 'moisture')"), *key, "arm_mean")
     assert_rows(page_facts(as_records, REGIMES).select(*key, "value"), expected)
 
 
-def test_soil_samples_average_to_the_stated_level(spark, source_of):
+def test_soil_replicates_average_to_the_stated_level(spark, source_of):
     levels = (58.1, 58.5, 63.9, 57.8)
-    samples = {f"Sample_{n}_Total_Nitrate_lbs": level for n, level in enumerate(levels, start=1)}
-    pages = [record(n, 6, {**samples, "Sample_1_ID": "0866"}) for n in (1, 2)]
+    replicates = {f"Sample_{n}_Total_Nitrate_lbs": level for n, level in enumerate(levels, start=1)}
+    pages = [record(n, 6, {**replicates, "Sample_1_ID": "0866"}) for n in (1, 2)]
     pages += [record(1, 3, {"Nitrate (lbs)": 59.6}), record(2, 3, {"Nitrate (lbs)": 59.7})]
     source = source_of(page_records=pages, trials=[trial(1)])
 
     checks = records.reconcile_pages(spark, source)
     assert_rows(checks, [(1, "nitrate", 59.6, 59.575, True), (2, "nitrate", 59.7, 59.575, False)])
-    fields = findings.soil_sample_findings(spark, source)
-    assert_rows(fields.select("samples", "spread", "region_pct_gap"), [(4, 6.1, 0), (4, 6.1, None)])
-    first = records.unpivot_samples(spark, source).where("trial_id = 1 AND sample_no = 1")
-    assert rows_of(first, "sample_id", "value") == [("0866", 58.1)]
+    fields = findings.soil_replicate_spread(spark, source)
+    spreads = fields.select("replicates", "spread", "region_pct_gap")
+    assert_rows(spreads, [(4, 6.1, 0), (4, 6.1, None)])
+    first = records.unpivot_replicates(spark, source).where("trial_id = 1 AND replicate_no = 1")
+    assert rows_of(first, "replicate_id", "value") == [("0866", 58.1)]
 
 
 def test_early_vigor_skips_an_arm_without_a_weight(spark, source_of):

@@ -5,13 +5,11 @@ import json
 from pathlib import Path
 
 import pytest
-from pyspark.sql import DataFrame
 
 from fieldbrief.domain import FULL_RATE_FIELD
 from fieldbrief.models import Model
 from fieldbrief.models.stand_ins import chat_reply, digest_at_length, digest_context
-from fieldbrief.operators.condense import join_or_condense
-from fieldbrief.operators.reports import PAGE_SEPARATOR, join_folders, oversized_folders
+from fieldbrief.operators.reports import PAGE_SEPARATOR
 from fieldbrief.plans import folders, reports, workflow
 from fieldbrief.plans.sql import sql_for
 from fieldbrief.sources.store import StoredTable
@@ -39,27 +37,12 @@ def test_the_model_gets_the_texts_in_page_order_after_the_system_message(spark,
     assert calls.new() == []
 
 
-@pytest.fixture
-def one_long_folder() -> DataFrame:
-    files = [saved_file(1, page, f"{page}" * 40) for page in range(5)] + [saved_file(2, 1, "short")]
-    return make.frame("summary_files", files)
-
-
-def test_a_folder_too_long_for_one_value_is_marked_rather_than_cut(one_long_folder):
-    joined = join_folders(one_long_folder, oversized_folders(one_long_folder, "content", 200))
-    assert_rows(
-        joined.select("trial_id", "pages", "status", "text"),
-        [(1, 5, "too_long", None), (2, 1, "ok", "short")],
-    )
-
-
-def test_all_of_a_folder_too_long_to_join_reaches_the_model(one_long_folder):
-    joined = join_or_condense(one_long_folder, Model([digest_context]), max_bytes=200)
-    whole = PAGE_SEPARATOR.join(f"{page}" * 40 for page in range(5))
-    assert_rows(
-        joined.select("trial_id", "pages", "status", "text"),
-        [(1, 5, "ok", hashlib.sha256(whole.encode()).hexdigest()), (2, 1, "ok", "short")],
-    )
+def test_all_of_a_very_large_folder_reaches_the_model(spark, source_of):
+    contents = [f"{page} " * 400_000 + "end" for page in range(20)]
+    files = [saved_file(1, page, content) for page, content in enumerate(contents)]
+    source = source_of(summary_files=files, report_styles=[style("plain")])
+    digest = hashlib.sha256(f"Brief.\n\n{PAGE_SEPARATOR.join(contents)}".encode()).hexdigest()
+    assert_rows(reports.synthesize_report(spark, source), [(1, "plain", 20, "ok", digest)])
 
 
 def test_requests_are_exported_whole_or_listed_as_too_long(spark, awkward_source, output):
@@ -93,7 +76,7 @@ def condense_in_python(texts: list[str], limit: int) -> tuple[int, int, str]:
     return levels, calls, pieces[0]
 
 
-@pytest.mark.parametrize("network, limit", [("sample_source", 6_000), ("awkward_source", 2_591)])
+@pytest.mark.parametrize("network, limit", [("typical_source", 6_000), ("awkward_source", 2_591)])
 def test_condensing_equals_a_plain_loop_over_each_folder(spark, request, network, limit):
     source = request.getfixturevalue(network)
     in_order = "SELECT trial_id, kind, list(text ORDER BY page, file_name)"
@@ -120,6 +103,7 @@ def test_condensing_gives_up_on_a_model_that_fails_or_does_not_shorten(spark, so
         StoredTable(spark, f"{output}/reports").read().select("trial_id", "status", "report"),
         [(1, "not_shrinking", None), (2, "failed", None), (3, "ok", "z")],
     )
+    assert StoredTable(spark, f"{output}/unfinished").read().count() == 2
 
 
 def test_a_draft_that_misses_its_form_is_sent_back_once(spark, source_of, calls):
@@ -144,14 +128,15 @@ def test_a_draft_that_misses_its_form_is_sent_back_once(spark, source_of, calls)
     ] * 2
 
 
-def test_the_offline_writer_quotes_only_the_sections_that_a_style_uses(spark, source_of):
+def test_the_writer_is_shown_only_the_sections_that_a_style_uses(spark, source_of, calls):
     summary = "Ground Truth\nThe pH is 6.\nSales Takeaway\n- Call the grower.\nBring the map."
     source = source_of(
         summary_files=[saved_file(1, 3, summary)],
         report_styles=[style("marketing", dropped_sections=["ground_truth"])],
     )
-    report = reports.write_report_prose(spark, source).first().report
-    assert report == "Call the grower.\n\nBring the map."
+    reports.write_report_prose(spark, source, model=calls.model(echoing()))
+    shown = {json.loads(sent["messages"][1]["content"])["context"] for sent in calls.new()}
+    assert shown == {"Brief.\n\n- Call the grower.\nBring the map."}
 
 
 @pytest.fixture
@@ -188,11 +173,11 @@ def test_a_restarted_workflow_skips_finished_stages(spark, two_trials, output, c
             spark, two_trials, output, calls.model(echoing()), calls.model(digest_context)
         )
 
-    def die(*_):
+    def die(*_, **__):
         raise KeyboardInterrupt
 
     with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
-        patched.setattr(workflow.reports, "write_reports", die)
+        patched.setattr(workflow, "complete_into", die)
         run()
     assert [len(sent["messages"]) for sent in calls.new()] == [1] * 4
 
@@ -202,6 +187,50 @@ def test_a_restarted_workflow_skips_finished_stages(spark, two_trials, output, c
     assert calls.new() == []
 
 
+def test_after_an_outage_only_the_failed_rows_are_paid_for(spark, two_trials, output, calls):
+    def run(page_client, folder=output, **options):
+        models = calls.model(page_client), calls.model(digest_context)
+        return workflow.run_trial_reports(spark, two_trials, folder, *models, **options)
+
+    fresh = rows_of(run(echoing(), folder=None))
+    run(echoing(fail_on="hail"))
+    calls.new()
+    assert_rows(run(echoing(), retry_failed=True), fresh)
+    repeated = calls.new()
+    assert len(repeated) == 4 and all("hail" in str(sent) for sent in repeated)
+
+
+def test_grounded_reports_get_the_computed_figures_and_may_quote_no_others(
+    spark, two_trials, output, calls
+):
+    def compare(request: dict) -> dict:
+        return chat_reply(request["messages"][-1]["content"] + " 170 of 9,876.50")
+
+    def report(request: dict) -> dict:
+        return chat_reply("Yield was 4321." if "hail" in str(request) else "The rate was 170.")
+
+    def run():
+        models = calls.model(compare), calls.model(report)
+        return workflow.run_grounded_reports(spark, two_trials, output, *models)
+
+    def table(name: str):
+        return StoredTable(spark, f"{output}/{name}").read()
+
+    outcomes = [(1, "ok", 0), (2, "held", 1)] * 2
+    assert_rows(run().select("trial_id", "status", "unsupported"), outcomes)
+    sent = [request["messages"][-1]["content"] for request in calls.new()]
+    contexts = [json.loads(message)["context"] for message in sent if "Final Summ" in message]
+    grounding = "Facts:\nstate: MN\ncrop: Corn\narms: %d\n\nOverall: Unknown\nOutliers: none"
+    assert {text[text.index("Facts:") :] for text in contexts} == {grounding % 0, grounding % 1}
+    assert sum('{"nitrogen_strategy":' in text for text in contexts) == 2
+    assert_rows(table("unsupported_figures"), [(1, 1, "9876.5"), (2, 1, "9876.5")])
+    assert_rows(table("reports").select("trial_id"), [(1,)] * 2)
+    assert rows_of(table("held"), "trial_id", "unsupported_figures") == [(2, ["4321"])] * 2
+
+    assert_rows(run().select("trial_id", "status", "unsupported"), outcomes)
+    assert calls.new() == []
+
+
 def test_summaries_saved_as_files_give_the_same_reports(spark, two_trials, output, tmp_path):
     written = workflow.run_trial_reports(spark, two_trials, output, Model([echoing()]))
     assert folders.save_summary_files(spark, output, f"{tmp_path}/saved").first().files == 4

@@ -12,8 +12,17 @@ from fieldbrief.operators import texts
 from fieldbrief.operators.condense import condense
 from fieldbrief.operators.packing import number_batches
 from fieldbrief.operators.skew import broadcast_if_small, join_groups, number_rows
-from fieldbrief.plans import benchmarks, findings, pages, standings, treatments
+from fieldbrief.plans import (
+    benchmarks,
+    completions,
+    findings,
+    pages,
+    reports,
+    standings,
+    treatments,
+)
 from fieldbrief.plans.sql import sql_for
+from fieldbrief.sources.store import KeyedTable
 from fieldbrief.sources.tables import TrialData
 from tests.builders import frame, saved_file
 from tests.compare import assert_matches_sql, rows_of
@@ -46,20 +55,20 @@ def as_if_large(spark):
 
 
 @pytest.mark.parametrize("job", ARITHMETIC_JOBS, ids=lambda job: job.__name__)
-def test_arithmetic_stays_distributed_and_in_the_jvm(spark, sample_source, as_if_large, job):
-    plan = plan_of(job(spark, sample_source))
+def test_arithmetic_stays_distributed_and_in_the_jvm(spark, typical_source, as_if_large, job):
+    plan = plan_of(job(spark, typical_source))
     assert not re.search("SinglePartition|Cartesian|NestedLoop|EvalPython|InArrow|InPandas", plan)
 
 
-def test_filters_and_columns_reach_the_scan(spark, sample_source, as_if_large):
-    cohort = plan_of(benchmarks.export_cohort_benchmark(spark, sample_source))
+def test_filters_and_columns_reach_the_scan(spark, typical_source, as_if_large):
+    cohort = plan_of(benchmarks.export_cohort_benchmark(spark, typical_source))
     assert "EqualTo(location__state,MN), EqualTo(protocol__crop,Corn)" in cohort
     assert "reading__" not in cohort
 
-    stands = plan_of(treatments.gap_vs_target(spark, sample_source))
+    stands = plan_of(treatments.gap_vs_target(spark, typical_source))
     assert set(re.findall(r"reading__\w+", stands)) == {"reading__stand"}
-    assert "EqualTo(page,3)" in plan_of(findings.soil_fertility_findings(spark, sample_source))
-    work_list = plan_of(pages.stale_summaries(spark, sample_source))
+    assert "EqualTo(page,3)" in plan_of(findings.soil_fertility_findings(spark, typical_source))
+    work_list = plan_of(pages.stale_summaries(spark, typical_source))
     assert "record_json" not in work_list and "content" not in work_list
 
 
@@ -74,19 +83,55 @@ def test_filters_and_columns_reach_the_scan(spark, sample_source, as_if_large):
     ],
     ids=lambda job: job.__name__,
 )
-def test_a_trial_and_its_region_come_from_one_scan(spark, sample_source, as_if_large, job):
-    result = job(spark, sample_source)
+def test_a_trial_and_its_region_come_from_one_scan(spark, typical_source, as_if_large, job):
+    result = job(spark, typical_source)
     result.collect()
     assert plan_of(result).count("plots.parquet") == 1
 
 
-def test_records_are_shuffled_and_parsed_once_for_their_prompts(spark, sample_source, as_if_large):
+def test_records_are_shuffled_and_parsed_once_for_their_prompts(spark, typical_source, as_if_large):
     for job in (pages.build_page_prompts, pages.build_comparison_prompts):
-        plan = plan_of(job(spark, sample_source))
+        plan = plan_of(job(spark, typical_source))
         assert plan.count("from_json(ArrayType") == 1
         assert not re.search(r"hashpartitioning\(trial_id#\w+, \d+\)", plan)
 
 
+@pytest.mark.parametrize(
+    "job, exchanges",
+    [
+        (treatments.delta_vs_control, 3),
+        (treatments.matched_control_verdict, 3),
+        (treatments.best_treatment, 3),
+        (treatments.nutrient_totals, 3),
+        (completions.extract_completions, 1),
+        (completions.preview_reports, 1),
+    ],
+)
+def test_only_packed_metrics_and_parsed_replies_are_shuffled(
+    spark, typical_source, as_if_large, job, exchanges
+):
+    plan = plan_of(job(spark, typical_source))
+    assert plan.count("Exchange hashpartitioning") == exchanges
+    assert not re.search(r"(?s)Exchange hashpartitioning.*Generate inline\(metrics", plan)
+    assert not re.search(r"hashpartitioning\(.*body#", plan)
+
+
+def test_prompts_are_built_after_the_last_shuffle(spark, typical_source, as_if_large, monkeypatch):
+    plans, merge = [], KeyedTable.merge
+
+    def watched(table: KeyedTable, changes: DataFrame, notes: dict) -> DataFrame:
+        plans.append(plan_of(changes))
+        return merge(table, changes.limit(0), notes)
+
+    monkeypatch.setattr(KeyedTable, "merge", watched)
+    pages.summarize_pages(spark, typical_source)
+    reports.synthesize_report(spark, typical_source)
+    for plan, wording in zip(plans, ["concat(before_record", "concat(prompt"], strict=True):
+        after, _, before = plan.partition("Exchange RoundRobinPartitioning")
+        assert wording in after and wording not in before
+    assert plans[1].count("summary_files.parquet") == 1
+
+
 def test_a_hot_group_is_spread_over_the_join(spark, as_if_large):
     members = spark.range(4_000).selectExpr("id AS trial_id", "if(id < 0, 'IA', 'MN') AS state")
     joined = join_groups(members, members.groupBy("state").count(), ["state"])
@@ -94,8 +139,8 @@ def test_a_hot_group_is_spread_over_the_join(spark, as_if_large):
     assert sum(size for (size,) in sizes) == 4_000 and max(sizes) < (2_500,)
 
 
-def test_only_a_lookup_of_checked_size_is_broadcast(spark, sample_source, as_if_large):
-    data = TrialData(spark, sample_source)
+def test_only_a_lookup_of_checked_size_is_broadcast(spark, typical_source, as_if_large):
+    data = TrialData(spark, typical_source)
 
     def plan(max_bytes: int) -> str:
         lookup = broadcast_if_small(data.comparison_templates, max_bytes)

@@ -24,9 +24,9 @@ UNSTATED = {
 
 
 @pytest.fixture(scope="module")
-def comparisons(spark, request, sample_source, awkward_source) -> Iterator[dict[tuple, Future]]:
+def comparisons(spark, request, typical_source, awkward_source) -> Iterator[dict[tuple, Future]]:
     """Runs the selected comparisons side by side, as each alone leaves most cores idle."""
-    jobs, sources = find_jobs(), {"sample": sample_source, "awkward": awkward_source}
+    jobs, sources = find_jobs(), {"typical": typical_source, "awkward": awkward_source}
 
     def compare(name: str, network: str) -> None:
         result = jobs[name](spark, sources[network])
@@ -39,7 +39,7 @@ def comparisons(spark, request, sample_source, awkward_source) -> Iterator[dict[
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("network", ["sample", "awkward"])
+@pytest.mark.parametrize("network", ["typical", "awkward"])
 @pytest.mark.parametrize("name", STATED_JOBS)
 def test_job_agrees_with_its_sql(comparisons, name, network):
     comparisons[name, network].result()

@@ -1,6 +1,5 @@
 """Storing page summaries, and never paying twice for one."""
 
-from functools import partial
 from pathlib import Path
 
 import pytest
@@ -9,8 +8,9 @@ from fieldbrief.domain import TRIAL_PAGE
 from fieldbrief.models import Model
 from fieldbrief.models.stand_ins import PAGE_MODEL, count_colons
 from fieldbrief.operators.configs import page_configs
-from fieldbrief.operators.prompts import page_prompts
-from fieldbrief.operators.summaries import RefreshReport, refresh_summaries
+from fieldbrief.operators.prompts import summary_prompter
+from fieldbrief.operators.summaries import refresh_summaries
+from fieldbrief.operators.waves import RunReport
 from fieldbrief.plans import pages
 from fieldbrief.sources.store import KeyedTable, StoredTable
 from tests.builders import config_folder, frame, record
@@ -25,7 +25,7 @@ def store(spark, output) -> KeyedTable:
 
 @pytest.fixture(scope="module")
 def build_prompts():
-    return partial(page_prompts, configs=page_configs(frame("config_files", config_folder(1))))
+    return summary_prompter(page_configs(frame("config_files", config_folder(1))))
 
 
 def load(*records: dict):
@@ -54,9 +54,9 @@ def test_only_new_and_changed_records_reach_the_model(store, build_prompts, call
     changed, same, new = record(2, 1, {"a": 1, "b": 2}), record(3, 1, {"a": 1}), record(6, 1, {})
     second = load(first[0], changed, same, late, record(5, 1, None), new, new)
 
-    assert refresh_summaries(load(*first), store, build_prompts, model) == RefreshReport(1, 5, 4)
+    assert refresh_summaries(load(*first), store, build_prompts, model) == RunReport(1, 5, 4)
     assert len(calls.new()) == 4
-    assert refresh_summaries(second, store, build_prompts, model) == RefreshReport(2, 4, 2)
+    assert refresh_summaries(second, store, build_prompts, model) == RunReport(2, 4, 2)
     assert len(calls.new()) == 2
     assert_rows(
         store.read().select("trial_id", "run_no", "outcome", "status", "summary"),
@@ -71,7 +71,7 @@ def test_only_new_and_changed_records_reach_the_model(store, build_prompts, call
     )
 
     version = store.latest_version()
-    assert refresh_summaries(second, store, build_prompts, model) == RefreshReport(3, 0, 0)
+    assert refresh_summaries(second, store, build_prompts, model) == RunReport(3, 0, 0)
     assert calls.new() == [] and store.latest_version() == version
 
 
@@ -89,7 +89,7 @@ def test_a_run_that_dies_midway_keeps_what_it_had_committed(
 
     with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
         patched.setattr(store, "merge", merge_then_die)
-        refresh_summaries(records, store, build_prompts, Model([count_colons]), pages_per_commit=10)
+        refresh_summaries(records, store, build_prompts, Model([count_colons], rows_per_task=3))
     kept = store.read().count()
     assert 0 < kept < 30 and Path(output, "version=2").exists()
 

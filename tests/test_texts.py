@@ -1,9 +1,13 @@
 """Checks on written texts. The summaries and reports below are made up for the tests."""
 
+from pyspark.sql import functions as F
+
+from fieldbrief.domain import CUT_PERCENT_FIELD
 from fieldbrief.models.stand_ins import chat_reply
 from fieldbrief.plans import texts
-from tests.builders import benchmark_file, call, record, saved_file, style, trial
+from tests.builders import benchmark_file, call, frame, record, saved_file, style, trial
 from tests.compare import assert_rows, rows_of
+from tests.paraphrase_pairs import NEW_POINT, SAME_POINT
 
 
 def test_only_figures_absent_from_the_current_record_are_listed(spark, source_of):
@@ -38,9 +42,25 @@ def test_paraphrases_merge_but_different_findings_do_not(spark, source_of):
     assert_rows(kept.drop("kind", "page"), expected)
 
 
-def test_merging_accounts_for_every_statement_and_finds_more_than_repeats(spark, sample_source):
-    repeats = texts.dedupe_statements(spark, sample_source).collect()
-    merged = texts.merge_paraphrased_statements(spark, sample_source).collect()
+def test_no_finding_is_lost_and_most_rewordings_merge(spark, source_of):
+    pairs = SAME_POINT + NEW_POINT
+    files = [saved_file(n, 1 + at, pair[at]) for n, pair in enumerate(pairs) for at in (0, 1)]
+    kept = texts.merge_paraphrased_statements(spark, source_of(summary_files=files))
+    merged = {pairs[n] for (n,) in rows_of(kept.where("merged = 1"), "trial_id")}
+    assert merged == set(SAME_POINT[:25])
+
+
+def test_wording_that_all_texts_use_is_passed_over(spark, source_of):
+    habits = "As ever, the gauge read {0} for pH. The clerk wrote {0} for pH. CEC was {0}."
+    files = [saved_file(n, 3, habits.format(n)) for n in range(60)]
+    for count, statements_kept in ((1, 3), (60, 2)):
+        kept = texts.merge_paraphrased_statements(spark, source_of(summary_files=files[:count]))
+        assert kept.count() == count * statements_kept
+
+
+def test_merging_accounts_for_every_statement_and_finds_more_than_repeats(spark, typical_source):
+    repeats = texts.dedupe_statements(spark, typical_source).collect()
+    merged = texts.merge_paraphrased_statements(spark, typical_source).collect()
     assert sum(row.merged + 1 for row in merged) == sum(row.occurrences for row in repeats)
     fewer, more = ({(r.trial_id, r.kind, r.statement) for r in rows} for rows in (merged, repeats))
     assert fewer < more
@@ -48,61 +68,105 @@ def test_merging_accounts_for_every_statement_and_finds_more_than_repeats(spark,
 
 def test_claims_are_held_against_the_trials_figures(spark, source_of):
     expected = {
-        "Yield was above the regional average.": ("above_region", "yield", "supported"),
-        "The site is in line with its peers.": ("like_region", "yield", "contradicted"),
-        "Moisture ran below average.": ("below_region", "moisture", "unverifiable"),
-        "Azo outperformed the untreated check.": ("beats_control", "yield", "supported"),
-        "Zym stayed strong beside the control.": ("beats_control", "yield", "contradicted"),
-        "Zym trailed the control.": ("trails_control", "yield", "supported"),
-        "There was no harm to emergence.": ("no_harm", "stand", "contradicted"),
-        "Azo did no harm to emergence.": ("no_harm", "stand", "supported"),
-        "The stand was patchy.": ("uneven", "stand", "supported"),
-        "No replanting was needed.": ("adequate_stand", "stand", "supported"),
-        "pH was 7.1 here, while nearby sites averaged 6.5.": ("above_region", "ph", "contradicted"),
+        "Yield was above the regional average.": "above_region yield supported",
+        "Yield exceeded the regional average.": "above_region yield supported",
+        "Yield was not below average.": "not_below_region yield supported",
+        "The site is in line with its peers.": "like_region yield contradicted",
+        "Moisture ran below average.": "below_region moisture unverifiable",
+        "Moisture was above average while yield held.": "above_region moisture unverifiable",
+        "Potassium was above the regional average.": "above_region potassium contradicted",
+        "CEC was below the regional average.": "below_region cec supported",
+        "Root mass was above average.": "above_region None unverifiable",
+        "CEC was fair but below average.": "below_region cec supported",
+        "Yield and CEC were above average.": (
+            "above_region yield supported, above_region cec contradicted"
+        ),
+        "pH was below average, but Zym beat the control.": (
+            "below_region ph supported, beats_control yield contradicted"
+        ),
+        "Azo outperformed the untreated check.": "beats_control yield supported",
+        "Zym trailed the control.": "trails_control yield supported",
+        "There was no harm to emergence.": "no_harm stand contradicted",
+        "Azo did no harm to emergence.": "no_harm stand supported",
+        "The product had no adverse effect on emergence.": "no_harm stand contradicted",
+        "Emergence was not negatively affected.": "no_harm stand contradicted",
+        "The stand was patchy.": "uneven stand supported",
+        "No replanting was needed.": "adequate_stand stand supported",
+        "The nitrogen cut was more aggressive than the region.": (
+            "above_region nitrogen_cut supported"
+        ),
+        "This trial was more conservative than its peers.": (
+            "below_region nitrogen_cut contradicted"
+        ),
+        "pH was 7.1 here, while nearby sites averaged 6.5.": "above_region ph contradicted",
     }
-    unclaimed = ["Was yield above average?", "Yield was not below average.", "Bring the map."]
+    unclaimed = ["Was yield above average?", "Yield may be below average.", "Bring the map."]
     harvest = {"NTC: N 100%_yeild": 220, "Azo: N 100%_yeild": 230, "Zym: N 100%_yeild": 210}
+    harvest["NTC: N 100%_moisture"] = 15
     stands = {"NTC: 100%N": "32000", "Azo: 100%N": "31900", "Zym: 100%N": "28000"}
+    soil = {"pH": 6.1, "Nitrate (lbs)": 90, "Potassium (K) (ppm)": 100, "CEC (meq/100g)": 9}
+    usual_soil = {"pH": 6.5, "Nitrate (lbs)": 50, "Potassium (K) (ppm)": 150, "CEC (meq/100g)": 14}
+    pages = {16: harvest, 7: stands, 3: soil, 1: {CUT_PERCENT_FIELD: -25}}
     source = source_of(
         summary_files=[saved_file(1, 16, " ".join([*expected, *unclaimed]), "comparison")],
-        page_records=[record(1, 16, harvest), record(1, 7, stands), record(1, 3, {"pH": 6.1})],
+        page_records=[record(1, page, content) for page, content in pages.items()],
         trials=[trial(1, target_stand=34_000)],
         comparative_files=[
             benchmark_file(16, {"Regional_Avg_Full_N_Yield": 200}),
-            benchmark_file(3, {"Regional_Avg_pH": 6.5}),
+            benchmark_file(3, {f"Regional_Avg_{key}": level for key, level in usual_soil.items()}),
+            benchmark_file(1, {"avg_percent_of_n_reduced": -20}),
         ],
     )
-    checked = texts.check_report_claims(spark, source)
-    claims = rows_of(checked, "statement", "claim", "topic", "verdict")
-    assert {row[0]: row[1:] for row in claims} == expected
+    found = {}
+    for row in texts.check_report_claims(spark, source).orderBy("clause_no").collect():
+        found.setdefault(row.statement, []).append(f"{row.claim} {row.topic} {row.verdict}")
+    assert {statement: ", ".join(claims) for statement, claims in found.items()} == expected
 
 
-def test_each_brief_has_its_own_way_of_being_missed(spark, source_of):
-    reports = {
-        1: "Sales Takeaway\nYield was 212 bu/ac, 4% above the regional average.",
-        2: "An outstanding 212 bu/ac, ahead of its peers: lead with that.",
-        3: "It may be fine, although hail could have mattered.",
-        4: "A guaranteed 212 bu/ac, above average.",
-    }
-    briefs = {
-        "briefing": "Stay neutral.",
-        "marketing": "Tell a dealer why it matters.",
-        "quantified": "Back each claim with a figure.",
-        "verdict": "Say if the site did better than its region.",
-    }
-    source = source_of(
-        model_calls=[call(n, chat_reply(report), trial_id=n) for n, report in reports.items()],
-        report_styles=[style(name, prompt=brief) for name, brief in briefs.items()],
+BRIEFS = {
+    "briefing": "Stay neutral.",
+    "marketing": "Tell a dealer why it matters.",
+    "quantified": "Back each claim with a figure.",
+    "verdict": "Say if the site did better than its region.",
+}
+SALES_TALK = "This amazing product is a must-have. Call your dealer and watch your returns soar!"
+
+
+def test_a_report_is_held_against_its_own_style(spark, source_of):
+    cases = [
+        ("briefing", "Sales Takeaway\nYield was 212 bu/ac.", None, None),
+        ("briefing", "The stand was excellent. Results are not guaranteed.", None, None),
+        (
+            "briefing",
+            SALES_TALK,
+            "sales_language",
+            "amazing; call your dealer; must-have; soar; your returns",
+        ),
+        ("marketing", SALES_TALK, None, None),
+        ("marketing", "It may help, or it could hurt.", "too_hedged", "could; may"),
+        ("marketing", "A guaranteed 212 bu/ac.", "overclaiming", "guaranteed"),
+        ("quantified", "Yield was fine.", "too_few_figures", None),
+        ("verdict", "Yield was fine.", "no_verdict", None),
+    ]
+    calls = [call(n, chat_reply(case[1]), trial_id=n) for n, case in enumerate(cases)]
+    own_style = F.lit([case[0] for case in cases])[F.col("trial_id")]
+    styled = frame("model_calls", calls).withColumn("style", own_style)
+    styles = source_of(report_styles=[style(name, prompt=brief) for name, brief in BRIEFS.items()])
+    checked = texts.check_report_tone(spark, {"*": styles, "model_calls": styled})
+    assert_rows(
+        checked.select("trial_id", "style", "problem", "evidence"),
+        [(n, name, *finding) for n, (name, _, *finding) in enumerate(cases)],
     )
-    checked = texts.check_report_tone(spark, source)
-    assert checked.count() == len(reports) * len(briefs)
+
+
+def test_a_report_of_unknown_style_gets_the_one_that_fits_best(spark, source_of):
+    reports = ["The stand was even.", SALES_TALK, "Yield was 212.", "Yield was above average."]
+    calls = [call(n, chat_reply(report), trial_id=n) for n, report in enumerate(reports)] * 2
+    styles = [style(name, prompt=brief) for name, brief in BRIEFS.items()]
+    checked = texts.check_report_tone(spark, source_of(model_calls=calls, report_styles=styles))
     assert_rows(
-        checked.where("is_flagged").select("trial_id", "style", "problem", "evidence"),
-        [
-            (2, "briefing", "sales_language", "lead with; outstanding"),
-            (3, "marketing", "too_hedged", "although; could; may"),
-            (3, "quantified", "too_few_figures", None),
-            (3, "verdict", "no_verdict", None),
-            *((4, name, "overclaiming", "guaranteed") for name in briefs),
-        ],
+        checked.select("trial_id", "style", "is_flagged"),
+        [(n, name, False) for n, name in enumerate(BRIEFS)],
     )
+    neutral = texts.check_report_tone(spark, source_of(model_calls=calls, report_styles=styles[:1]))
+    assert rows_of(neutral.where("is_flagged"), "trial_id", "problem") == [(1, "sales_language")]
