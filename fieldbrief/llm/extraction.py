@@ -19,7 +19,7 @@ from fieldbrief.llm.markup import BLOCKS, CONTAINERS, HEADINGS, Element, Page, T
 
 # What is assumed about a zone's share until labelled pages say otherwise, and for how many tokens
 # that assumption counts.
-_PRIOR_SHARES = {"core": 0.95, "lead": 0.9, "outside": 0.02}
+_PRIOR_SHARES = {"core": 0.95, "lead": 0.9, "inset": 0.05, "outside": 0.02}
 _PRIOR_TOKENS = 20
 
 _HEADLINE_BONUS = 3.0
@@ -126,42 +126,54 @@ def _kind(token: Token) -> str | None:
 
 
 def _zones(page: Page) -> list[str]:
-    """``core`` within the densest container and its twins, ``lead`` from the headline to there."""
+    """The zone of each token.
+
+    The ``core`` lies within the densest container and its twins, and the ``lead`` runs from the
+    headline to there. An ``inset`` is a box of loose text in a core that consists of paragraphs.
+    """
     headlines = [one for one in page.elements if one.name == "h1" and not one.furniture]
-    core = _densest_container(page, headlines)
+    structured = {one.parent.container for one in page.elements[1:] if one.name in BLOCKS}
+    prose = Counter({page.elements[0]: 0})
+    for element, _, words in page.tokens:
+        if not element.in_link and not element.furniture:
+            prose[element.container] += words
+
+    core = _densest_container(prose, structured, _headed_containers(page, headlines))
     core = core.article or core
-    first, last = core.first, core.last
-    if core.naming and core.name != "article" or core.name == "section":
-        look = (core.parent, core.name, core.naming)
-        twins = [one for one in page.elements if (one.parent, one.name, one.naming) == look]
-        first, last = twins[0].first, twins[-1].last
+    first, last = _extent_with_twins(page, core)
+    zones = ["core" if first < at < last else "outside" for at in range(len(page.tokens))]
 
-    lead = first + 1
     earlier = [one for one in headlines if one.first <= last]
-    if earlier and earlier[-1].first < first and earlier[-1].container.holds(first):
-        lead = earlier[-1].first
-    return [
-        "core" if first < at < last else "lead" if lead <= at <= first else "outside"
-        for at in range(len(page.tokens))
-    ]
+    if earlier and earlier[-1].container.holds(first):
+        zones[earlier[-1].first : first + 1] = ["lead"] * (first + 1 - earlier[-1].first)
+    boxes = [one for one in prose if one.parent is core and one not in structured]
+    if not core.article and sum(map(prose.get, boxes)) < prose[core]:
+        for box in boxes:
+            zones[box.first : box.last + 1] = ["inset"] * (box.last + 1 - box.first)
+    return zones[: len(page.tokens)]
+
 
+def _headed_containers(page: Page, headlines: list[Element]) -> set[Element]:
+    """The containers of the headlines, and the one below the first headline that continues it."""
+    headed = {headline.container for headline in headlines}
+    for headline in headlines[:1]:
+        below = page.tokens[headline.last : headline.container.last]
+        worded = (token.element for token in below if _kind(token) == "paragraph word")
+        headed.add(next(worded, headline).container)
+    return headed
 
-def _densest_container(page: Page, headlines: list[Element]) -> Element:
+
+def _densest_container(prose: Counter, structured: set[Element], headed: set[Element]) -> Element:
     """The container whose own paragraphs have most words outside links.
 
-    A container without blocks of its own is a paragraph of the one around it. Holding a headline
-    and being part of an ``<article>`` each multiply the count.
+    A container that is not ``structured`` into blocks is a paragraph of the one around it. Being
+    ``headed`` and being part of an ``<article>`` each multiply the count.
     """
-    structured = {one.parent.container for one in page.elements[1:] if one.name in BLOCKS}
-    words = Counter({page.elements[0]: 0})
-    for element, _, count in page.tokens:
-        if count and not element.in_link and not element.furniture:
-            container = element.container
-            words[container] += count
-            if container not in structured and container.parent:
-                outer = container.parent.container
-                words[outer] += count * (outer.name not in ("html", "body"))
-    headed = {headline.container for headline in headlines}
+    words = Counter(prose)
+    for container, count in prose.items():
+        outer = container.parent and container.parent.container
+        if outer and container not in structured and outer.name not in ("html", "body"):
+            words[outer] += count
 
     def weight(container: Element) -> float:
         bonus = _HEADLINE_BONUS if container in headed else 1
@@ -170,6 +182,15 @@ def _densest_container(page: Page, headlines: list[Element]) -> Element:
     return max(words, key=weight)
 
 
+def _extent_with_twins(page: Page, core: Element) -> tuple[int, int]:
+    """The first and last token of the core and of its siblings of the same name and class."""
+    if core.name == "article" or not (core.naming or core.name == "section"):
+        return core.first, core.last
+    look = (core.parent, core.name, core.naming)
+    twins = [one for one in page.elements if (one.parent, one.name, one.naming) == look]
+    return twins[0].first, twins[-1].last
+
+
 def _blocks(page: Page) -> Iterator[tuple[range, str]]:
     """The token positions and text of each block that is neither furniture nor a bar of links.
 

@@ -16,6 +16,7 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
 _NAMING = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
+_LAYOUT_FLAG = re.compile(r"\b(?:has|with|without|no)[-_]\w+")
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _QUOTED = re.compile(r""""[^"]*"|'[^']*'""")
 _UNDISPLAYED = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -46,6 +47,7 @@ _FURNITURE_NAMES = frozenset(
     alert popup modal dialog newsletter subscribe signup login search comment comments reply replies
     responses discussion""".split()
 )
+_ARTICLE_NAMES = frozenset("article post entry story".split())
 
 
 @dataclass(eq=False)
@@ -156,8 +158,10 @@ class Page:
 
 
 def _suspicious(element: Element) -> bool:
-    if element.name in ("html", "body", "main"):
+    if element.name in ("html", "body", "main") or element.block.name in {"pre", *HEADINGS}:
         return False
-    names = {element.name, *map(str.lower, _NAME_PARTS.findall(element.naming))}
-    site_header = "header" in names and not (element.article or element.main)
+    naming = _LAYOUT_FLAG.sub("", element.naming)
+    names = {element.name, *map(str.lower, _NAME_PARTS.findall(naming))}
+    of_article = element.article or element.main or names & _ARTICLE_NAMES
+    site_header = "header" in names and not of_article
     return site_header or element.name == "form" or not names.isdisjoint(_FURNITURE_NAMES)

@@ -52,7 +52,10 @@ LAYOUTS = {
         <form><p>Sign up now</p><input></form><div><a href=/a>Share</a> | <a href=/b>Print</a></div>
         <p hidden>Unseen</p><h2>""",
     ),
-    "bare": f"{LINKS}{TITLE}{BODY}<div><a href=/i>Imprint</a></div>",
+    "bare": f"<div>{NOTICE}</div>{LINKS}{TITLE}{BODY}<div>{NOTICE}</div>",
+    "outtalked": f"<div>{TITLE}<div>{BODY}</div><div>{CHATTER * 5}</div></div>",
+    "named header": f"""{LINKS * 9}<div class="post has-comments"><div class=post-header>{TITLE}
+        </div>{BODY}</div>""",
 }
 
 
