@@ -1,7 +1,8 @@
 """From raw documents to token ids: grade, deduplicate, decontaminate, pseudonymize, tokenize.
 
 Every stage takes the session, the documents that the stage before it kept, and the folder with the
-corpus tables. All but the last return the columns that they were given.
+corpus tables. All but the last return the columns that they were given, whatever their names, and
+no rows give no rows. Texts of any length are handled whole.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from fieldbrief.llm.corpus import Corpus, default_tokenizer, surrogate_key
 from fieldbrief.llm.decontamination import drop_contaminated
+from fieldbrief.llm.frames import unused_name
 from fieldbrief.llm.near_duplicates import drop_near_duplicates
 from fieldbrief.llm.pii import replace_personal_data
 from fieldbrief.llm.quality import drop_low_quality, fit_quality_model
@@ -17,29 +19,43 @@ from fieldbrief.sources.store import materialized
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what is probably junk or toxic, as learned from the labelled documents of the corpus."""
+    """Drop what is probably junk or toxic, as learned from the labelled documents of the corpus.
+
+    Null and wordless texts go, unless there are no labels to learn from. Repeated rows fare alike.
+    """
     corpus = Corpus(spark, sf_dir)
     return drop_low_quality(docs, fit_quality_model(corpus.documents, corpus.ratings))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id among near copies: 5-word shingles with a similarity of 0.8 or more."""
+    """Keep the smallest id among near copies: 5-word shingles with a similarity of 0.8 or more.
+
+    Of repeated rows one stays. Null and blank texts, and rows without an id, are copies of nothing.
+    """
     return drop_near_duplicates(docs)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that reproduce a benchmark item."""
+    """Drop the documents that reproduce a benchmark item. Null and empty texts stay."""
     return drop_contaminated(docs, Corpus(spark, sf_dir).benchmark)
 
 
 def pseudonymize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put surrogates in place of personal data and secrets, and count the characters again."""
-    replaced = replace_personal_data(docs, surrogate_key(spark))
-    return replaced.withColumn("n_chars", F.length("text").cast("long"))
+    """Put surrogates in place of personal data and secrets, and recount the changed texts.
+
+    Every row stays, and those with a null text or nothing to replace stay as they are.
+    """
+    kinds = unused_name(docs, "kinds")
+    replaced = replace_personal_data(docs, surrogate_key(spark), report_col=kinds)
+    n_chars = F.when(F.size(kinds) > 0, F.length("text")).otherwise(F.col("n_chars"))
+    return replaced.withColumn("n_chars", n_chars).drop(kinds)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each text's ``token_ids``, their number, and a digest of what they decode to."""
+    """Add each text's ``token_ids``, their number, and a digest of what they decode to.
+
+    A null text has no tokens. Columns that have those names already are replaced.
+    """
     encoded = encode_and_decode(docs, default_tokenizer(spark))
     return encoded.withColumns(
         {"n_tokens": F.size("token_ids").cast("long"), "decoded_sha256": F.sha2("decoded", 256)}
