@@ -1,7 +1,9 @@
 """DataFrame steps that several corpus operators share."""
 
+import math
+
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldbrief.sources.store import materialized
@@ -69,13 +71,22 @@ def balanced_draw(rows: DataFrame, max_rows: int) -> DataFrame:
     stands_for = F.create_map(*ratios)[F.col("label")] if sizes else F.lit(1.0)
     drawn = rows.withColumn("stands_for", stands_for)
     drawn = drawn.withColumn("lot", lottery_number("id") * F.col("stands_for"))
-    return drawn.filter(F.col("lot") < 1).orderBy("lot", "label").limit(max_rows)
+    lots = drawn.select("lot").filter(F.col("lot") < 1).orderBy("lot").take(max_rows + 1)
+    return drawn.filter(F.col("lot") < (lots[-1].lot if len(lots) > max_rows else 1))
 
 
 def collect_texts(drawn: DataFrame, max_bytes: int) -> pa.Table:
-    """The rows of a :func:`balanced_draw` in their random order, up to ``max_bytes`` of text."""
+    """The rows of a :func:`balanced_draw` in their random order, up to ``max_bytes`` of text.
+
+    The cut is found from the sizes alone, so no more than that is ever gathered in one place.
+    """
     size = F.octet_length("text")
-    order = ["lot", "label", "text"]
-    so_far = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    fitting = drawn.filter(size <= max_bytes).withColumn("bytes", F.sum(size).over(so_far))
-    return fitting.filter(F.col("bytes") <= max_bytes).toArrow()
+    stored = materialized(drawn.filter(size <= max_bytes))
+    total, cut = 0, math.inf
+    for lot, text_bytes in sorted(stored.groupBy("lot").agg(F.sum(size)).collect()):
+        total += text_bytes
+        if total > max_bytes:
+            cut = lot
+            break
+    order = [(name, "ascending") for name in ("lot", "label", "text")]
+    return stored.filter(F.col("lot") < cut).toArrow().sort_by(order)

@@ -34,15 +34,15 @@ _UNFAMILIAR_QUANTILE = 0.002
 class LanguageModel:
     """A fitted classifier.
 
-    ``evidence`` has a row for each hash bucket: its embedding times the output layer, then 1 (for
-    counting), then 1 if training saw the bucket. Since the layer is linear, averaging these rows
-    equals averaging the embeddings first. Bucket 0 stands for no subword and is all zeros. The
-    logits of ``n`` subwords are scaled by ``sharpness * n ** length_power``.
+    ``evidence`` has a row for each hash bucket: its embedding, then 1 (for counting), then 1 if
+    training saw the bucket. Bucket 0 stands for no subword and is all zeros. The ``output`` layer's
+    logits for ``n`` subwords are scaled by ``sharpness * n ** length_power``.
     """
 
     languages: list[str]
     log_priors: np.ndarray
     evidence: np.ndarray
+    output: np.ndarray
     sharpness: float = 1.0
     length_power: float = 0.0
     min_score: float = 0.0
@@ -52,7 +52,7 @@ class LanguageModel:
         """Each language's probability, from each text's sum of evidence rows."""
         subwords = np.maximum(sums[:, -2:-1], 1)
         scale = self.sharpness * subwords ** (self.length_power - 1)
-        return _softmax(sums[:, :-2] * scale + self.log_priors)
+        return _softmax(sums[:, :-2] @ self.output * scale + self.log_priors)
 
     def predict(self, texts: pa.Array) -> pa.StructArray:
         """The best language of each text, its probability, and whether it is rejected."""
@@ -80,23 +80,23 @@ def fit_language_model(
     max_rows: int = 4_000,
     max_bytes: int = 32 << 20,
     dimensions: int = 16,
-    steps: int = 30_000,
+    steps_per_language: int = 3_000,
     precision: float = 0.995,
     seed: int = 0,
 ) -> LanguageModel | None:
     """Learn the languages of the rows that have a label and a letter; ``None`` if there are none.
 
     At most ``max_rows`` whole texts of ``max_bytes`` in all are used, drawn evenly over the
-    languages. Each of the ``steps`` of gradient descent sees a random span of one of them, so that
-    short texts are learned as well. The score limit is set so that accepted predictions on
-    kept-back spans are right with the given ``precision``.
+    languages. Each step of gradient descent sees a random span of one of them, so that short texts
+    are learned as well. The score limit is set so that accepted predictions on kept-back spans are
+    right with the given ``precision``.
     """
     labelled = docs.select(
         F.col(id_col).alias("id"),
         F.col(label_col).cast("string").alias("label"),
         readable(text_col).alias("text"),
-    ).filter(F.col("label").isNotNull() & _has_letter("text"))
-    drawn = collect_texts(balanced_draw(labelled, max_rows), max_bytes)
+    ).filter(F.col("label").isNotNull())
+    drawn = collect_texts(balanced_draw(labelled, max_rows).filter(_has_letter("text")), max_bytes)
     if not drawn.num_rows:
         return None
 
@@ -113,8 +113,8 @@ def fit_language_model(
     random = np.random.default_rng(seed)
     priors = np.bincount(labels, drawn["stands_for"].to_numpy())
     priors /= priors.sum()
-    evidence = _descend(learning, dimensions, steps, random)
-    model = LanguageModel(languages.tolist(), np.log(priors), evidence)
+    evidence, output = _descend(learning, dimensions, steps_per_language * len(languages), random)
+    model = LanguageModel(languages.tolist(), np.log(priors), evidence, output)
     truth = random.choice(len(languages), _CALIBRATION_SPANS, p=priors)
     sums = [evidence[buckets].sum(axis=0) for buckets in _random_spans(kept_back, truth, random)]
     return _calibrated(model, np.array(sums, np.float64), truth, precision)
@@ -166,8 +166,8 @@ def subword_buckets(data: np.ndarray) -> np.ndarray:
 
 def _descend(
     texts: list[list[np.ndarray]], dimensions: int, steps: int, random: np.random.Generator
-) -> np.ndarray:
-    """Train by stochastic gradient descent with a falling rate; return the evidence table."""
+) -> tuple[np.ndarray, np.ndarray]:
+    """The evidence table and output layer, by stochastic gradient descent with a falling rate."""
     embeddings = np.zeros(((1 << _BUCKET_BITS) + 1, dimensions), np.float32)
     output = random.normal(0, dimensions**-0.5, (dimensions, len(texts))).astype(np.float32)
     seen = np.zeros(len(embeddings), np.float32)
@@ -182,8 +182,11 @@ def _descend(
         embeddings[buckets] = rows - output @ error
         output -= 0.05 * np.outer(hidden, error)
         seen[buckets] = 1
+
+    # With fewer languages than dimensions, the output layer sees only that many directions.
+    directions, output = np.linalg.qr(output)
     counted = np.arange(len(embeddings)) > 0
-    return np.column_stack([embeddings @ output, counted, seen])
+    return np.column_stack([embeddings @ directions, counted, seen]), output
 
 
 def _random_spans(

@@ -125,7 +125,7 @@ def bandings_for(lengths: Sequence[int], min_containment: float, miss_rate: floa
     filled = assured_similarity(2 * WINDOW_SHINGLES, min_containment)
     sharp = Banding.sharpest(filled, miss_rate, _MINIMA_BUDGET)
     wide = Banding.with_rows(1, min(similarities), miss_rate)
-    return [sharp if similarity >= filled and sharp.rows > 1 else wide for similarity in similarities]
+    return [sharp if one >= filled and sharp.rows > 1 else wide for one in similarities]
 
 
 def _catalog(

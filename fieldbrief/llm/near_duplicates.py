@@ -71,8 +71,8 @@ def near_duplicate_groups(
 
     ``component_id`` is the smallest id that links lead to, and ``kept`` marks that document. A text
     with too few words has one shingle. A null or blank text has none and is linked with nothing.
-    Rows that share an id count as one document. A row without an id is linked with nothing, has no
-    component and is kept. Other columns are ignored, and no rows give no rows.
+    An id names one text, so repeated rows repeat their result. A row without an id is linked with
+    nothing, has no component and is kept. Other columns are ignored, and no rows give no rows.
 
     ``tile_shingles`` sizes the tasks of the last step and has no effect on the result.
     """

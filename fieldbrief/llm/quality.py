@@ -89,7 +89,7 @@ def fit_quality_model(
     texts = texts.select(F.col(id_col).alias("id"), readable(text_col).alias("text"))
     drawn = texts.join(F.broadcast(balanced_draw(rated.dropna(), max_rows)), "id")
     distinct = drawn.groupBy("text", "label", "stands_for").agg(F.min("lot").alias("lot"))
-    examples = collect_texts(distinct.orderBy("lot", "label", "text").limit(max_rows), max_bytes)
+    examples = collect_texts(distinct, max_bytes)
 
     grades, ranks = np.unique(examples["label"].to_numpy(), return_inverse=True)
     if len(grades) < 2:

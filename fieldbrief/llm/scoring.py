@@ -80,7 +80,7 @@ def score_texts(
 
 
 def _frequent_sums(docs: DataFrame, models: Mapping[str, CountModel], max_items: int) -> Column:
-    """For each model the number of items, the sum over the frequent ones, and a list of the rest."""
+    """For each model the number of items, the sum over the frequent ones, and the others."""
     cutters = {name: model.cut for name, model in models.items()}
     tables = {name: _most_frequent(model.seen, max_items) for name, model in models.items()}
     shared = Shared(docs.sparkSession, tables)

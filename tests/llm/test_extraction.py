@@ -119,13 +119,14 @@ def test_odd_pages(spark, weights):
         ("", ""),
         ("<nav>Only a menu</nav><script>let a", ""),
         ("No markup,\n 1 < 2", "No markup, 1 < 2"),
-        ("<P title='a>b'>Fish &amp;amp; chips&nbsp;&#x41;&eacute;<br>next<a href=", "Fish &amp; chips Aé next"),
+        ("<P title='a>b'>A &amp;amp; b&nbsp;&#x41;&eacute;<br>c<a href=", "A &amp; b Aé c"),
         ("</div></p><div>One<br> <br>Two &#" + "9" * 5_000, "One\n\nTwo \N{REPLACEMENT CHARACTER}"),
         ("<div>" * 20_000 + "Deep", "Deep"),
         ("<article>" + "<p>Again.</p>" * 30_000, "\n\n".join(["Again."] * 30_000)),
     ]
     rows = [(number, source) for number, (source, _) in enumerate(cases)]
-    pages = with_clashing_columns(spark.createDataFrame(rows * 2, "page_id long, html string"), "text")
+    pages = spark.createDataFrame(rows * 2, "page_id long, html string")
+    pages = with_clashing_columns(pages, "text")
     found = extract_main_text(pages, fit_token_weights(pages)).collect()
     assert len(found) == 2 * len(cases)
     assert [row.text for row in found] == [cases[row.page_id][1] for row in found]

@@ -30,11 +30,13 @@ def plain(text: str) -> str:
     return f" {' '.join(re.findall(r'[^\W_]+', text.lower()))} "
 
 
+def shingle_set(text: str) -> set:
+    words = plain(text).split()
+    return set(zip(words, words[1:], words[2:]))
+
+
 def containment(template: str, text: str) -> float:
-    wanted, held = (
-        set(zip(words, words[1:], words[2:])) for words in (plain(template).split(), plain(text).split())
-    )
-    return len(wanted & held) / len(wanted)
+    return len(shingle_set(template) & shingle_set(text)) / len(shingle_set(template))
 
 
 def test_licenses_of_the_corpus(spark, corpus):
@@ -52,7 +54,7 @@ def test_licenses_of_the_corpus(spark, corpus):
 def test_every_template_is_found_wherever_it_lies_and_is_taken_for_no_other(spark):
     draw = random.Random(1)
     cases = [(one, shift) for one in standard_templates() for shift in range(WINDOW_STRIDE + 1)]
-    texts = [f"{prose(draw, shift)} {one.text}. {prose(draw, shift % 3 * 9)}" for one, shift in cases]
+    texts = [f"{prose(draw, at)} {one.text}. {prose(draw, at % 3 * 9)}" for one, at in cases]
     found = by_id(scan_licenses(documents(spark, texts)))
     assert [(found[at].matches, found[at].category) for at in range(len(cases))] == [
         ([(one.license, 1.0)], one.category) for one, _ in cases
@@ -62,7 +64,9 @@ def test_every_template_is_found_wherever_it_lies_and_is_taken_for_no_other(spar
 def test_edited_statements_get_their_exact_containment(spark):
     draw = random.Random(2)
     wording = prose(draw, 70)
-    texts = [f"{prose(draw, at)} {edited(draw, wording, at % 9)} {prose(draw, 30)}" for at in range(200)]
+    texts = [
+        f"{prose(draw, at)} {edited(draw, wording, at % 9)} {prose(draw, 30)}" for at in range(200)
+    ]
     found = find_licenses(documents(spark, texts), [Template("Made-Up", "permissive", wording)])
     shares = {at: containment(wording, text) for at, text in enumerate(texts)}
     expected = {at: share for at, share in shares.items() if share >= 0.8}
@@ -83,8 +87,9 @@ def test_the_bands_keep_their_promise_for_any_placement(shingles):
 
 def test_odd_rows(spark):
     both = prose(random.Random(3), 60_000) + " ALL\nrights  RESERVED; under the MIT-license"
-    rows = [(1, None), (2, ""), (3, "all rights"), (4, both), (4, both), (None, "All rights reserved")]
-    found = scan_licenses(with_clashing_columns(rows_of(spark, rows), "license", "category")).collect()
+    rows = [*enumerate([None, "", "all rights", both], 1), (4, both), (None, "All rights reserved")]
+    docs = with_clashing_columns(rows_of(spark, rows), "license", "category")
+    found = scan_licenses(docs).collect()
     assert len(found) == 5
     assert {row.doc_id: (row.licenses, row.category) for row in found} == {
         **dict.fromkeys([1, 2, 3], ([], None)),

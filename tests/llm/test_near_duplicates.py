@@ -58,8 +58,8 @@ def test_no_link_is_lost_in_crowded_buckets_chains_and_odd_texts(spark):
         *(f"{passage} {prose(draw, draw.randint(3, 40))}" for _ in range(80)),
         *(" ".join(scroll[start : start + 100]) for start in range(0, 300, 7)),
         *["the same again"] * 30,
-        *(None, None, "", "", " \n", "one", "ONE", "one\ttwo", "one two", "É", "é", "a\xa0b", "a b"),
-        *(long_text, edited(draw, long_text, 200)),
+        *(None, None, "", "", " \n", "one", "ONE", "one\ttwo", "one two", "É", "é"),
+        *("a\xa0b", "a b", long_text, edited(draw, long_text, 200)),
     ]
     draw.shuffle(texts)
     docs = with_clashing_columns(documents(spark, texts), "kept", "digest", "component_id")

@@ -21,7 +21,7 @@ def assert_near_brute_force(found: list, vectors: dict, query_ids: list[int], k:
         best = sorted(set(scores) - {query}, key=lambda one: (-scores[one], one))[:k]
         own = sorted(row[1:] for row in found if row.query_id == query)
         assert [rank for rank, _, _ in own] == list(range(1, k + 1))
-        assert [score for *_, score in own] == pytest.approx([scores[one] for _, one, _ in own], 1e-12)
+        assert all(score == pytest.approx(scores[one], 1e-12) for _, one, score in own)
         assert own == sorted(own, key=lambda row: (-row[2], row[1]))
         hits += len(set(best) & {one for _, one, _ in own})
     assert len(found) == k * len(query_ids) and hits >= 0.99 * len(found)

@@ -39,7 +39,7 @@ class PlainPpm:
     def probability(self, contexts, symbol) -> float:
         chance, excluded = 1.0, set()
         for counts in filter(None, map(self.counts.get, contexts)):
-            total = len(counts) + sum(2 * n - 1 for seen, n in counts.items() if seen not in excluded)
+            total = len(counts) + sum(2 * counts[seen] - 1 for seen in counts.keys() - excluded)
             if symbol in counts:
                 return chance * (2 * counts[symbol] - 1) / total
             chance *= len(counts) / total

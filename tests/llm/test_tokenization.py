@@ -21,7 +21,8 @@ from fieldbrief.llm.transducer import BytePairCode, StreamEncoder
 from tests.llm.inputs import by_id, documents, with_clashing_columns
 
 FRAGMENTS = [
-    *"a b e s t r l I Σ ß İ 1 ² . ! ' 's 'll 'RE <| |> <|endoftext|> <|startoftext|> 字 😀 the".split(),
+    *"a b e s t r l I Σ ß İ 1 ² . ! ' 's 'll 'RE 字 😀 the".split(),
+    *"<| |> <|endoftext|> <|startoftext|>".split(),
     *(" ", "  ", "\n", "\t", "\xa0", "\x1c", "\x85", "\x00", "aaaaaaaa", "!!!!!!", "      "),
     *map(chr, (0x301, 0x323, 0x1100, 0x1161, 0x11A8, 0x2028, 0x200B, 0x212B, 0x9C7, 0x9BE)),
 ]
