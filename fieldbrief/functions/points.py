@@ -9,7 +9,7 @@ import re
 import zlib
 from collections.abc import Collection
 from decimal import Decimal
-from itertools import accumulate
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 _THAN = r"(?=.*\bthan\b)"
@@ -71,7 +71,7 @@ EMPTY_WORDS = frozenset(
 
 _LEXICON = {**QUALIFIERS, **RELATIONS, **SUBJECTS, **MEASURES}
 _TOKEN = re.compile(
-    r"(?P<figure>(?<![\w.])-?[0-9]+(?:,[0-9]{3})*(?:\.[0-9]+)?)|(?P<sign>[%<>])|\b(?:"
+    r"(?P<figure>(?<![\w.])-?[0-9]++(?:,[0-9]{3})*+(?:\.[0-9]+)?+(?!%\w))|(?P<sign>[%<>])|\b(?:"
     + "|".join(f"(?P<{meaning}>{wordings})" for meaning, wordings in _LEXICON.items())
     + r"|(?P<other>\w+))\b",
     re.IGNORECASE,
@@ -124,9 +124,16 @@ def _is_plain(phrase: str) -> bool:
     return all(token.lastgroup == "other" for token in _TOKEN.finditer(phrase.replace("'s", "")))
 
 
+def _reports_figure(tokens: list[re.Match]) -> bool:
+    """Whether a clause only states a figure. A number after a capital is part of a name."""
+    kinds = {token.lastgroup for token in tokens}
+    before_figures = (before[0] for before, token in pairwise(tokens) if token["figure"])
+    return kinds.isdisjoint([*RELATIONS, *QUALIFIERS]) and any(map(str.islower, before_figures))
+
+
 def _content_words(clause: str, fillers: Collection[str]) -> list[_Word]:
     tokens = list(_TOKEN.finditer(clause))
-    reports_figure = any(token.lastgroup == "figure" for token in tokens)
+    reports_figure = _reports_figure(tokens)
     words = []
     for token in tokens:
         spelt, meaning = token[0], token.lastgroup

@@ -42,6 +42,8 @@ _LOWER = r"(?:below|short of|(?:lower|less|smaller)(?: \w+){0,2} than)"
 _BETTER = r"(?:beats?|outperform\w*|ahead of|(?:better|stronger)(?: \w+){0,2} than)"
 _WORSE = r"(?:trail\w*|lag(?:ged|s)?(?: behind)?|behind|underperform\w*|(?:worse|weaker) than)"
 _LIKE = r"(?:match\w*|in line with|on (?:a )?par with|(?:similar|comparable|close|equal) to)"
+_OF_CROP = "(?=$| (?:stand|growth|yield|crop|across|between|among|throughout))"
+_UNEVEN, _UNIFORM = f"(?:uneven|patchy|variable){_OF_CROP}", f"(?:uniform|consistent){_OF_CROP}"
 _HARM = (
     r"(?:harm|hurt|damag|injur|penalt)\w*"
     r"|(?:advers|negativ|detriment)\w* (?:effect|affect|impact)\w*"
@@ -63,8 +65,8 @@ CLAIMS = {
     "beats_control": Claim(f"{_BETTER} {_CONTROL}", "margin_pct * direction", "> 0"),
     "trails_control": Claim(f"{_WORSE} {_CONTROL}", "margin_pct * direction", "< 0"),
     "like_control": Claim(f"{_LIKE} {_CONTROL}", "margin_pct", "BETWEEN -3 AND 3"),
-    "uneven": Claim("uneven|patchy|variable", "facts.spread_pct", f">= {UNIFORM_BELOW_PCT}"),
-    "uniform": Claim("uniform|consistent", "facts.spread_pct", f"< {UNIFORM_BELOW_PCT}"),
+    "uneven": Claim(_UNEVEN, "facts.spread_pct", f">= {UNIFORM_BELOW_PCT}"),
+    "uniform": Claim(_UNIFORM, "facts.spread_pct", f"< {UNIFORM_BELOW_PCT}"),
 }
 
 # Other names for what records measure, applied to prose and to keys alike.

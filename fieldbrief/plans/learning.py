@@ -33,7 +33,7 @@ def robust_regional_benchmarks(
 def bootstrap_product_lift(
     spark: SparkSession, source: Source, redraws: int = 1_000
 ) -> DataFrame:
-    """Put a 95 percent interval on each product's mean yield margin by resampling trials."""
+    """Put a 95 percent interval on each product's mean yield margin by redrawing trials."""
     data = TrialData(spark, source)
     margins = reduced_margins(data.plots, data.regimes, ["yield"])
     return bootstrap_lift(margins, data.trials, redraws)

@@ -1,8 +1,10 @@
 -- uses: product_margins
 WITH drops AS (
-    SELECT trial_id, metric, high.arm_mean - low.arm_mean AS raw, if(abs(raw) < 1e-9, 0, raw) AS size
+    SELECT trial_id, metric, high.arm_mean - low.arm_mean AS raw,
+           if(abs(raw) < 1e-9, 0, raw) AS size
     FROM (FROM arm_means WHERE product = 'NTC' AND regime = 'full') AS high
-    JOIN (FROM arm_means WHERE product = 'NTC' AND regime = 'reduced') AS low USING (trial_id, metric)
+    JOIN (FROM arm_means WHERE product = 'NTC' AND regime = 'reduced') AS low
+    USING (trial_id, metric)
 ), means AS (
     SELECT product, crop, count(*) AS trials, count(*) FILTER (margin - loss > -1e-9) AS yield_held,
            avg(cut) AS mean_cut, if(abs(avg(loss)) < 1e-9, 0, avg(loss)) AS mean_loss,

@@ -16,5 +16,6 @@ WITH reply_lines AS (
 SELECT source, id, ltrim(replace(split_part(quoted, '.', 1), ',', ''), '0') AS whole,
        rtrim(split_part(quoted, '.', 2), '0') AS fraction,
        if(whole = '', '0', whole) || if(fraction = '', '', '.' || fraction) AS figure
-FROM (SELECT source, id, unnest(regexp_extract_all(line, '[0-9]+(,[0-9]{3})*([.][0-9]+)?')) AS quoted
+FROM (SELECT source, id,
+             unnest(regexp_extract_all(line, '[0-9]+(,[0-9]{3})*([.][0-9]+)?')) AS quoted
       FROM passages)

@@ -12,5 +12,6 @@ WITH fields AS (
 )
 SELECT fields.*, regional_mean,
        if(abs(site_mean - regional_mean) < 1e-9, 0, site_mean - regional_mean) AS gap,
-       CASE WHEN gap > 0 THEN 'above' WHEN gap < 0 THEN 'below' WHEN gap = 0 THEN 'equal' END AS side
+       CASE WHEN gap > 0 THEN 'above' WHEN gap < 0 THEN 'below' WHEN gap = 0 THEN 'equal' END
+           AS side
 FROM fields LEFT JOIN regions USING (trial_id, metric)

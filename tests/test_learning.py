@@ -138,6 +138,8 @@ def test_bootstrap_intervals_are_near_the_normal_ones_and_repeat(spark, large_so
     intervals = rows_of(bootstrap_lift(margins, data.trials, shard_trials=shard_trials))
     shuffled = bootstrap_lift(margins.repartition(3), data.trials, shard_trials=shard_trials)
     assert_rows(shuffled, intervals)
+    if shard_trials == 2_000:
+        assert_rows(learning.bootstrap_product_lift(spark, large_source), intervals)
 
     observed = "WHERE metric = 'yield' AND regime = 'reduced' AND margin IS NOT NULL"
     groups = table(large_source, "product_margins", observed).groupby(["product", "trial_crop"])

@@ -52,8 +52,9 @@ def test_no_finding_is_lost_and_most_rewordings_merge(spark, source_of):
 
 def test_wording_that_all_texts_use_is_passed_over(spark, source_of):
     habits = "As ever, the gauge read {0} for pH. The clerk wrote {0} for pH. CEC was {0}."
+    habits += " Then hail hit Azo 2. Then frost hit Azo 2."
     files = [saved_file(n, 3, habits.format(n)) for n in range(60)]
-    for count, statements_kept in ((1, 3), (60, 2)):
+    for count, statements_kept in ((1, 5), (60, 4)):
         kept = texts.merge_paraphrased_statements(spark, source_of(summary_files=files[:count]))
         assert kept.count() == count * statements_kept
 
