@@ -75,7 +75,7 @@ def fit_quality_model(
     grade_col: str = "grade",
     *,
     max_rows: int = 9_000,
-    max_bytes: int = 24 << 20,
+    max_bytes: int = 12 << 20,
 ) -> QualityModel:
     """Learn from ``ratings``, which give some documents a numeric grade; higher is better.
 
