@@ -3,14 +3,15 @@
 1. Exact copies are folded into one representative.
 2. MinHash bands put the representatives into buckets.
 3. Each member of a bucket is compared with the bucket's hub only, so ``n`` members cost ``n - 1``
-   comparisons. That settles nearly every bucket.
-4. Members that differ from the hub may still resemble each other. Where a bucket's members remain
-   in different groups, those that can still have a partner take turns as the hub, in bounded tiles.
+   comparisons. A hub and the members of all its buckets form a star.
+4. Members that differ from the hub may still resemble each other. Two exact bounds rule that out
+   for nearly all of them. The rest take turns as the hub, in tiles of bounded size.
 
 Every link is confirmed on the full shingle sets. The only links that can be missed are those whose
 documents share no band.
 """
 
+import math
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -33,6 +34,9 @@ from fieldbrief.sources.store import materialized
 SIGNATURE_BUDGET = 320
 TILE_SHINGLES = 200_000
 
+# A member's ring is its similarity to the hub, rounded down to so many steps.
+_RINGS = 200
+
 
 @dataclass(frozen=True)
 class Resemblance:
@@ -84,8 +88,8 @@ def near_duplicate_groups(
     originals = materialized(
         sketches.filter(linkable).groupBy("digest").agg(F.min("id").alias("id"))
     )
-    members = _bucket_members(sketches.join(originals, ["digest", "id"], "left_semi"))
-    roots = _roots(members, texts, resemblance, tile_shingles)
+    stars = _stars(sketches.join(originals, ["digest", "id"], "left_semi"))
+    roots = _roots(stars, texts, resemblance, tile_shingles)
 
     components = originals.join(roots, "id", "left").select(
         "digest", F.coalesce("root", "id").alias("component")
@@ -133,78 +137,101 @@ def _sketch(resemblance: Resemblance) -> Column:
     return per_text("text", sketch, "n_shingles long, buckets array<long>")
 
 
-def _bucket_members(sketches: DataFrame) -> DataFrame:
-    """``(bucket, id, n_shingles, hub)`` for the buckets that several documents share.
+def _stars(sketches: DataFrame) -> DataFrame:
+    """``(id, hub)`` for each document and the hubs of the buckets that it shares with others.
 
     The hub is the member whose buckets are fullest. Among edited copies that is the one closest to
     their common source, and so the one that most of them are linked with.
     """
-    entries = sketches.select(F.explode("buckets").alias("bucket"), "id", "n_shingles")
+    entries = sketches.select(F.explode("buckets").alias("bucket"), "id")
     shared = summary_by(entries, "bucket", F.count("*").alias("size")).filter(F.col("size") > 1)
     company = F.sum("size").over(Window.partitionBy("id"))
     members = materialized(entries.join(shared, "bucket").withColumn("company", company))
     hub = F.min(F.struct(-F.col("company"), "id"))["id"]
-    hubs = summary_by(members, "bucket", hub.alias("hub"))
-    return materialized(members.join(hubs, "bucket").select("bucket", "id", "n_shingles", "hub"))
+    spokes = members.join(summary_by(members, "bucket", hub.alias("hub")), "bucket")
+    return materialized(spokes.filter(F.col("id") != F.col("hub")).select("id", "hub").distinct())
 
 
 def _roots(
-    members: DataFrame, texts: DataFrame, resemblance: Resemblance, tile_shingles: int
+    stars: DataFrame, texts: DataFrame, resemblance: Resemblance, tile_shingles: int
 ) -> DataFrame:
-    """The components of all links between documents that share a bucket."""
-    texts = materialized(texts.join(members.select("id").distinct(), "id", "left_semi").distinct())
-    spokes = members.filter(F.col("id") != F.col("hub"))
-    roots = connected_components(_star_links(spokes, texts, resemblance))
-    unsettled = materialized(_unsettled(spokes, roots))
+    """The components of all links between documents of one star."""
+    involved = stars.select(F.explode(F.array("id", "hub")).alias("id")).distinct()
+    texts = materialized(texts.join(involved, "id", "left_semi").distinct())
+    spokes = materialized(_compared_with_hubs(stars, texts, resemblance))
+    roots = connected_components(spokes.filter("linked").select("id", "hub"))
+    unsettled = _with_rivals(_in_components(spokes, roots), resemblance)
     if unsettled.isEmpty():
         return roots
-    hopeful = _able_to_link(unsettled, texts, resemblance)
+    hopeful = _with_rivals(_able_to_link(unsettled, texts, resemblance), resemblance)
     links = _tile_links(hopeful, texts, resemblance, tile_shingles)
     return connected_components(roots.union(links))
 
 
-def _star_links(spokes: DataFrame, texts: DataFrame, resemblance: Resemblance) -> DataFrame:
-    """The pairs of a member and its hub that are linked."""
+def _compared_with_hubs(stars: DataFrame, texts: DataFrame, resemblance: Resemblance) -> DataFrame:
+    """Each member's ``n_shingles``, its ``ring``, and whether it is ``linked`` with the hub."""
 
-    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for pairs in batches:
-            linked = []
-            for pair in zip(pairs["text"], pairs["hub_text"]):
-                one, other = (resemblance.shingle_set(text.as_py()) for text in pair)
-                shared = len(one & other)
-                linked.append(resemblance.reached(shared, len(one) + len(other) - shared))
-            yield pairs.select(["id", "hub"]).filter(pa.array(linked, pa.bool_()))
+            sizes = np.empty((3, pairs.num_rows), np.int64)
+            for row, pair in enumerate(zip(pairs["text"], pairs["hub_text"])):
+                member, hub = (resemblance.shingle_set(text.as_py()) for text in pair)
+                sizes[:, row] = len(member), len(hub), len(member & hub)
+            shared, union = sizes[2], sizes[0] + sizes[1] - sizes[2]
+            yield pa.record_batch(
+                {
+                    "id": pairs["id"],
+                    "hub": pairs["hub"],
+                    "n_shingles": sizes[0],
+                    "ring": _RINGS * shared // union,
+                    "linked": resemblance.reached(shared, union),
+                }
+            )
 
     hub_texts = texts.select(F.col("id").alias("hub"), F.col("text").alias("hub_text"))
-    pairs = spokes.select("id", "hub").distinct().join(texts, "id").join(hub_texts, "hub")
-    return pairs.drop("digest").mapInArrow(confirm, "id long, hub long")
+    pairs = stars.join(texts.drop("digest"), "id").join(hub_texts, "hub")
+    schema = "id long, hub long, n_shingles long, ring long, linked boolean"
+    return pairs.mapInArrow(compare, schema)
 
 
-def _unsettled(spokes: DataFrame, roots: DataFrame) -> DataFrame:
-    """The members, hubs apart, of buckets in which they belong to more than one component."""
-    hub_roots = roots.toDF("hub", "hub_root")
+def _in_components(spokes: DataFrame, roots: DataFrame) -> DataFrame:
+    """The members with their ``component``. A ``stray`` is one outside its hub's component."""
     component = F.coalesce("root", "id")
-    placed = spokes.join(hub_roots, "hub", "left").join(roots, "id", "left")
-    placed = placed.select(
-        "bucket",
-        "id",
-        "n_shingles",
+    placed = spokes.join(roots.toDF("hub", "hub_root"), "hub", "left").join(roots, "id", "left")
+    return placed.select(
+        *spokes.drop("linked").columns,
         component.alias("component"),
         (component != F.coalesce("hub_root", "hub")).alias("stray"),
     )
-    buckets = summary_by(
-        placed,
-        "bucket",
-        (F.min("component") != F.max("component")).alias("divided"),
+
+
+def _with_rivals(members: DataFrame, resemblance: Resemblance) -> DataFrame:
+    """The members that have a rival in their star, with the size of the ``smallest`` one.
+
+    Jaccard distance obeys the triangle inequality, so linked members lie about equally far from the
+    hub. A rival is a member of another component in a ring that is near enough for a link.
+    """
+    reach, component = math.ceil(_RINGS * (1 - resemblance.threshold)), F.col("component")
+
+    def holds_rival(other: Column) -> Column:
+        is_foreign = (other["lowest"] != component) | (other["highest"] != component)
+        return is_foreign & (F.abs(other["ring"] - F.col("ring")) <= reach)
+
+    rings = members.groupBy("hub", "ring").agg(
+        F.min("component").alias("lowest"),
+        F.max("component").alias("highest"),
         F.min("n_shingles").alias("smallest"),
     )
-    return placed.join(buckets.filter("divided").drop("divided"), "bucket")
+    stars = summary_by(rings, "hub", F.collect_list(F.struct(*rings.columns[1:])).alias("rings"))
+    smallest = F.array_min(F.filter("rings", holds_rival)["smallest"])
+    rivalled = members.join(stars, "hub").withColumn("smallest", smallest).drop("rings")
+    return materialized(rivalled.filter(F.col("smallest").isNotNull()))
 
 
 def _able_to_link(unsettled: DataFrame, texts: DataFrame, resemblance: Resemblance) -> DataFrame:
     """Leave out members with too many shingles that no other member has.
 
-    This exact bound empties the crowded buckets of documents that share only a common passage.
+    This exact bound empties the crowded stars of documents that share only a common passage.
     """
 
     def hashed(block: pa.Array) -> pa.Array:
@@ -227,15 +254,15 @@ def _able_to_link(unsettled: DataFrame, texts: DataFrame, resemblance: Resemblan
     most_shared = F.col("n_shingles") - unshared
     least_union = F.greatest("smallest", most_shared) + unshared
     able = unsettled.join(own, "id", "left").filter(resemblance.reached(most_shared, least_union))
-    return materialized(able.drop("own", "smallest"))
+    return able.drop("own", "smallest")
 
 
 def _tile_links(
     members: DataFrame, texts: DataFrame, resemblance: Resemblance, tile_shingles: int
 ) -> DataFrame:
-    """Links between the components that meet in a bucket.
+    """Links between the components that meet in a star.
 
-    A bucket's strays, and apart from them the members of the hub's component, are dealt into blocks
+    A star's strays, and apart from them the members of the hub's component, are dealt into blocks
     of about ``tile_shingles``. A tile is a block of strays together with one other block.
     """
 
@@ -245,21 +272,20 @@ def _tile_links(
     stray, stray_blocks, hub_blocks = F.col("stray"), F.col("stray_blocks"), F.col("hub_blocks")
     layouts = summary_by(
         members,
-        "bucket",
+        "hub",
         block_count(stray).alias("stray_blocks"),
         block_count(~stray).alias("hub_blocks"),
-        (F.min("component") != F.max("component")).alias("divided"),
     )
     lot = F.xxhash64("id")
     block = F.when(stray, F.pmod(lot, stray_blocks))
     block = block.otherwise(stray_blocks + F.pmod(lot, hub_blocks))
     partners = F.when(stray, stray_blocks + hub_blocks).otherwise(stray_blocks)
     seats = (
-        members.join(layouts.filter("divided"), "bucket")
+        members.join(layouts, "hub")
         .join(texts, "id")
         .withColumn("partner", F.explode(F.array_remove(F.sequence(F.lit(0), partners - 1), block)))
         .select(
-            "bucket",
+            "hub",
             F.least(block, "partner").alias("low"),
             F.greatest(block, "partner").alias("high"),
             "component",
@@ -270,7 +296,7 @@ def _tile_links(
     def link_tile(tile: pa.Table) -> pa.Table:
         return _successive_stars(tile, resemblance)
 
-    return seats.groupBy("bucket", "low", "high").applyInArrow(link_tile, "id long, root long")
+    return seats.groupBy("hub", "low", "high").applyInArrow(link_tile, "id long, root long")
 
 
 def _successive_stars(tile: pa.Table, resemblance: Resemblance) -> pa.Table:

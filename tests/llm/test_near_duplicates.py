@@ -56,6 +56,7 @@ def test_no_link_is_lost_in_crowded_buckets_chains_and_odd_texts(spark):
     texts = [
         *(edited(draw, source, draw.randint(1, 4)) for _ in range(120)),
         *(f"{passage} {prose(draw, draw.randint(3, 40))}" for _ in range(80)),
+        *(f"{edited(draw, source, 1)} {' '.join(scroll[:size])}" for size in [18, 45] * 20),
         *(" ".join(scroll[start : start + 100]) for start in range(0, 300, 7)),
         *["the same again"] * 30,
         *(None, None, "", "", " \n", "one", "ONE", "one\ttwo", "one two", "É", "é"),
