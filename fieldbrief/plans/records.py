@@ -28,7 +28,7 @@ def measure_quality_report(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def normalize_dates(spark: SparkSession, source: Source) -> DataFrame:
-    """Type the planting, fertilizer and soil-replicate dates, which records hold as text."""
+    """Type the planting, fertilizer and soil-test dates, which records hold as text."""
     return records.normalize_dates(TrialData(spark, source).page_records)
 
 
