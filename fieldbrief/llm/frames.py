@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from fieldbrief.sources.store import materialized
 
+MAX_BROADCAST_IDS = 2_000_000
 _DRAW_RESOLUTION = 1 << 53
 
 
@@ -42,6 +43,18 @@ def numbered(rows: DataFrame) -> DataFrame:
     return materialized(rows.withColumn("number", F.monotonically_increasing_id()))
 
 
+def filter_by_ids(rows: DataFrame, id_col: str, ids: DataFrame, how: str = "semi") -> DataFrame:
+    """A ``semi`` or ``anti`` join with a stored column of ids.
+
+    Up to ``MAX_BROADCAST_IDS`` are broadcast, which saves shuffling the rows with their texts.
+    """
+    wanted = unused_name(rows, "wanted")
+    ids = ids.toDF(wanted)
+    if ids.count() <= MAX_BROADCAST_IDS:
+        ids = F.broadcast(ids)
+    return rows.join(ids, F.col(id_col) == F.col(wanted), how)
+
+
 def summary_by(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
     """Aggregates for each key, in a form that can be joined back onto a hot key.
 

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from fieldbrief.llm.arrays import as_lists, as_struct, bounds_of, row_sums
 from fieldbrief.llm.blocks import per_text, readable
 from fieldbrief.llm.components import connected_components
-from fieldbrief.llm.frames import summary_by, unused_name, with_fields
+from fieldbrief.llm.frames import filter_by_ids, summary_by, with_fields
 from fieldbrief.llm.minhash import Banding, band_keys, hashed_shingle_sets
 from fieldbrief.llm.words import shingles
 from fieldbrief.sources.store import materialized
@@ -111,17 +111,14 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The rows that :func:`near_duplicate_groups` keeps, with all their columns.
 
-    Of rows that share an id, one with the greatest text stays. Rows without an id all stay.
+    Of repeated rows one stays. Rows without an id all stay.
     """
-    groups = near_duplicate_groups(docs, resemblance, id_col, text_col)
-    copies = groups.filter(~F.col("kept")).select(id_col)
-    has_id = F.col(id_col).isNotNull()
-    turn = unused_name(docs, "turn")
-    repeats = Window.partitionBy(id_col).orderBy(F.desc(text_col))
-    # The window and the join share one shuffle and one sort of the texts.
-    once = docs.filter(has_id).withColumn(turn, F.lag(id_col).over(repeats))
-    kept = once.filter(F.col(turn).isNull()).drop(turn).join(copies, id_col, "left_anti")
-    return docs.filter(~has_id).unionByName(kept)
+    groups = near_duplicate_groups(docs, resemblance, id_col, text_col).groupBy(id_col)
+    verdicts = groups.agg(F.bool_or("kept").alias("kept"), (F.count("*") > 1).alias("repeated"))
+    surplus = materialized(verdicts.filter("repeated OR NOT kept"))
+    single = filter_by_ids(docs, id_col, surplus.select(id_col), "anti")
+    repeated = filter_by_ids(docs, id_col, surplus.filter("kept").select(id_col))
+    return single.union(repeated.dropDuplicates([id_col]))
 
 
 def _sketch(resemblance: Resemblance) -> Column:
@@ -157,7 +154,7 @@ def _roots(
 ) -> DataFrame:
     """The components of all links between documents of one star."""
     involved = stars.select(F.explode(F.array("id", "hub")).alias("id")).distinct()
-    texts = materialized(texts.join(involved, "id", "left_semi").distinct())
+    texts = materialized(filter_by_ids(texts, "id", involved).distinct())
     spokes = materialized(_compared_with_hubs(stars, texts, resemblance))
     roots = connected_components(spokes.filter("linked").select("id", "hub"))
     unsettled = _with_rivals(_in_components(spokes, roots), resemblance)

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from fieldbrief.llm import queries
+from fieldbrief.llm import frames, queries
 from fieldbrief.llm.components import connected_components
 from fieldbrief.llm.minhash import Banding, hashed_shingle_sets, signatures
 from fieldbrief.llm.near_duplicates import Resemblance, drop_near_duplicates, near_duplicate_groups
@@ -75,7 +75,9 @@ def test_a_pair_exactly_at_the_threshold_is_linked(spark):
     assert {row.doc_id: row.component_id for row in found} == {0: 0, 1: 0, 2: 2, 3: 3}
 
 
-def test_dropping_keeps_one_row_of_each_group_with_its_columns(spark):
+@pytest.mark.parametrize("broadcast_ids", [0, 100])
+def test_dropping_keeps_one_row_of_each_group_with_its_columns(spark, monkeypatch, broadcast_ids):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_IDS", broadcast_ids)
     text = prose(random.Random(2), 80)
     rows = [(3, text), (3, text), (5, text + " more"), (None, text), (7, None), (8, None)]
     docs = with_clashing_columns(rows_of(spark, rows), "kept")
