@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from fieldbrief.sources.store import materialized
 
 MAX_BROADCAST_IDS = 2_000_000
+DRAW_ORDER = [(name, "ascending") for name in ("lot", "label", "text")]
 _DRAW_RESOLUTION = 1 << 53
 
 
@@ -88,8 +89,8 @@ def balanced_draw(rows: DataFrame, max_rows: int) -> DataFrame:
     return drawn.filter(F.col("lot") < (lots[-1].lot if len(lots) > max_rows else 1))
 
 
-def collect_texts(drawn: DataFrame, max_bytes: int) -> pa.Table:
-    """The rows of a :func:`balanced_draw` in their random order, up to ``max_bytes`` of text.
+def first_texts(drawn: DataFrame, max_bytes: int) -> DataFrame:
+    """The rows of a :func:`balanced_draw` with the lowest lots, up to ``max_bytes`` of text.
 
     The cut is found from the sizes alone, so no more than that is ever gathered in one place.
     """
@@ -101,5 +102,9 @@ def collect_texts(drawn: DataFrame, max_bytes: int) -> pa.Table:
         if total > max_bytes:
             cut = lot
             break
-    order = [(name, "ascending") for name in ("lot", "label", "text")]
-    return stored.filter(F.col("lot") < cut).toArrow().sort_by(order)
+    return stored.filter(F.col("lot") < cut)
+
+
+def collect_texts(drawn: DataFrame, max_bytes: int) -> pa.Table:
+    """:func:`first_texts` as a table in ``DRAW_ORDER``."""
+    return first_texts(drawn, max_bytes).toArrow().sort_by(DRAW_ORDER)

@@ -6,6 +6,7 @@ of a text's weights into a probability for each grade.
 """
 
 import string
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import pairwise
@@ -17,10 +18,13 @@ from pyspark.sql import functions as F
 
 from fieldbrief.llm.arrays import as_struct, distinct_values, mix, row_numbers, row_sums
 from fieldbrief.llm.blocks import per_text, raw_bytes, readable, text_blocks
-from fieldbrief.llm.frames import balanced_draw, collect_texts, packed, with_fields
+from fieldbrief.llm.frames import DRAW_ORDER, balanced_draw, first_texts, packed, with_fields
 from fieldbrief.llm.ordinal import fit_cumulative_link, tail_probabilities
 from fieldbrief.llm.words import Words, plain_words
 
+_MODEL_SCHEMA = (
+    "grades array<double>, thresholds array<double>, slots array<long>, weights array<double>"
+)
 _SLOT_BITS = 24
 _STEM_BYTES = (4, 6)
 _SHORT_WORD_BYTES = 3
@@ -89,28 +93,15 @@ def fit_quality_model(
     texts = texts.select(F.col(id_col).alias("id"), readable(text_col).alias("text"))
     drawn = texts.join(F.broadcast(balanced_draw(rated.dropna(), max_rows)), "id")
     distinct = drawn.groupBy("text", "label", "stands_for").agg(F.min("lot").alias("lot"))
-    examples = collect_texts(distinct, max_bytes)
 
-    grades, ranks = np.unique(examples["label"].to_numpy(), return_inverse=True)
-    if len(grades) < 2:
-        only = grades if len(grades) else np.zeros(1)
-        return QualityModel(only, np.zeros(0), np.zeros(0, np.int64), np.zeros(0))
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if parts := list(batches):
+            model = _fit(pa.Table.from_batches(parts).sort_by(DRAW_ORDER))
+            yield pa.record_batch({name: [values] for name, values in vars(model).items()})
 
-    rows, slots, first_row = [], [], 0
-    for block in text_blocks(examples["text"].combine_chunks()):
-        block_rows, block_slots = _distinct_pairs(*text_features(block, plain_words(block)))
-        rows.append((block_rows + first_row).astype(np.int32))
-        slots.append(block_slots.astype(np.int32))
-        first_row += len(block)
-    numbered = pa.array(np.concatenate(slots)).dictionary_encode()
-    known, features = numbered.dictionary.to_numpy(), numbered.indices.to_numpy()
-    shares = examples["stands_for"].to_numpy()
-    weights, thresholds = fit_cumulative_link(
-        np.concatenate(rows), features, ranks, shares / shares.mean(), len(known)
-    )
-    used = np.flatnonzero(weights)
-    used = used[known[used].argsort()]
-    return QualityModel(grades, thresholds, known[used], weights[used])
+    # The draw is bounded, so one task fits it and only the weights leave the executors.
+    fitted = first_texts(distinct, max_bytes).coalesce(1).mapInArrow(fit, _MODEL_SCHEMA).collect()
+    return _model_of(*fitted[0]) if fitted else _model_of([0.0])
 
 
 def grade_quality(
@@ -164,6 +155,34 @@ def text_features(texts: pa.Array, words: Words) -> tuple[np.ndarray, np.ndarray
     return rows, (features >> (64 - _SLOT_BITS)).view(np.int64)
 
 
+def _fit(examples: pa.Table) -> QualityModel:
+    grades, ranks = np.unique(examples["label"].to_numpy(), return_inverse=True)
+    if len(grades) < 2:
+        return _model_of(grades)
+
+    rows, slots, first_row = [], [], 0
+    for block in text_blocks(examples["text"].combine_chunks()):
+        block_rows, block_slots = _distinct_pairs(*text_features(block, plain_words(block)))
+        rows.append((block_rows + first_row).astype(np.int32))
+        slots.append(block_slots.astype(np.int32))
+        first_row += len(block)
+    numbered = pa.array(np.concatenate(slots)).dictionary_encode()
+    known, features = numbered.dictionary.to_numpy(), numbered.indices.to_numpy()
+    shares = examples["stands_for"].to_numpy()
+    weights, thresholds = fit_cumulative_link(
+        np.concatenate(rows), features, ranks, shares / shares.mean(), len(known)
+    )
+    used = np.flatnonzero(weights)
+    used = used[known[used].argsort()]
+    return _model_of(grades, thresholds, known[used], weights[used])
+
+
+def _model_of(grades, thresholds=(), slots=(), weights=()) -> QualityModel:
+    return QualityModel(
+        np.array(grades), np.array(thresholds), np.array(slots, np.int64), np.array(weights)
+    )
+
+
 def _style_rates(
     texts: pa.Array, words: Words, hashes: np.ndarray, word_rows: np.ndarray
 ) -> np.ndarray:
