@@ -10,7 +10,7 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldbrief.domain import CONTROL, FULL
@@ -18,10 +18,14 @@ from fieldbrief.functions.numeric import denoise
 from fieldbrief.operators.readings import trial_crops
 from fieldbrief.operators.skew import join_groups
 from fieldbrief.session import checkpointed
+from fieldbrief.sources.store import materialized
 
 _TREATMENT = ["product", "regime"]
 _EFFECTS = "crop string, product string, regime string, trials bigint, effect double"
 
+# Iterations end once the squared residual has shrunk by this factor.
+_NEGLIGIBLE = 1e-28
+
 # Takes a value per treatment. Returns, per treatment, the sum over its trials of the trial's mean.
 TrialMeans = Callable[[np.ndarray], np.ndarray]
 
@@ -33,7 +37,7 @@ def adjusted_effects(
 
     Only treatments that a chain of shared trials links to the control can be estimated. A crop
     whose pooled designs exceed ``max_task_rows`` is solved by the same method with Spark doing each
-    pass over them.
+    pass over them, so that neither its designs nor its treatments have to fit into one process.
     """
     designs = checkpointed(_pool_designs(arm_yields.join(trial_crops(trials), "trial_id")))
     large = designs.groupBy("crop").count().where(F.col("count") > max_task_rows)
@@ -74,23 +78,6 @@ def _fit_in_task(designs: pd.DataFrame) -> pd.DataFrame:
     return _solve(by_treatment[["trials", "lift"]].sum().reset_index(), trial_means)
 
 
-def _fit_with_spark(designs: DataFrame) -> DataFrame:
-    """Only the model's coefficients, one per treatment, ever leave the executors."""
-    spark = designs.sparkSession
-    sums = (F.sum(name).alias(name) for name in ("trials", "lift"))
-    treatments = designs.groupBy("crop", *_TREATMENT).agg(*sums).toPandas()
-    numbered = treatments[_TREATMENT].reset_index()
-
-    def trial_means(values: np.ndarray) -> np.ndarray:
-        current = spark.createDataFrame(numbered.assign(value=values))
-        arms = join_groups(designs, current, _TREATMENT, spread_by="design")
-        means = arms.groupBy("design").agg(F.avg("value").alias("mean"))
-        totals = arms.join(means, "design").groupBy("index").agg(F.expr("sum(trials * mean)"))
-        return np.array([total for _, total in sorted(totals.collect())])
-
-    return spark.createDataFrame(_solve(treatments, trial_means).to_dict("records"), _EFFECTS)
-
-
 def _solve(treatments: pd.DataFrame, trial_means: TrialMeans) -> pd.DataFrame:
     """Solve ``trials * effect - trial_means(effect) = lift`` for the linked treatments."""
     trials, lift = treatments["trials"].to_numpy(), treatments["lift"].to_numpy()
@@ -113,7 +100,7 @@ def _conjugate_gradient(
     solution, residual = np.zeros_like(target), target
     direction = residual / diagonal
     error = residual @ direction
-    negligible = error * 1e-28
+    negligible = error * _NEGLIGIBLE
     while error > negligible:
         image = multiply(direction)
         step = error / (direction @ image)
@@ -121,3 +108,57 @@ def _conjugate_gradient(
         error, previous = residual @ (residual / diagonal), error
         direction = residual / diagonal + error / previous * direction
     return solution
+
+
+def _fit_with_spark(designs: DataFrame) -> DataFrame:
+    """:func:`_solve` for one crop with its vectors as columns; only their sums are collected."""
+    trials, residual, direction, image = map(F.col, ("trials", "residual", "direction", "image"))
+    is_free = (~_is_control()).cast("int")
+    linked = join_groups(designs, _linked_treatments(designs), _TREATMENT, spread_by="design")
+    linked = materialized(linked)
+    state = linked.groupBy("crop", *_TREATMENT).agg(
+        F.sum(trials).alias("trials"), F.sum(is_free * F.col("lift")).alias("residual")
+    )
+    state = materialized(state.withColumns({"effect": F.lit(0.0), "direction": residual / trials}))
+
+    error = _total(state, residual * residual / trials)
+    negligible = error * _NEGLIGIBLE
+    while error > negligible:
+        state = state.join(_trial_means(linked, state, "direction"), _TREATMENT)
+        state = state.withColumn("image", is_free * (trials * direction - F.col("trial_means")))
+        state = materialized(state.drop("trial_means"))
+        step = error / _total(state, direction * image)
+        state = state.withColumns(
+            {"effect": F.col("effect") + step * direction, "residual": residual - step * image}
+        )
+        error, previous = _total(state, residual * residual / trials), error
+        state = state.withColumn("direction", residual / trials + error / previous * direction)
+    return state.select("crop", *_TREATMENT, "trials", "effect")
+
+
+def _linked_treatments(designs: DataFrame) -> DataFrame:
+    """The treatments that a chain of shared designs leads to from the control."""
+    linked = materialized(designs.where(_is_control()).select(_TREATMENT).distinct())
+    known = 0
+    while (found := linked.count()) > known:
+        reached = join_groups(designs, linked, _TREATMENT, spread_by="design").select("design")
+        neighbours = designs.join(reached, "design", "left_semi").select(_TREATMENT)
+        linked, known = materialized(neighbours.distinct()), found
+    return linked
+
+
+def _trial_means(designs: DataFrame, treatments: DataFrame, value: str) -> DataFrame:
+    """Per treatment, the sum over its trials of the trial's mean of a column of ``treatments``."""
+    values = treatments.select(*_TREATMENT, value)
+    arms = join_groups(designs, values, _TREATMENT, spread_by="design")
+    means = arms.groupBy("design").agg(F.avg(value).alias("mean"))
+    by_treatment = designs.join(means, "design").groupBy(_TREATMENT)
+    return by_treatment.agg(F.expr("sum(trials * mean) AS trial_means"))
+
+
+def _is_control() -> Column:
+    return (F.col("product") == CONTROL) & (F.col("regime") == FULL)
+
+
+def _total(rows: DataFrame, term: Column) -> float:
+    return rows.agg(F.sum(term)).first()[0] or 0.0
