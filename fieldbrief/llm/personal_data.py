@@ -46,6 +46,15 @@ TITLES = {
     "given": "Dr Prof Professor Доктор".split(),
 }
 
+# Phrases with which people give their name.
+_INTRODUCTIONS = [
+    "[Mm]y name is", "[Ii]ch heiße", "[Mm]ein Name ist", "[Jj]e m['’]appelle", "[Mm]e llamo",
+    "[Мм]еня зовут", "[Μμ]ε λένε",
+]
+
+# Particles that stand before a surname. They stay as they are.
+_PARTICLE = "(?:(?:van|von)(?: de[nr])?|de(?: l(?:as?|os))?|d[aiu]|del|dos|bin|ibn) "
+
 # The endings by which Russian and Greek surnames show gender and case. They stay as they are.
 SURNAME_ENDING = (
     "(?<=..)(?:(?:ов|ев|ёв|ин)(?:а|у|ым|ой|е|ы)?|ск(?:ий|ая|ого|ой|ому)|[οό]ς|ο[υύ]|[ηήαά]ς?)$"
@@ -57,11 +66,13 @@ CAPITALIZED_WORD = (
 
 TITLE = rf"(?:{'|'.join(title for titles in TITLES.values() for title in titles)})\.? "
 _GIVEN_NAME = "|".join(name for one in SCRIPTS for name in one.female_names + one.male_names)
+_FURTHER_NAME = rf" (?:\p{{Lu}}\. ){{0,2}}+(?:{_PARTICLE})?(?!{TITLE}){CAPITALIZED_WORD}"
 
-# A title with one or two names, or known given names with a surname.
+# Up to four names after a title or an introduction, or a known given name and up to three more.
 PERSON = (
-    rf"(?=\p{{Lu}})(?:(?:{TITLE}){{1,3}}+(?:{CAPITALIZED_WORD} )?"
-    rf"|(?:(?:{_GIVEN_NAME}) ){{1,2}}(?:\p{{Lu}}\. )?){CAPITALIZED_WORD}"
+    rf"(?=\p{{Lu}})(?:(?:(?:{TITLE}){{1,3}}+(?:\p{{Lu}}\. ){{0,2}}+(?:{_PARTICLE})?"
+    rf"|(?<=\p{{Ll}} )(?<=(?:{'|'.join(_INTRODUCTIONS)}) )){CAPITALIZED_WORD}"
+    rf"|(?:{_GIVEN_NAME})(?={_FURTHER_NAME}))(?:{_FURTHER_NAME}){{0,3}}"
 )
 
 

@@ -1,8 +1,9 @@
 """Replace personal data and secrets in texts by realistic surrogates, with Spark functions only.
 
 Covered are e-mail addresses, phone, card, bank and social security numbers, IP addresses, access
-keys and passwords, and names in Latin, Cyrillic and Greek script. A name is recognized by a title
-or a common given name; its parts are then also replaced where they stand alone in that text.
+keys and passwords, and names in Latin, Cyrillic and Greek script. A name is recognized by a title,
+an introduction such as "my name is", or a common given name; its parts are then also replaced where
+they stand alone in that text. Initials and particles such as "von" stay.
 """
 
 from functools import reduce
@@ -115,26 +116,35 @@ def _as_identifier(mention: Column) -> Column:
 def _name_parts(pieces: DataFrame) -> DataFrame:
     """``(number, mention, kind)`` for each word of the full names in a text.
 
-    The last word is the surname. A given name has the gender of its list, or else of the title.
+    The last word is the surname, unless it is the only one and has no title. A given name has the
+    gender of its list, or else that of the first name or of the title.
     """
-    person, word = F.col("person"), F.col("mention")
-    untitled = F.regexp_replace(person, f"^(?:{patterns.TITLE})+", "")
+    person, word, count = F.col("person"), F.col("mention"), F.size("words")
+    titles = f"^(?:{patterns.TITLE})+"
+    untitled = F.regexp_replace(person, titles, "")
     words = pieces.select("number", F.explode("persons").alias("person")).withColumn(
         "words", F.regexp_extract_all(untitled, F.lit(patterns.CAPITALIZED_WORD), 0)
     )
     words = words.select("*", F.posexplode("words").alias("place", "mention"))
-    title = F.regexp_extract(person, r"^\p{L}+", 0)
-    kind = (
-        F.when(F.col("place") == F.size("words") - 1, "surname")
-        .when(word.isin([name for one in patterns.SCRIPTS for name in one.female_names]), "female")
-        .when(word.isin([name for one in patterns.SCRIPTS for name in one.male_names]), "male")
-        .when(title.isin(patterns.TITLES["female"]), "female")
-        .when(title.isin(patterns.TITLES["male"]), "male")
-        .otherwise("given")
+    is_surname = (F.col("place") == count - 1) & ((count > 1) | person.rlike(titles))
+    kind = F.coalesce(
+        F.when(is_surname, "surname"),
+        _gender(word),
+        _gender(F.col("words")[0]),
+        _gender(F.regexp_extract(person, r"^\p{L}+", 0)),
+        F.lit("given"),
     )
     return words.groupBy("number", "mention").agg(F.min(kind).alias("kind"))
 
 
+def _gender(word: Column) -> Column:
+    """The gender that a common given name or a title implies, or null."""
+    female = [name for one in patterns.SCRIPTS for name in one.female_names]
+    male = [name for one in patterns.SCRIPTS for name in one.male_names]
+    gender = F.when(word.isin(female + patterns.TITLES["female"]), "female")
+    return gender.when(word.isin(male + patterns.TITLES["male"]), "male")
+
+
 def _as_written() -> Column:
     """The surrogate with the mention's lead, ending, capitals and separators."""
     kind, shown, surrogate = F.col("kind"), F.col("shown"), F.col("surrogate")
