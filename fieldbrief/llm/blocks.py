@@ -30,6 +30,11 @@ class Shared:
         return cloudpickle.loads(self._pickled.value)
 
 
+def read_file(spark: SparkSession, path: str) -> bytes:
+    """The content of a model's file, from any place that Spark can read."""
+    return bytes(spark.read.format("binaryFile").load(path).first().content)
+
+
 def readable(text: Column | str) -> Column:
     """The text as valid UTF-8, with null as the empty text."""
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))

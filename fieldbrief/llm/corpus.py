@@ -9,6 +9,9 @@ from fieldbrief.llm.tokenization import load_tokenizer
 from fieldbrief.llm.transducer import BytePairCode
 
 TOKENIZER_FILE = "word_bpe_49k.json"
+BYTE_RANK_FILE = "byte_bpe_50k.tiktoken"
+BYTE_TOKENIZER_FILE = "byte_bpe_50k.json"
+PIECE_MODEL_FILE = "piece_bpe_32k.model"
 SURROGATE_KEY_SETTING = "spark.fieldbrief.surrogate.secret"
 
 # Anyone can read this key, so it only serves for trying things out.
@@ -27,6 +30,7 @@ class Corpus:
     benchmark = _table("benchmark")
     pages = _table("pages")
     embeddings = _table("embeddings")
+    conversations = _table("conversations")
 
     def __init__(self, spark: SparkSession, folder: str | os.PathLike):
         self.spark = spark
@@ -42,9 +46,14 @@ class Corpus:
         return self.labels.select("doc_id", grade.alias("grade"))
 
 
+def tokenizer_path(file_name: str, folder: str | None = None) -> str:
+    """The path of a file in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
+    return f"{folder or os.environ['TOKENIZER_DIR']}/{file_name}"
+
+
 def default_tokenizer(spark: SparkSession, folder: str | None = None) -> BytePairCode:
-    """The word-level tokenizer in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
-    return load_tokenizer(spark, f"{folder or os.environ['TOKENIZER_DIR']}/{TOKENIZER_FILE}")
+    """The word-level tokenizer at its :func:`tokenizer_path`."""
+    return load_tokenizer(spark, tokenizer_path(TOKENIZER_FILE, folder))
 
 
 def surrogate_key(spark: SparkSession) -> str:

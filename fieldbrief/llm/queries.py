@@ -3,7 +3,16 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldbrief.llm.corpus import Corpus, default_tokenizer, surrogate_key
+from fieldbrief.llm import alignment, byte_tokenization
+from fieldbrief.llm.corpus import (
+    BYTE_RANK_FILE,
+    BYTE_TOKENIZER_FILE,
+    PIECE_MODEL_FILE,
+    Corpus,
+    default_tokenizer,
+    surrogate_key,
+    tokenizer_path,
+)
 from fieldbrief.llm.decontamination import find_contamination
 from fieldbrief.llm.extraction import extract_main_text, fit_token_weights
 from fieldbrief.llm.language import fit_language_model, identify_language
@@ -16,6 +25,7 @@ from fieldbrief.llm.quality import fit_quality_model, grade_quality
 from fieldbrief.llm.scoring import score_texts
 from fieldbrief.llm.tokenization import encode_and_decode
 from fieldbrief.llm.unigram import fit_unigram_model
+from fieldbrief.sources.store import materialized
 
 
 def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,5 +113,37 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     return scan_licenses(Corpus(spark, folder).documents)
 
 
+def byte_token_digests(
+    spark: SparkSession, folder: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Each document's number of byte-level tokens, and digests of their ids and their decoding."""
+    docs = Corpus(spark, folder).documents.select("doc_id", "text")
+    code = byte_tokenization.load_rank_file(spark, tokenizer_path(BYTE_RANK_FILE, tokenizer_dir))
+    return byte_tokenization.encode_and_decode(docs, code, packed=True).selectExpr(
+        "doc_id",
+        "length(token_ids) div 4 AS n_tokens",
+        "sha2(token_ids, 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
+    )
+
+
+def tokenizer_agreement(
+    spark: SparkSession, folder: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """How each document's byte-level and SentencePiece tokens align, and how usual that is."""
+    code = byte_tokenization.load_tokenizer_json(
+        spark, tokenizer_path(BYTE_TOKENIZER_FILE, tokenizer_dir)
+    )
+    pieces = alignment.load_piece_model(spark, tokenizer_path(PIECE_MODEL_FILE, tokenizer_dir))
+    docs, sizes = Corpus(spark, folder).documents, ["n_a", "n_b", "n_groups"]
+    fields = [*sizes, "n_overlaps", "groups", "links"]
+    aligned = alignment.align_tokens(docs, alignment.SpaceFirst(code), pieces, fields=fields)
+    digest = F.expr("if(groups = '', '', sha2(groups, 256)) AS groups_sha256")
+    stored = materialized(aligned.select("doc_id", *sizes, "n_overlaps", "links", digest))
+    return alignment.score_links(stored, alignment.count_links(stored)).select(
+        "doc_id", *sizes, "n_links", "n_best", "count_sum", "groups_sha256", "n_overlaps"
+    )
+
+
 def _held_out(remainder: int, of: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % of == remainder).alias("held_out")
