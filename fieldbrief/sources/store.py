@@ -1,23 +1,28 @@
 """Stored results that a stopped job cannot leave half-written.
 
 Every write goes to a new ``version=N`` subfolder and counts only once that holds a ``_SUCCESS``
-marker. Nothing is overwritten or deleted, so readers keep a whole result while the next one is
+marker. No result is overwritten or deleted, so readers keep a whole result while the next one is
 being written. Superseded versions are left for the storage's own retention rules. One job at a
 time may write to a folder.
 """
 
 import json
-from collections.abc import Callable, Iterator, Sequence
+import math
+from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fieldbrief.session import new_folder
 
+BUCKET_BYTES = 32 * 1024 * 1024
+MAX_BUCKETS = 1 << 16
+
 _VERSION = "version"
+_BUCKET = "key_bucket"
 _SUCCESS = "_SUCCESS"
 _MANIFEST = "_manifest.json"
 
@@ -32,11 +37,17 @@ class VersionedFolder:
 
     def exists(self) -> bool:
         """Whether any version was written to its end."""
-        return any(self._finished_versions())
+        return any(self.finished_versions())
+
+    def finished_versions(self) -> Iterator[int]:
+        """The versions that were written to their end, from the newest back."""
+        for version in sorted(self._started_versions(), reverse=True):
+            if self._files.exists(self._file(version, _SUCCESS)):
+                yield version
 
     def latest_version(self) -> int:
         """The newest version that was written to its end."""
-        for version in self._finished_versions():
+        for version in self.finished_versions():
             return version
         raise FileNotFoundError(f"Nothing finished at {self.path}")
 
@@ -65,15 +76,13 @@ class VersionedFolder:
         return _hadoop_path(self.spark, f"{self._version_path(version)}/{name}")
 
     def _started_versions(self) -> list[int]:
-        root = _hadoop_path(self.spark, self.path)
+        return self._numbered_folders(self.path, _VERSION)
+
+    def _numbered_folders(self, path: str, column: str) -> list[int]:
+        root = _hadoop_path(self.spark, path)
         entries = self._files.listStatus(root) if self._files.exists(root) else []
         names = (entry.getPath().getName().partition("=") for entry in entries)
-        return [int(number) for key, _, number in names if key == _VERSION and number.isdecimal()]
-
-    def _finished_versions(self) -> Iterator[int]:
-        for version in sorted(self._started_versions(), reverse=True):
-            if self._files.exists(self._file(version, _SUCCESS)):
-                yield version
+        return [int(number) for key, _, number in names if key == column and number.isdecimal()]
 
 
 class StoredTable(VersionedFolder):
@@ -98,10 +107,6 @@ class StoredTable(VersionedFolder):
         """The table as of ``version``, or as it is now."""
         return self._scan(*self._parts(version)).drop(_VERSION)
 
-    def read_or_write(self, compute: Callable[[], DataFrame]) -> DataFrame:
-        """The stored table if an earlier run finished it; otherwise compute and store it."""
-        return self.read() if self.exists() else self.write(compute())
-
     def notes(self) -> dict:
         """The notes that were committed together with the latest write."""
         return self.manifest(self.latest_version())["notes"]
@@ -119,7 +124,9 @@ class StoredTable(VersionedFolder):
         return [*manifest["extends"], version], StructType.fromJson(manifest["schema"])
 
     def _scan(self, versions: Sequence[int], schema: StructType) -> DataFrame:
-        paths = [self._version_path(version) for version in versions]
+        return self._load([self._version_path(version) for version in versions], schema)
+
+    def _load(self, paths: list[str], schema: StructType) -> DataFrame:
         versioned = StructType([*schema]).add(_VERSION, "integer")
         rows = self.spark.read.load(paths, self._file_format, versioned, basePath=self.path)
         return rows.select(versioned.names)
@@ -131,33 +138,55 @@ class KeyedTable(StoredTable):
     Reading takes each key's row from the newest version that has it. The newest versions are folded
     into one once there are ``fold_at`` of them and the oldest is no larger than the rest together.
     A row is thus rewritten only when its version doubles, and small merges leave a large table be.
+
+    A version of more than ``bucket_bytes`` is divided into folders of about that size, by a hash of
+    the first key column. A look-up therefore reads in proportion to its keys, however scattered.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], fold_at: int = 8):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        fold_at: int = 8,
+        bucket_bytes: int = BUCKET_BYTES,
+    ):
         super().__init__(spark, path)
         self.keys = list(keys)
         self._fold_at = fold_at
+        self._bucket_bytes = bucket_bytes
 
     def merge(self, changes: DataFrame, notes: dict | None = None) -> DataFrame:
-        """Insert or replace the rows of ``changes``, one per key, and return their stored copy."""
+        """Insert or replace the rows of ``changes``, one per key, and return their stored copy.
+
+        They are committed as they come and only then divided into buckets, so that losing a shuffle
+        never repeats the model calls that made them.
+        """
         versions = self._fold_newest(*self._parts()) if self.exists() else []
-        return self._commit(changes, notes, extends=versions)
+        stored = self._commit(changes, notes, extends=versions)
+        newest = self.latest_version()
+        if self._size(newest) > self._bucket_bytes:
+            self._rewrite(versions, [newest], stored.schema)
+        return stored
 
     def read(self, version: int | None = None) -> DataFrame:
         """Each key's latest row as of ``version``, or as it is now."""
         versions, schema = self._parts(version)
-        return self._latest(self._scan(versions, schema), len(versions))
+        return self._latest(self._scan_buckets(versions, schema), len(versions))
 
     def look_up(self, wanted: DataFrame) -> DataFrame:
         """The current rows for the keys in ``wanted``.
 
-        Files outside the range of the first key column are skipped. If Spark measures the keys to
-        be few enough to broadcast, no other row is shuffled.
+        Only the buckets of those keys are listed and read. If Spark measures the keys to be few
+        enough to broadcast, no other row is shuffled.
         """
         versions, schema = self._parts()
-        keys = materialized(wanted.select(self.keys).distinct())
-        lowest, highest = keys.agg(F.min(self.keys[0]), F.max(self.keys[0])).first()
-        nearby = self._scan(versions, schema).where(F.col(self.keys[0]).between(lowest, highest))
+        as_stored = (F.col(key).cast(schema[key].dataType) for key in self.keys)
+        keys = materialized(wanted.select(*as_stored).distinct())
+        slots = None
+        if (finest := max(map(self._bucket_count, versions))) > 1:
+            slots = [row[0] for row in keys.select(self._bucket(finest)).distinct().collect()]
+        nearby = self._scan_buckets(versions, schema, slots)
         return self._latest(nearby.join(keys, self.keys, "semi"), len(versions))
 
     def _latest(self, rows: DataFrame, version_count: int) -> DataFrame:
@@ -167,27 +196,76 @@ class KeyedTable(StoredTable):
             rows = rows.groupBy(self.keys).agg(*(F.max_by(n, _VERSION).alias(n) for n in values))
         return rows.select(names)
 
+    def _bucket(self, count: int) -> Column:
+        return F.pmod(F.xxhash64(self.keys[0]), F.lit(count))
+
+    def _bucket_count(self, version: int) -> int:
+        return self.manifest(version).get("buckets", 1)
+
+    def _size(self, version: int) -> int:
+        folder = _hadoop_path(self.spark, self._version_path(version))
+        return self._files.getContentSummary(folder).getLength()
+
+    def _scan_buckets(
+        self, versions: Sequence[int], schema: StructType, slots: Sequence[int] | None = None
+    ) -> DataFrame:
+        """The rows of the versions, or of those buckets that hold ``slots`` of the finest division.
+
+        Bucket counts are powers of two, so a slot lies in exactly one bucket of a coarser version.
+        """
+        counts = {version: self._bucket_count(version) for version in versions}
+        whole, folders = [version for version in versions if counts[version] == 1], []
+        for version in (version for version in versions if counts[version] > 1):
+            buckets = set(self._numbered_folders(self._version_path(version), _BUCKET))
+            if slots is not None:
+                buckets &= {slot % counts[version] for slot in slots}
+            folders += [f"{self._version_path(version)}/{_BUCKET}={one}" for one in sorted(buckets)]
+        rows = self._scan(whole, schema)
+        return rows.unionByName(self._load(folders, schema)) if folders else rows
+
     def _fold_newest(self, versions: list[int], schema: StructType) -> list[int]:
         """Fold what is due, and return the versions that then make up the table."""
         if len(versions) < self._fold_at:
             return versions
-        folders = (_hadoop_path(self.spark, self._version_path(version)) for version in versions)
-        sizes = [self._files.getContentSummary(folder).getLength() for folder in folders]
+        sizes = [self._size(version) for version in versions]
         for first in range(len(versions) - self._fold_at + 1):
             if sizes[first] <= sum(sizes[first + 1 :]):
-                kept, due = versions[:first], versions[first:]
-                self._commit(self._latest(self._scan(due, schema), len(due)), self.notes(), kept)
-                return [*kept, self.latest_version()]
+                self._rewrite(versions[:first], versions[first:], schema)
+                return [*versions[:first], self.latest_version()]
         return versions
 
+    def _rewrite(self, kept: list[int], due: list[int], schema: StructType) -> None:
+        """Replace the ``due`` versions by one, in as many buckets as their size calls for."""
+        needed = math.ceil(sum(map(self._size, due)) / self._bucket_bytes)
+        count = min(1 << (needed - 1).bit_length(), MAX_BUCKETS)
+        rows = self._latest(self._scan_buckets(due, schema), len(due))
+        manifest = {"schema": schema.jsonValue(), "extends": kept, "notes": self.notes()}
+        if count > 1:
+            rows = rows.withColumn(_BUCKET, self._bucket(count)).hint("rebalance", _BUCKET)
+        with self.new_version(**manifest, buckets=count) as folder:
+            rows.write.parquet(folder, "append", partitionBy=[_BUCKET] if count > 1 else None)
+
+
+class ScratchTable:
+    """``rows`` computed once into a new folder of its own in the shared folder."""
+
+    def __init__(self, frame: DataFrame, partition_by: Sequence[str] = ()):
+        self._spark = frame.sparkSession
+        self._folder = new_folder(self._spark, "table")
+        self.rows = StoredTable(self._spark, self._folder, partition_by).write(frame)
+
+    def release(self) -> None:
+        """Delete that folder. Nothing that is derived from ``rows`` can be computed afterwards."""
+        folder = _hadoop_path(self._spark, self._folder)
+        _file_system(self._spark, self._folder).delete(folder, True)
+
 
 def materialized(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``frame`` once into a table in the shared folder.
 
     Unlike a checkpoint, this tells Spark the true size, on which the choice to broadcast rests.
     """
-    spark = frame.sparkSession
-    return StoredTable(spark, new_folder(spark, "table"), partition_by).write(frame)
+    return ScratchTable(frame, partition_by).rows
 
 
 def pin_settings(spark: SparkSession, output: str, **settings: object) -> None:
