@@ -11,13 +11,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from fieldbrief.functions.columns import ColumnOrName, as_column, bind
-from fieldbrief.functions.numeric import parse_number
+from fieldbrief.functions.numeric import TOLERANCE, parse_number
 from fieldbrief.functions.text import find_all
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END = "fieldbrief_end_of_text"
 
 _STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+_FRACTION = r"-?[0-9]++\.[0-9]++(?:E-?[0-9]++)?"
 _FLAT_MEMBER = rf'\G\s*+[{{,]\s*+({_STRING}\s*+:\s*+(?:{_STRING}|[^\s,{{}}\[\]"]++))'
 
 
@@ -93,6 +94,18 @@ def without_keys(text: ColumnOrName, keys: ColumnOrName, unwanted: ColumnOrName)
     return F.when(F.arrays_overlap(keys, unwanted), rebuilt).otherwise(as_column(text))
 
 
+def same_but_for_rounding(one: Column, other: Column) -> Column:
+    """Whether two JSON texts that Spark wrote differ at most by rounding error in their numbers."""
+
+    def is_close(a: Column, b: Column) -> Column:
+        return F.abs(a - b) <= TOLERANCE * F.greatest(F.abs(a), F.lit(1.0))
+
+    frames = [F.regexp_replace(text, _FRACTION, "0.0") for text in (one, other)]
+    numbers = (find_all(text, _FRACTION).cast("array<double>") for text in (one, other))
+    agree = F.forall(F.zip_with(*numbers, is_close), lambda is_so: is_so)
+    return ((one == other) | ((frames[0] == frames[1]) & agree)).eqNullSafe(True)
+
+
 class _Number(str):
     """A JSON number as it was spelt, which a float could round or overflow."""
 
@@ -110,24 +123,26 @@ def load_object(text: str | None) -> dict | None:
     return found if isinstance(found, dict) else None
 
 
-def dump_value(value: object) -> str:
+def dump_value(value: object, sort_keys: bool = False) -> str:
     """Write JSON on one line, with numbers as they were spelt and non-ASCII text readable."""
     if isinstance(value, _Number):
         return str(value)
     if isinstance(value, list):
-        return "[" + ", ".join(map(dump_value, value)) + "]"
+        return "[" + ", ".join(dump_value(item, sort_keys) for item in value) + "]"
     if isinstance(value, dict):
-        members = (f"{dump_value(key)}: {dump_value(member)}" for key, member in value.items())
+        keys = sorted(value) if sort_keys else value
+        members = (f"{dump_value(key)}: {dump_value(value[key], sort_keys)}" for key in keys)
         return "{" + ", ".join(members) + "}"
     return json.dumps(value, ensure_ascii=False).encode(errors="backslashreplace").decode()
 
 
-def tidy_object(text: ColumnOrName) -> Column:
+def tidy_object(text: ColumnOrName, sort_keys: bool = False) -> Column:
     """Rewrite a hand-kept JSON object on one line, without overridden keys; null for other text."""
 
     @F.arrow_udf("string")
     def tidy(texts: pa.Array) -> pa.Array:
         objects = map(load_object, texts.to_pylist())
-        return pa.array([None if one is None else dump_value(one) for one in objects], pa.string())
+        lines = [None if one is None else dump_value(one, sort_keys) for one in objects]
+        return pa.array(lines, pa.string())
 
     return tidy(text)

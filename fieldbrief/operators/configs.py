@@ -1,5 +1,6 @@
 """Page configurations: the prompt, column metadata and thresholds that each page is sent with."""
 
+import hashlib
 import uuid
 
 import pyarrow as pa
@@ -28,6 +29,7 @@ _CHECKED = pa.struct(
         "threshold_keys": pa.int32(),
         "before_record": pa.string(),
         "after_record": pa.string(),
+        "config_digest": pa.string(),
     }
 )
 
@@ -37,7 +39,8 @@ def page_configs(config_files: DataFrame) -> DataFrame:
 
     For a page whose ``status`` is ``ok``, ``before_record`` and ``after_record`` are its finished
     prompt on either side of the record. Binding a record is then a concatenation in the JVM, and
-    Python only ever sees one row per page.
+    Python only ever sees one row per page. ``config_digest`` changes when that prompt does, but not
+    with the files' spacing or the order of their members.
     """
     page = F.regexp_extract("file_path", "^page([1-9][0-9]{0,8})/", 1).try_cast("int")
 
@@ -88,10 +91,12 @@ def _check_page(prompt: str | None, metadata: str | None, thresholds: str | None
     if limits:
         inputs[THRESHOLDS_KEY] = limits
     before, after = dump_value(template).split(f'"{slot}"')
+    inputs[RECORD_KEY] = None
     return {
         "status": "ok",
         "metadata_columns": len(described) if isinstance(described, list) else 0,
         "threshold_keys": len(limits),
         "before_record": before,
         "after_record": after,
+        "config_digest": hashlib.sha256(dump_value(template, sort_keys=True).encode()).hexdigest(),
     }

@@ -2,7 +2,8 @@
 
 ``records`` holds one record per trial and page. Each operator keeps its columns and adds a
 ``status``, which names the first thing wrong with the page, and a ``prompt``, which is null unless
-the status is ``ok``.
+the status is ``ok``. Beside it, ``prompt_digest`` tells whether a record would be asked about in
+the same words as before, whatever the layout of the hand-kept JSON.
 """
 
 from collections.abc import Sequence
@@ -34,10 +35,13 @@ _TEMPLATE_PART = rf"[^{{}}]++|\{{\{{|\}}\}}|\Q{TRIAL_SLOT}\E|\Q{BENCHMARK_SLOT}\
 class Prompter:
     """Makes the prompts of records in two steps, between which the narrow rows can be shuffled.
 
-    ``gather`` joins the tables that grow with the trials; ``build`` uses hand-kept ones only.
+    ``gather`` joins the tables that grow with the trials; ``build`` uses hand-kept ones only. In
+    place of ``build``, ``fingerprint`` adds just ``input_digests``, a map from each of the prompt's
+    inputs but the record to its digest. That needs no record's text.
     """
 
     build: Step
+    fingerprint: Step
     gather: Step = unchanged
 
     def __call__(self, records: DataFrame) -> DataFrame:
@@ -46,7 +50,11 @@ class Prompter:
 
 def summary_prompter(configs: DataFrame) -> Prompter:
     """:func:`page_prompts` with the given ``page_configs``."""
-    return Prompter(partial(page_prompts, configs=configs))
+
+    def fingerprint(pages: DataFrame) -> DataFrame:
+        return _with_config(pages, configs).select(*pages.columns, _summary_inputs())
+
+    return Prompter(partial(page_prompts, configs=configs), fingerprint)
 
 
 def comparison_prompter(
@@ -61,41 +69,43 @@ def comparison_prompter(
         placed = attach_cohort(records, trials, benchmarks)
         return placed if findings is None else placed.join(findings, TRIAL_PAGE, "left")
 
-    def build(records: DataFrame) -> DataFrame:
-        prompts = comparison_prompts(records, benchmarks, templates)
-        if findings is None:
-            return prompts
-        grounded = F.concat("prompt", F.lit(FINDINGS_LEAD), "findings_json")
-        return prompts.withColumn("prompt", F.coalesce(grounded, "prompt"))
+    def fingerprint(pages: DataFrame) -> DataFrame:
+        inputs = _with_template(attach_benchmark(pages, benchmarks), templates)
+        return inputs.select(*pages.columns, _comparison_inputs(pages))
 
-    return Prompter(build, gather)
+    build = partial(comparison_prompts, benchmarks=benchmarks, templates=templates)
+    return Prompter(build, fingerprint, gather)
 
 
 def attach_page_config(records: DataFrame, configs: DataFrame) -> DataFrame:
     """Pair each record with its page's row of ``page_configs`` and decide its ``status``."""
-    halves = configs.selectExpr("page", "status AS config_status", "before_record", "after_record")
     status = (
         F.when(F.col("config_status") == "no_input_data", "bad_template")
         .when(~F.col("config_status").eqNullSafe("ok"), "bad_config")
         .when(object_members("record_json").isNull(), "bad_record")
         .otherwise("ok")
     )
-    return records.join(broadcast_if_small(halves), "page", "left").withColumn("status", status)
+    return _with_config(records, configs).withColumn("status", status)
 
 
 def page_prompts(records: DataFrame, configs: DataFrame) -> DataFrame:
     """The summary prompt of each page, holding the record exactly as it was extracted."""
     prompt = F.concat("before_record", "record_json", "after_record")
-    return attach_page_config(records, configs).select(*records.columns, "status", _if_ok(prompt))
+    asked = _if_ok(prompt, F.concat("config_digest", "record_json"))
+    return attach_page_config(records, configs).select(*records.columns, *asked, _summary_inputs())
 
 
 def benchmark_objects(files: DataFrame) -> DataFrame:
-    """``benchmark_json`` per cohort and page; null for a file that is empty or malformed."""
+    """``benchmark_json`` and its digest per cohort and page; null if empty or malformed."""
     return (
         files.withColumn("page", file_page())
         .where("page IS NOT NULL")
-        .withColumn("tidy", tidy_object("content"))
-        .selectExpr(*COHORT_PAGE, "nullif(tidy, '{}') AS benchmark_json")
+        .withColumns({"tidy": tidy_object("content"), "sorted": tidy_object("content", True)})
+        .selectExpr(
+            *COHORT_PAGE,
+            "nullif(tidy, '{}') AS benchmark_json",
+            "sha2(nullif(sorted, '{}'), 256) AS benchmark_digest",
+        )
     )
 
 
@@ -120,12 +130,9 @@ def attach_template(records: DataFrame, templates: DataFrame) -> DataFrame:
     ``parts`` is null unless the page has a template without stray braces. ``trial_json`` is the
     record less the template's ``dropped_keys``, and null unless the record is a JSON object.
     """
-    parts = find_all("template", _TEMPLATE_PART)
-    is_sound = ~F.arrays_overlap(parts, F.lit(["{", "}"]))
-    parsed = templates.select("page", "dropped_keys", F.when(is_sound, parts).alias("parts"))
     narrowed = without_keys("record_json", "record_keys", "dropped_keys")
     return (
-        records.join(broadcast_if_small(parsed), "page", "left")
+        _with_template(records, templates)
         .withColumn("record_keys", F.map_keys(object_members("record_json")))
         .withColumn("trial_json", F.when(F.col("record_keys").isNotNull(), narrowed))
     )
@@ -137,17 +144,22 @@ def comparison_prompts(
     """The prompt that sets each page beside its region, after :func:`attach_cohort`.
 
     The template is cut into parts before anything is inserted, so braces and slot names within the
-    data are never mistaken for the template's own.
+    data are never mistaken for the template's own. A record's ``findings_json``, if any, comes
+    last.
     """
 
-    def fill(part: Column) -> Column:
-        return (
-            F.when(part == TRIAL_SLOT, F.col("trial_json"))
-            .when(part == BENCHMARK_SLOT, F.col("benchmark_json"))
-            .when(part == "{{", "{")
-            .when(part == "}}", "}")
-            .otherwise(part)
-        )
+    def filled_with(benchmark: str) -> Column:
+        def fill(part: Column) -> Column:
+            return (
+                F.when(part == TRIAL_SLOT, F.col("trial_json"))
+                .when(part == BENCHMARK_SLOT, F.col(benchmark))
+                .when(part == "{{", "{")
+                .when(part == "}}", "}")
+                .otherwise(part)
+            )
+
+        ending = F.concat(F.lit(FINDINGS_LEAD), _findings_of(records))
+        return F.concat_ws("", F.transform("parts", fill), ending)
 
     status = (
         F.when(F.col("benchmark_json").isNull(), "no_benchmark")
@@ -155,10 +167,11 @@ def comparison_prompts(
         .when(F.col("record_keys").isNull(), "bad_record")
         .otherwise("ok")
     )
+    asked = _if_ok(filled_with("benchmark_json"), filled_with("benchmark_digest"))
     return (
         attach_template(attach_benchmark(records, benchmarks), templates)
         .withColumn("status", status)
-        .select(*records.columns, "status", _if_ok(F.array_join(F.transform("parts", fill), "")))
+        .select(*records.columns, *asked, _comparison_inputs(records))
     )
 
 
@@ -181,5 +194,45 @@ def page_request() -> Column:
     return F.when(F.col("prompt").isNotNull(), chat_request("prompt"))
 
 
-def _if_ok(prompt: Column) -> Column:
-    return F.when(F.col("status") == "ok", prompt).alias("prompt")
+def _with_config(pages: DataFrame, configs: DataFrame) -> DataFrame:
+    used = ["page", "status AS config_status", "before_record", "after_record", "config_digest"]
+    return pages.join(broadcast_if_small(configs.selectExpr(*used)), "page", "left")
+
+
+def _with_template(pages: DataFrame, templates: DataFrame) -> DataFrame:
+    parts = find_all("template", _TEMPLATE_PART)
+    is_sound = ~F.arrays_overlap(parts, F.lit(["{", "}"]))
+    parsed = templates.select(
+        "page",
+        "dropped_keys",
+        F.when(is_sound, parts).alias("parts"),
+        F.sha2(F.to_json(F.struct("template", "dropped_keys")), 256).alias("template_digest"),
+    )
+    return pages.join(broadcast_if_small(parsed), "page", "left")
+
+
+def _findings_of(records: DataFrame) -> Column:
+    is_given = "findings_json" in records.columns
+    return F.col("findings_json") if is_given else F.lit(None).cast("string")
+
+
+def _summary_inputs() -> Column:
+    return _input_digests(config=F.coalesce("config_digest", "config_status"))
+
+
+def _comparison_inputs(records: DataFrame) -> Column:
+    return _input_digests(
+        template=F.col("template_digest"),
+        benchmark=F.col("benchmark_digest"),
+        findings=F.sha2(_findings_of(records), 256),
+    )
+
+
+def _input_digests(**digests: Column) -> Column:
+    return F.map_from_arrays(F.lit([*digests]), F.array(*digests.values())).alias("input_digests")
+
+
+def _if_ok(prompt: Column, layout_aside: Column) -> list[Column]:
+    results = {"prompt": prompt, "prompt_digest": F.sha2(layout_aside, 256)}
+    is_ok = F.col("status") == "ok"
+    return [F.col("status"), *(F.when(is_ok, one).alias(name) for name, one in results.items())]

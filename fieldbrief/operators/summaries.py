@@ -1,5 +1,6 @@
 """Asking for page summaries, and keeping a store of them current."""
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,7 +14,18 @@ from fieldbrief.operators.prompts import Prompter, page_request
 from fieldbrief.operators.records import current_records
 from fieldbrief.operators.texts import saved_texts
 from fieldbrief.operators.waves import RunReport, run_in_waves
-from fieldbrief.sources.store import KeyedTable
+from fieldbrief.sources.store import KeyedTable, materialized
+
+# What is needed of a stored row to tell whether its answer still holds.
+_EARLIER = {
+    "record_id": "bigint",
+    "record_digest": "string",
+    "input_digests": "map<string, string>",
+    "prompt_digest": "string",
+    "status": "string",
+    "summary": "string",
+    "error": "string",
+}
 
 
 def rejected_pages(summaries: DataFrame, *carried: str) -> DataFrame:
@@ -42,53 +54,90 @@ def refresh_summaries(
     *,
     retry_failed: bool = False,
     keep_prompts: bool = False,
+    run_no: int | None = None,
 ) -> RunReport:
-    """Bring a store keyed by trial and page up to date with a load of records.
+    """Bring a store keyed by trial and page up to date with a load of records and their prompts.
 
     What is left to do follows from the store alone, so the same call resumes a stopped run, merges
-    a new load, or does nothing for a load that it has seen. A page is ``inserted`` when new,
-    ``updated`` when a later record differs, and ``reused``, at no cost, when a later record reads
-    the same. With ``retry_failed``, pages that went unanswered are asked again, as are those whose
-    reason for rejection is gone.
+    a new load, picks up an edit, or does nothing for inputs that it has seen. Each answer is stored
+    with the digests of its record, of its prompt and of that prompt's other inputs.
+
+    A page's ``outcome`` is ``inserted`` when it is new, ``updated`` when its record or prompt
+    differs, and ``reused``, at no cost, when a later record reads the same. ``changed_inputs``
+    names what differed. An edit that leaves a page's own prompt as it was leaves its row alone.
+    With ``retry_failed``, pages that went unanswered are asked again. Pages that the load lacks are
+    not looked at, so pass all records after an edit.
     """
-    stored = store.look_up(page_records) if store.exists() else None
-    pending = _pending_pages(current_records(page_records), stored, retry_failed)
-    if retry_failed and stored is not None:
-        is_rejected_again = F.expr("record_id <=> earlier.record_id AND status = earlier.status")
-        pending = prompter(pending).where(~is_rejected_again).select(pending.columns)
+    if store.exists():
+        pending = _pending_pages(page_records, store, prompter, retry_failed)
+    else:
+        records = current_records(page_records.select(*TRIAL_PAGE, "record_id", "record_json"))
+        is_new = {"earlier": _earlier([]), "outcome": F.lit("inserted")}
+        pending = prompter.gather(records).withColumns(is_new)
 
     def answer(wave: DataFrame) -> DataFrame:
         answered = _answer(prompter.build(wave), model)
         return answered if keep_prompts else answered.drop("prompt")
 
-    return run_in_waves(prompter.gather(pending), answer, store, model)
+    return run_in_waves(pending, answer, store, model, run_no)
+
+
+def _earlier(stored_columns: Sequence[str]) -> Column:
+    """The ``_EARLIER`` columns as a struct, with null for any that the store doesn't have."""
+    fields = {
+        name: F.col(name) if name in stored_columns else F.lit(None).cast(kind)
+        for name, kind in _EARLIER.items()
+    }
+    return record(**fields)
 
 
-def _pending_pages(records: DataFrame, stored: DataFrame | None, retry_failed: bool) -> DataFrame:
-    """The records that the store lacks, with their ``outcome`` and the ``earlier`` stored row.
+def _pending_pages(
+    page_records: DataFrame, store: KeyedTable, prompter: Prompter, retry_failed: bool
+) -> DataFrame:
+    """The gathered records to store anew, with their ``outcome`` and the ``earlier`` stored row.
 
-    Which records those are depends on ids alone, so counting them reads none of their text.
+    Ids and digests tell which pages may be affected. Only their records' texts are fetched, and
+    only their prompts are built to see whether they really are.
     """
-    records = records.selectExpr(
-        *TRIAL_PAGE, "record_id", "record_json", "sha2(record_json, 256) AS record_digest"
+    is_newer = F.expr("earlier.record_id IS NULL OR record_id > earlier.record_id")
+    is_unanswered = F.expr("earlier.prompt_digest IS NOT NULL AND earlier.status != 'ok'")
+    is_retry = F.lit(retry_failed) & is_unanswered
+
+    stored = store.look_up(page_records)
+    stored = stored.select(*TRIAL_PAGE, _earlier(stored.columns).alias("earlier"))
+    pages = page_records.groupBy(TRIAL_PAGE).agg(F.max("record_id").alias("record_id"))
+    is_current = F.col("record_id") == F.col("earlier.record_id")
+    suspects = materialized(
+        prompter.fingerprint(prompter.gather(pages))
+        .join(stored, TRIAL_PAGE, "left")
+        .where(is_newer | (is_current & (is_retry | (F.size(_edited_inputs()) > 0))))
+        .drop("input_digests")
     )
-    if stored is None:
-        nothing = F.lit(None).cast("struct<status: string, summary: string, error: string>")
-        return records.withColumns({"earlier": nothing, "outcome": F.lit("inserted")})
 
-    earlier = F.struct("record_id", "record_digest", "status", "summary", "error")
-    is_newer = F.expr("earlier.record_id IS NULL OR record_id > earlier.record_id")
-    is_retry = F.lit(retry_failed) & (F.col("earlier.status") != "ok")
+    version = [*TRIAL_PAGE, "record_id"]
+    texts = page_records.select(*version, "record_json").join(suspects, version, "semi").distinct()
+    records = suspects.join(texts, version)
+    is_same_prompt = F.expr("prompt_digest = earlier.prompt_digest") & ~is_retry
+    is_rejected_again = F.expr("prompt_digest IS NULL AND status = earlier.status")
+    still_holds = (is_same_prompt | is_rejected_again).eqNullSafe(True)
     outcome = (
         F.when(F.col("earlier").isNull(), "inserted")
-        .when(F.expr("record_digest <=> earlier.record_digest") & ~is_retry, "reused")
+        .when(still_holds & ~_record_differs(), "reused")
         .otherwise("updated")
     )
-    return (
-        records.join(stored.select(*TRIAL_PAGE, earlier.alias("earlier")), TRIAL_PAGE, "left")
-        .where(is_newer | (is_retry & F.expr("record_id = earlier.record_id")))
-        .withColumn("outcome", outcome)
-    )
+    due = prompter.build(records).where(is_newer | ~still_holds)
+    return materialized(due.select(*records.columns, outcome.alias("outcome")))
+
+
+def _record_differs() -> Column:
+    return ~F.sha2("record_json", 256).eqNullSafe(F.col("earlier.record_digest"))
+
+
+def _edited_inputs() -> Column:
+    def differs(name: Column, digest: Column) -> Column:
+        return ~digest.eqNullSafe(F.col("earlier.input_digests")[name])
+
+    return F.map_keys(F.map_filter("input_digests", differs))
 
 
 def _answer(prompts: DataFrame, model: Model) -> DataFrame:
@@ -98,8 +147,18 @@ def _answer(prompts: DataFrame, model: Model) -> DataFrame:
         F.when(is_reused, F.col(f"earlier.{name}")).otherwise(F.col(name)).alias(name)
         for name in ("status", "summary", "error")
     )
+    changed = F.concat_ws(", ", F.when(_record_differs(), "record"), _edited_inputs())
     return answered.withColumnRenamed("answer", "summary").select(
-        *TRIAL_PAGE, "record_id", "record_digest", "prompt", *results, "attempts", "outcome"
+        *TRIAL_PAGE,
+        "record_id",
+        F.sha2("record_json", 256).alias("record_digest"),
+        "input_digests",
+        "prompt_digest",
+        "prompt",
+        *results,
+        "attempts",
+        "outcome",
+        F.when(F.col("outcome") == "updated", changed).alias("changed_inputs"),
     )
 
 

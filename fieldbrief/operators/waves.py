@@ -36,14 +36,17 @@ def unchanged(rows: DataFrame) -> DataFrame:
     return rows
 
 
-def run_in_waves(pending: DataFrame, answer: Step, store: KeyedTable, model: Model) -> RunReport:
+def run_in_waves(
+    pending: DataFrame, answer: Step, store: KeyedTable, model: Model, run_no: int | None = None
+) -> RunReport:
     """Merge what ``answer`` makes of the ``pending`` rows into the store, with their ``run_no``.
 
-    ``answer`` calls the model and keeps the column ``attempts``. It must not shuffle.
+    ``answer`` calls the model and keeps the column ``attempts``. It must not shuffle. By default,
+    runs are numbered by the store, which counts those that changed it.
     """
     spark = pending.sparkSession
     pin_settings(spark, store.path, dry_run=model.is_stand_in)
-    run_no = store.notes()["run_no"] + 1 if store.exists() else 1
+    run_no = run_no or (store.notes()["run_no"] + 1 if store.exists() else 1)
     tasks, size = concurrent_tasks(spark, model), pending.count()
     rows_stored = model_calls = 0
     if size or not store.exists():
@@ -67,6 +70,7 @@ def complete_into(
     carried: Sequence[str] = (),
     answer_as: str = "answer",
     retry_failed: bool = True,
+    run_no: int | None = None,
 ) -> DataFrame:
     """The stored result of ``complete`` for ``expand(rows)``, asking only what is not yet answered.
 
@@ -92,11 +96,11 @@ def complete_into(
         return answered.select(*store.keys, *carried, *results, "request_digest", "attempts")
 
     if not store.exists():
-        run_in_waves(rows, lambda wave: answer(requests_of(wave)), store, model)
+        run_in_waves(rows, lambda wave: answer(requests_of(wave)), store, model, run_no)
         return store.read()
     requests = requests_of(rows)
     pending = materialized(_outdated(requests, store, carried, retry_failed))
-    run_in_waves(pending, answer, store, model)
+    run_in_waves(pending, answer, store, model, run_no)
     return store.read().join(requests, store.keys, "semi")
 
 
@@ -104,13 +108,14 @@ def _outdated(
     requests: DataFrame, store: KeyedTable, carried: Sequence[str], retry_failed: bool
 ) -> DataFrame:
     """The rows to store anew. One whose answer can be ``reused`` has that in place of a request."""
-    earlier = store.read().select(*store.keys, F.struct("*").alias("earlier"))
+    stored = store.read()
+    earlier = stored.select(*store.keys, F.struct("*").alias("earlier"))
     is_settled = (F.col("earlier.status") == "ok") | F.lit(not retry_failed)
     is_reusable = F.expr("request_digest = earlier.request_digest") & is_settled
     is_still_unsent = F.expr("request IS NULL AND status = earlier.status")
     is_current = is_reusable | is_still_unsent
     for name in carried:
-        is_current &= F.col(name).eqNullSafe(F.col(f"earlier.{name}"))
+        is_current &= name in stored.columns and F.col(name).eqNullSafe(F.col(f"earlier.{name}"))
     return (
         requests.join(earlier, store.keys, "left")
         .where(~is_current.eqNullSafe(True))

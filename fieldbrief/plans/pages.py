@@ -114,7 +114,7 @@ def _comparison_prompter(data: TrialData, findings: DataFrame | None = None) ->
 def _ask_and_store(
     data: TrialData, prompter: prompts.Prompter, model: Model, output: str | None
 ) -> DataFrame:
-    """Running again with the same ``output`` asks only about new, changed and unanswered pages."""
+    """Running again with the same ``output`` asks only new, changed and unanswered prompts."""
     output = output or new_folder(data.spark, "summaries")
     store = KeyedTable(data.spark, f"{output}/summaries", TRIAL_PAGE)
     summaries.refresh_summaries(

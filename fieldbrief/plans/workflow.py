@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldbrief.domain import COMPARISON_KIND, KINDS, PAGE_KIND, TRIAL_PAGE
+from fieldbrief.domain import COHORT, COMPARISON_KIND, KINDS, PAGE_KIND, TRIAL_PAGE
 from fieldbrief.functions.text import figures
 from fieldbrief.models import Model
 from fieldbrief.models.stand_ins import PAGE_MODEL, QUOTING_MODEL, REPORT_MODEL
@@ -14,6 +14,7 @@ from fieldbrief.operators.benchmarks import nitrogen_benchmarks
 from fieldbrief.operators.configs import page_configs
 from fieldbrief.operators.grounding import figures_beyond
 from fieldbrief.operators.reports import REPORT
+from fieldbrief.operators.reruns import RunLog, update_figures
 from fieldbrief.operators.waves import Step, complete_into, unchanged
 from fieldbrief.plans.findings import page_findings
 from fieldbrief.plans.standings import trial_fact_sheet
@@ -38,9 +39,12 @@ def run_trial_reports(
 
     Each stage is stored below ``output`` and read from there by the next: ``benchmarks`` and
     ``benchmark_files``, ``summaries`` divided by kind, ``rejects``, and ``reports``. A bad page or
-    a failed call only ever costs its own row. Running again with the same ``output`` keeps the
-    benchmarks and pays only for pages that are new or changed and for the reports that they alter.
-    With ``retry_failed`` it also repeats the calls that failed.
+    a failed call only ever costs its own row.
+
+    Running again with the same ``output`` reloads every input and gives what a fresh run would. It
+    skips what is finished, and pays only for pages whose record or prompt is new or has changed and
+    for the reports that this alters. With ``retry_failed`` it also repeats the calls that failed.
+    :func:`model_calls_by_run` and :func:`work_of_run` tell what each run cost.
     """
     data = TrialData(spark, source)
     run = _Run("plain", data, output, page_model, report_model, retry_failed)
@@ -61,12 +65,13 @@ def run_grounded_reports(
     final report its trial's row of ``fact_sheets`` and ``standings``. Figures that a comparison
     quotes beyond its prompt are listed in ``unsupported_figures``. All final ``answers`` are kept;
     the sound ones go to ``reports``, and those with figures beyond their context to ``held``.
-    Running again repeats failed calls and no others.
+    Running again repeats the calls that failed or whose figures have changed, and no others.
     """
     data = TrialData(spark, source)
     run = _Run("grounded", data, output, page_model, report_model, retry_failed=True)
     nitrogen = run.publish_benchmarks()
-    findings = run.table("findings").write(page_findings(spark, source, plot_benchmark=True))
+    computed = page_findings(spark, source, plot_benchmark=True)
+    findings = update_figures(run.table("findings"), computed, TRIAL_PAGE)
     sheets = run.table("fact_sheets").write(trial_fact_sheet(spark, source))
     standings = run.table("standings").write(reports.standings(data.plots, data.trials))
 
@@ -91,6 +96,16 @@ def run_grounded_reports(
     return checked.select(*_RESULT, "unsupported")
 
 
+def model_calls_by_run(spark: SparkSession, source: str) -> DataFrame:
+    """Count the rows that each run into a workflow's output stored, and the calls that it made."""
+    return RunLog(spark, source).model_calls()
+
+
+def work_of_run(spark: SparkSession, source: str, run_no: int = 0) -> DataFrame:
+    """Tell for each report in a workflow's output what a run asked about; 0 is the latest run."""
+    return RunLog(spark, source).work(run_no)
+
+
 class _Run:
     """The stages that both kinds of workflow share, and the folder in which they are stored."""
 
@@ -109,18 +124,21 @@ class _Run:
         self._retry_failed = retry_failed
         dry_runs = {"dry_pages": page_model.is_stand_in, "dry_reports": report_model.is_stand_in}
         pin_settings(data.spark, self.output, workflow=workflow, **dry_runs)
+        self._log = RunLog(data.spark, self.output)
+        self._run_no = self._log.finished_runs() + 1
 
     def table(self, name: str) -> StoredTable:
         """One of the run's tables."""
         return StoredTable(self._spark, f"{self.output}/{name}")
 
     def publish_benchmarks(self) -> DataFrame:
-        """The nitrogen benchmarks, computed by the first run and also published as files."""
+        """The nitrogen benchmarks, stored and published as files anew only if they have moved."""
         table = self.table("benchmarks")
-        nitrogen = table.read_or_write(lambda: nitrogen_benchmarks(self._data.plots))
+        nitrogen = update_figures(table, nitrogen_benchmarks(self._data.plots), COHORT)
         files = VersionedFolder(self._spark, f"{self.output}/benchmark_files")
-        if not files.exists():
-            publish_cohort_folders(benchmark_files.nitrogen_files(nitrogen), files.path)
+        origin = {"table_version": table.latest_version()}
+        if not files.exists() or files.manifest(files.latest_version()) != origin:
+            publish_cohort_folders(benchmark_files.nitrogen_files(nitrogen), files.path, **origin)
         return nitrogen
 
     def summarize_pages(self, nitrogen: DataFrame, findings: DataFrame | None = None) -> None:
@@ -133,7 +151,11 @@ class _Run:
                 data.trials, prompts.benchmark_objects(files), data.comparison_templates, findings
             ),
         }
-        options = {"retry_failed": self._retry_failed, "keep_prompts": findings is not None}
+        options = {
+            "retry_failed": self._retry_failed,
+            "keep_prompts": findings is not None,
+            "run_no": self._run_no,
+        }
 
         def refresh(kind: str) -> int:
             store = summaries.store_of_kind(self._spark, self.output, kind)
@@ -155,19 +177,23 @@ class _Run:
     def write_reports(
         self, table: str, joined: DataFrame, annotate: Step = unchanged, notes: Sequence[str] = ()
     ) -> DataFrame:
-        """Update a table of final reports, keeping the ``notes`` that ``annotate`` adds."""
+        """End the run by updating its final reports, with the ``notes`` that ``annotate`` adds."""
 
         def contexts_of(folders: DataFrame) -> DataFrame:
             contexts = reports.with_every_style(folders, self._data.report_styles)
+            contexts = contexts.withColumn("kind", F.when(F.col("has_pages"), F.col("kind")))
             return annotate(contexts.withColumnRenamed("pages", "pages_used"))
 
-        return complete_into(
+        written = complete_into(
             KeyedTable(self._spark, f"{self.output}/{table}", REPORT),
             joined,
             reports.final_request(),
             self._report_model,
             expand=contexts_of,
-            carried=[*_PAGE_COUNTS, *notes],
+            carried=["kind", *_PAGE_COUNTS, *notes],
             answer_as="report",
             retry_failed=self._retry_failed,
+            run_no=self._run_no,
         )
+        self._log.finish(self._run_no, table)
+        return written

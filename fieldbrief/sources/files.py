@@ -28,11 +28,13 @@ _LISTING = pa.schema(
 )
 
 
-def list_tree(spark: SparkSession, root: str) -> DataFrame:
+def list_tree(spark: SparkSession, root: str, folders: DataFrame | None = None) -> DataFrame:
     """``file_path`` (relative), ``is_folder`` and ``modified_at`` of everything below ``root``.
 
-    A folder can only be listed in sequence, so one task streams the names of the top level in
-    bounded batches. Walking the folders that it names is spread over the cluster.
+    Walking the folders of the top level is spread over the cluster. Given their names as the one
+    column of ``folders``, only those are walked and the top level itself is never listed; names
+    that don't exist are passed over. Otherwise one task lists it first, which on an object store
+    holds all its names at once.
     """
     uri = qualified(spark, root)
 
@@ -54,6 +56,16 @@ def list_tree(spark: SparkSession, root: str) -> DataFrame:
             trees = (fs.FileSelector(f"{base}/{folder}", recursive=True) for folder in folders)
             yield from listing(base, chain.from_iterable(map(files.get_file_info, trees)))
 
+    def look_for(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, base = _connect(uri)
+        for batch in batches:
+            found = files.get_file_info([f"{base}/{_plain(name)}" for name in batch[0].to_pylist()])
+            yield from listing(base, (one for one in found if one.type == fs.FileType.Directory))
+
+    if folders is not None:
+        names = folders.select(folders[0].cast("string").alias("file_path")).dropna()
+        schema = from_arrow_schema(_LISTING)
+        return _spread(names).distinct().mapInArrow(lambda some: walk(look_for(some)), schema)
     top = spark.range(1, numPartitions=1).mapInArrow(top_level, from_arrow_schema(_LISTING))
     return _spread(top).mapInArrow(walk, top.schema)
 
@@ -86,9 +98,7 @@ def write_files(named_texts: DataFrame, root: str) -> int:
         files, base = _connect(uri)
         for batch in batches:
             for path, content in zip(batch["file_path"].to_pylist(), batch["content"].to_pylist()):
-                if {"", ".", ".."} & set(path.split("/")):
-                    raise ValueError(f"Not a plain relative path: {path!r}")
-                target = f"{base}/{path}"
+                target = f"{base}/{_plain(path)}"
                 files.create_dir(target.rpartition("/")[0])
                 with files.open_output_stream(target, compression=None) as stream:
                     stream.write(content.encode())
@@ -100,6 +110,12 @@ def write_files(named_texts: DataFrame, root: str) -> int:
     return counts.agg(F.sum("written")).first()[0] or 0
 
 
+def _plain(path: str) -> str:
+    if {"", ".", ".."} & set(path.split("/")):
+        raise ValueError(f"Not a plain relative path: {path!r}")
+    return path
+
+
 def _children(files: fs.FileSystem, folder: str) -> Iterator[fs.FileInfo]:
     """The entries of a folder. Arrow fetches all at once, so a mounted folder is read directly."""
     if not isinstance(files, fs.LocalFileSystem):

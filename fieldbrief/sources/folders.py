@@ -42,7 +42,7 @@ def read_cohort_folders(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def publish_cohort_folders(files: DataFrame, root: str) -> str:
+def publish_cohort_folders(files: DataFrame, root: str, **manifest: object) -> str:
     """Publish files by ``state``, ``crop`` and ``file_name``, and return the folder they are in.
 
     The new set replaces the whole earlier one in a single step. Folders are named
@@ -53,19 +53,23 @@ def publish_cohort_folders(files: DataFrame, root: str) -> str:
         return F.concat(F.lit(f"{key}="), F.replace(F.url_encode(key), F.lit("+"), F.lit("%20")))
 
     path = F.concat_ws("/", *map(folder, COHORT), "file_name")
-    with VersionedFolder(files.sparkSession, root).new_version() as publication:
+    with VersionedFolder(files.sparkSession, root).new_version(**manifest) as publication:
         write_files(files.withColumn("file_path", path), publication)
     return publication
 
 
-def list_summary_folders(spark: SparkSession, root: str) -> DataFrame:
+def list_summary_folders(
+    spark: SparkSession, root: str, trials: DataFrame | None = None
+) -> DataFrame:
     """``trial_id``, ``kind``, ``file_name`` and ``file_path`` of ``<root>/<trial>/<kind>/<file>``.
 
-    Each folder also has a row of its own, with a null name, so that empty folders are seen.
+    Each folder also has a row of its own, with a null name, so that empty folders are seen. With
+    ``trials``, all tasks share the listing by their ids, and other trials' folders are left out.
     """
     parts = F.split("file_path", "/")
     depth = F.when(F.col("is_folder"), len(FOLDER)).otherwise(len(FOLDER) + 1)
-    listing = list_tree(spark, root).where(F.size(parts) == depth)
+    ids = None if trials is None else trials.select("trial_id")
+    listing = list_tree(spark, root, ids).where(F.size(parts) == depth)
     return materialized(
         listing.select(
             parts[0].try_cast("long").alias("trial_id"),
@@ -77,9 +81,12 @@ def list_summary_folders(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def read_summary_folders(spark: SparkSession, root: str) -> DataFrame:
+def read_summary_folders(
+    spark: SparkSession, root: str, trials: DataFrame | None = None
+) -> DataFrame:
     """The files of :func:`list_summary_folders` with their ``content``, numbered by ``file_id``."""
-    files = read_contents(list_summary_folders(spark, root).dropna(subset="file_name"), root)
+    listing = list_summary_folders(spark, root, trials)
+    files = read_contents(listing.dropna(subset="file_name"), root)
     file_id = F.monotonically_increasing_id().alias("file_id")
     return materialized(files.select(file_id, *FOLDER, "file_name", "content", "modified_at"))
 
