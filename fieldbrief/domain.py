@@ -40,6 +40,10 @@ REDUCED_RATE_FIELD = "experiment__fertilizer_total_n_lba_neg_ctl_avg"
 CUT_PERCENT_FIELD = "experiment__fertilizer_n_lba_percent_diff_of_full"
 CUT_BY_TREATMENT_FIELD = "experiment__by_trt_avg_n_lba_diff_of_full"
 
+# Keys of the soil replicates page: what comes before a replicate's number, and the day of testing.
+REPLICATE_PREFIX = "Sample_"
+SOIL_TEST_DATE_KEY = "Sample Date"
+
 # Key columns. A cohort is a region, an arm is a treatment within a trial, and a folder holds one
 # trial's page texts of one kind.
 COHORT = ["state", "crop"]

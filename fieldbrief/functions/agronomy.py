@@ -37,17 +37,6 @@ def sufficiency_band(value: ColumnOrName, lo: ColumnOrName, hi: ColumnOrName) ->
     )
 
 
-def score_rating(score: ColumnOrName, medium_from: float, high_from: float) -> Column:
-    """Label a laboratory's fertility score."""
-    score = as_column(score)
-    return (
-        F.when(score.isNull(), "No Rating")
-        .when(score < medium_from, "Low")
-        .when(score < high_from, "Medium")
-        .otherwise("High")
-    )
-
-
 def extra_cut(full: ColumnOrName, reduced: ColumnOrName, regional_pct: ColumnOrName) -> Column:
     """Nitrogen cut, in lb/ac, beyond what the region's (negative) percentage would take off."""
     full = as_column(full)

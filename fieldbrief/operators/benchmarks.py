@@ -1,6 +1,6 @@
 """Regional averages computed from the plot table."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +15,7 @@ from fieldbrief.domain import (
 from fieldbrief.functions.jsontext import to_json_with_nulls
 from fieldbrief.functions.numeric import finite
 from fieldbrief.operators.readings import in_arms, in_cohorts, per_metric
+from fieldbrief.operators.regimes import Regimes
 
 # The members of a nitrogen benchmark file, and the plot column that each one averages.
 NITROGEN_MEANS = {
@@ -57,7 +58,7 @@ def regional_benchmarks(plots: DataFrame) -> DataFrame:
     return _two_level_means(in_cohorts(plots), COHORT)
 
 
-def regional_arm_benchmarks(plots: DataFrame, regimes: Mapping[str, str]) -> DataFrame:
+def regional_arm_benchmarks(plots: DataFrame, regimes: Regimes) -> DataFrame:
     """Means per cohort, product, regime and metric, weighted by plot and by trial."""
     rows = in_arms(in_cohorts(plots), regimes)
     return _two_level_means(rows, [*COHORT, "product", "regime"]).drop("mean_of_maxima")

@@ -1,7 +1,6 @@
 """Views of a whole trial that draw on several pages and tables."""
 
 import operator
-from collections.abc import Mapping
 from functools import reduce
 from typing import NamedTuple
 
@@ -24,6 +23,7 @@ from fieldbrief.functions.jsontext import number_under
 from fieldbrief.functions.numeric import TOLERANCE, difference, finite, percent_of
 from fieldbrief.operators.readings import distinct_readings, in_arms, reading
 from fieldbrief.operators.records import page_facts, page_objects
+from fieldbrief.operators.regimes import Regimes
 
 _REGISTER_COLUMNS = (
     "trial_id trial_name grower field_name county state crop planting_date full_rate reduced_rate"
@@ -71,7 +71,7 @@ CROSS_CHECKS = (
 
 
 def trial_fact_sheet(
-    trials: DataFrame, plots: DataFrame, page_records: DataFrame, regimes: Mapping[str, str]
+    trials: DataFrame, plots: DataFrame, page_records: DataFrame, regimes: Regimes
 ) -> DataFrame:
     """One row per registered trial with the figures that a briefing opens with."""
     grain = F.col(reading("yield"))
@@ -106,7 +106,7 @@ def trial_fact_sheet(
     )
 
 
-def reconcile_pages(page_records: DataFrame, regimes: Mapping[str, str]) -> DataFrame:
+def reconcile_pages(page_records: DataFrame, regimes: Regimes) -> DataFrame:
     """Figures that a report states outright, against the same figures derived from its details."""
     of_arms, of_replicates = F.col("product").isNotNull(), F.col("replicate_no").isNotNull()
     scopes = {

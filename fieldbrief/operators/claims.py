@@ -6,7 +6,7 @@ trial's own records it names. A clause that names nothing at all, such as "the s
 average", is about its page's main topic. One whose subject is not in the records is unverifiable.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -21,6 +21,7 @@ from fieldbrief.functions.text import FIGURE, find_all, first_match
 from fieldbrief.operators.benchmark_files import REGIONAL_PREFIX, parse_files, regional_values
 from fieldbrief.operators.benchmarks import NITROGEN_MEANS
 from fieldbrief.operators.records import page_facts
+from fieldbrief.operators.regimes import Regimes
 from fieldbrief.operators.skew import broadcast_if_small, join_groups
 from fieldbrief.operators.texts import split_statements
 
@@ -116,7 +117,7 @@ def check_claims(
     page_records: DataFrame,
     trials: DataFrame,
     files: DataFrame,
-    regimes: Mapping[str, str],
+    regimes: Regimes,
 ) -> DataFrame:
     """One row per claim in a comparison: ``supported``, ``contradicted`` or ``unverifiable``.
 
@@ -247,7 +248,7 @@ def _judge(claims: DataFrame) -> DataFrame:
 
 
 def _evidence(
-    page_records: DataFrame, trials: DataFrame, files: DataFrame, regimes: Mapping[str, str]
+    page_records: DataFrame, trials: DataFrame, files: DataFrame, regimes: Regimes
 ) -> DataFrame:
     """Per trial, for each metric in percent: gaps from region and target, spread, and margins."""
     metric = F.col("metric")

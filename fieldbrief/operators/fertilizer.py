@@ -1,16 +1,15 @@
 """What each arm was fertilized with, from the log of fertilizer passes."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldbrief.domain import ARM, NUTRIENTS
 from fieldbrief.functions.numeric import difference, finite, leader
 from fieldbrief.operators.readings import in_arms
+from fieldbrief.operators.regimes import Regimes
 
 
-def fertilizer_passes(applications: DataFrame, regimes: Mapping[str, str]) -> DataFrame:
+def fertilizer_passes(applications: DataFrame, regimes: Regimes) -> DataFrame:
     """The distinct applications that have an arm and a finite rate; negative corrections count."""
     usable = in_arms(applications, regimes).where(finite("rate").isNotNull())
     passes = usable.select("application_id", *ARM, "fertilizer", "nutrient", "timing", "rate")

@@ -1,6 +1,6 @@
 """What each report page shows, worked out for every trial so that no model has to do sums."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -45,12 +45,11 @@ from fieldbrief.functions.numeric import (
 from fieldbrief.operators.benchmark_files import REGIONAL_PREFIX, parse_files, regional_values
 from fieldbrief.operators.readings import trial_cohorts
 from fieldbrief.operators.records import arm_values, page_facts, page_objects, rating_score
+from fieldbrief.operators.regimes import Regimes
 from fieldbrief.operators.skew import broadcast_if_small, join_groups
 from fieldbrief.operators.thresholds import with_bounds
 from fieldbrief.session import checkpointed
 
-Regimes = Mapping[str, str]
-
 
 def with_regional_means(
     values: DataFrame, trials: DataFrame, by: Sequence[str] = (), **means: ColumnOrName

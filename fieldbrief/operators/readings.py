@@ -4,13 +4,13 @@ Readings stay side by side in their columns until they have been aggregated, and
 become one row per metric. Unpivoting first would multiply the rows to hash and shuffle by ten.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldbrief.domain import ARM, COHORT
-from fieldbrief.functions.columns import translate
+from fieldbrief.operators.regimes import Regimes, with_regime
 from fieldbrief.sources.tables import READING_PREFIX
 
 _PLAIN_NAMES = {
@@ -51,10 +51,9 @@ def in_cohorts(plots: DataFrame) -> DataFrame:
     return having(plain_names(plots), COHORT)
 
 
-def in_arms(rows: DataFrame, regimes: Mapping[str, str]) -> DataFrame:
+def in_arms(rows: DataFrame, regimes: Regimes) -> DataFrame:
     """The rows that have a product and a known ``regime_label``, with their ``regime``."""
-    known = plain_names(rows).where(F.col("regime_label").isin(*regimes))
-    return having(known, ["product"]).withColumn("regime", translate("regime_label", regimes))
+    return with_regime(having(plain_names(rows), ["product"]), regimes)
 
 
 def clean_readings(
@@ -102,7 +101,7 @@ def per_metric(
 
 
 def arm_means(
-    plots: DataFrame, regimes: Mapping[str, str], metrics: Sequence[str] | None = None
+    plots: DataFrame, regimes: Regimes, metrics: Sequence[str] | None = None
 ) -> DataFrame:
     """``readings`` and ``arm_mean`` per arm and metric.
 

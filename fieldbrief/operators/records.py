@@ -1,34 +1,30 @@
-"""From versioned JSON page records to typed facts, and back.
+"""From versioned JSON page records to typed facts.
 
 A record is a flat JSON object whose keys encode treatments (``NTC: 100%N_N_Percent``) and soil
 replicates by their number. As facts, a new product or metric adds rows rather than columns, so the
 same operators serve all pages.
 """
 
-import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldbrief.domain import (
     ARM,
-    FULL,
-    HARVEST_PAGE,
-    NUTRIENTS,
-    REDUCED,
+    REPLICATE_PREFIX,
     SETUP_PAGE,
-    SOIL_PAGE,
     SOIL_REPLICATES_PAGE,
-    STAND_PAGE,
+    SOIL_TEST_DATE_KEY,
     TRIAL_PAGE,
 )
-from fieldbrief.functions.agronomy import is_control, score_rating
-from fieldbrief.functions.columns import explode_if_present, record, translate
+from fieldbrief.functions.agronomy import is_control
+from fieldbrief.functions.columns import explode_if_present, translate
 from fieldbrief.functions.dates import numeric_date, written_date
 from fieldbrief.functions.jsontext import number_under, object_members
 from fieldbrief.functions.numeric import parse_number
 from fieldbrief.functions.text import strip
+from fieldbrief.operators.regimes import Regimes, with_arms
 
 # What laboratories write in place of a value.
 MISSING_MARKERS = ("", "N/A", "No Rating")
@@ -39,22 +35,12 @@ METRIC_SPELLINGS = {"": "stand", "yeild": "yield"}
 # The keys that hold a date as text.
 DATE_KEYS = {
     SETUP_PAGE: ("experiment__planting_date", "experiment__fertilizer_reduction_dates"),
-    SOIL_REPLICATES_PAGE: ("Sample Date", "Results Received"),
+    SOIL_REPLICATES_PAGE: (SOIL_TEST_DATE_KEY, "Results Received"),
 }
 
-# For records built from plots: each metric's page and key ending, and each page's regime labels.
-_RECORD_KEYS = {
-    "stand": (STAND_PAGE, ""),
-    "yield": (HARVEST_PAGE, "_yield"),
-    "moisture": (HARVEST_PAGE, "_moisture"),
-}
-_REGIME_LABELS = {
-    STAND_PAGE: {FULL: "100%N", REDUCED: "100%N -BMP"},
-    HARVEST_PAGE: {FULL: "N 100%", REDUCED: "N Reduced"},
-}
-RECORD_METRICS = list(_RECORD_KEYS)
+RATING_SCORE_KEY = "Overall %s Rating Score"
 
-_REPLICATE_KEY = r"(?s)^Sample_([1-9][0-9]{0,8})_(.+)"
+_REPLICATE_KEY = rf"(?s)^{REPLICATE_PREFIX}([1-9][0-9]{{0,8}})_(.+)"
 
 
 def current_records(page_records: DataFrame, keys: Sequence[str] = TRIAL_PAGE) -> DataFrame:
@@ -85,26 +71,6 @@ def record_entries(page_records: DataFrame) -> DataFrame:
     return current_records(page_records).select(*TRIAL_PAGE, entries)
 
 
-def with_arms(entries: DataFrame, regimes: Mapping[str, str]) -> DataFrame:
-    """Split ``<product>: <label>[_<metric>]`` keys, taking the longest known label that fits.
-
-    Adds ``product``, ``regime_label``, ``regime`` and ``arm_metric``, which is empty if the key has
-    no metric. All four are null for any other key.
-    """
-    labels = "|".join(re.escape(label) for label in sorted(regimes, key=len, reverse=True))
-    pattern = rf"(?s)^[^:]++: (?:{labels if regimes else '(?!)'})(?=_.|\z)"
-    return (
-        entries.withColumn("_arm", F.regexp_substr("record_key", F.lit(pattern)))
-        .selectExpr(
-            *entries.columns,
-            "substring_index(_arm, ':', 1) AS product",
-            "substr(_arm, instr(_arm, ':') + 2) AS regime_label",
-            "substr(record_key, length(_arm) + 2) AS arm_metric",
-        )
-        .withColumn("regime", translate("regime_label", regimes))
-    )
-
-
 def with_measures(entries: DataFrame) -> DataFrame:
     """Type ``raw`` as a ``value``; ``parse_status`` tells missing markers from other text."""
     status = (
@@ -119,7 +85,7 @@ def with_measures(entries: DataFrame) -> DataFrame:
     )
 
 
-def page_facts(page_records: DataFrame, regimes: Mapping[str, str]) -> DataFrame:
+def page_facts(page_records: DataFrame, regimes: Regimes) -> DataFrame:
     """One typed fact per key of every current record, with its arm or replicate if it has one."""
     is_replicate = F.col("product").isNull() & F.col("record_key").rlike(_REPLICATE_KEY)
 
@@ -162,7 +128,7 @@ def replicate_facts(facts: DataFrame) -> DataFrame:
 
 
 def arm_values(
-    page_records: DataFrame, regimes: Mapping[str, str], page: int, **metrics: str | Sequence[str]
+    page_records: DataFrame, regimes: Regimes, page: int, **metrics: str | Sequence[str]
 ) -> DataFrame:
     """One page's numbers with one row per arm and one column per entry of ``metrics``.
 
@@ -181,7 +147,7 @@ def arm_values(
     )
 
 
-def treatment_arms(page_records: DataFrame, regimes: Mapping[str, str]) -> DataFrame:
+def treatment_arms(page_records: DataFrame, regimes: Regimes) -> DataFrame:
     """Each trial's arms across its pages, with the spellings of a regime folded together."""
     mentions = with_arms(record_entries(page_records), regimes).where("product IS NOT NULL")
     return (
@@ -240,48 +206,4 @@ def normalize_dates(page_records: DataFrame) -> DataFrame:
 
 def rating_score(nutrient: str) -> Column:
     """A nutrient's fertility score in the ``members`` of a soil page."""
-    return number_under("members", f"Overall {nutrient} Rating Score")
-
-
-def label_ratings(
-    page_records: DataFrame, medium_from: float = 3.0, high_from: float = 4.0
-) -> DataFrame:
-    """Each soil score labelled on one common scale, beside the laboratory's own label."""
-
-    def lab_result(nutrient: str) -> Column:
-        label = strip(F.col("members")[f"Overall {nutrient} Rating Text"])
-        return record(nutrient=F.lit(nutrient), score=rating_score(nutrient), lab_rating=label)
-
-    rating = score_rating("score", medium_from, high_from)
-    return (
-        page_objects(page_records, SOIL_PAGE)
-        .select("trial_id", F.inline(F.array(*map(lab_result, NUTRIENTS))))
-        .select("trial_id", "nutrient", "score", rating.alias("rating"), "lab_rating")
-        .withColumn("agrees", F.expr("lab_rating <=> rating"))
-    )
-
-
-def pivot_page_records(arm_means: DataFrame) -> DataFrame:
-    """The stand-count and harvest record of each trial, from its means of ``RECORD_METRICS``."""
-    page = key = F.when(F.lit(False), None)
-    for metric, (number, ending) in _RECORD_KEYS.items():
-        is_metric = F.col("metric") == metric
-        label = translate("regime", _REGIME_LABELS[number])
-        page = page.when(is_metric, number)
-        key = key.when(is_metric, F.concat("product", F.lit(": "), label, F.lit(ending)))
-    return (
-        arm_means.withColumns({"page": page, "key": key})
-        .where("key IS NOT NULL")
-        .groupBy(TRIAL_PAGE)
-        .agg(
-            F.sort_array(F.collect_list(F.struct("key", "arm_mean"))).alias("entries"),
-            F.sum("arm_mean").alias("value_sum"),
-        )
-        .selectExpr(
-            *TRIAL_PAGE,
-            "to_json(map_from_entries(entries)) AS record_json",
-            "bigint(size(entries)) AS key_count",
-            "array_join(entries.key, '|') AS record_keys",
-            "value_sum",
-        )
-    )
+    return number_under("members", RATING_SCORE_KEY % nutrient)

@@ -3,12 +3,13 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldbrief.session import checkpointed, task_count
 
 MAX_BROADCAST_BYTES = 8 * 1024 * 1024
+LOOKUP_SALTS = 16
 
 # The most rows of one group that a single task is given.
 MAX_GROUP_ROWS = 200_000
@@ -21,8 +22,7 @@ def broadcast_if_small(lookup: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES)
 
     A larger one is joined by shuffle, where adaptive execution splits the hot keys.
     """
-    size = int(str(lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return F.broadcast(lookup) if size <= max_bytes else lookup
+    return F.broadcast(lookup) if _size_in_bytes(lookup) <= max_bytes else lookup
 
 
 def use_all_cores(scan: DataFrame) -> DataFrame:
@@ -52,13 +52,33 @@ def join_groups(
     too many to copy that often, pass a small one, which leaves more of the splitting to Spark.
     """
     salts = salts or 4 * math.isqrt(task_count(members.sparkSession))
-    # A nullable salt would put a filter into the scan of ``members`` alone, and Spark could then no
-    # longer share that scan with ``groups``.
-    salted = members.selectExpr("*", f"coalesce(pmod(hash({spread_by}), {salts:d}), 0) AS _salt")
-    copies = groups.selectExpr("*", f"explode(sequence(0, {salts - 1:d})) AS _salt")
+    salted, copies = _salted(members, groups, spread_by, salts)
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def join_lookup(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    condition: Column | None = None,
+) -> DataFrame:
+    """Join a stored table that is usually short, on ``keys`` and any further ``condition``.
+
+    It is broadcast if the size of its files allows. Otherwise both sides are shuffled with a salt,
+    since most rows may well want the same few keys.
+    """
+    names = {key: f"_lookup_{key}" for key in [*keys, "_salt"]}
+    if _size_in_bytes(lookup) <= MAX_BROADCAST_BYTES:
+        lookup = F.broadcast(lookup)
+    else:
+        rows, lookup = _salted(rows, lookup, "trial_id", LOOKUP_SALTS)
+        keys = list(names)
+    matches = [F.col(key) == F.col(names[key]) for key in keys]
+    matches += [] if condition is None else [condition]
+    return rows.join(lookup.withColumnsRenamed(names), matches, how).drop("_salt", *names.values())
+
+
 def has_hot_group(frame: DataFrame, keys: Sequence[str], max_rows: int = MAX_GROUP_ROWS) -> bool:
     """Whether any group is too large for one task. Runs a count over the key columns."""
     return not frame.groupBy(*keys).count().where(F.col("count") > max_rows).isEmpty()
@@ -88,3 +108,16 @@ def number_rows(
     offsets = ranged.groupBy(part).count().select(*part, before.alias("_before"))
     numbered = ranged.join(offsets, part).withColumn(name, F.col("_before") + within_part)
     return numbered.select(*frame.columns, name)
+
+
+def _size_in_bytes(frame: DataFrame) -> int:
+    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def _salted(
+    members: DataFrame, groups: DataFrame, spread_by: str, salts: int
+) -> tuple[DataFrame, DataFrame]:
+    # A nullable salt would put a filter into the scan of ``members`` alone, and Spark could then no
+    # longer share that scan with ``groups``.
+    salted = members.selectExpr("*", f"coalesce(pmod(hash({spread_by}), {salts:d}), 0) AS _salt")
+    return salted, groups.selectExpr("*", f"explode(sequence(0, {salts - 1:d})) AS _salt")

@@ -1,10 +1,16 @@
 """Jobs that type, reshape and check the records behind the report pages."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fieldbrief.operators import briefing, records
-from fieldbrief.operators.readings import arm_means
-from fieldbrief.sources.tables import Source, TrialData
+from fieldbrief.domain import ARM, TRIAL_PAGE
+from fieldbrief.operators import briefing, page_building, pivot, ratings, records
+from fieldbrief.session import new_folder
+from fieldbrief.sources.store import StoredTable
+from fieldbrief.sources.tables import Source, TrialData, read_table
+
+# A table of rating bands, or where it is; see :class:`fieldbrief.operators.ratings.Band`.
+Scale = DataFrame | str
 
 
 def ingest_page_facts(spark: SparkSession, source: Source) -> DataFrame:
@@ -35,20 +41,77 @@ def normalize_dates(spark: SparkSession, source: Source) -> DataFrame:
 def treatment_arms(spark: SparkSession, source: Source) -> DataFrame:
     """List each trial's treatment arms across its pages, marking the controls."""
     data = TrialData(spark, source)
-    return records.treatment_arms(data.page_records, data.regimes)
+    return records.treatment_arms(data.page_records, data.regime_aliases)
 
 
 def label_ratings(
-    spark: SparkSession, source: Source, medium_from: float = 3.0, high_from: float = 4.0
+    spark: SparkSession,
+    source: Source,
+    medium_from: float = 3.0,
+    high_from: float = 4.0,
+    scale: Scale = "",
+) -> DataFrame:
+    """Label soil scores on one scale, and show where a laboratory's own label differs.
+
+    A ``scale`` gives each nutrient its own bands in place of the two cut points. One with bands
+    that overlap raises ``ValueError``.
+    """
+    checked = _rating_scale(spark, scale, ratings.soil_score_bands(medium_from, high_from))
+    if overlap := checked.rejects.where("reason = 'overlap'").first():
+        raise ValueError(f"The bands of {overlap.metric!r} overlap.")
+    return ratings.label_ratings(TrialData(spark, source).page_records, checked)
+
+
+def apply_rating_scales(
+    spark: SparkSession, source: Source, output: str | None = None, scale: Scale = ""
 ) -> DataFrame:
-    """Label soil scores on one scale, and show where a laboratory's own label differs."""
-    return records.label_ratings(TrialData(spark, source).page_records, medium_from, high_from)
+    """Rate the values of any page by your own table of bands, listing bad bands as ``rejects``.
+
+    Overlapping bands stop only their own page and metric. The default scale rates the soil scores.
+    """
+    checked = _rating_scale(spark, scale, ratings.soil_score_bands())
+    StoredTable(spark, f"{output or new_folder(spark, 'ratings')}/rejects").write(checked.rejects)
+    data = TrialData(spark, source)
+    facts = records.page_facts(checked.on_its_pages(data.page_records), data.regimes)
+    return checked.rate(facts.select(*TRIAL_PAGE, "record_key", "metric", "value"))
 
 
 def pivot_page_record(spark: SparkSession, source: Source) -> DataFrame:
     """Build the stand-count and harvest records of every trial straight from the plot table."""
     data = TrialData(spark, source)
-    return records.pivot_page_records(arm_means(data.plots, data.regimes, records.RECORD_METRICS))
+    facts = page_building.stand_and_harvest_facts(data.plots, data.regimes)
+    return pivot.pivot_records(facts, F.sum("value").alias("value_sum")).selectExpr(
+        *TRIAL_PAGE,
+        "record_json",
+        "bigint(size(record_keys)) AS key_count",
+        "array_join(record_keys, '|') AS record_keys",
+        "value_sum",
+    )
+
+
+def build_page_records(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+    """Build the records of all nine pages from the plot and fertilizer tables, and list their keys.
+
+    They replace any earlier ones at ``output``, with higher ids. Other jobs read them when given
+    ``stored:<output>`` as their ``page_records``.
+    """
+    data = TrialData(spark, source)
+    table = StoredTable(spark, output or new_folder(spark, "page-records"))
+    last_id = table.read().agg(F.max("record_id")).first()[0] if table.exists() else None
+    facts = page_building.measured_facts(data.plots, data.fertilizer_applications, data.regimes)
+    built = pivot.pivot_records(facts).select(
+        (F.monotonically_increasing_id() + (last_id or 0) + 1).alias("record_id"),
+        *TRIAL_PAGE,
+        "record_json",
+        F.current_timestamp().alias("loaded_at"),
+    )
+    return pivot.typed_members(table.write(built))
+
+
+def arm_results_sheet(spark: SparkSession, source: Source) -> DataFrame:
+    """Give one wide row per treatment arm with its results from all report pages."""
+    facts = records.arm_facts(_facts(TrialData(spark, source)))
+    return pivot.pivot_wide(facts, ARM, page_building.ARM_RESULTS)
 
 
 def reconcile_pages(spark: SparkSession, source: Source) -> DataFrame:
@@ -59,3 +122,11 @@ def reconcile_pages(spark: SparkSession, source: Source) -> DataFrame:
 
 def _facts(data: TrialData) -> DataFrame:
     return records.page_facts(data.page_records, data.regimes)
+
+
+def _rating_scale(
+    spark: SparkSession, scale: Scale, default: list[ratings.Band]
+) -> ratings.RatingScale:
+    if isinstance(scale, str):
+        scale = read_table(spark, "scale", scale) if scale else ratings.scale_table(spark, default)
+    return ratings.RatingScale(scale)

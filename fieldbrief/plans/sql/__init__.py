@@ -2,11 +2,14 @@
 
 The tests compare every job with the file of its name. A file may begin with ``-- uses: a, b`` to
 refer to the results of other files by their names; those in ``parts`` exist only to be used so.
+``${NAME}`` stands for that constant of :mod:`fieldbrief.domain`.
 """
 
 import re
 from pathlib import Path
 
+from fieldbrief import domain
+
 _FOLDER = Path(__file__).parent
 
 
@@ -20,6 +23,7 @@ def sql_for(name: str, *more_folders: Path) -> str:
         if not paths:
             raise FileNotFoundError(f"No SQL named {step}")
         text = paths[0].read_text(encoding="utf-8")
+        text = re.sub(r"\$\{(\w+)\}", lambda constant: getattr(domain, constant[1]), text)
         uses = re.match(r"-- uses: (.*)", text)
         for used in uses[1].split(", ") if uses else ():
             include(used)

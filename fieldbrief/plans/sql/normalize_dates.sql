@@ -8,7 +8,7 @@ WITH parsed AS (
     FROM record_entries
     WHERE (page, record_key) IN (
         (1, 'experiment__planting_date'), (1, 'experiment__fertilizer_reduction_dates'),
-        (6, 'Sample Date'), (6, 'Results Received'))
+        (6, '${SOIL_TEST_DATE_KEY}'), (6, 'Results Received'))
 )
 SELECT trial_id, page, record_key,
        CASE WHEN by_number IS NOT NULL THEN 'numeric'

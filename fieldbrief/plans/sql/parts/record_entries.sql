@@ -16,7 +16,8 @@ WITH members AS (
 SELECT *,
        CASE WHEN regexp_full_match(text, '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?')
                  AND isfinite(try_cast(text AS DOUBLE)) THEN try_cast(text AS DOUBLE) END AS number,
-       regexp_extract(record_key, '(?s)^Sample_([1-9][0-9]{0,8})_(.+)', ['no', 'metric']) AS part,
+       regexp_extract(record_key, '(?s)^${REPLICATE_PREFIX}([1-9][0-9]{0,8})_(.+)',
+                      ['no', 'metric']) AS part,
        if(product IS NULL, try_cast(part['no'] AS INTEGER), NULL) AS replicate_no,
        if(replicate_no IS NULL, NULL, part['metric']) AS replicate_metric
 FROM members LEFT JOIN arm_keys USING (record_key)

@@ -63,7 +63,8 @@ def product_performance(spark: SparkSession, source: Source) -> DataFrame:
 def nitrogen_replacement_value(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate the lb/ac of nitrogen that each product replaces, and how often yield was held."""
     data = TrialData(spark, source)
-    return treatments.nitrogen_replacement(_arms(data, ["n_rate", "yield"]), data.trials)
+    effects = treatments.cut_effects(_arms(data, ["n_rate", "yield"]), data.trials)
+    return treatments.mean_replacement(effects)
 
 
 def yield_significance(spark: SparkSession, source: Source, alpha: float = 0.05) -> DataFrame:

@@ -4,8 +4,10 @@ import os
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fieldbrief.sources.folders import read_cohort_folders, read_config_folder, read_summary_folders
+from fieldbrief.sources.store import StoredTable
 
 # Where the input tables are: a folder that holds ``<table>.parquet``, or ``catalog:<database>``. A
 # mapping gives single tables a location or DataFrame of their own, and ``"*"`` is for all others.
@@ -14,6 +16,10 @@ Source = str | os.PathLike | Mapping[str, str | os.PathLike | DataFrame]
 OTHER_TABLES = "*"
 CATALOG_PREFIX = "catalog:"
 FOLDER_PREFIX = "folder:"
+STORED_PREFIX = "stored:"
+
+MAX_INLINED_ALIASES = 64
+MAX_INLINED_ALIAS_CHARS = 200
 
 # The metrics that plot uploads carry, each in a column named ``reading__<metric>``.
 READING_PREFIX = "reading__"
@@ -66,7 +72,12 @@ _FOLDER_READERS = {
 
 
 def read_table(spark: SparkSession, table: str, location: str) -> DataFrame:
-    """Read an input table from a Parquet path, ``catalog:<name>`` or ``folder:<path>``."""
+    """Read an input table from a Parquet path, ``catalog:<name>`` or ``folder:<path>``.
+
+    ``stored:<path>`` is the latest version of a table that a job has written.
+    """
+    if location.startswith(STORED_PREFIX):
+        return StoredTable(spark, location.removeprefix(STORED_PREFIX)).read()
     if location.startswith(CATALOG_PREFIX):
         return spark.read.table(location.removeprefix(CATALOG_PREFIX))
     if location.startswith(FOLDER_PREFIX):
@@ -74,8 +85,8 @@ def read_table(spark: SparkSession, table: str, location: str) -> DataFrame:
             raise ValueError(f"Only {', '.join(_FOLDER_READERS)} can be read from folders.")
         return _FOLDER_READERS[table](spark, location.removeprefix(FOLDER_PREFIX))
     # Plots may bring new ``reading__`` columns, and calls a ``style``, so both are read as stored.
-    reader = spark.read if table in ("plots", "model_calls") else spark.read.schema(SCHEMAS[table])
-    return reader.parquet(location)
+    is_fixed = table in SCHEMAS and table not in ("plots", "model_calls")
+    return (spark.read.schema(SCHEMAS[table]) if is_fixed else spark.read).parquet(location)
 
 
 def _input_table(table: str) -> property:
@@ -122,10 +133,13 @@ class TrialData:
         return f"{home}.{table}" if home.startswith(CATALOG_PREFIX) else f"{home}/{table}.parquet"
 
     @property
-    def regimes(self) -> dict[str, str]:
-        """The regime that each spelling stands for.
+    def regimes(self) -> dict[str, str] | DataFrame:
+        """The regime that each spelling stands for: a mapping if they are few, else their table.
 
-        This short hand-kept list is compiled into expressions, which saves a join on a key with
-        only a handful of values.
+        A mapping is compiled into expressions, which saves a join on a key with a handful of
+        values.
         """
-        return {alias.regime_label: alias.regime for alias in self.regime_aliases.collect()}
+        is_short = F.length(F.concat("regime_label", "regime")) <= MAX_INLINED_ALIAS_CHARS
+        alias = F.when(is_short, F.struct("regime_label", "regime"))
+        few = [row[0] for row in self.regime_aliases.select(alias).take(MAX_INLINED_ALIASES + 1)]
+        return self.regime_aliases if len(few) > MAX_INLINED_ALIASES or None in few else dict(few)

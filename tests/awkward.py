@@ -7,6 +7,8 @@ import random
 from collections.abc import Iterator
 
 from fieldbrief import domain
+from fieldbrief.domain import REPLICATE_PREFIX as REPLICATE
+from fieldbrief.domain import SOIL_TEST_DATE_KEY
 from fieldbrief.learning.soil import SOIL_KEYS
 from fieldbrief.sources.tables import PLOT_METRICS
 from tests import builders as make
@@ -130,9 +132,10 @@ def _records(chance: random.Random) -> Iterator[dict]:
     soil = ["Nitrate (lbs)", *SOIL_KEYS.values()]
     ratings = [f"Overall {x} Rating {part}" for x in "NPKS" for part in ("Score", "Text")]
     replicates = [
-        f"Sample_{n}_{m}" for n in (1, 2, 10, "01") for m in ("ID", "Total_Nitrate_lbs", "")
+        f"{REPLICATE}{n}_{m}" for n in (1, 2, 10, "01") for m in ("ID", "Total_Nitrate_lbs", "")
     ]
-    dates = ["experiment__planting_date", "Sample Date", "Results Received"]
+    lookalikes = [f"{REPLICATE}1_x: 100%N_Total_Nitrate_lbs", "Total_Nitrate_lbs"]
+    dates = ["experiment__planting_date", SOIL_TEST_DATE_KEY, "Results Received"]
     for trial_id in TRIALS:
         keys_by_page = {
             1: [domain.FULL_RATE_FIELD, domain.REDUCED_RATE_FIELD, "{trial_data} }}", *dates],
@@ -140,7 +143,7 @@ def _records(chance: random.Random) -> Iterator[dict]:
             3: soil + ratings,
             4: ["N%", "P%", "K%", "S%", "n%"],
             5: arm_keys(*(f"_{nutrient}_Total_lb_ac" for nutrient in "NPKS")),
-            6: replicates + dates + ["Sample_1_x: 100%N_Total_Nitrate_lbs", "Total_Nitrate_lbs"],
+            6: replicates + dates + lookalikes,
             7: arm_keys("", "_", "_stand", "\n"),
             8: ["Visits"],
             9: arm_keys("_Fresh_Weight_Diff_g", "_Percent_Diff"),
@@ -216,7 +219,7 @@ def _hand_kept_tables() -> dict[str, list[dict]]:
         {"file_path": "page13", "content": "a file, not a folder"},
     ]
     templates = {
-        1: ("{{{trial_data}}}: {comparative_data}", ["Sample Date", None, "absent"], 5, 40),
+        1: ("{{{trial_data}}}: {comparative_data}", [SOIL_TEST_DATE_KEY, None, "absent"], 5, 40),
         2: ("{trial_data} { {comparative_data}", [], None, None),
         3: ("{trial_data}{trial_data} {{trial_data}} 100%N $1", None, None, 30),
         4: ("", ["N%", "P%", "K%", "S%", "n%"], 20, None),

@@ -2,24 +2,38 @@
 
 import json
 
+import pytest
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from fieldbrief.domain import FULL_RATE_FIELD, REPORT_PAGES
+from fieldbrief.domain import REPLICATE_PREFIX as REPLICATE
+from fieldbrief.operators import skew
+from fieldbrief.operators.pivot import pivot_records, pivot_wide
 from fieldbrief.operators.records import page_facts
-from fieldbrief.plans import findings, records, treatments
-from tests.builders import REGIMES, frame, record, trial
-from tests.compare import assert_rows, rows_of
+from fieldbrief.plans import findings, pages, records, treatments
+from fieldbrief.plans.sql import sql_for
+from fieldbrief.sources.store import StoredTable
+from fieldbrief.sources.tables import TrialData
+from tests.builders import REGIMES, application, config_folder, frame, plot, record, trial
+from tests.compare import assert_matches_sql, assert_rows, rows_of
 
 
-def test_keys_name_their_arm_or_replicate():
+@pytest.mark.parametrize("spellings", ["regimes", "regime_aliases"])
+def test_keys_name_their_arm_or_replicate(spark, source_of, spellings):
+    regimes = getattr(TrialData(spark, source_of()), spellings)
     expected = {
         "NTC: 100%N": ("NTC", "full", None, "stand"),
         "A_1: 100%N_-BMP_Percent_Diff": ("A_1", "reduced", None, "Percent_Diff"),
         "A: 100%N_-BMPx": ("A", "full", None, "-BMPx"),
         "A: N Reduced_yeild": ("A", "reduced", None, "yield"),
-        "Sample_12_C_N_Ratio": (None, None, 12, "C_N_Ratio"),
-        "Sample_1_A: 100%N": ("Sample_1_A", "full", None, "stand"),
+        f"{REPLICATE}12_C_N_Ratio": (None, None, 12, "C_N_Ratio"),
+        f"{REPLICATE}1_A: 100%N": (f"{REPLICATE}1_A", "full", None, "stand"),
     }
-    plain = ["A: Half N_yield", "A: 100%N_", ": 100%N", "C:N Ratio", "Sample_01_ID", "Sample_1_"]
+    plain = ["A: Half N_yield", "A: 100%N_", ": 100%N", "C:N Ratio"]
+    plain += [f"{REPLICATE}01_ID", f"{REPLICATE}1_"]
     expected |= {key: (None, None, None, key) for key in plain}
-    facts = page_facts(frame("page_records", [record(1, 7, dict.fromkeys(expected, 1))]), REGIMES)
+    facts = page_facts(frame("page_records", [record(1, 7, dict.fromkeys(expected, 1))]), regimes)
     parsed = rows_of(facts, "record_key", "product", "regime", "replicate_no", "metric")
     assert {row[0]: row[1:] for row in parsed} == expected
 
@@ -53,10 +67,10 @@ def test_records_built_from_plots_read_back_as_the_same_means(spark, typical_sou
 
 def test_soil_replicates_average_to_the_stated_level(spark, source_of):
     levels = (58.1, 58.5, 63.9, 57.8)
-    replicates = {f"Sample_{n}_Total_Nitrate_lbs": level for n, level in enumerate(levels, start=1)}
-    pages = [record(n, 6, {**replicates, "Sample_1_ID": "0866"}) for n in (1, 2)]
-    pages += [record(1, 3, {"Nitrate (lbs)": 59.6}), record(2, 3, {"Nitrate (lbs)": 59.7})]
-    source = source_of(page_records=pages, trials=[trial(1)])
+    replicates = {f"{REPLICATE}{n}_Total_Nitrate_lbs": level for n, level in enumerate(levels, 1)}
+    soils = [record(n, 6, {**replicates, f"{REPLICATE}1_ID": "0866"}) for n in (1, 2)]
+    soils += [record(1, 3, {"Nitrate (lbs)": 59.6}), record(2, 3, {"Nitrate (lbs)": 59.7})]
+    source = source_of(page_records=soils, trials=[trial(1)])
 
     checks = records.reconcile_pages(spark, source)
     assert_rows(checks, [(1, "nitrate", 59.6, 59.575, True), (2, "nitrate", 59.7, 59.575, False)])
@@ -73,3 +87,113 @@ def test_early_vigor_skips_an_arm_without_a_weight(spark, source_of):
     page |= {"A: 100%N_-BMP_Percent_Diff": "6", "B: 100%N_-BMP_Percent_Diff": "9"}
     source = source_of(page_records=[record(1, 9, page)], trials=[trial(1)])
     assert_rows(findings.early_vigor_findings(spark, source), [(1, "A", "reduced", 19, 6, 0, 5)])
+
+
+@pytest.mark.parametrize("broadcast_bytes", [skew.MAX_BROADCAST_BYTES, 0])
+def test_a_hundred_thousand_spellings_are_joined(
+    spark, awkward_source, output, monkeypatch, broadcast_bytes
+):
+    unused = spark.range(100_000).selectExpr("'100%N_v' || id", "'reduced'")
+    TrialData(spark, awkward_source).regime_aliases.union(unused).write.parquet(output)
+    source = {"*": awkward_source, "regime_aliases": output}
+    assert isinstance(TrialData(spark, source).regimes, DataFrame)
+
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    for job in (records.treatment_arms, records.ingest_page_facts, treatments.best_product_margin):
+        assert_matches_sql(job(spark, source), sql_for(job.__name__), awkward_source)
+    source["page_records"] = frame("page_records", [record(1, 9, {"A: 100%N_v99999_x_y": 1})])
+    facts = records.ingest_page_facts(spark, source)
+    assert rows_of(facts, "regime", "metric") == [("reduced", "x_y")]
+
+
+def test_facts_of_all_nine_pages_survive_being_written_as_records(spark, typical_source):
+    facts = page_facts(TrialData(spark, typical_source).page_records, REGIMES)
+    written = pivot_records(facts).selectExpr("1 AS record_id", "trial_id", "page", "record_json")
+    cell = facts.drop("record_key", "raw", "value", "text_value", "parse_status").columns
+    text = F.when(F.count("value") == 0, F.min("text_value"))
+    expected = rows_of(facts.groupBy(cell).agg(F.avg("value"), text))
+    assert {row[1] for row in expected} >= set(REPORT_PAGES)
+    assert_rows(page_facts(written, REGIMES).select(*cell, "value", "text_value"), expected)
+
+
+def test_a_pivot_spells_arms_one_way_and_averages_what_meets_in_a_cell():
+    page = {"A: 100%N_yeild": 200, "A: N 100%_yield": "210", "B: 100%N_-BMP_note": ' "wet" '}
+    page |= {f"{REPLICATE}2_pH": 6, "OM": "N/A"}
+    facts = page_facts(frame("page_records", [record(1, 16, page)]), REGIMES)
+    assert json.loads(pivot_records(facts).first().record_json) == {
+        "A: N 100%_yield": 205,
+        "B: N Reduced_note": '"wet"',
+        f"{REPLICATE}2_pH": 6,
+        "OM": None,
+    }
+    columns = {"grain": (16, "yield"), "ph": (16, "pH"), "soil_ph": (3, "pH")}
+    wide = pivot_wide(facts, ["product"], columns)
+    assert_rows(wide, [("A", 205, None, None), ("B", None, None, None), (None, None, 6, None)])
+    with pytest.raises(ValueError, match="same page and metric"):
+        pivot_wide(facts, ["product"], {"a": (3, "pH"), "b": (3, "pH")})
+
+
+def test_built_records_hold_all_nine_pages_and_can_be_summarized(spark, source_of, output):
+    setup = {"experiment__name": "007", FULL_RATE_FIELD: 170.0}
+    plots = [
+        plot(1, plot__block=1, soil_nitrate=10, fresh_weight=200, tissue_n=4, stand=3e4, **setup),
+        plot(1, plot__block=2, soil_nitrate=20, fresh_weight=200, tissue_n=float("nan")),
+        plot(1, "A", "reduced", plot__block=1, soil_nitrate=45, fresh_weight=210, grain=0.1),
+        plot(1, "A", "unknown label", plot__block=3, soil_nitrate=99),
+    ]
+    passes = [application(1, "NTC", "full", "Urea", "N", 160)]
+    passes += [application(1, "A", "reduced", "Urea", "N", 120)]
+    source = source_of(plots=plots, fertilizer_applications=passes, config_files=config_folder(3))
+    members = records.build_page_records(spark, source, output)
+    assert (1, 1, "experiment__name", None, "007") in rows_of(members)
+
+    def totals(arm: str, nitrogen: float, percent: float) -> dict:
+        levels = {f"{one}_Total_lb_ac": nitrogen * (one == "N") for one in "NPKS"}
+        levels |= {"N_Diff_from_Full": nitrogen - 160, "N_Percent_Diff": percent}
+        return {f"{arm}_{key}": level for key, level in levels.items()}
+
+    first = StoredTable(spark, output).read().collect()
+    assert {row.page: json.loads(row.record_json) for row in first} == {
+        1: {**setup, "location__state": "MN", "protocol__crop": "Corn"},
+        3: {"Nitrate (lbs)": 30},
+        4: {"N%": 4},
+        5: {
+            **totals("NTC: 100%N", 160, 0),
+            **totals("A: 100%N -BMP", 120, -25),
+            "Max_Urea_N_lb_ac_applied": 160,
+            "Min_Urea_N_lb_ac_applied": 120,
+            "Urea_N_lb_ac_Reduction": -40,
+        },
+        6: {f"{REPLICATE}1_Total_Nitrate_lbs": 27.5, f"{REPLICATE}2_Total_Nitrate_lbs": 20},
+        7: {"NTC: 100%N": 30_000},
+        9: {
+            "NTC: 100%N_Fresh_Weight_Diff_g": 0,
+            "NTC: 100%N_Percent_Diff": 0,
+            "A: 100%N -BMP_Fresh_Weight_Diff_g": 10,
+            "A: 100%N -BMP_Percent_Diff": 5,
+        },
+        10: {"NTC: 100%N_N_Percent": 4, "N_Site_Average": 4},
+        16: {"A: N Reduced_yield": 0.1},
+    }
+
+    records.build_page_records(spark, source_of(plots=[plot(2, soil_nitrate=5)]), output)
+    summaries = pages.summarize_pages(spark, {"*": source, "page_records": f"stored:{output}"})
+    statuses = summaries.select("trial_id", "page", "status")
+    assert_rows(statuses, [(2, 1, "bad_config"), (2, 3, "ok")])
+    assert min(rows_of(summaries, "record_id")) > (max(row.record_id for row in first),)
+
+
+def test_an_arm_has_one_row_however_its_pages_spell_it(spark, source_of):
+    contents = {
+        5: {"A: 100%N -BMP_N_Total_lb_ac": 130, "A: 100%N -BMP_N_Diff_from_Full": 1e-12},
+        7: {"A: 100%N -BMP": " 31000", "B: 100%N": "31,000"},
+        16: {"A: N Reduced_yeild": 200, "A: 100%N_-BMP_yield": 203, "A: N Reduced": 5},
+    }
+    source = source_of(page_records=[record(1, *page) for page in contents.items()])
+    sheet = records.arm_results_sheet(spark, source)
+    assert_rows(
+        sheet.select("product", "regime", "n_total", "n_diff", "stand", "grain_yield", "moisture"),
+        [("A", "reduced", 130, 0, 31_000, 201.5, None), ("B", "full", *[None] * 5)],
+    )
+    arms = records.treatment_arms(spark, source)
+    assert_rows(arms, [(1, "A", "reduced", False, 3, 5, 3), (1, "B", "full", False, 1, 7, 1)])
