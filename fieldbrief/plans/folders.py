@@ -15,6 +15,7 @@ from fieldbrief.sources.folders import (
     write_summary_folders,
 )
 from fieldbrief.sources.store import StoredTable, path_exists
+from fieldbrief.sources.tables import read_table
 
 
 def load_page_configs(spark: SparkSession, source: str) -> DataFrame:
@@ -32,10 +33,18 @@ def load_benchmarks(spark: SparkSession, source: str, output: str | None = None)
     return benchmark_files.regional_values(parsed)
 
 
-def scan_summary_files(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Store all trials' saved ``summaries`` in page order, and list the ``empty_folders``."""
+def scan_summary_files(
+    spark: SparkSession, source: str, output: str | None = None, trials: DataFrame | str = ""
+) -> DataFrame:
+    """Store all trials' saved ``summaries`` in page order, and list the ``empty_folders``.
+
+    On an object store, give the table of the ``trials`` to read, or its location. Their folders are
+    then looked for side by side, and no task has to list them all.
+    """
     output = output or new_folder(spark, "saved-summaries")
-    listing = list_summary_folders(spark, source)
+    if isinstance(trials, str):
+        trials = read_table(spark, "trials", trials) if trials else None
+    listing = list_summary_folders(spark, source, trials)
     StoredTable(spark, f"{output}/empty_folders").write(texts.folders_without_text(listing))
     summaries = texts.with_texts(read_contents(texts.order_pages(listing), source)).selectExpr(
         *FOLDER, "file_name", "page", "slot_no", "text AS summary"

@@ -3,18 +3,20 @@
 import datetime
 import os
 from pathlib import Path
+from types import SimpleNamespace
 from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
+from pyarrow import fs
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from fieldbrief.plans import benchmarks, folders, pages
 from fieldbrief.session import shared_folder
-from fieldbrief.sources.files import write_files
+from fieldbrief.sources.files import list_tree, write_files
 from fieldbrief.sources.folders import write_summary_folders
-from fieldbrief.sources.store import KeyedTable, StoredTable
+from fieldbrief.sources.store import KeyedTable, ScratchTable, StoredTable
 from tests.builders import config_folder, frame, plot, record, saved_file
 from tests.compare import assert_rows, rows_of
 
@@ -76,6 +78,31 @@ def test_summary_folders_are_read_whole_with_hidden_and_empty_files(spark, tmp_p
     assert Path(output, "summaries/version=1/kind=page").is_dir()
 
 
+def test_known_trials_are_listed_side_by_side_without_the_top_level(spark, tmp_path, monkeypatch):
+    saved = {f"{n}/page/page1_page_summary.txt": f"trial {n}" for n in range(40)}
+    root = lay_out(tmp_path, {**saved, "41": "a file where a folder is looked for"})
+
+    def connect(uri: str):
+        """A remote file system on which the root cannot be listed."""
+        remote = fs.SubTreeFileSystem("/", fs.LocalFileSystem())
+
+        def get_file_info(wanted):
+            if isinstance(wanted, fs.FileSelector) and wanted.base_dir == root[1:]:
+                raise OSError("too many names")
+            return remote.get_file_info(wanted)
+
+        reads = {"get_file_info": get_file_info, "open_input_stream": remote.open_input_stream}
+        return SimpleNamespace(**reads), root[1:]
+
+    monkeypatch.setattr("fieldbrief.sources.files._connect", connect)
+    trials = spark.range(2, 100).selectExpr("id div 2 AS trial_id")
+    scanned = folders.scan_summary_files(spark, root, trials=trials)
+    assert_rows(scanned.select("trial_id", "summary"), [(n, f"trial {n}") for n in range(1, 40)])
+    assert list_tree(spark, root, trials).select(F.spark_partition_id()).distinct().count() > 1
+    with pytest.raises(PySparkException, match="too many names"):
+        folders.scan_summary_files(spark, root)
+
+
 def test_summaries_are_saved_under_their_own_names(output):
     files = frame("summary_files", [saved_file(7, "a.gz", "é\r\n")])
     assert write_summary_folders(files, output) == 1
@@ -146,6 +173,39 @@ def test_rows_written_follow_the_changes_and_not_the_size_of_the_table(spark, ou
     assert rows_of(table.read().agg(F.count("*"), F.sum("step"))) == [(200_000, 820 + 4 * 40)]
 
 
+def test_files_read_follow_the_keys_and_not_the_size_of_the_table(spark, tmp_path):
+    def bytes_in(rows) -> int:
+        return sum(Path(name.removeprefix("file:")).stat().st_size for name in rows.inputFiles())
+
+    for size in (10_000, 40_000):
+        table = KeyedTable(spark, f"{tmp_path}/{size}", ["id"], bucket_bytes=50_000)
+        table.merge(spark.range(size).repartition(4).selectExpr("id", "sha2(string(id), 0) AS x"))
+        scattered = spark.range(0, size, size // 3 + 1).selectExpr("int(id) AS id")
+        found = table.look_up(scattered)
+        assert_rows(found.select("id"), rows_of(scattered))
+        assert bytes_in(found) < 3 * 55_000 and bytes_in(table.read()) > 60 * size
+
+
+def test_versions_with_different_numbers_of_buckets_read_as_one_table(spark, output):
+    table, expected = KeyedTable(spark, output, ["id"], fold_at=3, bucket_bytes=20_000), {}
+    for step, stride in enumerate([1, 4, 3_000, 5, 2, 7_000]):
+        changes = spark.range(0, 30_000, stride, 1).withColumn("step", F.lit(step))
+        assert table.merge(changes, {"step": step}).count() == changes.count()
+        expected |= dict.fromkeys(range(0, 30_000, stride), step)
+        if step in (2, 5):
+            wanted = [(key, expected[key]) for key in range(0, 30_000, 4_999)]
+            assert_rows(table.look_up(spark.range(0, 35_000, 4_999)), wanted)
+    assert dict(rows_of(table.read())) == expected and table.notes() == {"step": 5}
+    assert table.look_up(spark.range(0)).isEmpty()
+
+
+def test_a_released_scratch_table_takes_nothing_else_with_it(spark):
+    kept, released = ScratchTable(spark.range(3)), ScratchTable(spark.range(4))
+    files = [Path(name.removeprefix("file:")) for name in released.rows.inputFiles()]
+    released.release()
+    assert kept.rows.count() == 3 and files and not any(file.exists() for file in files)
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     session = Mock(**{"conf.get.return_value": None, "sparkContext.master": master})
