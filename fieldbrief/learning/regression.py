@@ -25,9 +25,8 @@ from fieldbrief.session import checkpointed
 
 YIELD_PREDICTORS = ("n_rate", "soil_nitrate", "stand", "fresh_weight", "tissue_n", "tissue_k")
 
-_FIT = pa.list_(
-    pa.struct({"driver": pa.string(), "coefficient": pa.float64(), "r_squared": pa.float64()})
-)
+_FIGURES = dict.fromkeys(["coefficient", "slope", "r_squared"], pa.float64())
+_FIT = pa.list_(pa.struct({"driver": pa.string(), **_FIGURES}))
 
 # Predictors whose correlation matrix has a smaller eigenvalue repeat one another.
 _COLLINEAR_BELOW = 1e-11
@@ -94,9 +93,39 @@ def yield_drivers(
     Spark reduces each crop to one covariance matrix, which is all that Python sees. Crops with a
     constant column or without a unique fit give no rows.
     """
+    fits = _fit_crops(_complete_profiles(plots, trials, predictors), predictors, min_trials)
+    drivers = fits.select("*", F.inline("fit"))
+    return drivers.select("crop", "driver", "trials", "coefficient", "r_squared")
+
+
+def yield_contributions(
+    plots: DataFrame,
+    trials: DataFrame,
+    predictors: Sequence[str] = YIELD_PREDICTORS,
+    min_trials: int = 12,
+) -> DataFrame:
+    """For each trial that :func:`yield_drivers` fits, each ``driver``'s ``contribution`` in bu/ac.
+
+    A trial's contributions add up to the distance of its fitted yield from its crop's mean.
+    """
+    profiles = checkpointed(_complete_profiles(plots, trials, predictors))
+    fitted = join_groups(profiles, _fit_crops(profiles, predictors, min_trials), ["crop"])
+    distances = F.zip_with(F.array(*predictors), "means", lambda level, mean: level - mean)
+    return fitted.select("trial_id", distances.alias("distances"), F.posexplode("fit")).selectExpr(
+        "trial_id", "col.driver", "col.slope * distances[pos] AS contribution"
+    )
+
+
+def _complete_profiles(plots: DataFrame, trials: DataFrame, predictors: Sequence[str]) -> DataFrame:
+    variables = [*predictors, "yield"]
+    return having(trial_profiles(plots, variables), variables).join(trial_crops(trials), "trial_id")
+
+
+def _fit_crops(profiles: DataFrame, predictors: Sequence[str], min_trials: int) -> DataFrame:
+    """Each crop's ``trials``, its ``means`` of the predictors, and the ``fit`` of each of those."""
     variables = [*predictors, "yield"]
 
-    def fit(upper_triangle: list[float]) -> list[tuple[str, float, float]]:
+    def fit(upper_triangle: list[float]) -> list[tuple[str, float, float, float]]:
         covariance = np.zeros((len(variables), len(variables)))
         covariance[np.triu_indices(len(variables))] = upper_triangle
         covariance += np.triu(covariance, 1).T
@@ -108,7 +137,8 @@ def yield_drivers(
         if np.linalg.eigvalsh(among)[0] < _COLLINEAR_BELOW:
             return []
         coefficients = np.linalg.solve(among, with_yield)
-        return list(zip(predictors, coefficients, itertools.repeat(coefficients @ with_yield)))
+        slopes, r_squared = coefficients * spread[-1] / spread[:-1], coefficients @ with_yield
+        return list(zip(predictors, coefficients, slopes, itertools.repeat(r_squared)))
 
     @F.arrow_udf(from_arrow_type(_FIT))
     def fit_crops(covariances: pa.Array) -> pa.Array:
@@ -116,14 +146,12 @@ def yield_drivers(
 
     pairs = itertools.combinations_with_replacement(variables, 2)
     return (
-        having(trial_profiles(plots, variables), variables)
-        .join(trial_crops(trials), "trial_id")
-        .groupBy("crop")
+        profiles.groupBy("crop")
         .agg(
             F.count("*").alias("trials"),
+            F.array(*map(F.avg, predictors)).alias("means"),
             F.array(*itertools.starmap(F.covar_pop, pairs)).alias("covariances"),
         )
         .where(F.col("trials") >= min_trials)
-        .select("*", F.inline(fit_crops("covariances")))
-        .select("crop", "driver", "trials", "coefficient", "r_squared")
+        .select("crop", "trials", "means", fit_crops("covariances").alias("fit"))
     )
