@@ -1,15 +1,14 @@
-"""The *point* of a statement: what it says, as a set of terms that rewording leaves unchanged.
+"""The *point* of a statement: what it claims, in a form that rewording leaves unchanged.
 
-Each clause is reduced to its content words, and every word is tagged with what the clause says of
-it: the direction, the negation, the figure, and on which side of a comparison it stands. "Yield
-rose and moisture fell" gives ``yield:up`` and ``moisture:down``, so it differs from its opposite.
+A clause is cut into phrases, relations and figures. The words of a phrase stay bound together, and
+each phrase keeps its role, so "corn yield rose" differs from "yield loss rose" and from "yield rose
+in corn". Only the arrangement of those parts, synonyms and function words are levelled out. A
+clause whose structure is unclear keeps its order.
 """
 
 import re
-import zlib
-from collections.abc import Collection
 from decimal import Decimal
-from itertools import accumulate, pairwise
+from itertools import zip_longest
 from typing import NamedTuple
 
 _THAN = r"(?=.*\bthan\b)"
@@ -60,15 +59,27 @@ QUALIFIERS = {
     "maybe": "may|might|could|would|perhaps|possibly|whether|if|rarely|seldom|hardly|almost|nearly",
 }
 
-# Words that carry no point in any report: function words, verbs of reporting, and emphasis.
+# Words that carry no point in any report: function words, emphasis, and who reported it and how.
 EMPTY_WORDS = frozenset(
     """a about again also an approximately are around as at be been being brief by came clearly
-    compared data did do does for found had has have here however in indeed is it its level levels
-    listed lists logged measured notably noted observed of on overall quite reached reading really
-    recorded remained reported reports results roughly saw seen short show showed shows stayed stood
-    summary than that the their there these this to used using very was we were when with""".split()
+    compared crew data did do does entered for found had has have here however in indeed is it its
+    level levels listed lists logged measured notably noted observed of on overall quite reached
+    reading really recorded remained reported reports results roughly saw seen sheet short show
+    showed shows stayed stood summary than that the their there these this to used using very was we
+    were when with""".split()
 )
 
+# Words of degree. A statement that leaves one out says the same, but less exactly.
+DEGREE_WORDS = frozenset(
+    "considerably greatly markedly modestly noticeably sharply slightly somewhat strongly".split()
+)
+
+# The role that a preposition gives the phrase or figure after it.
+_ROLES = {"with": "by", "by": "by", "using": "by", "in": "in", "on": "in", "for": "for", "to": "to"}
+_ARTICLES = frozenset("a an the its their".split())
+_HAVING = frozenset("had has have".split())
+_BEING = frozenset("is are was were be been reached remained stayed stood came of at".split())
+
 _LEXICON = {**QUALIFIERS, **RELATIONS, **SUBJECTS, **MEASURES}
 _TOKEN = re.compile(
     r"(?P<figure>(?<![\w.])-?[0-9]++(?:,[0-9]{3})*+(?:\.[0-9]+)?+(?!%\w))|(?P<sign>[%<>])|\b(?:"
@@ -76,6 +87,18 @@ _TOKEN = re.compile(
     + r"|(?P<other>\w+))\b",
     re.IGNORECASE,
 )
+_KINDS = {
+    "figure": "figure",
+    **dict.fromkeys(RELATIONS, "relation"),
+    **dict.fromkeys(QUALIFIERS, "qualifier"),
+}
+_COMPARISONS = ("over", "under", "tie")
+_WORD = re.compile(r"\w+")
+
+# A few words and a comma, unless they say where or when the statement holds.
+_OPENING = re.compile(
+    r"\W*(?!(?:In|With|Under|After|Before|During|Among)\b)([A-Z][a-z]*(?: [a-z]+){1,5}), "
+)
 _CLAUSE_BREAK = re.compile(r",? (?:and|but|while|whereas|although) |[,;] ", re.IGNORECASE)
 _SPELLED_OUT = {
     r"n['’]t\b": " not",
@@ -87,86 +110,156 @@ _ENDING = re.compile(r"(?<=\w{3})(?:ing|ed|(?<!s)e?s|e)$")
 
 
 class Point(NamedTuple):
-    """A statement's ``terms``, and the ``details`` among them: without one, it only says less."""
+    """A statement's ``claim``, and the words around it.
 
-    terms: list[str]
-    details: list[str]
+    ``frames`` may be a mere habit of the writer, such as an opening or "the gauge read". Only the
+    texts as a whole can tell. ``degrees`` are its words of degree, each with its clause.
+    """
 
+    claim: str
+    frames: list[str]
+    degrees: list[str]
 
-class _Word(NamedTuple):
-    meaning: str
-    is_predicate: bool = False
-    is_detail: bool = False
 
+class _Part(NamedTuple):
+    """A ``phrase``, ``figure``, ``relation`` or ``qualifier``, after a ``gap`` of empty words."""
 
-def point_of(statement: str, fillers: Collection[str] = ()) -> Point:
-    """The point of a statement.
+    kind: str
+    gap: list[str]
+    tokens: list[re.Match]
 
-    ``fillers`` are lower-case words, and openings up to a comma, that the texts at hand use all the
-    time. Such a word is passed over where it only serves to report a figure.
-    """
-    opening, comma, rest = statement.partition(",")
-    text = rest if opening + comma in fillers and _is_plain(opening) else statement
+    @property
+    def role(self) -> str:
+        role = next((_ROLES[word] for word in reversed(self.gap) if word in _ROLES), "")
+        return role if self.kind == "phrase" or role == "to" else ""
+
+    @property
+    def words(self) -> list[str]:
+        return [_meaning(token) for token in self.tokens]
+
+
+def point_of(statement: str) -> Point:
+    """The point of a statement."""
+    text = statement
     for short, long in _SPELLED_OUT.items():
         text = re.sub(short, long, text)
+    frames, degrees, clauses, stand_alone = set(), set(), [], True
+    if (opening := _OPENING.match(text)) and not _names_anything(opening[1]):
+        frames, text = {opening[1].lower()} if _parts(opening[1]) else set(), text[opening.end() :]
 
-    details, essential = set(), {"?"} if statement.endswith("?") else set()
     for clause in _CLAUSE_BREAK.split(text):
-        words = _content_words(clause, fillers)
-        says_enough = len(words) > 2 and any(word.is_predicate for word in words)
-        for word, tag in zip(words, _tags(words)):
-            meaning = "differs" if word.meaning in ("over", "under") else word.meaning
-            (details if word.is_detail and says_enough else essential).add(f"{meaning}:{tag}")
-    return Point(sorted(details | essential) or [statement.lower()], sorted(details - essential))
-
-
-def _is_plain(phrase: str) -> bool:
-    return all(token.lastgroup == "other" for token in _TOKEN.finditer(phrase.replace("'s", "")))
-
-
-def _reports_figure(tokens: list[re.Match]) -> bool:
-    """Whether a clause only states a figure. A number after a capital is part of a name."""
-    kinds = {token.lastgroup for token in tokens}
-    before_figures = (before[0] for before, token in pairwise(tokens) if token["figure"])
-    return kinds.isdisjoint([*RELATIONS, *QUALIFIERS]) and any(map(str.islower, before_figures))
-
-
-def _content_words(clause: str, fillers: Collection[str]) -> list[_Word]:
-    tokens = list(_TOKEN.finditer(clause))
-    reports_figure = _reports_figure(tokens)
-    words = []
-    for token in tokens:
-        spelt, meaning = token[0], token.lastgroup
-        if meaning == "figure":
-            words.append(_Word(str(Decimal(spelt.replace(",", "")).normalize()), is_predicate=True))
-        elif meaning in _LEXICON:
-            words.append(_Word(meaning, is_predicate=meaning in RELATIONS))
-        elif spelt.lower() not in EMPTY_WORDS and not (reports_figure and spelt in fillers):
-            words.append(_Word(_ENDING.sub("", spelt.lower()), is_detail=spelt.islower()))
-    return words
-
-
-def _tags(words: list[_Word]) -> list[str]:
-    """What the clause says of each of its words."""
-    meanings = [word.meaning for word in words]
-    predicates = [word.meaning for word in words if word.is_predicate]
-    relations = [meaning for meaning in predicates if meaning in RELATIONS]
-    qualifiers = sorted(QUALIFIERS.keys() & meanings)
-
-    # With nothing said, or with several things, only the order of the words tells who did what.
-    if not predicates:
-        return [f"{qualifiers} after {before}" for before in ["", *meanings]]
-    if len(relations) > 1 or len(predicates) - len(relations) > 1:
-        clause = zlib.crc32(f"{qualifiers}{predicates}".encode())
-        return [f"{clause} {passed}" for passed in accumulate(int(w.is_predicate) for w in words)]
-
-    if relations not in (["over"], ["under"]):
-        return [f"{qualifiers}{sorted(predicates)}"] * len(words)
-    pivot = meanings.index(relations[0])
-    sides = ("wins", "loses") if relations == ["over"] else ("loses", "wins")
-    measures = MEASURES.keys() & meanings
-    clause = f"{qualifiers}{sorted(set(predicates) - set(relations))}{sorted(measures)}"
-    return [
-        clause + ("" if word.is_predicate or {word.meaning} == measures else sides[at > pivot])
-        for at, word in enumerate(words)
+        parts = _parts(clause)
+        if _is_framed(parts):
+            frames.add(" ".join(parts.pop(0).words))
+        said = _normal_form(parts)
+        degrees |= {f"{word} {said}" for word in DEGREE_WORDS & set(_WORD.findall(clause.lower()))}
+        if parts:
+            clauses.append(said)
+            stand_alone &= _stands_alone(parts)
+
+    claim = "; ".join(sorted(clauses) if stand_alone else clauses) or statement.lower()
+    return Point(claim + "?" * statement.endswith("?"), sorted(frames), sorted(degrees))
+
+
+def _meaning(token: re.Match) -> str:
+    if token["figure"]:
+        return str(Decimal(token[0].replace(",", "")).normalize())
+    return token.lastgroup if token.lastgroup in _LEXICON else _ENDING.sub("", token[0].lower())
+
+
+def _names_anything(phrase: str) -> bool:
+    return not all(token["other"] for token in _TOKEN.finditer(phrase))
+
+
+def _is_ordinary(part: _Part) -> bool:
+    return all(token["other"] and token[0].islower() for token in part.tokens)
+
+
+def _parts(clause: str) -> list[_Part]:
+    parts, gap = [], []
+    for token in _TOKEN.finditer(clause):
+        word = (token["other"] or "").lower()
+        if word in EMPTY_WORDS or word in DEGREE_WORDS:
+            gap.append(word)
+            continue
+        kind = _KINDS.get(token.lastgroup, "phrase")
+        last, links = parts[-1].kind if parts else None, set(gap) - _ARTICLES
+        is_unit = last == "figure" and not gap
+        continues = last == "phrase" and (not gap or (links and links <= _HAVING))
+        if kind == "phrase" and (is_unit or continues):
+            parts[-1].tokens.append(token)
+        elif kind == last == "phrase" and links == {"of"}:
+            parts[-1].tokens.extend([_TOKEN.match("of"), token])
+        else:
+            parts.append(_Part(kind, gap, [token]))
+        gap = []
+    return parts
+
+
+def _is_framed(parts: list[_Part]) -> bool:
+    """Whether ordinary words introduce a figure for something else that the clause names."""
+    return (
+        {part.kind for part in parts} == {"phrase", "figure"}
+        and _is_ordinary(parts[0])
+        and not parts[0].role
+        and _BEING.isdisjoint(parts[1].gap)
+        and parts[1].role in ("", "for")
+        and any(part.kind == "phrase" and not _is_ordinary(part) for part in parts[1:])
+    )
+
+
+def _stands_alone(parts: list[_Part]) -> bool:
+    """Whether a clause has a subject and a predicate of its own, and so can change its place."""
+    has_predicate = any(part.kind in ("relation", "figure") for part in parts)
+    return parts[0].kind == "phrase" and not parts[0].role and has_predicate
+
+
+def _normal_form(parts: list[_Part]) -> str:
+    of_kind = {
+        kind: [(part.role, part.words) for part in parts if part.kind == kind]
+        for kind in ("qualifier", "figure", "relation", "phrase")
+    }
+    relations, phrases = of_kind["relation"], of_kind["phrase"]
+    arranged = None
+    if len(of_kind["figure"]) == 1 and not relations:
+        arranged = [words if at == 0 else (role, words) for at, (role, words) in enumerate(phrases)]
+    elif len(of_kind["figure"]) <= 1 and len(relations) == 1:
+        at = [part.kind for part in parts].index("relation")
+        sides = ([one for one in side if one.kind == "phrase"] for side in (parts[:at], parts[at:]))
+        (relation,) = parts[at].words
+        arranged = (_compared if relation in _COMPARISONS else _described)(relation, *sides)
+    if arranged is None:
+        return str([(part.role, part.words) for part in parts])
+
+    # "Yield rose without nitrogen" denies something else than "yield did not rise with nitrogen".
+    qualified = [
+        (part.words, after.words if after and after.kind == "phrase" else [])
+        for part, after in zip_longest(parts, parts[1:])
+        if part.kind == "qualifier"
     ]
+    return str([sorted(qualified), of_kind["figure"], arranged])
+
+
+def _compared(relation: str, before: list[_Part], after: list[_Part]) -> list:
+    """What is compared, then the side that wins and the side that loses."""
+    sides = [[word for part in side for word in part.words] for side in (before, after)]
+    measures = MEASURES.keys() & {*sides[0], *sides[1]}
+    topic = list(measures) if len(measures) == 1 else []
+    sides = [[word for word in side if word not in topic] for side in sides]
+    if relation == "tie":
+        return ["tie", topic, sorted(sides)]
+    return ["differs", topic, sides if relation == "over" else sides[::-1]]
+
+
+def _described(relation: str, before: list[_Part], after: list[_Part]) -> list | None:
+    """How something stands or moves, what does, and the other phrases by their roles."""
+    if before and all(part.role for part in before + after) and before[-1].words[-1] in MEASURES:
+        *before, fronted = before
+        place, subject = fronted.tokens[:-1], fronted.tokens[-1:]
+        before += [fronted._replace(tokens=place), _Part("phrase", [], subject)]
+    subjects, objects = ([part for part in side if not part.role] for side in (before, after))
+    if len(subjects) > 1 or len(objects) > 1 or not subjects + objects:
+        return None
+    theme = (objects or subjects)[0]
+    others = [(part.role or "by", part.words) for part in before + after if part is not theme]
+    return [relation, theme.words, sorted(others)]

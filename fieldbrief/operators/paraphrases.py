@@ -1,90 +1,145 @@
 """Statements that repeat an earlier point in other words.
 
-A later statement goes if its point (see :mod:`fieldbrief.functions.points`) is that of an earlier
-one, or that point less one detail. It never goes if it adds anything, because a wrong merge loses a
-finding. Points are matched by their hashes, so statements are never compared in pairs.
+A wrong merge loses a finding, so a later statement goes only if it makes the very claim of an
+earlier one (see :mod:`fieldbrief.functions.points`) and adds no degree to it. The words that frame
+the two may differ, as far as a weighted Jaccard similarity allows.
+
+A frame's weight falls with the share of all different claims that it is used with, since a habit of
+speech goes with anything. A rare frame is part of the claim and can never be passed over. Shares
+are counted over all texts, in the same way for a table of any size.
 """
 
+import math
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from fieldbrief.domain import FOLDER
-from fieldbrief.functions.columns import bind
+from fieldbrief.functions.columns import record
 from fieldbrief.functions.points import point_of
-from fieldbrief.functions.text import find_all
+from fieldbrief.operators.similarity import is_similar, similar_pairs
+from fieldbrief.operators.skew import join_groups
 from fieldbrief.operators.texts import READING_ORDER, first_statements, number_statements
-from fieldbrief.session import task_count
+from fieldbrief.session import checkpointed, task_count
 
-# A filler occurs in this share of all texts, and in enough of them to rule out chance.
-FILLER_SHARE = 0.2
-MIN_FILLER_TEXTS = 50
-STOP_LIST_SIZE = 2_000
+MIN_SIMILARITY = 0.6
 
-_OPENING_OR_WORD = r"\p{Lu}[\p{Ll}' ]{1,30},|(?<![\p{L}\p{N}])\p{Ll}++"
+# A frame weighs as much as the claim at the first share, and nothing from the second.
+RARE_SHARE = 0.01
+HABITUAL_SHARE = 0.1
+DEGREE_WEIGHT = 0.2
 
+# Claims added to every share's denominator, so that a handful of uses is not taken for a habit.
+SMOOTHING_CLAIMS = 100
 
-def learn_fillers(texts: DataFrame) -> frozenset[str]:
-    """The stop list of these texts: their commonest lower-case words and sentence openings."""
-    needed = max(MIN_FILLER_TEXTS, FILLER_SHARE * texts.count())
-    term = F.explode(F.array_distinct(find_all("text", _OPENING_OR_WORD))).alias("term")
-    common = texts.select(term).groupBy("term").count().where(F.col("count") >= needed)
-    commonest = common.orderBy(F.desc("count"), "term").take(STOP_LIST_SIZE)
-    return frozenset(row.term for row in commonest)
+_POINT = [*FOLDER, "point"]
+_PARSED = pa.struct(
+    {"claim": pa.string(), "frames": pa.list_(pa.string()), "degrees": pa.list_(pa.string())}
+)
+_DEGREE_MARK = "+"
+_FRAME_SALTS = 8
 
 
-def merge_paraphrases(texts: DataFrame) -> DataFrame:
+def merge_paraphrases(texts: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
     """Each folder's statements in reading order, keeping the first wording of every point.
 
     ``merged`` counts the later statements that a row stands for, and ``other_wording`` is one of
     them that reads differently.
     """
-    statements = first_statements(texts).repartition(task_count(texts.sparkSession))
-    statements = statements.withColumn("point", F.explode(F.array(_point(learn_fillers(texts)))))
-    offers = statements.select(
-        *FOLDER,
-        F.struct(*READING_ORDER).alias("place"),
-        F.struct("statement", "occurrences").alias("wording"),
-        F.posexplode(_keys_of(F.col("point"))).alias("omitted", "key"),
-    ).withColumn("wording", F.when(F.col("omitted") == 0, F.col("wording")))
-    matched = offers.withColumn("leader", F.min("place").over(Window.partitionBy(*FOLDER, "key")))
-
-    # A leader that is itself merged away stands for nobody, so its followers keep their own point.
-    leader_stays = F.bool_or(F.expr("place = leader")).over(Window.partitionBy(*FOLDER, "leader"))
+    wordings = checkpointed(
+        _with_terms(_parsed_statements(texts))
+        .groupBy(*_POINT, "terms")
+        .agg(
+            F.min("id").alias("id"),
+            F.sum("occurrences").alias("occurrences"),
+            F.min("id.statement").alias("lowest"),
+            F.max("id.statement").alias("highest"),
+        )
+        .withColumn("head", F.min(F.struct("id", "terms")).over(Window.partitionBy(_POINT)))
+    )
     points = (
-        matched.where("omitted = 0")
-        .withColumn("own_point", F.when(~leader_stays, F.col("key")))
-        .groupBy(*FOLDER, "leader", "own_point")
+        _with_leaders(wordings, min_similarity)
+        .groupBy(*FOLDER, "leader")
         .agg(
-            F.min(F.struct("place.*", "wording.statement")).alias("first"),
-            (F.sum("wording.occurrences") - 1).alias("merged"),
-            F.array(F.min("wording.statement"), F.max("wording.statement")).alias("wordings"),
+            (F.sum("occurrences") - 1).alias("merged"),
+            F.array(F.min("lowest"), F.max("highest")).alias("wordings"),
         )
     )
-    other = F.get(F.array_remove("wordings", F.col("first.statement")), 0)
-    kept = points.select(*FOLDER, "first.*", "merged", other.alias("other_wording"))
+    other = F.get(F.array_remove("wordings", F.col("leader.statement")), 0)
+    kept = points.select(*FOLDER, "leader.*", "merged", other.alias("other_wording"))
     return number_statements(kept).select(
         *FOLDER, "statement_no", "page", "statement", "merged", "other_wording"
     )
 
 
-def _point(fillers: frozenset[str]) -> Column:
-    @F.arrow_udf("terms array<string>, details array<string>")
+def frame_weights(statements: DataFrame) -> DataFrame:
+    """For each frame, as ``term``, its share of the claims as ``frequency``, and its ``weight``."""
+    claims = statements.select("claim").distinct().count() + SMOOTHING_CLAIMS
+    uses = statements.select("claim", F.explode("frames").alias("term")).distinct()
+    shares = uses.groupBy("term").agg((F.count("*") / claims).alias("frequency"))
+    rarity = F.log(HABITUAL_SHARE / F.col("frequency")) / math.log(HABITUAL_SHARE / RARE_SHARE)
+    return shares.withColumn("weight", F.greatest(rarity, F.lit(0.0)))
+
+
+def _parsed_statements(texts: DataFrame) -> DataFrame:
+    @F.arrow_udf(from_arrow_type(_PARSED))
     def points(statements: pa.Array) -> pa.Array:
-        words = pa.list_(pa.string())
-        found = [tuple(point_of(statement, fillers)) for statement in statements.to_pylist()]
-        return pa.array(found, pa.struct({"terms": words, "details": words}))
+        return pa.array([tuple(point_of(one)) for one in statements.to_pylist()], _PARSED)
 
-    return points("statement")
+    statements = first_statements(texts).repartition(task_count(texts.sparkSession))
+    place = F.struct(*READING_ORDER, "statement").alias("id")
+    point = F.inline(F.array(points("statement")))
+    parsed = statements.select(*FOLDER, place, "occurrences", point)
+    return checkpointed(parsed.withColumn("claim", F.xxhash64("claim")))
 
 
-def _keys_of(point: Column) -> Column:
-    """The hash of a point, then those of the point without each of its details."""
+def _with_terms(statements: DataFrame) -> DataFrame:
+    """Add the ``point``, which is the claim with its rare frames, and the weighted ``terms``."""
+    members = statements.select("frames").distinct().withColumn("term", F.explode_outer("frames"))
+    weighed = join_groups(
+        members, frame_weights(statements), ["term"], "left", spread_by="frames", salts=_FRAME_SALTS
+    )
+    is_rare = F.col("frequency") <= RARE_SHARE
+    framings = weighed.groupBy("frames").agg(
+        F.sort_array(F.collect_list(F.when(is_rare, F.col("term")))).alias("rare"),
+        F.collect_list(F.when(~is_rare, F.struct("frequency", "term", "weight"))).alias("common"),
+    )
+
+    def term(name: Column, frequency: float, weight: float) -> Column:
+        return record(frequency=F.lit(frequency), term=name, weight=F.lit(weight))
+
+    def degree(name: Column) -> Column:
+        return term(F.concat(F.lit(_DEGREE_MARK), name), 0.0, DEGREE_WEIGHT)
+
+    terms = F.concat("common", F.transform("degrees", degree), F.array(term(F.lit(""), 1.0, 1.0)))
+    return join_groups(statements, framings, ["frames"], salts=_FRAME_SALTS).withColumns(
+        {"point": F.xxhash64("claim", "rare"), "terms": F.sort_array(terms)}
+    )
 
-    def toggled(key: Column, term: Column) -> Column:
-        return key.bitwiseXOR(F.xxhash64(term))
 
-    def with_variants(key: Column) -> Column:
-        return F.array_prepend(F.transform(point["details"], lambda one: toggled(key, one)), key)
+def _with_leaders(wordings: DataFrame, min_similarity: float) -> DataFrame:
+    """Add the ``leader``: the first kept wording that covers this one, or else this one itself.
+
+    Most are covered by the ``head`` of their point, and only the others are joined in pairs.
+    """
+    head_and_own = ("head.terms", "terms")
+    follows_head = is_similar(*head_and_own, min_similarity) & _adds_no_degree(*head_and_own)
+    strays = wordings.where(~follows_head)
+    covers = similar_pairs(strays, _POINT, min_similarity)
+    covers = covers.where(_adds_no_degree("earlier.terms", "later.terms"))
+    covers = checkpointed(covers.selectExpr(*_POINT, "earlier.id AS leader", "later.id AS id"))
+    covered = covers.selectExpr(*_POINT, "id AS leader")
+    leaders = (
+        covers.join(covered, covered.columns, "anti")
+        .groupBy(*_POINT, "id")
+        .agg(F.min("leader").alias("leader"))
+    )
+    led = strays.join(leaders, [*_POINT, "id"], "left").withColumn("leader", F.nvl("leader", "id"))
+    return led.unionByName(wordings.where(follows_head).withColumn("leader", F.col("head.id")))
+
 
-    return bind(F.aggregate(point["terms"], F.lit(0).cast("long"), toggled), with_variants)
+def _adds_no_degree(earlier: str, later: str) -> Column:
+    added = F.array_except(later, earlier)
+    return ~F.exists(added, lambda one: one["term"].startswith(_DEGREE_MARK))

@@ -66,4 +66,20 @@ NEW_POINT = [
     ("Moisture fell from 18 to 16.", "Moisture fell from 16 to 18."),
     ("Alpha raised yield.", "Did Alpha raise yield?"),
     ("Rain came before planting.", "Rain came after planting."),
+    ("Yield loss was high in corn.", "Yield was high in corn."),
+    ("Nitrogen deficiency was high in corn.", "Nitrogen was high in corn."),
+    ("Corn yield rose and soybean moisture rose.", "Soybean yield rose and corn moisture rose."),
+    ("The loss of yield was 12.", "Yield was 12."),
+    ("The loss in yield was 12.", "Yield was 12."),
+    ("The target was 200 for yield.", "Yield was 200."),
+    ("The target for yield is 200.", "Yield was 200."),
+    ("Yield rose in the wet plots.", "Yield rose."),
+    ("Yield rose.", "Yield rose sharply."),
+    ("Yield rose slightly.", "Yield rose sharply."),
+    ("Yield rose sharply and moisture fell.", "Yield rose and moisture fell sharply."),
+    ("Yield rose to 20.", "Yield rose by 20."),
+    ("Yield rose without nitrogen.", "Yield did not rise with nitrogen."),
+    ("Rain raised runoff.", "Runoff raised rain."),
+    ("In corn, yield rose; in wheat, yield fell.", "In wheat, yield rose; in corn, yield fell."),
+    ("On sandy ground, yield rose.", "On heavy ground, yield rose."),
 ]

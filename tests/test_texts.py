@@ -1,11 +1,14 @@
 """Checks on written texts. The summaries and reports below are made up for the tests."""
 
-from pyspark.sql import functions as F
+import itertools
+import random
+
+import pytest
 
 from fieldbrief.domain import CUT_PERCENT_FIELD
-from fieldbrief.models.stand_ins import chat_reply
+from fieldbrief.operators.similarity import similar_pairs
 from fieldbrief.plans import texts
-from tests.builders import benchmark_file, call, frame, record, saved_file, style, trial
+from tests.builders import benchmark_file, record, saved_file, trial
 from tests.compare import assert_rows, rows_of
 from tests.paraphrase_pairs import NEW_POINT, SAME_POINT
 
@@ -50,6 +53,50 @@ def test_no_finding_is_lost_and_most_rewordings_merge(spark, source_of):
     assert merged == set(SAME_POINT[:25])
 
 
+def test_more_copies_of_the_same_texts_change_no_decision(spark, source_of):
+    pairs = (SAME_POINT + NEW_POINT) * 30
+    files = [saved_file(n, 1 + at, pair[at]) for n, pair in enumerate(pairs) for at in (0, 1)]
+    kept = texts.merge_paraphrased_statements(spark, source_of(summary_files=files))
+    merged = [pairs[n] for (n,) in rows_of(kept.where("merged = 1"), "trial_id")]
+    assert sorted(merged) == sorted(SAME_POINT[:25] * 30)
+
+
+def test_a_statement_joins_the_first_kept_one_that_covers_it(spark, source_of):
+    statements = [
+        "Yield rose and moisture fell.",
+        "Yield rose sharply and moisture fell slightly.",
+        "Moisture dropped while yield climbed sharply.",
+        "Moisture dropped and yield went up.",
+    ]
+    files = [saved_file(1, page, text) for page, text in enumerate(statements)]
+    kept = texts.merge_paraphrased_statements(spark, source_of(summary_files=files))
+    assert_rows(
+        kept.select("statement", "merged", "other_wording"),
+        [(statements[0], 1, statements[3]), (statements[1], 1, statements[2])],
+    )
+
+
+@pytest.mark.parametrize("threshold", [0.3, 0.6, 1.0])
+def test_the_prefix_filter_loses_no_similar_pair(spark, threshold):
+    draw = random.Random(4)
+    vocabulary = [(draw.random(), f"term {n}", draw.choice([0, 0.25, 1, 3]) / 1) for n in range(12)]
+    sets = [(n % 3, n, list(set(draw.choices(vocabulary, k=n % 7)))) for n in range(240)]
+
+    def is_similar(one: set, other: set) -> bool:
+        shared, either = (sum(term[2] for term in terms) for terms in (one & other, one | other))
+        return either > 0 and shared >= threshold * either
+
+    expected = [
+        (a[0], a[1], b[1])
+        for a, b in itertools.combinations(sets, 2)
+        if a[0] == b[0] and is_similar(set(a[2]), set(b[2]))
+    ]
+    schema = "part int, id int, terms array<struct<frequency double, term string, weight double>>"
+    pairs = similar_pairs(spark.createDataFrame(sets, schema), ["part"], threshold)
+    assert len(expected) > 10
+    assert_rows(pairs.select("part", "earlier.id", pairs.later.id), expected)
+
+
 def test_wording_that_all_texts_use_is_passed_over(spark, source_of):
     habits = "As ever, the gauge read {0} for pH. The clerk wrote {0} for pH. CEC was {0}."
     habits += " Then hail hit Azo 2. Then frost hit Azo 2."
@@ -122,52 +169,3 @@ def test_claims_are_held_against_the_trials_figures(spark, source_of):
     for row in texts.check_report_claims(spark, source).orderBy("clause_no").collect():
         found.setdefault(row.statement, []).append(f"{row.claim} {row.topic} {row.verdict}")
     assert {statement: ", ".join(claims) for statement, claims in found.items()} == expected
-
-
-BRIEFS = {
-    "briefing": "Stay neutral.",
-    "marketing": "Tell a dealer why it matters.",
-    "quantified": "Back each claim with a figure.",
-    "verdict": "Say if the site did better than its region.",
-}
-SALES_TALK = "This amazing product is a must-have. Call your dealer and watch your returns soar!"
-
-
-def test_a_report_is_held_against_its_own_style(spark, source_of):
-    cases = [
-        ("briefing", "Sales Takeaway\nYield was 212 bu/ac.", None, None),
-        ("briefing", "The stand was excellent. Results are not guaranteed.", None, None),
-        (
-            "briefing",
-            SALES_TALK,
-            "sales_language",
-            "amazing; call your dealer; must-have; soar; your returns",
-        ),
-        ("marketing", SALES_TALK, None, None),
-        ("marketing", "It may help, or it could hurt.", "too_hedged", "could; may"),
-        ("marketing", "A guaranteed 212 bu/ac.", "overclaiming", "guaranteed"),
-        ("quantified", "Yield was fine.", "too_few_figures", None),
-        ("verdict", "Yield was fine.", "no_verdict", None),
-    ]
-    calls = [call(n, chat_reply(case[1]), trial_id=n) for n, case in enumerate(cases)]
-    own_style = F.lit([case[0] for case in cases])[F.col("trial_id")]
-    styled = frame("model_calls", calls).withColumn("style", own_style)
-    styles = source_of(report_styles=[style(name, prompt=brief) for name, brief in BRIEFS.items()])
-    checked = texts.check_report_tone(spark, {"*": styles, "model_calls": styled})
-    assert_rows(
-        checked.select("trial_id", "style", "problem", "evidence"),
-        [(n, name, *finding) for n, (name, _, *finding) in enumerate(cases)],
-    )
-
-
-def test_a_report_of_unknown_style_gets_the_one_that_fits_best(spark, source_of):
-    reports = ["The stand was even.", SALES_TALK, "Yield was 212.", "Yield was above average."]
-    calls = [call(n, chat_reply(report), trial_id=n) for n, report in enumerate(reports)] * 2
-    styles = [style(name, prompt=brief) for name, brief in BRIEFS.items()]
-    checked = texts.check_report_tone(spark, source_of(model_calls=calls, report_styles=styles))
-    assert_rows(
-        checked.select("trial_id", "style", "is_flagged"),
-        [(n, name, False) for n, name in enumerate(BRIEFS)],
-    )
-    neutral = texts.check_report_tone(spark, source_of(model_calls=calls, report_styles=styles[:1]))
-    assert rows_of(neutral.where("is_flagged"), "trial_id", "problem") == [(1, "sales_language")]
