@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldbrief.functions.columns import record
-from fieldbrief.functions.prose import without_headings
-from fieldbrief.functions.text import FIGURE, find_all, first_match, fold_ascii_case, word_count
+from fieldbrief.functions.prose import statements_of
+from fieldbrief.functions.text import FIGURE, first_match, word_count
+from fieldbrief.learning.voices import with_voices
 from fieldbrief.operators.skew import broadcast_if_small
 
 # The words by which a brief asks for each tone. The first tone that matches is the style's.
@@ -16,129 +17,85 @@ TONE_CUES = {
     "persuasive": "dealers?|persuasive|marketing|sales|benefits?",
 }
 
-# The vocabulary that gives a report its tone. Sales talk urges or promises; praise only approves.
-LEXICONS = {
-    "sales": (
-        "buy|order (?:now|today)|act now|sign up|(?:call|ask|contact|visit) (?:us|your \\w+)"
-        "|(?:do not|don't) (?:miss|wait)|must.have|limited.time|you(?:'ll| will) love|invest"
-        "|your (?:returns?|profits?|bottom line|yields?|farm)|soars?|skyrockets?|unlocks?"
-        "|maximi[sz]e|pays for itself|value proposition|sales pitch|talking points?|lead with"
-        "|amazing|fantastic|incredible|spectacular|phenomenal|stunning|best.in.class"
-    ),
-    "praise": (
-        "excellent|outstanding|exceptional|impressive|remarkable|superb|superior|compelling"
-        "|encouraging|exciting|powerful|proven|winning|wonderful|boosts?|profits?|opportunity"
-    ),
-    "hype": (
-        "guarantee[sd]?|miracle|revolutionary|game.chang(?:er|ing)|unbeatable|unmatched|risk.free"
-        "|foolproof|always works|works every time"
-    ),
-    "hedges": (
-        "may|might|could|perhaps|possibly|unclear|uncertain|inconclusive|although|not enough"
-        "|seems?|appears?|tentative|preliminary|whether"
-    ),
-    "standing": (
-        "(?:above|below|(?:better|worse|higher|lower) than|ahead of|behind|exceeded|trailed"
-        "|outperformed|in line with|as well as|on par with)[ -](?:the |its )?"
-        "(?:regional |state )?(?:average|region|peers|benchmark)"
-    ),
-}
-_DENIABLE = ("sales", "praise", "hype")
-_NEGATION = r"\b(?:not|no|never|without|nor|cannot|\w+n't)(?! (?:miss|wait|only|just)\b)"
-_DENIED = rf"{_NEGATION}(?: [\w-]+){{1,3}}"
-
-# Limits per 100 words. Praise counts half as much as sales talk, and one word of it is no fault.
-MAX_NEUTRAL_SALES = 0.25
-MAX_PERSUASIVE_HEDGES = 2.0
+# Shares of a report's sentences, and figures per 100 words.
+MAX_NEUTRAL_SALES = 0.03
+MAX_PERSUASIVE_HEDGES = 0.34
 MIN_QUANTIFIED_FIGURES = 2.0
 
+_EVIDENCE = ["sales_evidence", "hype_evidence", "hedge_evidence", "standing_evidence"]
 
-def measure_tone(reports: DataFrame) -> DataFrame:
-    """Replace each ``report`` by its ``words``, its terms from each lexicon and their rates.
 
-    Sales talk, praise and hype that a negation denies, as in "not guaranteed", do not count.
-    """
+def measure_tone(reports: DataFrame, weights: DataFrame) -> DataFrame:
+    """Replace the ``report`` of each distinct row by the shares of its sentences in each voice.
 
-    def per_100_words(count: Column) -> Column:
-        return 100 * count / F.greatest("words", F.lit(1))
-
-    terms = {
-        name: find_all("affirmed" if name in _DENIABLE else "report", rf"\b(?:{words})\b")
-        for name, words in LEXICONS.items()
-    }
-    rates = {
-        "sales_rate": per_100_words(_sales_weight()),
-        "hedge_rate": per_100_words(F.size("hedges")),
-        "figure_rate": per_100_words(F.regexp_count("report", F.lit(FIGURE))),
-    }
+    A sentence has a voice if the fitted ``weights`` make that more likely than not; hype is sales
+    talk too. The clearest such sentence is kept as the voice's evidence.
+    """
+    keys = reports.drop("report").columns
+    split = F.posexplode_outer(statements_of("report")).alias("position", "sentence")
+    sentences = with_voices(reports.select(*keys, split), weights)
+
+    def measures(voice: str) -> list[Column]:
+        is_so = F.col(voice) > 0.5
+        clearest = F.max(F.when(is_so, F.struct(F.round(voice, 9), "sentence")))["sentence"]
+        share = F.count_if(is_so) / F.count("*")
+        return [share.alias(f"{voice}_share"), clearest.alias(f"{voice}_evidence")]
+
+    words = F.zeroifnull(F.sum(word_count("sentence")))
+    figures = F.sum(F.regexp_count("sentence", F.lit(FIGURE)))
     return (
-        reports.withColumn("report", fold_ascii_case(without_headings("report")))
-        .withColumn("affirmed", F.regexp_replace("report", _DENIED, " "))
-        .withColumns({"words": word_count("report"), **terms})
-        .withColumns(rates)
-        .drop("report", "affirmed")
+        sentences.withColumn("sales", F.expr("sales + hype"))
+        .groupBy(keys)
+        .agg(
+            words.alias("words"),
+            F.zeroifnull(F.try_divide(100 * figures, words)).alias("figure_rate"),
+            *(one for voice in ("sales", "hype", "hedge", "standing") for one in measures(voice)),
+        )
     )
 
 
 def check_tone(measured: DataFrame, styles: DataFrame) -> DataFrame:
-    """Hold each row of :func:`measure_tone` against one brief, and flag it if it misses that.
+    """Hold each row of :func:`measure_tone` against the brief of its ``style``.
+
+    ``problem`` says what is wrong, ``evidence`` quotes the sentence that shows it best, and
+    ``unfit_for`` names every tone among the styles that the report would miss. Overclaiming misses
+    every brief.
 
-    The brief is that of the row's ``style`` if it names a known one, or else that of the style
-    which fits the report best. ``problem`` says what is wrong, ``evidence`` lists the words that
-    show it, and ``unfit_for`` names every tone that the report would miss.
+    A report whose style is null or unknown may have had any of the briefs. It ``is_flagged`` if it
+    misses them all and cleared if it misses none. Otherwise the flag is null, and ``problem`` is
+    the first that it might have.
     """
     briefs = styles.select("style", first_match("prompt", TONE_CUES).alias("tone"))
-    first_style_of = dict(briefs.dropna().groupBy("tone").agg(F.min("style")).collect())
-    if "style" in measured.columns:
-        known = broadcast_if_small(briefs.select("style", F.struct("style", "tone").alias("own")))
-        measured = measured.join(known, "style", "left").drop("style")
-    else:
-        measured = measured.withColumn("own", F.lit(None).cast("struct<style string, tone string>"))
-
-    faults = _faults()
-    by_fit = (
-        F.when(condition, record(style=F.lit(first_style_of[tone]), tone=F.lit(tone)))
-        for tone, condition in _preferences(faults)
-        if tone in first_style_of
-    )
-    problem = F.when(F.size("hype") > 0, "overclaiming")
-    for tone, (name, is_missed) in faults.items():
-        problem = problem.when((F.col("tone") == tone) & is_missed, name)
-    unfit = (F.when(is_missed, tone) for tone, (_, is_missed) in faults.items())
-    terms = F.expr(
-        """CASE problem WHEN 'overclaiming' THEN hype WHEN 'sales_language' THEN sales || praise
-                        WHEN 'too_hedged' THEN hedges END"""
+    in_use = {row.tone for row in briefs.select("tone").distinct().collect()}
+
+    def fault(tone: str | None, problem: str, evidence: str | None, is_so: Column) -> Column:
+        shown = F.col(evidence) if evidence else F.lit(None).cast("string")
+        found = record(tone=F.lit(tone).cast("string"), problem=F.lit(problem), evidence=shown)
+        return F.when(is_so & F.lit(tone is None or tone in in_use), found)
+
+    overclaiming = fault(None, "overclaiming", "hype_evidence", F.col("hype_share") > 0)
+    sells = F.col("sales_share") > MAX_NEUTRAL_SALES
+    hedges = F.col("hedge_share") > MAX_PERSUASIVE_HEDGES
+    faults = F.array(
+        fault("neutral", "sales_language", "sales_evidence", sells),
+        fault("persuasive", "too_hedged", "hedge_evidence", hedges),
+        fault("quantified", "too_few_figures", None, F.col("figure_rate") < MIN_QUANTIFIED_FIGURES),
+        fault("verdict", "no_verdict", None, F.col("standing_share") == 0),
     )
+    is_known = F.col("brief").isNotNull()
+    possible = F.filter("faults", lambda one: ~is_known | (one["tone"] == F.col("brief.tone")))
+    is_certain = is_known | F.col("first.tone").isNull() | (F.size("faults") == len(in_use))
+    known = briefs.select("style", F.struct("tone").alias("brief"))
     return (
-        measured.select("*", F.inline(F.array(F.coalesce("own", *by_fit))))
-        .withColumn("problem", problem)
-        .withColumn("evidence", F.array_join(F.sort_array(F.array_distinct(terms)), "; "))
-        .withColumn("is_flagged", F.col("problem").isNotNull())
-        .withColumn("unfit_for", F.concat_ws(", ", *unfit))
-        .drop("own", *LEXICONS)
+        measured.join(broadcast_if_small(known), "style", "left")
+        .withColumn("faults", F.array_compact(faults))
+        .withColumn("first", F.coalesce(overclaiming, F.get(possible, 0)))
+        .select(
+            *measured.drop(*_EVIDENCE).columns,
+            "brief.tone",
+            "first.problem",
+            "first.evidence",
+            F.when(F.col("first").isNull(), False).when(is_certain, True).alias("is_flagged"),
+            F.array_join("faults.tone", ", ").alias("unfit_for"),
+        )
     )
-
-
-def _sales_weight() -> Column:
-    return F.size("sales") + F.size("praise") / 2
-
-
-def _faults() -> dict[str, tuple[str, Column]]:
-    """For each tone, the name of the way to miss it and whether the report does."""
-    sells = (F.col("sales_rate") > MAX_NEUTRAL_SALES) & (_sales_weight() >= 1)
-    return {
-        "neutral": ("sales_language", sells),
-        "persuasive": ("too_hedged", F.col("hedge_rate") > MAX_PERSUASIVE_HEDGES),
-        "quantified": ("too_few_figures", F.col("figure_rate") < MIN_QUANTIFIED_FIGURES),
-        "verdict": ("no_verdict", F.size("standing") == 0),
-    }
-
-
-def _preferences(faults: dict[str, tuple[str, Column]]) -> list[tuple[str, Column]]:
-    """Tones and when to choose each: the most telling first, and any as a last resort."""
-    meets = {tone: ~is_missed for tone, (_, is_missed) in faults.items()}
-    return [
-        ("persuasive", ~meets["neutral"] & meets["persuasive"]),
-        *((tone, meets[tone]) for tone in ("verdict", "quantified", "neutral", "persuasive")),
-        *((tone, F.lit(True)) for tone in faults),
-    ]

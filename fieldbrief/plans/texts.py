@@ -1,14 +1,16 @@
 """Jobs that take saved texts apart and check what a model wrote."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fieldbrief.domain import FOLDER
+from fieldbrief.learning.voices import fit_voices, own_examples
 from fieldbrief.operators import grounding, quality, texts, tone
 from fieldbrief.operators.claims import check_claims
 from fieldbrief.operators.inference import logged_reports
 from fieldbrief.operators.paraphrases import merge_paraphrases
 from fieldbrief.operators.skew import use_all_cores
-from fieldbrief.sources.tables import Source, TrialData
+from fieldbrief.sources.tables import Source, TrialData, read_table
 
 
 def order_pages(spark: SparkSession, source: Source) -> DataFrame:
@@ -64,17 +66,22 @@ def check_report_claims(spark: SparkSession, source: Source) -> DataFrame:
     return check_claims(saved, data.page_records, data.trials, data.comparative_files, data.regimes)
 
 
-def check_report_tone(spark: SparkSession, source: Source) -> DataFrame:
+def check_report_tone(
+    spark: SparkSession, source: Source, style: str = "", examples: DataFrame | str = ""
+) -> DataFrame:
     """Flag logged final reports whose tone misses a brief, such as sales talk in a neutral one.
 
-    A report is held against its own style if the log has a ``style`` column, and otherwise against
-    the style that fits it best.
+    A report is held against its own style if the log has a ``style`` column, or else against the
+    one given here. ``examples`` are your own labelled sentences to learn from, or their location.
     """
     data = TrialData(spark, source)
     calls = data.model_calls
-    reports = logged_reports(calls, *({"style"} & set(calls.columns)))
-    measured = tone.measure_tone(reports).dropDuplicates(["call_id"])
-    return tone.check_tone(measured, data.report_styles)
+    logged = F.col("style") if "style" in calls.columns else F.lit(None)
+    calls = calls.withColumn("style", F.coalesce(logged, F.lit(style or None)).cast("string"))
+    if isinstance(examples, str):
+        examples = read_table(spark, "examples", examples) if examples else own_examples(spark)
+    reports = logged_reports(calls, "style").dropDuplicates(["call_id"])
+    return tone.check_tone(tone.measure_tone(reports, fit_voices(examples)), data.report_styles)
 
 
 def _texts(data: TrialData) -> DataFrame:
