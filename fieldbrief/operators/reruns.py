@@ -37,7 +37,7 @@ def update_figures(table: StoredTable, computed: DataFrame, keys: Sequence[str])
 
 
 class RunLog:
-    """The finished runs into a workflow's output, each with the versions that it left its stores at.
+    """The finished runs into a workflow's output, each with the versions that it left.
 
     A run that stops early keeps its number when it is started again. Every stored row bears the
     number of the run that wrote it, so its calls are counted even then.
