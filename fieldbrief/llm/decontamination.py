@@ -1,25 +1,30 @@
 """Find the passages of a corpus that reproduce benchmark items, verbatim or lightly edited.
 
-Every window of words of about an item's size is fingerprinted with SimHash and looked up among the
+Windows of words of about an item's size are fingerprinted with SimHash and looked up among the
 items' fingerprints. A hit is then verified on the words themselves, by the weighted Jaccard
 similarity of the shingles of the item and of the passage of the item's length there. Case,
 punctuation and spacing are ignored. The corpus is only scanned, never shuffled.
+
+A window is passed over if too few of the shingles around it occur anywhere in the benchmark for
+that verification to succeed. This loses no match, and keeps clean text cheap for a benchmark of any
+size.
 """
 
 import math
 from collections import Counter, defaultdict
 from dataclasses import dataclass
-from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from fieldbrief.llm.arrays import ranges
-from fieldbrief.llm.blocks import Shared, per_text, readable
+from fieldbrief.llm.arrays import ODD_MULTIPLIER, as_lists, bounds_of, mix, ranges
+from fieldbrief.llm.blocks import Shared, per_text, readable, text_blocks
 from fieldbrief.llm.frames import packed, unpacked
 from fieldbrief.llm.simhash import (
     MAX_WINDOW_WORDS,
@@ -28,13 +33,14 @@ from fieldbrief.llm.simhash import (
     window_fingerprints,
 )
 from fieldbrief.llm.words import Words, plain_words, shingles
-from fieldbrief.sources.store import materialized
+from fieldbrief.sources.store import ScratchTable
 
-MAX_INDEX_TEXT_BYTES = 1 << 20
+MAX_INDEX_TEXT_BYTES = 1 << 25
 
 _MATCHES = "array<struct<item_id long, similarity double, first_word long, n_words long>>"
 _SIZE_RATIO = 1.25
 _BYTES_PER_WEIGHT = 4
+_SIEVE_BITS_PER_BYTE = 4
 
 
 @dataclass(frozen=True)
@@ -68,23 +74,27 @@ def find_contamination(
     ``matches`` holds the best passage for each item found, by item id: its ``similarity``, its
     ``first_word`` from 0 and its ``n_words``. The earliest of equally good passages is given. Null,
     empty and wordless texts and items match nothing, and repeated items count once. Each row is
-    searched alone and in full. Columns of those two names are replaced.
+    searched alone and in full, and no rows give no rows. Columns of those two names are replaced.
 
     A benchmark of over ``max_index_bytes`` of text is broadcast in parts of about that size, with
-    one scan of the documents for each and the same result.
+    the same result. The rows are then stored between parts, one copy at a time.
     """
     items = benchmark.select(F.col("item_id").cast("long"), readable("text").alias("text"))
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     parts = math.ceil(size / max_index_bytes)
 
-    def search_part(searched: DataFrame, part: int) -> DataFrame:
-        own = items.filter(F.pmod(F.xxhash64("item_id"), F.lit(parts)) == part).toArrow()
-        searched = materialized(searched) if part else searched
-        found = _matches(searched, BenchmarkIndex(own, overlap), F.col("row")[text_col])
-        return searched.withColumn("matches", F.concat("matches", found))
-
     rows = packed(docs, text_col).select("row", F.array().cast(_MATCHES).alias("matches"))
-    return reduce(search_part, range(parts), rows).select(
+    stored = None
+    for part in range(parts):
+        if part:
+            earlier, stored = stored, ScratchTable(rows)
+            rows = stored.rows
+            if earlier:
+                earlier.release()
+        own = items.filter(F.pmod(F.xxhash64("item_id"), F.lit(parts)) == part).toArrow()
+        found = _matches(rows, BenchmarkIndex(own, overlap), F.col("row")[text_col])
+        rows = rows.withColumn("matches", F.concat("matches", found))
+    return rows.select(
         *unpacked(docs.drop("contaminated", "matches")),
         (F.size("matches") > 0).alias("contaminated"),
         F.sort_array("matches").alias("matches"),
@@ -99,8 +109,42 @@ def drop_contaminated(
     return searched.filter(~F.col("contaminated")).select("row.*")
 
 
+class ShingleSieve:
+    """A bitmap that holds every shingle added to it, and a few others by chance."""
+
+    def __init__(self, bits: int, width: int):
+        self._bitmap = np.zeros(bits // 8 + 1, np.uint8)
+        self._width = width
+
+    def add(self, word_hashes: np.ndarray) -> None:
+        """Add every run of consecutive words."""
+        np.bitwise_or.at(self._bitmap, *self._places(word_hashes))
+
+    def holds(self, word_hashes: np.ndarray) -> np.ndarray:
+        """For each run of consecutive words, whether it may have been added."""
+        places, bits = self._places(word_hashes)
+        return self._bitmap[places] & bits != 0
+
+    def _places(self, word_hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        runs = np.zeros(max(len(word_hashes) - self._width + 1, 0), np.uint64)
+        for shift in range(self._width):
+            runs = runs * ODD_MULTIPLIER + word_hashes[shift : shift + len(runs)]
+        runs = mix(runs)
+        places = (runs >> 32) * np.uint64(len(self._bitmap)) >> 32
+        return places.view(np.int64), np.uint8(1) << (runs & 7).astype(np.uint8)
+
+
+class _Windows(NamedTuple):
+    """The items' windows of one size, and how many more words the longest of them has."""
+
+    index: HammingIndex
+    items: np.ndarray
+    offsets: np.ndarray
+    slack: int
+
+
 class BenchmarkIndex:
-    """The fingerprints of benchmark items.
+    """The fingerprints of benchmark items, which take about twice the room of their text.
 
     Window sizes rise by a quarter from one to the next, so that a few sizes serve all items. An
     item is filed under every one of its windows of the largest size that fits into it.
@@ -108,25 +152,29 @@ class BenchmarkIndex:
 
     def __init__(self, items: pa.Table, overlap: Overlap):
         self._overlap = overlap
-        self._ids = items["item_id"].to_pylist()
-        self._words = words = plain_words(items["text"].combine_chunks())
-        hashes, weights = words.hashes(), _word_weights(words)
-        lengths = np.diff(words.bounds)
-        sizes = np.array([_window_size(length) for length in lengths], np.int64)
+        self._ids, self._wordings = items["item_id"].to_pylist(), []
+        self._sieve = ShingleSieve(_SIEVE_BITS_PER_BYTE * items.nbytes, overlap.shingle_words)
+        filed = defaultdict(list)
+        for texts in text_blocks(items["text"].combine_chunks()):
+            words, first_item = plain_words(texts), len(self._wordings)
+            hashes, lengths = words.hashes(), np.diff(words.bounds)
+            self._sieve.add(hashes)
+            self._wordings += pc.binary_join(as_lists(words.strings(), words.bounds), " ").tolist()
+            own_sizes = np.array([_window_size(length) for length in lengths.tolist()])
+            sizes = np.unique(own_sizes[own_sizes > 0]).tolist()
+            by_size = window_fingerprints(hashes, _word_weights(words), sizes)
+            for size, fingerprints in zip(sizes, by_size):
+                own = np.flatnonzero(own_sizes == size)
+                counts = lengths[own] - size + 1
+                windows = fingerprints[ranges(words.bounds[own], counts)]
+                offsets = ranges(np.zeros_like(own), counts)
+                filed[size].append((windows, np.repeat(first_item + own, counts), offsets))
 
         self._by_size = {}
-        for size in np.unique(sizes[sizes > 0]).tolist():
-            own = np.flatnonzero(sizes == size)
-            fingerprints = [
-                window_fingerprints(hashes[start:end], weights[start:end], [size])[0]
-                for start, end in zip(words.bounds[own], words.bounds[own + 1])
-            ]
-            windows = lengths[own] - size + 1
-            self._by_size[size] = (
-                HammingIndex(np.concatenate(fingerprints), overlap.radius),
-                np.repeat(own, windows),
-                ranges(np.zeros_like(own), windows),
-            )
+        for size, blocks in filed.items():
+            windows, owners, offsets = map(np.concatenate, zip(*blocks))
+            index = HammingIndex(windows, overlap.radius)
+            self._by_size[size] = _Windows(index, owners, offsets, int(offsets.max()))
 
     def search(self, texts: pa.Array) -> list[list[tuple]]:
         """For each text, ``(item id, similarity, first word, words)`` of the best passages."""
@@ -136,7 +184,7 @@ class BenchmarkIndex:
             earlier = best[row].get(self._ids[item], (0.0,))
             if earlier[0] == 1:
                 continue
-            item_words = self._words.between(*self._words.bounds[item : item + 2])
+            item_words = self._wordings[item].encode().split()
             text_start, text_end = words.bounds[row : row + 2].tolist()
             first, last = max(start, text_start), min(start + len(item_words), text_end)
             similarity = self._overlap.similarity(item_words, words.between(first, last))
@@ -150,16 +198,52 @@ class BenchmarkIndex:
 
     def _candidates(self, words: Words) -> set[tuple[int, int, int, int]]:
         """``(row, item, distance, word at which the item would start)`` of all near windows."""
-        by_size = window_fingerprints(words.hashes(), _word_weights(words), list(self._by_size))
+        hashes = words.hashes()
+        possible = self._possible_starts(words, hashes)
+        depth = np.zeros(len(hashes) + 1, np.int64)
+        for size, starts in possible.items():
+            depth[starts] += 1
+            depth[starts + size] -= 1
+        covered = np.flatnonzero(depth.cumsum())
+        by_size = window_fingerprints(hashes[covered], _word_weights(words)[covered], [*possible])
+
         candidates = set()
-        for fingerprints, (size, (index, items, offsets)) in zip(by_size, self._by_size.items()):
-            starts, entries, distances = index.search(fingerprints)
+        for fingerprints, (size, starts) in zip(by_size, possible.items()):
+            index, items, offsets, _ = self._by_size[size]
+            probes, entries, distances = index.search(fingerprints[covered.searchsorted(starts)])
+            starts = starts[probes]
             rows = words.bounds.searchsorted(starts, "right") - 1
             hits = np.column_stack([rows, items[entries], distances, starts - offsets[entries]])
             within_text = starts + size <= words.bounds[rows + 1]
             candidates.update(map(tuple, hits[within_text].tolist()))
         return candidates
 
+    def _possible_starts(self, words: Words, hashes: np.ndarray) -> dict[int, np.ndarray]:
+        """For each size, the windows that can lie within a match.
+
+        Of a match's shingles, at least the threshold's share by weight is in the benchmark. So let
+        a shingle gain its weight if the sieve holds it, and pay the threshold's share of it in any
+        case. A window's balance and all that its ``slack`` on either side could gain is then not
+        negative.
+        """
+        width, letters = self._overlap.shingle_words, bounds_of(words.ends - words.starts)
+        weights = letters[width:] - letters[:-width]
+        gains = weights * (self._sieve.holds(hashes) - self._overlap.threshold)
+        losses = np.append(0, np.minimum(gains, 0).cumsum())
+        most_slack = max((windows.slack for windows in self._by_size.values()), default=0)
+        wins = np.pad(np.append(0, np.maximum(gains, 0).cumsum()), most_slack, "edge")
+
+        possible = {}
+        for size, windows in self._by_size.items():
+            count, inside = max(len(hashes) - size + 1, 0), size - width + 1
+            if inside < 1 or not count:
+                possible[size] = np.arange(count)
+                continue
+            before, after = most_slack - windows.slack, most_slack + inside + windows.slack
+            best = wins[after:][:count] - wins[before:][:count] + losses[inside:] - losses[:count]
+            possible[size] = np.flatnonzero(best > -1)
+        return possible
+
 
 def _matches(docs: DataFrame, index: BenchmarkIndex, text: Column) -> Column:
     shared = Shared(docs.sparkSession, index)

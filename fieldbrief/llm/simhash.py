@@ -56,34 +56,36 @@ class HammingIndex:
     """Finds all stored fingerprints within ``radius`` bits of a probe (Norouzi et al., 2012).
 
     Two such fingerprints differ in at most ``radius // 4`` bits of one of their four 16-bit blocks.
-    So each is filed under every value that near to each of its blocks, and a probe is compared with
-    the entries under its own four values only. Most probes are not even looked up, because the
-    distances of their blocks to the nearest stored ones already add up to more than the radius.
+    So each is filed under its four values, and a probe is compared with the entries under every
+    value that near to one of its own. Many probes are not even looked up, because the distances of
+    their blocks to the nearest stored ones already add up to more than the radius.
     """
 
     def __init__(self, fingerprints: np.ndarray, radius: int):
         self._fingerprints = fingerprints
         self._radius = radius
-        patterns = np.arange(_BLOCK_VALUES)
-        flips = patterns[np.bitwise_count(patterns) <= radius // _BLOCKS]
-        keys = (_block_keys(fingerprints)[:, :, None] ^ flips.astype(np.int32)).ravel()
-        self._entries = (np.argsort(keys, kind="stable") // (_BLOCKS * len(flips))).astype(np.int32)
+        patterns = np.arange(_BLOCK_VALUES, dtype=np.int32)
+        self._flips = patterns[np.bitwise_count(patterns) <= radius // _BLOCKS]
+        keys = _block_keys(fingerprints).ravel()
+        self._entries = (np.argsort(keys, kind="stable") // _BLOCKS).astype(np.int32)
         sizes = np.bincount(keys, minlength=_BLOCKS * _BLOCK_VALUES)
-        self._bounds = bounds_of(sizes).astype(np.int32)
+        self._bounds, self._is_filled = bounds_of(sizes).astype(np.int32), sizes > 0
 
     def search(self, probes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The positions of probe and entry, and their distance, for every match; some repeat."""
-        hopeful = self._hopeful(probes)
-        keys = _block_keys(probes[hopeful]).ravel()
-        starts = self._bounds[keys]
-        sizes = self._bounds[keys + 1] - starts
+        hopeful, keys_each = self._hopeful(probes), _BLOCKS * len(self._flips)
         found = [(np.zeros(0, np.int64),) * 3]
-        for some in row_slices(bounds_of(sizes), _COMPARISONS_AT_ONCE):
-            probed = hopeful[np.arange(some.start, some.stop) // _BLOCKS].repeat(sizes[some])
-            entries = self._entries[ranges(starts[some], sizes[some])]
-            distances = np.bitwise_count(probes[probed] ^ self._fingerprints[entries])
-            near = np.flatnonzero(distances <= self._radius)
-            found.append((probed[near], entries[near], distances[near]))
+        for rows in row_slices(np.arange(len(hopeful) + 1) * keys_each, _COMPARISONS_AT_ONCE):
+            keys = (_block_keys(probes[hopeful[rows]])[:, :, None] ^ self._flips).ravel()
+            filled = np.flatnonzero(self._is_filled[keys])
+            askers, starts = hopeful[rows][filled // keys_each], self._bounds[keys[filled]]
+            sizes = self._bounds[keys[filled] + 1] - starts
+            for some in row_slices(bounds_of(sizes), _COMPARISONS_AT_ONCE):
+                probed = askers[some].repeat(sizes[some])
+                entries = self._entries[ranges(starts[some], sizes[some])]
+                distances = np.bitwise_count(probes[probed] ^ self._fingerprints[entries])
+                near = np.flatnonzero(distances <= self._radius)
+                found.append((probed[near], entries[near], distances[near]))
         return tuple(map(np.concatenate, zip(*found)))
 
     def _hopeful(self, probes: np.ndarray) -> np.ndarray:

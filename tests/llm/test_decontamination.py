@@ -4,10 +4,17 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from fieldbrief.llm import queries
-from fieldbrief.llm.decontamination import Overlap, drop_contaminated, find_contamination
+from fieldbrief.llm.decontamination import (
+    BenchmarkIndex,
+    Overlap,
+    ShingleSieve,
+    drop_contaminated,
+    find_contamination,
+)
 from fieldbrief.llm.simhash import HammingIndex, window_fingerprints
 from tests.llm.inputs import by_id, documents, edited, plan_of, prose, with_clashing_columns
 
@@ -70,6 +77,19 @@ def test_edited_passages_are_found_and_shuffled_ones_are_not(spark):
     assert flagged <= expected and len(flagged) >= 0.97 * len(expected) > 160
 
 
+@pytest.mark.parametrize("overlap", [Overlap(), Overlap(15, 2, 0.4), Overlap(7, 5, 1.0)])
+def test_the_sieve_loses_no_match(monkeypatch, overlap):
+    draw = random.Random(5)
+    items = [prose(draw, count) for count in [2, 3, 4, *range(5, 120, 2)]]
+    passages = [edited(draw, item, edits) for item in items for edits in (0, 1, 3, 6, 10)]
+    texts = [f"{prose(draw, at % 9)} {passage[at % 20 :]}" for at, passage in enumerate(passages)]
+    index = BenchmarkIndex(pa.table({"item_id": range(len(items)), "text": items}), overlap)
+    sieved = index.search(pa.array(texts + items))
+    holds = ShingleSieve.holds
+    monkeypatch.setattr(ShingleSieve, "holds", lambda *given: holds(*given) | True)
+    assert sieved == index.search(pa.array(texts + items)) and sum(map(len, sieved)) > len(items)
+
+
 @pytest.mark.parametrize("max_index_bytes", [150, 1 << 20])
 def test_odd_rows_and_a_benchmark_in_parts(spark, max_index_bytes):
     draw = random.Random(3)
