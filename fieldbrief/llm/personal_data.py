@@ -60,6 +60,23 @@ SURNAME_ENDING = (
     "(?<=..)(?:(?:ов|ев|ёв|ин)(?:а|у|ым|ой|е|ы)?|ск(?:ий|ая|ого|ой|ому)|[οό]ς|ο[υύ]|[ηήαά]ς?)$"
 )
 
+# The endings by which Russian names show their case.
+CASE_ENDING = r"(?<=\p{IsCyrillic}{3})(?:ого|ому|[оеы]м|[оеи]й|ая|[аяуюеыий])$"
+
+# Words that make a name that of a place or an office, when they come before it or within it.
+_PLACE_OPENINGS = "Santa San São Saint St Lake Mount Fort Port".split()
+IMPERSONAL_WORDS = """River County Valley Island Islands Bay Creek Falls City Street Avenue Road
+    Square Bridge Airport Station University College School Hospital Museum Library Institute
+    Foundation Award Prize Customer Service Support Sales Team Office Press Desk""".split()
+
+# What comes before numbers that look like an address but are none, and before card numbers.
+NUMBERING_CONTEXT = r"(?i)\b(?:version|ver|release|build|section|chapter|clause|item)[.:]? $"
+CARD_CONTEXT = r"(?i)\b(?:card|visa|mastercard|amex|karte|carte|tarjeta)"
+
+# The start of an e-mail address that may spell a given name and a surname.
+NAMED_MAILBOX = r"(\p{L}{2,40}+)([._-])(\p{L}{2,40}+)\d{0,4}+@"
+
+UPPERCASE_WORD = r"\p{Lu}{2,40}+(?![\p{L}\p{N}@])"
 CAPITALIZED_WORD = (
     r"(?:Mc|Mac|[OD]['’])?\p{Lu}\p{Ll}{1,40}+(?:-\p{Lu}\p{Ll}{1,40}+)?(?![\p{L}\p{N}@])"
 )
@@ -72,7 +89,8 @@ _FURTHER_NAME = rf" (?:\p{{Lu}}\. ){{0,2}}+(?:{_PARTICLE})?(?!{TITLE}){CAPITALIZ
 PERSON = (
     rf"(?=\p{{Lu}})(?:(?:(?:{TITLE}){{1,3}}+(?:\p{{Lu}}\. ){{0,2}}+(?:{_PARTICLE})?"
     rf"|(?<=\p{{Ll}} )(?<=(?:{'|'.join(_INTRODUCTIONS)}) )){CAPITALIZED_WORD}"
-    rf"|(?:{_GIVEN_NAME})(?={_FURTHER_NAME}))(?:{_FURTHER_NAME}){{0,3}}"
+    rf"|(?=(?:{_GIVEN_NAME}){_FURTHER_NAME})(?<!(?:{'|'.join(_PLACE_OPENINGS)})\.? )\p{{L}}++)"
+    rf"(?:{_FURTHER_NAME}){{0,3}}"
 )
 
 
@@ -96,6 +114,9 @@ _SECRET_CHARACTER = r"""[^\s"'<>,;]"""
 # cloud and code hosting publish for their access keys.
 IDENTIFIERS = [
     Identifier("email", "", rf"{_MAILBOX}@(?:{_LABEL}\.){{1,8}}\p{{L}}{{2,24}}+"),
+    Identifier("secret", "BEGIN [A-Z ]{0,20}PRIVATE KEY-----", r"[\w+/=\s]{16,}+"),
+    Identifier("secret", "eyJ", r"[\w-]{8,}+\.[\w-]{8,}+\.[\w-]++"),
+    Identifier("secret", "Bearer ", r"(?!eyJ)[\w.~+/-]{19,}[\w=]"),
     Identifier("secret", "A[KS]IA", f"[A-Z0-9]{{16}}{_END}"),
     Identifier("secret", "(?:gh[pousr]_|sk-|[sp]k_live_|xox[bpas]-|AIza)", r"[\w-]{20,}+"),
     Identifier(
@@ -104,7 +125,10 @@ IDENTIFIERS = [
         rf"(?=\S{{0,8}}\w){_SECRET_CHARACTER}{{5,}}[\p{{L}}\p{{N}}=]",
     ),
     Identifier(
-        "iban", "", rf"[A-Z]{{2}}\d\d ?[A-Z0-9]{{4}}(?: ?\d{{4}}){{2,6}}(?: ?\d{{1,3}})?{_END}"
+        "iban",
+        "",
+        rf"[A-Z]{{2}}\d\d ?[A-Z0-9]{{4}}(?: ?(?![A-Z]{{4}})[A-Z0-9]{{4}}){{2,6}}"
+        rf"(?: ?[A-Z]?\d{{1,3}})?{_END}",
     ),
     Identifier(
         "card",
@@ -122,6 +146,8 @@ IDENTIFIERS = [
     Identifier(
         "phone", r"(?:\+1[ .-]?|1-)?", rf"(?:\(\d{{3}}\) ?|\d{{3}}[.-])\d{{3}}[ .-]\d{{4}}{_END}"
     ),
+    Identifier("phone", "", rf"(?<!\d )[2-9]\d\d [2-9]\d\d \d{{4}}(?! \d){_END}"),
+    Identifier("phone", "", rf"(?<!\d[ .])0[1-9]\d{{1,3}} \d{{3,4}} ?\d{{3,4}}(?! \d){_END}"),
     Identifier("phone", r"\+1[ .-]?", rf"\d{{3}} ?\d{{3}}[ -]?\d{{4}}{_END}"),
     Identifier(
         "phone", r"\+(?:[2-9]\d{0,2}[ .-]|7|[2-9]\d)", rf"\(?\d(?:\)?[ .-]?\d){{6,11}}{_END}"

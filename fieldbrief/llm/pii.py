@@ -2,8 +2,9 @@
 
 Covered are e-mail addresses, phone, card, bank and social security numbers, IP addresses, access
 keys and passwords, and names in Latin, Cyrillic and Greek script. A name is recognized by a title,
-an introduction such as "my name is", or a common given name; its parts are then also replaced where
-they stand alone in that text. Initials and particles such as "von" stay.
+an introduction such as "my name is", a common given name, or a mailbox in the text that spells it.
+Its parts are then also replaced where they stand alone in that text, in capitals or in another
+case. Initials and particles such as "von" stay, as do names of places and numbers of versions.
 """
 
 from functools import reduce
@@ -13,13 +14,19 @@ from pyspark.sql import functions as F
 
 from fieldbrief.llm import personal_data as patterns
 from fieldbrief.llm.frames import numbered, packed, with_fields
-from fieldbrief.llm.surrogates import NAME_KINDS, TAG_OPENING, assign_surrogates
+from fieldbrief.llm.surrogates import NAME_KINDS, assign_surrogates, luhn_digit
 from fieldbrief.sources.store import materialized
 
 _ANYTHING = patterns.at_word_start(patterns.IDENTIFIER, patterns.PERSON)
 _PERSONS = patterns.at_word_start(patterns.PERSON)
 _IDENTIFIERS = patterns.at_word_start(patterns.IDENTIFIER)
-_IDENTIFIERS_AND_WORDS = patterns.at_word_start(patterns.IDENTIFIER, patterns.CAPITALIZED_WORD)
+_IDENTIFIERS_AND_WORDS = patterns.at_word_start(
+    patterns.IDENTIFIER, patterns.CAPITALIZED_WORD, patterns.UPPERCASE_WORD
+)
+_NAMED_MAILBOXES = patterns.at_word_start(patterns.NAMED_MAILBOX)
+_WORD_PAIRS = patterns.at_word_start(r"(?=(\p{Lu}\p{Ll}{1,40}+ \p{Lu}\p{Ll}{1,40}+))")
+_TITLES = f"^(?:{patterns.TITLE})+"
+_CONTEXT_CHARS = 30
 
 # Kinds that are the same entity however their characters are grouped.
 _GROUPED_KINDS = ("phone", "card", "ssn", "iban")
@@ -36,11 +43,13 @@ def replace_personal_data(
     key secret: it lets anyone test guesses at the originals.
 
     Null texts and texts without entities stay exactly as they are, and are not shuffled. Rows need
-    no id, repeated rows stay repeated, and other columns are untouched. With ``report_col``, that
-    column is added or replaced, and lists the kind of each replacement in the order of the text.
+    no id, repeated rows stay repeated, no rows give no rows, and other columns are untouched. Texts
+    may have any length. With ``report_col``, that column is added or replaced, and lists the kind
+    of each replacement in the order of the text.
     """
-    affected = F.coalesce(F.col(text_col).rlike(_ANYTHING), F.lit(False))
-    pieces = numbered(_cut_at_mentions(docs.filter(affected), text_col))
+    affected = F.coalesce(F.col("text").rlike(_ANYTHING), F.lit(False)).alias("affected")
+    sorted_out = materialized(packed(docs, text_col).select("row", affected), ["affected"])
+    pieces = numbered(_cut_at_mentions(sorted_out.filter("affected").select("row.*"), text_col))
     mentions = materialized(_mentions(pieces))
     surrogates = assign_surrogates(mentions.select("kind", "value").distinct(), key)
 
@@ -51,7 +60,7 @@ def replace_personal_data(
     edited = edited.withColumn("edits", F.coalesce("edits", F.array()))
 
     columns = {name: F.col("row")[name] for name in docs.columns} | {text_col: _reassembled()}
-    untouched = docs.filter(~affected)
+    untouched = sorted_out.filter("NOT affected").select("row.*")
     if report_col:
         columns[report_col] = F.col("edits.kind")
         untouched = untouched.withColumn(report_col, F.array().cast("array<string>"))
@@ -61,8 +70,7 @@ def replace_personal_data(
 
 def _cut_at_mentions(docs: DataFrame, text_col: str) -> DataFrame:
     """Each row with its text as ``candidates`` for replacement and the ``gaps`` around them."""
-    persons = F.array_distinct(F.regexp_extract_all("text", F.lit(_PERSONS), 0))
-    rows = packed(docs, text_col).withColumn("persons", persons)
+    rows = packed(docs, text_col).withColumn("persons", _persons())
 
     def cut_at(pattern: str) -> Column:
         candidates = F.regexp_extract_all("text", F.lit(pattern), 0)
@@ -73,25 +81,52 @@ def _cut_at_mentions(docs: DataFrame, text_col: str) -> DataFrame:
     return rows.withColumn("row", F.col("row").withField(text_col, F.lit("")))
 
 
+def _persons() -> Column:
+    """The distinct full names in the ``text``."""
+
+    def spelt_by(mailbox: Column) -> Column:
+        return F.initcap(F.regexp_replace(mailbox, patterns.NAMED_MAILBOX, "$1 $3"))
+
+    def is_personal(name: Column) -> Column:
+        is_place = F.arrays_overlap(F.split(name, " "), F.lit(patterns.IMPERSONAL_WORDS))
+        return name.rlike(_TITLES) | ~is_place
+
+    addressed = F.transform(F.regexp_extract_all("text", F.lit(_NAMED_MAILBOXES), 0), spelt_by)
+    written_out = F.array_intersect(addressed, F.regexp_extract_all("text", F.lit(_WORD_PAIRS), 1))
+    by_mailbox = F.when(F.col("text").contains("@"), written_out).otherwise(F.array())
+    by_wording = F.regexp_extract_all("text", F.lit(_PERSONS), 0)
+    return F.filter(F.array_union(by_wording, by_mailbox), is_personal)
+
+
 def _mentions(pieces: DataFrame) -> DataFrame:
     """The candidates that are entities: ``kind``, canonical ``value``, and how they are written.
 
     A mention is its ``lead``, which stays, the ``shown`` form of its value, and an ``ending``.
     """
     mention, kind, shown = F.col("mention"), F.col("kind"), F.col("shown")
-    candidates = pieces.select("number", F.posexplode("candidates").alias("place", "mention"))
+    context = F.right(F.col("gaps")[F.col("place")], F.lit(_CONTEXT_CHARS)).alias("context")
+    same_form = F.filter("forms", lambda form: form["name"] == F.lower(mention))
     typed = (
-        candidates.withColumn("identifier", _as_identifier(mention))
-        .join(_name_parts(pieces), ["number", "mention"], "left")
-        .withColumn("kind", F.coalesce("identifier.kind", "kind"))
+        pieces.select("number", "gaps", F.posexplode("candidates").alias("place", "mention"))
+        .select("number", "place", "mention", context, _uninflected(mention).alias("stem"))
+        .withColumn("identifier", _as_identifier(mention))
+        .join(_name_parts(pieces), ["number", "stem"], "left")
+        .withColumn("form", F.coalesce(F.get(same_form, 0), F.get("forms", 0)))
+        .withColumn("kind", F.coalesce("identifier.kind", "form.kind"))
+        .withColumn("name", F.col("form.name"))
         .withColumn("lead", F.coalesce("identifier.lead", F.lit("")))
-        .filter(kind.isNotNull())
+        .filter(kind.isNotNull() & _is_plausible())
+    )
+    of_surname, of_case = (
+        F.regexp_extract(mention, f"(?iu){endings}", 0)
+        for endings in (patterns.SURNAME_ENDING, patterns.CASE_ENDING)
     )
-    ending = F.when(kind == "surname", F.regexp_extract(mention, patterns.SURNAME_ENDING, 0))
+    ending = F.when(kind == "surname", of_surname).when(F.lower(mention) != F.col("name"), of_case)
     size = F.length(mention) - F.length("lead") - F.length("ending")
     value = (
         F.when(kind == "secret", shown)
         .when(kind.isin(*_GROUPED_KINDS), F.regexp_replace(shown, _SEPARATOR, ""))
+        .when(kind.isin(*NAME_KINDS) & (kind != "surname"), F.col("name"))
         .otherwise(F.lower(shown))
     )
     return (
@@ -101,6 +136,22 @@ def _mentions(pieces: DataFrame) -> DataFrame:
     )
 
 
+def _is_plausible() -> Column:
+    """Spaced digits are a card only by their check digit or context, and versions no addresses."""
+    kind, mention, context = F.col("kind"), F.col("mention"), F.col("context")
+    body = F.regexp_replace(mention, r"\D|\d$", "")
+    is_card = mention.endswith(luhn_digit(body)) | context.rlike(patterns.CARD_CONTEXT)
+    return (
+        F.when((kind == "card") & mention.contains(" "), is_card)
+        .when(kind == "ipv4", ~context.rlike(patterns.NUMBERING_CONTEXT))
+        .otherwise(True)
+    )
+
+
+def _uninflected(word: Column) -> Column:
+    return F.regexp_replace(F.lower(word), patterns.CASE_ENDING, "")
+
+
 def _as_identifier(mention: Column) -> Column:
     """The ``kind`` and ``lead`` of the first sort of identifier that the whole mention is."""
 
@@ -114,19 +165,18 @@ def _as_identifier(mention: Column) -> Column:
 
 
 def _name_parts(pieces: DataFrame) -> DataFrame:
-    """``(number, mention, kind)`` for each word of the full names in a text.
+    """For each ``stem`` of a word of a text's full names, its ``forms`` with their kinds.
 
     The last word is the surname, unless it is the only one and has no title. A given name has the
     gender of its list, or else that of the first name or of the title.
     """
     person, word, count = F.col("person"), F.col("mention"), F.size("words")
-    titles = f"^(?:{patterns.TITLE})+"
-    untitled = F.regexp_replace(person, titles, "")
+    untitled = F.regexp_replace(person, _TITLES, "")
     words = pieces.select("number", F.explode("persons").alias("person")).withColumn(
         "words", F.regexp_extract_all(untitled, F.lit(patterns.CAPITALIZED_WORD), 0)
     )
     words = words.select("*", F.posexplode("words").alias("place", "mention"))
-    is_surname = (F.col("place") == count - 1) & ((count > 1) | person.rlike(titles))
+    is_surname = (F.col("place") == count - 1) & ((count > 1) | person.rlike(_TITLES))
     kind = F.coalesce(
         F.when(is_surname, "surname"),
         _gender(word),
@@ -134,7 +184,9 @@ def _name_parts(pieces: DataFrame) -> DataFrame:
         _gender(F.regexp_extract(person, r"^\p{L}+", 0)),
         F.lit("given"),
     )
-    return words.groupBy("number", "mention").agg(F.min(kind).alias("kind"))
+    names = words.groupBy("number", F.lower(word).alias("name")).agg(F.min(kind).alias("kind"))
+    forms = F.sort_array(F.collect_list(F.struct("name", "kind"))).alias("forms")
+    return names.groupBy("number", _uninflected(F.col("name")).alias("stem")).agg(forms)
 
 
 def _gender(word: Column) -> Column:
@@ -150,11 +202,13 @@ def _as_written() -> Column:
     kind, shown, surrogate = F.col("kind"), F.col("shown"), F.col("surrogate")
     separators = F.split(shown, "[0-9A-Z]")
     grouped = F.zip_with(separators, F.split(surrogate, ""), lambda a, b: F.concat_ws("", a, b))
+    is_inflected = (kind != "surname") & (F.col("ending") != "")
+    stem = F.when(is_inflected, _uninflected(surrogate)).otherwise(surrogate)
     written = (
-        F.when(surrogate.startswith(TAG_OPENING) | (kind == "secret"), surrogate)
+        F.when(kind == "secret", surrogate)
         .when(kind.isin(*_GROUPED_KINDS), F.array_join(grouped, ""))
-        .when(kind.isin(*NAME_KINDS), F.initcap(surrogate))
-        .when(shown == F.upper(shown), F.upper(surrogate))
+        .when(shown == F.upper(shown), F.upper(stem))
+        .when(kind.isin(*NAME_KINDS), F.initcap(stem))
         .otherwise(surrogate)
     )
     return F.concat("lead", written, "ending")

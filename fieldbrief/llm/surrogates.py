@@ -6,60 +6,103 @@ and on the number of the attempt, and have the value's script, gender and format
 
 import hashlib
 import hmac
+import itertools
 import string
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldbrief.llm.personal_data import SCRIPTS, Script
+from fieldbrief.llm.personal_data import NAMED_MAILBOX, SCRIPTS, Script
 from fieldbrief.sources.store import materialized
 
-MAX_ATTEMPTS = 8
+# A format counts as full for an entity if none of so many candidates is free.
+PROBES_OF_A_FULL_FORMAT = 1_024
 NAME_KINDS = ("female", "male", "given", "surname")
-TAG_OPENING = "["
 
+_PROBE_GROWTH = 8
+_WIDEST_IPV4 = "100.100.100.100"
 _HEX_LETTERS = "abcdef"
 # Domains that are reserved for examples, so that no surrogate address reaches anybody.
 _RESERVED_DOMAINS = ["example.com", "example.net", "example.org"]
 
 
-def assign_surrogates(entities: DataFrame, key: str, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
+def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
     """``(kind, value, surrogate)`` for distinct ``(kind, value)``, with no surrogate used twice.
 
     A candidate is refused if it is one of the real values or another entity has it, and the entity
-    tries again. Only common given names may be real values, since they are swapped among each
-    other. An entity whose format has no room left after ``max_attempts`` gets a keyed tag such as
-    ``[ipv4-5f0c...]``.
+    tries ever more of them until it has one. Only common given names may be real values, since they
+    are swapped among each other. Where a format is full, the entity moves to a longer one of its
+    kind, such as an IP address with more digits. A mailbox that spells a known given name and
+    surname spells their surrogates.
     """
     secret = hashlib.sha256(key.encode()).hexdigest()
-    kind, value, surrogate = F.col("kind"), F.col("value"), F.col("surrogate")
     entities = materialized(entities.select("kind", "value"))
-    waiting, settled = entities, entities.limit(0).withColumn("surrogate", value)
-    for attempt in range(max_attempts):
-        seeded = waiting.withColumn("seed", _seed(secret, attempt))
+    is_name = F.col("kind").isin(*NAME_KINDS)
+    names = _settle(entities.filter(is_name).withColumn("mailbox", F.lit("")), secret)
+    return names.union(_settle(_with_mailboxes(entities.filter(~is_name), names), secret))
+
+
+def _with_mailboxes(entities: DataFrame, names: DataFrame) -> DataFrame:
+    given, family = (
+        names.filter((F.col("kind") == "surname") == is_surname)
+        .groupBy(F.col("value").alias(part))
+        .agg(F.min_by("surrogate", "kind").alias(f"new_{part}"))
+        for part, is_surname in (("given", False), ("family", True))
+    )
+    first, mark, last = (F.regexp_extract("value", f"^{NAMED_MAILBOX}", at) for at in (1, 2, 3))
+    named = entities.filter(first != "").withColumns({"given": first, "family": last})
+    mailbox = F.concat("new_given", mark, "new_family").alias("mailbox")
+    mailboxes = named.join(given, "given").join(family, "family").select("kind", "value", mailbox)
+    return materialized(entities.join(mailboxes, ["kind", "value"], "left"))
+
+
+def _settle(entities: DataFrame, secret: str) -> DataFrame:
+    """Let every waiting entity claim its first free candidate, round after round."""
+    entity = ["kind", "value", "mailbox", "layout"]
+    waiting = entities.withColumn("layout", F.col("value"))
+    settled = entities.limit(0).selectExpr("kind", "value", "value AS surrogate")
+    for attempt in itertools.count():
+        if waiting.isEmpty():
+            return settled
+        probes = min(_PROBE_GROWTH**attempt, PROBES_OF_A_FULL_FORMAT)
         swapped = _swapped_given_name(secret) if attempt == 0 else F.lit(None).cast("string")
-        offers = seeded.select(
-            "kind",
-            "value",
-            F.coalesce(swapped, _candidate(kind, value, F.col("seed"), attempt)).alias("surrogate"),
-            F.when(swapped.isNull(), 2).otherwise(0).alias("precedence"),
+        offers = (
+            waiting.withColumn("probe", F.explode(F.sequence(F.lit(1), F.lit(probes))))
+            .withColumn("seed", _seed(secret, attempt))
+            .withColumn("surrogate", F.coalesce(swapped, _candidate(attempt)))
+            .select(*entity, "probe", "surrogate", swapped.isNotNull().alias("is_swapped"))
+        )
+        taken = entities.select("value").union(settled.select("surrogate")).distinct()
+        is_free = F.col("is_swapped") | F.col("taken").isNull()
+        claims = (
+            offers.join(taken.toDF("taken"), F.col("surrogate") == F.col("taken"), "left")
+            .groupBy(entity)
+            .agg(F.min_by("surrogate", F.when(is_free, F.col("probe"))).alias("surrogate"))
         )
-        taken = entities.select("value").union(settled.select("surrogate"))
-        claims = offers.union(taken.select(F.lit(None), F.lit(None), "value", F.lit(1)))
-        turn = F.row_number().over(Window.partitionBy(surrogate).orderBy("precedence", kind, value))
-        decided = materialized(claims.withColumn("won", turn == 1).filter(kind.isNotNull()))
+        rivals = Window.partitionBy(F.coalesce("surrogate", "value"), F.isnull("surrogate"))
+        is_first = F.row_number().over(rivals.orderBy("kind", "value")) == 1
+        decided = materialized(claims.withColumn("won", F.isnotnull("surrogate") & is_first))
         settled = settled.union(decided.filter("won").select(settled.columns))
-        waiting = decided.filter(~F.col("won")).select("kind", "value")
-        if waiting.count() == 0:
-            return settled
-    digest = F.left(_seed(secret, max_attempts), F.lit(32))
-    tag = F.concat(F.lit(TAG_OPENING), kind, F.lit("-"), digest, F.lit("]"))
-    return settled.union(waiting.withColumn("surrogate", tag))
+        is_full = F.isnull("surrogate") & F.lit(probes == PROBES_OF_A_FULL_FORMAT)
+        layout = F.when(is_full, _wider_layout()).otherwise(F.col("layout"))
+        waiting = decided.filter(~F.col("won")).withColumn("layout", layout).select(entity)
+
+
+def _wider_layout() -> Column:
+    """A value of the same kind with more places. Beyond the widest IPv4 address comes IPv6."""
+    kind, layout = F.col("kind"), F.col("layout")
+    return (
+        F.when(layout == _WIDEST_IPV4, "2001:db8::1111:1111")
+        .when((kind == "ipv4") & layout.contains("."), _WIDEST_IPV4)
+        .when(layout.contains("::") & kind.startswith("ip"), F.concat(layout, F.lit(":1111")))
+        .when(kind == "email", F.replace(layout, F.lit("@"), F.lit("@aaaa")))
+        .otherwise(F.concat(layout, F.lit("00")))
+    )
 
 
 def _seed(secret: str, attempt: int) -> Column:
-    return F.sha2(F.concat_ws("\n", F.lit(secret), F.lit(attempt), "kind", "value"), 256)
+    return F.sha2(F.concat_ws("\n", F.lit(secret), F.lit(attempt), "probe", "kind", "value"), 256)
 
 
 def _swapped_given_name(secret: str) -> Column:
@@ -77,12 +120,13 @@ def _swapped_given_name(secret: str) -> Column:
     return F.str_to_map(F.lit(",".join(successors)))[F.concat_ws(" ", "kind", "value")]
 
 
-def _candidate(kind: Column, value: Column, seed: Column, attempt: int) -> Column:
+def _candidate(attempt: int) -> Column:
+    kind, value, seed = F.col("kind"), F.col("layout"), F.col("seed")
     scrambled = _scrambled(value, seed)
     return (
         F.when(kind.isin(*NAME_KINDS), _coined_name(kind, value, seed, attempt))
         .when(kind == "email", _email(value, seed))
-        .when(kind == "ipv4", _ipv4(value, seed))
+        .when((kind == "ipv4") & value.contains("."), _ipv4(value, seed))
         .when(kind == "card", _card(value, scrambled))
         .when(kind == "iban", _iban(value, scrambled))
         .when(kind.isin("phone", "ssn"), _dialable(value, scrambled, seed))
@@ -118,7 +162,9 @@ def _email(value: Column, seed: Column) -> Column:
         )
 
     domain = F.lit(_RESERVED_DOMAINS)[_draw(seed, F.lit(-1), F.lit(len(_RESERVED_DOMAINS)))]
-    return F.concat_ws(".", F.array_join(F.transform(F.split(shown, ""), replaced), ""), domain)
+    coined = F.concat_ws(".", F.array_join(F.transform(F.split(shown, ""), replaced), ""), domain)
+    named = F.concat("mailbox", F.lit("@"), F.substring_index(coined, "@", -1))
+    return F.when(F.isnotnull("mailbox"), named).otherwise(coined)
 
 
 def _ipv4(value: Column, seed: Column) -> Column:
@@ -134,6 +180,11 @@ def _ipv4(value: Column, seed: Column) -> Column:
 def _card(value: Column, scrambled: Column) -> Column:
     """The same first digit, which names the network, and a valid Luhn check digit."""
     body = F.concat(F.left(value, F.lit(1)), F.substring(scrambled, 2, F.length(value) - 2))
+    return F.concat(body, luhn_digit(body))
+
+
+def luhn_digit(body: Column) -> Column:
+    """The check digit that follows these digits in a card number."""
 
     def luhn_term(digit: Column, from_right: Column) -> Column:
         doubled = F.translate(digit, string.digits, "0246813579")
@@ -141,7 +192,7 @@ def _card(value: Column, scrambled: Column) -> Column:
 
     terms = F.transform(F.split(F.reverse(body), ""), luhn_term)
     total = F.aggregate(terms, F.lit(0), lambda so_far, term: so_far + term)
-    return F.concat(body, F.pmod(-total, F.lit(10)).cast("string"))
+    return F.pmod(-total, F.lit(10)).cast("string")
 
 
 def _iban(value: Column, scrambled: Column) -> Column:
