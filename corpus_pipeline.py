@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 
 from fieldbrief.llm.corpus import Corpus, default_tokenizer, surrogate_key
 from fieldbrief.llm.decontamination import drop_contaminated
-from fieldbrief.llm.frames import unused_name
+from fieldbrief.llm.frames import packed, unpacked, unused_name
 from fieldbrief.llm.near_duplicates import drop_near_duplicates
 from fieldbrief.llm.pii import replace_personal_data
 from fieldbrief.llm.quality import drop_low_quality, fit_quality_model
 from fieldbrief.llm.tokenization import encode_and_decode
-from fieldbrief.sources.store import materialized
+from fieldbrief.sources.store import ScratchTable
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,30 +36,39 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that reproduce a benchmark item. Null and empty texts stay."""
+    """Drop the documents that reproduce a benchmark item.
+
+    Null and empty texts stay, and repeated rows fare alike.
+    """
     return drop_contaminated(docs, Corpus(spark, sf_dir).benchmark)
 
 
 def pseudonymize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put surrogates in place of personal data and secrets, and recount the changed texts.
 
-    Every row stays, and those with a null text or nothing to replace stay as they are.
+    Every row stays, repeated or not, and those with a null text or nothing to replace stay as they
+    are. Documents without ``n_chars`` are not given one.
     """
     kinds = unused_name(docs, "kinds")
     replaced = replace_personal_data(docs, surrogate_key(spark), report_col=kinds)
-    n_chars = F.when(F.size(kinds) > 0, F.length("text")).otherwise(F.col("n_chars"))
-    return replaced.withColumn("n_chars", n_chars).drop(kinds)
+    if "n_chars" in docs.columns:
+        n_chars = F.when(F.size(kinds) > 0, F.length("text")).otherwise(F.col("n_chars"))
+        replaced = replaced.withColumn("n_chars", n_chars)
+    return replaced.drop(kinds)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add each text's ``token_ids``, their number, and a digest of what they decode to.
 
-    A null text has no tokens. Columns that have those names already are replaced.
+    A null text has no tokens, and repeated rows stay. Columns named ``token_ids``, ``n_tokens`` or
+    ``decoded_sha256`` are replaced, and all others are kept.
     """
-    encoded = encode_and_decode(docs, default_tokenizer(spark))
-    return encoded.withColumns(
-        {"n_tokens": F.size("token_ids").cast("long"), "decoded_sha256": F.sha2("decoded", 256)}
-    ).drop("decoded")
+    return encode_and_decode(packed(docs, "text"), default_tokenizer(spark)).select(
+        *unpacked(docs.drop("token_ids", "n_tokens", "decoded_sha256")),
+        "token_ids",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
 
 
 STAGES = [
@@ -72,8 +81,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take the documents through all stages, storing each stage's result in the shared folder."""
-    docs = Corpus(spark, sf_dir).documents
+    """Take the documents through all stages, storing each stage's result in the shared folder.
+
+    A stage's table is released as soon as that of the next is complete.
+    """
+    docs, previous = Corpus(spark, sf_dir).documents, None
     for _, stage in STAGES:
-        docs = materialized(stage(spark, docs, sf_dir))
+        table = ScratchTable(stage(spark, docs, sf_dir))
+        if previous:
+            previous.release()
+        docs, previous = table.rows, table
     return docs
