@@ -44,9 +44,11 @@ def test_each_stage_takes_odd_rows_and_none(spark, corpus, stage, kept):
     junk = prose(random.Random(1), 100_000).replace(" ", " ### ") + " kim@mail.invalid"
     texts = [(None, clean), (1, None), (2, ""), (3, clean), (3, clean), (4, junk)]
     docs = spark.createDataFrame([(*row, None, None, None) for row in texts], DOCUMENTS)
-    docs = with_clashing_columns(docs, "kept", "kinds", "matches", "token_ids")
+    docs = with_clashing_columns(docs, "kept", "kinds", "matches", "token_ids", "decoded")
 
     result = STAGES[stage](spark, docs, corpus.folder)
     assert sorted(row.doc_id or 0 for row in result.collect()) == kept
-    assert result.dtypes == docs.dtypes or stage == "bpe"
-    assert STAGES[stage](spark, docs.limit(0), corpus.folder).collect() == []
+    added = ["token_ids", "n_tokens", "decoded_sha256"] if stage == "bpe" else []
+    assert result.drop(*added).dtypes == docs.drop(*added).dtypes
+    bare = docs.select("doc_id", "text").limit(0)
+    assert STAGES[stage](spark, bare, corpus.folder).collect() == []
