@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from fieldbrief.llm.arrays import as_lists, as_struct, bounds_of, row_numbers, row_slices, row_sums
-from fieldbrief.llm.blocks import BLOCK_BYTES, Shared, per_text, raw_bytes, read_file
+from fieldbrief.llm.blocks import Shared, raw_bytes, read_file, readable, text_blocks
 from fieldbrief.llm.byte_code import ByteLevelCode, Spellings
 from fieldbrief.llm.byte_tokenization import ENCODING_BLOCK_BYTES
 from fieldbrief.llm.frames import with_fields
@@ -46,7 +46,8 @@ FIELDS = {
 MAX_ID_PAIRS = 8_000_000
 
 _ID_BITS = 32
-_LINKS_PER_BLOCK = 1 << 21
+_LINKS_PER_BLOCK = 1 << 19
+_BYTES_PER_MERGE = 1 << 18
 _PIECE_SPACE = "▁"
 
 
@@ -116,11 +117,15 @@ def align_tokens(
     if not fields or not set(fields) <= set(FIELDS):
         raise ValueError(f"Choose fields from {', '.join(FIELDS)}.")
     shared = Shared(docs.sparkSession, Aligner(a, b))
-    types = ", ".join(f"{name} {FIELDS[name]}" for name in fields)
-    aligned = per_text(
-        text_col, lambda texts: shared.value.align(texts, fields), types, ENCODING_BLOCK_BYTES
-    )
-    return with_fields(docs, aligned)
+
+    @F.arrow_udf(", ".join(f"{name} {FIELDS[name]}" for name in fields))
+    def align(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            for texts in text_blocks(batch, ENCODING_BLOCK_BYTES):
+                yield from shared.value.align(texts, fields)
+                pa.default_memory_pool().release_unused()
+
+    return with_fields(docs, align.asNondeterministic()(readable(text_col)))
 
 
 def count_links(aligned: DataFrame) -> DataFrame:
@@ -187,24 +192,18 @@ class Aligner:
     def __init__(self, a: Tokenizer, b: Tokenizer):
         self._sides = (a, b)
 
-    def align(self, texts: pa.Array, fields: Sequence[str]) -> pa.StructArray:
-        """The given ``FIELDS`` of each text."""
+    def align(self, texts: pa.Array, fields: Sequence[str]) -> Iterator[pa.StructArray]:
+        """The given ``FIELDS`` of a few texts at a time, since they take many times their room."""
         encodings = [side.encode(texts) for side in self._sides]
-        spelt = pc.binary_replace_slice(texts.cast(pa.binary()), 0, 0, " ")
-        is_aligned = pc.not_equal(texts, "")
-        for side, ids in zip(self._sides, encodings):
-            is_aligned = pc.and_(is_aligned, pc.equal(side.spellings.join(ids), spelt))
-        is_aligned = is_aligned.to_numpy(zero_copy_only=False)
-
-        parts = []
-        for rows in row_slices(raw_bytes(texts)[1], BLOCK_BYTES):
-            a, b = (
-                _Tokens(ids[rows], is_aligned[rows], side.spellings)
-                for side, ids in zip(self._sides, encodings)
-            )
+        for rows in row_slices(raw_bytes(texts)[1], _BYTES_PER_MERGE):
+            sides = [(ids[rows], side.spellings) for side, ids in zip(self._sides, encodings)]
+            spelt = pc.binary_replace_slice(texts[rows].cast(pa.binary()), 0, 0, " ")
+            is_aligned = np.asarray(pc.not_equal(texts[rows], ""))
+            for ids, spellings in sides:
+                is_aligned = is_aligned & np.asarray(pc.equal(spellings.join(ids), spelt))
+            a, b = (_Tokens(ids, is_aligned, spellings) for ids, spellings in sides)
             alignment = _Alignment(a, b, self._numerals)
-            parts.append(as_struct(**{name: getattr(alignment, name) for name in fields}))
-        return pa.concat_arrays(parts)
+            yield as_struct(**{name: getattr(alignment, name) for name in fields})
 
     @cached_property
     def _numerals(self) -> pa.Array:
