@@ -11,7 +11,6 @@ Aligning shuffles nothing, and counting shuffles only partial counts of id pairs
 
 from collections.abc import Iterator, Sequence
 from functools import cached_property
-from typing import Protocol
 
 import numpy as np
 import pandas as pd
@@ -23,9 +22,10 @@ from sentencepiece import SentencePieceProcessor
 
 from fieldbrief.llm.arrays import as_lists, as_struct, bounds_of, row_numbers, row_slices, row_sums
 from fieldbrief.llm.blocks import Shared, raw_bytes, read_file, readable, text_blocks
-from fieldbrief.llm.byte_code import ByteLevelCode, Spellings
+from fieldbrief.llm.byte_code import SPLIT_PATTERN, ByteLevelCode, Spellings
 from fieldbrief.llm.byte_tokenization import ENCODING_BLOCK_BYTES
 from fieldbrief.llm.frames import with_fields
+from fieldbrief.llm.word_cache import Tokenizer, WordCache
 
 _TOKEN_PAIRS = "array<struct<a: int, b: int>>"
 
@@ -51,21 +51,13 @@ _BYTES_PER_MERGE = 1 << 18
 _PIECE_SPACE = "▁"
 
 
-class Tokenizer(Protocol):
-    """One side of an alignment: its ids spell a space and then the text."""
-
-    spellings: Spellings
-
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of each text."""
-
-
 class SpaceFirst:
     """A byte-level code with a space put before each text, as SentencePiece does by itself."""
 
     def __init__(self, code: ByteLevelCode):
         self._code = code
         self.spellings = code.spellings
+        self.restarts_at_words = code.splitter.pattern == SPLIT_PATTERN
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
@@ -78,6 +70,8 @@ class PieceCode:
     def __init__(self, model: bytes):
         self._pieces = SentencePieceProcessor(model_proto=model)
         self.spellings = Spellings({one: self._spelling(one) for one in range(len(self._pieces))})
+        spans_words = pc.match_substring_regex(self.spellings.table, "[^ ] ")
+        self.restarts_at_words = not spans_words.true_count
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
@@ -191,10 +185,11 @@ class Aligner:
 
     def __init__(self, a: Tokenizer, b: Tokenizer):
         self._sides = (a, b)
+        self._cache = WordCache(self._sides)
 
     def align(self, texts: pa.Array, fields: Sequence[str]) -> Iterator[pa.StructArray]:
         """The given ``FIELDS`` of a few texts at a time, since they take many times their room."""
-        encodings = [side.encode(texts) for side in self._sides]
+        encodings = self._cache.encode(texts)
         for rows in row_slices(raw_bytes(texts)[1], _BYTES_PER_MERGE):
             sides = [(ids[rows], side.spellings) for side, ids in zip(self._sides, encodings)]
             spelt = pc.binary_replace_slice(texts[rows].cast(pa.binary()), 0, 0, " ")

@@ -46,17 +46,18 @@ class Splitter:
     """Cuts a text into the matches of a pattern, taking the ``recent`` characters as unassigned."""
 
     def __init__(self, pattern: str, recent: str = ""):
-        self._pattern = regex.compile(pattern)
+        self.pattern = pattern
+        self._compiled = regex.compile(pattern)
         self._recent = frozenset(recent)
         self._masks = dict.fromkeys(map(ord, recent), _NEVER_ASSIGNED)
 
     def split(self, text: str) -> Iterator[list[str]]:
         """The pre-tokens of the text, a bounded number at a time."""
         is_plain = text.isascii() or self._recent.isdisjoint(text)
-        if is_plain and len(text) <= _PIECES_AT_ONCE and not self._pattern.groups:
-            yield self._pattern.findall(text)
+        if is_plain and len(text) <= _PIECES_AT_ONCE and not self._compiled.groups:
+            yield self._compiled.findall(text)
             return
-        matches = self._pattern.finditer(text if is_plain else text.translate(self._masks))
+        matches = self._compiled.finditer(text if is_plain else text.translate(self._masks))
         while some := [text[slice(*match.span())] for match in islice(matches, _PIECES_AT_ONCE)]:
             yield some
 
@@ -70,14 +71,14 @@ class ByteLevelCode:
     def __init__(
         self, splitter: Splitter, merges: RankedMerges, spellings: Spellings, whole_pieces: bool
     ):
-        self.spellings = spellings
-        self._splitter, self._merges, self._whole_pieces = splitter, merges, whole_pieces
+        self.splitter, self.spellings = splitter, spellings
+        self._merges, self._whole_pieces = merges, whole_pieces
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text. Every distinct pre-token of the block is merged once."""
         parts, counts = [pa.array([], pa.string())], np.zeros(len(texts), np.int64)
         for row, text in enumerate(texts.to_pylist()):
-            for found in self._splitter.split(text):
+            for found in self.splitter.split(text):
                 parts.append(pa.array(found, pa.string()))
                 counts[row] += len(found)
         pieces = pa.concat_arrays(parts).dictionary_encode()

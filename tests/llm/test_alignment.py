@@ -6,15 +6,18 @@ import re
 from collections import Counter
 from itertools import accumulate
 
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from fieldbrief.functions.text import WHITE_SPACE
 from fieldbrief.llm import alignment, queries
 from fieldbrief.llm.alignment import FIELDS, align_tokens, count_links, score_links
 from fieldbrief.llm.byte_tokenization import load_tokenizer_json
 from fieldbrief.llm.corpus import BYTE_TOKENIZER_FILE, PIECE_MODEL_FILE, tokenizer_path
 from fieldbrief.llm.merges import BYTE_SPELLINGS
+from fieldbrief.llm.word_cache import WordCache
 from tests.llm.inputs import by_id, documents, plan_of, prose, rows_of, with_clashing_columns
 
 UNSPELLABLE = "a▁b"
@@ -90,6 +93,17 @@ def test_every_field_is_that_of_a_walk_over_the_bytes(spark, sides, align_plainl
         assert {name: rows[doc_id][name] for name in FIELDS} == align_plainly(text)
 
 
+@pytest.mark.parametrize("max_bytes", [0, 3_000, 1 << 20])
+def test_cached_words_give_the_ids_of_whole_texts(sides, max_bytes):
+    draw, cache = random.Random(6), WordCache(sides, max_bytes)
+    parts = [*WHITE_SPACE, *" " * 25, *"aé東🙂.1À\x1c", "'s", "the", "ing", "Þ"] + ["ba", "de"] * 9
+    for count in (1, 400, 400, 400):
+        texts = ["".join(draw.choices(parts, k=draw.randrange(14))) for _ in range(count)]
+        texts = pa.array([*texts, *ODD_TEXTS[1:]])
+        assert cache.encode(texts) == [side.encode(texts) for side in sides]
+    assert all(side.restarts_at_words for side in sides)
+
+
 def test_a_block_may_hold_no_token_at_all(spark, sides):
     aligned = align_tokens(documents(spark, [None, "", UNSPELLABLE]), *sides)
     scored = score_links(aligned, count_links(aligned))
