@@ -1,30 +1,28 @@
 """The wordings by which texts commonly state their license."""
 
+from itertools import product
 from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """One wording of a license. A passage must also hold the ``marker`` phrase, word for word.
-
-    Markers tell apart wordings that differ in a word or two, such as versions of one license.
-    """
+    """One wording of a license."""
 
     license: str
     category: str
     text: str
-    marker: str = ""
 
 
 # From the freest to the most restrictive.
 CATEGORIES = "public-domain permissive weak-copyleft copyleft restricted proprietary".split()
 
-_ATTRIBUTION = "a Creative Commons Attribution"
+SPDX_TAG = "SPDX-License-Identifier:"
 
 # Each license's SPDX identifier, its category, and the names that follow "under" in a notice.
 _NAMES = {
-    "CC0-1.0": ("public-domain", "CC0 1.0", "Creative Commons Zero"),
+    "CC0-1.0": ("public-domain", "Creative Commons Zero"),
     "Unlicense": ("public-domain", "the Unlicense"),
     "MIT": ("permissive", "the MIT License"),
+    "MIT-0": ("permissive", "the MIT No Attribution License", "the MIT-0 License"),
     "ISC": ("permissive", "the ISC License"),
     "BSD-2-Clause": ("permissive", "the BSD 2-Clause License"),
     "BSD-3-Clause": ("permissive", "the BSD 3-Clause License"),
@@ -40,75 +38,89 @@ _NAMES = {
         "the Mozilla Public License 2.0",
     ),
     "EPL-2.0": ("weak-copyleft", "the Eclipse Public License 2.0"),
-    "LGPL-2.1": ("weak-copyleft", "the GNU Lesser General Public License, version 2.1"),
-    "LGPL-3.0": ("weak-copyleft", "the GNU Lesser General Public License, version 3"),
-    "GPL-2.0": ("copyleft", "the GNU General Public License, version 2", "the GNU GPL v2"),
-    "GPL-3.0": ("copyleft", "the GNU General Public License, version 3", "the GNU GPL v3"),
-    "AGPL-3.0": ("copyleft", "the GNU Affero General Public License, version 3"),
-    "CC-BY-4.0": ("permissive", "CC BY 4.0", f"{_ATTRIBUTION} 4.0"),
-    "CC-BY-SA-4.0": ("copyleft", "CC BY-SA 4.0", f"{_ATTRIBUTION}-ShareAlike 4.0"),
-    "CC-BY-ND-4.0": ("restricted", "CC BY-ND 4.0", f"{_ATTRIBUTION}-NoDerivatives 4.0"),
-    "CC-BY-NC-4.0": ("restricted", "CC BY-NC 4.0", f"{_ATTRIBUTION}-NonCommercial 4.0"),
-    "CC-BY-NC-SA-4.0": ("restricted", "CC BY-NC-SA 4.0"),
-    "CC-BY-NC-ND-4.0": ("restricted", "CC BY-NC-ND 4.0"),
 }
 
-# The granting sentences of published license texts, each with a phrase that only it has.
-_GRANTS = {
-    "MIT": (
-        """Permission is hereby granted, free of charge, to any person obtaining a copy of this
-        software and associated documentation files (the "Software"), to deal in the Software
-        without restriction, including without limitation the rights to use, copy, modify, merge,
-        publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons
-        to whom the Software is furnished to do so, subject to the following conditions""",
-        "",
-    ),
-    "ISC": (
+# The notices and granting sentences of published license texts.
+_MIT_GRANT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this
+    software and associated documentation files (the "Software"), to deal in the Software without
+    restriction, including without limitation the rights to use, copy, modify, merge, publish,
+    distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the
+    Software is furnished to do so"""
+_BSD_CONDITION = """Redistributions in binary form must reproduce the above copyright notice, this
+    list of conditions and the following disclaimer in the documentation and/or other materials
+    provided with the distribution."""
+_NOTICES = {
+    "MIT": [f"{_MIT_GRANT}, subject to the following conditions"],
+    "MIT-0": [f"{_MIT_GRANT}. The Software"],
+    "ISC": [
         """Permission to use, copy, modify, and/or distribute this software for any purpose with or
         without fee is hereby granted, provided that the above copyright notice and this permission
-        notice appear in all copies""",
-        "",
-    ),
-    "BSD-2-Clause": (
-        """Redistributions in binary form must reproduce the above copyright notice, this list of
-        conditions and the following disclaimer in the documentation and/or other materials provided
-        with the distribution. This software is provided""",
-        "distribution. This software",
-    ),
-    "BSD-3-Clause": (
-        """nor the names of its contributors may be used to endorse or promote products derived from
-        this software without specific prior written permission""",
-        "",
-    ),
-    "Unlicense": ("This is free and unencumbered software released into the public domain", ""),
+        notice appear in all copies"""
+    ],
+    "BSD-2-Clause": [f"{_BSD_CONDITION} This software"],
+    "BSD-3-Clause": [
+        f"""{_BSD_CONDITION} Neither the name of the copyright holder nor the names of its
+        contributors may be used to endorse or promote products derived from this software without
+        specific prior written permission"""
+    ],
+    "Apache-2.0": [
+        """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file
+        except in compliance with the License. You may obtain a copy of the License at"""
+    ],
+    "MPL-2.0": [
+        """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a
+        copy of the MPL was not distributed with this file, You can obtain one at"""
+    ],
+    "Unlicense": ["This is free and unencumbered software released into the public domain"],
 }
 
-# The notice that the GNU licenses recommend, and the name and version that each fills in.
-_GNU_NOTICE = (
-    "terms of the {name} as published by the Free Software Foundation, either version {version}"
-)
+# The GNU licenses with their category, name and versions, and the notices that they recommend.
 _GNU_LICENSES = {
-    "GPL-2.0": ("GNU General Public License", "2"),
-    "GPL-3.0": ("GNU General Public License", "3"),
-    "LGPL-2.1": ("GNU Lesser General Public License", "2.1"),
-    "LGPL-3.0": ("GNU Lesser General Public License", "3"),
-    "AGPL-3.0": ("GNU Affero General Public License", "3"),
+    "GPL": ("copyleft", "GNU General Public License", ["2", "3"]),
+    "LGPL": ("weak-copyleft", "GNU Lesser General Public License", ["2.1", "3"]),
+    "AGPL": ("copyleft", "GNU Affero General Public License", ["3"]),
+}
+_GNU_TERMS = "under the terms of the {name} as published by the Free Software Foundation,"
+_GNU_NOTICES = [
+    f"{_GNU_TERMS} version {{version}}",
+    f"{_GNU_TERMS} either version {{version}}",
+    f"""is free software: you can redistribute it and/or modify it {_GNU_TERMS} either version
+    {{version}} of the License, or (at your option) any later version""",
+]
+
+# The Creative Commons licenses by their terms, with their category and the terms' full names.
+_COMMONS_VERSIONS = ["2.0", "2.5", "3.0", "4.0"]
+_COMMONS_LICENSES = {
+    "BY": ("permissive", "Attribution"),
+    "BY-SA": ("copyleft", "Attribution-ShareAlike"),
+    "BY-ND": ("restricted", "Attribution-NoDerivatives"),
+    "BY-NC": ("restricted", "Attribution-NonCommercial"),
+    "BY-NC-SA": ("restricted", "Attribution-NonCommercial-ShareAlike"),
+    "BY-NC-ND": ("restricted", "Attribution-NonCommercial-NoDerivatives"),
 }
 
 
 def standard_templates() -> list[Template]:
-    """Short notices, SPDX tags and granting sentences of twenty licenses, and reserved rights."""
+    """Short notices, SPDX tags and granting sentences of 39 licenses, and reserved rights."""
     templates = [Template("All-Rights-Reserved", "proprietary", "All rights reserved")]
     for spdx, (category, *names) in _NAMES.items():
-        tag = f"SPDX-License-Identifier: {spdx}"
-        wordings = [(tag, tag)]
-        wordings += [(f"under {name}", name) for name in names]
-        wordings += [(f"terms of {name}", name) for name in names if name.startswith("the ")]
-        if spdx in _GRANTS:
-            wordings.append(_GRANTS[spdx])
-        if spdx in _GNU_LICENSES:
-            name, version = _GNU_LICENSES[spdx]
-            notice = _GNU_NOTICE.format(name=name, version=version)
-            wordings.append((notice, notice))
-        templates += [Template(spdx, category, text, marker) for text, marker in wordings]
+        templates += _wordings(spdx, category, names, _NOTICES.get(spdx, []))
+    for short, (category, name, versions) in _GNU_LICENSES.items():
+        for version in versions:
+            names = [f"the {name}, version {version}", f"the GNU {short} v{version}"]
+            names += [f"the {short}v{version}"]
+            notices = [notice.format(name=name, version=version) for notice in _GNU_NOTICES]
+            notices += [f"licensed under {short}v{version}"]
+            templates += _wordings(f"{short}-{float(version)}", category, names, notices)
+    for (terms, (category, name)), version in product(_COMMONS_LICENSES.items(), _COMMONS_VERSIONS):
+        name = name if version == "4.0" else name.replace("NoDerivatives", "NoDerivs")
+        notices = [f"under CC {terms} {version}", f"Creative Commons {name} {version}"]
+        templates += _wordings(f"CC-{terms}-{version}", category, [], notices)
     return templates
+
+
+def _wordings(spdx: str, category: str, names: list[str], notices: list[str]) -> list[Template]:
+    texts = [f"{SPDX_TAG} {spdx}", f"licensed under {spdx}", *notices]
+    texts += [f"under {name}" for name in names]
+    texts += [f"terms of {name}" for name in names if name.startswith("the ")]
+    return [Template(spdx, category, text) for text in texts]

@@ -2,19 +2,22 @@
 
 Texts are covered by overlapping windows of word shingles. MinHash bands of each window are looked
 up among those of the templates' windows, and for every template so retrieved, the share of its
-shingles that the surrounding passage contains is computed exactly. Case and punctuation are
-ignored. Only those passages are shuffled, never the texts.
+shingles that the surrounding passage contains is computed exactly. Where sibling licenses match the
+same words, the one that is contained best has them. Case and punctuation are ignored. Only those
+passages are shuffled, never the texts.
 """
 
 import json
+import math
 import random
 import re
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fieldbrief.llm.license_templates import CATEGORIES, Template, standard_templates
+from fieldbrief.llm.license_templates import CATEGORIES, SPDX_TAG, Template, standard_templates
 from fieldbrief.llm.minhash import Banding
 
 SHINGLE_WORDS = 3
@@ -23,6 +26,11 @@ WINDOW_STRIDE = 6
 MAX_BROADCAST_KEYS = 2_000_000
 
 _WORD = r"[\p{L}\p{N}]+"
+_FURTHER_SPDX_ID = rf"(?:{SPDX_TAG.lower()}|\G(?!^))[ (]*+[\w.+-]++\)*+ (?:or|and) "
+_DENIAL = (
+    r"\b(?:not|never|no longer|\w+n t)(?: be| been| yet)?"
+    r"(?: (?:released|licensed|distributed|published|provided|offered|available))?(?: under the)?$"
+)
 _MINIMA_BUDGET = 96
 _LOW_31_BITS = (1 << 31) - 1
 
@@ -39,7 +47,8 @@ def scan_licenses(
 
     ``matches`` gives each license's best ``containment``. A null, empty or unlicensed text has
     empty lists and no category. Rows that share an id, or have none, count as one document. Other
-    columns are ignored, and no rows give no rows. See :func:`find_licenses` for the parameters.
+    columns are ignored, texts may have any length, and no rows give no rows. See
+    :func:`find_licenses` for the parameters.
     """
     found = find_licenses(docs, templates, id_col, text_col, min_containment, miss_rate)
     everything = found.unionByName(docs.select(id_col), allowMissingColumns=True)
@@ -62,8 +71,9 @@ def find_licenses(
 ) -> DataFrame:
     """``(id, license, category, containment)`` for every license that a text states.
 
-    A passage states a license if it holds a template's marker and ``min_containment`` of its
-    shingles. The bands are set so that such a passage is overlooked with a probability of at most
+    A passage states a license if it holds ``min_containment`` of a template's shingles, of which at
+    least one is not claimed by a better match, and does not open with a denial such as "not
+    released". The bands are set so that such a passage is overlooked with a probability of at most
     ``miss_rate``. A template needs at least three words.
     """
     templates = standard_templates() if templates is None else templates
@@ -71,35 +81,50 @@ def find_licenses(
     if min(lengths, default=0) < 1:
         raise ValueError(f"There must be templates, each of at least {SHINGLE_WORDS} words.")
     bandings = bandings_for(lengths, min_containment, miss_rate)
-    bands = _bands(set(bandings))
+    keys = sum(length * one.bands for length, one in zip(lengths, bandings))
+    parts = min(math.ceil(keys / MAX_BROADCAST_KEYS), len(templates))
+
+    text_id = F.struct(id_col, F.xxhash64(text_col)).alias("id")
+    texts = docs.select(text_id, _words(text_col).alias("words"))
+    scans = (_matches(texts, templates[at::parts], bandings[at::parts]) for at in range(parts))
+    matches = reduce(DataFrame.union, scans).filter(F.col("containment") >= min_containment)
+
+    strength = F.struct("containment", "shared")
+    is_best = strength == F.max(strength).over(Window.partitionBy("id", "place"))
+    return (
+        matches.withColumn("place", F.explode("places"))
+        .select("id", "license", "category", "containment", "is_denied", is_best.alias("is_best"))
+        .filter("is_best AND NOT is_denied")
+        .groupBy(F.col("id")[id_col].alias(id_col), "license", "category")
+        .agg(F.max("containment").alias("containment"))
+    )
+
 
-    catalog = _catalog(docs.sparkSession, templates, bandings)
+def _matches(
+    texts: DataFrame, templates: Sequence[Template], bandings: Sequence[Banding]
+) -> DataFrame:
+    """Each retrieved passage's ``containment``, and the ``places`` of its ``shared`` shingles."""
+    bands, catalog = _bands(set(bandings)), _catalog(texts.sparkSession, templates, bandings)
     index = _band_keys(_windows(catalog, stride=1), bands).filter("rows = own_rows")
     index = index.select("key", "template", F.size("words").alias("length")).distinct()
-    wordings = catalog.select(
-        "template",
-        "license",
-        "category",
-        _spaced(_words("marker")).alias("marker"),
-        _shingles(F.col("words")).alias("shingles"),
-    )
-    if sum(length * one.bands for length, one in zip(lengths, bandings)) <= MAX_BROADCAST_KEYS:
-        index, wordings = F.broadcast(index), F.broadcast(wordings)
-
-    texts = docs.select(F.col(id_col).alias("id"), _words(text_col).alias("words"))
-    hits = _band_keys(_windows(texts, WINDOW_STRIDE), bands).join(index, "key")
-    passages = hits.select("id", "template", _passage().alias("passage")).distinct()
-
-    passage = F.col("passage")
-    shared = F.array_intersect("shingles", _shingles(passage))
-    verified = (
-        passages.join(wordings, "template")
-        .withColumn("containment", F.size(shared) / F.size("shingles"))
-        .filter(_spaced(passage).contains(F.col("marker")))
-        .filter(F.col("containment") >= min_containment)
-    )
-    return verified.groupBy(F.col("id").alias(id_col), "license", "category").agg(
-        F.max("containment").alias("containment")
+    wanted = F.array_distinct(_shingles(F.col("words"))).alias("wanted")
+    wordings = catalog.select("template", "license", "category", wanted)
+
+    hits = _band_keys(_windows(texts, WINDOW_STRIDE), bands).join(F.broadcast(index), "key")
+    passages = hits.select("id", "template", *_passage()).distinct()
+
+    def place(shingle: Column, at: Column) -> Column:
+        return F.when(F.array_contains("wanted", shingle), F.col("first_word") + at)
+
+    opening = F.get("places", 0) - F.col("first_word")
+    lead = F.array_join(F.slice("passage", 1, opening), " ")
+    return (
+        passages.join(F.broadcast(wordings), "template")
+        .withColumn("held", F.explode(F.array(_shingles(F.col("passage")))))
+        .withColumn("shared", F.size(F.array_intersect("wanted", "held")))
+        .withColumn("containment", F.col("shared") / F.size("wanted"))
+        .withColumn("places", F.array_compact(F.transform("held", place)))
+        .withColumn("is_denied", lead.rlike(_DENIAL))
     )
 
 
@@ -154,18 +179,17 @@ def _bands(bandings: set[Banding]) -> list[tuple[int, list[int]]]:
 
 
 def _words(text_col: str) -> Column:
-    return F.regexp_extract_all(F.lower(text_col), F.lit(_WORD), 0)
-
-
-def _spaced(words: Column) -> Column:
-    return F.concat_ws(" ", F.lit(""), words, F.lit(""))
+    """The words, with a ``License:`` field as a notice and each part of an SPDX choice as a tag."""
+    text = F.replace(F.lower(text_col), F.lit("licence"), F.lit("license"))
+    text = F.replace(text, F.lit("license: "), F.lit("license licensed under "))
+    tagged = F.regexp_replace(text, _FURTHER_SPDX_ID, f"$0{SPDX_TAG.lower()} ")
+    text = F.when(F.col(text_col).contains(SPDX_TAG), tagged).otherwise(text)
+    return F.regexp_extract_all(text, F.lit(_WORD), 0)
 
 
 def _shingles(words: Column) -> Column:
     starts = F.sequence(F.lit(1), F.size(words) - SHINGLE_WORDS + 1)
-    return F.array_distinct(
-        F.transform(starts, lambda start: F.array_join(F.slice(words, start, SHINGLE_WORDS), " "))
-    )
+    return F.transform(starts, lambda at: F.array_join(F.slice(words, at, SHINGLE_WORDS), " "))
 
 
 def _windows(texts: DataFrame, stride: int) -> DataFrame:
@@ -204,11 +228,12 @@ def _band_keys(windows: DataFrame, bands: list[tuple[int, list[int]]]) -> DataFr
     return banded.withColumn("key", F.xxhash64(multipliers[0], *minima))
 
 
-def _passage() -> Column:
-    """The words around a window, reaching at least a template's length to either side.
+def _passage() -> list[Column]:
+    """``first_word`` and ``passage`` around a window, at least a template's length to either side.
 
     Passages start on a grid, so that the many hits of one statement give the same few passages.
     """
     reach = F.col("length") + WINDOW_SHINGLES + SHINGLE_WORDS
     cell = F.floor(F.col("start") / reach).cast("int")
-    return F.slice("words", F.greatest(cell - 1, F.lit(0)) * reach + 1, 3 * reach)
+    first = F.greatest(cell - 1, F.lit(0)) * reach
+    return [first.alias("first_word"), F.slice("words", first + 1, 3 * reach).alias("passage")]

@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from fieldbrief.llm import queries
+from fieldbrief.llm import licenses, queries
 from fieldbrief.llm.license_templates import Template, standard_templates
 from fieldbrief.llm.licenses import (
     WINDOW_SHINGLES,
@@ -74,6 +74,48 @@ def test_edited_statements_get_their_exact_containment(spark):
     assert 80 < len(expected) < 180
 
 
+@pytest.mark.parametrize("broadcast_keys", [licenses.MAX_BROADCAST_KEYS, 50_000])
+def test_common_notices_get_their_own_license(spark, monkeypatch, broadcast_keys):
+    gnu = "It is under the terms of the GNU {} Public License as published by the Free Software "
+    gnu += "Foundation, version {}."
+    expected = {
+        "License: MIT": ["MIT"],
+        "Released under the MIT License: enjoy.": ["MIT"],
+        "Licensed under GPLv3.": ["GPL-3.0"],
+        "Licenced under CC BY-SA 3.0": ["CC-BY-SA-3.0"],
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 "
+        "International License.": ["CC-BY-NC-SA-4.0"],
+        gnu.format("General", 2): ["GPL-2.0"],
+        gnu.format("General", 3) + gnu.format("Lesser General", 3): ["GPL-3.0", "LGPL-3.0"],
+        "SPDX-License-Identifier: MIT OR GPL-3.0-only": ["GPL-3.0", "MIT"],
+        "SPDX-License-Identifier: (ISC AND MIT) OR EPL-2.0": ["EPL-2.0", "ISC", "MIT"],
+        "SPDX-License-Identifier: MIT-0": ["MIT-0"],
+        "This is not released under the MIT License.": [],
+        "It isn't licensed under the Apache License 2.0.": [],
+        "She studied at MIT and holds a driving license.": [],
+    }
+    monkeypatch.setattr(licenses, "MAX_BROADCAST_KEYS", broadcast_keys)
+    found = by_id(scan_licenses(documents(spark, expected)))
+    assert {text: found[at].licenses for at, text in enumerate(expected)} == expected
+
+
+def test_edited_notices_get_the_license_that_they_contain_best(spark):
+    draw, templates = random.Random(4), standard_templates()
+    notices = [one.text for one in templates if len(one.text.split()) > 25]
+    texts = [
+        f"{prose(draw, 9)} {edited(draw, plain(notice), edits)} {prose(draw, 9)}"
+        for notice in notices
+        for edits in (1, 1, 2, 3, 8)
+    ]
+    found = by_id(scan_licenses(documents(spark, texts)))
+    for at, text in enumerate(texts):
+        shares = {(one.license, containment(one.text, text)) for one in templates}
+        stated = {match for match in shares if match[1] >= 0.8}
+        best = {match for match in stated if match[1] == max(share for _, share in shares)}
+        assert best <= set(found[at].matches) <= stated
+        assert best or at % 5 > 1
+
+
 @pytest.mark.parametrize("shingles", [1, 2, 5, 9, 14, 60])
 def test_the_bands_keep_their_promise_for_any_placement(shingles):
     assured = assured_similarity(shingles, 1.0)
