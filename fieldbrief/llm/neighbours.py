@@ -1,73 +1,43 @@
-"""Nearest neighbours by inner product, from randomly rotated one-bit codes (Gao and Long, 2024).
+"""Nearest neighbours by inner product, from one-bit codes (see :mod:`fieldbrief.llm.bit_codes`).
 
-A vector's offset from the centroid is rotated at random, and only its signs are kept, together with
-its length and with how well the signs align with it. These give an unbiased estimate of any inner
-product and a bound on its error. Only vectors whose upper bound reaches the best found so far are
-scored exactly.
+Blocks of queries meet blocks of codes, twice. The first time each query picks its most promising
+vectors, whose exact scores set its *bar*. The second time it picks all whose upper error bound
+reaches that bar. Only picked vectors are fetched and scored exactly.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from fieldbrief.llm.blocks import raw_bytes
+from fieldbrief.llm.arrays import as_lists, bounds_of
+from fieldbrief.llm.bit_codes import BitQuantizer, code_words, unit_vectors
+from fieldbrief.operators.skew import broadcast_if_small
+from fieldbrief.session import task_count
 from fieldbrief.sources.store import materialized
 
-BLOCK_BYTES = 1 << 23
-_ESTIMATES_AT_ONCE = 1 << 20
-_COMPONENTS_AT_ONCE = 1 << 18
+BLOCK_BYTES = 1 << 21
 
-
-@dataclass(frozen=True)
-class BitQuantizer:
-    """The centroid, and a rotation into as many dimensions as a code has bits."""
-
-    centroid: np.ndarray
-    rotation: np.ndarray
-
-    @classmethod
-    def around(cls, centroid: np.ndarray, bits: int, seed: int) -> "BitQuantizer":
-        """A quantizer with a uniformly random rotation."""
-        gaussian = np.random.default_rng(seed).normal(size=(bits, len(centroid)))
-        basis, triangle = np.linalg.qr(gaussian)
-        return cls(centroid, (basis * np.sign(np.diag(triangle))).T)
-
-    @property
-    def bits(self) -> int:
-        """The length of a code."""
-        return self.rotation.shape[1]
-
-    def encode(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each vector's packed signs, distance from the centroid and cosine to the signs."""
-        directions, radii = _directions(vectors - self.centroid)
-        rotated = directions @ self.rotation
-        alignments = np.where(radii > 0, np.abs(rotated).sum(axis=1) / math.sqrt(self.bits), 1.0)
-        return np.packbits(rotated > 0, axis=1), radii, alignments
-
-    def estimator(self, codes: np.ndarray, radii: np.ndarray, alignments: np.ndarray):
-        """Scaled signs whose product with a rotated unit query estimates that with each offset.
-
-        Also gives each estimate's standard error.
-        """
-        signs = np.unpackbits(codes, axis=1).astype(np.float32)
-        signs -= 0.5
-        signs *= (2 * radii / alignments / math.sqrt(self.bits)).astype(np.float32)[:, None]
-        spread = np.sqrt(np.maximum(1 - alignments**2, 0) / (self.bits - 1)) / alignments
-        return signs, (radii * spread).astype(np.float32)
+# For each neighbour wanted, so many vectors are scored to set a query's bar.
+_PROMISING_PER_NEIGHBOUR = 4
+_ESTIMATES_AT_ONCE = 1 << 16
+_TILE = ["length", "query_block", "index_block"]
+_PICKS = """length int, query_block int, index_block int, id long, picked array<long>,
+    upper array<double>"""
 
 
 @dataclass(frozen=True)
 class BitIndex:
-    """``entries`` holds ``(id, vector, code, radius, alignment)`` for ``size`` vectors."""
+    """``entries`` has each vector's ``id``, ``length``, ``vector``, ``digest`` and coded form."""
 
-    quantizer: BitQuantizer
     entries: DataFrame
-    size: int
+    centroids: DataFrame
+    min_bits: int
+    seed: int
 
 
 def build_index(
@@ -77,37 +47,38 @@ def build_index(
     min_bits: int = 256,
     seed: int = 0,
 ) -> BitIndex:
-    """Encode every vector and store the index in the shared folder.
+    """Encode every vector, around the centroid of those of its length, and store the index.
 
     A code has a bit for each dimension, but at least ``min_bits``; more bits tighten the bounds.
-    Left out are rows without an id, and vectors that are null, all zero, hold a null or non-finite
-    component, or differ from the commonest length. Other columns are ignored.
+    Left out are rows without an id, and vectors that are null, all zero, or hold a null or
+    non-finite component. Of rows that share an id, the one whose vector sorts first counts. Other
+    columns are ignored.
     """
-    usable = _usable(vectors, id_col, vector_col)
-    components = usable.select(F.size("vector").alias("length"), F.posexplode("vector"))
-    means = components.groupBy("length", "pos").agg(
-        F.avg("col").alias("mean"), F.count("*").alias("n")
-    )
-    commonest = (
-        means.groupBy("length", "n")
-        .agg(F.sort_array(F.collect_list(F.struct("pos", "mean")))["mean"].alias("centroid"))
-        .orderBy(F.desc("n"), "length")
-        .first()
-    )
-    dimensions, size, centroid = commonest or (1, 0, [0.0])
-    bits = 64 * math.ceil(max(dimensions, min_bits) / 64)
-    quantizer = BitQuantizer.around(np.array(centroid), bits, seed)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        quantizer = None
         for batch in batches:
-            codes, radii, alignments = quantizer.encode(_matrix(batch["vector"], dimensions))
-            packed = pa.array([code.tobytes() for code in codes], pa.binary())
-            names = [*batch.schema.names, "code", "radius", "alignment"]
-            yield pa.record_batch([*batch.columns, packed, radii, alignments], names)
+            lengths = batch["length"].to_numpy()
+            for length in np.unique(lengths).tolist():
+                if quantizer is None or quantizer.dimensions != length:
+                    quantizer = BitQuantizer(length, min_bits, seed)
+                rows = batch.filter(pa.array(lengths == length))
+                offsets = _matrix(rows["vector"]) - _matrix(rows["centroid"][:1])
+                codes, scales, errors = quantizer.encode(offsets)
+                packed = pa.array([code.tobytes() for code in codes], pa.binary())
+                kept = rows.drop_columns("centroid")
+                names = [*kept.schema.names, "code", "scale", "error"]
+                yield pa.record_batch([*kept.columns, packed, scales, errors], names)
 
-    schema = f"{usable.schema.toDDL()}, code binary, radius double, alignment double"
-    entries = usable.filter(F.size("vector") == dimensions).mapInArrow(encode, schema)
-    return BitIndex(quantizer, materialized(entries), size)
+    usable = _usable(vectors, id_col, vector_col)
+    means = usable.select("length", F.posexplode("vector")).groupBy("length", "pos").avg("col")
+    centroid = F.sort_array(F.collect_list(F.struct("pos", "avg(col)")))["avg(col)"]
+    centroids = means.groupBy("length").agg(centroid.alias("centroid"))
+    centroids = broadcast_if_small(materialized(centroids))
+    rows = _once_by_id(usable).withColumn("digest", F.xxhash64("vector"))
+    rows = rows.join(centroids, "length")
+    schema = f"{rows.drop('centroid').schema.toDDL()}, code binary, scale double, error double"
+    return BitIndex(materialized(rows.mapInArrow(encode, schema)), centroids, min_bits, seed)
 
 
 def nearest_neighbours(
@@ -121,123 +92,164 @@ def nearest_neighbours(
 ) -> DataFrame:
     """``(query_id, rank, vec_id, score)`` of the ``k`` largest inner products of each query.
 
-    Scores are exact, in double precision, and ties go to the smaller id. A query never finds its
-    own id, and gets fewer rows if the index has no more. Queries that :func:`build_index` would
-    leave out give no rows, and rows that share an id count once. A neighbour is missed only if its
-    estimate is off by more than ``confidence`` standard errors.
+    A query is compared with the vectors of its own length. Scores are exact, in double precision,
+    and ties go to the smaller id. A query never finds its own id, and gets fewer rows if the index
+    has no more. Queries that :func:`build_index` would leave out give no rows. A neighbour is
+    missed only if its estimate is off by more than ``confidence`` standard errors.
 
-    Queries and index are cut into blocks of about ``block_bytes``, and each pair of blocks is one
-    unit of work. Blocks are dealt by id, so copies of one vector do not crowd any of them.
+    Queries and index are dealt by id into blocks of about ``block_bytes`` of vectors. Of many
+    copies of one vector only the first ``k + 1`` take part, since no other can be among the
+    results.
     """
-    quantizer, dimensions = index.quantizer, len(index.quantizer.centroid)
-    queries = _usable(queries, id_col, vector_col).filter(F.size("vector") == dimensions)
-    rows_per_block = max(block_bytes // (4 * dimensions + quantizer.bits), 1)
-    query_blocks = max(math.ceil(queries.count() / rows_per_block), 1)
-    index_blocks = max(math.ceil(index.size / rows_per_block), 1)
-
-    def own_block(count: int) -> Column:
-        return F.pmod(F.xxhash64("id"), F.lit(count)).cast("int")
-
-    def every_block(count: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
-
-    def search(asking: pa.Table, entries: pa.Table) -> pa.Table:
-        return _search_block(asking, entries, quantizer, k, confidence)
-
-    pair = ["query_block", "index_block"]
-    asking = queries.withColumn(pair[0], own_block(query_blocks))
-    asking = asking.withColumn(pair[1], every_block(index_blocks))
-    offered = index.entries.withColumn(pair[1], own_block(index_blocks))
-    offered = offered.withColumn(pair[0], every_block(query_blocks))
-    found = (
-        asking.groupBy(*pair)
-        .cogroup(offered.groupBy(*pair))
-        .applyInArrow(search, "query_id long, vec_id long, score double")
-    )
-    nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    ranked = found.withColumn("rank", F.row_number().over(nearest_first))
-    return ranked.filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
-
-
-def _search_block(
-    asking: pa.Table, entries: pa.Table, quantizer: BitQuantizer, k: int, confidence: float
+    asking = materialized(_once_by_id(_usable(queries, id_col, vector_col)))
+    copy_no = F.row_number().over(Window.partitionBy("digest", "code", "scale").orderBy("id"))
+    codes = index.entries.drop("vector").withColumn("copy_no", copy_no)
+    codes = materialized(codes.filter(F.col("copy_no") <= k + 1).drop("digest", "copy_no"))
+
+    def blocks(rows: DataFrame, name: str) -> DataFrame:
+        row_bytes = 4 * F.col("length") + index.min_bits
+        count = F.ceil(F.count("*") * row_bytes / block_bytes).cast("int")
+        return rows.groupBy("length").agg(count.alias(f"{name}_blocks"))
+
+    grid = materialized(blocks(asking, "query").join(blocks(codes, "index"), "length"))
+    search = _Search(index, asking, codes, broadcast_if_small(grid), k, confidence)
+    promising = materialized(search.promising())
+    first_best = materialized(search.best(search.rerank(promising)))
+    bars = first_best.filter(F.col("rank") == k).selectExpr("query_id AS id", "score AS bar")
+    scored = search.rerank(materialized(search.contenders(bars)))
+    return search.best(scored.unionByName(first_best.drop("rank")).distinct())
+
+
+@dataclass(frozen=True)
+class _Search:
+    """The steps of a search. *Picks* list the ids that a query wants from one index block."""
+
+    index: BitIndex
+    queries: DataFrame
+    codes: DataFrame
+    grid: DataFrame
+    k: int
+    confidence: float
+
+    def promising(self) -> DataFrame:
+        """Each query's picks with the highest upper bounds in the whole index."""
+        wanted = _PROMISING_PER_NEIGHBOUR * self.k + 1
+
+        def highest(upper: np.ndarray, _: pa.RecordBatch) -> np.ndarray:
+            chosen, count = np.zeros(upper.shape, bool), min(wanted, upper.shape[1])
+            np.put_along_axis(chosen, np.argpartition(upper, -count)[:, -count:], True, axis=1)
+            return chosen
+
+        picks = self._scan(self.queries, highest)
+        place = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("upper"), "picked"))
+        return (
+            picks.select(*_TILE, "id", F.inline(F.arrays_zip("picked", "upper")))
+            .withColumn("place", place)
+            .filter(F.col("place") <= wanted)
+            .groupBy(*_TILE, "id")
+            .agg(F.collect_list("picked").alias("picked"))
+        )
+
+    def contenders(self, bars: DataFrame) -> DataFrame:
+        """Each query's picks whose upper bound reaches its ``bar``."""
+        terms = F.zip_with("vector", "centroid", lambda own, mean: own * mean)
+        shift = F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
+        asking = self.queries.join(bars, "id").join(self.index.centroids, "length")
+        asking = asking.withColumn("bar", F.col("bar") - shift).drop("centroid")
+        picks = self._scan(asking, lambda upper, some: upper >= some["bar"].to_numpy()[:, None])
+        return picks.drop("upper")
+
+    def rerank(self, picks: DataFrame) -> DataFrame:
+        """The exact scores of each query's best ``k`` picks from each block."""
+        k, wanted = self.k, picks.select(*_TILE, F.explode("picked").alias("id")).distinct()
+        fetched = self.index.entries.select("id", "vector").join(wanted, "id")
+        asking = picks.join(self.queries.select("id", "vector"), "id")
+        tiles = _by_tile(asking).cogroup(_by_tile(fetched))
+        schema = "query_id long, vec_id long, score double"
+        return tiles.applyInArrow(lambda left, right: _best_exactly(left, right, k), schema)
+
+    def best(self, scored: DataFrame) -> DataFrame:
+        """Each query's ``k`` highest scores, ranked."""
+        nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        ranked = scored.withColumn("rank", F.row_number().over(nearest_first))
+        return ranked.filter(F.col("rank") <= self.k).select("query_id", "rank", "vec_id", "score")
+
+    def _scan(self, queries: DataFrame, choose: Callable) -> DataFrame:
+        """The picks that ``choose`` marks among the ``upper`` bounds for the offsets."""
+        min_bits, seed, confidence = self.index.min_bits, self.index.seed, self.confidence
+
+        def scan_tile(tile: tuple, asking: pa.Table, coded: pa.Table) -> pa.Table:
+            quantizer = BitQuantizer(tile[0].as_py(), min_bits, seed)
+            return _pick(asking if len(coded) else asking[:0], coded, quantizer, confidence, choose)
+
+        asking = self._dealt(queries, "query", "index")
+        coded = self._dealt(self.codes, "index", "query")
+        picks = asking.cogroup(coded).applyInArrow(scan_tile, _PICKS)
+        return picks.filter(F.size("picked") > 0)
+
+    def _dealt(self, rows: DataFrame, own: str, other: str) -> GroupedData:
+        """The rows by tile: each in one block of its own side, with every block of the other."""
+        block = F.pmod(F.xxhash64("id"), F.col(f"{own}_blocks")).cast("int")
+        partners = F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1))
+        placed = rows.join(self.grid, "length").select(
+            *rows.columns, block.alias(f"{own}_block"), partners.alias(f"{other}_block")
+        )
+        return _by_tile(placed)
+
+
+def _by_tile(rows: DataFrame) -> GroupedData:
+    """A tile's cost lies in its pairs and not its bytes, so tiles are spread over all cores."""
+    # Fresh columns keep Spark from confusing two sides that come from the same table.
+    rows = rows.toDF(*rows.columns)
+    return rows.repartition(task_count(rows.sparkSession), *_TILE).groupBy(_TILE)
+
+
+def _pick(
+    asking: pa.Table, coded: pa.Table, quantizer: BitQuantizer, confidence: float, choose: Callable
 ) -> pa.Table:
-    """The best ``k`` of one block of the index for each query of one block."""
+    ids, scales = coded["id"].to_numpy(), coded["scale"].to_numpy()
+    codes = np.frombuffer(b"".join(coded["code"].to_pylist()), np.uint8)
+    words = code_words(codes.reshape(-1, quantizer.bits // 8))
+    margins = confidence * coded["error"].to_numpy()
     found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
-    if asking.num_rows and entries.num_rows:
-        block = _IndexBlock(_once_by_id(entries), quantizer, confidence)
-        asking = _once_by_id(asking)
-        at_once = max(_ESTIMATES_AT_ONCE // entries.num_rows, 1)
-        found += [block.search(some, k) for some in asking.to_batches(at_once)]
-    return pa.table([np.concatenate(part) for part in zip(*found)], ["query_id", "vec_id", "score"])
-
-
-class _IndexBlock:
-    """Index entries in order of their ids, unpacked for searching."""
-
-    def __init__(self, entries: pa.Table, quantizer: BitQuantizer, confidence: float):
-        self._quantizer = quantizer
-        self._ids = entries["id"].to_numpy()
-        self._vectors = _matrix(entries["vector"].combine_chunks(), len(quantizer.centroid))
-        codes = raw_bytes(entries["code"].combine_chunks())[0].reshape(len(self._ids), -1)
-        radii = entries["radius"].to_numpy()
-        # Estimates are made in single precision, in units of the largest radius.
-        self._unit = radii.max() or 1.0
-        self._signs, errors = quantizer.estimator(
-            codes, radii / self._unit, entries["alignment"].to_numpy()
-        )
-        self._margins = confidence * errors + np.finfo(np.float32).eps
-
-    def search(self, asking: pa.RecordBatch, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Query id, entry id and exact score of each query's best ``k`` entries."""
-        ids, queries = asking["id"].to_numpy(), _matrix(asking["vector"], self._vectors.shape[1])
-        directions, lengths = _directions(queries)
-        upper = (directions @ self._quantizer.rotation).astype(np.float32) @ self._signs.T
-        upper += self._margins
-
-        # The exact scores of the most promising entries set the bar. One more than ``k`` is taken,
-        # as one of them may be the query itself.
-        enough = min(k + 1, len(self._ids))
-        promising = np.argpartition(upper, -enough, axis=1)[:, -enough:]
-        rows = np.repeat(np.arange(len(ids)), enough)
-        scores = self._exact(queries, rows, promising.ravel()).reshape(-1, enough)
-        bar = (scores.min(axis=1) / lengths - directions @ self._quantizer.centroid) / self._unit
-        contending = upper >= bar.astype(np.float32)[:, None]
-        contending[rows, promising.ravel()] = True
-
-        rows, columns = np.divmod(np.flatnonzero(contending), len(self._ids))
-        others = ids[rows] != self._ids[columns]
-        rows, columns = rows[others], columns[others]
-        scores = self._exact(queries, rows, columns)
-        order = np.lexsort((-scores, rows))
-        best = order[np.arange(len(rows)) - rows.searchsorted(rows) < k]
-        return ids[rows[best]], self._ids[columns[best]], scores[best]
-
-    def _exact(self, queries: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
-        scores = np.empty(len(rows))
-        at_once = max(_COMPONENTS_AT_ONCE // queries.shape[1], 1)
-        for start in range(0, len(rows), at_once):
-            some = slice(start, start + at_once)
-            scores[some] = (queries[rows[some]] * self._vectors[columns[some]]).sum(axis=1)
-        return scores
+    for some in asking.to_batches(_ESTIMATES_AT_ONCE // (len(ids) + 1) + 1) if len(asking) else ():
+        directions, lengths = unit_vectors(_matrix(some["vector"]))
+        upper = (quantizer.estimate(directions, words, scales) + margins) * lengths[:, None]
+        chosen = choose(upper, some)
+        found.append((chosen.sum(axis=1), ids[np.nonzero(chosen)[1]], upper[chosen]))
+    counts, picked, upper = map(np.concatenate, zip(*found))
+    lists = [as_lists(values, bounds_of(counts)) for values in (picked, upper)]
+    names = [*_TILE, "id"]
+    return pa.table([*asking.select(names).columns, *lists], [*names, "picked", "upper"])
+
+
+def _best_exactly(asking: pa.Table, fetched: pa.Table, k: int) -> pa.Table:
+    fetched, picked = fetched.sort_by("id"), asking["picked"].combine_chunks()
+    ids, vectors = fetched["id"].to_numpy(), _matrix(fetched["vector"].combine_chunks())
+    query_ids, found = asking["id"].to_numpy(), []
+    for query_id, query, own in zip(query_ids, _matrix(asking["vector"].combine_chunks()), picked):
+        places = ids.searchsorted(np.sort(own.values.to_numpy()))
+        places = places[ids[places] != query_id]
+        scores = (vectors[places] * query).sum(axis=1)
+        best = np.argsort(-scores, kind="stable")[:k]
+        found.append((ids[places[best]], scores[best]))
+    query_ids = query_ids.repeat([len(scores) for _, scores in found])
+    return pa.table([query_ids, *map(np.concatenate, zip(*found))], ["query_id", "vec_id", "score"])
 
 
 def _usable(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
-    """``(id, vector)`` of the rows with an id and a finite vector that is not all zero."""
+    """``id``, ``vector`` and ``length`` of the rows with an id and a finite, non-zero vector."""
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector"))
     largest = F.greatest(F.abs(F.array_max("vector")), F.abs(F.array_min("vector")))
     complete = ~F.exists("vector", lambda component: component.isNull())
-    return rows.filter(F.col("id").isNotNull() & (largest > 0) & (largest < math.inf) & complete)
-
-
-def _once_by_id(rows: pa.Table) -> pa.Table:
-    return rows.take(np.unique(rows["id"].to_numpy(), return_index=True)[1]).combine_chunks()
+    rows = rows.filter(F.col("id").isNotNull() & (largest > 0) & (largest < math.inf) & complete)
+    return rows.withColumn("length", F.size("vector"))
 
 
-def _matrix(vectors: pa.ListArray, dimensions: int) -> np.ndarray:
-    return vectors.flatten().to_numpy().astype(np.float64).reshape(-1, dimensions)
+def _once_by_id(rows: DataFrame) -> DataFrame:
+    first = F.min(F.struct("vector", "length")).alias("first")
+    return rows.groupBy("id").agg(first).select("id", "first.*")
 
 
-def _directions(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    lengths = np.hypot.reduce(vectors, axis=1, initial=0.0)
-    return vectors / np.where(lengths > 0, lengths, 1.0)[:, None], lengths
+def _matrix(vectors: pa.ListArray) -> np.ndarray:
+    return vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)

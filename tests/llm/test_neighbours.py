@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 
 from fieldbrief.llm import queries
-from fieldbrief.llm.neighbours import BitQuantizer, build_index, nearest_neighbours
+from fieldbrief.llm.bit_codes import BitQuantizer, code_words
+from fieldbrief.llm.neighbours import build_index, nearest_neighbours
 from tests.llm.inputs import with_clashing_columns
 
 VECTORS = "vec_id long, embedding array<float>"
@@ -45,10 +46,10 @@ def test_recall_over_many_blocks_with_uneven_lengths_and_an_offset(spark):
 def test_estimates_are_unbiased_and_keep_their_error_bounds():
     draw = np.random.default_rng(2)
     vectors, directions = draw.normal(size=(500, 64)), np.linalg.qr(draw.normal(size=(64, 64)))[0]
-    quantizer = BitQuantizer.around(np.zeros(64), 256, seed=0)
-    codes, radii, alignments = quantizer.encode(vectors)
-    signs, errors = quantizer.estimator(codes, radii, alignments)
-    off = (directions @ quantizer.rotation @ signs.T - directions @ vectors.T) / errors
+    quantizer = BitQuantizer(64, 256, seed=0)
+    codes, scales, errors = quantizer.encode(vectors)
+    estimates = quantizer.estimate(directions, code_words(codes), scales)
+    off = (estimates - directions @ vectors.T) / errors
     assert codes.shape == (500, 32)
     assert abs(off.mean()) < 0.03 and 0.9 < off.std() < 1.05 and (np.abs(off) > 3).mean() < 0.005
 
@@ -66,6 +67,14 @@ def test_ties_repeats_and_unusable_vectors(spark):
     assert len(everything) == 40 and max(everything) == (3, 40, 50, -1.0)
 
 
+def test_each_length_is_searched_by_itself(spark):
+    rows = [(0, [1.0, 0.0, 0.0]), (1, [2.0, 1.0, 0.0]), (2, [-1.0, 0.0, 5.0])]
+    rows += [(20, [1.0, 2.0]), (21, [3.0, 4.0]), (40, [7.0])]
+    vectors = spark.createDataFrame(rows, VECTORS)
+    found = nearest_neighbours(build_index(vectors), vectors.filter("vec_id % 20 = 0"), 20)
+    assert sorted(found.collect()) == [(0, 1, 1, 2.0), (0, 2, 2, -1.0), (20, 1, 21, 11.0)]
+
+
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])]])
 def test_too_few_vectors_give_no_neighbours(spark, rows):
     vectors = spark.createDataFrame(rows, VECTORS)
