@@ -1,85 +1,108 @@
 """Extract a page's main text as its maximum-scoring subsequence (Pasternack and Roth, 2009).
 
-Tokens fall into classes by their kind and by where they lie in relation to the page's densest run
-of paragraphs. Labelled pages tell the share ``p`` of each class that lies within the main text. A
-word then scores ``p`` and a tag ``log p``, and one linear scan finds the best contiguous region.
+A page is a sequence of blocks of words with tags between them. From labelled pages, logistic
+regression learns the chance ``p`` that a block's words are main text, and the chance ``q`` that the
+tags before it lie within the main text. Each word then scores a power of ``p`` and those tags ``log
+q``, and one linear scan finds the best contiguous region. Without learned weights nothing tells the
+article from the rest of the page.
 """
 
 import math
-from collections import Counter
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
-from fieldbrief.llm.blocks import per_text, readable
-from fieldbrief.llm.markup import BLOCKS, CONTAINERS, HEADINGS, Element, Page, Token
+from fieldbrief.llm.block_features import block_features
+from fieldbrief.llm.blocks import Shared, per_text, readable
+from fieldbrief.llm.frames import lottery_number
+from fieldbrief.llm.layouts import made_up_page
+from fieldbrief.llm.markup import Block, Element, Page
 
-# What is assumed about a zone's share until labelled pages say otherwise, and for how many tokens
-# that assumption counts.
-_PRIOR_SHARES = {"core": 0.95, "lead": 0.9, "inset": 0.05, "outside": 0.02}
-_PRIOR_TOKENS = 20
+MAX_PAGES = 500
+MADE_UP_PAGES = 3_000
 
-_HEADLINE_BONUS = 3.0
-_ARTICLE_BONUS = 3.0
-_MIN_PROSE_SHARE = 0.2
+# Within the region, a block that is less likely than this to be main text is an inset.
+_INSET_BELOW = 0.3
+
+# The power to which a word's chance is raised, so that doubtful words don't pull the region along.
+_DOUBT = 3
+
+# Even a block of one word is worth the tags around it.
+_LEAST_WORDS = 4
+
+_MIN_USES = 4
+_PENALTY = 0.1
+_STEPS = 250
+_EXAMPLE = pa.struct(
+    {"features": pa.list_(pa.string()), "is_main": pa.bool_(), "is_spanned": pa.bool_()}
+)
 
 
 @dataclass(frozen=True)
 class TokenWeights:
-    """For each ``(zone, kind)``, how many labelled tokens lay in the main text, and of how many."""
+    """What each feature adds to the log odds of a block's words, and of the tags before it."""
 
-    counts: Mapping[tuple[str, str], tuple[int, int]] = field(default_factory=dict)
+    of_words: Mapping[str, float] = field(default_factory=dict)
+    of_tags: Mapping[str, float] = field(default_factory=dict)
 
-    def score(self, token: Token, zone: str) -> float:
-        """What a token adds to a region: positive for words, negative for a tag."""
-        kind = _kind(token)
-        if kind is None:
-            return 0.0
-        inside, total = self.counts.get((zone, kind), (0, 0))
-        share = (inside + _PRIOR_TOKENS * _PRIOR_SHARES[zone]) / (total + _PRIOR_TOKENS)
-        return math.log(share) if token.text is None else share * token.words
+    def scores(self, features: Sequence[str]) -> tuple[float, float]:
+        """The negative score of the tags before a block, and the chance of its words."""
+        tags, words = (
+            1 / (1 + math.exp(-max(min(sum(weights.get(one, 0.0) for one in features), 30), -30)))
+            for weights in (self.of_tags, self.of_words)
+        )
+        return math.log(tags), words
 
 
 def fit_token_weights(
-    pages: DataFrame, html_col: str = "html", main_text_col: str | None = None
+    pages: DataFrame,
+    html_col: str = "html",
+    main_text_col: str | None = None,
+    max_pages: int = MAX_PAGES,
+    made_up_pages: int = MADE_UP_PAGES,
 ) -> TokenWeights:
-    """Count the tokens inside and outside the main text of all labelled pages.
+    """Learn from about ``max_pages`` of the labelled pages, and from made-up ones of many layouts.
 
     A page is labelled by ``main_text_col``, or failing that by its own markup if it has exactly one
-    ``<article>``. Other pages are passed over. The result has a few dozen numbers at any size.
+    ``<article>``, which is then hidden from the features. Pages are drawn by their hashes, and
+    copies of a page count once.
     """
 
-    def count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        inside, total = Counter(), Counter()
+    def make_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield _examples_of(map(made_up_page, batch["id"].to_pylist()))
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for source, main_text in zip(*batch.columns):
-                _count_labelled(Page(source.as_py()), main_text.as_py(), inside, total)
-        if total:
-            columns = zip(*((*group, inside[group], total[group]) for group in total))
-            yield pa.record_batch(list(map(list, columns)), ["zone", "kind", "inside", "total"])
+            yield _examples_of(zip(batch["html"].to_pylist(), batch["main_text"].to_pylist()))
 
     labelled = pages.select(
         readable(html_col).alias("html"), readable(main_text_col or F.lit("")).alias("main_text")
-    )
-    partial = labelled.mapInArrow(count_tokens, "zone string, kind string, inside long, total long")
-    counts = partial.groupBy("zone", "kind").sum("inside", "total").collect()
-    return TokenWeights({(zone, kind): (inside, total) for zone, kind, inside, total in counts})
+    ).filter("main_text != '' OR contains(html, '<article')")
+    drawn = labelled.filter(lottery_number("html") * labelled.count() < max_pages).distinct()
+    schema = from_arrow_type(_EXAMPLE)
+    made_up = pages.sparkSession.range(made_up_pages).mapInArrow(make_up, schema)
+    examples = drawn.mapInArrow(read, schema).union(made_up)
+    return _fitted(examples.groupBy(examples.columns).count().orderBy(examples.columns).toArrow())
 
 
 def extract_main_text(pages: DataFrame, weights: TokenWeights, html_col: str = "html") -> DataFrame:
     """Add ``text``, the blocks of each page's best region joined by blank lines.
 
-    Character references are decoded, and white space within a block becomes one space. Furniture
+    Character references are decoded, and white space within a block becomes one space. An inset
     within the region, such as an advert between two paragraphs, is left out. Null or empty HTML and
     pages without an article give the empty text. Of equally good regions the first is taken. Each
-    row is handled alone and in full, and a column named ``text`` is replaced.
+    row is handled alone and in full, no rows give no rows, and a column named ``text`` is replaced.
     """
+    shared = Shared(pages.sparkSession, weights)
 
     def extract(sources: pa.Array) -> pa.Array:
-        return pa.array([main_text_of(source, weights) for source in sources.to_pylist()])
+        return pa.array([main_text_of(source, shared.value) for source in sources.to_pylist()])
 
     return pages.withColumn("text", per_text(html_col, extract, "string"))
 
@@ -87,12 +110,14 @@ def extract_main_text(pages: DataFrame, weights: TokenWeights, html_col: str = "
 def main_text_of(source: str, weights: TokenWeights) -> str:
     """The main text of one page."""
     page = Page(source)
-    region = best_region(list(map(weights.score, page.tokens, _zones(page))))
-    return "\n\n".join(
-        text
-        for span, text in _blocks(page)
-        if span.start < region.stop and region.start < span.stop
-    )
+    scored = list(map(weights.scores, block_features(page)))
+    sequence = [
+        score
+        for block, (tags, word) in zip(page.blocks, scored)
+        for score in (tags, word**_DOUBT * max(block.words, _LEAST_WORDS))
+    ]
+    inside = [at // 2 for at in best_region(sequence)[::2]]
+    return "\n\n".join(page.blocks[at].text for at in inside if scored[at][1] >= _INSET_BELOW)
 
 
 def best_region(scores: Sequence[float]) -> range:
@@ -107,134 +132,68 @@ def best_region(scores: Sequence[float]) -> range:
     return region
 
 
-def _kind(token: Token) -> str | None:
-    """The class of a token. A piece of furniture counts as its two tags; white space not at all."""
-    element = token.element
-    if element.furniture:
-        return "furniture tag" if token.text is None and not element.parent.furniture else None
-    if token.text is None:
-        if element.name in CONTAINERS:
-            return "container tag"
-        return "block tag" if element.name in BLOCKS else "inline tag"
-    if not token.words:
-        return None
-    if element.block.name in HEADINGS:
-        return "heading word"
-    if element.in_link:
-        return "link word"
-    return "loose word" if element.block.name in CONTAINERS else "paragraph word"
-
-
-def _zones(page: Page) -> list[str]:
-    """The zone of each token.
-
-    The ``core`` lies within the densest container and its twins, and the ``lead`` runs from the
-    headline to there. An ``inset`` is a box of loose text in a core that consists of paragraphs.
-    """
-    headlines = [one for one in page.elements if one.name == "h1" and not one.furniture]
-    structured = {one.parent.container for one in page.elements[1:] if one.name in BLOCKS}
-    prose = Counter({page.elements[0]: 0})
-    for element, _, words in page.tokens:
-        if not element.in_link and not element.furniture:
-            prose[element.container] += words
-
-    core = _densest_container(prose, structured, _headed_containers(page, headlines))
-    core = core.article or core
-    first, last = _extent_with_twins(page, core)
-    zones = ["core" if first < at < last else "outside" for at in range(len(page.tokens))]
-
-    earlier = [one for one in headlines if one.first <= last]
-    if earlier and earlier[-1].container.holds(first):
-        zones[earlier[-1].first : first + 1] = ["lead"] * (first + 1 - earlier[-1].first)
-    boxes = [one for one in prose if one.parent is core and one not in structured]
-    if not core.article and sum(map(prose.get, boxes)) < prose[core]:
-        for box in boxes:
-            zones[box.first : box.last + 1] = ["inset"] * (box.last + 1 - box.first)
-    return zones[: len(page.tokens)]
-
-
-def _headed_containers(page: Page, headlines: list[Element]) -> set[Element]:
-    """The containers of the headlines, and the one below the first headline that continues it."""
-    headed = {headline.container for headline in headlines}
-    for headline in headlines[:1]:
-        below = page.tokens[headline.last : headline.container.last]
-        worded = (token.element for token in below if _kind(token) == "paragraph word")
-        headed.add(next(worded, headline).container)
-    return headed
-
-
-def _densest_container(prose: Counter, structured: set[Element], headed: set[Element]) -> Element:
-    """The container whose own paragraphs have most words outside links.
-
-    A container that is not ``structured`` into blocks is a paragraph of the one around it. Being
-    ``headed`` and being part of an ``<article>`` each multiply the count.
-    """
-    words = Counter(prose)
-    for container, count in prose.items():
-        outer = container.parent and container.parent.container
-        if outer and container not in structured and outer.name not in ("html", "body"):
-            words[outer] += count
-
-    def weight(container: Element) -> float:
-        bonus = _HEADLINE_BONUS if container in headed else 1
-        return words[container] * bonus * (_ARTICLE_BONUS if container.article else 1)
-
-    return max(words, key=weight)
+def _examples_of(labelled: Iterable[tuple[str, str]]) -> pa.RecordBatch:
+    """For each labelled block, if it is main text and if that spans the tags before it."""
+    examples = []
+    for source, main_text in labelled:
+        page = Page(source)
+        labels = _labels_by_text(page, main_text) if main_text else _labels_by_markup(page)
+        if main := [at for at, label in enumerate(labels) if label]:
+            examples += [
+                (features, label, main[0] < at <= main[-1])
+                for at, (features, label) in enumerate(zip(block_features(page), labels))
+                if label is not None
+            ]
+    return pa.RecordBatch.from_struct_array(pa.array(examples, _EXAMPLE))
 
 
-def _extent_with_twins(page: Page, core: Element) -> tuple[int, int]:
-    """The first and last token of the core and of its siblings of the same name and class."""
-    if core.name == "article" or not (core.naming or core.name == "section"):
-        return core.first, core.last
-    look = (core.parent, core.name, core.naming)
-    twins = [one for one in page.elements if (one.parent, one.name, one.naming) == look]
-    return twins[0].first, twins[-1].last
+def _labels_by_text(page: Page, main_text: str) -> list[bool]:
+    wanted = {" ".join(block.split()) for block in main_text.split("\n\n")}
+    return [block.text in wanted for block in page.blocks]
 
 
-def _blocks(page: Page) -> Iterator[tuple[range, str]]:
-    """The token positions and text of each block that is neither furniture nor a bar of links.
+def _labels_by_markup(page: Page) -> list[bool | None]:
+    """What lies outside the only article is no main text, and its own paragraphs are.
 
-    A block ends at the tag of a block element, and at two line breaks in a row.
+    Anything else within it may be an inset and gets no label. The article becomes a plain ``div``.
     """
-    parts, positions, after_break = [], [], False
-    for position, (element, text, words) in enumerate([*page.tokens, Token(page.elements[0])]):
-        line_break = text is None and element.name == "br"
-        if text is None and element.name in BLOCKS or line_break and after_break:
-            if positions and not _is_link_bar([page.tokens[at] for at in positions]):
-                yield range(positions[0], positions[-1] + 1), " ".join("".join(parts).split())
-            parts, positions = [], []
-        elif not element.furniture:
-            parts.append(" " if line_break else text or "")
-            positions += [position] if words else []
-        after_break = line_break or after_break and not words
-
-
-def _is_link_bar(runs: list[Token]) -> bool:
-    """Whether a list item or loose text consists of links, as menus do."""
-    block = runs[0].element.block.name
-    if block != "li" and (block not in CONTAINERS or block == "td"):
-        return False
-    worded = [run for run in runs if any(map(str.isalnum, run.text))]
-    linked = sum(run.words for run in worded if run.element.in_link)
-    prose = sum(run.words for run in worded) - linked
-    return prose < _MIN_PROSE_SHARE * linked
-
-
-def _count_labelled(page: Page, main_text: str, inside: Counter, total: Counter) -> None:
-    region = _labelled_region(page, main_text)
-    if not region:
-        return
-    for position, (token, zone) in enumerate(zip(page.tokens, _zones(page))):
-        if kind := _kind(token):
-            total[zone, kind] += token.words or 1
-            inside[zone, kind] += (token.words or 1) * (position in region)
-
-
-def _labelled_region(page: Page, main_text: str) -> range | None:
-    """From the first to the last block of the given main text, or else the only ``<article>``."""
-    if main_text:
-        wanted = {" ".join(block.split()) for block in main_text.split("\n\n")}
-        spans = [span for span, text in _blocks(page) if text in wanted]
-        return range(spans[0].start, spans[-1].stop) if spans else None
-    articles = [one for one in page.elements if one.name == "article" and not one.furniture]
-    return range(articles[0].first + 1, articles[0].last) if len(articles) == 1 else None
+    articles = [element for element in page.elements if element.name == "article"]
+    headlines = [block for block in page.blocks if block.holder.block.name == "h1"]
+    if len(articles) != 1 or not any(articles[0].holds(block.place) for block in headlines):
+        return []
+    (article,) = articles
+    article.name = "div"
+    return [
+        article.holds(block.place)
+        and (block in headlines or _is_own_paragraph(block, article) or None)
+        for block in page.blocks
+    ]
+
+
+def _is_own_paragraph(block: Block, article: Element) -> bool:
+    paragraph = block.holder.block
+    is_plain = paragraph.name == "p" and not paragraph.naming and not block.linked
+    return is_plain and paragraph.parent is article
+
+
+def _fitted(examples: pa.Table) -> TokenWeights:
+    """Logistic regression for both labels, on distinct examples with their ``count``."""
+    lists, counts = examples["features"].combine_chunks(), examples["count"].to_numpy()
+    named = lists.flatten().dictionary_encode()
+    rows, columns = lists.value_parent_indices().to_numpy(), named.indices.to_numpy().astype(int)
+    is_common = np.bincount(columns, counts[rows])[columns] >= _MIN_USES
+    rows, columns = rows[is_common], columns[is_common]
+
+    def weights_for(label: str) -> dict[str, float]:
+        targets = examples[label].to_numpy()
+        weights, squares = np.zeros((2, len(named.dictionary)))
+        for _ in range(_STEPS):
+            odds = np.bincount(rows, weights[columns], len(counts))
+            errors = counts * ((1 + np.tanh(odds / 2)) / 2 - targets)
+            slopes = np.bincount(columns, errors[rows], len(weights)) + _PENALTY * weights
+            squares = 0.9 * squares + slopes**2
+            weights -= 0.3 * slopes / np.sqrt(squares + 1)
+        by_name = zip(named.dictionary.to_pylist(), weights.tolist())
+        return {name: weight for name, weight in by_name if weight}
+
+    return TokenWeights(weights_for("is_main"), weights_for("is_spanned"))

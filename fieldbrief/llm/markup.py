@@ -3,8 +3,8 @@
 import html
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import accumulate
 from typing import NamedTuple
 
 _MARKUP = re.compile(
@@ -16,10 +16,9 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
 _NAMING = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
-_LAYOUT_FLAG = re.compile(r"\b(?:has|with|without|no)[-_]\w+")
-_NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _QUOTED = re.compile(r""""[^"]*"|'[^']*'""")
 _UNDISPLAYED = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_UNSPACED_PAIR = re.compile("[\u0e00-\u0eff\u3040-\u30ff\u3400-\u9fff]{2}")
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 # Groups of HTML elements by their role in a page.
@@ -32,29 +31,16 @@ BLOCKS = HEADINGS | CONTAINERS | frozenset(
     tr th hr summary fieldset dialog menu hgroup""".split()
 )
 _EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
-_FURNITURE = frozenset(
-    "nav aside footer menu dialog button select label iframe object svg canvas audio video".split()
-)
+_CONTROLS_AND_MEDIA = frozenset("button select label iframe object svg canvas audio video".split())
 _ENDED_BY_NEXT = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option"}}
 _ENDED_BY_NEXT |= {"td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}}
 
-# Words by which class names, ids and roles commonly announce something other than the article.
-_FURNITURE_NAMES = frozenset(
-    """nav navbar navigation menu breadcrumb breadcrumbs pagination pager toolbar topbar masthead
-    footer contentinfo copyright legal disclaimer sidebar aside complementary widget related
-    recommended trending popular share sharing social tags byline ad ads advert adverts
-    advertisement advertising sponsor sponsored promo banner cookie cookies consent gdpr notice
-    alert popup modal dialog newsletter subscribe signup login search comment comments reply replies
-    responses discussion""".split()
-)
-_ARTICLE_NAMES = frozenset("article post entry story".split())
-
 
 @dataclass(eq=False)
 class Element:
     """An element with the positions of its start and end tag among the tokens.
 
-    ``furniture`` marks what its markup declares not to be the article, and all inside it.
+    ``unread`` marks what a browser doesn't show as text: hidden elements, controls and media.
     """
 
     name: str
@@ -62,14 +48,12 @@ class Element:
     naming: str = ""
     first: int = 0
     last: int = 0
-    furniture: bool = False
+    unread: bool = False
 
     def __post_init__(self):
         parent = self.parent
         self.block = self if self.name in BLOCKS else parent.block
         self.container = self if self.name in CONTAINERS else parent.container
-        self.article = self if self.name == "article" else parent and parent.article
-        self.main = self if self.name == "main" else parent and parent.main
         self.in_link = self.name == "a" or bool(parent and parent.in_link)
 
     def holds(self, position: int) -> bool:
@@ -85,8 +69,22 @@ class Token(NamedTuple):
     words: int = 0
 
 
+class Block(NamedTuple):
+    """The ``text`` between two tags of block elements, or up to two line breaks in a row.
+
+    ``holder`` is the innermost element around all of it, and ``place`` that of its first token. Of
+    its ``words``, some are ``linked``. In scripts without spaces, two characters count as a word.
+    """
+
+    text: str
+    holder: Element
+    place: int
+    words: int
+    linked: int
+
+
 class Page:
-    """The ``tokens`` and ``elements`` of a page, read in one pass.
+    """The ``tokens``, ``elements`` and ``blocks`` of a page.
 
     Comments, scripts and styles are skipped. As in a browser, stray end tags are ignored, and an
     element that is left open ends with its parent or with the next element of its kind.
@@ -108,12 +106,13 @@ class Page:
         self._add_text(source[position:])
         for element in self._open:
             element.last = len(self.tokens)
-        self._mark_furniture()
+        self.blocks = list(self._blocks())
 
     def _add_text(self, source: str) -> None:
         if source:
             text = html.unescape(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", source))
-            self.tokens.append(Token(self._open[-1], text, len(text.split())))
+            unspaced = 0 if text.isascii() else len(_UNSPACED_PAIR.findall(text))
+            self.tokens.append(Token(self._open[-1], text, len(text.split()) + unspaced))
 
     def _start(self, name: str, attributes: str) -> None:
         if name in BLOCKS and self._open[-1].block.name == "p":
@@ -124,10 +123,11 @@ class Page:
         if attributes:
             element.naming = " ".join(_NAMING.findall(attributes))
             flags = _QUOTED.sub(" ", attributes).replace("=", " ").lower().split()
-            element.furniture = "hidden" in flags or bool(_UNDISPLAYED.search(attributes))
+            element.unread = "hidden" in flags or bool(_UNDISPLAYED.search(attributes))
+        element.unread |= element.parent.unread or name in _CONTROLS_AND_MEDIA
         self.elements.append(element)
         self.tokens.append(Token(element))
-        if name not in _EMPTY and not (attributes.endswith("/") and name in _FURNITURE):
+        if name not in _EMPTY and not (attributes.endswith("/") and name in _CONTROLS_AND_MEDIA):
             self._open.append(element)
             self._open_names[name] += 1
 
@@ -140,28 +140,24 @@ class Page:
             if element.name == name:
                 break
 
-    def _mark_furniture(self) -> None:
-        """A suspicious name does not condemn an element that wraps the headline and most words."""
-        words_before = list(accumulate((token.words for token in self.tokens), initial=0))
-        landmarks = [element.first for element in self.elements if element.name in ("h1", "main")]
-
-        def wraps_page(element: Element) -> bool:
-            words = words_before[element.last] - words_before[element.first]
-            ends = landmarks[:1] + landmarks[-1:]
-            if ends or element.name != "form":
-                return 2 * words > words_before[-1] and any(map(element.holds, ends))
-            return 2 * words > words_before[-1]
-
-        for element in self.elements[1:]:
-            certain = element.furniture or element.parent.furniture or element.name in _FURNITURE
-            element.furniture = certain or (_suspicious(element) and not wraps_page(element))
-
-
-def _suspicious(element: Element) -> bool:
-    if element.name in ("html", "body", "main") or element.block.name in {"pre", *HEADINGS}:
-        return False
-    naming = _LAYOUT_FLAG.sub("", element.naming)
-    names = {element.name, *map(str.lower, _NAME_PARTS.findall(naming))}
-    of_article = element.article or element.main or names & _ARTICLE_NAMES
-    site_header = "header" in names and not of_article
-    return site_header or element.name == "form" or not names.isdisjoint(_FURNITURE_NAMES)
+    def _blocks(self) -> Iterator[Block]:
+        parts, places, after_break = [], [], False
+        for place, (element, text, words) in enumerate([*self.tokens, Token(self.elements[0])]):
+            line_break = text is None and element.name == "br"
+            if text is None and element.name in BLOCKS or line_break and after_break:
+                if places:
+                    yield self._block(" ".join("".join(parts).split()), places)
+                parts, places = [], []
+            elif not element.unread:
+                parts.append(" " if line_break else text or "")
+                places += [place] if words else []
+            after_break = line_break or after_break and not words
+
+    def _block(self, text: str, places: list[int]) -> Block:
+        runs = [self.tokens[place] for place in places]
+        holder = runs[0].element
+        while not holder.holds(places[-1]):
+            holder = holder.parent
+        worded = [run for run in runs if any(map(str.isalnum, run.text))] or runs
+        linked = sum(run.words for run in worded if run.element.in_link)
+        return Block(text, holder, places[0], sum(run.words for run in worded), linked)

@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from fieldbrief.llm import queries
+from fieldbrief.llm.block_features import block_features
 from fieldbrief.llm.extraction import (
     TokenWeights,
     best_region,
@@ -15,6 +16,7 @@ from fieldbrief.llm.extraction import (
     fit_token_weights,
     main_text_of,
 )
+from fieldbrief.llm.layouts import made_up_page
 from fieldbrief.llm.markup import Page
 from tests.llm.inputs import by_id, with_clashing_columns
 
@@ -56,6 +58,13 @@ LAYOUTS = {
     "outtalked": f"<div>{TITLE}<div>{BODY}</div><div>{CHATTER * 5}</div></div>",
     "named header": f"""{LINKS * 9}<div class="post has-comments"><div class=post-header>{TITLE}
         </div>{BODY}</div>""",
+    "tagged": f'{LINKS}{TITLE}<article class="post tag-social category-legal">{BODY}</article>',
+    "beside a sidebar": f'{LINKS}{TITLE}<div class="content sidebar-right">{BODY}</div>',
+    "with a discussion": f"<article>{TITLE}{BODY.replace('<h2>', '<section id=discussion><h2>')}",
+    "marked words": f"<article>{TITLE}{BODY}".replace(
+        "valley had", "<span class=search-term>valley</span> <code class=comment>had</code>"
+    ),
+    "unmarked comments": f"<div>{TITLE}{BODY}<h3>3 Comments</h3>{CHATTER * 3}</div>",
 }
 
 
@@ -91,18 +100,41 @@ def test_layouts_that_training_did_not_see(weights, layout):
     assert main_text_of(page, weights) == ARTICLE
 
 
+def test_a_script_without_spaces_is_not_outweighed_by_a_notice(weights):
+    article = "春雨来得很晚农民只好等待。" * 15
+    page = f"<div>We use cookies to improve your experience here.</div><div><p>{article}</p></div>"
+    assert main_text_of(page, weights) == article
+
+
 def test_words_score_positive_and_tags_negative(weights):
-    for token in Page(LAYOUTS["anonymous"]).tokens:
-        for zone in ("core", "lead", "outside"):
-            score = weights.score(token, zone)
-            assert score < 0 if token.text is None else (score > 0) == (token.words > 0)
+    for features in block_features(Page(LAYOUTS["anonymous"])):
+        tags, word = weights.scores(features)
+        assert tags < 0 < word
+
+
+def test_both_the_learning_and_the_scan_count_on_pages_that_were_not_learned_from(weights):
+    held_out = [made_up_page(seed) for seed in range(2_000_000, 2_000_400)]
+
+    def share_right(blocks_of) -> float:
+        right = [set(blocks_of(page)) == set(text.split("\n\n")) for page, text in held_out]
+        return sum(right) / len(right)
+
+    def without_scan(source: str) -> list[str]:
+        page = Page(source)
+        chances = (weights.scores(features)[1] for features in block_features(page))
+        return [block.text for block, chance in zip(page.blocks, chances) if chance >= 0.3]
+
+    learned = share_right(lambda page: main_text_of(page, weights).split("\n\n"))
+    unlearned = share_right(lambda page: main_text_of(page, TokenWeights()).split("\n\n"))
+    assert unlearned < 0.1 and learned > max(0.85, share_right(without_scan))
 
 
-def test_labelled_pages_change_the_region(spark):
+def test_labelled_pages_change_the_region(spark, weights):
     page = f"<div><p>{FIRST}<p>{SECOND}</div><p>A closing note.</p><div><div>{NOTICE}</div></div>"
     wanted = f"{FIRST}\n\n{SECOND}\n\nA closing note."
-    labelled = spark.createDataFrame([(page, wanted)] * 200, "html string, gold string")
-    assert main_text_of(page, TokenWeights()) == f"{FIRST}\n\n{SECOND}"
+    copies = [(f"{page}<!-- {number} -->", wanted) for number in range(200)]
+    labelled = spark.createDataFrame(copies, "html string, gold string")
+    assert main_text_of(page, weights) == f"{FIRST}\n\n{SECOND}"
     assert main_text_of(page, fit_token_weights(labelled, main_text_col="gold")) == wanted
 
 
