@@ -50,7 +50,7 @@ def run_in_waves(
     tasks, size = concurrent_tasks(spark, model), pending.count()
     rows_stored = model_calls = 0
     if size or not store.exists():
-        for wave in _waves(pending, math.ceil(size / (tasks * model.rows_per_task))):
+        for wave in _waves(pending, store.keys, math.ceil(size / (tasks * model.rows_per_task))):
             answered = answer(wave.repartition(tasks)).withColumn("run_no", F.lit(run_no))
             merged = store.merge(answered, notes={"run_no": run_no})
             rows, calls = merged.agg(F.count("*"), F.sum("attempts")).first()
@@ -125,10 +125,11 @@ def _outdated(
     )
 
 
-def _waves(pending: DataFrame, count: int) -> list[DataFrame]:
+def _waves(pending: DataFrame, keys: Sequence[str], count: int) -> list[DataFrame]:
     """Split rows evenly into parts that can each be read without scanning the others."""
     if count <= 1:
         return [pending]
-    numbered = pending.withColumn("wave", F.pmod(F.xxhash64(*pending.columns), count))
+    lot = F.xxhash64(*(key for key in keys if key in pending.columns))
+    numbered = pending.withColumn("wave", F.pmod(lot, count))
     divided = materialized(numbered.hint("rebalance", "wave"), partition_by=["wave"])
     return [divided.where(F.col("wave") == wave).drop("wave") for wave in range(count)]
