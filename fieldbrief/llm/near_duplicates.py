@@ -12,23 +12,23 @@ documents share no band.
 """
 
 import math
-from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from itertools import count
+from functools import lru_cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldbrief.llm.arrays import as_lists, as_struct, bounds_of, row_sums
+from fieldbrief.llm.arrays import as_lists, as_struct, bounds_of, distinct_values, ranges
 from fieldbrief.llm.blocks import per_text, readable
 from fieldbrief.llm.components import connected_components
 from fieldbrief.llm.frames import filter_by_ids, summary_by, with_fields
 from fieldbrief.llm.minhash import Banding, band_keys, hashed_shingle_sets
-from fieldbrief.llm.words import shingles
+from fieldbrief.llm.words import shingles, spaced_words
 from fieldbrief.sources.store import materialized
 
 SIGNATURE_BUDGET = 320
@@ -74,9 +74,10 @@ def near_duplicate_groups(
     """For each row its integer id, ``n_shingles``, ``component_id`` and ``kept``.
 
     ``component_id`` is the smallest id that links lead to, and ``kept`` marks that document. A text
-    with too few words has one shingle. A null or blank text has none and is linked with nothing.
-    An id names one text, so repeated rows repeat their result. A row without an id is linked with
-    nothing, has no component and is kept. Other columns are ignored, and no rows give no rows.
+    with too few words has one shingle. A null or blank text has none and is linked with nothing. An
+    id names one text, so repeated rows repeat their result. A row without an id is linked with
+    nothing, has no component and is kept. Texts may have any length. Other columns are ignored, and
+    no rows give no rows.
 
     ``tile_shingles`` sizes the tasks of the last step and has no effect on the result.
     """
@@ -169,10 +170,11 @@ def _compared_with_hubs(stars: DataFrame, texts: DataFrame, resemblance: Resembl
     """Each member's ``n_shingles``, its ``ring``, and whether it is ``linked`` with the hub."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hub_set = lru_cache(maxsize=1)(resemblance.shingle_set)
         for pairs in batches:
             sizes = np.empty((3, pairs.num_rows), np.int64)
-            for row, pair in enumerate(zip(pairs["text"], pairs["hub_text"])):
-                member, hub = (resemblance.shingle_set(text.as_py()) for text in pair)
+            for row, (text, hub_text) in enumerate(zip(pairs["text"], pairs["hub_text"])):
+                member, hub = resemblance.shingle_set(text.as_py()), hub_set(hub_text.as_py())
                 sizes[:, row] = len(member), len(hub), len(member & hub)
             shared, union = sizes[2], sizes[0] + sizes[1] - sizes[2]
             yield pa.record_batch(
@@ -297,24 +299,50 @@ def _tile_links(
 
 
 def _successive_stars(tile: pa.Table, resemblance: Resemblance) -> pa.Table:
-    """Let each member outside the tile's largest component be the hub once; return what merged."""
-    numbers = defaultdict(count().__next__)
-    sets = [
-        np.fromiter(map(numbers.__getitem__, resemblance.shingle_set(text.as_py())), np.int64)
-        for text in tile["text"]
-    ]
-    sizes = np.array([len(members) for members in sets])
-    flat, bounds = np.concatenate(sets), bounds_of(sizes)
+    """Let each member outside the tile's largest component be the hub once; return what merged.
+
+    The members of a crowded star mostly fill in one template. So each set is known by where it
+    departs from the tile's majority, and only common departures need to be counted.
+    """
+    rows, numbers = _numbered_shingles(tile["text"].combine_chunks(), resemblance.shingle_words)
+    sizes, is_usual = np.bincount(rows), 2 * np.bincount(numbers) > len(tile)
+    lacks = np.ones((len(tile), is_usual.sum()), bool)
+    usual = is_usual[numbers]
+    lacks[rows[usual], (is_usual.cumsum() - 1)[numbers[usual]]] = False
+    lacking, lacked = np.nonzero(lacks)
+    rows = np.concatenate([rows[~usual], lacking])
+    numbers = np.concatenate([numbers[~usual], np.flatnonzero(is_usual)[lacked]])
+
+    departures, holders = np.bincount(rows, minlength=len(tile)), np.bincount(numbers)
+    by_row = np.split(numbers[rows.argsort(kind="stable")], departures.cumsum())
+    by_number, starts = rows[numbers.argsort()], bounds_of(holders)
 
     names, before, counts = np.unique(tile["component"], return_inverse=True, return_counts=True)
     merged = np.arange(len(names))
     for hub in np.flatnonzero(before != counts.argmax()):
         if not merged.any():
             break
-        in_hub = np.zeros(len(numbers), bool)
-        in_hub[sets[hub]] = True
-        shared = row_sums(in_hub[flat], bounds, np.int64)
+        fellows = by_number[ranges(starts[by_row[hub]], holders[by_row[hub]])]
+        differing = departures + departures[hub] - 2 * np.bincount(fellows, minlength=len(tile))
+        shared = (sizes + sizes[hub] - differing) // 2
         reached = merged[before[resemblance.reached(shared, sizes + sizes[hub] - shared)]]
-        merged[np.isin(merged, reached)] = reached.min()
+        if len(reached) > 1:
+            merged[np.isin(merged, reached)] = reached.min()
     moved = merged != np.arange(len(names))
     return pa.table({"id": names[moved], "root": names[merged[moved]]})
+
+
+def _numbered_shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ``(row, number)`` of all shingles. Only equal shingles share a number."""
+    words = spaced_words(texts)
+    word_counts = np.diff(words.bounds)
+    counts = np.maximum(word_counts - width + 1, 1)
+    firsts = words.bounds[:-1] + width * np.arange(len(texts))
+    spread = np.zeros(words.bounds[-1] + width * len(texts), np.int64)
+    spread[ranges(firsts, word_counts)] = words.strings().dictionary_encode().indices.to_numpy() + 1
+    starts = ranges(firsts, counts)
+    numbers = spread[starts]
+    for shift in range(1, width):
+        numbers = pd.factorize(numbers << 32 | spread[starts + shift])[0]
+    rows = np.repeat(np.arange(len(texts)), counts)
+    return np.divmod(distinct_values(rows << 32 | numbers), 1 << 32)

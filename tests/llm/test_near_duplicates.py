@@ -68,6 +68,21 @@ def test_no_link_is_lost_in_crowded_buckets_chains_and_odd_texts(spark):
     assert set(map(tuple, found.collect())) == all_pairs_groups(dict(enumerate(texts)), 3, 85)
 
 
+def test_fillings_of_one_template_are_linked_as_by_all_pairs(spark):
+    draw = random.Random(7)
+
+    def filling() -> str:
+        swapped = {draw.randrange(150) for _ in range(4)}
+        return " ".join(f"other{at}" if at in swapped else f"word{at}" for at in range(150))
+
+    texts = [filling() for _ in range(400)]
+    docs = documents(spark, texts)
+    found = near_duplicate_groups(docs, Resemblance(3, 0.85), tile_shingles=9_000)
+    expected = all_pairs_groups(dict(enumerate(texts)), 3, 85)
+    assert set(map(tuple, found.collect())) == expected
+    assert 10 < sum(kept for *_, kept in expected) < 390
+
+
 def test_a_pair_exactly_at_the_threshold_is_linked(spark):
     parts = [f"w{number}" for number in range(200)]
     texts = [parts[:24], parts[:20], parts[100:124], parts[100:119]]
