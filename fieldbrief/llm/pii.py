@@ -137,12 +137,12 @@ def _mentions(pieces: DataFrame) -> DataFrame:
 
 
 def _is_plausible() -> Column:
-    """Spaced digits are a card only by their check digit or context, and versions no addresses."""
+    """Digits are a card only by their check digit or context, and a version is no address."""
     kind, mention, context = F.col("kind"), F.col("mention"), F.col("context")
     body = F.regexp_replace(mention, r"\D|\d$", "")
     is_card = mention.endswith(luhn_digit(body)) | context.rlike(patterns.CARD_CONTEXT)
     return (
-        F.when((kind == "card") & mention.contains(" "), is_card)
+        F.when(kind == "card", is_card)
         .when(kind == "ipv4", ~context.rlike(patterns.NUMBERING_CONTEXT))
         .otherwise(True)
     )
