@@ -128,7 +128,7 @@ def identify_language(
     A prediction is rejected if its score is too low or too few of its subwords occurred in
     training, as with an unknown script. A null text, a text without letters, and any text if there
     is no model give ``und``, 0 and rejected. Ties go to the language that sorts first. Each row is
-    judged alone, and columns of those three names are replaced.
+    judged alone, no rows give no rows, and columns of those three names are replaced.
     """
     undetermined = F.struct(
         F.lit(UNDETERMINED).alias("lang_pred"),

@@ -115,7 +115,8 @@ def grade_quality(
 
     ``tail_probability`` is the chance of ``min_grade`` or better, by default of the best grade, and
     a row is kept if that is at least ``min_probability``. Null, empty and wordless texts have the
-    lowest grade. Each row is judged alone, and columns of those three names are replaced.
+    lowest grade. Each row is judged alone, no rows give no rows, and columns of those three names
+    are replaced.
     """
     wanted = model.grades >= (model.grades[-1] if min_grade is None else min_grade)
 

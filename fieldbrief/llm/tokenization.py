@@ -28,7 +28,8 @@ def encode(docs: DataFrame, code: BytePairCode, text_col: str = "text") -> DataF
     """Add ``token_ids``, the encoding of each whole text, in place of any column of that name.
 
     No special tokens are added, but those spelt out in a text get their ids. Null and empty texts
-    give no ids. Each row is encoded alone, and texts and words may have any length.
+    give no ids. Each row is encoded alone, texts and words may have any length, and no rows give no
+    rows.
     """
     shared = Shared(docs.sparkSession, code)
     ids = per_text(text_col, lambda texts: encode_block(texts, shared.value), "array<int>")

@@ -1,6 +1,7 @@
 """Language identification, by its accuracy and calibration on texts that it has not seen."""
 
 import random
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +39,27 @@ def test_held_out_documents_are_identified(spark, corpus):
     assert all(0 <= row.score <= 1 for row in rows)
 
 
+def test_scores_equal_a_plain_mean_of_embeddings(spark, model):
+    def bucket(subword: bytes) -> int:
+        return 1 + (reduce(lambda sum_, byte: (sum_ + byte) * 0x9E3779B1 % 2**32, subword, 0) >> 14)
+
+    draw = random.Random(8)
+    texts = [prose(draw, count, LANGUAGES[name]) for name in LANGUAGES for count in (1, 3, 9_000)]
+    found = by_id(identify_language(documents(spark, texts), model))
+    for doc_id, text in enumerate(texts):
+        words = [f" {word} ".encode() for word in text.split()]
+        buckets = [
+            bucket(word[at : at + size])
+            for word in words
+            for size in range(2, 6)
+            for at in range(len(word) - size + 1)
+        ]
+        logits = model.evidence[buckets, :-2].mean(axis=0, dtype=float) @ model.output
+        logits = logits * model.sharpness * len(buckets) ** model.length_power + model.log_priors
+        assert found[doc_id].lang_pred == model.languages[logits.argmax()]
+        assert found[doc_id].score == pytest.approx(1 / np.exp(logits - logits.max()).sum(), 1e-4)
+
+
 def test_scores_are_calibrated_and_rejection_raises_precision(model):
     draw = random.Random(2)
     truth = np.array(draw.choices(["aa", "ab"], k=3_000))

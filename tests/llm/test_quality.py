@@ -1,14 +1,17 @@
 """The ordinal quality model, by what it recovers and by its accuracy on held-out texts."""
 
+import math
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from fieldbrief.llm import queries
 from fieldbrief.llm.ordinal import fit_cumulative_link
-from fieldbrief.llm.quality import drop_low_quality, fit_quality_model, grade_quality
+from fieldbrief.llm.quality import drop_low_quality, fit_quality_model, grade_quality, text_features
+from fieldbrief.llm.words import plain_words
 from tests.llm.inputs import by_id, documents, prose, with_clashing_columns, words
 
 # Made-up words that stand for insults.
@@ -59,7 +62,21 @@ def test_held_out_documents_of_the_corpus(spark, corpus):
     rows = rows.collect()
     assert np.mean([row.kept for row in rows if row.quality and not row.toxic]) >= 0.97
     assert np.mean([row.kept for row in rows if not row.quality or row.toxic]) <= 0.25
-    assert queries.quality_grades(spark, corpus.folder).count() == corpus.documents.count()
+
+
+def test_the_grades_of_a_corpus_equal_plain_sums_over_each_text_alone(spark, corpus):
+    model = fit_quality_model(corpus.documents, corpus.ratings)
+    weights = dict(zip(model.slots.tolist(), model.weights.tolist()))
+    found, docs = by_id(queries.quality_grades(spark, corpus.folder)), corpus.documents.collect()
+    assert len(found) == len(docs)
+    for doc in docs:
+        alone = pa.array([doc.text])
+        slots = set(text_features(alone, plain_words(alone))[1].tolist())
+        score = sum(weights.get(slot, 0) for slot in slots)
+        tails = [1, *(1 / (1 + math.exp(cut - score)) for cut in model.thresholds), 0]
+        expected = sum(grade * (a - b) for grade, a, b in zip(model.grades, tails, tails[1:]))
+        assert found[doc.doc_id][1:3] == pytest.approx((expected, tails[-2]), abs=1e-6)
+        assert found[doc.doc_id].kept == (tails[-2] >= 0.5)
 
 
 def test_odd_rows(spark, model):
