@@ -40,7 +40,7 @@ FIELDS = {
     "overlaps": _TOKEN_PAIRS,
     "group_ends": _TOKEN_PAIRS,
     "groups": "string",
-    "links": "array<long>",
+    "links": "array<struct<pair: long, n: int>>",
 }
 
 MAX_ID_PAIRS = 8_000_000
@@ -101,8 +101,9 @@ def align_tokens(
 
     ``a_ids`` and ``b_ids`` are the two encodings. ``overlaps`` are the pairs of tokens that share a
     byte and ``group_ends`` the last pair of each group, both in order and as places counted from 0.
-    ``groups`` writes the ids group by group, as in ``a1,a2|b1;a3|b2,b3``. ``links`` has
-    ``a_id * 2**32 + b_id`` for each link. The ``n_`` fields are the numbers of those.
+    ``groups`` writes the ids group by group, as in ``a1,a2|b1;a3|b2,b3``. ``links`` has each linked
+    ``pair`` of ids once, as ``a_id * 2**32 + b_id``, with the number ``n`` of its links. The ``n_``
+    fields count tokens, overlaps and groups.
 
     A text has no tokens if it is null or empty, or if either side doesn't spell it exactly, as when
     a tokenizer normalizes it. Its counts are then 0 and all else is empty. Each row is aligned
@@ -131,17 +132,18 @@ def count_links(aligned: DataFrame) -> DataFrame:
 
     def partial_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counted = pc.value_counts(batch["links"].flatten())
-            yield pa.RecordBatch.from_arrays(counted.flatten(), ["link", "count"])
+            links = pa.Table.from_arrays(batch["links"].flatten().flatten(), ["pair", "n"])
+            sums = links.group_by("pair", use_threads=False).aggregate([("n", "sum")])
+            yield from sums.select(["pair", "n_sum"]).to_batches()
 
     counts = (
         aligned.select("links")
-        .mapInArrow(partial_counts, "link long, count long")
+        .mapInArrow(partial_counts, "pair long, n_sum long")
         .groupBy(
-            F.shiftright("link", _ID_BITS).cast("int").alias("a_id"),
-            (F.col("link") % (1 << _ID_BITS)).cast("int").alias("b_id"),
+            F.shiftright("pair", _ID_BITS).cast("int").alias("a_id"),
+            (F.col("pair") % (1 << _ID_BITS)).cast("int").alias("b_id"),
         )
-        .agg(F.sum("count").alias("count"))
+        .agg(F.sum("n_sum").alias("count"))
     )
     highest = F.max("count").over(Window.partitionBy("b_id"))
     return counts.withColumn("is_best", F.col("count") == highest)
@@ -155,21 +157,25 @@ def score_links(aligned: DataFrame, counts: DataFrame) -> DataFrame:
     one ends with the other, so there are about as many pairs at most as bytes in both vocabularies.
     More than ``MAX_ID_PAIRS`` raise ``ValueError``. A null list of links gives zeros.
     """
-    link = F.shiftleft(F.col("a_id").cast("long"), _ID_BITS) + F.col("b_id")
-    table = counts.select(link.alias("link"), "count", "is_best").limit(MAX_ID_PAIRS + 1).toArrow()
+    pair = F.shiftleft(F.col("a_id").cast("long"), _ID_BITS) + F.col("b_id")
+    table = counts.select(pair.alias("pair"), "count", "is_best").limit(MAX_ID_PAIRS + 1).toArrow()
     if len(table) > MAX_ID_PAIRS:
         raise ValueError(f"There are counts for more than {MAX_ID_PAIRS} pairs of ids.")
     shared = Shared(aligned.sparkSession, table)
 
     def score(links: pa.ListArray) -> pa.Array:
-        found = pc.index_in(links.flatten(), shared.value["link"])
+        pairs, times = links.flatten().flatten()
+        found = pc.index_in(pairs, shared.value["pair"])
         bounds = bounds_of(links.value_lengths().to_numpy())
+        is_best, count = (
+            shared.value[name].cast(pa.int64()).take(found).fill_null(0).to_numpy()
+            for name in ("is_best", "count")
+        )
 
-        def total(name: str) -> np.ndarray:
-            values = shared.value[name].cast(pa.int64()).take(found).fill_null(0)
-            return row_sums(values.to_numpy(), bounds, np.int64)
+        def total(values: np.ndarray | int) -> np.ndarray:
+            return row_sums(values * times.to_numpy(), bounds, np.int64)
 
-        return as_struct(n_links=np.diff(bounds), n_best=total("is_best"), count_sum=total("count"))
+        return as_struct(n_links=total(1), n_best=total(is_best), count_sum=total(count))
 
     @F.arrow_udf("n_links long, n_best long, count_sum long")
     def score_blocks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -254,8 +260,13 @@ class _Alignment:
     @property
     def links(self) -> pa.Array:
         in_a, in_b = self._links
-        pairs = self._a.ids[in_a].astype(np.int64) << _ID_BITS | self._b.ids[in_b]
-        return as_lists(pairs, self._link_bounds)
+        linked = self._a.ids[in_a].astype(np.int64) << _ID_BITS | self._b.ids[in_b]
+        codes, pairs = pd.factorize(linked)
+        rows = row_numbers(self._link_bounds)
+        held, times = np.unique(rows << _ID_BITS | codes, return_counts=True)
+        rows, codes = np.divmod(held, 1 << _ID_BITS)
+        bounds = rows.searchsorted(np.arange(len(self._link_bounds)))
+        return as_lists(as_struct(pair=pairs[codes], n=times.astype(np.int32)), bounds)
 
     @property
     def groups(self) -> pa.Array:

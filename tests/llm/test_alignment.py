@@ -77,7 +77,7 @@ def align_plainly():
             "overlaps": overlaps,
             "group_ends": ends,
             "groups": ";".join(groups),
-            "links": [a_ids[i] << 32 | b_ids[j] for i, j in ends],
+            "links": Counter(a_ids[i] << 32 | b_ids[j] for i, j in ends),
         }
 
     return align
@@ -90,7 +90,8 @@ def test_every_field_is_that_of_a_walk_over_the_bytes(spark, sides, align_plainl
     assert "Exchange" not in plan_of(aligned)
     rows = by_id(aligned)
     for doc_id, text in enumerate(texts):
-        assert {name: rows[doc_id][name] for name in FIELDS} == align_plainly(text)
+        found = {name: rows[doc_id][name] for name in FIELDS} | {"links": dict(rows[doc_id].links)}
+        assert found == align_plainly(text)
 
 
 @pytest.mark.parametrize("max_bytes", [0, 3_000, 1 << 20])
@@ -128,8 +129,8 @@ def test_repeated_rows_count_twice_and_other_columns_stay(spark, sides):
 
 def test_ties_are_all_best_and_unseen_pairs_count_nothing(spark, monkeypatch):
     def linked(*lists):
-        links = [(pairs and [a << 32 | b for a, b in pairs],) for pairs in lists]
-        return spark.createDataFrame(links, "links array<long>")
+        links = [(pairs and [(a << 32 | b, 1) for a, b in pairs],) for pairs in lists]
+        return spark.createDataFrame(links, f"links {FIELDS['links']}")
 
     counts = count_links(linked([(1, 9), (2, 9), (3, 9)], [(1, 9), (2, 9), (3, 8)], None))
     assert sorted(counts.collect()) == [
@@ -148,6 +149,8 @@ def test_ties_are_all_best_and_unseen_pairs_count_nothing(spark, monkeypatch):
 
 def test_the_agreement_of_a_corpus_is_that_of_plain_counting(spark, corpus, align_plainly):
     plain = {doc.doc_id: align_plainly(doc.text) for doc in corpus.documents.collect()}
+    for one in plain.values():
+        one["links"] = list(one["links"].elements())
     counts, highest = Counter(link for one in plain.values() for link in one["links"]), Counter()
     for link, count in counts.items():
         highest[link % 2**32] = max(highest[link % 2**32], count)
