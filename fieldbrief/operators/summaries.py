@@ -46,6 +46,11 @@ def read_all_kinds(spark: SparkSession, output: str) -> DataFrame:
     return reduce(DataFrame.unionByName, labelled)
 
 
+def still_recorded(stored: DataFrame, page_records: DataFrame) -> DataFrame:
+    """The stored pages that still have a record. The others stay stored, in case they come back."""
+    return stored.join(page_records.select(TRIAL_PAGE), TRIAL_PAGE, "semi")
+
+
 def refresh_summaries(
     page_records: DataFrame,
     store: KeyedTable,
@@ -54,6 +59,7 @@ def refresh_summaries(
     *,
     retry_failed: bool = False,
     keep_prompts: bool = False,
+    is_whole: bool = False,
     run_no: int | None = None,
 ) -> RunReport:
     """Bring a store keyed by trial and page up to date with a load of records and their prompts.
@@ -66,10 +72,11 @@ def refresh_summaries(
     differs, and ``reused``, at no cost, when a later record reads the same. ``changed_inputs``
     names what differed. An edit that leaves a page's own prompt as it was leaves its row alone.
     With ``retry_failed``, pages that went unanswered are asked again. Pages that the load lacks are
-    not looked at, so pass all records after an edit.
+    not looked at, so pass all records after an edit. If the load ``is_whole``, its current record
+    of a page counts even if a later one was stored.
     """
     if store.exists():
-        pending = _pending_pages(page_records, store, prompter, retry_failed)
+        pending = _pending_pages(page_records, store, prompter, retry_failed, is_whole)
     else:
         records = current_records(page_records.select(*TRIAL_PAGE, "record_id", "record_json"))
         is_new = {"earlier": _earlier([]), "outcome": F.lit("inserted")}
@@ -92,21 +99,25 @@ def _earlier(stored_columns: Sequence[str]) -> Column:
 
 
 def _pending_pages(
-    page_records: DataFrame, store: KeyedTable, prompter: Prompter, retry_failed: bool
+    page_records: DataFrame,
+    store: KeyedTable,
+    prompter: Prompter,
+    retry_failed: bool,
+    is_whole: bool,
 ) -> DataFrame:
     """The gathered records to store anew, with their ``outcome`` and the ``earlier`` stored row.
 
     Ids and digests tell which pages may be affected. Only their records' texts are fetched, and
     only their prompts are built to see whether they really are.
     """
-    is_newer = F.expr("earlier.record_id IS NULL OR record_id > earlier.record_id")
+    is_current = F.expr("record_id <=> earlier.record_id")
+    is_newer = ~is_current if is_whole else F.expr("nvl(record_id > earlier.record_id, true)")
     is_unanswered = F.expr("earlier.prompt_digest IS NOT NULL AND earlier.status != 'ok'")
     is_retry = F.lit(retry_failed) & is_unanswered
 
-    stored = store.look_up(page_records)
+    stored = store.read() if is_whole else store.look_up(page_records)
     stored = stored.select(*TRIAL_PAGE, _earlier(stored.columns).alias("earlier"))
     pages = page_records.groupBy(TRIAL_PAGE).agg(F.max("record_id").alias("record_id"))
-    is_current = F.col("record_id") == F.col("earlier.record_id")
     suspects = materialized(
         prompter.fingerprint(prompter.gather(pages))
         .join(stored, TRIAL_PAGE, "left")

@@ -117,9 +117,10 @@ def _ask_and_store(
     """Running again with the same ``output`` asks only new, changed and unanswered prompts."""
     output = output or new_folder(data.spark, "summaries")
     store = KeyedTable(data.spark, f"{output}/summaries", TRIAL_PAGE)
+    records, is_rerun = data.page_records, store.exists()
     summaries.refresh_summaries(
-        data.page_records, store, prompter, model, retry_failed=True, keep_prompts=True
+        records, store, prompter, model, retry_failed=True, keep_prompts=True, is_whole=True
     )
-    stored = store.read()
+    stored = summaries.still_recorded(store.read(), records) if is_rerun else store.read()
     StoredTable(data.spark, f"{output}/rejects").write(summaries.rejected_pages(stored))
     return stored.select(*_RECORD, "status", "prompt", "summary")

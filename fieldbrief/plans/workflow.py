@@ -20,7 +20,13 @@ from fieldbrief.plans.findings import page_findings
 from fieldbrief.plans.standings import trial_fact_sheet
 from fieldbrief.session import new_folder, side_by_side
 from fieldbrief.sources.folders import publish_cohort_folders
-from fieldbrief.sources.store import KeyedTable, StoredTable, VersionedFolder, pin_settings
+from fieldbrief.sources.store import (
+    KeyedTable,
+    StoredTable,
+    VersionedFolder,
+    path_exists,
+    pin_settings,
+)
 from fieldbrief.sources.tables import Source, TrialData
 
 _PAGE_COUNTS = ["pages_used", "pages_rejected"]
@@ -76,7 +82,7 @@ def run_grounded_reports(
     standings = run.table("standings").write(reports.standings(data.plots, data.trials))
 
     run.summarize_pages(nitrogen, findings)
-    comparisons = summaries.store_of_kind(spark, run.output, COMPARISON_KIND).read()
+    comparisons = run.stored_summaries().where(F.col("kind") == COMPARISON_KIND)
     invented = F.explode(figures_beyond("summary", figures("prompt"))).alias("figure")
     run.table("unsupported_figures").write(comparisons.select(*TRIAL_PAGE, invented))
 
@@ -123,6 +129,7 @@ class _Run:
         self._page_model, self._report_model = page_model, report_model
         self._retry_failed = retry_failed
         dry_runs = {"dry_pages": page_model.is_stand_in, "dry_reports": report_model.is_stand_in}
+        self._is_rerun = path_exists(data.spark, f"{self.output}/summaries")
         pin_settings(data.spark, self.output, workflow=workflow, **dry_runs)
         self._log = RunLog(data.spark, self.output)
         self._run_no = self._log.finished_runs() + 1
@@ -154,25 +161,29 @@ class _Run:
         options = {
             "retry_failed": self._retry_failed,
             "keep_prompts": findings is not None,
+            "is_whole": True,
             "run_no": self._run_no,
         }
 
-        def refresh(kind: str) -> int:
+        def refresh(kind: str) -> None:
             store = summaries.store_of_kind(self._spark, self.output, kind)
             summaries.refresh_summaries(data.page_records, store, prompters[kind], model, **options)
-            return store.latest_version()
 
         # Each kind alone uses up the model's limit on concurrent calls, if it has one.
         at_once = 1 if model.max_concurrent_calls else None
-        notes = {"summary_versions": side_by_side(self._spark, refresh, KINDS, at_once)}
-        rejects = self.table("rejects")
-        if not rejects.exists() or rejects.notes() != notes:
-            stored = summaries.read_all_kinds(self._spark, self.output)
-            rejects.write(summaries.rejected_pages(stored, "kind"), notes)
+        side_by_side(self._spark, refresh, KINDS, at_once)
+        rejected = summaries.rejected_pages(self.stored_summaries(), "kind")
+        update_figures(self.table("rejects"), rejected, [*TRIAL_PAGE, "kind"])
+
+    def stored_summaries(self) -> DataFrame:
+        """The summaries of both kinds, without pages whose records have since been withdrawn."""
+        stored = summaries.read_all_kinds(self._spark, self.output)
+        records = self._data.page_records
+        return summaries.still_recorded(stored, records) if self._is_rerun else stored
 
     def joined_summaries(self) -> DataFrame:
         """Each trial's stored summaries of each kind, as one text."""
-        return reports.join_summaries(summaries.read_all_kinds(self._spark, self.output))
+        return reports.join_summaries(self.stored_summaries())
 
     def write_reports(
         self, table: str, joined: DataFrame, annotate: Step = unchanged, notes: Sequence[str] = ()

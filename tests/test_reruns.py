@@ -108,6 +108,26 @@ def test_any_file_of_a_configuration_counts_but_not_its_layout(spark, source_of,
     assert_rows(summaries.where("page > 1"), rows_of(fresh.where("page > 1")))
 
 
+def test_withdrawn_records_leave_the_reports_and_cost_nothing_if_they_return(
+    spark, source_of, output, calls
+):
+    first, kept, revised = (record(1, page, {"v": n}) for n, page in enumerate([1, 3, 1]))
+    everything = [first, kept, revised, record(1, 4, {"v": 9}), record(2, 1, None)]
+
+    def run(records: list[dict], folder: str | None = output):
+        configs = [one for page in (1, 3, 4) for one in config_folder(page)]
+        source = source_of(page_records=records, config_files=configs, report_styles=[style("a")])
+        return workflow.run_trial_reports(spark, source, folder, calls.model(echoing()))
+
+    whole, fewer = rows_of(run(everything)), rows_of(run([first, kept], None))
+    calls.new()
+    assert_rows(run([first, kept]), fewer)
+    assert ['{"v": 0}' in sent for sent in asked(calls)] == [True]
+    assert StoredTable(spark, f"{output}/rejects").read().where("trial_id = 2").isEmpty()
+    assert_rows(run(everything), whole)
+    assert ['{"v": 2}' in sent for sent in asked(calls)] == [True]
+
+
 def test_new_findings_are_put_before_the_model(spark, output, calls):
     records = frame("page_records", [record(1, 3, {}), record(2, 3, {})])
     for second_gap in (2, 7):
