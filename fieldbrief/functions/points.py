@@ -56,9 +56,17 @@ MEASURES = {
 }
 QUALIFIERS = {
     "not": "not|no|never|without|nothing|neither|nor|failed to|cannot",
-    "maybe": "may|might|could|would|perhaps|possibly|whether|if|rarely|seldom|hardly|almost|nearly",
+    "maybe": "may|might|could|perhaps|possibly",
+    "supposing": "would|whether|if",
+    "rarely": "rarely|seldom",
+    "hardly": "hardly|barely",
+    "almost": "almost|nearly",
 }
 
+# "Better" means "higher" only for these measures. Of moisture or lodging, less is better.
+_MORE_IS_BETTER = ("yield", "stand", "vigor", "biomass")
+_JUDGING = re.compile("improv|better|worse|perform|beat|trail|lag|ahead|behind", re.IGNORECASE)
+
 # Words that carry no point in any report: function words, emphasis, and who reported it and how.
 EMPTY_WORDS = frozenset(
     """a about again also an approximately are around as at be been being brief by came clearly
@@ -82,7 +90,8 @@ _BEING = frozenset("is are was were be been reached remained stayed stood came o
 
 _LEXICON = {**QUALIFIERS, **RELATIONS, **SUBJECTS, **MEASURES}
 _TOKEN = re.compile(
-    r"(?P<figure>(?<![\w.])-?[0-9]++(?:,[0-9]{3})*+(?:\.[0-9]+)?+(?!%\w))|(?P<sign>[%<>])|\b(?:"
+    r"(?P<figure>(?<![\w.])-?[0-9]++(?:,[0-9]{3})*+(?:\.[0-9]+)?+(?!%\w))"
+    r"|(?P<sign>[%<>$€£])|\b(?:"
     + "|".join(f"(?P<{meaning}>{wordings})" for meaning, wordings in _LEXICON.items())
     + r"|(?P<other>\w+))\b",
     re.IGNORECASE,
@@ -179,7 +188,8 @@ def _parts(clause: str) -> list[_Part]:
     parts, gap = [], []
     for token in _TOKEN.finditer(clause):
         word = (token["other"] or "").lower()
-        if word in EMPTY_WORDS or word in DEGREE_WORDS:
+        is_letter_name = token[0] == "A" and bool(parts)
+        if (word in EMPTY_WORDS and not is_letter_name) or word in DEGREE_WORDS:
             gap.append(word)
             continue
         kind = _KINDS.get(token.lastgroup, "phrase")
@@ -228,6 +238,8 @@ def _normal_form(parts: list[_Part]) -> str:
         sides = ([one for one in side if one.kind == "phrase"] for side in (parts[:at], parts[at:]))
         (relation,) = parts[at].words
         arranged = (_compared if relation in _COMPARISONS else _described)(relation, *sides)
+        if arranged and not set(arranged[1][-1:]) & set(_MORE_IS_BETTER):
+            arranged.append(bool(_JUDGING.search(parts[at].tokens[0][0])))
     if arranged is None:
         return str([(part.role, part.words) for part in parts])
 
@@ -244,7 +256,8 @@ def _compared(relation: str, before: list[_Part], after: list[_Part]) -> list:
     """What is compared, then the side that wins and the side that loses."""
     sides = [[word for part in side for word in part.words] for side in (before, after)]
     measures = MEASURES.keys() & {*sides[0], *sides[1]}
-    topic = list(measures) if len(measures) == 1 else []
+    is_means = any(part.role == "by" and measures & set(part.words) for part in before + after)
+    topic = list(measures) if len(measures) == 1 and not is_means else []
     sides = [[word for word in side if word not in topic] for side in sides]
     if relation == "tie":
         return ["tie", topic, sorted(sides)]

@@ -81,5 +81,11 @@ NEW_POINT = [
     ("Yield rose without nitrogen.", "Yield did not rise with nitrogen."),
     ("Rain raised runoff.", "Runoff raised rain."),
     ("In corn, yield rose; in wheat, yield fell.", "In wheat, yield rose; in corn, yield fell."),
+    ("Moisture improved.", "Moisture rose."),
+    ("Lodging was worse than the control.", "Lodging was lower than the control."),
+    ("Alpha with nitrogen beat Beta.", "Alpha beat Beta with nitrogen."),
+    ("Yield rarely rose.", "Yield almost rose."),
+    ("Block A was wet.", "The block was wet."),
+    ("The cost was $5.", "The cost was €5."),
     ("On sandy ground, yield rose.", "On heavy ground, yield rose."),
 ]
