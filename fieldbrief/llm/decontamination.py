@@ -6,8 +6,7 @@ similarity of the shingles of the item and of the passage of the item's length t
 punctuation and spacing are ignored. The corpus is only scanned, never shuffled.
 
 A window is passed over if too few of the shingles around it occur anywhere in the benchmark for
-that verification to succeed. This loses no match, and keeps clean text cheap for a benchmark of any
-size.
+that verification to succeed. This loses no match, and spares most windows of clean text.
 """
 
 import math
