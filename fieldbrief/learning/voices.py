@@ -29,8 +29,9 @@ WORD_CLASSES = {
     "money": r"profit\w*|savings?|save|money|dollars|pocket|value|returns|bottom line|customers?",
     "praise": "amazing|fantastic|incredible|spectacular|phenomenal|stunning|outstanding|exceptional"
     "|impressive|remarkable|superb|superior|compelling|exciting|powerful|winning|wonderful|smart",
-    "absolute": r"guarantee[sd]?|always|never|forever|every(?:where|thing)?|certain|assured|promise"
-    "|(?:zero|no) risk|risk.free|foolproof|sure thing",
+    "absolute": r"guarantee[sd]?|always|never|forever|everywhere|certain|assured|promise"
+    "|(?:every|any) (?:time|acre|farm|grower|soil|year)|(?:zero|no) risk|risk.free|foolproof"
+    "|sure thing",
     "marvel": r"miracle|magic|revolutionary|breakthrough|game.chang\w+|unbeatable|unmatched"
     "|greatest",
     "doubt": "may|might|could|would|perhaps|possibl[ey]|probably|likely|seems?|appears?|suggests?"

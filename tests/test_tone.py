@@ -77,6 +77,11 @@ def test_precision_and_recall_on_reports_that_were_not_learned_from(spark):
     assert len(flagged & faulty) >= 0.75 * len(faulty)
 
 
+def test_sober_reports_of_a_whole_network_are_not_taken_for_hype(spark, typical_source):
+    checked = texts.check_report_tone(spark, typical_source, style="marketing")
+    assert checked.count() > 50 and checked.where("problem = 'overclaiming'").isEmpty()
+
+
 def test_a_team_can_teach_its_own_voice(spark):
     lessons = [("Kaufen Sie jetzt.", "sales"), ("Jetzt kaufen und sparen.", "sales")]
     lessons += [("Der Ertrag war gut.", "plain"), ("Der Boden war nass.", "plain")]
