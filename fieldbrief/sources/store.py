@@ -181,10 +181,10 @@ class KeyedTable(StoredTable):
         enough to broadcast, no other row is shuffled.
         """
         versions, schema = self._parts()
-        as_stored = (F.col(key).cast(schema[key].dataType) for key in self.keys)
-        keys = materialized(wanted.select(*as_stored).distinct())
+        keys = wanted.select(*(F.col(key).cast(schema[key].dataType) for key in self.keys))
         slots = None
         if (finest := max(map(self._bucket_count, versions))) > 1:
+            keys = materialized(keys.distinct())
             slots = [row[0] for row in keys.select(self._bucket(finest)).distinct().collect()]
         nearby = self._scan_buckets(versions, schema, slots)
         return self._latest(nearby.join(keys, self.keys, "semi"), len(versions))
