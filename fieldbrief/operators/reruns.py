@@ -22,8 +22,14 @@ def update_figures(table: StoredTable, computed: DataFrame, keys: Sequence[str])
     stays unless it differs by more than that, so that it never causes a prompt to be paid for
     again.
     """
+    rows = moved_figures(table, computed, keys)
+    return table.read() if rows is None else table.write(rows)
+
+
+def moved_figures(table: StoredTable, computed: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """What :func:`update_figures` would write, or None if it would write nothing."""
     if not table.exists():
-        return table.write(computed)
+        return computed
     old, new = (
         rows.select(*keys, F.struct(*computed.columns).alias(name))
         for name, rows in {"old": table.read(), "new": computed}.items()
@@ -31,9 +37,9 @@ def update_figures(table: StoredTable, computed: DataFrame, keys: Sequence[str])
     is_same = same_but_for_rounding(F.to_json("old"), F.to_json("new"))
     compared = materialized(old.join(new, list(keys), "full").withColumn("is_same", is_same))
     if compared.where("NOT is_same").isEmpty():
-        return table.read()
+        return None
     rows = compared.where("new IS NOT NULL").selectExpr("if(is_same, old, new) AS row")
-    return table.write(rows.select("row.*"))
+    return rows.select("row.*")
 
 
 class RunLog:

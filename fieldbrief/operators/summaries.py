@@ -75,12 +75,7 @@ def refresh_summaries(
     not looked at, so pass all records after an edit. If the load ``is_whole``, its current record
     of a page counts even if a later one was stored.
     """
-    if store.exists():
-        pending = _pending_pages(page_records, store, prompter, retry_failed, is_whole)
-    else:
-        records = current_records(page_records.select(*TRIAL_PAGE, "record_id", "record_json"))
-        is_new = {"earlier": _earlier([]), "outcome": F.lit("inserted")}
-        pending = prompter.gather(records).withColumns(is_new)
+    pending = _pending_pages(page_records, store, prompter, retry_failed, is_whole)
 
     def answer(wave: DataFrame) -> DataFrame:
         answered = _answer(prompter.build(wave), model)
@@ -89,6 +84,15 @@ def refresh_summaries(
     return run_in_waves(pending, answer, store, model, run_no)
 
 
+def prompts_due(
+    page_records: DataFrame, store: KeyedTable, prompter: Prompter, retry_failed: bool = False
+) -> DataFrame:
+    """The prompts that :func:`refresh_summaries` would send for a whole load, and why."""
+    pending = _pending_pages(page_records, store, prompter, retry_failed, is_whole=True)
+    due = prompter.build(pending).where("status = 'ok' AND outcome != 'reused'")
+    return due.select(*TRIAL_PAGE, "outcome", _changed_inputs(), "prompt")
+
+
 def _earlier(stored_columns: Sequence[str]) -> Column:
     """The ``_EARLIER`` columns as a struct, with null for any that the store doesn't have."""
     fields = {
@@ -110,6 +114,11 @@ def _pending_pages(
     Ids and digests tell which pages may be affected. Only their records' texts are fetched, and
     only their prompts are built to see whether they really are.
     """
+    if not store.exists():
+        records = current_records(page_records.select(*TRIAL_PAGE, "record_id", "record_json"))
+        is_new = {"earlier": _earlier([]), "outcome": F.lit("inserted")}
+        return prompter.gather(records).withColumns(is_new)
+
     is_current = F.expr("record_id <=> earlier.record_id")
     is_newer = ~is_current if is_whole else F.expr("nvl(record_id > earlier.record_id, true)")
     is_unanswered = F.expr("earlier.prompt_digest IS NOT NULL AND earlier.status != 'ok'")
@@ -151,6 +160,11 @@ def _edited_inputs() -> Column:
     return F.map_keys(F.map_filter("input_digests", differs))
 
 
+def _changed_inputs() -> Column:
+    names = F.concat_ws(", ", F.when(_record_differs(), "record"), _edited_inputs())
+    return F.when(F.col("outcome") == "updated", names).alias("changed_inputs")
+
+
 def _answer(prompts: DataFrame, model: Model) -> DataFrame:
     is_reused = F.col("outcome") == "reused"
     answered = complete(prompts, F.when(~is_reused, page_request()), model)
@@ -158,7 +172,6 @@ def _answer(prompts: DataFrame, model: Model) -> DataFrame:
         F.when(is_reused, F.col(f"earlier.{name}")).otherwise(F.col(name)).alias(name)
         for name in ("status", "summary", "error")
     )
-    changed = F.concat_ws(", ", F.when(_record_differs(), "record"), _edited_inputs())
     return answered.withColumnRenamed("answer", "summary").select(
         *TRIAL_PAGE,
         "record_id",
@@ -169,7 +182,7 @@ def _answer(prompts: DataFrame, model: Model) -> DataFrame:
         *results,
         "attempts",
         "outcome",
-        F.when(F.col("outcome") == "updated", changed).alias("changed_inputs"),
+        _changed_inputs(),
     )
 
 

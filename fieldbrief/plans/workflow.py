@@ -1,6 +1,7 @@
 """The whole workflow in one job: benchmarks, page summaries, comparisons and final reports."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from fieldbrief.operators.benchmarks import nitrogen_benchmarks
 from fieldbrief.operators.configs import page_configs
 from fieldbrief.operators.grounding import figures_beyond
 from fieldbrief.operators.reports import REPORT
-from fieldbrief.operators.reruns import RunLog, update_figures
+from fieldbrief.operators.reruns import RunLog, moved_figures, update_figures
 from fieldbrief.operators.waves import Step, complete_into, unchanged
 from fieldbrief.plans.findings import page_findings
 from fieldbrief.plans.standings import trial_fact_sheet
@@ -24,6 +25,7 @@ from fieldbrief.sources.store import (
     KeyedTable,
     StoredTable,
     VersionedFolder,
+    materialized,
     path_exists,
     pin_settings,
 )
@@ -50,7 +52,8 @@ def run_trial_reports(
     Running again with the same ``output`` reloads every input and gives what a fresh run would. It
     skips what is finished, and pays only for pages whose record or prompt is new or has changed and
     for the reports that this alters. With ``retry_failed`` it also repeats the calls that failed.
-    :func:`model_calls_by_run` and :func:`work_of_run` tell what each run cost.
+    :func:`preview_rerun` tells what a run would cost, and :func:`model_calls_by_run` and
+    :func:`work_of_run` what it did.
     """
     data = TrialData(spark, source)
     run = _Run("plain", data, output, page_model, report_model, retry_failed)
@@ -102,6 +105,34 @@ def run_grounded_reports(
     return checked.select(*_RESULT, "unsupported")
 
 
+def preview_rerun(
+    spark: SparkSession, source: Source, output: str | None = None, retry_failed: bool = False
+) -> DataFrame:
+    """List the pages that running a workflow into ``output`` again would pay for, and why.
+
+    No model is called, and nothing in ``output`` changes.
+    """
+    data, output = TrialData(spark, source), output or new_folder(spark, "trial-reports")
+
+    def as_rerun(name: str, computed: DataFrame, keys: Sequence[str]) -> DataFrame:
+        table = StoredTable(spark, f"{output}/{name}")
+        rows = moved_figures(table, computed, keys)
+        return table.read() if rows is None else materialized(rows)
+
+    nitrogen, findings = as_rerun("benchmarks", nitrogen_benchmarks(data.plots), COHORT), None
+    if path_exists(spark, f"{output}/findings"):
+        computed = page_findings(spark, source, plot_benchmark=True)
+        findings = as_rerun("findings", computed, TRIAL_PAGE)
+
+    def due(kind: str, prompter: prompts.Prompter) -> DataFrame:
+        store = summaries.store_of_kind(spark, output, kind)
+        pages = summaries.prompts_due(data.page_records, store, prompter, retry_failed)
+        return pages.withColumns({"kind": F.lit(kind), "prompt_chars": F.length("prompt")})
+
+    of_kinds = (due(*one) for one in _prompters(data, nitrogen, findings).items())
+    return reduce(DataFrame.unionByName, of_kinds).drop("prompt")
+
+
 def model_calls_by_run(spark: SparkSession, source: str) -> DataFrame:
     """Count the rows that each run into a workflow's output stored, and the calls that it made."""
     return RunLog(spark, source).model_calls()
@@ -112,6 +143,18 @@ def work_of_run(spark: SparkSession, source: str, run_no: int = 0) -> DataFrame:
     return RunLog(spark, source).work(run_no)
 
 
+def _prompters(
+    data: TrialData, nitrogen: DataFrame, findings: DataFrame | None
+) -> dict[str, prompts.Prompter]:
+    files = benchmark_files.with_computed_nitrogen(data.comparative_files, nitrogen)
+    return {
+        PAGE_KIND: prompts.summary_prompter(page_configs(data.config_files)),
+        COMPARISON_KIND: prompts.comparison_prompter(
+            data.trials, prompts.benchmark_objects(files), data.comparison_templates, findings
+        ),
+    }
+
+
 class _Run:
     """The stages that both kinds of workflow share, and the folder in which they are stored."""
 
@@ -151,13 +194,7 @@ class _Run:
     def summarize_pages(self, nitrogen: DataFrame, findings: DataFrame | None = None) -> None:
         """Bring the summaries of both kinds, and the list of rejected pages, up to date."""
         data, model = self._data, self._page_model
-        files = benchmark_files.with_computed_nitrogen(data.comparative_files, nitrogen)
-        prompters = {
-            PAGE_KIND: prompts.summary_prompter(page_configs(data.config_files)),
-            COMPARISON_KIND: prompts.comparison_prompter(
-                data.trials, prompts.benchmark_objects(files), data.comparison_templates, findings
-            ),
-        }
+        prompters = _prompters(data, nitrogen, findings)
         options = {
             "retry_failed": self._retry_failed,
             "keep_prompts": findings is not None,

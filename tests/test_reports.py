@@ -227,6 +227,7 @@ def test_grounded_reports_get_the_computed_figures_and_may_quote_no_others(
     assert_rows(table("reports").select("trial_id"), [(1,)] * 2)
     assert rows_of(table("held"), "trial_id", "unsupported_figures") == [(2, ["4321"])] * 2
 
+    assert workflow.preview_rerun(spark, two_trials, output).isEmpty()
     assert_rows(run().select("trial_id", "status", "unsupported"), outcomes)
     assert calls.new() == []
 

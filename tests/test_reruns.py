@@ -169,16 +169,18 @@ def test_the_workflow_follows_new_plots_and_styles_and_accounts_for_each_run(
         "comparison_templates": [{"page": 1, "template": "{comparative_data}"}],
     }
 
-    def run(rate: float, brief: str) -> None:
+    def run(rate: float, brief: str) -> list[tuple]:
         plots = [plot(1, **{FULL_RATE_FIELD: rate}), plot(2, state="IA", **{FULL_RATE_FIELD: 150})]
         styles = [style("plain", prompt=brief), style("verdict", "comparison")]
         source = source_of(**fixed, plots=plots, report_styles=styles)
         models = calls.model(echoing(fail_on="hail")), calls.model(digest_context)
+        preview = workflow.preview_rerun(spark, source, output)
+        foreseen = rows_of(preview, "trial_id", "kind", "changed_inputs")
         workflow.run_trial_reports(spark, source, output, *models)
+        return foreseen
 
-    run(170, "Brief.")
-    assert len(calls.new()) == 7
-    run(180, "Be kind.")
+    assert len(run(170, "Brief.")) == 4 and len(calls.new()) == 7
+    assert run(180, "Be kind.") == [(1, "comparison", "benchmark")]
     assert [("180" in sent, "Be kind." in sent) for sent in asked(calls)] == [
         (True, False),
         (False, True),
