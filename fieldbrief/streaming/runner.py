@@ -60,6 +60,11 @@ def read_inbox(
     return reader.parquet(inbox)
 
 
+def stored_table(spark: SparkSession, output: str, keys: Sequence[str]) -> KeyedTable:
+    """The table that :func:`keep_current` keeps at ``output``."""
+    return KeyedTable(spark, f"{output}/table", keys)
+
+
 def keep_current(
     stream: DataFrame,
     output: str,
@@ -72,7 +77,7 @@ def keep_current(
     Starting again with the same ``output`` carries on where the last run stopped. Rows hold whole
     values rather than increments, so a batch that is repeated after a crash changes nothing.
     """
-    table = KeyedTable(stream.sparkSession, f"{output}/table", keys)
+    table = stored_table(stream.sparkSession, output, keys)
     trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
     writer = (
         stream.writeStream.outputMode("update")

@@ -15,7 +15,13 @@ from fieldbrief.operators.summaries import refresh_summaries
 from fieldbrief.operators.texts import is_text_file, text_page
 from fieldbrief.session import checkpointed
 from fieldbrief.sources.store import KeyedTable
-from fieldbrief.streaming.runner import CATCH_UP, LiveTable, StreamOptions, keep_current
+from fieldbrief.streaming.runner import (
+    CATCH_UP,
+    LiveTable,
+    StreamOptions,
+    keep_current,
+    stored_table,
+)
 
 
 def regional_benchmarks(
@@ -53,11 +59,15 @@ def page_comparisons(
     model: Model,
     output: str,
     options: StreamOptions = CATCH_UP,
+    backlog: DataFrame | None = None,
 ) -> LiveTable:
     """Each page's regional comparison, written when its record arrives and when a newer one does.
 
     The stored table is the only state: repeats, older versions and batches replayed after a stop
     are found in it and never reach the model.
+
+    After editing a benchmark or template, start with the records seen so far as the ``backlog``.
+    The pages whose prompt has changed are then compared again before the stream goes on.
     """
     benchmarks = checkpointed(benchmark_objects(comparative_files))
     prompter = comparison_prompter(trials, benchmarks, templates)
@@ -65,6 +75,8 @@ def page_comparisons(
     def compare(table: KeyedTable, batch: DataFrame) -> None:
         refresh_summaries(batch, table, prompter, model)
 
+    if backlog is not None:
+        compare(stored_table(backlog.sparkSession, output, TRIAL_PAGE), backlog)
     return keep_current(page_records, output, TRIAL_PAGE, options, merge=compare)
 
 

@@ -82,6 +82,28 @@ def test_only_the_newest_record_reaches_the_model(catch_up, calls):
     assert after([broken]) == ([("bad_record", None)], 0)
 
 
+def test_a_restart_with_the_backlog_picks_up_an_edited_benchmark(catch_up, calls):
+    records = [make.record(1, page, {}) for page in (3, 4)]
+
+    def run(level: int, *batches: list[dict], **options) -> tuple[list[tuple], int]:
+        files = [make.benchmark_file(3, {"pH": level}), make.benchmark_file(4, {"N": 4})]
+        templates = [{"page": page, "template": "{comparative_data}"} for page in (3, 4)]
+        start = partial(
+            tables.page_comparisons,
+            trials=make.frame("trials", [make.trial(1)]),
+            comparative_files=make.frame("comparative_files", files),
+            templates=make.frame("comparison_templates", templates),
+            model=calls.model(echoing()),
+            **options,
+        )
+        stored = catch_up(start, "page_records", *batches)
+        return sorted(rows_of(stored, "summary")), len(calls.new())
+
+    assert run(7, records) == ([('{"N": 4}',), ('{"pH": 7}',)], 2)
+    backlog = make.frame("page_records", records)
+    assert run(6, backlog=backlog) == ([('{"N": 4}',), ('{"pH": 6}',)], 1)
+
+
 def test_a_folder_is_ready_from_when_its_last_page_was_first_saved(catch_up):
     def saved(page: int | str, day: int, content: str = "text") -> dict:
         return make.saved_file(1, page, content, modified_at=utc(2024, 6, day))
