@@ -15,12 +15,16 @@ def export_batch_requests(
     """Export the final-report ``requests`` as JSON lines with ids, listing those ``over_budget``.
 
     The table ``batch`` remembers what each id stands for, for :func:`load_batch_replies`.
+    Exporting again leaves out the requests whose answers are already stored.
     """
     output, data = output or new_folder(spark, "batch"), TrialData(spark, source)
     joined = reports.join_folders(data.summary_files).where("pages > 0")
     lines = batches.request_lines(reports.with_contexts(joined, data.report_styles), budget_chars)
     batch = StoredTable(spark, f"{output}/batch").write(lines)
-    _write_lines(batch.where("was_sent"), f"{output}/requests")
+    due, store = batch.where("was_sent"), KeyedTable(spark, f"{output}/reports", REPORT)
+    if store.exists():
+        due = due.join(materialized(store.read().select("id")), "id", "anti")
+    _write_lines(due, f"{output}/requests")
     too_long = batch.where("NOT was_sent").select(*REPORT, "context_chars")
     StoredTable(spark, f"{output}/over_budget").write(too_long)
     return batch.drop("line")

@@ -76,5 +76,8 @@ def test_an_answer_to_a_request_that_was_reworded_is_not_used(spark, source_of,
     old_line = lines_by_text(spark, f"{output}/requests")["old"]
     deliver(Path(output, "replies"), [reply(old_line, "A")])
     assert load_batch_replies(spark, output).first().report == "A"
+    export("old")
+    assert lines_by_text(spark, f"{output}/requests") == {}
     export("new")
+    assert list(lines_by_text(spark, f"{output}/requests")) == ["new"]
     assert rows_of(load_batch_replies(spark, output)) == [(1, "plain", 0, "unanswered", None)]
