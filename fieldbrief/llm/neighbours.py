@@ -10,6 +10,7 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
@@ -20,14 +21,13 @@ from fieldbrief.operators.skew import broadcast_if_small
 from fieldbrief.session import task_count
 from fieldbrief.sources.store import materialized
 
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 23
 
 # For each neighbour wanted, so many vectors are scored to set a query's bar.
 _PROMISING_PER_NEIGHBOUR = 4
 _ESTIMATES_AT_ONCE = 1 << 16
 _TILE = ["length", "query_block", "index_block"]
-_PICKS = """length int, query_block int, index_block int, id long, picked array<long>,
-    upper array<double>"""
+_ASKER = [*_TILE, "id", "vector"]
 
 
 @dataclass(frozen=True)
@@ -122,7 +122,11 @@ def nearest_neighbours(
 
 @dataclass(frozen=True)
 class _Search:
-    """The steps of a search. *Picks* list the ids that a query wants from one index block."""
+    """The steps of a search.
+
+    *Picks* list the ids that a query has ``picked`` from one block of the index, and as ``fresh``
+    those that no earlier query of its tile has, so that each vector is fetched once for a tile.
+    """
 
     index: BitIndex
     queries: DataFrame
@@ -132,39 +136,31 @@ class _Search:
     confidence: float
 
     def promising(self) -> DataFrame:
-        """Each query's picks with the highest upper bounds in the whole index."""
+        """Each query's picks with the highest upper bounds, an equal share from every block."""
         wanted = _PROMISING_PER_NEIGHBOUR * self.k + 1
 
-        def highest(upper: np.ndarray, _: pa.RecordBatch) -> np.ndarray:
-            chosen, count = np.zeros(upper.shape, bool), min(wanted, upper.shape[1])
+        def highest(upper: np.ndarray, asking: pa.RecordBatch) -> np.ndarray:
+            share = math.ceil(wanted / asking["index_blocks"][0].as_py())
+            chosen, count = np.zeros(upper.shape, bool), min(share, upper.shape[1])
             np.put_along_axis(chosen, np.argpartition(upper, -count)[:, -count:], True, axis=1)
             return chosen
 
-        picks = self._scan(self.queries, highest)
-        place = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("upper"), "picked"))
-        return (
-            picks.select(*_TILE, "id", F.inline(F.arrays_zip("picked", "upper")))
-            .withColumn("place", place)
-            .filter(F.col("place") <= wanted)
-            .groupBy(*_TILE, "id")
-            .agg(F.collect_list("picked").alias("picked"))
-        )
+        return self._scan(self.queries, highest)
 
     def contenders(self, bars: DataFrame) -> DataFrame:
-        """Each query's picks whose upper bound reaches its ``bar``."""
+        """Each query's picks whose upper bound reaches its ``bar``; without a bar, all do."""
         terms = F.zip_with("vector", "centroid", lambda own, mean: own * mean)
         shift = F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
-        asking = self.queries.join(bars, "id").join(self.index.centroids, "length")
-        asking = asking.withColumn("bar", F.col("bar") - shift).drop("centroid")
-        picks = self._scan(asking, lambda upper, some: upper >= some["bar"].to_numpy()[:, None])
-        return picks.drop("upper")
+        asking = self.queries.join(bars, "id", "left").join(self.index.centroids, "length")
+        bar = F.coalesce(F.col("bar") - shift, F.lit(-math.inf))
+        asking = asking.withColumn("bar", bar).drop("centroid")
+        return self._scan(asking, lambda upper, some: upper >= some["bar"].to_numpy()[:, None])
 
     def rerank(self, picks: DataFrame) -> DataFrame:
         """The exact scores of each query's best ``k`` picks from each block."""
-        k, wanted = self.k, picks.select(*_TILE, F.explode("picked").alias("id")).distinct()
+        k, wanted = self.k, picks.select(*_TILE, F.explode("fresh").alias("id"))
         fetched = self.index.entries.select("id", "vector").join(wanted, "id")
-        asking = picks.join(self.queries.select("id", "vector"), "id")
-        tiles = _by_tile(asking).cogroup(_by_tile(fetched))
+        tiles = _by_tile(picks.drop("fresh")).cogroup(_by_tile(fetched))
         schema = "query_id long, vec_id long, score double"
         return tiles.applyInArrow(lambda left, right: _best_exactly(left, right, k), schema)
 
@@ -175,7 +171,7 @@ class _Search:
         return ranked.filter(F.col("rank") <= self.k).select("query_id", "rank", "vec_id", "score")
 
     def _scan(self, queries: DataFrame, choose: Callable) -> DataFrame:
-        """The picks that ``choose`` marks among the ``upper`` bounds for the offsets."""
+        """The picks that ``choose`` marks among the upper bounds for the offsets."""
         min_bits, seed, confidence = self.index.min_bits, self.index.seed, self.confidence
 
         def scan_tile(tile: tuple, asking: pa.Table, coded: pa.Table) -> pa.Table:
@@ -184,17 +180,17 @@ class _Search:
 
         asking = self._dealt(queries, "query", "index")
         coded = self._dealt(self.codes, "index", "query")
-        picks = asking.cogroup(coded).applyInArrow(scan_tile, _PICKS)
+        schema = f"{asking.select(_ASKER).schema.toDDL()}, picked array<long>, fresh array<long>"
+        picks = _by_tile(asking).cogroup(_by_tile(coded)).applyInArrow(scan_tile, schema)
         return picks.filter(F.size("picked") > 0)
 
-    def _dealt(self, rows: DataFrame, own: str, other: str) -> GroupedData:
+    def _dealt(self, rows: DataFrame, own: str, other: str) -> DataFrame:
         """The rows by tile: each in one block of its own side, with every block of the other."""
         block = F.pmod(F.xxhash64("id"), F.col(f"{own}_blocks")).cast("int")
         partners = F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1))
-        placed = rows.join(self.grid, "length").select(
-            *rows.columns, block.alias(f"{own}_block"), partners.alias(f"{other}_block")
+        return rows.join(self.grid, "length").select(
+            "*", block.alias(f"{own}_block"), partners.alias(f"{other}_block")
         )
-        return _by_tile(placed)
 
 
 def _by_tile(rows: DataFrame) -> GroupedData:
@@ -211,16 +207,16 @@ def _pick(
     codes = np.frombuffer(b"".join(coded["code"].to_pylist()), np.uint8)
     words = code_words(codes.reshape(-1, quantizer.bits // 8))
     margins = confidence * coded["error"].to_numpy()
-    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
     for some in asking.to_batches(_ESTIMATES_AT_ONCE // (len(ids) + 1) + 1) if len(asking) else ():
         directions, lengths = unit_vectors(_matrix(some["vector"]))
         upper = (quantizer.estimate(directions, words, scales) + margins) * lengths[:, None]
         chosen = choose(upper, some)
-        found.append((chosen.sum(axis=1), ids[np.nonzero(chosen)[1]], upper[chosen]))
-    counts, picked, upper = map(np.concatenate, zip(*found))
-    lists = [as_lists(values, bounds_of(counts)) for values in (picked, upper)]
-    names = [*_TILE, "id"]
-    return pa.table([*asking.select(names).columns, *lists], [*names, "picked", "upper"])
+        found.append((chosen.sum(axis=1), ids[np.nonzero(chosen)[1]]))
+    counts, picked = map(np.concatenate, zip(*found))
+    bounds, firsts = bounds_of(counts), np.flatnonzero(~pd.Index(picked).duplicated())
+    lists = [as_lists(picked, bounds), as_lists(picked[firsts], firsts.searchsorted(bounds))]
+    return pa.table([*asking.select(_ASKER).columns, *lists], [*_ASKER, "picked", "fresh"])
 
 
 def _best_exactly(asking: pa.Table, fetched: pa.Table, k: int) -> pa.Table:
