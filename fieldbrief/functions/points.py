@@ -8,10 +8,10 @@ clause whose structure is unclear keeps its order.
 
 import re
 from decimal import Decimal
-from itertools import zip_longest
+from itertools import pairwise, zip_longest
 from typing import NamedTuple
 
-_THAN = r"(?=.*\bthan\b)"
+_THAN = r"(?=.*\b(?:than|compared)\b)"
 
 # Ways to say how something stands or moves. Where several fit, the first counts.
 RELATIONS = {
@@ -37,8 +37,10 @@ RELATIONS = {
 
 # What a finding can be about, and its other names.
 SUBJECTS = {
-    "control": "(?:untreated )?(?:control|check)|untreated(?: plots?| strips?)?|ntc",
-    "region": "(?:regional|state) (?:average|mean|benchmark)|region|peers|average|benchmark",
+    "control": r"(?:untreated )?(?:control|check)(?! (?:an?|the|your)\b)"
+    "|untreated(?: plots?| strips?)?|ntc",
+    "region": "(?:regional|state) (?:average|mean|benchmark)|region|peers|benchmark"
+    "|(?<=above |below | than )average",
     "product": "products?|treatments?",
 }
 MEASURES = {
@@ -55,8 +57,10 @@ MEASURES = {
     "om": "organic matter|om",
 }
 QUALIFIERS = {
-    "not": "not|no|never|without|nothing|neither|nor|failed to|cannot",
-    "maybe": "may|might|could|perhaps|possibly",
+    "not": "not|no|without|nothing|neither|nor|failed to",
+    "never": "never",
+    "cannot": "can ?not",
+    "maybe": "(?-i:may)|might|could|perhaps|possibly",
     "supposing": "would|whether|if",
     "rarely": "rarely|seldom",
     "hardly": "hardly|barely",
@@ -67,31 +71,45 @@ QUALIFIERS = {
 _MORE_IS_BETTER = ("yield", "stand", "vigor", "biomass")
 _JUDGING = re.compile("improv|better|worse|perform|beat|trail|lag|ahead|behind", re.IGNORECASE)
 
-# Words that carry no point in any report: function words, emphasis, and who reported it and how.
+# Who reports a finding, and how. Neither is part of it, but "the crew was late" and "sulfur was not
+# measured" are findings of their own.
+REPORTERS = frozenset("crew data results sheet".split())
+REPORTING_VERBS = frozenset(
+    """entered found listed lists logged measured noted observed recorded reported reports saw seen
+    show showed shows""".split()
+)
+
+# Words that carry no point in any report: function words and emphasis.
 EMPTY_WORDS = frozenset(
-    """a about again also an approximately are around as at be been being brief by came clearly
-    compared crew data did do does entered for found had has have here however in indeed is it its
-    level levels listed lists logged measured notably noted observed of on overall quite reached
-    reading really recorded remained reported reports results roughly saw seen sheet short show
-    showed shows stayed stood summary than that the their there these this to used using very was we
-    were when with""".split()
+    """a about also an approximately are around as at be been being by came clearly compared did do
+    does for had has have here however in indeed is it its levels notably of on overall reached
+    reading remained roughly stayed stood summary than that the their there these this to using was
+    we were when with""".split()
 )
 
 # Words of degree. A statement that leaves one out says the same, but less exactly.
 DEGREE_WORDS = frozenset(
-    "considerably greatly markedly modestly noticeably sharply slightly somewhat strongly".split()
+    """again considerably greatly markedly modestly noticeably quite really sharply slightly
+    somewhat strongly very""".split()
 )
 
-# The role that a preposition gives the phrase or figure after it.
-_ROLES = {"with": "by", "by": "by", "using": "by", "in": "in", "on": "in", "for": "for", "to": "to"}
+# The role that a preposition gives the phrase after it.
+_ROLES = {
+    **dict.fromkeys(["by", "using", "with"], "by"),
+    **dict.fromkeys(["at", "in", "on"], "in"),
+    **{word: word for word in ("around", "for", "to", "when")},
+}
+# After these a figure is a level, a date or a condition, and not the size of a change.
+_FIGURE_ROLES = frozenset("at for in on to using with".split())
 _ARTICLES = frozenset("a an the its their".split())
 _HAVING = frozenset("had has have".split())
-_BEING = frozenset("is are was were be been reached remained stayed stood came of at".split())
+_LINKING = frozenset("is are was were be been reached remained stayed stood came".split())
+_BEING = _LINKING | {"of", "at"}
 
 _LEXICON = {**QUALIFIERS, **RELATIONS, **SUBJECTS, **MEASURES}
 _TOKEN = re.compile(
     r"(?P<figure>(?<![\w.])-?[0-9]++(?:,[0-9]{3})*+(?:\.[0-9]+)?+(?!%\w))"
-    r"|(?P<sign>[%<>$€£])|\b(?:"
+    r"""|(?P<sign>(?<=\w)\+|[^-+\w\s.,;:!?'"‘’“”()\[\]*#`/–—•…])|\b(?:"""
     + "|".join(f"(?P<{meaning}>{wordings})" for meaning, wordings in _LEXICON.items())
     + r"|(?P<other>\w+))\b",
     re.IGNORECASE,
@@ -110,12 +128,15 @@ _OPENING = re.compile(
 )
 _CLAUSE_BREAK = re.compile(r",? (?:and|but|while|whereas|although) |[,;] ", re.IGNORECASE)
 _SPELLED_OUT = {
+    r"an['’]t\b": "annot",
     r"n['’]t\b": " not",
+    r"\b[Ii]n (?:brief|short), ": "",
     r"['’]s\b": "",
     "out-?yield": "yield exceed",
     r"per ?cent\b": "%",
+    r"(?<!\w)[−–](?=[0-9])": "-",
 }
-_ENDING = re.compile(r"(?<=\w{3})(?:ing|ed|(?<!s)e?s|e)$")
+_ENDING = re.compile(r"(?<=\w{3})(?:ed|(?<!s)e?s|e)$")
 
 
 class Point(NamedTuple):
@@ -139,12 +160,20 @@ class _Part(NamedTuple):
 
     @property
     def role(self) -> str:
+        if "compared" in self.gap:
+            return "than"
+        if self.kind == "figure" and (_LINKING | REPORTING_VERBS).isdisjoint(self.gap):
+            return next((word for word in reversed(self.gap) if word in _FIGURE_ROLES), "")
         role = next((_ROLES[word] for word in reversed(self.gap) if word in _ROLES), "")
         return role if self.kind == "phrase" or role == "to" else ""
 
     @property
     def words(self) -> list[str]:
-        return [_meaning(token) for token in self.tokens]
+        """The meaning of each token. A unit's symbol keeps its case, since mg is not Mg."""
+        return [
+            one[0] if self.kind == "figure" and one["other"] and len(one[0]) <= 2 else _meaning(one)
+            for one in self.tokens
+        ]
 
 
 def point_of(statement: str) -> Point:
@@ -184,13 +213,25 @@ def _is_ordinary(part: _Part) -> bool:
     return all(token["other"] and token[0].islower() for token in part.tokens)
 
 
+def _is_empty(token: re.Match, earlier: list[_Part], gap: list[str]) -> bool:
+    """Whether a word says nothing where it stands. Capitals make a name, as of a block or state."""
+    word, clause = (token["other"] or "").lower(), token.string
+    following = _WORD.search(clause, token.end())
+    if word in REPORTERS:
+        return bool(following) and following[0].lower() in REPORTING_VERBS
+    if word in REPORTING_VERBS:
+        return not any(part.kind == "qualifier" for part in earlier)
+    if word == "level":
+        return _LINKING.isdisjoint(gap)
+    is_name = token[0].isupper() and not clause.isupper() and (earlier or len(word) > 1)
+    return word in DEGREE_WORDS or (word in EMPTY_WORDS and not is_name)
+
+
 def _parts(clause: str) -> list[_Part]:
     parts, gap = [], []
     for token in _TOKEN.finditer(clause):
-        word = (token["other"] or "").lower()
-        is_letter_name = token[0] == "A" and bool(parts)
-        if (word in EMPTY_WORDS and not is_letter_name) or word in DEGREE_WORDS:
-            gap.append(word)
+        if _is_empty(token, parts, gap):
+            gap.append(token[0].lower())
             continue
         kind = _KINDS.get(token.lastgroup, "phrase")
         last, links = parts[-1].kind if parts else None, set(gap) - _ARTICLES
@@ -233,6 +274,8 @@ def _normal_form(parts: list[_Part]) -> str:
     arranged = None
     if len(of_kind["figure"]) == 1 and not relations:
         arranged = [words if at == 0 else (role, words) for at, (role, words) in enumerate(phrases)]
+        # Where nothing moves, "pH at 6" only gives the value.
+        of_kind["figure"] = [(role.removeprefix("at"), words) for role, words in of_kind["figure"]]
     elif len(of_kind["figure"]) <= 1 and len(relations) == 1:
         at = [part.kind for part in parts].index("relation")
         sides = ([one for one in side if one.kind == "phrase"] for side in (parts[:at], parts[at:]))
@@ -240,8 +283,10 @@ def _normal_form(parts: list[_Part]) -> str:
         arranged = (_compared if relation in _COMPARISONS else _described)(relation, *sides)
         if arranged and not set(arranged[1][-1:]) & set(_MORE_IS_BETTER):
             arranged.append(bool(_JUDGING.search(parts[at].tokens[0][0])))
+        if relation in _COMPARISONS and not _has_plain_sides(parts):
+            arranged = None
     if arranged is None:
-        return str([(part.role, part.words) for part in parts])
+        return str([_as_written(part, after) for part, after in zip_longest(parts, parts[1:])])
 
     # "Yield rose without nitrogen" denies something else than "yield did not rise with nitrogen".
     qualified = [
@@ -252,13 +297,31 @@ def _normal_form(parts: list[_Part]) -> str:
     return str([sorted(qualified), of_kind["figure"], arranged])
 
 
+def _has_plain_sides(parts: list[_Part]) -> bool:
+    """Whether neither side is a figure ("above 200") or has a qualifier ("corn without sulfur")."""
+    return not any(
+        (part.kind, after.kind) in [("relation", "figure"), ("qualifier", "phrase")]
+        for part, after in pairwise(parts)
+    )
+
+
+def _as_written(part: _Part, after: _Part | None) -> tuple:
+    """A part's role and words. Before an unknown word, as in "lower leaves", no synonym is safe."""
+    is_attribute = part.kind == "relation" and after and not after.gap and _is_ordinary(after)
+    return part.role, "by" in part.gap, part.tokens[0][0].lower() if is_attribute else part.words
+
+
 def _compared(relation: str, before: list[_Part], after: list[_Part]) -> list:
     """What is compared, then the side that wins and the side that loses."""
     sides = [[word for part in side for word in part.words] for side in (before, after)]
     measures = MEASURES.keys() & {*sides[0], *sides[1]}
     is_means = any(part.role == "by" and measures & set(part.words) for part in before + after)
     topic = list(measures) if len(measures) == 1 and not is_means else []
-    sides = [[word for word in side if word not in topic] for side in sides]
+    sides = [
+        [word for word in words if word not in topic]
+        + [part.role for part in side[1:] if part.role and part.words != topic]
+        for words, side in zip(sides, (before, after))
+    ]
     if relation == "tie":
         return ["tie", topic, sorted(sides)]
     return ["differs", topic, sides if relation == "over" else sides[::-1]]

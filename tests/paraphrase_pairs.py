@@ -88,4 +88,44 @@ NEW_POINT = [
     ("Block A was wet.", "The block was wet."),
     ("The cost was $5.", "The cost was €5."),
     ("On sandy ground, yield rose.", "On heavy ground, yield rose."),
+    ("Yield rose by 4 bu/ac.", "Yield was higher at 4 bu/ac."),
+    ("Moisture was lower by 15%.", "Moisture was lower at 15%."),
+    ("Yield was 200 bu/ac above the control.", "Yield was above the control at 200 bu/ac."),
+    ("Yield was above 200.", "Yield was 200 above."),
+    ("Yield rose in 2023.", "Yield rose by 2023."),
+    ("Nitrogen fell for 3 weeks.", "Nitrogen fell in 3 weeks."),
+    ("Yield rose at 150 lb.", "Yield rose by 150 lb."),
+    ("Yield rose with 40 lb.", "Yield rose by 40 lb."),
+    ("Stand was 3 by 4.", "Stand was 3 in 4."),
+    ("Nitrogen is low.", "Nitrogen is very low."),
+    ("Yield fell.", "Yield fell again."),
+    ("The average yield was 200.", "The regional average yield was 200."),
+    ("Check the stand.", "Control the stand."),
+    ("The crew was late.", "The data was late."),
+    ("Sulfur was not measured.", "Sulfur was not found."),
+    ("No nitrogen was used.", "No nitrogen was found."),
+    ("Nitrogen used was 150.", "Nitrogen found was 150."),
+    ("Alpha did not beat the control.", "Alpha never beat the control."),
+    ("Yield changed by 4.", "Yield changed by −4."),
+    ("Yield changed by 4.", "Yield changed by –4."),
+    ("Yield was 4.", "Yield was ±4."),
+    ("Nitrate was ≥ 20.", "Nitrate was ≤ 20."),
+    ("The rate was 5 mg.", "The rate is 5 Mg."),
+    ("Alpha+ beat the control.", "Alpha beat the control."),
+    ("Yield rose in May.", "Yield may rise."),
+    ("Planting was late.", "Plants were late."),
+    ("Yield was high.", "Yield was high in IN."),
+    ("Yield was high in ON.", "Yield was high in IN."),
+    ("Yield was higher compared with Alpha.", "Yield was higher with Alpha."),
+    ("Yield was low compared with the control.", "Yield was low with the control."),
+    ("Nitrate fell at planting.", "Nitrate lowered planting."),
+    ("Lower leaves were yellow.", "Dropped leaves were yellow."),
+    ("Alpha beat the control in two fields.", "Alpha beat the control by two fields."),
+    ("Rain was short in June.", "Rain came in June."),
+    ("There was a frost.", "There was a brief frost."),
+    ("The plants were short.", "The plants were level."),
+    ("Nitrogen was short.", "Nitrogen remained."),
+    ("Alpha did not raise yield.", "Alpha can't raise yield."),
+    ("Corn without nitrogen beat the control.", "Corn beat the control without nitrogen."),
+    ("Alpha was applied with Beta.", "Alpha was applied by Beta."),
 ]
