@@ -21,6 +21,7 @@ from fieldbrief.session import new_folder
 BUCKET_BYTES = 32 * 1024 * 1024
 MAX_BUCKETS = 1 << 16
 
+_DWARFS_AT = 4
 _VERSION = "version"
 _BUCKET = "key_bucket"
 _SUCCESS = "_SUCCESS"
@@ -170,9 +171,19 @@ class KeyedTable(StoredTable):
         return stored
 
     def read(self, version: int | None = None) -> DataFrame:
-        """Each key's latest row as of ``version``, or as it is now."""
+        """Each key's latest row as of ``version``, or as it is now.
+
+        A version that dwarfs all later ones only loses the keys that those have. If Spark measures
+        these to be few enough to broadcast, reading after a small merge shuffles none of its rows.
+        """
         versions, schema = self._parts(version)
-        return self._latest(self._scan_buckets(versions, schema), len(versions))
+        oldest, *later = versions
+        if not later or self._size(oldest) < _DWARFS_AT * sum(map(self._size, later)):
+            return self._latest(self._scan_buckets(versions, schema), len(versions))
+        rows, changes = self._scan_buckets([oldest], schema), self._scan_buckets(later, schema)
+        is_replaced = [rows[key].eqNullSafe(changes[key]) for key in self.keys]
+        unchanged = rows.join(changes, is_replaced, "anti").drop(_VERSION)
+        return unchanged.unionByName(self._latest(changes, len(later)))
 
     def look_up(self, wanted: DataFrame) -> DataFrame:
         """The current rows for the keys in ``wanted``.

@@ -199,6 +199,24 @@ def test_versions_with_different_numbers_of_buckets_read_as_one_table(spark, out
     assert table.look_up(spark.range(0)).isEmpty()
 
 
+@pytest.mark.parametrize("bucket_bytes", [1 << 25, 400_000])
+def test_reading_after_small_merges_does_not_shuffle_the_table(spark, output, bucket_bytes):
+    def rows(start: int, end: int, step: int):
+        values = ["nullif(id, 1) AS id", "sha2(string(id), 0) AS text", f"{step} AS step"]
+        return spark.range(start, end, numPartitions=1).selectExpr(*values)
+
+    table = KeyedTable(spark, output, ["id"], bucket_bytes=bucket_bytes)
+    table.merge(rows(0, 20_000, 0))
+    table.merge(rows(0, 3, 1))
+    assert "Exchange hash" not in table.read()._jdf.queryExecution().executedPlan().toString()
+
+    second = table.latest_version()
+    table.merge(rows(2, 4, 2).union(rows(20_000, 20_001, 2)))
+    changed = [(0, 1), (None, 1), (2, 2), (3, 2), (20_000, 2)]
+    assert_rows(table.read().where("step > 0").select("id", "step"), changed)
+    assert (table.read().count(), table.read(second).count()) == (20_001, 20_000)
+
+
 def test_a_released_scratch_table_takes_nothing_else_with_it(spark):
     kept, released = ScratchTable(spark.range(3)), ScratchTable(spark.range(4))
     files = [Path(name.removeprefix("file:")) for name in released.rows.inputFiles()]
