@@ -117,6 +117,7 @@ def _add_model_options(command: argparse.ArgumentParser, needs_endpoint: bool) -
     model.add_argument("--model-name", help="sent as 'model' with every request")
     model.add_argument("--token-variable", help="the executors' variable that holds the token")
     model.add_argument("--max-concurrent-calls", type=int, help="a limit for the whole cluster")
+    model.add_argument("--revision", help="a new one asks everything again; default: model name")
 
 
 def _model(options: argparse.Namespace, stand_in: Model | None) -> Model:
@@ -125,4 +126,5 @@ def _model(options: argparse.Namespace, stand_in: Model | None) -> Model:
         return stand_in
     sent = {"model": options.model_name} if options.model_name else {}
     clients = [HttpChatClient(url, options.token_variable, sent) for url in options.endpoint]
-    return Model(clients, options.max_concurrent_calls)
+    revision = options.revision or options.model_name or ""
+    return Model(clients, options.max_concurrent_calls, revision=revision)

@@ -33,12 +33,16 @@ class Model:
     core makes one call at a time. A task is given about ``rows_per_task`` rows whatever that limit,
     which bounds the calls that a lost task repeats. ``is_stand_in`` marks a model for dry runs,
     whose stored answers must never be taken for real ones.
+
+    ``revision`` is any name for the model and its settings, of which a client tells nothing. Stored
+    answers of another revision are asked again; a new route or limit under the same one is free.
     """
 
     clients: Sequence[ModelClient]
     max_concurrent_calls: int | None = None
     is_stand_in: bool = False
     rows_per_task: int = 500
+    revision: str = ""
 
     def __post_init__(self) -> None:
         if not self.clients:

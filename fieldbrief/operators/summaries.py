@@ -13,7 +13,7 @@ from fieldbrief.operators.inference import complete
 from fieldbrief.operators.prompts import Prompter, page_request
 from fieldbrief.operators.records import current_records
 from fieldbrief.operators.texts import saved_texts
-from fieldbrief.operators.waves import RunReport, run_in_waves
+from fieldbrief.operators.waves import RunReport, run_in_waves, under_revision
 from fieldbrief.sources.store import KeyedTable, materialized
 
 # What is needed of a stored row to tell whether its answer still holds.
@@ -66,7 +66,8 @@ def refresh_summaries(
 
     What is left to do follows from the store alone, so the same call resumes a stopped run, merges
     a new load, picks up an edit, or does nothing for inputs that it has seen. Each answer is stored
-    with the digests of its record, of its prompt and of that prompt's other inputs.
+    with the digests of its record, of its prompt and of that prompt's other inputs. The revision of
+    the ``model`` counts as one of those.
 
     A page's ``outcome`` is ``inserted`` when it is new, ``updated`` when its record or prompt
     differs, and ``reused``, at no cost, when a later record reads the same. ``changed_inputs``
@@ -75,6 +76,7 @@ def refresh_summaries(
     not looked at, so pass all records after an edit. If the load ``is_whole``, its current record
     of a page counts even if a later one was stored.
     """
+    prompter = _with_revision(prompter, model.revision)
     pending = _pending_pages(page_records, store, prompter, retry_failed, is_whole)
 
     def answer(wave: DataFrame) -> DataFrame:
@@ -85,14 +87,36 @@ def refresh_summaries(
 
 
 def prompts_due(
-    page_records: DataFrame, store: KeyedTable, prompter: Prompter, retry_failed: bool = False
+    page_records: DataFrame,
+    store: KeyedTable,
+    prompter: Prompter,
+    retry_failed: bool = False,
+    revision: str = "",
 ) -> DataFrame:
-    """The prompts that :func:`refresh_summaries` would send for a whole load, and why."""
+    """The prompts that :func:`refresh_summaries` would send for a whole load, and why.
+
+    The model's ``revision`` is by default the one that last wrote to the store.
+    """
+    if not revision and store.exists():
+        revision = store.notes().get("revision", "")
+    prompter = _with_revision(prompter, revision)
     pending = _pending_pages(page_records, store, prompter, retry_failed, is_whole=True)
     due = prompter.build(pending).where("status = 'ok' AND outcome != 'reused'")
     return due.select(*TRIAL_PAGE, "outcome", _changed_inputs(), "prompt")
 
 
+def _with_revision(prompter: Prompter, revision: str) -> Prompter:
+    """The same prompts, with the model's revision as one more input of each."""
+    model = F.create_map(F.lit("model"), F.lit(revision or None).cast("string"))
+    inputs = {"input_digests": F.map_concat("input_digests", model)}
+    digests = {**inputs, "prompt_digest": under_revision(F.col("prompt_digest"), revision)}
+    return Prompter(
+        gather=prompter.gather,
+        fingerprint=lambda pages: prompter.fingerprint(pages).withColumns(inputs),
+        build=lambda records: prompter.build(records).withColumns(digests),
+    )
+
+
 def _earlier(stored_columns: Sequence[str]) -> Column:
     """The ``_EARLIER`` columns as a struct, with null for any that the store doesn't have."""
     fields = {

@@ -36,6 +36,11 @@ def unchanged(rows: DataFrame) -> DataFrame:
     return rows
 
 
+def under_revision(digest: Column, revision: str) -> Column:
+    """The digest of a request as put to that revision of a model. Null stays null."""
+    return F.sha2(F.concat(digest, F.lit(revision)), 256) if revision else digest
+
+
 def run_in_waves(
     pending: DataFrame, answer: Step, store: KeyedTable, model: Model, run_no: int | None = None
 ) -> RunReport:
@@ -52,7 +57,7 @@ def run_in_waves(
     if size or not store.exists():
         for wave in _waves(pending, store.keys, math.ceil(size / (tasks * model.rows_per_task))):
             answered = answer(wave.repartition(tasks)).withColumn("run_no", F.lit(run_no))
-            merged = store.merge(answered, notes={"run_no": run_no})
+            merged = store.merge(answered, notes={"run_no": run_no, "revision": model.revision})
             rows, calls = merged.agg(F.count("*"), F.sum("attempts")).first()
             rows_stored, model_calls = rows_stored + rows, model_calls + (calls or 0)
     report = RunReport(run_no, rows_stored, model_calls)
@@ -76,7 +81,7 @@ def complete_into(
 
     The store keeps its keys, the ``carried`` columns and a digest of each request. Running again
     therefore resumes a stopped run, and pays only for requests that are new or have changed or,
-    with ``retry_failed``, went unanswered.
+    with ``retry_failed``, went unanswered. Another revision of the model changes them all.
     """
     results = ["status", answer_as, "backend", "error"]
 
@@ -85,7 +90,7 @@ def complete_into(
         status = F.col("status") if "status" in some.columns else F.lit("ok")
         asked = some.select(*store.keys, *carried, status.alias("status"), request.alias("request"))
         digest = F.sha2(F.array_join("request.messages.content", "\0"), 256)
-        return asked.withColumn("request_digest", digest)
+        return asked.withColumn("request_digest", under_revision(digest, model.revision))
 
     def answer(requests: DataFrame) -> DataFrame:
         answered = complete(requests, F.col("request"), model)

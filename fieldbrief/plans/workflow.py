@@ -106,11 +106,16 @@ def run_grounded_reports(
 
 
 def preview_rerun(
-    spark: SparkSession, source: Source, output: str | None = None, retry_failed: bool = False
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    retry_failed: bool = False,
+    revision: str = "",
 ) -> DataFrame:
     """List the pages that running a workflow into ``output`` again would pay for, and why.
 
-    No model is called, and nothing in ``output`` changes.
+    Give a ``revision`` to see what changing the page model would cost. No model is called, and
+    nothing in ``output`` changes.
     """
     data, output = TrialData(spark, source), output or new_folder(spark, "trial-reports")
 
@@ -126,7 +131,7 @@ def preview_rerun(
 
     def due(kind: str, prompter: prompts.Prompter) -> DataFrame:
         store = summaries.store_of_kind(spark, output, kind)
-        pages = summaries.prompts_due(data.page_records, store, prompter, retry_failed)
+        pages = summaries.prompts_due(data.page_records, store, prompter, retry_failed, revision)
         return pages.withColumns({"kind": F.lit(kind), "prompt_chars": F.length("prompt")})
 
     of_kinds = (due(*one) for one in _prompters(data, nitrogen, findings).items())

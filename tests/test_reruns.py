@@ -204,3 +204,28 @@ def test_the_workflow_follows_new_plots_and_styles_and_accounts_for_each_run(
     assert (2, "plain", 1, 1, False) in rows_of(workflow.work_of_run(spark, output, 1), *work)
     with pytest.raises(ValueError, match="2 finished runs"):
         workflow.work_of_run(spark, output, 3)
+
+
+def test_another_revision_of_a_model_answers_anew_and_the_same_one_does_not(
+    spark, source_of, output, calls
+):
+    source = source_of(
+        trials=[trial(1)],
+        page_records=[record(1, 1, {"a": 1}), record(1, 3, {"b": 2})],
+        config_files=config_folder(1),
+        report_styles=[style("briefing")],
+    )
+
+    def run(page_revision: str, report_revision: str) -> int:
+        page_model = Model([calls.watch(echoing())], revision=page_revision)
+        report_model = Model([calls.watch(echoing())], revision=report_revision)
+        reports = workflow.run_trial_reports(spark, source, output, page_model, report_model)
+        assert rows_of(reports, "status") == [("ok",)]
+        return len(calls.new())
+
+    assert run("small", "small") == 2
+    assert workflow.preview_rerun(spark, source, output).isEmpty()
+    due = workflow.preview_rerun(spark, source, output, revision="large")
+    assert rows_of(due, "page", "changed_inputs") == [(1, "model")]
+    assert run("large", "small") == 1
+    assert run("large", "large") == 1
