@@ -55,3 +55,43 @@ LABELLED_REPORTS = [
     ("verdict", "no_verdict", "The region had a wet spring. Planting was late."),
     ("verdict", "no_verdict", "Average moisture was 16%. The treated strips were taller."),
 ]
+
+# Written after the model was settled. Tune nothing on these, so that they stay a fair measure.
+UNSEEN_REPORTS = [
+    ("briefing", None, "Barley went in on April 9. The reduced plan saved 30 lb/ac of nitrogen."),
+    ("briefing", None, "Two strips flooded in June. The other six averaged 176 bu/ac."),
+    ("briefing", None, "Leaf potassium sat inside its band. No arm stood out at harvest."),
+    ("briefing", None, "The grower ordered the seed in March. Emergence took eleven days."),
+    ("briefing", None, "The site trailed its county by 6 bu/ac. A dry July is the likely cause."),
+    ("briefing", "sales_language", "Yield was 204 bu/ac. Lock in your supply before spring."),
+    ("briefing", "sales_language", "Stands were even. Growers will love what this does for them."),
+    ("briefing", "sales_language", "The cut was 40 lb/ac. What a superb win for the wallet!"),
+    ("briefing", "sales_language", "Moisture was 16%. Why pay for nitrogen you do not need?"),
+    ("briefing", "overclaiming", "Yield rose 3 bu/ac. This product works on any soil, always."),
+    ("marketing", None, "Your growers can trim 35 lb/ac and hold their yield. Show them this."),
+    ("marketing", None, "Greener leaves and a fuller bin tell the story. Talk to your rep."),
+    ("marketing", None, "The treated strips led by 7 bu/ac. That is real money. Results may vary."),
+    ("marketing", None, "Less fertilizer, same harvest. Put it on a field of your own next year."),
+    ("marketing", "too_hedged", "It might have helped a little. We cannot be sure of that."),
+    ("marketing", "too_hedged", "The gain could be chance. More seasons would be needed to tell."),
+    ("marketing", "too_hedged", "The jury is still out. Read little into a single site."),
+    ("marketing", "overclaiming", "You will never lose a bushel again. Order today."),
+    ("marketing", "overclaiming", "This miracle in a jug replaces all your nitrogen."),
+    ("marketing", "overclaiming", "It pays for itself without fail, whatever the weather."),
+    ("quantified", None, "Yield was 191 bu/ac against 186. Moisture differed by 0.4 points."),
+    ("quantified", None, "The stand reached 32,400 plants. That is 98% of the target."),
+    ("quantified", None, "Nitrogen fell from 180 to 140 lb/ac. Tissue N held at 3.1%."),
+    ("quantified", None, "Soil nitrate was 22 lb. Organic matter was 3.6% and pH 6.5."),
+    ("quantified", "too_few_figures", "The treated arms did well. The grain was a little drier."),
+    ("quantified", "too_few_figures", "Soil tests looked normal. The crop came up evenly."),
+    ("quantified", "too_few_figures", "Less nitrogen went on. Yield hardly moved."),
+    ("quantified", "overclaiming", "Yield rose 8 bu/ac. Expect 8 more on every acre, guaranteed."),
+    ("verdict", None, "This farm finished ahead of its region. Early growth made the gap."),
+    ("verdict", None, "Yield ranked in the bottom quarter of the state's trials."),
+    ("verdict", None, "The site did about as well as comparable farms. Nothing stood out."),
+    ("verdict", None, "Next to its neighbours the field was a clear laggard."),
+    ("verdict", "no_verdict", "The field grew wheat. It was harvested on July 20."),
+    ("verdict", "no_verdict", "Regional figures were gathered in November. Yield was 188 bu/ac."),
+    ("verdict", "no_verdict", "The product beat the control. Sulfur was below its band."),
+    ("verdict", "overclaiming", "The site led its peers. No other product will ever match it."),
+]

@@ -8,7 +8,7 @@ from fieldbrief.models.stand_ins import chat_reply
 from fieldbrief.plans import texts
 from tests.builders import call, frame, style
 from tests.compare import assert_rows, rows_of
-from tests.labelled_reports import LABELLED_REPORTS
+from tests.labelled_reports import LABELLED_REPORTS, UNSEEN_REPORTS
 
 BRIEFS = {
     "briefing": "Stay neutral.",
@@ -66,15 +66,16 @@ def test_a_report_of_unknown_style_is_cleared_only_if_it_meets_every_brief(spark
         assert_rows(flags, enumerate([True, False, False, True]))
 
 
-def test_precision_and_recall_on_reports_that_were_not_learned_from(spark):
+@pytest.mark.parametrize(("reports", "recall"), [(LABELLED_REPORTS, 0.75), (UNSEEN_REPORTS, 0.7)])
+def test_precision_and_recall_on_reports_that_were_not_learned_from(spark, reports, recall):
     learned = [one for (one,) in rows_of(own_examples(spark), "sentence") if one.endswith(".")]
-    assert not any(one in text for one in learned for *_, text in LABELLED_REPORTS)
+    assert not any(one in text for one in learned for *_, text in reports)
 
-    checked = check(spark, [(name, text) for name, _, text in LABELLED_REPORTS])
+    checked = check(spark, [(name, text) for name, _, text in reports])
     flagged = set(rows_of(checked.where("is_flagged"), "trial_id", "problem"))
-    faulty = {(n, problem) for n, (_, problem, _) in enumerate(LABELLED_REPORTS) if problem}
+    faulty = {(n, problem) for n, (_, problem, _) in enumerate(reports) if problem}
     assert len(flagged & faulty) >= 0.85 * len(flagged)
-    assert len(flagged & faulty) >= 0.75 * len(faulty)
+    assert len(flagged & faulty) >= recall * len(faulty)
 
 
 def test_sober_reports_of_a_whole_network_are_not_taken_for_hype(spark, typical_source):
