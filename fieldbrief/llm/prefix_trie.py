@@ -54,11 +54,16 @@ class PrefixTrie:
     ``ends`` lists the ``conv_ids`` that end at a node, ascending, in numbered ``part``s of at most
     ``IDS_PER_PART``. ``sequences`` has the nodes where any end, their number as ``weight``, and
     ``is_leaf``; training on the leaves alone covers every turn of every conversation.
+
+    ``losses`` says how to weigh those turns. Each node but the root is scored once, as the ``turn``
+    at its ``depth`` in the smallest leaf ``conv_id`` below it, and its ``weight`` is its number of
+    members. A leaf's other turns are only context. The loss then equals that of all conversations.
     """
 
     nodes: DataFrame
     ends: DataFrame
     sequences: DataFrame
+    losses: DataFrame
 
 
 def build_prefix_trie(
@@ -101,8 +106,9 @@ def build_prefix_trie(
 
     children = proper_prefixes.groupBy(_PREFIX).agg(F.sum("count").alias("n_children"))
     parents = proper_prefixes.join(skeleton, _PREFIX).select(*_PREFIX, "salt", "conv_id")
+    prefixes = _prefixes(paths, described, max_group_rows)
     nodes = (
-        _sum_prefixes(_prefixes(paths, described, max_group_rows))
+        _sum_prefixes(prefixes)
         .join(children, _PREFIX, "left")
         .select("*", _salt())
         .join(parents.toDF(*_PARENT, "salt", "parent_conv_id"), [*_PARENT, "salt"], "left")
@@ -114,6 +120,7 @@ def build_prefix_trie(
         nodes.select(*NODE, "parent_conv_id", *figures),
         end_lists.join(names, _PREFIX).select(*NODE, "part", "conv_ids"),
         described.drop("conv_id").join(names, _PREFIX).select(*NODE, "weight", "is_leaf"),
+        _losses(prefixes),
     )
 
 
@@ -262,5 +269,15 @@ def _sum_prefixes(prefixes: DataFrame) -> DataFrame:
     )
 
 
+def _losses(prefixes: DataFrame) -> DataFrame:
+    leaf = F.when(F.col("is_leaf"), F.col("conv_id"))
+    nodes = prefixes.where("depth > 0").groupBy(*_PREFIX, "depth")
+    return nodes.agg(
+        F.min(leaf).alias("conv_id"),
+        F.min_by("turn", leaf).alias("turn"),
+        F.sum("weight").alias("weight"),
+    ).select(*NODE, "turn", "weight")
+
+
 def _salt() -> Column:
     return F.pmod(F.col(_PREFIX[0]), F.lit(_SIBLING_SALTS)).alias("salt")

@@ -3,7 +3,7 @@
 import hashlib
 import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ def digest_of(conv_ids) -> str:
     return hashlib.sha256(",".join(map(str, sorted(conv_ids))).encode()).hexdigest()
 
 
-def plain_trie(rows: list[tuple], more_ids=()) -> list[tuple]:
+def conversations_of(rows: list[tuple], more_ids=()) -> dict[int, tuple]:
     def order(row: tuple) -> tuple:
         text_digest = hashlib.sha256((row[3] or "").encode()).digest()
         return row[1] is not None, row[1] or 0, row[2] or "", text_digest
@@ -28,8 +28,11 @@ def plain_trie(rows: list[tuple], more_ids=()) -> list[tuple]:
     for conv_id, _, role, text in sorted(rows, key=order):
         conversations[conv_id] += ((role or "", text or ""),)
     conversations.pop(None, None)
+    return conversations
+
 
-    members = defaultdict(list)
+def plain_trie(rows: list[tuple], more_ids=()) -> list[tuple]:
+    conversations, members = conversations_of(rows, more_ids), defaultdict(list)
     for conv_id, turns in conversations.items():
         for depth in range(len(turns) + 1):
             members[turns[:depth]].append(conv_id)
@@ -90,6 +93,7 @@ def test_a_small_trie_by_hand(spark):
     )
     assert_rows(trie.sequences, [(3, 2, 1, False), (5, 3, 2, True), (9, 2, 1, True)])
     assert_rows(trie.ends, [(3, 2, 0, [3]), (5, 3, 0, [5, 7]), (9, 2, 0, [9])])
+    assert_rows(trie.losses, [(5, 1, 0, 4), (5, 2, 1, 3), (5, 3, 2, 2), (9, 2, 1, 1)])
 
 
 @pytest.mark.parametrize("max_group_rows", [1_000, 4, 1])
@@ -101,6 +105,15 @@ def test_tangled_conversations_give_the_plain_trie_in_stretches_of_any_size(spar
     trie = build_prefix_trie(turns, conv_ids, max_group_rows=max_group_rows)
     assert_rows(with_end_digests(trie).drop("turn"), plain_trie(rows, more_ids))
 
+    whole = conversations_of(rows)
+    openings = Counter(one[: at + 1] for one in whole.values() for at in range(len(one)))
+    losses = trie.losses.collect()
+    assert sorted((whole[one.conv_id][: one.depth], one.weight) for one in losses) == sorted(
+        openings.items()
+    )
+    leaves = trie.sequences.where("is_leaf").collect()
+    assert {one.conv_id for one in losses} == {one.conv_id for one in leaves}
+
 
 def test_order_and_the_border_between_role_and_text_matter(spark):
     rows = [(1, 0, "a", "x"), (1, 1, "a", "y"), (2, 0, "a", "y"), (2, 1, "a", "x")]
