@@ -6,7 +6,8 @@ gives the lowest filled bucket by one find-first-set for each level. Nothing is
 removed: an entry that a neighbouring merge has spoilt is skipped when its bucket comes up. A
 pre-token of n bytes makes at most 3n entries, where rescanning for the best pair takes n * n steps.
 
-Many pre-tokens share one queue, so that a whole bucket is merged by a few array operations.
+Many pre-tokens share one queue, so that a whole bucket is merged by a few array operations. Those
+take many times the room of their entries, so a very full bucket is merged in parts, from the left.
 """
 
 from collections.abc import Mapping, Sequence
@@ -17,6 +18,7 @@ import numpy as np
 from fieldbrief.llm.arrays import distinct_values
 
 NO_RANK = np.iinfo(np.int32).max
+ENTRIES_AT_ONCE = 1 << 18
 
 _WORD_BITS = 64
 _NO_TOKEN = -1
@@ -41,7 +43,7 @@ class RankQueue:
         if not len(ranked):
             return
         order = ranked[ranks[ranked].argsort()]
-        ranks, positions = ranks[order], positions[order]
+        ranks, positions = ranks[order], positions[order].astype(np.int32)
         cuts = np.flatnonzero(ranks[1:] != ranks[:-1]) + 1
         for start, end in pairwise([0, *cuts.tolist(), len(ranks)]):
             self._add(int(ranks[start]), positions[start:end])
@@ -68,6 +70,22 @@ class RankQueue:
             level[index] |= 1 << bit
 
 
+class _Chain:
+    """Tokens linked both ways over their byte positions, with the rank of the pair each begins.
+
+    One more slot, which holds no token, is the neighbour of every pre-token's two ends.
+    """
+
+    def __init__(self, tokens: np.ndarray, bounds: np.ndarray):
+        outside = len(tokens)
+        self.bounds = bounds
+        self.tokens = np.append(tokens, np.int32(_NO_TOKEN))
+        self.ranks = np.full(outside + 1, NO_RANK, np.int32)
+        self.preceding = np.arange(-1, outside, dtype=np.int32)
+        self.following = np.arange(1, outside + 2, dtype=np.int32)
+        self.preceding[bounds], self.following[bounds - 1] = outside, outside
+
+
 class RankedMerges:
     """Which pairs of tokens merge, in which order, and into what.
 
@@ -81,7 +99,7 @@ class RankedMerges:
         pair_ranks: Mapping[tuple[int, int], int],
         merged_ids: Sequence[int],
     ):
-        self._byte_ids = np.array(byte_ids, np.int64)
+        self._byte_ids = np.array(byte_ids, np.int32)
         self._merged_ids = np.array(merged_ids, np.int64)
         entries = sorted((left << 32 | right, rank) for (left, right), rank in pair_ranks.items())
         entries.append((np.iinfo(np.int64).max, NO_RANK))
@@ -94,54 +112,59 @@ class RankedMerges:
 
         Within each pre-token the pair of lowest rank merges first, and of equal ones the leftmost.
         """
-        # One more slot, which holds no token, is the neighbour of every pre-token's two ends.
-        outside = len(data)
-        positions = np.arange(outside + 1)
-        tokens = np.append(self._byte_ids[data], _NO_TOKEN)
-        preceding, following = positions - 1, positions + 1
-        preceding[bounds], following[bounds - 1] = outside, outside
-        ranks = np.full(outside + 1, NO_RANK, np.int32)
-        ranks[: max(outside - 1, 0)] = self._byte_pair_ranks[data[:-1], data[1:]]
-        ranks[bounds - 1] = NO_RANK
-
+        chain = _Chain(self._byte_ids[data], bounds)
+        chain.ranks[: max(len(data) - 1, 0)] = self._byte_pair_ranks[data[:-1], data[1:]]
+        chain.ranks[bounds - 1] = NO_RANK
         queue = RankQueue(len(self._merged_ids))
-        queue.push(ranks, positions)
+        for start in range(0, len(data), ENTRIES_AT_ONCE):
+            positions = np.arange(start, min(start + ENTRIES_AT_ONCE, len(data)))
+            queue.push(chain.ranks[positions], positions)
+
         while queue:
-            rank, entries = queue.pop()
-            entries = entries[ranks[entries] == rank]
-            if not len(entries):
-                continue
-            merged = self._merged_ids[rank]
-            at = _without_overlaps(entries, following)
-            before, after = preceding[at], following[following[at]]
-            left = tokens[before]
-            adjoining = np.flatnonzero(after[:-1] == at[1:]) + 1
-            before[adjoining], left[adjoining] = at[adjoining - 1], merged
-            left_ranks = self._rank_of(left, merged)
-            right_ranks = self._rank_of(merged, tokens[after])
-
-            # No trained vocabulary lets a merge make a pair of lower rank, but a hand-made one may.
-            # That pair then goes first, and the rest of its pre-token waits.
-            undercuts = np.minimum(left_ranks, right_ranks) < rank
-            if undercuts.any():
-                waiting = entries[_come_after(entries, at[undercuts], bounds)]
-                queue.push(ranks[waiting], waiting)
-                due = ~np.isin(at, waiting)
-                at, before, after = at[due], before[due], after[due]
-                left_ranks, right_ranks = left_ranks[due], right_ranks[due]
-
-            absorbed = following[at]
-            tokens[absorbed], ranks[absorbed] = _NO_TOKEN, NO_RANK
-            tokens[at], following[at], preceding[after] = merged, after, at
-            ranks[at], ranks[before] = right_ranks, left_ranks
-            changed = np.concatenate([before, at])
-            queue.push(ranks[changed], changed)
-
-        starts = np.flatnonzero(tokens != _NO_TOKEN)
-        return tokens[starts].astype(np.int32), starts.searchsorted(bounds)
+            rank, bucket = queue.pop()
+            for start in range(0, len(bucket), ENTRIES_AT_ONCE):
+                entries = bucket[start : start + ENTRIES_AT_ONCE].astype(np.intp)
+                entries = entries[chain.ranks[entries] == rank]
+                if len(entries) and not self._merge(chain, queue, rank, entries):
+                    rest = bucket[start + ENTRIES_AT_ONCE :]
+                    queue.push(chain.ranks[rest], rest)
+                    break
+
+        starts = np.flatnonzero(chain.tokens != _NO_TOKEN)
+        return chain.tokens[starts], starts.searchsorted(bounds)
+
+    def _merge(self, chain: _Chain, queue: RankQueue, rank: int, entries: np.ndarray) -> bool:
+        """Merge the pairs at ``entries``, queue the new ones, and say if ``rank`` is still due."""
+        tokens, ranks, following = chain.tokens, chain.ranks, chain.following
+        merged = self._merged_ids[rank]
+        at = _without_overlaps(entries, following)
+        before, after = chain.preceding[at], following.take(following[at])
+        left = tokens.take(before)
+        adjoining = np.flatnonzero(after[:-1] == at[1:]) + 1
+        before[adjoining], left[adjoining] = at[adjoining - 1], merged
+        left_ranks = self._rank_of(left, merged)
+        right_ranks = self._rank_of(merged, tokens.take(after))
+
+        # No trained vocabulary lets a merge make a pair of lower rank, but a hand-made one may.
+        # That pair then goes first, and the rest of its pre-token waits.
+        undercuts = at[np.minimum(left_ranks, right_ranks) < rank]
+        if len(undercuts):
+            waiting = entries[_come_after(entries, undercuts, chain.bounds)]
+            queue.push(ranks[waiting], waiting)
+            due = ~np.isin(at, waiting)
+            at, before, after = at[due], before[due], after[due]
+            left_ranks, right_ranks = left_ranks[due], right_ranks[due]
+
+        absorbed = following[at].astype(np.intp)
+        tokens[absorbed], ranks[absorbed] = _NO_TOKEN, NO_RANK
+        tokens[at], following[at], chain.preceding[after] = merged, after, at
+        ranks[at], ranks[before] = right_ranks, left_ranks
+        changed = np.concatenate([before, at])
+        queue.push(ranks[changed], changed)
+        return not len(undercuts)
 
     def _rank_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        pairs = left << 32 | right
+        pairs = left.astype(np.int64) << 32 | right
         slots = self._pairs.searchsorted(pairs)
         return np.where(self._pairs[slots] == pairs, self._ranks[slots], NO_RANK)
 

@@ -5,7 +5,9 @@ import hashlib
 import random
 import struct
 import sys
+import tracemalloc
 from pathlib import Path
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +17,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from fieldbrief.llm import byte_tokenization, queries
+from fieldbrief.llm import byte_tokenization, queries, rank_queue
 from fieldbrief.llm.byte_code import (
     SPLIT_PATTERN,
     code_from_ranks,
@@ -101,14 +103,16 @@ def test_the_queue_gives_buckets_from_the_lowest_rank_up(n_ranks):
         assert bool(queue) == bool(waiting)
 
 
+@pytest.mark.parametrize("at_once", [1, 3, rank_queue.ENTRIES_AT_ONCE])
 @settings(max_examples=150, deadline=None)
 @given(
     st.lists(st.text("abc", min_size=2, max_size=5), max_size=25, unique=True),
     st.lists(st.text("abc", max_size=40), min_size=1, max_size=6),
 )
-def test_ranks_in_any_order_merge_as_by_rescanning(tokens, texts):
+def test_ranks_in_any_order_merge_as_by_rescanning(at_once, tokens, texts):
     ranks = SINGLE_BYTES | {token.encode(): 300 + at for at, token in enumerate(tokens)}
-    encoded = code_from_ranks(ranks, r"(?s).+").encode(pa.array(texts))
+    with patch.object(rank_queue, "ENTRIES_AT_ONCE", at_once):
+        encoded = code_from_ranks(ranks, r"(?s).+").encode(pa.array(texts))
     assert encoded.to_pylist() == [merge_by_rescanning(text.encode(), ranks) for text in texts]
 
 
@@ -140,6 +144,18 @@ def test_pre_tokens_and_texts_may_be_very_long(code):
     assert code.encode(pa.array(texts)).to_pylist() == native().encode_ordinary_batch(texts)
 
 
+def test_a_long_pre_token_takes_a_few_words_of_memory_for_each_byte(code):
+    size = 1 << 22
+    texts = pa.array(["a" * size])
+    tracemalloc.start()
+    try:
+        ids = code.encode(texts)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 48 * size and code.spellings.join(ids) == texts.cast(pa.binary())
+
+
 def test_unfit_vocabularies_are_refused():
     with pytest.raises(ValueError, match="no token for the byte"):
         code_from_ranks({b"a": 0})
