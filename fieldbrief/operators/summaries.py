@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldbrief.domain import KINDS, REPORT_PAGES, TRIAL_PAGE
-from fieldbrief.functions.columns import record
+from fieldbrief.functions.columns import explode_if_present, record
 from fieldbrief.models import Model
 from fieldbrief.operators.inference import complete
 from fieldbrief.operators.prompts import Prompter, page_request
@@ -169,8 +169,8 @@ def _pending_pages(
         .when(still_holds & ~_record_differs(), "reused")
         .otherwise("updated")
     )
-    due = prompter.build(records).where(is_newer | ~still_holds)
-    return materialized(due.select(*records.columns, outcome.alias("outcome")))
+    if_due = explode_if_present(F.when(is_newer | ~still_holds, outcome))
+    return materialized(prompter.build(records).select(*records.columns, if_due.alias("outcome")))
 
 
 def _record_differs() -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fieldbrief.cli import find_jobs
 from fieldbrief.models.stand_ins import CONDENSING_MODEL
-from fieldbrief.operators import texts
+from fieldbrief.operators import summaries, texts
 from fieldbrief.operators.condense import condense
 from fieldbrief.operators.packing import number_batches
 from fieldbrief.operators.skew import broadcast_if_small, join_groups, number_rows
@@ -24,7 +24,7 @@ from fieldbrief.plans import (
 from fieldbrief.plans.sql import sql_for
 from fieldbrief.sources.store import KeyedTable
 from fieldbrief.sources.tables import TrialData
-from tests.builders import frame, saved_file
+from tests.builders import benchmark_file, frame, record, saved_file, trial
 from tests.compare import assert_matches_sql, rows_of
 
 ARITHMETIC_JOBS = [
@@ -132,6 +132,25 @@ def test_prompts_are_built_after_the_last_shuffle(spark, typical_source, as_if_l
     assert plans[1].count("summary_files.parquet") == 1
 
 
+def test_a_rerun_parses_a_record_once_to_see_if_it_is_due(spark, source_of, output, monkeypatch):
+    source = source_of(
+        trials=[trial(1)],
+        page_records=[record(1, 3, {"a": 1, "b": 2})],
+        comparison_templates=[{"page": 3, "template": "{trial_data}", "dropped_keys": ["a"]}],
+        comparative_files=[benchmark_file(3, {"a": 1})],
+    )
+    plans, materialized = [], summaries.materialized
+
+    def watched(rows: DataFrame) -> DataFrame:
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return materialized(rows)
+
+    pages.compare_pages(spark, source, output)
+    monkeypatch.setattr(summaries, "materialized", watched)
+    pages.compare_pages(spark, source, output)
+    assert "".join(plans).count("from_json(ArrayType") == 1
+
+
 def test_a_hot_group_is_spread_over_the_join(spark, as_if_large):
     members = spark.range(4_000).selectExpr("id AS trial_id", "if(id < 0, 'IA', 'MN') AS state")
     joined = join_groups(members, members.groupBy("state").count(), ["state"])
