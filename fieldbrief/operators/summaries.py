@@ -1,7 +1,7 @@
 """Asking for page summaries, and keeping a store of them current."""
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +13,8 @@ from fieldbrief.operators.inference import complete
 from fieldbrief.operators.prompts import Prompter, page_request
 from fieldbrief.operators.records import current_records
 from fieldbrief.operators.texts import saved_texts
-from fieldbrief.operators.waves import RunReport, run_in_waves, under_revision
+from fieldbrief.operators.waves import RunReport, Step, run_in_waves, unchanged, under_revision
+from fieldbrief.session import task_count
 from fieldbrief.sources.store import KeyedTable, materialized
 
 # What is needed of a stored row to tell whether its answer still holds.
@@ -36,14 +37,14 @@ def rejected_pages(summaries: DataFrame, *carried: str) -> DataFrame:
 
 def store_of_kind(spark: SparkSession, output: str, kind: str) -> KeyedTable:
     """The part of the ``summaries`` table below ``output`` that holds one kind of text."""
-    return KeyedTable(spark, f"{output}/summaries/kind={kind}", TRIAL_PAGE)
+    return KeyedTable(spark, f"{output}/summaries/kind={kind}", TRIAL_PAGE, bucket_bytes=None)
 
 
 def read_all_kinds(spark: SparkSession, output: str) -> DataFrame:
     """The rows of every :func:`store_of_kind`, with their ``kind``."""
     parts = (store_of_kind(spark, output, kind).read() for kind in KINDS)
     labelled = (part.withColumn("kind", F.lit(kind)) for kind, part in zip(KINDS, parts))
-    return reduce(DataFrame.unionByName, labelled)
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), labelled)
 
 
 def still_recorded(stored: DataFrame, page_records: DataFrame) -> DataFrame:
@@ -59,6 +60,7 @@ def refresh_summaries(
     *,
     retry_failed: bool = False,
     keep_prompts: bool = False,
+    annotate: Step = unchanged,
     is_whole: bool = False,
     run_no: int | None = None,
 ) -> RunReport:
@@ -74,16 +76,17 @@ def refresh_summaries(
     names what differed. An edit that leaves a page's own prompt as it was leaves its row alone.
     With ``retry_failed``, pages that went unanswered are asked again. Pages that the load lacks are
     not looked at, so pass all records after an edit. If the load ``is_whole``, its current record
-    of a page counts even if a later one was stored.
+    of a page counts even if a later one was stored. ``annotate`` may add columns to store, from a
+    page's ``prompt`` and ``summary``; it must not shuffle.
     """
     prompter = _with_revision(prompter, model.revision)
     pending = _pending_pages(page_records, store, prompter, retry_failed, is_whole)
 
     def answer(wave: DataFrame) -> DataFrame:
-        answered = _answer(prompter.build(wave), model)
+        answered = annotate(_answer(prompter.build(wave), model))
         return answered if keep_prompts else answered.drop("prompt")
 
-    return run_in_waves(pending, answer, store, model, run_no)
+    return run_in_waves(pending, answer, store, model, run_no, by_key=True)
 
 
 def prompts_due(
@@ -139,7 +142,8 @@ def _pending_pages(
     only their prompts are built to see whether they really are.
     """
     if not store.exists():
-        records = current_records(page_records.select(*TRIAL_PAGE, "record_id", "record_json"))
+        texts = page_records.select(*TRIAL_PAGE, "record_id", "record_json")
+        records = current_records(texts.repartition(task_count(store.spark), *TRIAL_PAGE))
         is_new = {"earlier": _earlier([]), "outcome": F.lit("inserted")}
         return prompter.gather(records).withColumns(is_new)
 

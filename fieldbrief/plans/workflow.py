@@ -86,7 +86,7 @@ def run_grounded_reports(
 
     run.summarize_pages(nitrogen, findings)
     comparisons = run.stored_summaries().where(F.col("kind") == COMPARISON_KIND)
-    invented = F.explode(figures_beyond("summary", figures("prompt"))).alias("figure")
+    invented = F.explode("unsupported_figures").alias("figure")
     run.table("unsupported_figures").write(comparisons.select(*TRIAL_PAGE, invented))
 
     def with_given_figures(contexts: DataFrame) -> DataFrame:
@@ -160,6 +160,10 @@ def _prompters(
     }
 
 
+def _with_unsupported_figures(answered: DataFrame) -> DataFrame:
+    return answered.withColumn("unsupported_figures", figures_beyond("summary", figures("prompt")))
+
+
 class _Run:
     """The stages that both kinds of workflow share, and the folder in which they are stored."""
 
@@ -200,16 +204,18 @@ class _Run:
         """Bring the summaries of both kinds, and the list of rejected pages, up to date."""
         data, model = self._data, self._page_model
         prompters = _prompters(data, nitrogen, findings)
-        options = {
-            "retry_failed": self._retry_failed,
-            "keep_prompts": findings is not None,
-            "is_whole": True,
-            "run_no": self._run_no,
-        }
+        options = {"retry_failed": self._retry_failed, "is_whole": True, "run_no": self._run_no}
 
         def refresh(kind: str) -> None:
             store = summaries.store_of_kind(self._spark, self.output, kind)
-            summaries.refresh_summaries(data.page_records, store, prompters[kind], model, **options)
+            is_checked = findings is not None and kind == COMPARISON_KIND
+            annotate = _with_unsupported_figures if is_checked else unchanged
+            # An output of the earlier format holds prompts in place of the unsupported figures.
+            if is_checked and store.exists() and "prompt" in (stored := store.read()).columns:
+                store.merge(annotate(stored).drop("prompt"), store.notes())
+            summaries.refresh_summaries(
+                data.page_records, store, prompters[kind], model, annotate=annotate, **options
+            )
 
         # Each kind alone uses up the model's limit on concurrent calls, if it has one.
         at_once = 1 if model.max_concurrent_calls else None
@@ -238,7 +244,7 @@ class _Run:
             return annotate(contexts.withColumnRenamed("pages", "pages_used"))
 
         written = complete_into(
-            KeyedTable(self._spark, f"{self.output}/{table}", REPORT),
+            KeyedTable(self._spark, f"{self.output}/{table}", REPORT, bucket_bytes=None),
             joined,
             reports.final_request(),
             self._report_model,

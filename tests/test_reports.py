@@ -10,6 +10,7 @@ from fieldbrief.domain import FULL_RATE_FIELD
 from fieldbrief.models import Model
 from fieldbrief.models.stand_ins import chat_reply, digest_at_length, digest_context
 from fieldbrief.operators.reports import PAGE_SEPARATOR
+from fieldbrief.operators.summaries import read_all_kinds, store_of_kind
 from fieldbrief.plans import folders, reports, workflow
 from fieldbrief.plans.sql import sql_for
 from fieldbrief.sources.store import StoredTable
@@ -232,6 +233,23 @@ def test_grounded_reports_get_the_computed_figures_and_may_quote_no_others(
     assert calls.new() == []
 
 
+def test_comparisons_are_stored_with_their_unsupported_figures_and_no_prompt(
+    spark, two_trials, output, calls
+):
+    model = calls.model(lambda _: chat_reply("170 of 9,876.50"))
+    workflow.run_grounded_reports(spark, two_trials, output, model)
+    assert "prompt" not in read_all_kinds(spark, output).columns
+
+    store = store_of_kind(spark, output, "comparison")
+    earlier_format = store.read().drop("unsupported_figures").selectExpr("*", "'9876.5' AS prompt")
+    store.write(earlier_format, store.notes())
+    calls.new()
+    workflow.run_grounded_reports(spark, two_trials, output, model)
+    listed = StoredTable(spark, f"{output}/unsupported_figures").read()
+    assert_rows(listed, [(1, 1, "170"), (2, 1, "170")])
+    assert calls.new() == []
+
+
 def test_summaries_saved_as_files_give_the_same_reports(spark, two_trials, output, tmp_path):
     written = workflow.run_trial_reports(spark, two_trials, output, Model([echoing()]))
     assert folders.save_summary_files(spark, output, f"{tmp_path}/saved").first().files == 4

@@ -132,6 +132,21 @@ def test_prompts_are_built_after_the_last_shuffle(spark, typical_source, as_if_l
     assert plans[1].count("summary_files.parquet") == 1
 
 
+def test_many_records_are_shuffled_once_on_their_way_to_the_model(
+    spark, source_of, as_if_large, monkeypatch
+):
+    plans, merge = [], KeyedTable.merge
+
+    def watched(table: KeyedTable, changes: DataFrame, notes: dict) -> DataFrame:
+        plans.append(plan_of(changes))
+        return merge(table, changes, notes)
+
+    monkeypatch.setattr(KeyedTable, "merge", watched)
+    source = source_of(page_records=[record(n, 1, {"a": n}) for n in range(5_000)])
+    assert pages.summarize_pages(spark, source).count() == 5_000
+    assert len(re.findall(r"Exchange (RoundRobin|hashpartitioning\(trial_id)", plans[0])) == 1
+
+
 def test_a_rerun_parses_a_record_once_to_see_if_it_is_due(spark, source_of, output, monkeypatch):
     source = source_of(
         trials=[trial(1)],

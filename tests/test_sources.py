@@ -186,6 +186,14 @@ def test_files_read_follow_the_keys_and_not_the_size_of_the_table(spark, tmp_pat
         assert bytes_in(found) < 3 * 55_000 and bytes_in(table.read()) > 60 * size
 
 
+def test_a_table_without_buckets_is_merged_and_folded_undivided(spark, output):
+    table = KeyedTable(spark, output, ["id"], fold_at=2, bucket_bytes=None)
+    for step, size in enumerate([2, 2_000, 1]):
+        table.merge(spark.range(size).withColumn("step", F.lit(step)))
+    assert table.latest_version() == 4 and not list(Path(output).rglob("key_bucket=*"))
+    assert_rows(table.look_up(spark.range(2)), [(0, 2), (1, 1)])
+
+
 def test_versions_with_different_numbers_of_buckets_read_as_one_table(spark, output):
     table, expected = KeyedTable(spark, output, ["id"], fold_at=3, bucket_bytes=20_000), {}
     for step, stride in enumerate([1, 4, 3_000, 5, 2, 7_000]):
