@@ -20,9 +20,10 @@ from fieldbrief.domain import FOLDER
 from fieldbrief.functions.columns import record
 from fieldbrief.functions.points import point_of
 from fieldbrief.operators.similarity import is_similar, similar_pairs
-from fieldbrief.operators.skew import join_groups
+from fieldbrief.operators.skew import join_groups, join_lookup
 from fieldbrief.operators.texts import READING_ORDER, first_statements, number_statements
 from fieldbrief.session import checkpointed, task_count
+from fieldbrief.sources.store import materialized
 
 MIN_SIMILARITY = 0.6
 
@@ -40,6 +41,7 @@ _PARSED = pa.struct(
 )
 _DEGREE_MARK = "+"
 _FRAME_SALTS = 8
+_STATEMENT_SALTS = 4
 
 
 def merge_paraphrases(texts: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
@@ -48,8 +50,9 @@ def merge_paraphrases(texts: DataFrame, min_similarity: float = MIN_SIMILARITY)
     ``merged`` counts the later statements that a row stands for, and ``other_wording`` is one of
     them that reads differently.
     """
-    wordings = checkpointed(
+    wordings = (
         _with_terms(_parsed_statements(texts))
+        .repartition(*_POINT)
         .groupBy(*_POINT, "terms")
         .agg(
             F.min("id").alias("id"),
@@ -86,9 +89,17 @@ def frame_weights(statements: DataFrame) -> DataFrame:
 def _parsed_statements(texts: DataFrame) -> DataFrame:
     @F.arrow_udf(from_arrow_type(_PARSED))
     def points(statements: pa.Array) -> pa.Array:
-        return pa.array([tuple(point_of(one)) for one in statements.to_pylist()], _PARSED)
-
-    statements = first_statements(texts).repartition(task_count(texts.sparkSession))
+        coded = statements.dictionary_encode()
+        distinct = [tuple(point_of(one)) for one in coded.dictionary.to_pylist()]
+        return pa.array(distinct, _PARSED).take(coded.indices)
+
+    # Equal statements meet in a batch and are read once. The salt spreads a stock phrase.
+    salt = F.pmod(F.hash(*FOLDER), F.lit(_STATEMENT_SALTS))
+    statements = (
+        first_statements(texts)
+        .repartition(task_count(texts.sparkSession), "statement", salt)
+        .sortWithinPartitions(F.xxhash64("statement"))
+    )
     place = F.struct(*READING_ORDER, "statement").alias("id")
     point = F.inline(F.array(points("statement")))
     parsed = statements.select(*FOLDER, place, "occurrences", point)
@@ -114,7 +125,7 @@ def _with_terms(statements: DataFrame) -> DataFrame:
         return term(F.concat(F.lit(_DEGREE_MARK), name), 0.0, DEGREE_WEIGHT)
 
     terms = F.concat("common", F.transform("degrees", degree), F.array(term(F.lit(""), 1.0, 1.0)))
-    return join_groups(statements, framings, ["frames"], salts=_FRAME_SALTS).withColumns(
+    return join_lookup(statements, materialized(framings), ["frames"]).withColumns(
         {"point": F.xxhash64("claim", "rare"), "terms": F.sort_array(terms)}
     )
 
@@ -126,7 +137,12 @@ def _with_leaders(wordings: DataFrame, min_similarity: float) -> DataFrame:
     """
     head_and_own = ("head.terms", "terms")
     follows_head = is_similar(*head_and_own, min_similarity) & _adds_no_degree(*head_and_own)
-    strays = wordings.where(~follows_head)
+    wordings = checkpointed(
+        wordings.withColumn("leader", F.when(follows_head, F.col("head.id")))
+        .withColumn("terms", F.when(F.col("leader").isNull(), F.col("terms")))
+        .drop("head")
+    )
+    strays = checkpointed(wordings.where("leader IS NULL").drop("leader"))
     covers = similar_pairs(strays, _POINT, min_similarity)
     covers = covers.where(_adds_no_degree("earlier.terms", "later.terms"))
     covers = checkpointed(covers.selectExpr(*_POINT, "earlier.id AS leader", "later.id AS id"))
@@ -137,7 +153,7 @@ def _with_leaders(wordings: DataFrame, min_similarity: float) -> DataFrame:
         .agg(F.min("leader").alias("leader"))
     )
     led = strays.join(leaders, [*_POINT, "id"], "left").withColumn("leader", F.nvl("leader", "id"))
-    return led.unionByName(wordings.where(follows_head).withColumn("leader", F.col("head.id")))
+    return led.unionByName(wordings.where("leader IS NOT NULL"))
 
 
 def _adds_no_degree(earlier: str, later: str) -> Column:

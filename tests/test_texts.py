@@ -2,10 +2,12 @@
 
 import itertools
 import random
+from unittest.mock import Mock
 
 import pytest
 
 from fieldbrief.domain import CUT_PERCENT_FIELD
+from fieldbrief.functions import points
 from fieldbrief.operators.similarity import similar_pairs
 from fieldbrief.plans import texts
 from tests.builders import benchmark_file, record, saved_file, trial
@@ -20,6 +22,19 @@ def test_only_figures_absent_from_the_current_record_are_listed(spark, source_of
     assert rows_of(texts.check_grounding(spark, source), "figure", "mentions") == [("29000", 2)]
 
 
+def test_only_known_words_are_searched_in_the_lexicon(monkeypatch):
+    lexicon = Mock(wraps=points._KNOWN)
+    monkeypatch.setattr(points, "_KNOWN", lexicon)
+    points.point_of("Grain yield beside the old gravel pit WENT UP by 3 bushels.")
+    assert lexicon.match.call_count == 2
+
+
+def test_capitals_keep_their_sense_in_a_point():
+    assert "maybe" in points.point_of("Yield may rise.").claim
+    assert "maybe" not in points.point_of("Yield rose in May.").claim
+    assert points.point_of("İzmir yield ROSE.") == points.point_of("İzmir yield increased.")
+
+
 def test_paraphrases_merge_but_different_findings_do_not(spark, source_of):
     same = [
         ("The sheet lists pH at 5.6.", "Overall, pH came in at 5.60."),
