@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from fieldbrief.domain import COHORT, COHORT_PAGE, TRIAL_PAGE
 from fieldbrief.functions.chat import chat_request
-from fieldbrief.functions.jsontext import object_members, tidy_object, without_keys
+from fieldbrief.functions.jsontext import is_plain_object, object_members, tidy_object, without_keys
 from fieldbrief.functions.text import find_all
 from fieldbrief.operators.benchmark_files import file_page
 from fieldbrief.operators.readings import trial_cohorts
@@ -82,6 +82,7 @@ def attach_page_config(records: DataFrame, configs: DataFrame) -> DataFrame:
     status = (
         F.when(F.col("config_status") == "no_input_data", "bad_template")
         .when(~F.col("config_status").eqNullSafe("ok"), "bad_config")
+        .when(is_plain_object("record_json"), "ok")
         .when(object_members("record_json").isNull(), "bad_record")
         .otherwise("ok")
     )
@@ -129,11 +130,14 @@ def attach_template(records: DataFrame, templates: DataFrame) -> DataFrame:
 
     ``parts`` is null unless the page has a template without stray braces. ``trial_json`` is the
     record less the template's ``dropped_keys``, and null unless the record is a JSON object.
+    ``record_keys`` is null for the same records, and may be left empty if no key is to be dropped.
     """
+    drops_nothing = F.zeroifnull(F.array_size("dropped_keys")) == 0
+    keys = F.when(drops_nothing & is_plain_object("record_json"), F.array())
     narrowed = without_keys("record_json", "record_keys", "dropped_keys")
     return (
         _with_template(records, templates)
-        .withColumn("record_keys", F.map_keys(object_members("record_json")))
+        .withColumn("record_keys", keys.otherwise(F.map_keys(object_members("record_json"))))
         .withColumn("trial_json", F.when(F.col("record_keys").isNotNull(), narrowed))
     )
 

@@ -27,6 +27,7 @@ _EARLIER = {
     "summary": "string",
     "error": "string",
 }
+_MAX_LISTED_PAGES = 64
 
 
 def rejected_pages(summaries: DataFrame, *carried: str) -> DataFrame:
@@ -48,8 +49,14 @@ def read_all_kinds(spark: SparkSession, output: str) -> DataFrame:
 
 
 def still_recorded(stored: DataFrame, page_records: DataFrame) -> DataFrame:
-    """The stored pages that still have a record. The others stay stored, in case they come back."""
-    return stored.join(page_records.select(TRIAL_PAGE), TRIAL_PAGE, "semi")
+    """The stored pages that still have a record. The others stay stored, in case they come back.
+
+    The keys alone are compared first, so that no text is shuffled unless a record was withdrawn.
+    """
+    recorded = page_records.select(*TRIAL_PAGE, F.lit(True).alias("is_recorded"))
+    keys = stored.select(TRIAL_PAGE).join(recorded, TRIAL_PAGE, "left")
+    withdrawn = keys.where("is_recorded IS NULL").count()
+    return stored.join(recorded, TRIAL_PAGE, "semi") if withdrawn else stored
 
 
 def refresh_summaries(
@@ -162,6 +169,11 @@ def _pending_pages(
         .drop("input_digests")
     )
 
+    # An edit touches the same few pages of every trial: too many rows to broadcast, yet a filter.
+    numbers = [row.page for row in suspects.select("page").distinct().take(_MAX_LISTED_PAGES + 1)]
+    if len(numbers) <= _MAX_LISTED_PAGES:
+        page_records = page_records.where(F.col("page").isin(numbers))
+
     version = [*TRIAL_PAGE, "record_id"]
     texts = page_records.select(*version, "record_json").join(suspects, version, "semi").distinct()
     records = suspects.join(texts, version)

@@ -57,8 +57,8 @@ def run_trial_reports(
     """
     data = TrialData(spark, source)
     run = _Run("plain", data, output, page_model, report_model, retry_failed)
-    run.summarize_pages(run.publish_benchmarks())
-    return run.write_reports("reports", run.joined_summaries()).select(_RESULT)
+    stored = run.summarize_pages(run.publish_benchmarks())
+    return run.write_reports("reports", reports.join_summaries(stored)).select(_RESULT)
 
 
 def run_grounded_reports(
@@ -84,15 +84,16 @@ def run_grounded_reports(
     sheets = run.table("fact_sheets").write(trial_fact_sheet(spark, source))
     standings = run.table("standings").write(reports.standings(data.plots, data.trials))
 
-    run.summarize_pages(nitrogen, findings)
-    comparisons = run.stored_summaries().where(F.col("kind") == COMPARISON_KIND)
+    stored = run.summarize_pages(nitrogen, findings)
+    comparisons = stored.where(F.col("kind") == COMPARISON_KIND)
     invented = F.explode("unsupported_figures").alias("figure")
     run.table("unsupported_figures").write(comparisons.select(*TRIAL_PAGE, invented))
 
     def with_given_figures(contexts: DataFrame) -> DataFrame:
         return contexts.withColumn("given_figures", F.array_distinct(figures("context")))
 
-    joined = reports.with_standing(reports.with_facts(run.joined_summaries(), sheets), standings)
+    joined = reports.with_facts(reports.join_summaries(stored), sheets)
+    joined = reports.with_standing(joined, standings)
     checked = (
         run.write_reports("answers", joined, with_given_figures, ["given_figures"])
         .withColumn("unsupported_figures", figures_beyond("report", F.col("given_figures")))
@@ -200,8 +201,8 @@ class _Run:
             publish_cohort_folders(benchmark_files.nitrogen_files(nitrogen), files.path, **origin)
         return nitrogen
 
-    def summarize_pages(self, nitrogen: DataFrame, findings: DataFrame | None = None) -> None:
-        """Bring the summaries of both kinds, and the list of rejected pages, up to date."""
+    def summarize_pages(self, nitrogen: DataFrame, findings: DataFrame | None = None) -> DataFrame:
+        """Update the summaries and the list of rejected pages, giving :meth:`stored_summaries`."""
         data, model = self._data, self._page_model
         prompters = _prompters(data, nitrogen, findings)
         options = {"retry_failed": self._retry_failed, "is_whole": True, "run_no": self._run_no}
@@ -220,8 +221,10 @@ class _Run:
         # Each kind alone uses up the model's limit on concurrent calls, if it has one.
         at_once = 1 if model.max_concurrent_calls else None
         side_by_side(self._spark, refresh, KINDS, at_once)
-        rejected = summaries.rejected_pages(self.stored_summaries(), "kind")
+        current = self.stored_summaries()
+        rejected = summaries.rejected_pages(current, "kind")
         update_figures(self.table("rejects"), rejected, [*TRIAL_PAGE, "kind"])
+        return current
 
     def stored_summaries(self) -> DataFrame:
         """The summaries of both kinds, without pages whose records have since been withdrawn."""
@@ -229,10 +232,6 @@ class _Run:
         records = self._data.page_records
         return summaries.still_recorded(stored, records) if self._is_rerun else stored
 
-    def joined_summaries(self) -> DataFrame:
-        """Each trial's stored summaries of each kind, as one text."""
-        return reports.join_summaries(self.stored_summaries())
-
     def write_reports(
         self, table: str, joined: DataFrame, annotate: Step = unchanged, notes: Sequence[str] = ()
     ) -> DataFrame:

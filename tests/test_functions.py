@@ -157,3 +157,20 @@ def test_critical_t_leaves_alpha_in_the_tails(alpha):
 
 def test_critical_t_tends_to_the_normal_limit():
     assert evaluate(critical_t("x", 0.05), [1e12], "double") == [pytest.approx(1.959963985)]
+
+
+def test_the_quick_proof_of_an_object_never_contradicts_the_parser(spark):
+    # A made-up record, deliberately corrupted at every place.
+    sound = '{"a\\"é": -10.5e3, "b": "x\\u00e9\\n", "":null,\n"b": true, "c": 0, "d": ""}'
+    marks = ["", *'{}[]",:\\0.-+eu \t\n\x0b\x00\xa0']
+    texts = {
+        sound[:at] + mark + sound[at + cut :]
+        for at in range(len(sound) + 1)
+        for mark in marks
+        for cut in (0, 1)
+    }
+    verdicts = spark.createDataFrame([(text,) for text in texts], "x string").select(
+        "x", jsontext.is_plain_object("x"), jsontext.object_members("x").isNotNull()
+    )
+    proven = {text: is_parsed for text, is_plain, is_parsed in verdicts.collect() if is_plain}
+    assert sound in proven and all(proven.values())

@@ -9,6 +9,7 @@ import urllib.request
 import urllib.response
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fieldbrief.functions.chat import chat_request
 from fieldbrief.models import HttpChatClient, Model, ModelError, clients
 from fieldbrief.models.stand_ins import chat_reply
-from fieldbrief.operators.inference import complete
+from fieldbrief.operators.inference import _as_python, complete
 from fieldbrief.plans import completions
 from tests.builders import saved_file
 from tests.compare import assert_rows, rows_of
@@ -28,6 +29,14 @@ def ask(model: Model, *prompts: str) -> DataFrame:
     return complete(rows.repartition(16), chat_request("prompt"), model)
 
 
+def test_requests_are_unpacked_by_column_with_every_null_in_its_place():
+    turns = [{"role": "system", "content": None}, None, {"role": "user", "content": "é\0"}]
+    requests = [{"messages": one, "n": n} for one, n in [(turns, 1), ([], None), (None, 3)]]
+    requests = [*requests, None, *requests]
+    for start in range(len(requests) + 1):
+        assert _as_python(pa.array(requests)[start:]) == requests[start:]
+
+
 def test_the_fallback_is_tried_once_and_only_after_a_failure(calls):
     model = Model([echoing(fail_on="down"), calls.watch(echoing(fail_on="all"))])
     answers = ask(model, "Error bars overlap", "first down", "all down")

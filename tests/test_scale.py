@@ -24,7 +24,7 @@ from fieldbrief.plans import (
 from fieldbrief.plans.sql import sql_for
 from fieldbrief.sources.store import KeyedTable
 from fieldbrief.sources.tables import TrialData
-from tests.builders import benchmark_file, frame, record, saved_file, trial
+from tests.builders import benchmark_file, config_folder, frame, record, saved_file, trial
 from tests.compare import assert_matches_sql, rows_of
 
 ARITHMETIC_JOBS = [
@@ -162,10 +162,35 @@ def test_a_rerun_parses_a_record_once_to_see_if_it_is_due(spark, source_of, outp
 
     pages.compare_pages(spark, source, output)
     monkeypatch.setattr(summaries, "materialized", watched)
-    pages.compare_pages(spark, source, output)
+    revised = frame("page_records", [record(1, 3, {"a": 1, "b": 3})])
+    pages.compare_pages(spark, {"*": source, "page_records": materialized(revised)}, output)
     assert "".join(plans).count("from_json(ArrayType") == 1
 
 
+def test_a_rerun_reads_the_records_of_edited_pages_only(spark, source_of, output, monkeypatch):
+    records = [record(1, page, {"a": 1}) for page in (3, 4)]
+    plans, materialized = [], summaries.materialized
+
+    def watched(rows: DataFrame) -> DataFrame:
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return materialized(rows)
+
+    pages.summarize_pages(spark, source_of(page_records=records), output)
+    monkeypatch.setattr(summaries, "materialized", watched)
+    edited = source_of(page_records=records, config_files=config_folder(3))
+    rerun = pages.summarize_pages(spark, edited, output)
+    assert sorted(rows_of(rerun, "page", "status")) == [(3, "ok"), (4, "bad_config")]
+    assert re.search(r"page#\d+ = 3\).*\n.*Relation .*record_json", plans[-1])
+
+
+def test_stored_texts_are_not_joined_unless_a_record_was_withdrawn(spark):
+    stored = spark.range(3).selectExpr("id AS trial_id", "1 AS page", "'text' AS summary")
+    records = frame("page_records", [record(n, 1, {}) for n in (0, 1, 1, 2)])
+    assert "Join" not in plan_of(summaries.still_recorded(stored, records))
+    fewer = summaries.still_recorded(stored, records.where("trial_id > 0"))
+    assert sorted(rows_of(fewer)) == [(1, 1, "text"), (2, 1, "text")]
+
+
 def test_a_hot_group_is_spread_over_the_join(spark, as_if_large):
     members = spark.range(4_000).selectExpr("id AS trial_id", "if(id < 0, 'IA', 'MN') AS state")
     joined = join_groups(members, members.groupBy("state").count(), ["state"])
